@@ -135,9 +135,10 @@ def count_by_class(members: DataFrame, folds: Sequence[str], tasks: Sequence[Tas
     return counts.join(task_classes(members.sparkSession, tasks), "task").groupBy(*folds, "label").agg(*totals)
 
 
-def describe_splits(listed: DataFrame, slides: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """The number of distinct slides of each class in each list of each task and fold."""
-    members = listed.distinct().join(slide_classes(slides, tasks, keep=()), ["task", "slide_id"], "left")
+def describe_splits(split_files: DataFrame, slides: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """The number of distinct slides of each class in each list of each task and fold, even an all-empty fold."""
+    cells = split_files.unpivot(["task", "fold"], list(SPLITS), "split", "slide_id")
+    members = cells.distinct().join(slide_classes(slides, tasks, keep=()), ["task", "slide_id"], "left")
     return count_by_class(members, ["task", "fold"], tasks)
 
 

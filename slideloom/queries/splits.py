@@ -61,8 +61,7 @@ def load_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of slides of each class in every fold's train, validation and test list."""
-    split_files, slides = read_tables(spark, data_dir, "split_files", "slides")
-    return describe_splits(listed_slides(split_files), slides, BOTH_TASKS)
+    return describe_splits(*read_tables(spark, data_dir, "split_files", "slides"), BOTH_TASKS)
 
 
 def audit_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,10 +45,9 @@ ranked_scores AS (
     FROM patch_scores WHERE isfinite(score)
 ),
 ring_sides AS (
-    SELECT slide_id, contour_no, ring_no, ring[i] AS a, ring[i % len(ring) + 1] AS b,
-           a.x::HUGEINT * b.y - b.x::HUGEINT * a.y AS swept
+    SELECT slide_id, contour_no, ring_no, a, b, a.x::HUGEINT * b.y - b.x::HUGEINT * a.y AS swept
     FROM (
-        SELECT *, unnest(range(1, len(ring) + 1)) AS i
+        SELECT *, unnest(ring) AS a, unnest(ring[2:] || ring[:1]) AS b
         FROM (
             SELECT slide_id, contour_no, 0 AS ring_no, ring FROM tissue_contours
             UNION ALL SELECT slide_id, contour_no, generate_subscripts(holes, 1), unnest(holes) FROM tissue_contours

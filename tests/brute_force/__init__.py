@@ -1 +1 @@
-"""The slowest, plainest way to compute each result, one whole slide at a time. Nothing here uses the library."""
+"""The slowest, plainest way to compute each result, one whole slide at a time. None of it uses Spark."""

@@ -125,3 +125,15 @@ def macro_auc(probs, y) -> float:
 def percentile(score: float, among: np.ndarray, tolerance: float = 0) -> float:
     below, equal = (among < score - tolerance).sum(), (abs(among - score) <= tolerance).sum()
     return 100 * (below + ((equal + 1) / 2 if equal else 0)) / len(among)
+
+
+@cache
+def ranked_scores(data_dir: str, grid: str) -> dict[str, list[SimpleNamespace]]:
+    """Each slide's finite saved scores of one grid, with their percentile."""
+    rows = table_rows(data_dir, "patch_scores")
+    ranked = by_slide(row for row in rows if row.grid == grid and row.score is not None and np.isfinite(row.score))
+    scores = {slide: np.array([row.score for row in own]) for slide, own in ranked.items()}
+    return {
+        slide: [SimpleNamespace(**vars(row), percentile=percentile(row.score, scores[slide])) for row in own]
+        for slide, own in ranked.items()
+    }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from fractions import Fraction
 from functools import cache
 from types import SimpleNamespace
@@ -197,3 +198,49 @@ def stitch(image, patches) -> tuple[np.ndarray, np.ndarray]:
         h, w = covered[square].shape
         canvas[square], covered[square] = picture(image, x, y)[:h, :w], True
     return covered, canvas
+
+
+def decode_png(png: bytes) -> np.ndarray:
+    """The pixels of an unfiltered 8-bit colour PNG, after checking every chunk."""
+    assert png[:8] == b"\x89PNG\r\n\x1a\n"
+    chunks, at = {}, 8
+    while at < len(png):
+        end = at + 8 + int.from_bytes(png[at : at + 4])
+        assert zlib.crc32(png[at + 4 : end]) == int.from_bytes(png[end : end + 4])
+        chunks[bytes(png[at + 4 : at + 8])], at = png[at + 8 : end], end + 4
+    w, h = int.from_bytes(chunks[b"IHDR"][:4]), int.from_bytes(chunks[b"IHDR"][4:8])
+    lines = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(h, 1 + 3 * w)
+    assert not lines[:, 0].any()
+    return lines[:, 1:].reshape(h, w, 3)
+
+
+def pixel_rows(slide: str, *planes: np.ndarray, where: np.ndarray | None = None) -> list[tuple]:
+    """(slide, x, y, a value from each plane) for all pixels, or for some."""
+    y, x = np.nonzero(np.ones(planes[0].shape, bool) if where is None else where)
+    return [(slide, *row) for row in zip(*(a.tolist() for a in (x, y, *(p[y, x] for p in planes))), strict=True)]
+
+
+def channels(pixels: np.ndarray) -> np.ndarray:
+    return np.moveaxis(pixels, -1, 0)
+
+
+def component_rows(slide: str, found: list) -> list[tuple]:
+    return [(slide, n, *first_pixel(c.pixels), len(c.pixels), c.bounds[0], *c.bounds[2:]) for n, c in enumerate(found)]
+
+
+def hole_rows(slide: str, found: list) -> list[tuple]:
+    tissue = set().union(*(component.pixels for component in found))
+    return [
+        (slide, component_no, hole_no, *first_pixel(hole), len(hole), len(hole - tissue))
+        for component_no, component in enumerate(found)
+        for hole_no, hole in enumerate(component.holes)
+    ]
+
+
+def fit(pixels: np.ndarray, limit: int) -> np.ndarray:
+    """The image averaged down until neither side exceeds the limit."""
+    longer = max(*pixels.shape[:2], limit)
+    sizes = [(side, max(side * limit // longer, 1)) for side in pixels.shape[:2]]
+    rows, columns = ([slice(i * old // new, (i + 1) * old // new) for i in range(new)] for old, new in sizes)
+    means = [[pixels[row, column].mean(axis=(0, 1)) for column in columns] for row in rows] if longer > limit else pixels
+    return np.floor(np.add(means, 0.5)).astype(int)

@@ -10,9 +10,22 @@ from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from slideloom.queries import plain_sql
+from slideloom.sources.tables import SCHEMAS
+
+
+def run_plain_sql(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows of a query's plain SQL."""
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        result = database.execute(plain_sql(name))
+        return [column[0] for column in result.description], result.fetchall()
+
 
 @cache
 def table_rows(data_dir: str, name: str) -> list[SimpleNamespace]:

@@ -4,23 +4,17 @@ from __future__ import annotations
 
 from importlib.resources import files
 
-import duckdb
 import pytest
 
-from slideloom.queries import named_queries, plain_sql
-from slideloom.sources.tables import SCHEMAS
-from tests.helpers import assert_rows
+from slideloom.queries import named_queries
+from tests.helpers import assert_rows, run_plain_sql
 
 STATED = sorted(file.name.removesuffix(".sql") for file in (files("slideloom.queries") / "sql").iterdir())
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name != "shared_views"])
 def test_query_agrees_with_its_sql(spark, data_dir, name):
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-        expected = database.execute(plain_sql(name))
-        columns, rows = [column[0] for column in expected.description], expected.fetchall()
+    columns, rows = run_plain_sql(data_dir, name)
     result = named_queries()[name](spark, data_dir)
     assert result.columns == columns
     assert_rows(result, rows)
