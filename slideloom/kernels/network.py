@@ -10,6 +10,8 @@ import numpy as np
 
 _ROWS_PER_PRODUCT = 256
 
+Tensors = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Form:
@@ -124,17 +126,17 @@ class Network:
     """A form and its tensors."""
 
     form: Form
-    tensors: dict[str, np.ndarray]
+    tensors: Tensors
 
     @classmethod
     def fresh(cls, form: Form, feature_dim: int, encoding_dim: int, attn_dim: int, seed: Sequence[int]) -> Network:
-        """Untrained 32-bit weights, by Glorot's normal initialisation."""
+        """Untrained weights, by Glorot's normal initialisation."""
         random = np.random.default_rng(list(seed))
         tensors = {
             name: random.normal(0, np.sqrt(2 / sum(shape)), shape) if len(shape) == 2 else np.zeros(shape)
             for name, shape in form.shapes(feature_dim, encoding_dim, attn_dim).items()
         }
-        return cls(form, tensors).astype(np.float32)
+        return cls(form, tensors)
 
     @property
     def feature_dim(self) -> int:

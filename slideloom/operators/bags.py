@@ -54,6 +54,12 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix).ravel())
 
 
+def as_deliveries(encoded: DataFrame) -> DataFrame:
+    """Features extracted by this library, in the form of `patch_features`; a patch's id is a hash of its place."""
+    place = ", ".join(column for column in encoded.columns if column != "features")
+    return encoded.selectExpr(f"xxhash64({place}) AS patch_id", "slide_id", "x", "y", "cast(features AS array<float>)")
+
+
 def usable_patches(features: DataFrame, width: int) -> DataFrame:
     """The rows with exactly `width` finite features. Repeated deliveries are still among them."""
     return features.where(is_feature_vector("features", width))

@@ -65,7 +65,8 @@ def score_patches(patches: DataFrame, network: Network, outputs: Sequence[str] =
 
 def score_deliveries(features: DataFrame, network: Network, outputs: Sequence[str] = ("attention",)) -> DataFrame:
     """`score_patches` for `patch_features` as delivered. Repeats are dropped afterwards, so no vector is shuffled."""
-    return score_patches(usable_patches(features, network.feature_dim), network, outputs).dropDuplicates(["patch_id"])
+    scored = score_patches(usable_patches(features, network.feature_dim), network, outputs)
+    return scored.dropDuplicates(["patch_id", "slide_id"])
 
 
 def _reduce_bags(patches: DataFrame, networks: Mapping[int, Network], reduce: _Reducer, schema: str) -> DataFrame:

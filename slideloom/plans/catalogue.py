@@ -12,9 +12,12 @@ from slideloom.functions.naming import SLIDE_EXTENSION
 from slideloom.operators.dataset import encode_labels, select_cohort
 from slideloom.operators.ledger import resolve_settings, upgrade_area_limits
 from slideloom.operators.manifest import attach_case_labels, cap_per_case, find_slides, manifest_counts
+from slideloom.operators.ordering import first_rows
 from slideloom.presets import DEFAULT_PRESET, Preset
 from slideloom.runtime import materialise, side_by_side
-from slideloom.sources.csv_files import write_csv, write_process_list
+from slideloom.sources.csv_files import conform, write_csv, write_process_list
+from slideloom.sources.scans import Opener, open_scan, read_headers, read_tiles
+from slideloom.sources.tables import SCHEMAS
 from slideloom.tasks import Task
 
 log = logging.getLogger(__name__)
@@ -53,6 +56,24 @@ def write_manifest(
     return ManifestReport(manifest, *counts)
 
 
+def ingest_scans(manifest: DataFrame, data_dir: str, opener: Opener = open_scan) -> None:
+    """Start a data folder from a manifest: write `slides`, `slide_tiles` and a `process_list` in which all wait.
+
+    Of a slide that lies in several folders, the first path is read.
+    """
+
+    def write(rows: DataFrame, table: str) -> None:
+        conform(rows, SCHEMAS[table]).write.parquet(f"{data_dir}/{table}.parquet")
+
+    headers = materialise(read_headers(first_rows(manifest, ["slide_id"], "full_path", 1), opener))
+    write(headers, "slides")
+    write(read_tiles(headers, opener=opener), "slide_tiles")
+    name = f"concat(slide_id, '{SLIDE_EXTENSION}') AS slide_name"
+    # Ids below zero leave all others to later, and therefore newer, edits.
+    entry_id = "~shiftrightunsigned(xxhash64(slide_id), 1) AS entry_id"
+    write(headers.selectExpr(entry_id, name, "current_timestamp() AS saved_at"), "process_list")
+
+
 def complete_work_list(entries: DataFrame, output: str, preset: Preset = DEFAULT_PRESET) -> DataFrame:
     """Write, and return, the waiting slides with every setting filled in and checked."""
     settings = resolve_settings(entries, preset)

@@ -31,8 +31,8 @@ SWEEP_FOLDS = (3, 4)
 def publish_feature_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered features into a store kept by source, and count each slide's stored and rejected patches."""
     features, slides = read_tables(spark, data_dir, "patch_features", "slides")
-    store = FeatureStore(spark, scratch_folder(spark, "feature-store"), FEATURE_WIDTH)
-    store.merge(features, slides)
+    store = FeatureStore(spark, scratch_folder(spark, "feature-store"))
+    store.merge(features, slides, FEATURE_WIDTH)
     fates = store.bags().selectExpr("slide_id", "true AS stored").union(store.rejected().selectExpr("slide_id", "false"))
     counts = fates.groupBy("slide_id").agg(*exprs("count_if(stored) AS n_stored", "count_if(NOT stored) AS n_rejected"))
     sources = slides.select("slide_id", "source").distinct()

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slideloom.kernels.network import Form, Network
+from slideloom.kernels.network import Form, Network, Tensors
 from slideloom.runtime import local_table
 from slideloom.sources.tables import SCHEMAS
 
@@ -23,8 +23,6 @@ MODEL_FORMS = {
     "subtype_max": Form("max", 3),
 }
 
-Tensors = dict[str, np.ndarray]
-
 
 def load_tensors(checkpoints: DataFrame, model: str, folds: Sequence[int] | None = None) -> dict[int, Tensors]:
     """A model's tensors by fold, without the marks and leftovers that training tools put in their names."""

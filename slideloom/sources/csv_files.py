@@ -41,13 +41,12 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
 
 def conform(text: DataFrame, schema: str) -> DataFrame:
-    """Pick the schema's columns by name and cast them. Columns that the file lacks become null."""
+    """Pick the schema's columns by name and cast them. Columns that are lacking become null."""
+    given = dict(text.dtypes)
 
     def typed(name: str, kind: str) -> str:
-        if name not in text.columns:
-            return f"cast(NULL AS {kind})"
-        if kind == "string":
-            return f"string({name})"
+        if kind == "string" or given.get(name) != "string":
+            return f"cast({name if name in given else 'NULL'} AS {kind})"
         # Spreadsheets write whole numbers as "8.0" once their column has an empty cell.
         cell = rf"regexp_replace({name}, r'\.0+$', '')" if kind in ("int", "bigint") else name
         return f"cast(nullif(trim({cell}), '') AS {kind})"

@@ -137,3 +137,20 @@ def ranked_scores(data_dir: str, grid: str) -> dict[str, list[SimpleNamespace]]:
         slide: [SimpleNamespace(**vars(row), percentile=percentile(row.score, scores[slide])) for row in own]
         for slide, own in ranked.items()
     }
+
+
+def gated_gradient(w: dict, x: np.ndarray, y: int) -> dict[str, np.ndarray]:
+    """The gradient of one bag's cross-entropy under single-branch gated attention, by the chain rule."""
+    seen, slopes = attend(w, x), {}
+
+    def back(name, inputs, d_out):
+        slopes[f"{name}.weight"], slopes[f"{name}.bias"] = d_out.T @ inputs, d_out.sum(axis=0)
+        return d_out @ w[f"{name}.weight"]
+
+    a, b = np.tanh(layer(w, "att_a", seen.h)), 1 / (1 + np.exp(-layer(w, "att_b", seen.h)))
+    share = softmax(seen.attention, axis=0)
+    d_pooled = back("cls", seen.pooled, (softmax(seen.logits) - np.eye(2)[y])[None])
+    d_gate = back("att_c", a * b, share * ((seen.h - seen.pooled) @ d_pooled.T))
+    d_h = share * d_pooled + back("att_a", seen.h, d_gate * b * (1 - a**2))
+    back("fc", x, (d_h + back("att_b", seen.h, d_gate * a * b * (1 - b))) * (seen.h > 0))
+    return slopes
