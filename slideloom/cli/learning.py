@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from slideloom.cli import options as opt
 from slideloom.cli.options import command, named_values, option
 from slideloom.functions.vectors import LOSS_MARGINS
-from slideloom.operators.encoders import build_encoder
 from slideloom.operators.splits import SplitDesign
 from slideloom.operators.training import OPTIMISERS
 from slideloom.plans import evaluation, training
@@ -121,9 +120,8 @@ def infer(spark: SparkSession, args: Namespace) -> None:
 @command(opt.DATA, opt.CHECKPOINTS, opt.MODEL, opt.FOLD, opt.PRESET, *opt.ENCODER, opt.OUTPUT)
 def classify(spark: SparkSession, args: Namespace) -> None:
     """Classify slides from their pixels: segment, patch, encode and predict."""
-    tiles, checkpoints = read_table(spark, args.data, "slide_tiles"), opt.checkpoints_of(spark, args)
-    encoder = build_encoder(checkpoints, opt.encoder_of(args))
-    network = load_network(checkpoints, args.model, args.fold)
+    tiles, encoder = read_table(spark, args.data, "slide_tiles"), opt.encoder_of(spark, args)
+    network = load_network(opt.checkpoints_of(spark, args), args.model, args.fold)
     classify_from_pixels(tiles, encoder, network, args.output, read_preset(spark, args.preset)).show()
 
 

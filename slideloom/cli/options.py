@@ -9,15 +9,23 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from slideloom.operators.bags import as_deliveries
-from slideloom.operators.encoders import DEFAULT_ENCODER, ENCODER_KINDS, NORMALISATIONS, EncoderChoice
+from slideloom.operators.encoders import (
+    DEFAULT_ENCODER,
+    ENCODER_KINDS,
+    NORMALISATIONS,
+    Encoder,
+    EncoderChoice,
+    build_encoder,
+)
 from slideloom.operators.patching import PATCH_SIZE
 from slideloom.operators.splits import task_listing
+from slideloom.plans.training import StudyResults
 from slideloom.presets import PRESETS
 from slideloom.sources.csv_files import read_dataset, read_process_list
 from slideloom.sources.feature_store import FeatureStore
 from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.split_files import read_wide_splits
-from slideloom.sources.tables import SCHEMAS, read_table
+from slideloom.sources.tables import read_table
 from slideloom.tasks import TASKS, Task
 
 Action = Callable[[SparkSession, Namespace], None]
@@ -85,7 +93,7 @@ PRESET = option("--preset", f"a preset file, or one of {', '.join(PRESETS)}", de
 SLIDES = option("--slides", "data set list as CSV, instead of the table `slides`")
 WORK_LIST = option("--work-list", "work list or saved ledger as CSV, instead of the table `process_list`")
 SPLIT_FILES = option("--splits", "wide split files, instead of the table `split_files`")
-CHECKPOINTS = option("--checkpoints", "Parquet path or pattern of weights, instead of the table `checkpoints`")
+CHECKPOINTS = option("--checkpoints", "output of `train` or `continue-training`, instead of the table `checkpoints`")
 FEATURES = option("--features", "output of `features` or `publish`, instead of the table `patch_features`")
 MODEL = option("--model", "name of the saved model", required=True)
 FOLD = option("--fold", "fold of the saved model", type=int, default=0)
@@ -137,11 +145,12 @@ def listing_of(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def checkpoints_of(spark: SparkSession, args: Namespace) -> DataFrame:
     """The weights that `CHECKPOINTS` or `DATA` names."""
-    if args.checkpoints:
-        return spark.read.schema(SCHEMAS["checkpoints"]).parquet(args.checkpoints)
-    return read_table(spark, args.data, "checkpoints")
+    folder = args.checkpoints or args.data
+    study = StudyResults(spark, folder)
+    return study.checkpoints() if study.runs.versions() else read_table(spark, folder, "checkpoints")
 
 
-def encoder_of(args: Namespace) -> EncoderChoice:
+def encoder_of(spark: SparkSession, args: Namespace) -> Encoder:
     """The encoder that the `ENCODER` options name."""
-    return EncoderChoice(args.encoder, args.encoder_weights, args.normalisation, args.input_side)
+    choice = EncoderChoice(args.encoder, args.encoder_weights, args.normalisation, args.input_side)
+    return build_encoder(spark, args.data, choice)

@@ -9,20 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from slideloom.cli import options as opt
 from slideloom.cli.options import command, option, switch
 from slideloom.functions.naming import SLIDE_EXTENSION
-from slideloom.operators.encoders import build_encoder
 from slideloom.operators.images import BLANK_RULES, BlankRules
 from slideloom.operators.patching import TISSUE_TESTS, PatchGrid
 from slideloom.plans import tissue
 from slideloom.plans.catalogue import ingest_scans, write_manifest
 from slideloom.plans.work_list import WorkOptions, process_work_list
-from slideloom.runtime import local_table
 from slideloom.settings import load_settings
 from slideloom.sources.csv_files import read_case_labels, read_manifest
 from slideloom.sources.feature_store import FeatureStore
 from slideloom.sources.listing import list_files, listed_form, read_annotation_files
 from slideloom.sources.preset_files import read_preset, write_preset
 from slideloom.sources.slide_store import SlideStore
-from slideloom.sources.tables import FEATURE_WIDTH, SCHEMAS, read_table, read_tables
+from slideloom.sources.tables import FEATURE_WIDTH, read_table, read_tables
 
 
 @command(
@@ -117,16 +115,13 @@ def pictures(spark: SparkSession, args: Namespace) -> None:
     opt.OUTPUT,
     _FOOTPRINT,
     *opt.ENCODER,
-    opt.CHECKPOINTS,
     opt.SKIP,
 )
 def features(spark: SparkSession, args: Namespace) -> None:
     """Encode stored patches, from the slide images or from their stored pictures."""
     patches, number = _stored_patches(spark, args)
     tiles = None if "rgb" in patches.columns else read_table(spark, args.data, "slide_tiles")
-    is_saved = args.encoder == "linear"
-    checkpoints = opt.checkpoints_of(spark, args) if is_saved else local_table(spark, [], SCHEMAS["checkpoints"])
-    encoder = build_encoder(checkpoints, opt.encoder_of(args))
+    encoder = opt.encoder_of(spark, args)
     tissue.store_features(patches, tiles, encoder, args.output, number, patch_size=args.patch_size, redo=not args.skip)
 
 

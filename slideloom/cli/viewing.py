@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slideloom.cli import options as opt
 from slideloom.cli.options import command, option
 from slideloom.operators.blocks import slide_images
+from slideloom.operators.encoders import build_encoder
 from slideloom.operators.heatmaps import HeatmapStyle, heat_canvas
 from slideloom.operators.ledger import regions_of_interest
 from slideloom.operators.scores import clip_to_roi, finite_scores, with_percentiles
@@ -38,7 +39,9 @@ def heatmaps(spark: SparkSession, args: Namespace) -> None:
     """Make attention heat maps and cut out top patches, from pixels, outlines and a saved model."""
     settings = load_settings(HeatmapSettings(), args.settings, args.overrides)
     tiles, contours = read_tables(spark, args.data, "slide_tiles", "tissue_contours")
-    create_heatmaps(tiles, contours, opt.checkpoints_of(spark, args), settings, args.output, _rois(spark, args))
+    encoder = build_encoder(spark, args.data, settings.encoder)
+    network = load_network(opt.checkpoints_of(spark, args), settings.model, settings.fold)
+    create_heatmaps(tiles, contours, encoder, network, settings, args.output, _rois(spark, args))
 
 
 @command(

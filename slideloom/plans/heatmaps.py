@@ -12,8 +12,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from slideloom.kernels.network import Network
 from slideloom.operators.blocks import slide_images
-from slideloom.operators.encoders import DEFAULT_ENCODER, EncoderChoice, build_encoder, encode_pictures
+from slideloom.operators.encoders import DEFAULT_ENCODER, Encoder, EncoderChoice, encode_pictures
 from slideloom.operators.heatmaps import HeatmapStyle, add_heat, heat_canvas, heatmap_images
 from slideloom.operators.images import whole_images
 from slideloom.operators.inference import attention_for_prediction, predict_bags, score_patches, with_ranked_classes
@@ -30,7 +31,6 @@ from slideloom.operators.scores import (
 from slideloom.plans.tissue import patches_of_slides, store_features
 from slideloom.runtime import materialise, side_by_side
 from slideloom.settings import flatten
-from slideloom.sources.checkpoints import load_network
 from slideloom.sources.csv_files import write_csv, write_run_settings
 from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.versions import VersionedFolder
@@ -102,7 +102,8 @@ class Attention(NamedTuple):
 def store_slide_attention(
     tiles: DataFrame,
     contours: DataFrame,
-    checkpoints: DataFrame,
+    encoder: Encoder,
+    network: Network,
     settings: HeatmapSettings,
     output: str,
     rois: DataFrame | None = None,
@@ -112,11 +113,6 @@ def store_slide_attention(
     Dense features are many and needed once, so they are scored where they are made and never stored.
     """
     spark, images = tiles.sparkSession, slide_images(tiles)
-    network, encoder = side_by_side(
-        spark,
-        lambda: load_network(checkpoints, settings.model, settings.fold),
-        lambda: build_encoder(checkpoints, settings.encoder),
-    )
     patches = patches_of_slides(contours, tiles, settings.grid(0.0))
     features = store_features(
         patches, tiles, encoder, f"{output}/features", element_type="double", patch_size=settings.patch_size
@@ -178,7 +174,8 @@ def _store_sample(ranked: DataFrame, tiles: DataFrame, patch_size: int, output:
 def create_heatmaps(
     tiles: DataFrame,
     contours: DataFrame,
-    checkpoints: DataFrame,
+    encoder: Encoder,
+    network: Network,
     settings: HeatmapSettings,
     output: str,
     rois: DataFrame | None = None,
@@ -191,7 +188,7 @@ def create_heatmaps(
     style = replace(settings.style, patch_size=settings.patch_size, overlap=settings.overlap)
     attention, canvas, images = side_by_side(
         spark,
-        lambda: store_slide_attention(tiles, contours, checkpoints, settings, output, rois),
+        lambda: store_slide_attention(tiles, contours, encoder, network, settings, output, rois),
         lambda: materialise(heat_canvas(tiles, contours, style)),
         lambda: materialise(slide_images(tiles)),
     )

@@ -8,12 +8,14 @@ from slideloom.operators import heat, scores
 from slideloom.operators.annotations import compare_marked_attention, parse_annotations, rings_by_area
 from slideloom.operators.bags import pool_features, usable_patches
 from slideloom.operators.blocks import slide_images
+from slideloom.operators.encoders import build_encoder
 from slideloom.operators.heatmaps import HeatmapStyle, add_heat, heat_canvas, heatmap_pixels
 from slideloom.operators.images import tile_pixels
 from slideloom.operators.ledger import regions_of_interest, slide_pyramids
 from slideloom.operators.sampling import lay_out_mosaic
 from slideloom.plans.heatmaps import HeatmapSettings, create_heatmaps, store_heatmaps, store_slide_attention
 from slideloom.runtime import materialise, scratch_folder, side_by_side
+from slideloom.sources.checkpoints import load_network
 from slideloom.sources.tables import FEATURE_WIDTH, read_table, read_tables
 
 CUT_OFF_PERCENTS = (1, 5, 25, 48, 50, 52, 75, 95, 99)
@@ -118,15 +120,23 @@ def render_smoothed_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tile_pixels(store_heatmaps(canvas, ranked, slide_images(tiles), PRESENTATION_STYLE, output))
 
 
+def _heatmap_job(spark: SparkSession, data_dir: str, settings: HeatmapSettings) -> tuple:
+    tiles, contours, checkpoints = read_tables(spark, data_dir, "slide_tiles", "tissue_contours", "checkpoints")
+    encoder, network = side_by_side(
+        spark,
+        lambda: build_encoder(spark, data_dir, settings.encoder),
+        lambda: load_network(checkpoints, settings.model, settings.fold),
+    )
+    return tiles, contours, encoder, network, settings, scratch_folder(spark, "heatmaps")
+
+
 def score_dense_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attention on a half-overlapping grid, from pixels, for each slide's predicted subtype, with its percentile."""
-    tables = read_tables(spark, data_dir, "slide_tiles", "tissue_contours", "checkpoints")
-    attention = store_slide_attention(*tables, HeatmapSettings(), scratch_folder(spark, "attention"))
+    attention = store_slide_attention(*_heatmap_job(spark, data_dir, HeatmapSettings()))
     return attention.dense.select("slide_id", "contour_no", "x", "y", "y_hat", "score", "percentile")
 
 
 def create_attention_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole heat map job, from pixels to images and top patches. Returns the dense maps' covered pixels."""
-    tables = read_tables(spark, data_dir, "slide_tiles", "tissue_contours", "checkpoints")
     settings = HeatmapSettings()
-    return heatmap_pixels(create_heatmaps(*tables, settings, scratch_folder(spark, "heatmaps")), settings.style)
+    return heatmap_pixels(create_heatmaps(*_heatmap_job(spark, data_dir, settings)), settings.style)

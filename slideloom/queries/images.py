@@ -93,7 +93,7 @@ def extract_patch_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_patch_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature vector of every tissue patch."""
-    encoder = build_encoder(read_table(spark, data_dir, "checkpoints"))
+    encoder = build_encoder(spark, data_dir)
     return tissue.store_features(*_patches_and_tiles(spark, data_dir), encoder, scratch_folder(spark, "features"))
 
 

@@ -100,7 +100,7 @@ def infer_listed_slides(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_slides_from_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slide's tumor probability, from its raw pixels through segmentation, patching and encoding."""
     tiles, checkpoints = read_tables(spark, data_dir, "slide_tiles", "checkpoints")
-    encoder, network = build_encoder(checkpoints), load_network(checkpoints, "tumor_gated")
+    encoder, network = build_encoder(spark, data_dir), load_network(checkpoints, "tumor_gated")
     classified = classify_from_pixels(tiles, encoder, network, scratch_folder(spark, "classification"))
     return classified.selectExpr("slide_id", "n_regions", "n_patches", "probs[1] AS p_1", "y_hat")
 

@@ -18,7 +18,7 @@ from slideloom.operators.scores import finite_scores, with_percentiles
 from slideloom.presets import Preset
 from slideloom.runtime import local_table, materialise
 from slideloom.sources.tables import SCHEMAS, read_table, read_tables
-from tests.awkward import arrow_table, stain, tile_rows
+from tests.awkward import arrow_table, tile_rows
 from tests.brute_force import pixels
 from tests.helpers import as_tuples, assert_rows, by_slide
 
@@ -57,18 +57,17 @@ def _hard_masks():
 
 @pytest.mark.parametrize("block_size", [3, 8, 512])
 def test_components_holes_and_outlines_of_hard_shapes(spark, block_size):
-    masks, random = _hard_masks(), np.random.default_rng(0)
-    rows = [tile for slide, mask in masks.items() for tile in tile_rows(slide, stain(mask, random) & 0xE0, 64)]
+    masks, pink = _hard_masks(), np.uint8([200, 90, 160])
+    rows = [tile for slide, mask in masks.items() for tile in tile_rows(slide, mask[..., None] * pink, 64)]
     labelling = segmentation.label_tissue(spark.createDataFrame(arrow_table(rows)), UNFILTERED, block_size)
-    assembled = {s: pixels.assemble(t) for s, t in by_slide(spark.createDataFrame(arrow_table(rows)).collect()).items()}
-    found = {slide: pixels.components(pixels.tissue_mask(image, 1, 8, 0)) for slide, image in assembled.items()}
+    found = {slide: pixels.components(mask) for slide, mask in masks.items()}
     assert_rows(segmentation.list_components(labelling), [r for i in found.items() for r in pixels.component_rows(*i)])
     assert_rows(segmentation.list_holes(labelling), [row for item in found.items() for row in pixels.hole_rows(*item)])
 
     regions = segmentation.select_regions(labelling, UNFILTERED)
     outlines = materialise(segmentation.trace_outlines(regions))
     traced = outlines.collect()
-    assert len(traced) == sum(1 + len(piece.holes[:1000]) for pieces in found.values() for piece in pieces)
+    assert len(traced) == sum(1 + len(piece.holes[: UNFILTERED.max_n_holes]) for pieces in found.values() for piece in pieces)
     for row in traced:
         piece = found[row.slide_id][row.region_no]
         walk = pixels.follow_border(piece.pixels, [None, *piece.holes][row.ring_no])
