@@ -81,7 +81,8 @@ def train(spark: SparkSession, args: Namespace) -> None:
     study = training.Study(args.task, args.folds or tuple(range(args.n_folds)), args.n_folds, args.width)
     study = replace(study, batch_size=args.batch_size or study.batch_size)
     inputs = opt.features_of(spark, args), opt.slides_of(spark, args), opt.listing_of(spark, args)
-    training.run_study(*inputs, study, experiments, args.output).summary().orderBy("experiment", "fold").show(100, False)
+    results = training.run_study(*inputs, study, experiments, args.output)
+    results.summary().orderBy("experiment", "fold").show(100, truncate=False)
 
 
 @command(*_BAG_INPUTS, opt.CHECKPOINTS, opt.MODEL, option("--steps", "number of updates", type=int, default=10))

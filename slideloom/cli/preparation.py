@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from slideloom.cli import options as opt
 from slideloom.cli.options import command, option, switch
@@ -76,7 +76,13 @@ def segment(spark: SparkSession, args: Namespace) -> None:
     ledger.groupBy("status").count().show()
 
 
-@command(opt.DATA, opt.OUTPUT, *opt.GRID, option("--test", "tissue test", choices=TISSUE_TESTS, default="four_pt"), opt.SKIP)
+@command(
+    opt.DATA,
+    opt.OUTPUT,
+    *opt.GRID,
+    option("--test", "how to tell that a patch lies in tissue", choices=TISSUE_TESTS, default=PatchGrid().test),
+    opt.SKIP,
+)
 def patch(spark: SparkSession, args: Namespace) -> None:
     """Store the patch corners of the saved tissue outlines."""
     contours, grid = read_table(spark, args.data, "tissue_contours"), PatchGrid(args.patch_size, args.step, args.test)
@@ -84,12 +90,6 @@ def patch(spark: SparkSession, args: Namespace) -> None:
     tissue.store_patches(contours, args.output, grid, args.level, slides, redo=not args.skip)
 
 
-def _stored_patches(spark: SparkSession, args: Namespace) -> tuple[DataFrame, str]:
-    """The rows of the store `--patches`, and the column that numbers their shapes."""
-    rows = SlideStore(spark, args.patches).read()
-    return rows, "region_no" if "region_no" in rows.columns else "contour_no"
-
-
 _FOOTPRINT = option("--patch-size", "side of a patch in full-resolution pixels", type=int, default=PatchGrid().size)
 
 
@@ -104,9 +104,9 @@ _FOOTPRINT = option("--patch-size", "side of a patch in full-resolution pixels",
 )
 def pictures(spark: SparkSession, args: Namespace) -> None:
     """Cut out and store the pixels of stored patches."""
-    (patches, number), tiles = _stored_patches(spark, args), read_table(spark, args.data, "slide_tiles")
+    patches, tiles = SlideStore(spark, args.patches).read(), read_table(spark, args.data, "slide_tiles")
     rules = BlankRules(white_saturation=args.white, black_level=args.black)
-    tissue.store_pictures(patches, tiles, args.output, number, rules, args.patch_size, redo=not args.skip)
+    tissue.store_pictures(patches, tiles, args.output, rules, args.patch_size, redo=not args.skip)
 
 
 @command(
@@ -119,10 +119,10 @@ def pictures(spark: SparkSession, args: Namespace) -> None:
 )
 def features(spark: SparkSession, args: Namespace) -> None:
     """Encode stored patches, from the slide images or from their stored pictures."""
-    patches, number = _stored_patches(spark, args)
+    patches = SlideStore(spark, args.patches).read()
     tiles = None if "rgb" in patches.columns else read_table(spark, args.data, "slide_tiles")
     encoder = opt.encoder_of(spark, args)
-    tissue.store_features(patches, tiles, encoder, args.output, number, patch_size=args.patch_size, redo=not args.skip)
+    tissue.store_features(patches, tiles, encoder, args.output, patch_size=args.patch_size, redo=not args.skip)
 
 
 @command(opt.DATA, opt.OUTPUT, opt.FEATURES, option("--width", "features per patch", type=int, default=FEATURE_WIDTH))

@@ -8,26 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slideloom.cli import options as opt
 from slideloom.cli.options import command, option
-from slideloom.operators.blocks import slide_images
 from slideloom.operators.encoders import build_encoder
-from slideloom.operators.heatmaps import HeatmapStyle, heat_canvas
+from slideloom.operators.heatmaps import HeatmapStyle
 from slideloom.operators.ledger import regions_of_interest
-from slideloom.operators.scores import clip_to_roi, finite_scores, with_percentiles
-from slideloom.plans.heatmaps import HeatmapSettings, create_heatmaps, store_heatmaps
+from slideloom.operators.scores import finite_scores
+from slideloom.plans.heatmaps import HeatmapSettings, create_heatmaps, render_scores
 from slideloom.plans.tissue import store_outline_previews
 from slideloom.queries import named_queries
 from slideloom.settings import load_settings
 from slideloom.sources.checkpoints import load_network
 from slideloom.sources.png_files import write_png_files
 from slideloom.sources.slide_store import SlideStore
-from slideloom.sources.tables import read_table, read_tables, stream_table
+from slideloom.sources.tables import read_tables, stream_table
 from slideloom.streaming.intake import start_intake
 from slideloom.streaming.ledger import start_ledger
 from slideloom.streaming.monitor import start_monitor
 from slideloom.streaming.predictions import start_predictions
 
 _USE_ROI = option("--use-roi", "keep to the work list's regions of interest", action="store_true")
-_STREAM = (opt.DATA, opt.OUTPUT, option("--interval", "keep running, such as every '1 minute' (default: drain and end)"))
+_STREAM = (opt.DATA, opt.OUTPUT, option("--interval", "keep running, say every '1 minute' (default: drain and end)"))
 
 
 def _rois(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -58,9 +57,7 @@ def render(spark: SparkSession, args: Namespace) -> None:
     usual = HeatmapStyle(white_canvas=args.white_canvas, overlap=0.5 if args.grid == "dense" else 0.0)
     style, rois = load_settings(usual, args.settings, args.overrides), _rois(spark, args)
     tiles, contours, saved = read_tables(spark, args.data, "slide_tiles", "tissue_contours", "patch_scores")
-    scores = finite_scores(saved, args.grid)
-    ranked = with_percentiles(scores if rois is None else clip_to_roi(scores, rois))
-    store_heatmaps(heat_canvas(tiles, contours, style), ranked, slide_images(tiles), style, args.output, rois)
+    render_scores(finite_scores(saved, args.grid), tiles, contours, style, args.output, rois)
 
 
 @command(opt.DATA, opt.OUTPUT, option("--line-thickness", "in full-resolution pixels", type=int, default=50), opt.SKIP)

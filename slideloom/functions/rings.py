@@ -6,43 +6,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _shoelace(ring: str, moment_axis: str | None = None) -> str:
-    """SQL for twice the signed area, or six times a first moment, as a fan of triangles from the first vertex.
+def _next_vertices(ring: str) -> str:
+    return f"concat(slice({ring}, 2, size({ring})), slice({ring}, 1, 1))"
 
-    Measuring from that vertex keeps the products small enough for doubles to hold them exactly.
-    """
 
-    def offset(index: str, axis: str) -> str:
-        return f"(double({ring}[{index}].{axis}) - {ring}[0].{axis})"
+def _area(ring: str, downsample: str | None = None) -> str:
+    """SQL for the shoelace formula in its trapezoid form, whose products doubles hold exactly."""
+    shrunk = f" div {downsample}" if downsample else ""
+    trapezoid = f"(double(a.x{shrunk}) + b.x{shrunk}) * (double(b.y{shrunk}) - a.y{shrunk})"
+    trapezoids = f"zip_with({ring}, {_next_vertices(ring)}, (a, b) -> {trapezoid})"
+    return f"abs(aggregate({trapezoids}, 0D, (total, trapezoid) -> total + trapezoid)) / 2"
 
-    this, following = "i - 1", f"i % size({ring})"
-    term = f"({offset(this, 'x')} * {offset(following, 'y')} - {offset(following, 'x')} * {offset(this, 'y')})"
-    if moment_axis:
-        term += f" * ({offset(this, moment_axis)} + {offset(following, moment_axis)})"
-    return f"aggregate(sequence(1, size({ring})), 0D, (total, i) -> total + {term})"
 
+def ring_sides(ring: str) -> Column:
+    """A generator of one row per side, from the vertex `tail` to the vertex `head`."""
+    return F.expr(f"inline(arrays_zip({ring}, {_next_vertices(ring)})) AS (tail, head)")
 
-def ring_area(ring: str) -> Column:
-    """The absolute shoelace area; 0 for a point or a line."""
-    return F.expr(f"abs({_shoelace(ring)}) / 2")
+
+def ring_area(ring: str, downsample: str | None = None) -> Column:
+    """The absolute shoelace area, 0 for a point or line; given `downsample`, after dividing the coordinates by it."""
+    return F.expr(_area(ring, downsample))
 
 
 def ring_areas(rings: str) -> Column:
     """The areas of an array of rings; a null array has none."""
-    return F.expr(f"coalesce(transform({rings}, member -> abs({_shoelace('member')}) / 2), array())")
-
-
-def ring_centroid(ring: str, axis: str) -> Column:
-    """The "x" or "y" of the ring's centre of area; null if it has no area."""
-    return F.expr(f"{ring}[0].{axis} + try_divide({_shoelace(ring, axis)}, 3 * {_shoelace(ring)})")
+    return F.expr(f"coalesce(transform({rings}, member -> {_area('member')}), array())")
 
 
 def ring_extent(ring: str, axis: str) -> Column:
     """The number of pixels that the ring's bounding box spans along "x" or "y"."""
     return F.expr(f"1L + array_max({ring}.{axis}) - array_min({ring}.{axis})")
-
-
-def shrink_ring(ring: str, downsample: str) -> Column:
-    """The ring with every coordinate divided by `downsample` and rounded down."""
-    vertex = f"named_struct('x', int(floor(p.x / {downsample})), 'y', int(floor(p.y / {downsample})))"
-    return F.expr(f"transform({ring}, p -> {vertex})")

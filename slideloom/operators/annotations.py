@@ -13,6 +13,7 @@ from slideloom.operators import scanlines
 from slideloom.operators.arrow_rows import Columns, WorkRow, map_rows
 from slideloom.operators.ordering import over
 from slideloom.operators.patching import PATCH_SIZE
+from slideloom.runtime import spread
 from slideloom.sources.tables import RING
 
 # Side of the squares in which edges meet lines, and spans meet points, so that both joins are equi-joins.
@@ -61,9 +62,10 @@ def points_in_marks(points: DataFrame, marks: DataFrame) -> DataFrame:
     points = points.select("slide_id", "x", "y").distinct()
     lines = points.groupBy("slide_id", "y").agg(*exprs("min(x) AS min_x", "max(x) AS max_x"))
     edges = scanlines.ring_edges(marks.select("slide_id", "file_path", "ring_no", "ring"))
+    banded = scanlines.explode_range(edges, "band", f"greatest(y1, 0) div {_CELL}", f"floor(y2 / {_CELL})")
     crossed = (
-        scanlines.explode_range(edges, "band", f"greatest(y1, 0) div {_CELL}", f"floor(y2 / {_CELL})")
-        .join(lines.selectExpr("*", f"y div {_CELL} AS band"), ["slide_id", "band"])
+        spread(banded, "slide_id", "band")
+        .join(lines.selectExpr("*", f"y div {_CELL} AS band").hint("shuffle_hash"), ["slide_id", "band"])
         .where("y BETWEEN y1 AND y2")
     )
     spans = scanlines.line_spans(scanlines.meet_lines(crossed), ["slide_id", "band", "file_path", "ring_no"])

@@ -116,7 +116,7 @@ def with_softmax_weights(scores: DataFrame) -> DataFrame:
     """Add `weight`: the softmax of `score` over the slide."""
     singles = scores.selectExpr("slide_id", "1L AS n_patches", "double(score) AS peak", "1D AS mass", "0D AS value")
     totals = merge_pools(singles, ["slide_id"], dim_keys=())
-    return scores.join(totals, "slide_id").selectExpr(*scores.columns, "exp(score - peak) / mass AS weight")
+    return scores.join(totals, "slide_id", "left").selectExpr(*scores.columns, "exp(score - peak) / mass AS weight")
 
 
 def _pool_by_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs
 from slideloom.operators.arrow_rows import Columns, WorkRow
+from slideloom.operators.ordering import over
 from slideloom.operators.scanlines import WORD, explode_range
+from slideloom.runtime import spread
 
 TILE = 64
 BLOCK = 512
+LOT_ROWS = 32_768
 BLOCK_KEY = ["slide_id", "block_x", "block_y"]
 IMAGE_COLUMNS = ("slide_id", "level_no", "downsample", "level_w", "level_h")
 TILE_SCHEMA = "tile_x int, tile_y int, w int, h int, rgb binary"
@@ -137,10 +140,16 @@ def image_blocks(tiles: DataFrame, margin: str = "0", block_size: int = BLOCK) -
 
 
 def gather(frame: DataFrame, name: str, fields: Sequence[str], also_by: Sequence[str] = ()) -> DataFrame:
-    """One row per block, with the `fields` of its rows in the array `name`. The caller bounds their number."""
+    """One row per block, with the `fields` of its rows in the array `name`. The block's area must bound the rows."""
     return frame.groupBy(*BLOCK_KEY, *also_by).agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS {name}"))
 
 
+def gather_in_lots(frame: DataFrame, name: str, fields: Sequence[str], also_by: Sequence[str] = ()) -> DataFrame:
+    """`gather` for rows that can pile up on one spot: a block gets one row per `lot` of at most `LOT_ROWS`."""
+    lot = f"(row_number() {over(BLOCK_KEY, ', '.join(fields))} - 1) div {LOT_ROWS} AS lot"
+    return gather(spread(frame, *BLOCK_KEY).selectExpr("*", lot), name, fields, [*also_by, "lot"])
+
+
 def attach(blocks: DataFrame, gathered: DataFrame, how: str = "left") -> DataFrame:
     """Join gathered rows to their blocks.
 

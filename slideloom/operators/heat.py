@@ -36,7 +36,8 @@ def squares_by_block(squares: DataFrame, margin: str, block_size: int) -> DataFr
         block_size,
     )
     grid = [f"max({name}) AS {name}" for name in ("side", "level_w", "level_h")]
-    corners = reaching.groupBy(*BLOCK_KEY, "cell_x", "cell_y").agg(*exprs(*grid, "count(*) AS n", "sum(value) AS total"))
+    sums = exprs(*grid, "count(*) AS n", "sum(value) AS total")
+    corners = reaching.groupBy(*BLOCK_KEY, "cell_x", "cell_y").agg(*sums)
     return corners.groupBy(*BLOCK_KEY).agg(*exprs(*grid, "collect_list(struct(cell_x, cell_y, n, total)) AS squares"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs
 from slideloom.functions.pyramid import fit_side
-from slideloom.functions.rings import ring_extent, shrink_ring
+from slideloom.functions.rings import ring_extent
 from slideloom.kernels.colour import encode_png
 from slideloom.kernels.filters import cell_sums, saturation
 from slideloom.operators.arrow_rows import Columns, WorkRow, map_rows
@@ -22,7 +22,7 @@ from slideloom.operators.blocks import (
     attach,
     block_box,
     channels,
-    gather,
+    gather_in_lots,
     image_blocks,
     read_pixels,
     slide_images,
@@ -33,9 +33,6 @@ from slideloom.operators.masks import ring_words
 from slideloom.operators.patching import PATCH_SIZE
 from slideloom.operators.scanlines import WORD
 
-# Shapes whose work shares one copy of a block. It bounds a group however many shapes are piled on one spot.
-SHAPES_PER_GROUP = 64
-
 
 @dataclass(frozen=True)
 class BlankRules:
@@ -109,15 +106,9 @@ def judge_contour_colour(
     """
     keys = ["slide_id", "contour_no"]
     placed = contours.drop("holes").join(slide_images(tiles), "slide_id")
-    rings = placed.select(*keys, "level_w", "level_h", shrink_ring("ring", "downsample").alias("ring"))
-    words = ring_words(rings, keys).groupBy(*keys, "y", "word").agg(F.expr("bit_or(bits) AS bits"))
-    words = words.selectExpr(
-        "*",
-        f"int(word * {WORD} div {block_size}) AS block_x",
-        f"int(y div {block_size}) AS block_y",
-        f"contour_no div {SHAPES_PER_GROUP} AS shape_group",
-    )
-    gathered = gather(words, "words", ["contour_no", "y", "word", "bits"], also_by=["shape_group"])
+    words = ring_words(placed, keys).groupBy(*keys, "y", "word").agg(F.expr("bit_or(bits) AS bits"))
+    block = f"int(word * {WORD} div {block_size}) AS block_x", f"int(y div {block_size}) AS block_y"
+    gathered = gather_in_lots(words.selectExpr("*", *block), "words", ["contour_no", "y", "word", "bits"])
     blocks = attach(image_blocks(tiles, block_size=block_size), gathered, "inner")
     sums = map_rows(blocks, _saturation_under_words, "contour_no bigint, n bigint, total bigint")
     colours = sums.groupBy(*keys).agg(*exprs("sum(n) AS n", "try_divide(sum(total), sum(n)) AS mean_saturation"))

@@ -52,3 +52,9 @@ def judge_instances(picks: DataFrame) -> DataFrame:
     by_branch = picks.withColumns(losses).groupBy("slide_id", "branch")
     by_branch = by_branch.agg(*exprs(*means, *(f"count_if({test}) AS {name}" for name, test in counts.items())))
     return by_branch.groupBy("slide_id").agg(*exprs(*means, *(f"sum({name}) AS {name}" for name in counts)))
+
+
+def instance_accuracy(picks: DataFrame) -> DataFrame:
+    """Per patch classifier (`branch`) and `target`, over all slides: `n_picks`, `n_correct` and `accuracy`."""
+    counts = exprs("count(*) AS n_picks", "count_if(int(margin > 0) = target) AS n_correct")
+    return picks.groupBy("branch", "target").agg(*counts).selectExpr("*", "n_correct / n_picks AS accuracy")

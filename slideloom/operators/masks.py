@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs
-from slideloom.functions.rings import ring_area, shrink_ring
+from slideloom.functions.rings import ring_area
 from slideloom.operators import scanlines
 from slideloom.operators.ordering import running
 from slideloom.runtime import spread
 
 
 def ring_words(rings: DataFrame, ring_keys: Sequence[str]) -> DataFrame:
-    """The cells inside or on each `ring`, as `bits` of a `word` of row `y`; a word may take several rows.
+    """The cells inside or on each `ring` at its `downsample`, as `bits` of a `word` of row `y`.
 
-    If the rings have `level_w` and `level_h`, only cells of that image count. The result is partitioned by slide
-    and row.
+    A word may take several rows. If the rings have `level_w` and `level_h`, only cells of that image count. The
+    result is partitioned by slide and row.
     """
-    edges = scanlines.ring_edges(rings)
+    edges = scanlines.ring_edges(rings, "downsample")
     clipped = "level_w" in rings.columns
     lines = scanlines.explode_range(edges, "y", "y1", "least(y2, level_h - 1)" if clipped else "y2")
     spans = scanlines.line_spans(spread(scanlines.meet_lines(lines), "slide_id", "y"), ring_keys)
@@ -35,9 +35,8 @@ def tissue_words(contours: DataFrame, use_holes: bool = True) -> DataFrame:
     Outlines are painted from largest to smallest, and each clears its holes, so an island in a hole is tissue. Read
     backwards, a cell is tissue if some outline holds it and no hole painted later does.
     """
-    sized = contours.withColumn("shrunk", shrink_ring("ring", "downsample")).withColumn("area", ring_area("shrunk"))
-    rings = scanlines.contour_rings(sized.drop("shrunk")).where("true" if use_holes else "ring_no = 0")
-    rings = rings.withColumn("ring", shrink_ring("ring", "downsample")).drop("downsample")
+    sized = contours.withColumn("area", ring_area("ring", "downsample"))
+    rings = scanlines.contour_rings(sized).where("true" if use_holes else "ring_no = 0")
     cell = ["slide_id", "y", "word"]
     cleared = f"bit_or(if(ring_no > 0, bits, 0L)) {running(cell, 'area, contour_no DESC, ring_no DESC')}"
     visible = ring_words(rings, ["slide_id", "contour_no", "ring_no"]).selectExpr(*cell, f"bits & ~({cleared}) AS bits")
@@ -69,3 +68,15 @@ def rasterise(contours: DataFrame, downsample: int, use_holes: bool = True) -> D
 def count_cells(runs: DataFrame) -> DataFrame:
     """The number of cells, `n_cells`, in each slide's runs."""
     return runs.groupBy("slide_id").agg(F.expr("sum(1L + x_end - x_start) AS n_cells"))
+
+
+def measure_coverage(contours: DataFrame, pyramids: DataFrame, downsample: int) -> DataFrame:
+    """Per slide with a pyramid: its `n_cells` at the downsample, the `n_tissue` among them, and their share."""
+    sizes = (f"levels[0].{side} div {downsample} AS level_{side}" for side in "wh")
+    grids = pyramids.selectExpr("slide_id", f"{downsample} AS downsample", *sizes)
+    tissue = tissue_words(contours.join(grids, "slide_id")).groupBy("slide_id").agg(F.expr("sum(bit_count(bits)) AS n"))
+    return (
+        grids.join(tissue, "slide_id", "left")
+        .selectExpr("slide_id", "level_w * level_h AS n_cells", "coalesce(n, 0) AS n_tissue")
+        .selectExpr("*", "try_divide(n_tissue, n_cells) AS tissue_fraction")
+    )

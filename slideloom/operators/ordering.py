@@ -63,7 +63,8 @@ def running_totals(
         *(f"sum({name}) {running(keys, 'slice_no')} - {name} AS {name}_before" for name in amounts),
         *(f"sum({name}) {over(keys)} AS {name}_total" for name in amounts),
     )
-    return sliced.join(offsets, slices).selectExpr(
+    # Broadcasting the rows to their offsets, as size estimates can suggest, would put each group in one task again.
+    return sliced.join(offsets.hint("shuffle_hash"), slices).selectExpr(
         *frame.columns,
         *(f"{name}_before + sum({amount}) {running(slices, order)} AS {name}" for name, amount in amounts.items()),
         *(f"{name}_total" for name in amounts),
@@ -152,4 +153,4 @@ def _rank_by_slices(frame: DataFrame, keys: Sequence[str], value: str, weight: s
     else:
         totals = running_totals(levels, keys, magnitude_slice(value), value, {"n": "n_tied"})
         ranks = totals.selectExpr(*keys, value, "n - n_tied AS n_below", "n_tied AS n_equal", "n_total AS n_ranked")
-    return frame.join(ranks, [*keys, value])
+    return frame.join(ranks, [*keys, value], "left")

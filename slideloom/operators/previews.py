@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from slideloom.functions.rings import ring_centroid, shrink_ring
-from slideloom.kernels.filters import dilate
+from slideloom.kernels.drawing import line_dots, number_dots
+from slideloom.kernels.filters import spread_squares
 from slideloom.operators import scanlines
 from slideloom.operators.arrow_rows import Columns, WorkRow, map_rows
 from slideloom.operators.blocks import (
@@ -17,78 +18,57 @@ from slideloom.operators.blocks import (
     TILE_SCHEMA,
     attach,
     block_box,
+    gather,
+    gather_in_lots,
     image_blocks,
     read_pixels,
     slide_images,
     to_tiles,
     touched_blocks,
 )
+from slideloom.operators.contours import measure_contours
+from slideloom.runtime import materialise
 
 # Pens in drawing order, so that later ones cover earlier ones.
 PEN_COLOURS = {"tissue": (0, 255, 0), "hole": (0, 0, 255), "annotation": (255, 0, 0), "number": (0, 0, 0)}
-_PEN = {name: number for number, name in enumerate(PEN_COLOURS)}
-
-# The digits 0 to 9, three dots wide and five high.
-_FONT = (
-    "### .#. ### ### #.# ### ### ### ### ###",
-    "#.# ##. ..# ..# #.# #.. #.. ..# #.# #.#",
-    "#.# .#. ### ### ### ### ### ..# ### ###",
-    "#.# .#. #.. ..# ..# ..# #.# ..# #.# ..#",
-    "### ### ### ### ..# ### ### ..# ### ###",
-)
-
-
-def _line_dots(rings: DataFrame) -> DataFrame:
-    """A dot for each step of every edge along its longer axis, as far as the image reaches."""
-    edges = scanlines.ring_edges(rings.withColumn("ring", shrink_ring("ring", "downsample")))
-    steps = scanlines.explode_range(
-        edges.selectExpr("*", "y2 - y1 >= abs(x2 - x1) AS steep"),
-        "step",
-        "greatest(if(steep, y1, least(x1, x2)), 0)",
-        "if(steep, least(y2, level_h - 1), least(greatest(x1, x2), level_w - 1))",
-    )
-    return steps.withColumns(
-        {
-            "x": F.expr("if(steep, x1 + floor((step - y1) / greatest(y2 - y1, 1) * (x2 - x1) + 0.5D), step)"),
-            "y": F.expr("if(steep, step, y1 + floor(try_divide(step - x1, x2 - x1) * (y2 - y1) + 0.5D))"),
-        }
-    )
+_PEN = {name: number for number, name in enumerate(PEN_COLOURS, start=1)}
+_STROKE = ["pen", "number", "x1", "y1", "x2", "y2"]
 
 
-def _number_dots(contours: DataFrame) -> DataFrame:
-    """The dots of each outline's number, centred on the outline and a pen's width apart."""
-    centre = {f"centre_{a}": F.coalesce(ring_centroid("ring", a), F.expr(f"ring[0].{a}")) for a in "xy"}
-    font = "array(" + ", ".join(f"'{line}'" for line in _FONT) + ")"
-    dots = (
-        contours.withColumns(centre)
-        .drop("ring", "holes")
-        .selectExpr("*", "regexp_extract_all(string(contour_no), '[0-9]', 0) AS digits")
-        .selectExpr("*", "posexplode(digits) AS (place, digit)")
-        .selectExpr("*", f"posexplode({font}) AS (dy, line)")
-        .selectExpr("*", "explode(array(0, 1, 2)) AS dx")
-        .where("substring(line, 4 * int(digit) + dx + 1, 1) = '#'")
-    )
-    return dots.withColumns(
-        {
-            "pen": F.lit(_PEN["number"]),
-            "x": F.expr("floor(centre_x / downsample) + (4 * place + dx + 1 - 2 * size(digits)) * pen_width"),
-            "y": F.expr("floor(centre_y / downsample) + (dy - 2) * pen_width"),
-        }
-    )
+def _ink(lot: WorkRow) -> Columns:
+    """For every pixel of a block, the last pen that touches it in this lot of strokes; 0 for none."""
+    box, strokes, width = block_box(lot), lot.strokes, lot.pen_width
+    origin, size = np.subtract(box[:2], width // 2), np.add(box.shape[::-1], width - 1)
+    starts, ends = (np.column_stack([strokes[f"x{end}"], strokes[f"y{end}"]]) - origin for end in "12")
+    tips = np.zeros(size[::-1], np.uint8)
+    for pen in np.unique(strokes["pen"]):
+        own = np.flatnonzero(strokes["pen"] == pen)
+        if pen == _PEN["number"]:
+            dots = np.concatenate([starts[n] + width * number_dots(strokes["number"][n]) for n in own])
+        else:
+            dots = line_dots(starts[own], ends[own], size)
+        x, y = dots[((dots >= 0) & (dots < size)).all(axis=1)].T
+        tips[y, x] = pen
+    return {"pens": [spread_squares(tips, width, np.maximum).tobytes()]}
 
 
-def _draw(block: WorkRow) -> Columns:
-    box, dots = block_box(block), block.dots
-    window = box.grown(block.pen_width)
+def _apply_ink(block: WorkRow) -> Columns:
+    box = block_box(block)
     pixels = read_pixels(block, box)
-    for pen, colour in enumerate(PEN_COLOURS.values()):
-        if (used := dots["pen"] == pen).any():
-            ink = np.zeros(window.shape, bool)
-            ink[dots["y"][used] - window.top, dots["x"][used] - window.left] = True
-            pixels[dilate(ink, block.pen_width)[box.within(window)]] = colour
+    layers = (np.frombuffer(layer, np.uint8).reshape(box.shape) for layer in block.ink["pens"])
+    pens = reduce(np.maximum, layers, np.zeros(box.shape, np.uint8))
+    pixels[pens > 0] = np.array(list(PEN_COLOURS.values()))[pens[pens > 0] - 1]
     return to_tiles(pixels, box)
 
 
+def _number_strokes(contours: DataFrame, images: DataFrame) -> DataFrame:
+    """A stroke without length at each outline's centre of area or, if it has no area, the centre of its box."""
+    placed = measure_contours(contours.join(images, "slide_id", "left_semi")).join(images, "slide_id")
+    centres = {a: f"floor(coalesce(centroid_{a}, {a} + {side} / 2) / downsample)" for a, side in ("xw", "yh")}
+    ends = (f"{centre} AS {axis}{end}" for axis, centre in centres.items() for end in "12")
+    return placed.selectExpr(*images.columns, f"{_PEN['number']} AS pen", "contour_no AS number", *ends)
+
+
 def draw_outlines(
     tiles: DataFrame,
     contours: DataFrame,
@@ -101,20 +81,19 @@ def draw_outlines(
 
     `line_thickness` is in full-resolution pixels; a line is at least one pixel of the image wide.
     """
-    penned = tiles.selectExpr("*", f"int(greatest({line_thickness} div downsample, 1)) AS pen_width")
-    images = slide_images(penned)
-    contours = contours.select("slide_id", "contour_no", "ring", "holes")
+    pen_width = f"int(greatest({line_thickness} div downsample, 1)) AS pen_width"
+    images = materialise(slide_images(tiles).selectExpr("*", pen_width, f"{block_size} AS block_size"))
     pen = f"if(ring_no = 0, {_PEN['tissue']}, {_PEN['hole']}) AS pen"
-    rings = scanlines.contour_rings(contours).selectExpr("slide_id", pen, "ring")
+    rings = scanlines.contour_rings(contours).selectExpr("slide_id", pen, "0L AS number", "ring")
     if marks is not None:
-        rings = rings.union(marks.selectExpr("slide_id", str(_PEN["annotation"]), "ring"))
-
-    columns = [*images.columns, "pen", "x", "y"]
-    dots = _line_dots(rings.join(images, "slide_id")).select(*columns)
+        rings = rings.union(marks.selectExpr("slide_id", str(_PEN["annotation"]), "0L", "ring"))
+    strokes = scanlines.ring_edges(rings.join(images, "slide_id"), "downsample")
     if numbered:
-        dots = dots.union(_number_dots(contours.join(images, "slide_id")).select(*columns))
-    visible = dots.where("x BETWEEN 0 AND level_w - 1 AND y BETWEEN 0 AND level_h - 1")
-    reach = [(f"{axis} - pen_width", f"{axis} + pen_width") for axis in "xy"]
-    strokes = touched_blocks(visible, *reach, block_size).groupBy(*BLOCK_KEY)
-    strokes = strokes.agg(F.expr("collect_set(struct(pen, x, y)) AS dots"))
-    return map_rows(attach(image_blocks(penned, "0", block_size), strokes), _draw, TILE_SCHEMA, IMAGE_COLUMNS)
+        strokes = strokes.unionByName(_number_strokes(contours, images))
+
+    reach = f"pen_width * if(pen = {_PEN['number']}, 1 + 2 * length(number), 1)"
+    extents = [(f"least({a}1, {a}2) - {reach}", f"greatest({a}1, {a}2) + {reach}") for a in "xy"]
+    shared = ["level_w", "level_h", "pen_width", "block_size"]
+    lots = gather_in_lots(touched_blocks(strokes, *extents, block_size), "strokes", _STROKE, shared)
+    ink = gather(map_rows(lots, _ink, "pens binary", BLOCK_KEY), "ink", ["pens"])
+    return map_rows(attach(image_blocks(tiles, "0", block_size), ink), _apply_ink, TILE_SCHEMA, IMAGE_COLUMNS)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from slideloom.functions.rings import ring_sides
 from slideloom.operators.ordering import over, running
 
 WORD = 32
@@ -33,17 +34,17 @@ def contour_rings(contours: DataFrame) -> DataFrame:
     return contours.selectExpr(*_other_columns(contours, "ring", "holes"), rings)
 
 
-def ring_edges(rings: DataFrame) -> DataFrame:
-    """Replace `ring` by its edges, each from (x1, y1) down to (x2, y2)."""
+def ring_edges(rings: DataFrame, downsample: str | None = None) -> DataFrame:
+    """Replace `ring` by its edges, each from (x1, y1) down to (x2, y2), in pixels of the `downsample` if given."""
     others = _other_columns(rings, "ring")
-    ends = "inline(arrays_zip(ring, concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)))) AS (tail, head)"
-    return rings.selectExpr(*others, ends).selectExpr(
-        *others,
-        "bigint(if(tail.y <= head.y, tail.x, head.x)) AS x1",
-        "bigint(least(tail.y, head.y)) AS y1",
-        "bigint(if(tail.y <= head.y, head.x, tail.x)) AS x2",
-        "bigint(greatest(tail.y, head.y)) AS y2",
-    )
+    ends = {
+        "x1": "if(tail.y <= head.y, tail.x, head.x)",
+        "y1": "least(tail.y, head.y)",
+        "x2": "if(tail.y <= head.y, head.x, tail.x)",
+        "y2": "greatest(tail.y, head.y)",
+    }
+    scaled = (f"floor({end} / {downsample})" if downsample else f"bigint({end})" for end in ends.values())
+    return rings.select(*others, ring_sides("ring")).selectExpr(*others, *scaled).toDF(*others, *ends)
 
 
 def meet_lines(edges: DataFrame) -> DataFrame:

@@ -63,6 +63,16 @@ def sample_percentile_range(
     return sample_rows(eligible, ["slide_id"], identity, k, seed).withColumnRenamed("group_size", "n_eligible")
 
 
+def sample_quantile_range(ranked: DataFrame, low: float, high: float, k: int, seed: int = 1) -> DataFrame:
+    """`sample_percentile_range` between the slide's own `low` and `high` quantiles, given in percent.
+
+    Where many scores tie, their shared percentile can miss a narrow range; the quantiles then equal them.
+    """
+    reaches_low = f"100 * (n_below + n_equal - 1) >= {low}D * (n_ranked - 1)"
+    eligible = ranked.where(f"{reaches_low} AND 100 * n_below <= {high}D * (n_ranked - 1)")
+    return sample_rows(eligible, ["slide_id"], "patch_id", k, seed).withColumnRenamed("group_size", "n_eligible")
+
+
 def sketch_quantiles(scores: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Per group and `percent`: one of its `n_scores` scores whose rank is off by about n / 10,000 at most.
 

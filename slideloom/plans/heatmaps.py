@@ -157,6 +157,19 @@ def store_heatmaps(
     return SlideStore(canvas.sparkSession, output).update(images, paint, canvas, ranked)
 
 
+def render_scores(
+    scores: DataFrame,
+    tiles: DataFrame,
+    contours: DataFrame,
+    style: HeatmapStyle,
+    output: str,
+    rois: DataFrame | None = None,
+) -> DataFrame:
+    """Store every image with one grid's finite scores painted on it. A slide's `roi` is ranked and shown alone."""
+    ranked = with_percentiles(scores if rois is None else clip_to_roi(scores, rois))
+    return store_heatmaps(heat_canvas(tiles, contours, style), ranked, slide_images(tiles), style, output, rois)
+
+
 def _store_sample(ranked: DataFrame, tiles: DataFrame, patch_size: int, output: str, sample: PatchSample) -> DataFrame:
     def cut(their_patches: DataFrame, their_tiles: DataFrame) -> DataFrame:
         identity = "contour_no, x, y"

@@ -76,7 +76,7 @@ def classify_from_pixels(
     regions, borders = store_segmentation(tiles, f"{output}/regions", preset)
     described = images.selectExpr("slide_id", f"{DEFAULT_GRID.size} AS patch_size", "0 AS patch_level")
     patches = SlideStore(spark, f"{output}/patches").update(described, patch_regions, regions, borders)
-    features = store_features(patches, tiles, encoder, f"{output}/features", "region_no")
+    features = store_features(patches, tiles, encoder, f"{output}/features")
     predictions = SlideStore(spark, f"{output}/predictions").update(
         images, lambda todo: predict_bags(todo, {0: network}).select("slide_id", "logits", "probs", "y_hat"), features
     )

@@ -64,7 +64,6 @@ def store_pictures(
     patches: DataFrame,
     tiles: DataFrame,
     output: str,
-    number: str = "contour_no",
     drop_blank: BlankRules | None = BLANK_RULES,
     patch_size: int = PATCH_SIZE,
     redo: bool = False,
@@ -72,7 +71,7 @@ def store_pictures(
     """Store the pixels of each patch, and with each slide the level that they were cut from."""
 
     def cut(todo: DataFrame, their_tiles: DataFrame) -> DataFrame:
-        return cut_pictures(todo, their_tiles, number, drop_blank, patch_size)
+        return cut_pictures(todo, their_tiles, drop_blank, patch_size)
 
     described = slide_images(tiles).selectExpr("*", f"{patch_size} AS patch_size")
     return SlideStore(tiles.sparkSession, output).update(described, cut, patches, tiles, redo=redo)
@@ -83,7 +82,6 @@ def store_features(
     tiles: DataFrame | None,
     encoder: Encoder,
     output: str,
-    number: str = "contour_no",
     element_type: str = "float",
     patch_size: int = PATCH_SIZE,
     redo: bool = False,
@@ -95,7 +93,7 @@ def store_features(
         return encode_pictures(pictures, encoder, element_type)
 
     def cut_and_encode(todo: DataFrame, their_tiles: DataFrame) -> DataFrame:
-        return encode(cut_pictures(todo, their_tiles, number, patch_size=patch_size))
+        return encode(cut_pictures(todo, their_tiles, patch_size=patch_size))
 
     if tiles is None:
         return store.update(patches.select("slide_id").distinct(), encode, patches, redo=redo)

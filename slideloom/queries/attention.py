@@ -13,7 +13,13 @@ from slideloom.operators.heatmaps import HeatmapStyle, add_heat, heat_canvas, he
 from slideloom.operators.images import tile_pixels
 from slideloom.operators.ledger import regions_of_interest, slide_pyramids
 from slideloom.operators.sampling import lay_out_mosaic
-from slideloom.plans.heatmaps import HeatmapSettings, create_heatmaps, store_heatmaps, store_slide_attention
+from slideloom.plans.heatmaps import (
+    HeatmapSettings,
+    create_heatmaps,
+    render_scores,
+    store_heatmaps,
+    store_slide_attention,
+)
 from slideloom.runtime import materialise, scratch_folder, side_by_side
 from slideloom.sources.checkpoints import load_network
 from slideloom.sources.tables import FEATURE_WIDTH, read_table, read_tables
@@ -62,6 +68,12 @@ def sample_score_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.select("slide_id", "pick_no", "n_eligible", "patch_id", "x", "y", "percentile")
 
 
+def sample_median_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five random patches per slide from between the 48 and 52 percent quantiles of its attention."""
+    picks = scores.sample_quantile_range(scores.with_percentiles(_saved_scores(spark, data_dir, "coarse")), 48, 52, 5)
+    return picks.select("slide_id", "pick_no", "n_eligible", "patch_id", "x", "y", "percentile")
+
+
 def sample_patch_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 random patches per slide, with their places on a contact sheet."""
     patches = read_table(spark, data_dir, "patch_features").select("slide_id", "patch_id", "x", "y")
@@ -70,8 +82,12 @@ def sample_patch_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attention_in_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean attention percentile inside and outside the areas that readers marked."""
-    marks = materialise(rings_by_area(parse_annotations(read_table(spark, data_dir, "annotation_files"))))
-    return compare_marked_attention(scores.with_percentiles(_saved_scores(spark, data_dir, "coarse")), marks)
+    ranked, marks = side_by_side(
+        spark,
+        lambda: materialise(scores.with_percentiles(_saved_scores(spark, data_dir, "coarse"))),
+        lambda: materialise(rings_by_area(parse_annotations(read_table(spark, data_dir, "annotation_files")))),
+    )
+    return compare_marked_attention(ranked, marks)
 
 
 def pool_saved_attention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,14 +126,24 @@ def render_saved_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return heatmap_pixels(add_heat(canvas, ranked, images, style), style).drop("n_patches")
 
 
-def render_smoothed_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pixels of presentation heat maps: dense attention smoothed, coloured blue to red, blended and shrunk."""
+def _render_dense(spark: SparkSession, data_dir: str, style: HeatmapStyle, rois: DataFrame | None = None) -> DataFrame:
+    """The pixels of the stored heat maps of the slides that have dense scores and, if `rois` are given, one of them."""
     tiles, contours = read_tables(spark, data_dir, "slide_tiles", "tissue_contours")
     dense = _saved_scores(spark, data_dir, "dense")
+    if rois is not None:
+        dense = dense.join(rois, "slide_id", "left_semi")
     tiles = tiles.join(materialise(dense.select("slide_id").distinct()), "slide_id", "left_semi")
-    canvas, output = heat_canvas(tiles, contours, PRESENTATION_STYLE), scratch_folder(spark, "heatmaps")
-    ranked = scores.with_percentiles(dense)
-    return tile_pixels(store_heatmaps(canvas, ranked, slide_images(tiles), PRESENTATION_STYLE, output))
+    return tile_pixels(render_scores(dense, tiles, contours, style, scratch_folder(spark, "heatmaps"), rois))
+
+
+def render_smoothed_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pixels of presentation heat maps: dense attention smoothed, coloured blue to red, blended and shrunk."""
+    return _render_dense(spark, data_dir, PRESENTATION_STYLE)
+
+
+def render_roi_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pixels of each region of interest, with the upper half of its dense attention painted as all or nothing."""
+    return _render_dense(spark, data_dir, HeatmapStyle(threshold=0.5), materialise(_rois(spark, data_dir)))
 
 
 def _heatmap_job(spark: SparkSession, data_dir: str, settings: HeatmapSettings) -> tuple:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slideloom.operators import ledger
-from slideloom.operators.manifest import compare_slide_ids, locate_slides
+from slideloom.operators import ledger, manifest
 from slideloom.plans.catalogue import complete_work_list, upgrade_work_list, write_manifest
 from slideloom.presets import DEFAULT_PRESET
 from slideloom.runtime import scratch_folder
@@ -25,19 +24,27 @@ def build_slide_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_capped_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unlabelled manifest with at most two random slide files per case."""
-    report = write_manifest(read_table(spark, data_dir, "slide_files"), ARCHIVE_ROOT, scratch_folder(spark, "manifest"), cap=2)
+    files = read_table(spark, data_dir, "slide_files")
+    report = write_manifest(files, ARCHIVE_ROOT, scratch_folder(spark, "manifest"), cap=2)
     return report.manifest.select("case_id", "pick_no", "slide_id", "full_path", "n_found")
 
 
+def manifest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many slide files and cases the archive holds, and how many of the files a labelled manifest keeps."""
+    files, labels = read_tables(spark, data_dir, "slide_files", "case_labels")
+    found = manifest.find_slides(files, ARCHIVE_ROOT)
+    return manifest.manifest_counts(found, manifest.attach_case_labels(found, labels))
+
+
 def list_source_slides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slide files of the archive's flat folders, and whether all tools would derive the same id from each."""
-    return compare_slide_ids(read_table(spark, data_dir, "slide_files"), FLAT_FOLDERS)
+    return manifest.compare_slide_ids(read_table(spark, data_dir, "slide_files"), FLAT_FOLDERS)
 
 
 def resolve_slide_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the waiting slides, and whether each slide lies in its own lab's folder."""
     entries, files, slides = read_tables(spark, data_dir, "process_list", "slide_files", "slides")
-    return locate_slides(ledger.waiting_entries(entries), files, slides, ARCHIVE_ROOT)
+    return manifest.locate_slides(ledger.waiting_entries(entries), files, slides, ARCHIVE_ROOT)
 
 
 def resolve_process_parameters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slideloom.operators import segmentation, thresholding
 from slideloom.operators.encoders import build_encoder
-from slideloom.operators.images import measure_patch_colours, shrink_by_factor, tile_pixels
+from slideloom.operators.images import BLANK_RULES, measure_patch_colours, png_pages, shrink_by_factor, tile_pixels
 from slideloom.operators.patching import patch_regions
-from slideloom.operators.pictures import stitched_images, stitched_pixels, stitching_blocks
+from slideloom.operators.pictures import cut_pictures, mosaic_images, stitched_images, stitched_pixels, stitching_blocks
+from slideloom.operators.sampling import lay_out_mosaic
 from slideloom.plans import tissue
 from slideloom.plans.work_list import WorkOptions, process_work_list
 from slideloom.runtime import materialise, scratch_folder
@@ -102,3 +103,17 @@ def stitch_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = materialise(stitching_blocks(*_patches_and_tiles(spark, data_dir)))
     stitched_images(blocks).write.parquet(scratch_folder(spark, "stitches"))
     return stitched_pixels(blocks)
+
+
+def draw_patch_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A PNG of every slide rebuilt from the patches that survive the blank filter, with a line between them."""
+    patches, tiles = _patches_and_tiles(spark, data_dir)
+    kept = cut_pictures(patches, tiles, BLANK_RULES)
+    return png_pages(tissue.store_stitches(kept, tiles, scratch_folder(spark, "stitches"), draw_grid=True))
+
+
+def render_patch_mosaics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A PNG contact sheet of up to 100 random tissue patches of every slide."""
+    patches, tiles = _patches_and_tiles(spark, data_dir)
+    placed = lay_out_mosaic(materialise(patches), identity="contour_no, x, y")
+    return png_pages(materialise(mosaic_images(cut_pictures(placed, tiles))))

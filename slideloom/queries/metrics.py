@@ -38,7 +38,8 @@ def per_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full one-against-rest ROC curve of every class in every final evaluation."""
-    return metrics.roc_points(metrics.one_against_rest(_final(spark, data_dir), _EVALUATION), [*_EVALUATION, "class_no"])
+    scored = metrics.one_against_rest(_final(spark, data_dir), _EVALUATION)
+    return metrics.roc_points(scored, [*_EVALUATION, "class_no"])
 
 
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from slideloom.operators.bags import distinct_patches, usable_patches, with_soft
 from slideloom.operators.dataset import slide_classes
 from slideloom.operators.encoders import build_encoder
 from slideloom.operators.inference import embed_bags, predict_deliveries, with_class_probabilities
-from slideloom.operators.instances import judge_instances, pick_instances
+from slideloom.operators.instances import instance_accuracy, judge_instances, pick_instances
 from slideloom.operators.splits import task_listing
 from slideloom.operators.training import TrainingSettings
 from slideloom.plans.evaluation import Evaluation, evaluate
@@ -33,7 +33,8 @@ def publish_feature_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     features, slides = read_tables(spark, data_dir, "patch_features", "slides")
     store = FeatureStore(spark, scratch_folder(spark, "feature-store"))
     store.merge(features, slides, FEATURE_WIDTH)
-    fates = store.bags().selectExpr("slide_id", "true AS stored").union(store.rejected().selectExpr("slide_id", "false"))
+    stored = store.bags().selectExpr("slide_id", "true AS stored")
+    fates = stored.union(store.rejected().selectExpr("slide_id", "false"))
     counts = fates.groupBy("slide_id").agg(*exprs("count_if(stored) AS n_stored", "count_if(NOT stored) AS n_rejected"))
     sources = slides.select("slide_id", "source").distinct()
     return counts.join(sources, "slide_id", "left").select("slide_id", "source", "n_stored", "n_rejected")
@@ -91,6 +92,11 @@ def instance_clustering_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_instances(_subtype_picks(spark, data_dir))
 
 
+def instance_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each patch classifier follows its positive and its negative pseudo-labels, over the whole cohort."""
+    return instance_accuracy(_subtype_picks(spark, data_dir))
+
+
 def infer_listed_slides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subtypes of every waiting slide, likeliest first; its attention map is stored."""
     tables = read_tables(spark, data_dir, "process_list", "patch_features", "checkpoints")

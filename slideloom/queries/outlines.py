@@ -9,7 +9,7 @@ from slideloom.operators import patching
 from slideloom.operators.contours import drop_small_contours, measure_contours
 from slideloom.operators.images import judge_contour_colour, png_pages
 from slideloom.operators.ledger import regions_of_interest, resolve_settings, slide_pyramids
-from slideloom.operators.masks import count_cells, rasterise
+from slideloom.operators.masks import count_cells, measure_coverage, rasterise
 from slideloom.plans.tissue import import_annotations, store_outline_previews, store_patches
 from slideloom.runtime import scratch_folder, write_and_read
 from slideloom.sources.csv_files import write_csv
@@ -82,12 +82,18 @@ def overlap_patch_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rasterise_contours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slide's outlines as a tissue mask at display resolution, in runs; its number of cells is reported."""
-    output = scratch_folder(spark, "masks")
-    runs = write_and_read(rasterise(read_table(spark, data_dir, "tissue_contours"), DISPLAY_DOWNSAMPLE), f"{output}/runs")
+    contours, output = read_table(spark, data_dir, "tissue_contours"), scratch_folder(spark, "masks")
+    runs = write_and_read(rasterise(contours, DISPLAY_DOWNSAMPLE), f"{output}/runs")
     write_csv(count_cells(runs), f"{output}/cell_counts")
     return runs
 
 
+def tissue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each slide that its saved outlines call tissue; an extreme share points to a bad segmentation."""
+    contours, slides = read_tables(spark, data_dir, "tissue_contours", "slides")
+    return measure_coverage(contours, slide_pyramids(slides), DISPLAY_DOWNSAMPLE)
+
+
 def draw_outline_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """A PNG of every slide with numbered outlines in green, holes in blue and annotations in red."""
     tables = read_tables(spark, data_dir, "slide_tiles", "tissue_contours", "annotation_files")

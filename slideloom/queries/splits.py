@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slideloom.operators.dataset import slide_classes, vote_cases
+from slideloom.operators.manifest import attach_case_labels, find_slides
+from slideloom.operators.ordering import first_rows
 from slideloom.operators.sampling import resample_by_class, shuffle_slides
 from slideloom.operators.splits import SplitDesign, describe_splits, find_leaks, listed_slides, summarise_classes
 from slideloom.plans.catalogue import label_cohort
 from slideloom.plans.splitting import create_splits, import_splits
+from slideloom.queries.catalogue import ARCHIVE_ROOT
 from slideloom.runtime import materialise, scratch_folder
 from slideloom.sources.tables import read_table, read_tables
-from slideloom.tasks import SUBTYPE, TUMOR
+from slideloom.tasks import RECURRENCE, SUBTYPE, TUMOR
 
 BOTH_TASKS = (TUMOR, SUBTYPE)
 DEVELOPMENT_LABS = {"source": ("north", "harbor", "ridge")}
@@ -53,6 +56,16 @@ def create_held_out_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.selectExpr("fold", "slide_id", "case_id", "case_y", "split = 'test' AS held_out", "split")
 
 
+def create_recurrence_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten splits for predicting recurrence, straight from the archive listing and the case label file.
+
+    A slide that lies in the folders of several labelled cases belongs to the case of its first path.
+    """
+    files, labels = read_tables(spark, data_dir, "slide_files", "case_labels")
+    slides = first_rows(attach_case_labels(find_slides(files, ARCHIVE_ROOT), labels), ["slide_id"], "full_path", 1)
+    return create_splits(slides, RECURRENCE, SplitDesign(), scratch_folder(spark, "splits"))
+
+
 def load_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older ragged split lists as one row of flags per task, fold and slide of the data set."""
     split_files, slides = read_tables(spark, data_dir, "split_files", "slides")

@@ -59,8 +59,10 @@ def materialise(frame: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """The configured number of shuffle partitions or, if nobody chose one, the number of cores."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    for setting in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"):
+        if configured := spark.conf.get(setting, None):
+            return int(configured)
+    return spark.sparkContext.defaultParallelism
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

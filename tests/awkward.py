@@ -235,7 +235,8 @@ def _scores(random: np.random.Generator, features: list[dict]) -> list[dict]:
         return _pick(random, None, NAN, INF, 0.0, -0.0, *[usual.get(slide, round(random.normal(), 1))] * 25)
 
     scored = {row["patch_id"]: row for row in features if row["slide_id"] in IDS[:12]}
-    rows = [{name: row[name] for name in ("patch_id", "slide_id", "x", "y")} | {"grid": "coarse"} for row in scored.values()]
+    shared = ("patch_id", "slide_id", "x", "y")
+    rows = [{name: row[name] for name in shared} | {"grid": "coarse"} for row in scored.values()]
     for n, slide in enumerate([*IDS[:9], *IDS[13:20]] * 60 + [IDS[0]] * 600):
         x, y = random.integers(0, (160 if slide == IDS[0] else 14, 14)) * 128 + _pick(random, 0, 0, 5)
         rows.append({"patch_id": 10**12 + n, "slide_id": slide, "x": int(x), "y": int(y), "grid": "dense"})
@@ -282,13 +283,16 @@ def _outputs(random: np.random.Generator) -> list[dict]:
         odds = np.exp(np.subtract(logits, max(logits)))
         figures = {"logits": list(logits), "probs": (odds / odds.sum()).round(1).tolist()}
         where = {"run": run, "fold": fold, "epoch": epoch, "split": split, "slide_id": _pick(random, *IDS), "y": y}
-        rows.append({"output_id": len(rows), **where, **figures, "inst_loss": _pick(random, None, 0.5), "logged_at": NOW})
+        figures["inst_loss"] = _pick(random, None, 0.5)
+        rows.append({"output_id": len(rows), **where, **figures, "logged_at": NOW})
 
-    for (run, n_classes), fold, split in itertools.product((("two/a", 2), ("three", 3)), range(3), ("val", "test", "all")):
+    runs = {"two/a": 2, "three": 3}
+    for (run, n_classes), fold, split in itertools.product(runs.items(), range(3), ("val", "test", "all")):
         for _ in range(0 if (fold, split) == (2, "val") else 15):
             logits = random.normal(size=n_classes) * _pick(random, 0, 1, 1, 20, 5000, NAN)
             log(run, fold, None, split, _pick(random, None, *list(range(min(n_classes, fold + 1))) * 4), logits)
-    curves = [lambda e: -abs(e - 20), lambda e: -abs(e - 45), lambda e: 1, lambda e: NAN, lambda e: NAN if e > 40 else e]
+    peaking = [lambda epoch: -abs(epoch - 20), lambda epoch: -abs(epoch - 45)]
+    curves = [*peaking, lambda epoch: 1, lambda epoch: NAN, lambda epoch: NAN if epoch > 40 else epoch]
     for (fold, curve), epoch, split in itertools.product(enumerate(curves), range(75), ("train", "val")):
         if epoch % 11 != 10:
             log("trial", fold, epoch, split, 1, [0.0, curve(epoch) / 20])
@@ -302,7 +306,8 @@ def write_awkward_tables(folder: Path) -> None:
     tables = {
         "slide_files": _files(random),
         "case_labels": [
-            {"line_no": n, "case_id": case, "label": None if n == 8 else f' "label", {n}'} for n, case in enumerate(cases)
+            {"line_no": n, "case_id": case, "label": None if n == 8 else f' "label", {n}'}
+            for n, case in enumerate(cases)
         ],
         "slides": _slides(random, images),
         "process_list": _entries(random),

@@ -38,7 +38,7 @@ def fold_members(data_dir: str, task: str, fold: int) -> dict[str, tuple[str, in
     known = classes(data_dir, task)
     lines = [line for line in table_rows(data_dir, "split_files") if (line.task, line.fold) == (task, fold)]
     splits = {getattr(line, split): split for split in ("train", "val", "test") for line in lines}
-    return {slide: (split, known[slide]) for slide, split in splits.items() if slide in known and slide in bags(data_dir)}
+    return {slide: (splits[slide], y) for slide, y in known.items() if slide in splits and slide in bags(data_dir)}
 
 
 @cache
@@ -67,7 +67,8 @@ def attend(w: dict, features: np.ndarray, dropout=(1, 1)) -> SimpleNamespace:
     attention = layer(w, "att_c", np.tanh(layer(w, "att_a", h)) * gate * dropout[1])
     pooled = softmax(attention, axis=0).T @ h
     logits = layer(w, "cls", pooled)
-    return SimpleNamespace(h=h, attention=attention, pooled=pooled, logits=logits.diagonal() if len(pooled) > 1 else logits[0])
+    own_branch = logits.diagonal() if len(pooled) > 1 else logits[0]
+    return SimpleNamespace(h=h, attention=attention, pooled=pooled, logits=own_branch)
 
 
 def loss(logits: np.ndarray, y: int, margin: float = 0) -> float:

@@ -107,7 +107,8 @@ def components(mask: np.ndarray) -> list[SimpleNamespace]:
         (x0, y0), (x1, y1) = np.min(list(pixels), axis=0).tolist(), np.max(list(pixels), axis=0).tolist()
         others = {(x, y) for x in range(x0, x1 + 1) for y in range(y0, y1 + 1)} - pixels
         holes = [piece for piece in _flood(others, SIDES) if all(x0 < x < x1 and y0 < y < y1 for x, y in piece)]
-        found.append(SimpleNamespace(pixels=pixels, bounds=(x0, y0, x1, y1), holes=sorted(holes, key=len, reverse=True)))
+        holes.sort(key=len, reverse=True)
+        found.append(SimpleNamespace(pixels=pixels, bounds=(x0, y0, x1, y1), holes=holes))
     return found
 
 
@@ -189,7 +190,7 @@ def contour_mask(image, contours, use_holes: bool = True) -> np.ndarray:
     return mask
 
 
-def stitch(image, patches) -> tuple[np.ndarray, np.ndarray]:
+def stitch(image, patches, grid: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Which pixels the (number, x, y) patches cover, and the canvas after pasting them in order."""
     canvas, covered = np.zeros_like(image.pixels), np.zeros(image.pixels.shape[:2], bool)
     for _, x, y in sorted(patches):
@@ -197,6 +198,8 @@ def stitch(image, patches) -> tuple[np.ndarray, np.ndarray]:
         square = np.s_[top : top + side, left : left + side]
         h, w = covered[square].shape
         canvas[square], covered[square] = picture(image, x, y)[:h, :w], True
+        if grid:
+            canvas[square][:1] = canvas[square][:, :1] = 0
     return covered, canvas
 
 
@@ -242,5 +245,5 @@ def fit(pixels: np.ndarray, limit: int) -> np.ndarray:
     longer = max(*pixels.shape[:2], limit)
     sizes = [(side, max(side * limit // longer, 1)) for side in pixels.shape[:2]]
     rows, columns = ([slice(i * old // new, (i + 1) * old // new) for i in range(new)] for old, new in sizes)
-    means = [[pixels[row, column].mean(axis=(0, 1)) for column in columns] for row in rows] if longer > limit else pixels
+    means = [[pixels[row, column].mean(axis=(0, 1)) for column in columns] for row in rows]
     return np.floor(np.add(means, 0.5)).astype(int)

@@ -15,7 +15,8 @@ from tests.helpers import as_tuples, assert_rows, by_slide, grouped, table_rows
 
 def test_approximate_score_quantiles(spark, data_dir):
     found = grouped(attention.approximate_score_quantiles(spark, data_dir).collect(), lambda row: row[:2])
-    groups = {(s, grid): own for grid in ("coarse", "dense") for s, own in networks.ranked_scores(data_dir, grid).items()}
+    grids = {grid: networks.ranked_scores(data_dir, grid) for grid in ("coarse", "dense")}
+    groups = {(slide, grid): patches for grid, slides in grids.items() for slide, patches in slides.items()}
     assert found.keys() == groups.keys()
     for key, patches in groups.items():
         scores, rows = np.sort([patch.score for patch in patches]), sorted(found[key])
@@ -27,10 +28,22 @@ def test_approximate_score_quantiles(spark, data_dir):
             assert np.abs(positions - len(scores) * row.percent / 100).min() <= 0.001 * len(scores) + 1
 
 
-def test_sample_score_range(spark, data_dir):
-    drawn = by_slide(attention.sample_score_range(spark, data_dir).collect())
+def _middling(patches):
+    return [patch for patch in patches if 45 <= patch.percentile <= 55]
+
+
+def _near_median(patches):
+    low, high = np.quantile([patch.percentile for patch in patches], [0.48, 0.52])
+    return [patch for patch in patches if low - 1e-9 <= patch.percentile <= high + 1e-9]
+
+
+@pytest.mark.parametrize(
+    ("query", "choose"), [(attention.sample_score_range, _middling), (attention.sample_median_patches, _near_median)]
+)
+def test_sampling_by_attention(spark, data_dir, query, choose):
+    drawn = by_slide(query(spark, data_dir).collect())
     for slide, patches in networks.ranked_scores(data_dir, "coarse").items():
-        eligible = {(p.patch_id, p.x, p.y): p.percentile for p in patches if 45 <= p.percentile <= 55}
+        eligible = {(p.patch_id, p.x, p.y): p.percentile for p in choose(patches)}
         rows = drawn.pop(slide, [])
         assert sorted(row.pick_no for row in rows) == list(range(min(5, len(eligible))))
         assert len({row.patch_id for row in rows}) == len(rows)
@@ -60,7 +73,8 @@ def test_blur_heat_cells(spark, data_dir):
         if slide in pyramids:
             # Beyond the patches and the blur's reach a canvas is empty, however large it is.
             extent = np.max([(patch.x, patch.y) for patch in patches], axis=0) // 32 + 20
-            counts, heat = pixels.heat_grid(np.minimum(np.floor_divide(pyramids[slide][0], 32), extent)[::-1], 32, _valued(patches))
+            w, h = np.minimum(np.floor_divide(pyramids[slide][0], 32), extent)
+            counts, heat = pixels.heat_grid((h, w), 32, _valued(patches))
             expected += pixels.pixel_rows(slide, heat, pixels.blur(heat, 4, 1.7), where=counts > 0)
     assert_rows(attention.blur_heat_cells(spark, data_dir), expected)
 
@@ -106,12 +120,29 @@ def test_render_smoothed_heatmaps(spark, data_dir):
         assert np.abs(np.subtract([r[3:] for r in sorted(rows)], [r[3:] for r in sorted(expected)])).max() <= 1
 
 
+def test_render_roi_heatmaps(spark, data_dir):
+    scored, contours = networks.ranked_scores(data_dir, "dense"), by_slide(table_rows(data_dir, "tissue_contours"))
+    expected = []
+    for slide, (x1, y1, x2, y2) in work_list.rois(data_dir).items():
+        if slide in scored and (image := pixels.images(data_dir).get(slide)):
+            inside = [patch for patch in scored[slide] if x1 <= patch.x <= x2 and y1 <= patch.y <= y2]
+            among = np.array([patch.score for patch in inside])
+            patches = [(p.x, p.y, networks.percentile(p.score, among) >= 50) for p in inside]
+            _, heat = pixels.heat_grid(image.pixels.shape[:2], image.d, patches)
+            painted = (heat > 0) & pixels.contour_mask(image, contours[slide])
+            colours = np.where(painted[..., None], 0.6 * image.pixels + 0.4 * pixels.jet(heat > 0.5), image.pixels)
+            left, top, right, bottom = (max(edge, 0) // image.d for edge in (x1, y1, x2, y2))
+            expected += pixels.pixel_rows(slide, *pixels.channels(colours[top:bottom, left:right]))
+    _assert_painting(attention.render_roi_heatmaps(spark, data_dir), expected)
+
+
 @cache
 def _dense_attention(data_dir):
-    contours, w, rows = by_slide(table_rows(data_dir, "tissue_contours")), networks.weights(data_dir, "subtype_multi"), []
+    contours = by_slide(table_rows(data_dir, "tissue_contours"))
+    w, rows = networks.weights(data_dir, "subtype_multi"), []
 
     def score(slide, image, step, shift):
-        corners = {c.contour_no: geometry.corners(c, "four_pt_hard", (step, step), shift=shift) for c in contours[slide]}
+        corners = {c.contour_no: geometry.corners(c, "four_pt_hard", (step, step), 256, shift) for c in contours[slide]}
         patches = [(number, *corner) for number, own in corners.items() for corner in own]
         pictures = [pixels.picture(image, *patch[1:]) for patch in patches]
         return patches, networks.attend(w, networks.encode(data_dir, pictures)) if patches else None

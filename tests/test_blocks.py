@@ -67,7 +67,8 @@ def test_components_holes_and_outlines_of_hard_shapes(spark, block_size):
     regions = segmentation.select_regions(labelling, UNFILTERED)
     outlines = materialise(segmentation.trace_outlines(regions))
     traced = outlines.collect()
-    assert len(traced) == sum(1 + len(piece.holes[: UNFILTERED.max_n_holes]) for pieces in found.values() for piece in pieces)
+    n_rings = [1 + min(len(piece.holes), UNFILTERED.max_n_holes) for pieces in found.values() for piece in pieces]
+    assert len(traced) == sum(n_rings)
     for row in traced:
         piece = found[row.slide_id][row.region_no]
         walk = pixels.follow_border(piece.pixels, [None, *piece.holes][row.ring_no])
@@ -99,7 +100,7 @@ def operations(spark, awkward_dir):
         "shrink": lambda size: images.tile_pixels(images.shrink_by_factor(tiles, 5, size)),
         "fit": lambda size: images.tile_pixels(images.shrink_to_fit(tiles, 7, size)),
         "cut": lambda size: pictures.cut_pictures(patches, tiles, block_size=size),
-        "stitch": lambda size: pictures.stitched_images(pictures.stitching_blocks(patches, tiles, block_size=size), True),
+        "stitch": lambda size: pictures.stitched_images(pictures.stitching_blocks(patches, tiles, block_size=size)),
         "heat": lambda size: heat.heat_cells(squares, 4, size),
         "paint": paint,
         "draw": lambda size: draw_outlines(tiles, contours, line_thickness=100, block_size=size),
@@ -107,9 +108,10 @@ def operations(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("name", "otsu mask colours grey shrink fit cut stitch heat paint draw".split())
-def test_small_blocks_give_the_same_result_as_one_per_image(operations, name):
+def test_small_blocks_give_the_same_result_as_one_per_image(operations, name, monkeypatch):
     whole = as_tuples(operations[name](1024))
     assert whole
+    monkeypatch.setattr("slideloom.operators.blocks.LOT_ROWS", 20)
     assert_rows(operations[name](64), whole)
 
 

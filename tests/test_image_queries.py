@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 
 from slideloom.queries import images, models
@@ -60,7 +62,7 @@ def test_find_tissue_holes(spark, data_dir):
 
 def test_segment_tissue(spark, data_dir):
     expected = [
-        (slide, n, len(region.pixels), *(edge * d for edge in region.bounds), len(region.kept), sum(map(len, region.kept)))
+        (slide, n, len(region.pixels), *np.multiply(region.bounds, d), len(region.kept), sum(map(len, region.kept)))
         for slide, n, region, d in _regions(data_dir)
     ]
     assert_rows(images.segment_tissue(spark, data_dir), expected)
@@ -81,7 +83,9 @@ def test_trace_tissue_outlines(spark, data_dir):
 
 
 def test_patches_from_mask(spark, data_dir):
-    expected = [(slide, n, *xy) for slide, n, region, d in _regions(data_dir) for xy in pixels.region_corners(region, d)]
+    expected = [
+        (slide, n, *corner) for slide, n, region, d in _regions(data_dir) for corner in pixels.region_corners(region, d)
+    ]
     assert_rows(images.patches_from_mask(spark, data_dir), expected)
 
 
@@ -149,12 +153,16 @@ def test_downsample_slides(spark, data_dir):
     assert_rows(images.downsample_slides(spark, data_dir), expected)
 
 
+def _shows_tissue(picture):
+    return pixels.saturation(picture).mean() >= 5 and (picture.mean(axis=(0, 1)) >= 40).any()
+
+
 def test_extract_patch_images(spark, data_dir):
     expected = []
     for slide, image, patches in _patches(data_dir):
         for patch in patches:
             picture = pixels.picture(image, *patch[1:])
-            if pixels.saturation(picture).mean() >= 5 and (picture.mean(axis=(0, 1)) >= 40).any():
+            if _shows_tissue(picture):
                 expected.append((slide, *patch, len(picture), picture.tobytes()))
     assert_rows(images.extract_patch_images(spark, data_dir), expected)
 
@@ -174,3 +182,24 @@ def test_stitch_patches(spark, data_dir):
         covered, canvas = pixels.stitch(image, patches)
         expected += pixels.pixel_rows(slide, *pixels.channels(canvas), where=covered)
     assert_rows(images.stitch_patches(spark, data_dir), expected)
+
+
+def test_draw_patch_grids(spark, data_dir):
+    pages = {page.slide_id: pixels.decode_png(page.png) for page in images.draw_patch_grids(spark, data_dir).collect()}
+    expected = {
+        slide: pixels.stitch(image, [p for p in patches if _shows_tissue(pixels.picture(image, *p[1:]))], grid=True)[1]
+        for slide, image, patches in _patches(data_dir)
+    }
+    np.testing.assert_equal(pages, expected)
+
+
+def test_render_patch_mosaics(spark, data_dir):
+    pages = images.render_patch_mosaics(spark, data_dir).collect()
+    sheets = {page.slide_id: pixels.decode_png(page.png) for page in pages}
+    for slide, image, patches in _patches(data_dir):
+        if n := min(len(patches), 100):
+            sheet, zoom = sheets.pop(slide), image.d // 4
+            assert sheet.shape == (64 * -(-n // 10), 64 * min(n, 10), 3)
+            shown = Counter(sheet[i // 10 * 64 :, i % 10 * 64 :][:64:zoom, :64:zoom].tobytes() for i in range(n))
+            assert shown <= Counter(pixels.picture(image, *patch[1:]).tobytes() for patch in patches)
+    assert not sheets

@@ -57,7 +57,8 @@ def test_a_source_may_have_its_own_root(spark, awkward_dir):
 
 
 def test_a_completed_work_list_needs_no_preset_any_more(spark, awkward_dir, tmp_path):
-    completed = complete_work_list(read_table(spark, awkward_dir, "process_list"), f"{tmp_path}/list", PRESETS["biopsy"])
+    entries = read_table(spark, awkward_dir, "process_list")
+    completed = complete_work_list(entries, f"{tmp_path}/list", PRESETS["biopsy"])
     assert_rows(resolve_settings(read_process_list(spark, f"{tmp_path}/list")), as_tuples(completed))
 
 
@@ -110,9 +111,11 @@ def test_a_work_list_done_in_pieces_equals_an_unbroken_run(spark, awkward_dir, t
     assert {slide for slide, row in resumed.items() if row.status == "already_exist"} == done & first_half != done
 
     for store in ("patches", "stitches"):
-        assert_rows(_stored(spark, tmp_path / "pieces" / store), as_tuples(_stored(spark, tmp_path / "unbroken" / store)))
+        in_pieces, at_once = (_stored(spark, tmp_path / folder / store) for folder in ("pieces", "unbroken"))
+        assert_rows(in_pieces, as_tuples(at_once))
     patches = by_slide(_stored(spark, tmp_path / "pieces/patches").collect())
-    expected = {slide: pixels.stitch(pixels.images(awkward_dir)[slide], [p[1:] for p in patches[slide]])[1] for slide in done}
+    images = pixels.images(awkward_dir)
+    expected = {slide: pixels.stitch(images[slide], [patch[1:] for patch in patches[slide]])[1] for slide in done}
     np.testing.assert_equal(_stored_images(spark, tmp_path / "pieces/stitches"), expected)
 
     saved = VersionedFolder(spark, f"{tmp_path}/pieces/ledger").latest()

@@ -36,7 +36,7 @@ def test_score_patch_attention(spark, data_dir):
 
 def test_embed_slides(spark, data_dir):
     embedded = _seen(data_dir, "tumor_plain").items()
-    expected = [(slide, dim, len(seen.h), value) for slide, seen in embedded for dim, value in enumerate(seen.pooled[0])]
+    expected = [(slide, dim, len(seen.h), mean) for slide, seen in embedded for dim, mean in enumerate(seen.pooled[0])]
     assert_rows(models.embed_slides(spark, data_dir), expected)
 
 
@@ -69,7 +69,8 @@ def test_stream_slide_predictions(spark, data_dir):
 
 def _subtyped(data_dir):
     classes = networks.classes(data_dir, "subtype")
-    return [(slide, seen, classes[slide]) for slide, seen in _seen(data_dir, "subtype_multi").items() if slide in classes]
+    seen = _seen(data_dir, "subtype_multi")
+    return [(slide, seen[slide], y) for slide, y in classes.items() if slide in seen]
 
 
 def test_select_instances(spark, data_dir):
@@ -91,6 +92,18 @@ def test_instance_clustering_loss(spark, data_dir):
     assert_rows(models.instance_clustering_loss(spark, data_dir), expected)
 
 
+def test_instance_class_accuracy(spark, data_dir):
+    w = weights(data_dir, "subtype_multi")
+    verdicts = [
+        (branch, target, networks.layer(w, f"inst{branch}", seen.h[row]).argmax() == target)
+        for _, seen, y in _subtyped(data_dir)
+        for branch, target, _, row in networks.picks(seen.attention, y, range(3))
+    ]
+    hits = {key: [verdict[2] for verdict in own] for key, own in grouped(verdicts, lambda v: v[:2]).items()}
+    expected = [(*key, len(own), sum(own), np.mean(own)) for key, own in hits.items()]
+    assert_rows(models.instance_class_accuracy(spark, data_dir), expected)
+
+
 def test_infer_listed_slides(spark, data_dir):
     names, entries, expected = CLASSES["subtype"], work_list.current_entries(data_dir), []
     spelt_out = {None: "Unspecified", "0": names[0], "1": names[1], "2": names[2]}

@@ -76,6 +76,15 @@ def test_rasterise_contours(spark, data_dir):
     assert_rows(outlines.rasterise_contours(spark, data_dir), expected)
 
 
+def test_tissue_coverage(spark, data_dir):
+    contours, expected = by_slide(_contours(data_dir)), []
+    for slide, levels in work_list.pyramids(data_dir).items():
+        w, h = (side // 32 for side in levels[0])
+        n_tissue = sum(x < w and y < h for x, y in geometry.tissue_cells(contours[slide], 32))
+        expected.append((slide, w * h, n_tissue, n_tissue / (w * h)))
+    assert_rows(outlines.tissue_coverage(spark, data_dir), expected)
+
+
 def test_filter_grey_contours(spark, data_dir):
     expected = []
     for c in _contours(data_dir):
@@ -135,7 +144,8 @@ def test_attention_in_annotations(spark, data_dir):
 
 
 def test_outline_previews_show_every_vertex_and_leave_the_rest(spark, data_dir):
-    pages = {page.slide_id: pixels.decode_png(page.png) for page in outlines.draw_outline_previews(spark, data_dir).collect()}
+    previews = outlines.draw_outline_previews(spark, data_dir).collect()
+    pages = {page.slide_id: pixels.decode_png(page.png) for page in previews}
     contours, pens, used = by_slide(_contours(data_dir)), {(0, 255, 0), (0, 0, 255), (255, 0, 0), (0, 0, 0)}, Counter()
     assert pages.keys() == pixels.images(data_dir).keys()
     for slide, image in pixels.images(data_dir).items():

@@ -37,8 +37,8 @@ class _ArrayScan:
 def test_scans_become_a_data_folder(spark, tmp_path):
     rgba = np.random.default_rng(0).integers(256, size=(70, 2100, 4), dtype=np.uint8)
     np.save(tmp_path / "a.npy", rgba)
-    files = [("a", f"{tmp_path}/a.npy", "pt"), ("a", f"{tmp_path}/copy/a.npy", "pt"), ("lost", f"{tmp_path}/no.npy", None)]
-    ingest_scans(local_table(spark, files, "slide_id string, full_path string, case_id string"), str(tmp_path), _ArrayScan)
+    files = [("a", f"{tmp_path}/a.npy"), ("a", f"{tmp_path}/copy/a.npy"), ("lost", f"{tmp_path}/lost.npy")]
+    ingest_scans(local_table(spark, files, "slide_id string, full_path string"), str(tmp_path), _ArrayScan)
     entries, slides, tiles = read_tables(spark, str(tmp_path), "process_list", "slides", "slide_tiles")
     assert (pixels.assemble(tiles.collect()) == rgba[..., :3]).all()
     statuses = triage_slides(entries, slides, tiles, DEFAULT_PRESET).select("slide_id", "status")

@@ -47,7 +47,7 @@ def test_redoing_a_slide_replaces_its_rows_and_removes_no_file(spark, tmp_path):
 def test_half_written_slides_are_done_again(spark, tmp_path):
     store, rows = SlideStore(spark, str(tmp_path), ["first", "second"]), _rows(spark, a=1)
     with pytest.raises(Exception, match="stopped"):
-        store.update_tables(rows, lambda todo: [todo, todo.withColumn("value", F.raise_error("stopped").cast("int"))], rows)
+        store.update_tables(rows, lambda todo: [todo, todo.selectExpr("*", "int(raise_error('stopped')) AS n")], rows)
     assert data_files(tmp_path) and store.is_empty()
     store.update_tables(rows, lambda todo: [todo, todo], rows)
     assert_rows(store.read("first"), [("a", 1)])
@@ -82,7 +82,8 @@ def test_feature_batches_merge_by_patch_id(spark, awkward_dir, tmp_path):
     stored = [(*vars(patch).values(), sources[slide]) for slide, bag in bags.items() for patch in bag.patches]
     assert_rows(store.bags(), stored)
     rejected = as_tuples(store.rejected().select("patch_id", "reason"))
-    assert sorted(row[0] for row in stored + rejected) == sorted(p.patch_id for p in table_rows(awkward_dir, "patch_features"))
+    delivered = sorted(patch.patch_id for patch in table_rows(awkward_dir, "patch_features"))
+    assert sorted(row[0] for row in stored + rejected) == delivered
     assert {reason for _, reason in rejected} == {"unknown_slide", "no_source", "not_finite", "wrong_length"}
 
     assert (tmp_path / "bags" / "source=north").is_dir()
