@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from slideloom.functions.basics import exprs
 from slideloom.functions.vectors import is_feature_vector
 from slideloom.kernels.network import Bags, softmax_pool
+from slideloom.operators.lookups import look_up
 from slideloom.operators.ordering import over
 
 POOL_SCHEMA = "dim int, n_patches bigint, peak double, mass double, value double"
@@ -102,21 +103,26 @@ def _rebase(pools: DataFrame, keys: Sequence[str], peak: str) -> DataFrame:
     return rescaled.groupBy(*keys, "peak").agg(*sums)
 
 
+def pool_singles(patches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partial pools, in SQL, from rows of one `score` and `value` each: one per group and band of scores."""
+    singles = patches.selectExpr(*keys, "value", "1L AS n_patches", "double(score) AS peak", "1D AS mass")
+    return _rebase(singles, keys, f"rint(peak / {_SCORE_BAND}) * {_SCORE_BAND}")
+
+
 def merge_pools(pools: DataFrame, bag_keys: Sequence[str], dim_keys: Sequence[str] = ("dim",)) -> DataFrame:
     """Merge partial pools into one per bag and dimension, which is again a partial pool.
 
-    Pools with peaks in the same band are summed first, before the shuffle; only a bag's few bands meet in a window.
+    The larger a bag is, the more of every batch it fills, so a giant one sends a row per thousands of patches.
     """
     keys = [*bag_keys, *dim_keys]
-    bands = _rebase(pools, keys, f"rint(peak / {_SCORE_BAND}) * {_SCORE_BAND}")
-    return _rebase(bands.repartition(*bag_keys), keys, f"max(peak) {over(keys)}")
+    return _rebase(pools.repartition(*bag_keys), keys, f"max(peak) {over(keys)}")
 
 
 def with_softmax_weights(scores: DataFrame) -> DataFrame:
     """Add `weight`: the softmax of `score` over the slide."""
-    singles = scores.selectExpr("slide_id", "1L AS n_patches", "double(score) AS peak", "1D AS mass", "0D AS value")
-    totals = merge_pools(singles, ["slide_id"], dim_keys=())
-    return scores.join(totals, "slide_id", "left").selectExpr(*scores.columns, "exp(score - peak) / mass AS weight")
+    pools = pool_singles(scores.selectExpr("slide_id", "score", "0D AS value"), ["slide_id"])
+    totals = merge_pools(pools, ["slide_id"], dim_keys=()).select("slide_id", "peak", "mass")
+    return look_up(scores, totals).selectExpr(*scores.columns, "exp(score - peak) / mass AS weight")
 
 
 def _pool_by_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

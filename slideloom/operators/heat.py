@@ -15,6 +15,7 @@ from slideloom.kernels.filters import gaussian_blur, spread_squares
 from slideloom.operators.arrow_rows import Columns, WorkRow, map_rows
 from slideloom.operators.blocks import BLOCK, BLOCK_KEY, Box, block_box, touched_blocks
 from slideloom.operators.images import patch_side
+from slideloom.operators.lookups import look_up
 from slideloom.operators.patching import PATCH_SIZE
 from slideloom.operators.scores import AVERAGE_RANK, clip_to_roi, with_percentiles
 
@@ -83,7 +84,7 @@ def percentile_squares(
     if pyramids is None:
         return to_squares(valued.selectExpr("*", f"{_UNLIMITED} AS level_w", f"{_UNLIMITED} AS level_h"))
     grids = pyramids.selectExpr("slide_id", *(f"int(levels[0].{s} div {downsample}) AS level_{s}" for s in "wh"))
-    return to_squares(valued.join(grids, "slide_id"))
+    return to_squares(look_up(valued, grids))
 
 
 def hot_cells_in_roi(

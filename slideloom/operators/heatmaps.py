@@ -31,6 +31,7 @@ from slideloom.operators.blocks import (
 )
 from slideloom.operators.heat import add_up_squares, squares_by_block, to_squares
 from slideloom.operators.images import crop_to_roi, patch_side, shrink_by_factor, shrink_to_fit
+from slideloom.operators.lookups import look_up, sized
 from slideloom.operators.masks import tissue_words
 from slideloom.operators.patching import PATCH_SIZE
 from slideloom.operators.scanlines import WORD
@@ -93,11 +94,11 @@ def heat_canvas(tiles: DataFrame, contours: DataFrame, style: HeatmapStyle, bloc
     blocks = image_blocks(sided, "margin", block_size)
     if not style.inside_tissue:
         return blocks
-    images = slide_images(sided)
+    images = sized(slide_images(sided))
     outlines = contours.select("slide_id", "contour_no", "ring", "holes")
-    outlines = outlines.join(images.select("slide_id", "downsample", "level_w", "level_h"), "slide_id")
+    outlines = look_up(outlines, images.select("slide_id", "downsample", "level_w", "level_h"))
     words = touched_blocks(
-        tissue_words(outlines, style.use_holes).join(images, "slide_id"),
+        look_up(tissue_words(outlines, style.use_holes), images),
         (f"word * {WORD} - margin", f"word * {WORD} + {WORD - 1} + margin"),
         ("y - margin", "y + margin"),
         block_size,
@@ -113,9 +114,9 @@ def add_heat(
     if style.threshold is not None:
         cut = f"{style.threshold}D"
         if style.threshold < 0:
-            valued, cut = valued.join(valued.groupBy("slide_id").count(), "slide_id"), "1 / count"
+            valued, cut = look_up(valued, valued.groupBy("slide_id").count()), "1 / count"
         valued = valued.withColumn("value", F.expr(f"double(value >= {cut})"))
-    squares = to_squares(valued.join(images, "slide_id"), style.patch_size)
+    squares = to_squares(look_up(valued, images), style.patch_size)
     return attach(canvas, squares_by_block(squares, _margin(style), block_size).select(*BLOCK_KEY, "squares"))
 
 

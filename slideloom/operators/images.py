@@ -29,6 +29,7 @@ from slideloom.operators.blocks import (
     to_tiles,
     unpack_bits,
 )
+from slideloom.operators.lookups import look_up
 from slideloom.operators.masks import ring_words
 from slideloom.operators.patching import PATCH_SIZE
 from slideloom.operators.scanlines import WORD
@@ -105,7 +106,7 @@ def judge_contour_colour(
     Outlines that are too large to be a pen mark, or too small to be judged, are kept whatever their colour.
     """
     keys = ["slide_id", "contour_no"]
-    placed = contours.drop("holes").join(slide_images(tiles), "slide_id")
+    placed = look_up(contours.drop("holes"), slide_images(tiles))
     words = ring_words(placed, keys).groupBy(*keys, "y", "word").agg(F.expr("bit_or(bits) AS bits"))
     block = f"int(word * {WORD} div {block_size}) AS block_x", f"int(y div {block_size}) AS block_y"
     gathered = gather_in_lots(words.selectExpr("*", *block), "words", ["contour_no", "y", "word", "bits"])
@@ -166,7 +167,7 @@ def crop_to_roi(tiles: DataFrame, rois: DataFrame, block_size: int = BLOCK) -> D
         start = f"int(greatest(roi.{axis}1 div downsample, 0))"
         moved[f"tile_{axis}"] = F.expr(f"tile_{axis} - {start}")
         moved[size] = F.expr(f"int(least(roi.{axis}2 div downsample, {size})) - {start}")
-    cropped = tiles.join(rois, "slide_id", "left").withColumns(moved).drop("roi")
+    cropped = look_up(tiles, rois, "left").withColumns(moved).drop("roi")
     return whole_images(image_blocks(cropped, block_size=block_size))
 
 

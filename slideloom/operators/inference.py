@@ -28,8 +28,8 @@ from slideloom.operators.bags import (
     to_matrix,
     usable_patches,
 )
+from slideloom.operators.lookups import look_up
 from slideloom.operators.ordering import first_rows
-from slideloom.runtime import materialise
 
 # Turns one network's view of a batch of bags, and the patches' ids, into rows: the bag of each, and their columns.
 _Reducer = Callable[[Network, Activations, Bags, np.ndarray], tuple[np.ndarray, dict[str, Any]]]
@@ -135,8 +135,8 @@ def predict_deliveries(features: DataFrame, networks: Mapping[int, Network]) ->
 
 def predict_members(features: DataFrame, members: DataFrame, networks: Mapping[int, Network]) -> DataFrame:
     """Add predictions to distinct (slide_id, model_no) members, dropping those without a bag."""
-    wanted = materialise(members.groupBy("slide_id").agg(F.expr("collect_set(model_no) AS model_nos")))
-    return members.join(predict_deliveries(features.join(wanted, "slide_id"), networks), ["slide_id", "model_no"])
+    wanted = members.groupBy("slide_id").agg(F.expr("sort_array(collect_set(model_no)) AS model_nos"))
+    return members.join(predict_deliveries(look_up(features, wanted), networks), ["slide_id", "model_no"])
 
 
 def embed_bags(patches: DataFrame, network: Network, branch: int = 0) -> DataFrame:
@@ -152,7 +152,7 @@ def embed_bags(patches: DataFrame, network: Network, branch: int = 0) -> DataFra
 def attention_for_prediction(scored: DataFrame, predictions: DataFrame) -> DataFrame:
     """Replace `attention` by the `score` in the branch of the slide's predicted class `y_hat`."""
     branch = "attention[least(y_hat, size(attention) - 1)] AS score"
-    return scored.join(predictions.select("slide_id", "y_hat"), "slide_id").selectExpr("*", branch).drop("attention")
+    return look_up(scored, predictions.select("slide_id", "y_hat")).selectExpr("*", branch).drop("attention")
 
 
 def with_class_probabilities(predictions: DataFrame, n_classes: int) -> DataFrame:

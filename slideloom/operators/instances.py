@@ -8,6 +8,7 @@ from slideloom.functions.basics import exprs
 from slideloom.functions.vectors import LOSS_MARGINS, class_loss
 from slideloom.kernels.network import Network
 from slideloom.operators.inference import score_deliveries
+from slideloom.operators.lookups import look_up
 from slideloom.operators.ordering import first_rows
 
 
@@ -24,7 +25,7 @@ def pick_instances(
     n_classes = network.form.n_classes
     rankings = ["y, 1", *(f"{branch}, -1" for branch in (range(n_classes) if subtyping else ["y"]))]
     candidates = (
-        scored.join(classed.select("slide_id", "y"), "slide_id")
+        look_up(scored, classed.select("slide_id", "y"))
         .selectExpr("*", f"stack({len(rankings)}, {', '.join(rankings)}) AS (branch, sign)")
         .selectExpr(
             "slide_id",

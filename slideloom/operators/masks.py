@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from slideloom.functions.basics import exprs
 from slideloom.functions.rings import ring_area
 from slideloom.operators import scanlines
+from slideloom.operators.lookups import look_up
 from slideloom.operators.ordering import running
 from slideloom.runtime import spread
 
@@ -74,7 +75,7 @@ def measure_coverage(contours: DataFrame, pyramids: DataFrame, downsample: int)
     """Per slide with a pyramid: its `n_cells` at the downsample, the `n_tissue` among them, and their share."""
     sizes = (f"levels[0].{side} div {downsample} AS level_{side}" for side in "wh")
     grids = pyramids.selectExpr("slide_id", f"{downsample} AS downsample", *sizes)
-    tissue = tissue_words(contours.join(grids, "slide_id")).groupBy("slide_id").agg(F.expr("sum(bit_count(bits)) AS n"))
+    tissue = tissue_words(look_up(contours, grids)).groupBy("slide_id").agg(F.expr("sum(bit_count(bits)) AS n"))
     return (
         grids.join(tissue, "slide_id", "left")
         .selectExpr("slide_id", "level_w * level_h AS n_cells", "coalesce(n, 0) AS n_tissue")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from slideloom.functions.basics import exprs
 from slideloom.operators import scanlines
 from slideloom.operators.contours import is_chosen
+from slideloom.operators.lookups import look_up
 from slideloom.runtime import spread
 
 PATCH_SIZE = 256
@@ -209,8 +210,8 @@ def padding_limits(settings: DataFrame) -> DataFrame:
 def apply_slide_settings(contours: DataFrame, settings: DataFrame, pyramids: DataFrame) -> DataFrame:
     """The outlines that each slide's valid settings choose, with its tissue test and padding rule."""
     rules = padding_limits(settings.where("valid").join(pyramids, "slide_id"))
-    chosen = contours.join(rules, "slide_id").where(is_chosen("contour_no"))
-    return chosen.select(*contours.columns, "contour_fn", "limit_w", "limit_h")
+    ruled = look_up(contours, rules.select("slide_id", "keep_ids", "exclude_ids", "contour_fn", "limit_w", "limit_h"))
+    return ruled.where(is_chosen("contour_no")).drop("keep_ids", "exclude_ids")
 
 
 def level_scales(pyramids: DataFrame, level: int) -> DataFrame:

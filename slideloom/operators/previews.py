@@ -27,7 +27,7 @@ from slideloom.operators.blocks import (
     touched_blocks,
 )
 from slideloom.operators.contours import measure_contours
-from slideloom.runtime import materialise
+from slideloom.operators.lookups import look_up, sized
 
 # Pens in drawing order, so that later ones cover earlier ones.
 PEN_COLOURS = {"tissue": (0, 255, 0), "hole": (0, 0, 255), "annotation": (255, 0, 0), "number": (0, 0, 0)}
@@ -63,7 +63,7 @@ def _apply_ink(block: WorkRow) -> Columns:
 
 def _number_strokes(contours: DataFrame, images: DataFrame) -> DataFrame:
     """A stroke without length at each outline's centre of area or, if it has no area, the centre of its box."""
-    placed = measure_contours(contours.join(images, "slide_id", "left_semi")).join(images, "slide_id")
+    placed = look_up(measure_contours(look_up(contours, images, "left_semi")), images)
     centres = {a: f"floor(coalesce(centroid_{a}, {a} + {side} / 2) / downsample)" for a, side in ("xw", "yh")}
     ends = (f"{centre} AS {axis}{end}" for axis, centre in centres.items() for end in "12")
     return placed.selectExpr(*images.columns, f"{_PEN['number']} AS pen", "contour_no AS number", *ends)
@@ -82,12 +82,12 @@ def draw_outlines(
     `line_thickness` is in full-resolution pixels; a line is at least one pixel of the image wide.
     """
     pen_width = f"int(greatest({line_thickness} div downsample, 1)) AS pen_width"
-    images = materialise(slide_images(tiles).selectExpr("*", pen_width, f"{block_size} AS block_size"))
+    images = sized(slide_images(tiles).selectExpr("*", pen_width, f"{block_size} AS block_size"))
     pen = f"if(ring_no = 0, {_PEN['tissue']}, {_PEN['hole']}) AS pen"
     rings = scanlines.contour_rings(contours).selectExpr("slide_id", pen, "0L AS number", "ring")
     if marks is not None:
         rings = rings.union(marks.selectExpr("slide_id", str(_PEN["annotation"]), "0L", "ring"))
-    strokes = scanlines.ring_edges(rings.join(images, "slide_id"), "downsample")
+    strokes = scanlines.ring_edges(look_up(rings, images), "downsample")
     if numbered:
         strokes = strokes.unionByName(_number_strokes(contours, images))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs, is_finite
+from slideloom.operators.lookups import look_up
 from slideloom.operators.ordering import first_rows, rank_values, sample_rows
 
 # Ways to pick the extremes, and the sign that sorts the wanted scores first.
@@ -43,7 +44,7 @@ def percentiles_among(scores: DataFrame, yardstick: DataFrame, tolerance: float
 def clip_to_roi(patches: DataFrame, rois: DataFrame) -> DataFrame:
     """Keep the patches whose corner lies in or on their slide's `roi`, and all patches of slides without one."""
     inside = "roi IS NULL OR (x BETWEEN roi.x1 AND roi.x2 AND y BETWEEN roi.y1 AND roi.y2)"
-    return patches.join(rois, "slide_id", "left").where(inside)
+    return look_up(patches, rois, "left").where(inside)
 
 
 def extreme_patches(

@@ -18,6 +18,7 @@ from slideloom.operators.encoders import DEFAULT_ENCODER, Encoder, EncoderChoice
 from slideloom.operators.heatmaps import HeatmapStyle, add_heat, heat_canvas, heatmap_images
 from slideloom.operators.images import whole_images
 from slideloom.operators.inference import attention_for_prediction, predict_bags, score_patches, with_ranked_classes
+from slideloom.operators.lookups import look_up
 from slideloom.operators.patching import PATCH_SIZE, PatchGrid
 from slideloom.operators.pictures import cut_pictures
 from slideloom.operators.scores import (
@@ -128,7 +129,7 @@ def store_slide_attention(
         return Attention(predictions, coarse, None)
 
     def score_dense(their_contours: DataFrame, their_tiles: DataFrame, their_coarse: DataFrame) -> DataFrame:
-        outlines = their_contours if rois is None else their_contours.join(rois, "slide_id", "left")
+        outlines = their_contours if rois is None else look_up(their_contours, rois, "left")
         corners = patches_of_slides(outlines, predictions, settings.grid(settings.overlap))
         pictures = cut_pictures(corners, their_tiles, patch_size=settings.patch_size)
         scored = score_patches(encode_pictures(pictures, encoder, "double"), network)

@@ -16,6 +16,7 @@ from slideloom.operators.inference import (
     with_ranked_classes,
 )
 from slideloom.operators.ledger import waiting_entries
+from slideloom.operators.lookups import look_up
 from slideloom.operators.patching import DEFAULT_GRID, patch_regions
 from slideloom.plans.tissue import store_features, store_segmentation
 from slideloom.presets import DEFAULT_PRESET, Preset
@@ -48,7 +49,7 @@ def infer_work_list(
     names = {str(y): name for y, name in enumerate(task.classes)}
     named = waiting_entries(entries).select("slide_id", "label").replace(names, subset="label").fillna("Unspecified")
     network, labels = side_by_side(spark, lambda: load_network(checkpoints, model, fold), lambda: materialise(named))
-    wanted = features.join(labels, "slide_id", "left_semi")
+    wanted = look_up(features, labels, "left_semi")
     predictions = materialise(labels.join(predict_deliveries(wanted, {fold: network}), "slide_id"))
     ranked = with_ranked_classes(predictions, task.classes)
 

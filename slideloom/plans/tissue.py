@@ -12,6 +12,7 @@ from slideloom.operators.blocks import slide_images
 from slideloom.operators.encoders import Encoder, encode_pictures
 from slideloom.operators.images import BLANK_RULES, BlankRules
 from slideloom.operators.ledger import slide_pyramids
+from slideloom.operators.lookups import look_up
 from slideloom.operators.patching import DEFAULT_GRID, PATCH_SIZE, PatchGrid, level_scales, patch_contours
 from slideloom.operators.pictures import cut_pictures, stitched_images, stitching_blocks
 from slideloom.operators.previews import draw_outlines
@@ -49,7 +50,7 @@ def store_patches(
 ) -> DataFrame:
     """Store the patch corners of saved outlines. A `level` above 0 needs the pyramids in `slides`."""
     if level:
-        contours = contours.join(level_scales(slide_pyramids(slides), level), "slide_id")
+        contours = look_up(contours, level_scales(slide_pyramids(slides), level))
     described = contours.selectExpr("slide_id", f"{grid.size} AS patch_size", f"{level} AS patch_level").distinct()
     store = SlideStore(contours.sparkSession, output)
     return store.update(described, lambda todo: patch_contours(todo, grid), contours, redo=redo)
@@ -57,7 +58,7 @@ def store_patches(
 
 def patches_of_slides(contours: DataFrame, slides: DataFrame, grid: PatchGrid = DEFAULT_GRID) -> DataFrame:
     """The patches of the outlines whose slide occurs in `slides`, such as a table of tiles."""
-    return patch_contours(contours.join(slides.select("slide_id").distinct(), "slide_id", "left_semi"), grid)
+    return patch_contours(look_up(contours, slides.select("slide_id").distinct(), "left_semi"), grid)
 
 
 def store_pictures(

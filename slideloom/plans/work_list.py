@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from slideloom.functions.pyramid import SEGMENTATION_DOWNSAMPLE, best_level, is_too_large
 from slideloom.operators.blocks import slide_images
 from slideloom.operators.ledger import STAGE_COLUMNS, resolve_settings, slide_pyramids
+from slideloom.operators.lookups import look_up
 from slideloom.operators.patching import DEFAULT_GRID, PatchGrid, level_scales, padding_limits, patch_regions
 from slideloom.operators.segmentation import Segmentation, label_tissue, select_regions
 from slideloom.operators.thresholding import find_otsu_thresholds
@@ -69,17 +70,17 @@ def triage_slides(entries: DataFrame, slides: DataFrame, tiles: DataFrame, prese
 
 def _segment(settings: DataFrame, tiles: DataFrame) -> Segmentation:
     asking = settings.where("use_otsu").select("slide_id", "mthresh")
-    masking = settings.join(find_otsu_thresholds(tiles.join(asking, "slide_id")), "slide_id", "left").selectExpr(
+    masking = settings.join(find_otsu_thresholds(look_up(tiles, asking)), "slide_id", "left").selectExpr(
         "slide_id", "mthresh", "coalesce(threshold, sthresh) AS sthresh", "close_size"
     )
-    return select_regions(label_tissue(tiles.join(materialise(masking), "slide_id")), settings)
+    return select_regions(label_tissue(look_up(tiles, materialise(masking))), settings)
 
 
 def _patch(options: WorkOptions, settings: DataFrame, regions: DataFrame, borders: DataFrame) -> DataFrame:
     rules = padding_limits(settings).select("slide_id", "contour_fn", "limit_w", "limit_h")
     if options.patch_level:
         rules = rules.join(level_scales(settings, options.patch_level), "slide_id")
-    patches = patch_regions(regions.join(rules, "slide_id"), borders, options.grid)
+    patches = patch_regions(look_up(regions, rules), borders, options.grid)
     return patches.select("slide_id", "region_no", "x", "y")
 
 
@@ -121,7 +122,7 @@ class _Run:
             )
 
     def stitch(self, patches: DataFrame) -> None:
-        scaled = self.tiles.join(level_scales(self.ready, self.options.patch_level), "slide_id")
+        scaled = look_up(self.tiles, level_scales(self.ready, self.options.patch_level))
         with self._timed("stitch"):
             patch_size = f"{self.options.grid.size} * scale_x"
             store_stitches(patches, scaled, f"{self.output}/stitches", "region_no", patch_size, redo=self.redo)
@@ -129,7 +130,7 @@ class _Run:
     def _stored(self, stage: str) -> list[DataFrame]:
         store = self.stores[stage]
         self.ready = self.ready.join(store.slides(), "slide_id", "left_semi")
-        return [store.read(table).join(self.ready, "slide_id", "left_semi") for table in store.tables]
+        return [look_up(store.read(table), self.ready, "left_semi") for table in store.tables]
 
     @contextmanager
     def _timed(self, stage: str) -> Iterator[SlideStore]:

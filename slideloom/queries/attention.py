@@ -12,6 +12,7 @@ from slideloom.operators.encoders import build_encoder
 from slideloom.operators.heatmaps import HeatmapStyle, add_heat, heat_canvas, heatmap_pixels
 from slideloom.operators.images import tile_pixels
 from slideloom.operators.ledger import regions_of_interest, slide_pyramids
+from slideloom.operators.lookups import look_up
 from slideloom.operators.sampling import lay_out_mosaic
 from slideloom.plans.heatmaps import (
     HeatmapSettings,
@@ -131,8 +132,8 @@ def _render_dense(spark: SparkSession, data_dir: str, style: HeatmapStyle, rois:
     tiles, contours = read_tables(spark, data_dir, "slide_tiles", "tissue_contours")
     dense = _saved_scores(spark, data_dir, "dense")
     if rois is not None:
-        dense = dense.join(rois, "slide_id", "left_semi")
-    tiles = tiles.join(materialise(dense.select("slide_id").distinct()), "slide_id", "left_semi")
+        dense = look_up(dense, rois, "left_semi")
+    tiles = look_up(tiles, materialise(dense.select("slide_id").distinct()), "left_semi")
     return tile_pixels(render_scores(dense, tiles, contours, style, scratch_folder(spark, "heatmaps"), rois))
 
 

@@ -9,6 +9,7 @@ from slideloom.operators import patching
 from slideloom.operators.contours import drop_small_contours, measure_contours
 from slideloom.operators.images import judge_contour_colour, png_pages
 from slideloom.operators.ledger import regions_of_interest, resolve_settings, slide_pyramids
+from slideloom.operators.lookups import look_up
 from slideloom.operators.masks import count_cells, measure_coverage, rasterise
 from slideloom.plans.tissue import import_annotations, store_outline_previews, store_patches
 from slideloom.runtime import scratch_folder, write_and_read
@@ -67,7 +68,7 @@ def patch_with_slide_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 def patch_at_coarser_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-resolution corners and sizes of patches taken at pyramid level 1, or at half size without such a level."""
     slides, contours = read_tables(spark, data_dir, "slides", "tissue_contours")
-    patches = patching.patch_contours(contours.join(patching.level_scales(slide_pyramids(slides), 1), "slide_id"))
+    patches = patching.patch_contours(look_up(contours, patching.level_scales(slide_pyramids(slides), 1)))
     sizes = (f"int({patching.PATCH_SIZE} * scale_{axis}) AS patch_{side}" for axis, side in ("xw", "yh"))
     return patches.selectExpr("slide_id", "contour_no", "x", "y", *sizes)
 
@@ -75,7 +76,7 @@ def patch_at_coarser_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlap_patch_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A half-overlapping grid over the tissue, within a slide's region of interest where it has one."""
     contours, entries = read_tables(spark, data_dir, "tissue_contours", "process_list")
-    limited = contours.join(regions_of_interest(entries), "slide_id", "left").selectExpr("*", "roi IS NOT NULL has_roi")
+    limited = look_up(contours, regions_of_interest(entries), "left").selectExpr("*", "roi IS NOT NULL AS has_roi")
     patches = patching.patch_contours(limited, patching.PatchGrid.overlapping(0.5))
     return patches.select("slide_id", "contour_no", "x", "y", "has_roi")
 

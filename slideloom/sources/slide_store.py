@@ -8,10 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slideloom.operators.lookups import look_up
 from slideloom.runtime import side_by_side, write_and_read
-from slideloom.sources.versions import Version, VersionedFolder
+from slideloom.sources.versions import Version, VersionedFolder, path_exists
+
+# A table of more files than this gets a list of which slides each holds.
+UNINDEXED_FILES = 32
 
 _ADDED, _REDONE = "added", "redone"
+_INDEX = "_by_file"
 
 
 class SlideStore:
@@ -19,7 +24,7 @@ class SlideStore:
 
     A slide is finished when it is on that list, even if it has no rows. Rows and list appear together, so a
     half-written slide is simply done again. Slides share files, because a folder each would mean millions of small
-    ones; rows are sorted by slide, so Parquet statistics let a reader of one slide skip the others.
+    ones; within a file rows are sorted by slide, so Parquet statistics let a reader of one slide skip the others.
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: Sequence[str] = ("rows",)) -> None:
@@ -37,23 +42,29 @@ class SlideStore:
 
     def read(self, table: str = "rows") -> DataFrame:
         """All rows of a table. A slide that was redone has only its newest rows."""
-        versions = self._folder.versions()
-        if not versions:
-            raise FileNotFoundError(f"nothing has been stored in {self._folder.root}")
+        versions = self._versions()
         rows = self._scan(versions, table)
         if redone := [version for version in versions if version.kind == _REDONE]:
             newest = self._scan(redone, "slides").groupBy("slide_id").agg(F.expr("max(stored_in) AS redone_in"))
-            rows = rows.join(newest, "slide_id", "left").where("redone_in IS NULL OR stored_in = redone_in")
+            rows = look_up(rows, newest, "left").where("redone_in IS NULL OR stored_in = redone_in")
         return rows.drop("stored_in", "redone_in")
 
     def read_slide(self, slide_id: str, table: str = "rows") -> DataFrame:
-        """One slide's rows."""
-        return self.read(table).where(F.col("slide_id") == slide_id)
+        """One finished slide's rows, from only the files that hold them."""
+        versions, is_wanted = self._versions(), F.col("slide_id") == slide_id
+        (number,) = self._scan(versions, "slides").where(is_wanted).agg(F.max("stored_in")).first()
+        if number is None:
+            raise KeyError(f"{slide_id} is not stored in {self._folder.root}")
+        folder, files = f"{versions[number].path}/{table}", []
+        if path_exists(self.spark, folder + _INDEX):
+            index = self.spark.read.parquet(folder + _INDEX).where(is_wanted)
+            files = [f"{folder}/{row.file}" for row in index.collect()]
+        return self.spark.read.parquet(*(files or [folder])).where(is_wanted).drop("stored_in")
 
     def pending(self, frame: DataFrame) -> DataFrame:
         """The rows of `frame` whose slide is not finished."""
         versions = self._folder.versions()
-        return frame.join(self._scan(versions, "slides"), "slide_id", "left_anti") if versions else frame
+        return look_up(frame, self._scan(versions, "slides"), "left_anti") if versions else frame
 
     def update(
         self, slides: DataFrame, build: Callable[..., DataFrame], *inputs: DataFrame, redo: bool = False
@@ -77,7 +88,12 @@ class SlideStore:
         todo = self.pending(slides)
         if not todo.isEmpty():
             self._append(todo, build(*map(self.pending, inputs)), _ADDED)
-        return [self.read(table).join(slides, "slide_id", "left_semi") for table in self.tables]
+        return [look_up(self.read(table), slides, "left_semi") for table in self.tables]
+
+    def _versions(self) -> list[Version]:
+        if not (versions := self._folder.versions()):
+            raise FileNotFoundError(f"nothing has been stored in {self._folder.root}")
+        return versions
 
     def _scan(self, versions: Sequence[Version], table: str) -> DataFrame:
         return self.spark.read.parquet(*(f"{version.path}/{table}" for version in versions))
@@ -87,7 +103,10 @@ class SlideStore:
 
         def write(frame: DataFrame, path: str) -> DataFrame:
             stamped = frame.selectExpr("*", f"{number} AS stored_in").sortWithinPartitions("slide_id")
-            return write_and_read(stamped, path).drop("stored_in")
+            written = write_and_read(stamped, path)
+            if len(written.inputFiles()) > UNINDEXED_FILES:
+                written.selectExpr("slide_id", "_metadata.file_name AS file").distinct().write.parquet(path + _INDEX)
+            return written.drop("stored_in")
 
         with self._folder.new_version(kind, number) as folder:
             named = zip([*self.tables, "slides"], [*frames, slides], strict=True)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slideloom.functions.basics import exprs
 from slideloom.functions.vectors import argmax, softmax
 from slideloom.kernels.network import Network
-from slideloom.operators.bags import merge_pools, usable_patches
+from slideloom.operators.bags import merge_pools, pool_singles, usable_patches
 from slideloom.operators.inference import score_patches
 from slideloom.streaming.sinks import UpsertTable, first_arrivals, start
 
@@ -27,10 +27,9 @@ def _table(spark: SparkSession, output: str) -> UpsertTable:
 
 def _absorb(patches: DataFrame, batch_id: int, output: str) -> None:
     table = _table(patches.sparkSession, output)
-    singles = patches.selectExpr("slide_id", "attention", "posexplode(logits) AS (dim, value)").selectExpr(
-        "*", "1L AS n_patches", "attention[least(dim, size(attention) - 1)] AS peak", "1D AS mass"
-    )
-    arrived = merge_pools(singles, ["slide_id"]).persist()
+    by_class = patches.selectExpr("slide_id", "attention", "posexplode(logits) AS (dim, value)")
+    scored = by_class.selectExpr("*", "attention[least(dim, size(attention) - 1)] AS score")
+    arrived = pool_singles(scored, ["slide_id", "dim"]).persist()
     try:
         earlier = table.read(arrived.select("slide_id")).selectExpr("slide_id", "inline(pools)")
         merged = merge_pools(arrived.unionByName(earlier), ["slide_id"]).groupBy("slide_id")

@@ -1,4 +1,4 @@
-"""Reading and comparing tables without Spark."""
+"""Reading and comparing tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import csv
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
@@ -86,3 +87,15 @@ def csv_rows(folder) -> list[dict[str, str]]:
 def data_files(folder) -> set[Path]:
     """The Parquet files below a folder, to show that a rerun wrote none."""
     return {file for file in Path(folder).rglob("*.parquet") if file.is_file()}
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

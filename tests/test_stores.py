@@ -44,6 +44,17 @@ def test_redoing_a_slide_replaces_its_rows_and_removes_no_file(spark, tmp_path):
     assert before < data_files(tmp_path)
 
 
+def test_one_slide_is_read_from_its_own_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("slideloom.sources.slide_store.UNINDEXED_FILES", 2)
+    rows = spark.range(60, numPartitions=6).selectExpr("string(id div 15) AS slide_id", "id AS value")
+    store = SlideStore(spark, str(tmp_path))
+    store.update(rows.select("slide_id").distinct(), lambda todo: todo, rows)
+    assert_rows(store.read_slide("1"), [("1", value) for value in range(15, 30)])
+    assert len(store.read_slide("1").inputFiles()) == 2
+    with pytest.raises(KeyError):
+        store.read_slide("01")
+
+
 def test_half_written_slides_are_done_again(spark, tmp_path):
     store, rows = SlideStore(spark, str(tmp_path), ["first", "second"]), _rows(spark, a=1)
     with pytest.raises(Exception, match="stopped"):
