@@ -95,6 +95,7 @@ WORK_LIST = option("--work-list", "work list or saved ledger as CSV, instead of
 SPLIT_FILES = option("--splits", "wide split files, instead of the table `split_files`")
 CHECKPOINTS = option("--checkpoints", "output of `train` or `continue-training`, instead of the table `checkpoints`")
 FEATURES = option("--features", "output of `features` or `publish`, instead of the table `patch_features`")
+SCANS = option("--manifest", "read patches from this manifest's scan files, instead of from `slide_tiles`")
 MODEL = option("--model", "name of the saved model", required=True)
 FOLD = option("--fold", "fold of the saved model", type=int, default=0)
 GRID = (

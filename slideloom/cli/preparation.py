@@ -11,6 +11,7 @@ from slideloom.cli.options import command, option, switch
 from slideloom.functions.naming import SLIDE_EXTENSION
 from slideloom.operators.images import BLANK_RULES, BlankRules
 from slideloom.operators.patching import TISSUE_TESTS, PatchGrid
+from slideloom.operators.segmentation import Segmentation
 from slideloom.plans import tissue
 from slideloom.plans.catalogue import ingest_scans, write_manifest
 from slideloom.plans.work_list import WorkOptions, process_work_list
@@ -76,6 +77,13 @@ def segment(spark: SparkSession, args: Namespace) -> None:
     ledger.groupBy("status").count().show()
 
 
+@command(option("--regions", "store of regions, such as <output of segment>/regions", required=True), opt.OUTPUT)
+def outlines(spark: SparkSession, args: Namespace) -> None:
+    """Trace stored regions into polygons, as the table `tissue_contours` of the output folder."""
+    store = tissue.segmentation_store(spark, args.regions)
+    tissue.export_outlines(Segmentation(*map(store.read, store.tables)), args.output)
+
+
 @command(
     opt.DATA,
     opt.OUTPUT,
@@ -112,17 +120,22 @@ def pictures(spark: SparkSession, args: Namespace) -> None:
 @command(
     opt.DATA,
     option("--patches", "store of patch corners, or of patch pictures", required=True),
+    opt.SCANS,
     opt.OUTPUT,
     _FOOTPRINT,
     *opt.ENCODER,
     opt.SKIP,
 )
 def features(spark: SparkSession, args: Namespace) -> None:
-    """Encode stored patches, from the slide images or from their stored pictures."""
-    patches = SlideStore(spark, args.patches).read()
-    tiles = None if "rgb" in patches.columns else read_table(spark, args.data, "slide_tiles")
-    encoder = opt.encoder_of(spark, args)
-    tissue.store_features(patches, tiles, encoder, args.output, patch_size=args.patch_size, redo=not args.skip)
+    """Encode stored patches: from their stored pictures, from the scan files, or from the slide images."""
+    patches, encoder, redo = SlideStore(spark, args.patches), opt.encoder_of(spark, args), not args.skip
+    if "rgb" in patches.read().columns:
+        tissue.store_picture_features(patches, encoder, args.output, redo)
+    elif args.manifest:
+        tissue.store_scan_features(patches, read_manifest(spark, args.manifest), encoder, args.output, redo=redo)
+    else:
+        tiles = read_table(spark, args.data, "slide_tiles")
+        tissue.store_features(patches.read(), tiles, encoder, args.output, patch_size=args.patch_size, redo=redo)
 
 
 @command(opt.DATA, opt.OUTPUT, opt.FEATURES, option("--width", "features per patch", type=int, default=FEATURE_WIDTH))
@@ -132,4 +145,4 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     FeatureStore(spark, args.output).merge(opt.features_of(spark, args), slides, args.width)
 
 
-COMMANDS = (manifest, ingest, annotations, preset, segment, patch, pictures, features, publish)
+COMMANDS = (manifest, ingest, annotations, preset, segment, outlines, patch, pictures, features, publish)

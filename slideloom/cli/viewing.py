@@ -12,11 +12,12 @@ from slideloom.operators.encoders import build_encoder
 from slideloom.operators.heatmaps import HeatmapStyle
 from slideloom.operators.ledger import regions_of_interest
 from slideloom.operators.scores import finite_scores
-from slideloom.plans.heatmaps import HeatmapSettings, create_heatmaps, render_scores
+from slideloom.plans.heatmaps import HeatmapInputs, HeatmapSettings, create_heatmaps, render_scores
 from slideloom.plans.tissue import store_outline_previews
 from slideloom.queries import named_queries
 from slideloom.settings import load_settings
 from slideloom.sources.checkpoints import load_network
+from slideloom.sources.csv_files import read_manifest
 from slideloom.sources.png_files import write_png_files
 from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.tables import read_tables, stream_table
@@ -33,14 +34,16 @@ def _rois(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return regions_of_interest(opt.entries_of(spark, args)) if args.use_roi else None
 
 
-@command(opt.DATA, opt.OUTPUT, opt.CHECKPOINTS, *opt.SETTINGS, _USE_ROI, opt.WORK_LIST)
+@command(opt.DATA, opt.OUTPUT, opt.CHECKPOINTS, opt.SCANS, *opt.SETTINGS, _USE_ROI, opt.WORK_LIST)
 def heatmaps(spark: SparkSession, args: Namespace) -> None:
     """Make attention heat maps and cut out top patches, from pixels, outlines and a saved model."""
     settings = load_settings(HeatmapSettings(), args.settings, args.overrides)
     tiles, contours = read_tables(spark, args.data, "slide_tiles", "tissue_contours")
     encoder = build_encoder(spark, args.data, settings.encoder)
     network = load_network(opt.checkpoints_of(spark, args), settings.model, settings.fold)
-    create_heatmaps(tiles, contours, encoder, network, settings, args.output, _rois(spark, args))
+    manifest = read_manifest(spark, args.manifest) if args.manifest else None
+    inputs = HeatmapInputs(tiles, contours, encoder, network, _rois(spark, args), manifest)
+    create_heatmaps(inputs, settings, args.output)
 
 
 @command(

@@ -11,13 +11,14 @@ from slideloom.functions.rings import ring_area
 from slideloom.kernels.markup import text_rings, xml_rings
 from slideloom.operators import scanlines
 from slideloom.operators.arrow_rows import Columns, WorkRow, map_rows
+from slideloom.operators.lookups import look_up
 from slideloom.operators.ordering import over
 from slideloom.operators.patching import PATCH_SIZE
 from slideloom.runtime import spread
 from slideloom.sources.tables import RING
 
 # Side of the squares in which edges meet lines, and spans meet points, so that both joins are equi-joins.
-_CELL = 1024
+_CELL = 256
 
 
 def _parse_file(file: WorkRow) -> Columns:
@@ -57,20 +58,24 @@ def rings_by_area(parsed: DataFrame) -> DataFrame:
     return measured.selectExpr("file_path", ring_no, "slide_id", "size(ring) AS n_vertices", "area", "ring")
 
 
+def _explode_cells(frame: DataFrame, name: str, first: str, last: str) -> DataFrame:
+    return scanlines.explode_range(frame, name, f"floor({first} / {_CELL})", f"floor({last} / {_CELL})")
+
+
 def points_in_marks(points: DataFrame, marks: DataFrame) -> DataFrame:
     """The distinct (slide_id, x, y) points that lie inside or on any of their slide's `rings_by_area`."""
     points = points.select("slide_id", "x", "y").distinct()
     lines = points.groupBy("slide_id", "y").agg(*exprs("min(x) AS min_x", "max(x) AS max_x"))
-    edges = scanlines.ring_edges(marks.select("slide_id", "file_path", "ring_no", "ring"))
-    banded = scanlines.explode_range(edges, "band", f"greatest(y1, 0) div {_CELL}", f"floor(y2 / {_CELL})")
+    extents = points.groupBy("slide_id").agg(*exprs("min(y) AS min_y", "max(y) AS max_y"))
+    edges = scanlines.ring_edges(look_up(marks.select("slide_id", "file_path", "ring_no", "ring"), extents))
+    banded = _explode_cells(edges, "band", "greatest(y1, min_y)", "least(y2, max_y)")
     crossed = (
         spread(banded, "slide_id", "band")
         .join(lines.selectExpr("*", f"y div {_CELL} AS band").hint("shuffle_hash"), ["slide_id", "band"])
         .where("y BETWEEN y1 AND y2")
     )
     spans = scanlines.line_spans(scanlines.meet_lines(crossed), ["slide_id", "band", "file_path", "ring_no"])
-    first, last = f"greatest(first_x, min_x) div {_CELL}", f"floor(least(last_x, max_x) / {_CELL})"
-    cells = scanlines.explode_range(spans, "cell", first, last).selectExpr(
+    cells = _explode_cells(spans, "cell", "greatest(first_x, min_x)", "least(last_x, max_x)").selectExpr(
         "slide_id AS marked_slide", "y AS line", "cell", "first_x", "last_x"
     )
     on_span = f"slide_id = marked_slide AND y = line AND x div {_CELL} = cell AND x BETWEEN first_x AND last_x"

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs
 from slideloom.operators.arrow_rows import Columns, WorkRow
-from slideloom.operators.ordering import over
+from slideloom.operators.lookups import look_up
 from slideloom.operators.scanlines import WORD, explode_range
-from slideloom.runtime import spread
+from slideloom.runtime import materialise, spread
 
 TILE = 64
 BLOCK = 512
@@ -140,14 +140,19 @@ def image_blocks(tiles: DataFrame, margin: str = "0", block_size: int = BLOCK) -
 
 
 def gather(frame: DataFrame, name: str, fields: Sequence[str], also_by: Sequence[str] = ()) -> DataFrame:
-    """One row per block, with the `fields` of its rows in the array `name`. The block's area must bound the rows."""
-    return frame.groupBy(*BLOCK_KEY, *also_by).agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS {name}"))
+    """One row per block, with its rows' distinct `fields` in the array `name`. The block's area must bound them."""
+    return frame.groupBy(*BLOCK_KEY, *also_by).agg(F.expr(f"collect_set(struct({', '.join(fields)})) AS {name}"))
 
 
 def gather_in_lots(frame: DataFrame, name: str, fields: Sequence[str], also_by: Sequence[str] = ()) -> DataFrame:
-    """`gather` for rows that can pile up on one spot: a block gets one row per `lot` of at most `LOT_ROWS`."""
-    lot = f"(row_number() {over(BLOCK_KEY, ', '.join(fields))} - 1) div {LOT_ROWS} AS lot"
-    return gather(spread(frame, *BLOCK_KEY).selectExpr("*", lot), name, fields, [*also_by, "lot"])
+    """`gather` for rows that can pile up on one spot: a block gets one row per `lot` of about `LOT_ROWS` at most.
+
+    The rows are stored and counted first, so that only crowded blocks are split.
+    """
+    rows = materialise(frame.select(*BLOCK_KEY, *also_by, *fields))
+    crowded = rows.groupBy(*BLOCK_KEY).agg(F.expr(f"ceil(count(*) / {LOT_ROWS}) AS n_lots")).where("n_lots > 1")
+    lot = f"pmod(xxhash64({', '.join(fields)}), coalesce(n_lots, 1)) AS lot"
+    return gather(look_up(rows, crowded, "left", BLOCK_KEY).selectExpr("*", lot), name, fields, [*also_by, "lot"])
 
 
 def attach(blocks: DataFrame, gathered: DataFrame, how: str = "left") -> DataFrame:
@@ -157,3 +162,8 @@ def attach(blocks: DataFrame, gathered: DataFrame, how: str = "left") -> DataFra
     knows, so it is told not to broadcast either.
     """
     return blocks.join(gathered.hint("merge"), BLOCK_KEY, how)
+
+
+def attach_lots(blocks: DataFrame, lots: DataFrame) -> DataFrame:
+    """Give every lot its block's pixels, and deal the lots out over all tasks. Blocks without a lot are dropped."""
+    return spread(attach(blocks, lots, "inner"), *BLOCK_KEY, "lot")

@@ -19,7 +19,7 @@ from slideloom.operators.blocks import (
     IMAGE_COLUMNS,
     TILE_SCHEMA,
     Box,
-    attach,
+    attach_lots,
     block_box,
     channels,
     gather_in_lots,
@@ -110,7 +110,7 @@ def judge_contour_colour(
     words = ring_words(placed, keys).groupBy(*keys, "y", "word").agg(F.expr("bit_or(bits) AS bits"))
     block = f"int(word * {WORD} div {block_size}) AS block_x", f"int(y div {block_size}) AS block_y"
     gathered = gather_in_lots(words.selectExpr("*", *block), "words", ["contour_no", "y", "word", "bits"])
-    blocks = attach(image_blocks(tiles, block_size=block_size), gathered, "inner")
+    blocks = attach_lots(image_blocks(tiles, block_size=block_size), gathered)
     sums = map_rows(blocks, _saturation_under_words, "contour_no bigint, n bigint, total bigint")
     colours = sums.groupBy(*keys).agg(*exprs("sum(n) AS n", "try_divide(sum(total), sum(n)) AS mean_saturation"))
     sized = placed.withColumns({"w": ring_extent("ring", "x"), "h": ring_extent("ring", "y")})

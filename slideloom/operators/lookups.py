@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,17 +27,17 @@ def sized(lookup: DataFrame) -> DataFrame:
     return lookup if _fits_broadcast(lookup) else materialise(lookup)
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, how: str = "inner", key: str = "slide_id") -> DataFrame:
+def look_up(rows: DataFrame, lookup: DataFrame, how: str = "inner", keys: Sequence[str] = ("slide_id",)) -> DataFrame:
     """Join `rows` to a `lookup` that has one row, or a few, per key, without sending a large key to one task.
 
     A plain join would, and later groupings that include the key would stay in that task too. Here a lookup that is
     small enough is broadcast. A larger one is repeated under several salts, over which each key's rows are dealt
     out; adaptive execution can split those further.
     """
-    lookup = sized(lookup.select(key) if how in ("left_semi", "left_anti") else lookup)
+    lookup = sized(lookup.select(*keys) if how in ("left_semi", "left_anti") else lookup)
     if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
+        return rows.join(F.broadcast(lookup), list(keys), how)
     identity = ", ".join(name for name, kind in rows.dtypes if kind in _SALT_TYPES)
     salted = rows.selectExpr("*", f"int(pmod(xxhash64({identity}), {_SALTS})) AS salt")
     repeated = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-    return salted.join(repeated.hint("shuffle_hash"), [key, "salt"], how).drop("salt")
+    return salted.join(repeated.hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")

@@ -40,7 +40,7 @@ def find_slides(files: DataFrame, root: str, extension: str = SLIDE_EXTENSION) -
 def attach_case_labels(manifest: DataFrame, case_labels: DataFrame) -> DataFrame:
     """Add the label on each case's last line of the label file, and drop cases that have no line."""
     latest = case_labels.groupBy("case_id").agg(F.expr("max_by(label, line_no) AS label"))
-    return look_up(manifest, latest, key="case_id")
+    return look_up(manifest, latest, keys=["case_id"])
 
 
 def cap_per_case(manifest: DataFrame, cap: int, seed: int = 1) -> DataFrame:

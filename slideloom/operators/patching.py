@@ -179,7 +179,7 @@ def patch_regions(regions: DataFrame, borders: DataFrame, grid: PatchGrid = DEFA
     optional = [c for c in ("contour_fn", "scale_x", "scale_y", "limit_w", "limit_h", "roi") if c in regions.columns]
     shapes = regions.select("slide_id", "region_no", "downsample", "min_x", "min_y", "max_x", "max_y", *optional)
     layer = _GridLayer(shapes, "region_no", grid)
-    edges = borders.join(layer.anchor(shapes), ["slide_id", "region_no"]).withColumns(
+    edges = look_up(borders, layer.anchor(shapes), keys=["slide_id", "region_no"]).withColumns(
         {
             "y1": F.expr("bigint(y) * downsample"),
             "y2": F.expr("(y + 1L) * downsample - 1"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs
 from slideloom.operators.dataset import case_classes, slide_classes, task_classes
+from slideloom.operators.lookups import look_up
 from slideloom.operators.ordering import number_rows, sampled_slice, shuffle_rows
 from slideloom.runtime import materialise
 from slideloom.tasks import N_FOLDS, SPLITS, Task
@@ -72,7 +73,8 @@ def draw_splits_around(cases: DataFrame, test_cases: DataFrame, design: SplitDes
     The validation share is still taken of the whole class, so it does not shrink as the test set grows.
     """
     quotas = cases.groupBy("case_y").agg(F.expr(f"{_share('count(*)', design.val_fraction)} AS n_val"))
-    drawn = _shuffle_per_fold(cases.join(test_cases, "case_id", "left_anti"), design).join(quotas, "case_y")
+    test_cases = test_cases.select("case_id").distinct()
+    drawn = look_up(_shuffle_per_fold(cases.join(test_cases, "case_id", "left_anti"), design), quotas, keys=["case_y"])
     held_out = cases.join(test_cases, "case_id", "left_semi")
     return drawn.selectExpr("fold", "case_id", "case_y", "if(position < n_val, 'val', 'train') AS split").union(
         held_out.selectExpr(f"explode(sequence(0, {design.n_folds - 1}))", "case_id", "case_y", "'test'")

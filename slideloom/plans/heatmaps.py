@@ -29,10 +29,11 @@ from slideloom.operators.scores import (
     sample_percentile_range,
     with_percentiles,
 )
-from slideloom.plans.tissue import patches_of_slides, store_features
+from slideloom.plans.tissue import patches_of_slides
 from slideloom.runtime import materialise, side_by_side
 from slideloom.settings import flatten
 from slideloom.sources.csv_files import write_csv, write_run_settings
+from slideloom.sources.scans import Opener, open_scan, read_pictures, scan_paths
 from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.versions import VersionedFolder
 from slideloom.tasks import TASKS
@@ -92,6 +93,35 @@ class HeatmapSettings:
         return PatchGrid.overlapping(overlap, self.patch_size, self.shift_points)
 
 
+class HeatmapInputs(NamedTuple):
+    """What a heat map run reads.
+
+    Attributes:
+        rois: if given, dense maps and samples keep to each slide's region of interest.
+        manifest: if given, patches are read at full resolution from its scan files instead of from the tiles.
+    """
+
+    tiles: DataFrame
+    contours: DataFrame
+    encoder: Encoder
+    network: Network
+    rois: DataFrame | None = None
+    manifest: DataFrame | None = None
+    opener: Opener = open_scan
+
+    def pictures(self, patches: DataFrame, tiles: DataFrame, size: int) -> DataFrame:
+        """The pictures of patches, given the tiles of their slides."""
+        if self.manifest is None:
+            return cut_pictures(patches, tiles, patch_size=size)
+        scans = scan_paths(self.manifest).selectExpr("*", f"{size} AS patch_size", "0 AS patch_level")
+        return read_pictures(patches, scans, self.opener)
+
+    def features(self, contours: DataFrame, tiles: DataFrame, grid: PatchGrid) -> DataFrame:
+        """The unrounded features of a grid laid over the outlines whose slide is among `tiles`."""
+        pictures = self.pictures(patches_of_slides(contours, tiles, grid), tiles, grid.size)
+        return encode_pictures(pictures, self.encoder, "double")
+
+
 class Attention(NamedTuple):
     """Each slide's prediction, and its attention on both grids, in the branch of the predicted class."""
 
@@ -100,46 +130,34 @@ class Attention(NamedTuple):
     dense: DataFrame | None
 
 
-def store_slide_attention(
-    tiles: DataFrame,
-    contours: DataFrame,
-    encoder: Encoder,
-    network: Network,
-    settings: HeatmapSettings,
-    output: str,
-    rois: DataFrame | None = None,
-) -> Attention:
-    """Classify each slide by its non-overlapping patches, then score the dense grid, within its `rois` if given.
+def store_slide_attention(inputs: HeatmapInputs, settings: HeatmapSettings, output: str) -> Attention:
+    """Classify each slide by its non-overlapping patches, then score the dense grid.
 
     Dense features are many and needed once, so they are scored where they are made and never stored.
     """
-    spark, images = tiles.sparkSession, slide_images(tiles)
-    patches = patches_of_slides(contours, tiles, settings.grid(0.0))
-    features = store_features(
-        patches, tiles, encoder, f"{output}/features", element_type="double", patch_size=settings.patch_size
-    )
-
-    def score_coarse(todo: DataFrame) -> list[DataFrame]:
-        judged = materialise(predict_bags(todo, {settings.fold: network}))
-        return [judged, attention_for_prediction(score_patches(todo, network), judged)]
+    spark, images, network = inputs.tiles.sparkSession, slide_images(inputs.tiles), inputs.network
 
-    coarse_store = SlideStore(spark, f"{output}/coarse_attention", ["predictions", "rows"])
-    predictions, coarse = coarse_store.update_tables(images, score_coarse, features)
-    if not settings.dense:
-        return Attention(predictions, coarse, None)
+    def score_coarse(features: DataFrame) -> list[DataFrame]:
+        judged = materialise(predict_bags(features, {settings.fold: network}))
+        return [judged, attention_for_prediction(score_patches(features, network), judged)]
 
-    def score_dense(their_contours: DataFrame, their_tiles: DataFrame, their_coarse: DataFrame) -> DataFrame:
-        outlines = their_contours if rois is None else look_up(their_contours, rois, "left")
-        corners = patches_of_slides(outlines, predictions, settings.grid(settings.overlap))
-        pictures = cut_pictures(corners, their_tiles, patch_size=settings.patch_size)
-        scored = score_patches(encode_pictures(pictures, encoder, "double"), network)
+    def score_dense(contours: DataFrame, tiles: DataFrame, predictions: DataFrame, coarse: DataFrame) -> DataFrame:
+        outlines = contours if inputs.rois is None else look_up(contours, inputs.rois, "left")
+        scored = score_patches(inputs.features(outlines, tiles, settings.grid(settings.overlap)), network)
         scores = materialise(attention_for_prediction(scored, predictions))
         if settings.rank_among_coarse:
-            return percentiles_among(scores, their_coarse, SCORE_TOLERANCE).select(*scores.columns, "percentile")
+            return percentiles_among(scores, coarse, SCORE_TOLERANCE).select(*scores.columns, "percentile")
         return with_percentiles(scores).select(*scores.columns, "percentile")
 
-    dense = SlideStore(spark, f"{output}/dense_attention").update(images, score_dense, contours, tiles, coarse)
-    return Attention(predictions, coarse, dense)
+    tissue = inputs.contours, inputs.tiles
+    encode = partial(inputs.features, grid=settings.grid(0.0))
+    encoded = SlideStore(spark, f"{output}/features").update(images, encode, *tissue)
+    coarse_store = SlideStore(spark, f"{output}/coarse_attention", ["predictions", "rows"])
+    first_look = coarse_store.update_tables(images, score_coarse, encoded)
+    if not settings.dense:
+        return Attention(*first_look, None)
+    dense = SlideStore(spark, f"{output}/dense_attention").update(images, score_dense, *tissue, *first_look)
+    return Attention(*first_look, dense)
 
 
 def store_heatmaps(
@@ -171,54 +189,48 @@ def render_scores(
     return store_heatmaps(heat_canvas(tiles, contours, style), ranked, slide_images(tiles), style, output, rois)
 
 
-def _store_sample(ranked: DataFrame, tiles: DataFrame, patch_size: int, output: str, sample: PatchSample) -> DataFrame:
-    def cut(their_patches: DataFrame, their_tiles: DataFrame) -> DataFrame:
+def _store_sample(inputs: HeatmapInputs, ranked: DataFrame, size: int, output: str, sample: PatchSample) -> DataFrame:
+    def cut(patches: DataFrame, tiles: DataFrame) -> DataFrame:
         identity = "contour_no, x, y"
+        if inputs.rois is not None:
+            patches = clip_to_roi(patches, inputs.rois)
         if sample.mode == "range":
-            picks = sample_percentile_range(their_patches, sample.low, sample.high, sample.k, sample.seed, identity)
+            picks = sample_percentile_range(patches, sample.low, sample.high, sample.k, sample.seed, identity)
         else:
-            picks = extreme_patches(their_patches, sample.k, [sample.mode], identity)
-        picks = picks.select("slide_id", "pick_no", "contour_no", "x", "y", "percentile")
-        return cut_pictures(picks, their_tiles, patch_size=patch_size)
+            picks = extreme_patches(patches, sample.k, [sample.mode], identity)
+        return inputs.pictures(picks.select("slide_id", "pick_no", "contour_no", "x", "y", "percentile"), tiles, size)
 
-    store = SlideStore(tiles.sparkSession, f"{output}/samples/{sample.name}")
-    return store.update(slide_images(tiles), cut, ranked, tiles)
+    store = SlideStore(ranked.sparkSession, f"{output}/samples/{sample.name}")
+    return store.update(slide_images(inputs.tiles), cut, ranked, inputs.tiles)
 
 
-def create_heatmaps(
-    tiles: DataFrame,
-    contours: DataFrame,
-    encoder: Encoder,
-    network: Network,
-    settings: HeatmapSettings,
-    output: str,
-    rois: DataFrame | None = None,
-) -> DataFrame:
+def create_heatmaps(inputs: HeatmapInputs, settings: HeatmapSettings, output: str) -> DataFrame:
     """Store attention, sampled patches, heat map images and ranked predictions for every slide with tiles.
 
     Returns the blocks of the finest heat map, from which `heatmap_pixels` gives the figures behind each pixel.
     """
-    spark = tiles.sparkSession
+    spark, classes = inputs.tiles.sparkSession, TASKS[settings.task].classes
+    if inputs.network.form.n_classes != len(classes):
+        raise ValueError(f"{settings.model} does not have the {len(classes)} classes of task {settings.task}")
     style = replace(settings.style, patch_size=settings.patch_size, overlap=settings.overlap)
     attention, canvas, images = side_by_side(
         spark,
-        lambda: store_slide_attention(tiles, contours, encoder, network, settings, output, rois),
-        lambda: materialise(heat_canvas(tiles, contours, style)),
-        lambda: materialise(slide_images(tiles)),
+        lambda: store_slide_attention(inputs, settings, output),
+        lambda: materialise(heat_canvas(inputs.tiles, inputs.contours, style)),
+        lambda: materialise(slide_images(inputs.tiles)),
     )
-    coarse = materialise(with_percentiles(attention.coarse))
+    coarse, dense = materialise(with_percentiles(attention.coarse)), attention.dense
 
     def report() -> None:
         with VersionedFolder(spark, f"{output}/results").new_version() as folder:
-            write_csv(with_ranked_classes(attention.predictions, TASKS[settings.task].classes), f"{folder}/predictions")
+            write_csv(with_ranked_classes(attention.predictions, classes), f"{folder}/predictions")
             write_run_settings(spark, flatten(settings), f"{folder}/settings")
 
-    eligible = coarse if rois is None else clip_to_roi(coarse, rois)
     jobs = [report, partial(store_heatmaps, canvas, coarse, images, style, f"{output}/coarse_images")]
-    jobs += [partial(_store_sample, eligible, tiles, settings.patch_size, output, each) for each in settings.samples]
+    jobs += [partial(_store_sample, inputs, coarse, settings.patch_size, output, each) for each in settings.samples]
     if settings.dense:
-        jobs.append(partial(store_heatmaps, canvas, attention.dense, images, style, f"{output}/dense_images", rois))
+        jobs.append(partial(store_heatmaps, canvas, dense, images, style, f"{output}/dense_images", inputs.rois))
     if settings.save_original:
         jobs.append(partial(SlideStore(spark, f"{output}/originals").update, images, whole_images, canvas))
     side_by_side(spark, *jobs)
-    return add_heat(canvas, attention.dense if settings.dense else coarse, images, style)
+    return add_heat(canvas, dense if settings.dense else coarse, images, style)

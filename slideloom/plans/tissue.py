@@ -16,10 +16,17 @@ from slideloom.operators.lookups import look_up
 from slideloom.operators.patching import DEFAULT_GRID, PATCH_SIZE, PatchGrid, level_scales, patch_contours
 from slideloom.operators.pictures import cut_pictures, stitched_images, stitching_blocks
 from slideloom.operators.previews import draw_outlines
-from slideloom.operators.segmentation import Segmentation, label_tissue, select_regions
+from slideloom.operators.segmentation import (
+    Segmentation,
+    label_tissue,
+    outlines_to_contours,
+    select_regions,
+    trace_outlines,
+)
 from slideloom.presets import DEFAULT_PRESET, Preset
 from slideloom.runtime import materialise
 from slideloom.sources.csv_files import write_csv
+from slideloom.sources.scans import Opener, open_scan, read_pictures, scan_paths
 from slideloom.sources.slide_store import SlideStore
 
 
@@ -80,25 +87,48 @@ def store_pictures(
 
 def store_features(
     patches: DataFrame,
-    tiles: DataFrame | None,
+    tiles: DataFrame,
     encoder: Encoder,
     output: str,
-    element_type: str = "float",
     patch_size: int = PATCH_SIZE,
     redo: bool = False,
 ) -> DataFrame:
-    """Store each patch's feature vector, from corners and `tiles` or, without tiles, from stored pictures."""
-    store = SlideStore(patches.sparkSession, output)
+    """Store the feature vector of each patch, cut from its slide's tiles."""
+
+    def encode(todo: DataFrame, their_tiles: DataFrame) -> DataFrame:
+        return encode_pictures(cut_pictures(todo, their_tiles, patch_size=patch_size), encoder)
+
+    return SlideStore(tiles.sparkSession, output).update(slide_images(tiles), encode, patches, tiles, redo=redo)
+
+
+def store_picture_features(pictures: SlideStore, encoder: Encoder, output: str, redo: bool = False) -> DataFrame:
+    """Store the feature vector of each stored picture."""
+    store = SlideStore(pictures.spark, output)
+    return store.update(pictures.slides(), lambda todo: encode_pictures(todo, encoder), pictures.read(), redo=redo)
+
+
+def store_scan_features(
+    patches: SlideStore,
+    manifest: DataFrame,
+    encoder: Encoder,
+    output: str,
+    opener: Opener = open_scan,
+    redo: bool = False,
+) -> DataFrame:
+    """Store the feature vector of each stored patch, read from its scan at the level and size stored with it."""
+    scans = patches.slides().select("slide_id", "patch_size", "patch_level").join(scan_paths(manifest), "slide_id")
+
+    def encode(todo: DataFrame) -> DataFrame:
+        return encode_pictures(read_pictures(todo, scans, opener), encoder)
 
-    def encode(pictures: DataFrame) -> DataFrame:
-        return encode_pictures(pictures, encoder, element_type)
+    return SlideStore(patches.spark, output).update(scans, encode, patches.read(), redo=redo)
 
-    def cut_and_encode(todo: DataFrame, their_tiles: DataFrame) -> DataFrame:
-        return encode(cut_pictures(todo, their_tiles, patch_size=patch_size))
 
-    if tiles is None:
-        return store.update(patches.select("slide_id").distinct(), encode, patches, redo=redo)
-    return store.update(slide_images(tiles), cut_and_encode, patches, tiles, redo=redo)
+def export_outlines(segmentation: Segmentation, data_dir: str) -> DataFrame:
+    """Trace regions and their holes, write them as a data folder's `tissue_contours`, and return the rings."""
+    outlines = materialise(trace_outlines(segmentation))
+    outlines_to_contours(outlines).write.parquet(f"{data_dir}/tissue_contours.parquet")
+    return outlines
 
 
 def store_stitches(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
@@ -104,6 +104,7 @@ class _Run:
         return self.ready if self.redo else self.stores[last_stage].pending(self.ready)
 
     def segmentation(self) -> Segmentation:
+        """The regions of the ready slides, found now unless that stage is off."""
         if not self.options.segment:
             return Segmentation(*self._stored("segment"))
         described = self.ready.select("slide_id", *asdict(self.options.preset))
@@ -111,6 +112,7 @@ class _Run:
             return Segmentation(*store.update_tables(described, _segment, self.ready, self.tiles, redo=self.redo))
 
     def patches(self, segmentation: Segmentation) -> DataFrame:
+        """The patches of the ready slides, laid now unless that stage is off."""
         if not self.options.patch:
             return self._stored("patch")[0]
         size, level = self.options.grid.size, self.options.patch_level
@@ -122,6 +124,7 @@ class _Run:
             )
 
     def stitch(self, patches: DataFrame) -> None:
+        """Store the previews of the ready slides."""
         scaled = look_up(self.tiles, level_scales(self.ready, self.options.patch_level))
         with self._timed("stitch"):
             patch_size = f"{self.options.grid.size} * scale_x"
@@ -139,6 +142,26 @@ class _Run:
         self.seconds[stage] = time.monotonic() - started
 
 
+def _ledger(triaged: DataFrame, run: _Run, unfinished: DataFrame, found: Mapping[str, DataFrame]) -> DataFrame:
+    """Each slide's settings, final status and stage times, and how many rows it has in each table of `found`."""
+    tallied = triaged
+    for name, rows in {"is_done": run.ready, "is_new": unfinished, **found}.items():
+        tallied = tallied.join(rows.groupBy("slide_id").agg(F.expr(f"count(*) AS {name}")), "slide_id", "left")
+    status = """CASE WHEN status != 'processed' THEN status WHEN is_done IS NULL THEN 'tbp'
+                     WHEN is_new IS NULL THEN 'already_exist' ELSE status END"""
+    n_new = max(unfinished.count(), 1)
+    per_slide = {stage: seconds / n_new for stage, seconds in run.seconds.items()}
+    return tallied.withColumn("status", F.expr(status)).selectExpr(
+        "slide_id",
+        "slide_name",
+        "int(status = 'tbp') AS process",
+        "status",
+        *asdict(run.options.preset),
+        *(f"if(status = 'processed', {per_slide.get(stage, -1)}D, -1) AS {c}" for stage, c in STAGE_COLUMNS.items()),
+        *(f"if(is_done IS NULL, NULL, coalesce({name}, 0)) AS {name}" for name in found),
+    )
+
+
 def process_work_list(
     entries: DataFrame, slides: DataFrame, tiles: DataFrame, output: str, options: WorkOptions
 ) -> DataFrame:
@@ -151,31 +174,12 @@ def process_work_list(
     run = _Run(triaged.where("status = 'processed'"), tiles, output, options)
     unfinished = run.unfinished()
     segmentation = run.segmentation()
-    counted = {"n_regions": segmentation.regions}
+    found = {"n_regions": segmentation.regions}
     if options.patch or options.stitch:
-        counted["n_patches"] = run.patches(segmentation)
-    if options.stitch:
-        run.stitch(counted["n_patches"])
-
-    tallies = {"is_done": run.ready, "is_new": unfinished, **counted}
-    ledger = triaged
-    for name, rows in tallies.items():
-        ledger = ledger.join(rows.groupBy("slide_id").agg(F.expr(f"count(*) AS {name}")), "slide_id", "left")
-    status = """CASE WHEN status != 'processed' THEN status WHEN is_done IS NULL THEN 'tbp'
-                     WHEN is_new IS NULL THEN 'already_exist' ELSE status END"""
-    n_new = max(unfinished.count(), 1)
-    per_slide = {stage: seconds / n_new for stage, seconds in run.seconds.items()}
-    ledger = materialise(
-        ledger.withColumn("status", F.expr(status)).selectExpr(
-            "slide_id",
-            "slide_name",
-            "int(status = 'tbp') AS process",
-            "status",
-            *asdict(options.preset),
-            *(f"if(status = 'processed', {per_slide.get(s, -1)}D, -1) AS {c}" for s, c in STAGE_COLUMNS.items()),
-            *(f"if(is_done IS NULL, NULL, coalesce({name}, 0)) AS {name}" for name in counted),
-        )
-    )
+        found["n_patches"] = patches = run.patches(segmentation)
+        if options.stitch:
+            run.stitch(patches)
+    ledger = materialise(_ledger(triaged, run, unfinished, found))
     with VersionedFolder(tiles.sparkSession, f"{output}/ledger").new_version() as path:
         write_process_list(ledger, path)
     return ledger

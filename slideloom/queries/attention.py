@@ -15,6 +15,7 @@ from slideloom.operators.ledger import regions_of_interest, slide_pyramids
 from slideloom.operators.lookups import look_up
 from slideloom.operators.sampling import lay_out_mosaic
 from slideloom.plans.heatmaps import (
+    HeatmapInputs,
     HeatmapSettings,
     create_heatmaps,
     render_scores,
@@ -26,6 +27,7 @@ from slideloom.sources.checkpoints import load_network
 from slideloom.sources.tables import FEATURE_WIDTH, read_table, read_tables
 
 CUT_OFF_PERCENTS = (1, 5, 25, 48, 50, 52, 75, 95, 99)
+SUBTYPE_HEATMAPS = HeatmapSettings()
 PRESENTATION_STYLE = HeatmapStyle(colour_map="coolwarm", alpha=0.5, blur=True, max_size=256)
 # Dense patches are 128 pixels apart, which is this many cells of the heat grid.
 DENSE_STEP_CELLS = 4
@@ -147,23 +149,24 @@ def render_roi_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return _render_dense(spark, data_dir, HeatmapStyle(threshold=0.5), materialise(_rois(spark, data_dir)))
 
 
-def _heatmap_job(spark: SparkSession, data_dir: str, settings: HeatmapSettings) -> tuple:
+def _heatmap_inputs(spark: SparkSession, data_dir: str) -> HeatmapInputs:
     tiles, contours, checkpoints = read_tables(spark, data_dir, "slide_tiles", "tissue_contours", "checkpoints")
     encoder, network = side_by_side(
         spark,
-        lambda: build_encoder(spark, data_dir, settings.encoder),
-        lambda: load_network(checkpoints, settings.model, settings.fold),
+        lambda: build_encoder(spark, data_dir, SUBTYPE_HEATMAPS.encoder),
+        lambda: load_network(checkpoints, SUBTYPE_HEATMAPS.model, SUBTYPE_HEATMAPS.fold),
     )
-    return tiles, contours, encoder, network, settings, scratch_folder(spark, "heatmaps")
+    return HeatmapInputs(tiles, contours, encoder, network)
 
 
 def score_dense_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attention on a half-overlapping grid, from pixels, for each slide's predicted subtype, with its percentile."""
-    attention = store_slide_attention(*_heatmap_job(spark, data_dir, HeatmapSettings()))
+    output = scratch_folder(spark, "attention")
+    attention = store_slide_attention(_heatmap_inputs(spark, data_dir), SUBTYPE_HEATMAPS, output)
     return attention.dense.select("slide_id", "contour_no", "x", "y", "y_hat", "score", "percentile")
 
 
 def create_attention_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole heat map job, from pixels to images and top patches. Returns the dense maps' covered pixels."""
-    settings = HeatmapSettings()
-    return heatmap_pixels(create_heatmaps(*_heatmap_job(spark, data_dir, settings)), settings.style)
+    layers = create_heatmaps(_heatmap_inputs(spark, data_dir), SUBTYPE_HEATMAPS, scratch_folder(spark, "heatmaps"))
+    return heatmap_pixels(layers, SUBTYPE_HEATMAPS.style)

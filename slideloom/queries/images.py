@@ -53,10 +53,8 @@ def segment_tissue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_tissue_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions and their holes as polygons. They are also saved as outlines, for viewers and for patching."""
-    outlines = materialise(segmentation.trace_outlines(segmentation.select_regions(_labelling(spark, data_dir))))
-    saved = f"{scratch_folder(spark, 'outlines')}/tissue_contours.parquet"
-    segmentation.outlines_to_contours(outlines).write.parquet(saved)
-    return outlines
+    regions = segmentation.select_regions(_labelling(spark, data_dir))
+    return tissue.export_outlines(regions, scratch_folder(spark, "outlines"))
 
 
 def patches_from_mask(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slideloom.operators.dataset import slide_classes, vote_cases
+from slideloom.operators.lookups import look_up
 from slideloom.operators.manifest import attach_case_labels, find_slides
 from slideloom.operators.ordering import first_rows
 from slideloom.operators.sampling import resample_by_class, shuffle_slides
@@ -81,7 +82,7 @@ def audit_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slides and cases that are in more than one split of a fold. Sound splits give no rows."""
     split_files, slides = read_tables(spark, data_dir, "split_files", "slides")
     cases = slides.select("slide_id", "case_id").distinct()
-    return find_leaks(listed_slides(split_files).join(cases, "slide_id", "left"), ["task", "fold"])
+    return find_leaks(look_up(listed_slides(split_files), cases, "left"), ["task", "fold"])
 
 
 def _training_slides(spark: SparkSession, data_dir: str) -> DataFrame:

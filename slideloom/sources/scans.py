@@ -1,4 +1,4 @@
-"""Decoding scan files into the `levels` of `slides` and into `slide_tiles`.
+"""Decoding scan files: into the `levels` of `slides`, into `slide_tiles`, and into the pictures of patches.
 
 Executors open the files themselves, so these must lie where all of them can reach. The default opener needs the
 openslide-python package; any other with the same `level_dimensions`, `read_region` and `close` will do.
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from slideloom.functions.pyramid import SEGMENTATION_DOWNSAMPLE, best_level, is_too_large, level_downsample
 from slideloom.operators.arrow_rows import Columns, WorkRow, map_rows
 from slideloom.operators.blocks import BLOCK_KEY, IMAGE_COLUMNS, TILE_SCHEMA, block_box, to_tiles, touched_blocks
+from slideloom.operators.lookups import look_up
 from slideloom.runtime import spread
 
 log = logging.getLogger(__name__)
@@ -86,3 +87,29 @@ def read_tiles(
     )
     blocks = touched_blocks(images, ("0", "level_w"), ("0", "level_h"), _READ_SIZE)
     return map_rows(spread(blocks, *BLOCK_KEY), decode, TILE_SCHEMA, IMAGE_COLUMNS)
+
+
+def scan_paths(manifest: DataFrame) -> DataFrame:
+    """(slide_id, full_path), with the first path of a slide that lies in several folders."""
+    return manifest.groupBy("slide_id").agg(F.min("full_path").alias("full_path"))
+
+
+def read_pictures(patches: DataFrame, scans: DataFrame, opener: Opener = open_scan) -> DataFrame:
+    """Add to each patch its picture, as `side` and `rgb`, so that a fine level never has to be stored whole.
+
+    `scans` has each slide's `full_path`, `patch_level` and `patch_size`. A shape's patches are read in batches of
+    neighbours, which share one opening of the file.
+    """
+    shape = [column for column in patches.columns if column not in ("x", "y")]
+
+    def decode(batch: WorkRow) -> Columns:
+        corners = zip(batch.corners["x"].tolist(), batch.corners["y"].tolist(), strict=True)
+        with closing(opener(batch.full_path)) as opened:
+            regions = (opened.read_region(corner, batch.patch_level, (batch.patch_size,) * 2) for corner in corners)
+            rgb = [np.asarray(region)[..., :3].tobytes() for region in regions]
+        return batch.corners | {"side": np.full(len(rgb), batch.patch_size), "rgb": rgb}
+
+    placed = look_up(patches, scans).selectExpr("*", *(f"{axis} div {_READ_SIZE} AS block_{axis}" for axis in "xy"))
+    batch_key = [*shape, "block_x", "block_y", "full_path", "patch_level", "patch_size"]
+    batches = spread(placed, *batch_key).groupBy(*batch_key).agg(F.expr("collect_set(struct(x, y)) AS corners"))
+    return map_rows(batches, decode, "x int, y int, side int, rgb binary", shape)

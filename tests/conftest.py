@@ -1,7 +1,8 @@
 """One local session, and the data folders that every query is checked on.
 
-`TEST_DATA_DIR` names the folder of generated data sets. `TEST_DATA_SETS` may list, with commas, which of them to
-use; "awkward" stands for the small hostile tables that the tests build themselves.
+`TEST_DATA_DIR` names the folder of generated data sets, on which queries meet their plain SQL and models must learn.
+The brute-force comparisons run on "awkward", small hostile tables that the tests build themselves; to run them on
+generated data too, list it in `TEST_DATA_SETS`, such as "awkward,sf0.01".
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pytest
 from slideloom.runtime import build_session
 from tests.awkward import write_awkward_tables
 
-DATA_SETS = os.environ.get("TEST_DATA_SETS", "awkward,sf0.01").split(",")
+DATA_SETS = os.environ.get("TEST_DATA_SETS", "awkward").split(",")
 
 
 @pytest.fixture(scope="session")

@@ -13,7 +13,7 @@ from slideloom.operators.manifest import locate_slides
 from slideloom.operators.training_logs import final_predictions
 from slideloom.plans.catalogue import complete_work_list, label_cohort, upgrade_work_list, write_manifest
 from slideloom.plans.evaluation import report_folds
-from slideloom.plans.heatmaps import HeatmapSettings, PatchSample, create_heatmaps
+from slideloom.plans.heatmaps import HeatmapInputs, HeatmapSettings, PatchSample, create_heatmaps
 from slideloom.plans.inference import classify_from_pixels, infer_work_list
 from slideloom.plans.tissue import import_annotations
 from slideloom.plans.work_list import WorkOptions, process_work_list
@@ -146,9 +146,10 @@ def test_inference_stores_the_predicted_branch_and_keeps_existing_maps(spark, aw
 
 def test_the_heat_map_job_stores_images_and_samples_once(spark, awkward_dir, tmp_path):
     tiles, contours, checkpoints = read_tables(spark, awkward_dir, "slide_tiles", "tissue_contours", "checkpoints")
-    inputs = tiles, contours, build_encoder(spark, awkward_dir), load_network(checkpoints, "subtype_multi")
+    network = load_network(checkpoints, "subtype_multi")
+    inputs = HeatmapInputs(tiles, contours, build_encoder(spark, awkward_dir), network)
     settings = HeatmapSettings(samples=(PatchSample(), PatchSample("middling", "range", k=2)))
-    create_heatmaps(*inputs, settings, str(tmp_path))
+    create_heatmaps(inputs, settings, str(tmp_path))
     images, coarse = pixels.images(awkward_dir), by_slide(_stored(spark, tmp_path / "coarse_attention").collect())
     np.testing.assert_equal(_stored_images(spark, tmp_path / "originals"), {s: i.pixels for s, i in images.items()})
 
@@ -168,7 +169,7 @@ def test_the_heat_map_job_stores_images_and_samples_once(spark, awkward_dir, tmp
     assert middling and all(45 <= pick.percentile <= 55 for pick in middling)
 
     written = data_files(tmp_path)
-    create_heatmaps(*inputs, settings, str(tmp_path))
+    create_heatmaps(inputs, settings, str(tmp_path))
     assert data_files(tmp_path) == written
     report = VersionedFolder(spark, f"{tmp_path}/results").latest()
     sizes = {line["slide_id"]: int(line["bag_size"]) for line in csv_rows(f"{report}/predictions")}

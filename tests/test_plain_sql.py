@@ -7,11 +7,13 @@ from importlib.resources import files
 import pytest
 
 from slideloom.queries import named_queries
+from tests.conftest import DATA_SETS
 from tests.helpers import assert_rows, run_plain_sql
 
 STATED = sorted(file.name.removesuffix(".sql") for file in (files("slideloom.queries") / "sql").iterdir())
 
 
+@pytest.mark.parametrize("data_dir", sorted({*DATA_SETS, "sf0.01"}), indirect=True)
 @pytest.mark.parametrize("name", [name for name in STATED if name != "shared_views"])
 def test_query_agrees_with_its_sql(spark, data_dir, name):
     columns, rows = run_plain_sql(data_dir, name)

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from slideloom.operators.encoders import NORMALISATIONS, EncoderChoice, build_encoder, encode_pictures
-from slideloom.operators.patching import PatchGrid
+from slideloom.operators.patching import PatchGrid, patch_contours
 from slideloom.plans.catalogue import ingest_scans
-from slideloom.plans.heatmaps import HeatmapSettings, PatchSample
+from slideloom.plans.heatmaps import HeatmapInputs, HeatmapSettings, PatchSample, store_slide_attention
+from slideloom.plans.tissue import store_features, store_scan_features
 from slideloom.plans.work_list import triage_slides
 from slideloom.presets import DEFAULT_PRESET
 from slideloom.runtime import local_table
 from slideloom.settings import load_settings
-from slideloom.sources.tables import read_tables
+from slideloom.sources.checkpoints import load_network
+from slideloom.sources.slide_store import SlideStore
+from slideloom.sources.tables import read_table, read_tables
 from tests.brute_force import pixels
-from tests.helpers import assert_rows
+from tests.helpers import as_tuples, assert_rows
 
 
 class _ArrayScan:
@@ -27,8 +32,9 @@ class _ArrayScan:
         self.level_dimensions = [(32 * w, 32 * h), (w, h), (w // 4, h // 4)]
 
     def read_region(self, corner, level, size):
-        assert level == 1
-        return self.level[corner[1] // 32 :, corner[0] // 32 :][: size[1], : size[0]]
+        zoom = {0: 32, 1: 1}[level]
+        region = self.level[corner[1] // 32 :, corner[0] // 32 :][: size[1] // zoom, : size[0] // zoom]
+        return region.repeat(zoom, axis=0).repeat(zoom, axis=1)
 
     def close(self):
         del self.level
@@ -45,6 +51,25 @@ def test_scans_become_a_data_folder(spark, tmp_path):
     assert_rows(statuses, [("a", "processed"), ("lost", "no_image")])
 
 
+def test_patches_read_from_the_scan_equal_those_cut_from_tiles(spark, awkward_dir, tmp_path):
+    contours, tiles = read_tables(spark, awkward_dir, "tissue_contours", "slide_tiles")
+    np.save(tmp_path / "007.npy", np.pad(pixels.images(awkward_dir)["007"].pixels, ((0, 500), (0, 100), (0, 0))))
+    manifest = local_table(spark, [("007", f"{tmp_path}/007.npy")], "slide_id string, full_path string")
+    described = manifest.selectExpr("slide_id", "8 AS patch_size", "1 AS patch_level")
+    store, encoder = SlideStore(spark, f"{tmp_path}/patches"), build_encoder(spark, awkward_dir)
+    patches = store.update(described, patch_contours, contours.where("slide_id = '007'"))
+    from_scan = store_scan_features(store, manifest, encoder, f"{tmp_path}/from_scan", _ArrayScan)
+    assert_rows(from_scan, as_tuples(store_features(patches, tiles, encoder, f"{tmp_path}/from_tiles")), tolerance=1e-6)
+
+    network = load_network(read_table(spark, awkward_dir, "checkpoints"), "subtype_multi")
+    cutting = HeatmapInputs(tiles, contours.where("slide_id = '007' AND contour_no >= 0"), encoder, network)
+    cut, read = (
+        store_slide_attention(inputs, HeatmapSettings(dense=False), f"{tmp_path}/attention_{n}").coarse
+        for n, inputs in enumerate([cutting, cutting._replace(manifest=manifest, opener=_ArrayScan)])
+    )
+    assert_rows(read, as_tuples(cut))
+
+
 def _channel_mean_model() -> bytes:
     """An ONNX network of a single GlobalAveragePool node, spelt out in protocol buffer fields."""
 
@@ -89,6 +114,11 @@ def test_overrides_win_over_a_settings_file(tmp_path, name, text):
     assert settings.samples == (PatchSample("few", k=2),)
 
 
+def test_the_example_settings_file_is_valid():
+    example = Path(__file__).parents[1] / "examples" / "heatmaps.toml"
+    assert len(load_settings(HeatmapSettings(), str(example)).samples) == 2
+
+
 @pytest.mark.parametrize("override", ["folds=1", "style.colour_map=plaid", "style.alpha=2", "encoder.kind=magic"])
 def test_wrong_settings_are_refused(override):
     with pytest.raises(ValueError):
