@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slideloom.runtime import materialise
 
-_SALTS = 16
+SALTS = 16
 _SALT_TYPES = ("int", "bigint", "string")
 
 
@@ -27,6 +27,12 @@ def sized(lookup: DataFrame) -> DataFrame:
     return lookup if _fits_broadcast(lookup) else materialise(lookup)
 
 
+def with_salt(rows: DataFrame) -> DataFrame:
+    """Add a `salt` below `SALTS`. It depends on the row's ids and numbers only, so a retried task repeats it."""
+    identity = ", ".join(name for name, kind in rows.dtypes if kind in _SALT_TYPES)
+    return rows.selectExpr("*", f"int(pmod(xxhash64({identity}), {SALTS})) AS salt")
+
+
 def look_up(rows: DataFrame, lookup: DataFrame, how: str = "inner", keys: Sequence[str] = ("slide_id",)) -> DataFrame:
     """Join `rows` to a `lookup` that has one row, or a few, per key, without sending a large key to one task.
 
@@ -37,7 +43,5 @@ def look_up(rows: DataFrame, lookup: DataFrame, how: str = "inner", keys: Sequen
     lookup = sized(lookup.select(*keys) if how in ("left_semi", "left_anti") else lookup)
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    identity = ", ".join(name for name, kind in rows.dtypes if kind in _SALT_TYPES)
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64({identity}), {_SALTS})) AS salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-    return salted.join(repeated.hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
+    return with_salt(rows).join(repeated.hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")

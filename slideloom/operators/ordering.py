@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs, random_key
+from slideloom.operators.lookups import SALTS, with_salt
 from slideloom.runtime import local_table, task_count
 
 # Groups of up to this many rows are quicker to sort whole than to slice.
@@ -141,16 +142,18 @@ def _rank_by_window(frame: DataFrame, keys: Sequence[str], value: str, weight: s
 
 
 def _rank_by_slices(frame: DataFrame, keys: Sequence[str], value: str, weight: str, tolerance: float) -> DataFrame:
-    """Rank the distinct values, so that ties cost nothing, and join the result back to the rows."""
-    levels = frame.groupBy(*keys, value).agg(F.expr(f"sum({weight}) AS n_tied"))
+    """Rank the distinct values, so that ties cost nothing, and join them back to the rows, salted against ties."""
+    salted, level = with_salt(frame), [*keys, value, "salts"]
+    levels = salted.groupBy(*keys, value).agg(*exprs("bit_or(shiftleft(1, salt)) AS salts", f"sum({weight}) AS n_tied"))
     if tolerance:
         # Each value is flanked by two weightless marks; the running total is read at those.
         marks = f"stack(3, {value} - {tolerance}D, 0, 0L, double({value}), 1, n_tied, {value} + {tolerance}D, 2, 0L)"
-        marked = levels.selectExpr(*keys, value, f"{marks} AS (mark, side, n_tied)")
+        marked = levels.selectExpr(*level, f"{marks} AS (mark, side, n_tied)")
         totals = running_totals(marked, keys, magnitude_slice("mark"), f"mark, side, {value}", {"n": "n_tied"})
         counts = exprs("min(n) AS n_below", "max(n) - min(n) AS n_equal", "max(n_total) AS n_ranked")
-        ranks = totals.groupBy(*keys, value).agg(*counts)
+        ranks = totals.groupBy(*level).agg(*counts)
     else:
         totals = running_totals(levels, keys, magnitude_slice(value), value, {"n": "n_tied"})
-        ranks = totals.selectExpr(*keys, value, "n - n_tied AS n_below", "n_tied AS n_equal", "n_total AS n_ranked")
-    return frame.join(ranks, [*keys, value], "left")
+        ranks = totals.selectExpr(*level, "n - n_tied AS n_below", "n_tied AS n_equal", "n_total AS n_ranked")
+    by_salt = ranks.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt").where("getbit(salts, salt) = 1")
+    return salted.join(by_salt, [*keys, value, "salt"], "left").drop("salt", "salts")

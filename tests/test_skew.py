@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from slideloom.operators.bags import distinct_patches
 from slideloom.operators.blocks import image_blocks
@@ -48,6 +49,7 @@ def operations(spark):
     return {
         "bags": lambda: distinct_patches(look_up(patches, known)),
         "percentiles": lambda: with_percentiles(look_up(patches, known)),
+        "ties": lambda: with_percentiles(patches.withColumn("score", F.expr("float(patch_id div 80000)"))),
         "shuffle": lambda: shuffle_rows(patches, ["slide_id"], "patch_id", seed=1),
         "roc": lambda: roc_points(patches, ["slide_id"]),
         "blocks": lambda: image_blocks(look_up(tiles, known)),
@@ -57,7 +59,7 @@ def operations(spark):
     }
 
 
-@pytest.mark.parametrize("name", "bags percentiles shuffle roc blocks grid mask pictures".split())
+@pytest.mark.parametrize("name", "bags percentiles ties shuffle roc blocks grid mask pictures".split())
 def test_a_giant_slide_is_spread_over_tasks(spark, operations, name):
     with session_settings(spark, AS_IF_HUGE):
         placed = operations[name]().selectExpr("slide_id", "spark_partition_id() AS task").where("slide_id = 'giant'")
