@@ -78,7 +78,14 @@ DEFAULT_GRID = PatchGrid()
 
 
 class _GridLayer:
-    """The steps of laying one grid over one table of shapes, whose bounds are `min_x`, `min_y`, `max_x`, `max_y`."""
+    """The steps of laying one grid over one table of shapes, whose bounds are `min_x`, `min_y`, `max_x`, `max_y`.
+
+    Attributes:
+        number: the column that numbers a slide's shapes.
+        tests, points: the tissue tests in use, and all their points.
+        size, step: SQL for a patch's full-resolution size and step, by axis.
+        offset: SQL for the distance of each kind of test point from the patch's corner.
+    """
 
     def __init__(self, shapes: DataFrame, number: str, grid: PatchGrid, tests: Sequence[str] | None = None) -> None:
         self.number = number
@@ -149,15 +156,22 @@ class _GridLayer:
         )
 
     def _first_column(self, dx: str) -> str:
+        """SQL for the first grid column whose point at offset `dx` is not left of the row's span."""
         return f"greatest(ceil((first_x - grid_x - {dx}) / {self.step['x']}), 0)"
 
     def _last_column(self, dx: str) -> str:
+        """SQL for the last grid column whose point at offset `dx` is not right of the row's span."""
         return f"least(floor((last_x - grid_x - {dx}) / {self.step['x']}), n_x - 1)"
 
 
 def _with_bounds(contours: DataFrame) -> DataFrame:
-    bounds = (f"array_{end}(ring.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy")
-    return contours.selectExpr("*", *bounds)
+    return contours.selectExpr(
+        "*",
+        "array_min(ring.x) AS min_x",
+        "array_min(ring.y) AS min_y",
+        "array_max(ring.x) AS max_x",
+        "array_max(ring.y) AS max_y",
+    )
 
 
 def _accept_contours(layer: _GridLayer, anchored: DataFrame) -> DataFrame:
@@ -216,9 +230,9 @@ def apply_slide_settings(contours: DataFrame, settings: DataFrame, pyramids: Dat
 
 def level_scales(pyramids: DataFrame, level: int) -> DataFrame:
     """(slide_id, scale_x, scale_y) for patching at a pyramid level; each level a slide lacks halves its last one."""
-    there = f"least({level}, size(levels) - 1)"
-    scales = (
-        f"shiftleft(levels[0].{side} div levels[{there}].{side}, {level} - {there}) AS scale_{axis}"
-        for axis, side in ("xw", "yh")
-    )
-    return pyramids.selectExpr("slide_id", *scales)
+    nearest = f"least({level}, size(levels) - 1)"
+
+    def scale(side: str) -> str:
+        return f"shiftleft(levels[0].{side} div levels[{nearest}].{side}, {level} - {nearest})"
+
+    return pyramids.selectExpr("slide_id", f"{scale('w')} AS scale_x", f"{scale('h')} AS scale_y")

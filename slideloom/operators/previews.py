@@ -64,8 +64,9 @@ def _apply_ink(block: WorkRow) -> Columns:
 def _number_strokes(contours: DataFrame, images: DataFrame) -> DataFrame:
     """A stroke without length at each outline's centre of area or, if it has no area, the centre of its box."""
     placed = look_up(measure_contours(look_up(contours, images, "left_semi")), images)
-    centres = {a: f"floor(coalesce(centroid_{a}, {a} + {side} / 2) / downsample)" for a, side in ("xw", "yh")}
-    ends = (f"{centre} AS {axis}{end}" for axis, centre in centres.items() for end in "12")
+    x = "floor(coalesce(centroid_x, x + w / 2) / downsample)"
+    y = "floor(coalesce(centroid_y, y + h / 2) / downsample)"
+    ends = f"{x} AS x1", f"{y} AS y1", f"{x} AS x2", f"{y} AS y2"
     return placed.selectExpr(*images.columns, f"{_PEN['number']} AS pen", "contour_no AS number", *ends)
 
 

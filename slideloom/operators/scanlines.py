@@ -58,6 +58,7 @@ def meet_lines(edges: DataFrame) -> DataFrame:
     def crossing(rise: str) -> str:
         return f"x1 + {rise} * (x2 - x1) div (y2 - y1) + sign({rise} * (x2 - x1) % (y2 - y1)) / 2"
 
+    # Only an edge that spans over half the range of coordinates can overflow 64 bits; it takes the decimal route.
     return edges.selectExpr(
         *_other_columns(edges, "x1", "y1", "x2", "y2"),
         f"""CASE WHEN y1 = y2 THEN least(x1, x2) WHEN y = y2 THEN x2

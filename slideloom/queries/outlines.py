@@ -69,7 +69,7 @@ def patch_at_coarser_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-resolution corners and sizes of patches taken at pyramid level 1, or at half size without such a level."""
     slides, contours = read_tables(spark, data_dir, "slides", "tissue_contours")
     patches = patching.patch_contours(look_up(contours, patching.level_scales(slide_pyramids(slides), 1)))
-    sizes = (f"int({patching.PATCH_SIZE} * scale_{axis}) AS patch_{side}" for axis, side in ("xw", "yh"))
+    sizes = f"int({patching.PATCH_SIZE} * scale_x) AS patch_w", f"int({patching.PATCH_SIZE} * scale_y) AS patch_h"
     return patches.selectExpr("slide_id", "contour_no", "x", "y", *sizes)
 
 

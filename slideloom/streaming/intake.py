@@ -22,7 +22,8 @@ def start_intake(
     encoded = materialise(features.selectExpr("slide_id", "'already_exist' AS status").distinct())
     arrivals = first_arrivals(identify_slides(listings, root), "slide_id")
     queued = arrivals.join(encoded, "slide_id", "left").fillna({"status": "tbp"})
-    return start(queued.writeStream.format("parquet").option("path", f"{output}/queue"), output, interval)
+    writer = queued.writeStream.format("parquet").option("path", f"{output}/queue")
+    return start(listings.sparkSession, writer, output, interval)
 
 
 def read_queue(spark: SparkSession, output: str) -> DataFrame:

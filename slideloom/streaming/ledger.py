@@ -20,8 +20,8 @@ def start_ledger(entries: DataFrame, output: str, interval: str | None = None) -
     entry = "struct(entry_id, coalesce(process, 1) AS process, coalesce(status, 'tbp') AS status)"
     named = with_slide_id(entries.where("slide_name IS NOT NULL"))
     newest = named.groupBy("slide_id").agg(F.expr(f"max({entry}) AS entry")).select("slide_id", "entry.*")
-    sink = _table(entries.sparkSession, output).upsert
-    return start(newest.writeStream.outputMode("update").foreachBatch(sink), output, interval)
+    writer = newest.writeStream.outputMode("update").foreachBatch(_table(entries.sparkSession, output).upsert)
+    return start(entries.sparkSession, writer, output, interval)
 
 
 def read_ledger(spark: SparkSession, output: str) -> DataFrame:

@@ -24,8 +24,8 @@ def start_monitor(outputs: DataFrame, output: str, interval: str | None = None)
     judged = first_arrivals(usable.select("output_id", *_KEYS, argmax("probs").alias("y_hat")), "output_id")
     counts = judged.groupBy(*_KEYS).agg(*exprs("count(*) AS n_bags", "count_if(y_hat = y) AS n_correct"))
     rated = counts.selectExpr("*", "n_correct / n_bags AS accuracy")
-    sink = _table(outputs.sparkSession, output).upsert
-    return start(rated.writeStream.outputMode("update").foreachBatch(sink), output, interval)
+    writer = rated.writeStream.outputMode("update").foreachBatch(_table(outputs.sparkSession, output).upsert)
+    return start(outputs.sparkSession, writer, output, interval)
 
 
 def read_monitor(spark: SparkSession, output: str) -> DataFrame:

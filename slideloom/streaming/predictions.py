@@ -49,7 +49,7 @@ def start_predictions(
     usable = usable_patches(features, network.feature_dim).select("patch_id", "slide_id", "features")
     scored = first_arrivals(score_patches(usable, network, ("attention", "logits")), "patch_id")
     writer = scored.writeStream.foreachBatch(lambda patches, batch_id: _absorb(patches, batch_id, output))
-    return start(writer, output, interval)
+    return start(features.sparkSession, writer, output, interval)
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:

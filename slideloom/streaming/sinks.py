@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slideloom.operators.ordering import first_rows
-from slideloom.runtime import local_table
+from slideloom.runtime import is_local, local_table
 from slideloom.sources.versions import Version, VersionedFolder
 
 _CHANGES, _WHOLE = "changes", "whole"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class UpsertTable:
@@ -74,10 +76,15 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
-def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a query that saves its progress below `output`, and goes on from there when restarted.
 
     It runs every `interval`, such as "1 minute"; without one it ends when all that has arrived is processed.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
+    with ExitStack() as restore:
+        # State is kept per shuffle partition and never coalesced; the default of 200 is far too many for one machine.
+        if is_local(spark) and not spark.conf.get(_PARTITIONS, None):
+            spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+            restore.callback(spark.conf.unset, _PARTITIONS)
+        return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
