@@ -216,7 +216,7 @@ def create_heatmaps(inputs: HeatmapInputs, settings: HeatmapSettings, output: st
     attention, canvas, images = side_by_side(
         spark,
         lambda: store_slide_attention(inputs, settings, output),
-        lambda: materialise(heat_canvas(inputs.tiles, inputs.contours, style)),
+        lambda: materialise(heat_canvas(inputs.tiles, inputs.contours, style), large_rows=True),
         lambda: materialise(slide_images(inputs.tiles)),
     )
     coarse, dense = materialise(with_percentiles(attention.coarse)), attention.dense

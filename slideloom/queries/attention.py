@@ -122,7 +122,7 @@ def render_saved_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     style, images = HeatmapStyle(), slide_images(tiles)
     canvas, ranked = side_by_side(
         spark,
-        lambda: materialise(heat_canvas(tiles, contours, style)),
+        lambda: materialise(heat_canvas(tiles, contours, style), large_rows=True),
         lambda: materialise(scores.with_percentiles(_saved_scores(spark, data_dir, "coarse"))),
     )
     store_heatmaps(canvas, ranked, images, style, scratch_folder(spark, "heatmaps"))

@@ -98,7 +98,7 @@ def extract_patch_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stitch_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pixels that the patches cover when pasted back together. The whole canvases are saved as tiles."""
-    blocks = materialise(stitching_blocks(*_patches_and_tiles(spark, data_dir)))
+    blocks = materialise(stitching_blocks(*_patches_and_tiles(spark, data_dir)), large_rows=True)
     stitched_images(blocks).write.parquet(scratch_folder(spark, "stitches"))
     return stitched_pixels(blocks)
 

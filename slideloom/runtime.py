@@ -21,6 +21,14 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Parquet is written and read thousands of rows at a time, which is too many where one row takes megabytes.
+LARGE_ROWS = {
+    "parquet.block.size": 32 << 20,
+    "parquet.block.row.count.limit": 128,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
@@ -48,18 +56,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_and_read(frame: DataFrame, path: str) -> DataFrame:
+def write_and_read(frame: DataFrame, path: str, options: Mapping[str, int] | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
-    frame.write.parquet(path)
+    frame.write.options(**(options or {})).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialise(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once, into the shared folder.
+def materialise(frame: DataFrame, large_rows: bool = False) -> DataFrame:
+    """Compute `frame` once, into the shared folder. Say `large_rows` if a row can hold a whole image block.
 
     The result outlives any executor, and Spark sees its true size when it decides whether to broadcast it.
     """
-    return write_and_read(frame, scratch_folder(frame.sparkSession, "table"))
+    return write_and_read(frame, scratch_folder(frame.sparkSession, "table"), LARGE_ROWS if large_rows else None)
 
 
 def task_count(spark: SparkSession) -> int:
