@@ -19,12 +19,12 @@ from slideloom.operators.encoders import (
 )
 from slideloom.operators.patching import PATCH_SIZE
 from slideloom.operators.splits import task_listing
-from slideloom.plans.training import StudyResults
 from slideloom.presets import PRESETS
 from slideloom.sources.csv_files import read_dataset, read_process_list
 from slideloom.sources.feature_store import FeatureStore
 from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.split_files import read_wide_splits
+from slideloom.sources.studies import StudyResults
 from slideloom.sources.tables import read_table
 from slideloom.tasks import TASKS, Task
 
@@ -92,7 +92,7 @@ SKIP = switch("--skip", "skip slides that the output holds already")
 PRESET = option("--preset", f"a preset file, or one of {', '.join(PRESETS)}", default="small_specimen")
 SLIDES = option("--slides", "data set list as CSV, instead of the table `slides`")
 WORK_LIST = option("--work-list", "work list or saved ledger as CSV, instead of the table `process_list`")
-SPLIT_FILES = option("--splits", "wide split files, instead of the table `split_files`")
+SPLIT_FILES = option("--splits", "folder of wide split files (of one percent), instead of the table `split_files`")
 CHECKPOINTS = option("--checkpoints", "output of `train` or `continue-training`, instead of the table `checkpoints`")
 FEATURES = option("--features", "output of `features` or `publish`, instead of the table `patch_features`")
 SCANS = option("--manifest", "read patches from this manifest's scan files, instead of from `slide_tiles`")

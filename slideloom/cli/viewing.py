@@ -25,6 +25,7 @@ from slideloom.streaming.intake import start_intake
 from slideloom.streaming.ledger import start_ledger
 from slideloom.streaming.monitor import start_monitor
 from slideloom.streaming.predictions import start_predictions
+from slideloom.tasks import TASKS
 
 _USE_ROI = option("--use-roi", "keep to the work list's regions of interest", action="store_true")
 _STREAM = (opt.DATA, opt.OUTPUT, option("--interval", "keep running, say every '1 minute' (default: drain and end)"))
@@ -40,7 +41,7 @@ def heatmaps(spark: SparkSession, args: Namespace) -> None:
     settings = load_settings(HeatmapSettings(), args.settings, args.overrides)
     tiles, contours = read_tables(spark, args.data, "slide_tiles", "tissue_contours")
     encoder = build_encoder(spark, args.data, settings.encoder)
-    network = load_network(opt.checkpoints_of(spark, args), settings.model, settings.fold)
+    network = load_network(opt.checkpoints_of(spark, args), settings.model, settings.fold, TASKS[settings.task])
     manifest = read_manifest(spark, args.manifest) if args.manifest else None
     inputs = HeatmapInputs(tiles, contours, encoder, network, _rois(spark, args), manifest)
     create_heatmaps(inputs, settings, args.output)

@@ -13,9 +13,11 @@ from slideloom.functions.basics import exprs
 from slideloom.kernels.filters import close_gaps, median_exceeds, median_filter, saturation
 from slideloom.operators.arrow_rows import Columns, WorkRow, map_rows
 from slideloom.operators.blocks import BLOCK, Box, block_box, image_blocks, read_pixels
+from slideloom.operators.lookups import look_up
 from slideloom.operators.masks import join_runs
 from slideloom.operators.ordering import over, running
 from slideloom.presets import DEFAULT_PRESET, Preset
+from slideloom.runtime import materialise
 
 
 def _with_settings(tiles: DataFrame, preset: Preset, *names: str) -> DataFrame:
@@ -83,7 +85,10 @@ def find_otsu_thresholds(tiles: DataFrame, preset: Preset = DEFAULT_PRESET, bloc
 
 
 def masking_blocks(tiles: DataFrame, preset: Preset, block_size: int) -> DataFrame:
-    """Blocks with enough margin for `tissue_mask`."""
+    """Blocks with their slide's threshold and enough margin for `tissue_mask`."""
+    if preset.use_otsu and "sthresh" not in tiles.columns:
+        found = find_otsu_thresholds(tiles, preset, block_size).selectExpr("slide_id", "threshold AS sthresh")
+        tiles = look_up(tiles, materialise(found))
     settled = _with_settings(tiles, preset, "mthresh", "sthresh", "close_size")
     margined = settled.selectExpr("*", "1L + mthresh div 2 + greatest(close_size, 0) AS margin")
     return image_blocks(margined, "margin", block_size)

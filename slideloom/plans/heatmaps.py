@@ -210,8 +210,6 @@ def create_heatmaps(inputs: HeatmapInputs, settings: HeatmapSettings, output: st
     Returns the blocks of the finest heat map, from which `heatmap_pixels` gives the figures behind each pixel.
     """
     spark, classes = inputs.tiles.sparkSession, TASKS[settings.task].classes
-    if inputs.network.form.n_classes != len(classes):
-        raise ValueError(f"{settings.model} does not have the {len(classes)} classes of task {settings.task}")
     style = replace(settings.style, patch_size=settings.patch_size, overlap=settings.overlap)
     attention, canvas, images = side_by_side(
         spark,

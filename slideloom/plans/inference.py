@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from slideloom.functions.basics import exprs
@@ -17,7 +19,7 @@ from slideloom.operators.inference import (
 )
 from slideloom.operators.ledger import waiting_entries
 from slideloom.operators.lookups import look_up
-from slideloom.operators.patching import DEFAULT_GRID, patch_regions
+from slideloom.operators.patching import PATCH_SIZE, PatchGrid, patch_regions
 from slideloom.plans.tissue import store_features, store_segmentation
 from slideloom.presets import DEFAULT_PRESET, Preset
 from slideloom.runtime import materialise, side_by_side
@@ -48,7 +50,9 @@ def infer_work_list(
     spark = features.sparkSession
     names = {str(y): name for y, name in enumerate(task.classes)}
     named = waiting_entries(entries).select("slide_id", "label").replace(names, subset="label").fillna("Unspecified")
-    network, labels = side_by_side(spark, lambda: load_network(checkpoints, model, fold), lambda: materialise(named))
+    network, labels = side_by_side(
+        spark, lambda: load_network(checkpoints, model, fold, task), lambda: materialise(named)
+    )
     wanted = look_up(features, labels, "left_semi")
     predictions = materialise(labels.join(predict_deliveries(wanted, {fold: network}), "slide_id"))
     ranked = with_ranked_classes(predictions, task.classes)
@@ -75,8 +79,12 @@ def classify_from_pixels(
     """
     spark, images = tiles.sparkSession, slide_images(tiles)
     regions, borders = store_segmentation(tiles, f"{output}/regions", preset)
-    described = images.selectExpr("slide_id", f"{DEFAULT_GRID.size} AS patch_size", "0 AS patch_level")
-    patches = SlideStore(spark, f"{output}/patches").update(described, patch_regions, regions, borders)
+    described = images.selectExpr("slide_id", f"{PATCH_SIZE} AS patch_size", "0 AS patch_level")
+    shapes, lay_grid = regions, partial(patch_regions, grid=PatchGrid(test=preset.contour_fn))
+    if not preset.use_padding:
+        limits = images.selectExpr("slide_id", "level_w * downsample AS limit_w", "level_h * downsample AS limit_h")
+        shapes = look_up(regions, limits)
+    patches = SlideStore(spark, f"{output}/patches").update(described, lay_grid, shapes, borders)
     features = store_features(patches, tiles, encoder, f"{output}/features")
     predictions = SlideStore(spark, f"{output}/predictions").update(
         images, lambda todo: predict_bags(todo, {0: network}).select("slide_id", "logits", "probs", "y_hat"), features

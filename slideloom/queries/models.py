@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from slideloom.operators.training import TrainingSettings
 from slideloom.plans.evaluation import Evaluation, evaluate
 from slideloom.plans.inference import classify_from_pixels, infer_work_list, store_attention
 from slideloom.plans.training import RECIPES, Study, continue_training, parameter_grid, run_study
-from slideloom.runtime import local_table, scratch_folder
+from slideloom.runtime import local_table, scratch_folder, side_by_side
 from slideloom.sources.checkpoints import load_network, load_networks
 from slideloom.sources.feature_store import FeatureStore
 from slideloom.sources.tables import FEATURE_WIDTH, read_table, read_tables
@@ -56,7 +58,8 @@ def embed_slides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predict_all(spark: SparkSession, data_dir: str, models: tuple[str, ...], folds: list[int] | None) -> DataFrame:
     features, checkpoints = read_tables(spark, data_dir, "patch_features", "checkpoints")
-    saved = [(model, *pair) for model in models for pair in load_networks(checkpoints, model, folds).items()]
+    loaded = side_by_side(spark, *(partial(load_networks, checkpoints, model, folds) for model in models))
+    saved = [(model, *pair) for model, by_fold in zip(models, loaded, strict=True) for pair in by_fold.items()]
     names, fold_nos, networks = zip(*saved, strict=True)
     identity = {"model": F.get(F.lit(list(names)), "model_no"), "fold": F.get(F.lit(list(fold_nos)), "model_no")}
     return predict_deliveries(features, dict(enumerate(networks))).withColumns(identity)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from slideloom.kernels.network import Form, Network, Tensors
 from slideloom.runtime import local_table
 from slideloom.sources.tables import SCHEMAS
+from slideloom.tasks import Task
 
 # Weights are sent to every executor, so only this many are loaded, or trained, at a time.
 MAX_WEIGHTS = 32_000_000
@@ -54,14 +55,18 @@ def _apparent_form(tensors: Tensors) -> Form:
     return Form(pooling, _size(tensors, "cls.weight"), multi_branch=_size(tensors, "att_c.weight") > 1)
 
 
-def load_networks(checkpoints: DataFrame, model: str, folds: Sequence[int] | None = None) -> dict[int, Network]:
-    """A model's networks by fold. A missing or misshapen tensor is an error.
+def load_networks(
+    checkpoints: DataFrame, model: str, folds: Sequence[int] | None = None, task: Task | None = None
+) -> dict[int, Network]:
+    """A model's networks by fold. A missing or misshapen tensor is an error, and so is not suiting the `task`.
 
     A model that is not in `MODEL_FORMS` has the form that its layers suggest.
     """
     networks = {}
     for fold, tensors in load_tensors(checkpoints, model, folds).items():
         form = MODEL_FORMS.get(model) or _apparent_form(tensors)
+        if task and form.n_classes != len(task.classes):
+            raise ValueError(f"{model} does not have the {len(task.classes)} classes of task {task.name}")
         widths = _size(tensors, "fc.weight", -1), _size(tensors, "fc.weight"), _size(tensors, "att_a.weight")
         shapes = form.shapes(*widths)
         if missing := sorted(set(shapes) - set(tensors)):
@@ -73,9 +78,9 @@ def load_networks(checkpoints: DataFrame, model: str, folds: Sequence[int] | Non
     return networks
 
 
-def load_network(checkpoints: DataFrame, model: str, fold: int = 0) -> Network:
+def load_network(checkpoints: DataFrame, model: str, fold: int = 0, task: Task | None = None) -> Network:
     """One fold's network."""
-    return load_networks(checkpoints, model, [fold])[fold]
+    return load_networks(checkpoints, model, [fold], task)[fold]
 
 
 def checkpoint_table(spark: SparkSession, networks: Mapping[tuple[str, int], Network]) -> DataFrame:

@@ -17,14 +17,14 @@ from slideloom.plans.heatmaps import HeatmapInputs, HeatmapSettings, PatchSample
 from slideloom.plans.inference import classify_from_pixels, infer_work_list
 from slideloom.plans.tissue import import_annotations
 from slideloom.plans.work_list import WorkOptions, process_work_list
-from slideloom.presets import PRESETS
+from slideloom.presets import PRESETS, Preset
 from slideloom.sources.checkpoints import load_network
 from slideloom.sources.csv_files import read_manifest, read_process_list
 from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.tables import read_table, read_tables
 from slideloom.sources.versions import VersionedFolder
 from slideloom.tasks import SUBTYPE, TUMOR
-from tests.brute_force import networks, pixels
+from tests.brute_force import networks, pixels, work_list
 from tests.helpers import as_tuples, assert_rows, by_slide, csv_rows, data_files
 
 
@@ -123,10 +123,17 @@ def test_a_work_list_done_in_pieces_equals_an_unbroken_run(spark, awkward_dir, t
     assert all((float(line["seg_secs"]) > 0) == (line["status"] == "processed") for line in csv_rows(saved))
 
 
-def test_classifying_again_writes_nothing(spark, awkward_dir, tmp_path):
+def test_classifying_follows_its_preset_and_a_rerun_writes_nothing(spark, awkward_dir, tmp_path):
     tiles, checkpoints = read_tables(spark, awkward_dir, "slide_tiles", "checkpoints")
-    job = tiles, build_encoder(spark, awkward_dir), load_network(checkpoints, "tumor_gated"), str(tmp_path)
+    preset = Preset(use_otsu=True, contour_fn="center", use_padding=False, exclude_ids="1")
+    job = tiles, build_encoder(spark, awkward_dir), load_network(checkpoints, "tumor_gated"), str(tmp_path), preset
     first, written = as_tuples(classify_from_pixels(*job)), data_files(tmp_path)
+    for slide, n_regions, n_patches, *_ in first:
+        image = pixels.images(awkward_dir)[slide]
+        found = pixels.regions(pixels.components(pixels.tissue_mask(image.pixels, use_otsu=True)), image.d)
+        kept, size = found[:1] + found[2:], np.multiply(image.pixels.shape[1::-1], image.d)
+        corners = [corner for region in kept for corner in pixels.region_corners(region, image.d, "center")]
+        assert (n_regions, n_patches) == (len(kept), sum(work_list.fits(corner, size) for corner in corners))
     assert_rows(classify_from_pixels(*job), first)
     assert data_files(tmp_path) == written
 

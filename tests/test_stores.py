@@ -11,6 +11,7 @@ from slideloom.sources.checkpoints import checkpoint_table, load_network, load_n
 from slideloom.sources.feature_store import FeatureStore
 from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.tables import read_table, read_tables
+from slideloom.tasks import SUBTYPE
 from tests.brute_force import networks
 from tests.helpers import as_tuples, assert_rows, data_files, table_rows
 
@@ -121,6 +122,8 @@ def test_broken_checkpoints_are_refused(spark, awkward_dir, monkeypatch):
     for message, broken in faults.items():
         with pytest.raises(ValueError, match=message):
             load_network(broken, "tumor_gated")
+    with pytest.raises(ValueError, match="3 classes of task subtype"):
+        load_network(saved, "tumor_gated", task=SUBTYPE)
     monkeypatch.setattr("slideloom.sources.checkpoints.MAX_WEIGHTS", 1000)
     with pytest.raises(ValueError, match="fewer folds"):
         load_networks(saved, "tumor_gated")
