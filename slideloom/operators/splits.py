@@ -134,7 +134,8 @@ def count_by_class(members: DataFrame, folds: Sequence[str], tasks: Sequence[Tas
     keys = list(dict.fromkeys(["task", *folds]))
     counts = members.groupBy(*keys, "y").agg(*exprs(*_COUNTS)).withColumnRenamed("y", "member_y")
     totals = exprs(*(f"sum(if(member_y = y, n_{split}, 0)) AS n_{split}" for split in SPLITS))
-    return counts.join(task_classes(members.sparkSession, tasks), "task").groupBy(*folds, "label").agg(*totals)
+    classes = F.coalesce(*(F.when(F.col("task") == task.name, F.lit(list(task.classes))) for task in tasks))
+    return counts.select("*", F.posexplode(classes).alias("y", "label")).groupBy(*folds, "label").agg(*totals)
 
 
 def describe_splits(split_files: DataFrame, slides: DataFrame, tasks: Sequence[Task]) -> DataFrame:

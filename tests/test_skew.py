@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,9 +16,11 @@ from slideloom.operators.ordering import shuffle_rows
 from slideloom.operators.patching import patch_contours
 from slideloom.operators.pictures import cut_pictures
 from slideloom.operators.scores import with_percentiles
+from slideloom.operators.splits import count_by_class
 from slideloom.queries import named_queries
 from slideloom.runtime import local_table
 from slideloom.sources.tables import SCHEMAS
+from slideloom.tasks import TUMOR
 from tests.helpers import as_tuples, assert_rows, session_settings
 
 AS_IF_HUGE = {
@@ -67,6 +71,12 @@ def test_a_giant_slide_is_spread_over_tasks(spark, operations, name):
     assert max(loads) < 0.4 * sum(loads)
 
 
+def test_counting_by_class_for_a_single_task_needs_no_join(spark, capsys):
+    members = spark.range(9).selectExpr("'tumor' AS task", "0 AS fold", "'val' AS split", "int(id % 2) AS y")
+    count_by_class(members, ["fold"], [TUMOR]).explain()
+    assert not re.search("Join|Cartesian", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
     rows = spark.range(200).selectExpr("nullif(string(id % 5), '4') AS slide_id", "id % 70 AS n")
