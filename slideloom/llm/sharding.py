@@ -37,18 +37,16 @@ def assign_shards(docs: DataFrame, n_shards: int, size: Column | None = None, or
     """
     if not 0 < n_shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must be between 1 and {MAX_SHARDS}")
-    rows = docs.select(
-        passengers(docs, ["size", "shard", "slot"]),
-        column(order_by).alias("key"),
-        F.greatest((text_bytes() if size is None else size).cast("long"), F.lit(0)).alias("size"),
-        content_hash(docs).alias("content"),
-    )
+    size = F.greatest((text_bytes() if size is None else size).cast("long"), F.lit(0)).alias("size")
+    # Size and content are part of the key, so a value of `order_by` that many rows share is cut into ranges too.
+    key = F.struct(column(order_by).alias("value"), size, content_hash(docs).alias("content")).alias("key")
+    rows = docs.select(passengers(docs, ["size", "shard", "slot"]), key, size)
     sizes = materialise(rows.select("key", "size"))
     range_no = _range_number(sizes)
     rows, sizes = rows.withColumn("range_no", range_no), sizes.withColumn("range_no", range_no)
     offsets = F.broadcast(materialise(_range_offsets(sizes)))
     starts = _place(sizes, offsets, n_shards).groupBy("shard").agg(F.min("row_no").alias("first_row_no"))
-    placed = _place(rows, offsets, n_shards, "content").join(F.broadcast(starts), "shard")
+    placed = _place(rows, offsets, n_shards).join(F.broadcast(starts), "shard")
     return placed.select("row.*", "size", "shard", F.expr("row_no - first_row_no AS slot"))
 
 
@@ -87,9 +85,9 @@ def _range_offsets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def _place(rows: DataFrame, offsets: DataFrame, n_shards: int, *tie_breaks: str) -> DataFrame:
-    """Add the global `row_no` and the `shard`. Rows that tie on key and size can swap without moving any other."""
-    in_range = Window.partitionBy("range_no").orderBy("key", "size", *tie_breaks)
+def _place(rows: DataFrame, offsets: DataFrame, n_shards: int) -> DataFrame:
+    """Add the global `row_no` and the `shard`. Rows with equal keys can swap without moving any other."""
+    in_range = Window.partitionBy("range_no").orderBy("key")
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = rows.join(offsets, "range_no").withColumns(
         {

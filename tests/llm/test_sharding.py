@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import functions as F
 
 from slideloom.llm.sharding import assign_shards, text_bytes, write_shards
 from slideloom.runtime import local_table
-from tests.helpers import grouped
+from tests.helpers import grouped, session_settings
 from tests.llm.samples import documents, in_order, odd_rows
 
 
@@ -44,6 +45,14 @@ def test_written_shards_hold_every_row_once(spark, tmp_path):
     assert in_order(spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text").collect()) == in_order(rows)
 
 
+def test_a_value_that_most_rows_share_is_spread_over_tasks(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 10 = 0, string(id), 'hot') AS source")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = assign_shards(docs, 8, F.lit(1), "source").selectExpr("shard", "spark_partition_id()").collect()
+    assert Counter(shard for shard, _ in placed) == dict.fromkeys(range(8), 2500)
+    assert max(Counter(task for _, task in placed).values()) < 10_000
+
+
 def test_nothing_to_balance(spark):
     assert assign_shards(documents(spark, []), 4).collect() == []
     placed = assign_shards(documents(spark, [(None, None), (None, "")]), 4).select("size", "shard", "slot")
