@@ -49,8 +49,9 @@ def map_slices(
         for batch in batches:
             for rows in byte_slices(batch, sized_by, max_bytes):
                 columns = kernel(rows)
-                kept = {name: rows[name].take(columns["origin"]) if "origin" in columns else rows[name] for name in keep}
-                yield pa.record_batch(kept | {field.name: pa.array(columns[field.name], field.type) for field in fields})
+                kept = rows.select(keep).take(columns["origin"]) if "origin" in columns else rows.select(keep)
+                arrays = [pa.array(columns[field.name], field.type) for field in fields]
+                yield pa.record_batch(kept.columns + arrays, keep + fields.names)
 
     return frame.mapInArrow(run, StructType([frame.schema[name] for name in keep] + made.fields))
 

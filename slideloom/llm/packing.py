@@ -61,7 +61,8 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int = 2048, end_
 
     texts = docs.select("doc_id", whole_text())
     cuts = map_slices(texts, cut, "start long, ids binary", keep=["doc_id"], max_bytes=ENCODING_BYTES)
-    return cuts.selectExpr("doc_id", f"int(start div {capacity}) AS piece", "start", "length(ids) div 4 AS length", "ids")
+    piece = f"int(start div {capacity}) AS piece"
+    return cuts.selectExpr("doc_id", piece, "start", "length(ids) div 4 AS length", "ids")
 
 
 def pack_pieces(pieces: DataFrame, settings: Packing = Packing()) -> DataFrame:

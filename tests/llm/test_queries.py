@@ -25,8 +25,8 @@ def stated_rows(data_dir, name):
 
 
 def write_corpus(spark, folder, rows, labels):
-    docs = local_table(spark, rows, "doc_id long, text string, source string").selectExpr("*", "1 AS slot", "2 AS score")
-    docs.write.parquet(f"{folder}/documents.parquet")
+    docs = local_table(spark, rows, "doc_id long, text string, source string")
+    docs.selectExpr("*", "1 AS slot", "2 AS score").write.parquet(f"{folder}/documents.parquet")
     local_table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return queries.corpus_table(spark, str(folder), "documents")
 
@@ -66,7 +66,7 @@ def test_native_queries_run_no_python(spark, generated_dir, query, capsys):
 def test_each_stage_takes_effect(spark, tmp_path):
     clean = [(100 + n, prose(60, 1000 + n), "web" if n % 5 else "books") for n in range(250)]
     toxic = [(400 + n, with_words(prose(60, 2000 + n), INSULTS, n), "web") for n in range(50)]
-    copies = [(500 + n, text.upper() if text.isascii() else f" {text}", "web") for n, (_, text, _) in enumerate(clean[:9])]
+    copies = [(500 + n, text.replace("a", "A"), "web") for n, (_, text, _) in enumerate(clean[:9])]
     odd = [(*row, None) for row in odd_rows()]
     labels = [(row[0], 0) for row in clean[:200]] + [(row[0], 1) for row in toxic[:40]]
     docs = write_corpus(spark, tmp_path, clean + toxic + copies + odd, labels)

@@ -30,7 +30,8 @@ def numbered(vectors):
 
 def brute_force(queries, rows, cost, k):
     for query_id, query in queries:
-        others = [(cost(query, other), vec_id) for vec_id, other in rows if vec_id != query_id and len(other) == len(query)]
+        alike = ((vec_id, other) for vec_id, other in rows if len(other) == len(query))
+        others = [(cost(query, other), vec_id) for vec_id, other in alike if vec_id != query_id]
         yield from ((query_id, rank, vec_id, value) for rank, (value, vec_id) in enumerate(sorted(others)[:k], start=1))
 
 
@@ -75,14 +76,16 @@ def test_the_tree_prunes_but_misses_no_leaf():
 @pytest.mark.parametrize("spread", [0.0, 8.0])
 def test_recall_on_uniform_and_clustered_vectors(spark, spread):
     random = np.random.default_rng(2)
-    rows = numbered(spread * random.normal(size=(30, 32))[random.integers(30, size=2000)] + random.normal(size=(2000, 32)))
+    centres = spread * random.normal(size=(30, 32))
+    rows = numbered(random.choice(centres, 2000) + random.normal(size=(2000, 32)))
     vectors = table(spark, rows)
     index = build_index(vectors, Indexing(cell_rows=300, leaf_rows=16))
     found = nearest_neighbours(vectors.where("vec_id % 40 = 0"), index).collect()
     true = {(query_id, vec_id) for query_id, _, vec_id, _ in brute_force(rows[::40], rows, math.dist, 10)}
     assert index.rows.count() == 2000
     assert len(true & {(hit.query_id, hit.vec_id) for hit in found}) >= 0.95 * len(true)
-    assert all(hit.score == pytest.approx(math.dist(rows[hit.query_id][1], rows[hit.vec_id][1]), 1e-12) for hit in found)
+    distances = [math.dist(rows[hit.query_id][1], rows[hit.vec_id][1]) for hit in found]
+    assert [hit.score for hit in found] == pytest.approx(distances, 1e-12)
     for hits in grouped(found, lambda hit: hit.query_id).values():
         assert [hit.rank for hit in sorted(hits, key=lambda hit: (hit.score, hit.vec_id))] == list(range(1, 11))
 

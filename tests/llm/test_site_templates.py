@@ -64,7 +64,8 @@ def test_unmarked_templates_are_found_per_host(spark, templates):
         return f"<div class=x{n}>Daily Example</div><div>{story}</div><div><p>Printed on paper.</p></div>"
 
     rows = [(n, f"https://{'News' if n % 3 else 'me@news'}.example:80/{n}", page(n)) for n in range(12)]
-    expected = [(n, f"Story {n} What happened on day {n}." + " A line that many stories quote." * (n % 2)) for n in range(12)]
+    quoted = " A line that many stories quote."
+    expected = [(n, f"Story {n} What happened on day {n}.{quoted * (n % 2)}") for n in range(12)]
     whole = "Daily Example Story 0 What happened on day 0. Tell a friend Printed on paper."
     rows += [rows[0], (20, "http://other.example/", page(0)), (None, None, page(0)), (21, rows[0][1], None)]
     expected += [expected[0], (20, whole), (None, whole), (21, "")]

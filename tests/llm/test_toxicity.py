@@ -70,7 +70,8 @@ def test_word_order_is_learned_from_skip_grams(spark):
     rows = [(n, f"{prose(10, n)} {phrases[n % 2].format(f'x{n}')} {prose(10, -n)}") for n in range(600)]
     docs = documents(spark, rows)
     model = train_toxicity(docs, labelled(spark, [(n, n % 2) for n in range(500)]))
-    assert sorted(row.doc_id for row in drop_toxic(docs.where("doc_id >= 500"), model).collect()) == [*range(500, 600, 2)]
+    kept = drop_toxic(docs.where("doc_id >= 500"), model)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(500, 600, 2))
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(n, 0) for n in range(30)], [(n, int(n == 12)) for n in range(30)]])
