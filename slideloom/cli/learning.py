@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -69,7 +68,8 @@ def splits(spark: SparkSession, args: Namespace) -> None:
     opt.FOLDS,
     _N_FOLDS,
     option("--width", "features per patch", type=int, default=FEATURE_WIDTH),
-    option("--batch-size", "slides read per step", type=int),
+    option("--steps-per-epoch", "random batches that each epoch cuts the training slides into", type=int, default=1),
+    opt.CHECKPOINTS,
 )
 def train(spark: SparkSession, args: Namespace) -> None:
     """Cross-validate a model, or sweep its settings. Folds that the output holds already are skipped."""
@@ -78,10 +78,11 @@ def train(spark: SparkSession, args: Namespace) -> None:
     experiments = {args.name or f"{args.task.name}_{args.recipe}": settings}
     if args.sweep:
         experiments = training.parameter_grid(settings, {name: [*map(parse_value, each)] for name, each in args.sweep})
-    study = training.Study(args.task, args.folds or tuple(range(args.n_folds)), args.n_folds, args.width)
-    study = replace(study, batch_size=args.batch_size or study.batch_size)
+    folds = args.folds or tuple(range(args.n_folds))
+    study = training.Study(args.task, folds, args.n_folds, args.width, args.steps_per_epoch)
     inputs = opt.features_of(spark, args), opt.slides_of(spark, args), opt.listing_of(spark, args)
-    results = training.run_study(*inputs, study, experiments, args.output)
+    saved = opt.checkpoints_of(spark, args) if any(each.start_from for each in experiments.values()) else None
+    results = training.run_study(*inputs, study, experiments, args.output, saved)
     results.summary().orderBy("experiment", "fold").show(100, truncate=False)
 
 

@@ -153,6 +153,11 @@ class Network:
         result += self.tensors[f"{name}.bias"]
         return result
 
+    def instance_margins(self, hidden: np.ndarray) -> np.ndarray:
+        """By how much each class's patch classifier prefers "positive" for each encoding."""
+        logits = [self.layer(f"inst{class_no}", hidden) for class_no in range(self.form.n_classes)]
+        return np.column_stack([pair[:, 1] - pair[:, 0] for pair in logits])
+
     def forward(self, features: np.ndarray, dropout: Dropout = NO_DROPOUT) -> Activations:
         """Everything that depends on one patch alone."""
         hidden = np.maximum(self.layer("fc", features.astype(self.tensors["fc.weight"].dtype, copy=False)), 0)

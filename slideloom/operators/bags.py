@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 from slideloom.functions.basics import exprs
 from slideloom.functions.vectors import is_feature_vector
 from slideloom.kernels.network import Bags, softmax_pool
-from slideloom.operators.lookups import look_up
+from slideloom.operators.lookups import fits_broadcast, look_up, sized
 from slideloom.operators.ordering import over
+from slideloom.runtime import local_table
 
 POOL_SCHEMA = "dim int, n_patches bigint, peak double, mass double, value double"
+PART_KEY = ["slide_id", "part"]
 
-# A shard is a slide's patches within one run of 256 ids, so it never holds more than that many.
-_SHARD = "shiftright(patch_id, 8) AS shard"
+# About how many feature values a part holds, unless the caller sizes it.
+_PART_VALUES = 1 << 18
+# At most this many slides have their own number of parts, which bounds the broadcast.
+_LISTED_SLIDES = 1 << 16
 # Scores are measured from the nearest multiple of this, which keeps exp() far from overflow.
 _SCORE_BAND = 256
 
@@ -72,18 +76,59 @@ def bag_sizes(features: DataFrame, width: int) -> DataFrame:
     return patches.groupBy("slide_id").agg(F.expr("count(*) AS bag_size"))
 
 
-def _shards(patches: DataFrame) -> DataFrame:
-    fields = ", ".join(column for column in patches.columns if column != "slide_id")
-    return patches.groupBy("slide_id", F.expr(_SHARD)).agg(F.expr(f"collect_set(struct({fields})) AS patches"))
-
-
-def distinct_patches(patches: DataFrame) -> DataFrame:
-    """Drop repeated rows in one shuffle that also brings a slide's patches together, shard by shard.
+class BagParts:
+    """Cuts every bag into parts of bounded size by a hash of the patch id, whatever the ids look like.
 
     A shuffle by patch id would scatter every bag, leaving tasks nothing to pool; one by slide would send a giant
-    slide to a single task.
+    slide to a single task. Here the slides' rows are counted first, which reads no vector. The largest slides are
+    broadcast with their number of parts, and all others take the number that suffices for the largest of them, so a
+    patch knows its part where it is read.
     """
-    return _shards(patches).selectExpr("slide_id", "inline(patches)")
+
+    def __init__(self, patches: DataFrame, part_patches: int) -> None:
+        counts = patches.groupBy("slide_id").agg(F.expr(f"int(ceil(count(*) / {part_patches})) AS n_parts"))
+        largest = counts.where("n_parts > 1").orderBy(F.desc("n_parts"), "slide_id").take(_LISTED_SLIDES)
+        self.most_parts = largest[0].n_parts if largest else 1
+        self._usual_parts = largest[-1].n_parts if len(largest) == _LISTED_SLIDES else 1
+        self._largest = F.broadcast(local_table(patches.sparkSession, largest, counts.schema)) if largest else None
+
+    @classmethod
+    def for_vectors(cls, features: DataFrame, width: int) -> BagParts:
+        """Parts of about a megabyte of vectors each."""
+        return cls(features, max(_PART_VALUES // width, 1))
+
+    def with_counts(self, frame: DataFrame) -> DataFrame:
+        """Add the `n_parts` of each row's slide."""
+        if self._largest is None:
+            return frame.withColumn("n_parts", F.lit(1))
+        return frame.join(self._largest, "slide_id", "left").fillna(self._usual_parts, ["n_parts"])
+
+    def deal(self, patches: DataFrame) -> DataFrame:
+        """Add each patch's `part`."""
+        dealt = self.with_counts(patches).withColumn("part", F.expr("int(pmod(xxhash64(patch_id), n_parts))"))
+        return dealt.drop("n_parts")
+
+    def gather(self, patches: DataFrame, slides: DataFrame | None = None) -> DataFrame:
+        """A row per part with its distinct `patches`. Given `slides`, only theirs, and with their columns.
+
+        The patches are shuffled once in any case: a list of slides that is too large to broadcast is repeated for
+        each part, and so joins on the key that the patches are grouped by.
+        """
+        fields = ", ".join(column for column in patches.columns if column != "slide_id")
+        collected = F.expr(f"collect_set(struct({fields})) AS patches")
+        if slides is None:
+            return self.deal(patches).groupBy(*PART_KEY).agg(collected)
+        if fits_broadcast(slides := sized(slides)):
+            wanted = patches.join(F.broadcast(slides), "slide_id", "left_semi")
+            return self.gather(wanted).join(F.broadcast(slides), "slide_id")
+        by_part = self.with_counts(slides).selectExpr(*slides.columns, "explode(sequence(0, n_parts - 1)) AS part")
+        return self.gather(patches).join(by_part.hint("shuffle_hash"), PART_KEY)
+
+
+def distinct_patches(features: DataFrame, width: int, slides: DataFrame | None = None) -> DataFrame:
+    """The usable patches, each once and next to the others of its part; see `BagParts.gather` for `slides`."""
+    parts = BagParts.for_vectors(features, width).gather(usable_patches(features, width), slides)
+    return parts.selectExpr("*", "inline(patches)").drop("part", "patches")
 
 
 def partial_pools(scores: np.ndarray, values: np.ndarray, bags: Bags) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -133,18 +178,19 @@ def _pool_by_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"slide_id": batch["slide_id"].take(heads[bag])} | columns)
 
 
-def pool_features(patches: DataFrame, scores: DataFrame) -> DataFrame:
+def pool_features(features: DataFrame, width: int, scores: DataFrame) -> DataFrame:
     """Per slide and `dim`: the mean `value` of that feature, weighted by the softmax of the patches' saved scores.
 
-    Scores join whole shards, so the features are shuffled only once.
+    Scores are grouped along with the features, as patches without a vector, so the features are shuffled only once.
     """
-    lookup = F.expr("map_from_entries(collect_list(struct(patch_id, score))) AS scores")
+    vectors = usable_patches(features, width).select("slide_id", "patch_id", "features")
+    both = vectors.unionByName(scores.select("slide_id", "patch_id", "score"), allowMissingColumns=True)
     paired = (
-        _shards(patches.select("slide_id", "patch_id", "features"))
-        .join(scores.groupBy("slide_id", F.expr(_SHARD)).agg(lookup), ["slide_id", "shard"])
-        .selectExpr("slide_id", "scores", "inline(patches)")
-        .selectExpr("slide_id", "features", "scores[patch_id] AS score")
-        .where("score IS NOT NULL")
+        BagParts.for_vectors(features.select("slide_id").union(scores.select("slide_id")), width)
+        .gather(both)
+        .selectExpr(*PART_KEY, "inline(patches)")
+        .selectExpr("slide_id", "features", f"max(score) {over([*PART_KEY, 'patch_id'])} AS score")
+        .where("features IS NOT NULL AND score IS NOT NULL")
     )
     pools = paired.mapInArrow(_pool_by_score, f"slide_id string, {POOL_SCHEMA}")
     return merge_pools(pools, ["slide_id"]).select("slide_id", "dim", "n_patches", "value")

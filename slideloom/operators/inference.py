@@ -25,6 +25,7 @@ from slideloom.operators.bags import (
     from_matrix,
     merge_pools,
     partial_pools,
+    pool_singles,
     to_matrix,
     usable_patches,
 )
@@ -34,18 +35,12 @@ from slideloom.operators.ordering import first_rows
 # Turns one network's view of a batch of bags, and the patches' ids, into rows: the bag of each, and their columns.
 _Reducer = Callable[[Network, Activations, Bags, np.ndarray], tuple[np.ndarray, dict[str, Any]]]
 
-
-def _instance_margins(network: Network, seen: Activations) -> np.ndarray:
-    logits = [network.layer(f"inst{class_no}", seen.hidden) for class_no in range(network.form.n_classes)]
-    return np.column_stack([pair[:, 1] - pair[:, 0] for pair in logits])
-
-
 # What can be had per patch: raw attention by branch, logits by class, and by how much each class's patch classifier
 # prefers "positive".
 PATCH_OUTPUTS: dict[str, Callable[[Network, Activations], np.ndarray]] = {
     "attention": lambda network, seen: seen.attention,
     "logits": lambda network, seen: seen.evidence + network.tensors["cls.bias"],
-    "margins": _instance_margins,
+    "margins": lambda network, seen: network.instance_margins(seen.hidden),
 }
 
 
@@ -123,20 +118,49 @@ def predict_bags(patches: DataFrame, networks: Mapping[int, Network]) -> DataFra
         logits = "sort_array(collect_list(struct(dim, value + bias AS logit))).logit AS logits"
         merged = merge_pools(pools, keys, ["dim", "bias"])
         judged = merged.groupBy(*keys).agg(*exprs("max(n_patches) AS bag_size", logits))
+    return _with_verdict(judged)
+
+
+def _with_verdict(judged: DataFrame) -> DataFrame:
     return judged.withColumns({"probs": vectors.softmax("logits"), "y_hat": vectors.argmax("logits")})
 
 
-def predict_deliveries(features: DataFrame, networks: Mapping[int, Network]) -> DataFrame:
-    """`predict_bags` for `patch_features` as delivered, with unusable and repeated rows."""
-    patches = usable_patches(features, next(iter(networks.values())).feature_dim).drop("x", "y")
-    # A repeat cannot change a maximum, so max pooling needs no shuffle of the vectors.
-    return predict_bags(patches if _pools_by_max(networks) else distinct_patches(patches), networks)
+def pool_logits(scored: DataFrame) -> DataFrame:
+    """Partial pools, by slide and class, of patches that have their `attention` and `logits`."""
+    by_class = scored.selectExpr("slide_id", "attention", "posexplode(logits) AS (dim, value)")
+    in_branch = by_class.selectExpr("*", "attention[least(dim, size(attention) - 1)] AS score")
+    return pool_singles(in_branch, ["slide_id", "dim"])
+
+
+def predict_scored(scored: DataFrame, network: Network, tie_break: str = "patch_id") -> DataFrame:
+    """Per slide `bag_size`, `logits`, `probs` and `y_hat`, from the `attention` and `logits` of its distinct patches.
+
+    This spares a job that keeps the patches' scores a second pass of the network.
+    """
+    if network.form.pooling == "max":
+        decisive = f"min_by(logits, struct(-attention[0], {tie_break})) AS logits"
+        return _with_verdict(scored.groupBy("slide_id").agg(*exprs("count(*) AS bag_size", decisive)))
+    logits = "sort_array(collect_list(struct(dim, value))).value AS logits"
+    merged = merge_pools(pool_logits(scored), ["slide_id"]).groupBy("slide_id")
+    return _with_verdict(merged.agg(*exprs("max(n_patches) AS bag_size", logits)))
+
+
+def predict_deliveries(
+    features: DataFrame, networks: Mapping[int, Network], wanted: DataFrame | None = None
+) -> DataFrame:
+    """`predict_bags` for `patch_features` as delivered: for all slides, or the `wanted` with their `model_nos`."""
+    features, width = features.drop("x", "y"), next(iter(networks.values())).feature_dim
+    if not _pools_by_max(networks):
+        return predict_bags(distinct_patches(features, width, wanted), networks)
+    # A repeat cannot change a maximum, so max pooling need not bring a slide's vectors together.
+    patches = usable_patches(features, width)
+    return predict_bags(patches if wanted is None else look_up(patches, wanted), networks)
 
 
 def predict_members(features: DataFrame, members: DataFrame, networks: Mapping[int, Network]) -> DataFrame:
     """Add predictions to distinct (slide_id, model_no) members, dropping those without a bag."""
     wanted = members.groupBy("slide_id").agg(F.expr("sort_array(collect_set(model_no)) AS model_nos"))
-    return members.join(predict_deliveries(look_up(features, wanted), networks), ["slide_id", "model_no"])
+    return members.join(predict_deliveries(features, networks, wanted), ["slide_id", "model_no"])
 
 
 def embed_bags(patches: DataFrame, network: Network, branch: int = 0) -> DataFrame:

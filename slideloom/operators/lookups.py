@@ -13,7 +13,7 @@ SALTS = 16
 _SALT_TYPES = ("int", "bigint", "string")
 
 
-def _fits_broadcast(frame: DataFrame) -> bool:
+def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size of the frame is within `spark.sql.autoBroadcastJoinThreshold`. No job is run."""
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -24,7 +24,7 @@ def sized(lookup: DataFrame) -> DataFrame:
 
     Spark sizes an aggregate like the table it came from; only a stored one has its true size.
     """
-    return lookup if _fits_broadcast(lookup) else materialise(lookup)
+    return lookup if fits_broadcast(lookup) else materialise(lookup)
 
 
 def with_salt(rows: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, how: str = "inner", keys: Sequen
     out; adaptive execution can split those further.
     """
     lookup = sized(lookup.select(*keys) if how in ("left_semi", "left_anti") else lookup)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     repeated = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
     return with_salt(rows).join(repeated.hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")

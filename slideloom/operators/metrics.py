@@ -106,12 +106,17 @@ def class_accuracy(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def summarise_predictions(predictions: DataFrame, keys: Sequence[str], micro: bool = False) -> DataFrame:
-    """Per group: `n_slides`, `accuracy`, the map `class_auc`, `macro_auc`, `auc` and, if asked for, `micro_auc`.
+    """Per group: `n_slides`, `accuracy`, and the columns of `summarise_auc`."""
+    judged = predictions.withColumn("y_hat", argmax("probs"))
+    hits = judged.groupBy(*keys).agg(*exprs("count(*) AS n_slides", "avg(int(y_hat = y)) AS accuracy"))
+    return hits.join(summarise_auc(predictions, keys, micro), list(keys))
+
+
+def summarise_auc(predictions: DataFrame, keys: Sequence[str], micro: bool = False) -> DataFrame:
+    """Per group: the map `class_auc`, `macro_auc`, `auc` and, if asked for, `micro_auc`.
 
     `auc` is the headline figure: class 1's AUC for two classes, else the macro average over the classes present.
     """
-    judged = predictions.withColumn("y_hat", argmax("probs"))
-    hits = judged.groupBy(*keys).agg(*exprs("count(*) AS n_slides", "avg(int(y_hat = y)) AS accuracy"))
     scored = one_against_rest(predictions, keys)
     macro = f"avg(auc) FILTER (WHERE class_no != {_POOLED})"
     figures = {"macro_auc": macro, "auc": f"if(max(class_no) = 1, max(auc) FILTER (WHERE class_no = 1), {macro})"}
@@ -122,7 +127,7 @@ def summarise_predictions(predictions: DataFrame, keys: Sequence[str], micro: bo
         "map_from_entries(collect_list(struct(class_no, auc))) AS class_auc",
         *(f"if({macro} IS NULL, {NO_AUC}D, {figure}) AS {name}" for name, figure in figures.items()),
     )
-    return hits.join(exact_auc(scored, [*keys, "class_no"]).groupBy(*keys).agg(*columns), list(keys))
+    return exact_auc(scored, [*keys, "class_no"]).groupBy(*keys).agg(*columns)
 
 
 def summarise_folds(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:

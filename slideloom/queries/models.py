@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs
 from slideloom.kernels.gradients import Objective
-from slideloom.operators.bags import distinct_patches, usable_patches, with_softmax_weights
+from slideloom.operators.bags import distinct_patches, with_softmax_weights
 from slideloom.operators.dataset import slide_classes
 from slideloom.operators.encoders import build_encoder
 from slideloom.operators.inference import embed_bags, predict_deliveries, with_class_probabilities
@@ -20,7 +20,7 @@ from slideloom.plans.evaluation import Evaluation, evaluate
 from slideloom.plans.inference import classify_from_pixels, infer_work_list, store_attention
 from slideloom.plans.training import RECIPES, Study, continue_training, parameter_grid, run_study
 from slideloom.runtime import local_table, scratch_folder, side_by_side
-from slideloom.sources.checkpoints import load_network, load_networks
+from slideloom.sources.checkpoints import load_network, network_groups
 from slideloom.sources.feature_store import FeatureStore
 from slideloom.sources.tables import FEATURE_WIDTH, read_table, read_tables
 from slideloom.tasks import SUBTYPE, TUMOR, Task
@@ -28,6 +28,15 @@ from slideloom.tasks import SUBTYPE, TUMOR, Task
 SWEEP_BASE = TrainingSettings(objective=Objective(instance_loss=None, dropout=0.5), weight_decay=1e-4, max_epochs=100)
 SWEEP_CHOICES = {"encoding_dim": (16, 32), "attn_dim": (8, 16), "learning_rate": (0.0002, 0.01)}
 SWEEP_FOLDS = (3, 4)
+# Twenty full-batch Adam steps with patch pseudo-labels, in which nothing is random.
+FINE_TUNING = TrainingSettings(
+    start_from="subtype_multi",
+    objective=Objective(instance_loss="svm", subtyping=True, dropout=0.0),
+    learning_rate=0.0002,
+    balance_classes=False,
+    max_epochs=20,
+    stopping=None,
+)
 
 
 def publish_feature_bags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,16 +62,18 @@ def embed_slides(spark: SparkSession, data_dir: str) -> DataFrame:
     """One attention-pooled embedding per slide from the ungated tumor model, a row per dimension."""
     features, checkpoints = read_tables(spark, data_dir, "patch_features", "checkpoints")
     network = load_network(checkpoints, "tumor_plain")
-    return embed_bags(distinct_patches(usable_patches(features.drop("x", "y"), network.feature_dim)), network)
+    return embed_bags(distinct_patches(features.drop("x", "y"), network.feature_dim), network)
 
 
 def _predict_all(spark: SparkSession, data_dir: str, models: tuple[str, ...], folds: list[int] | None) -> DataFrame:
     features, checkpoints = read_tables(spark, data_dir, "patch_features", "checkpoints")
-    loaded = side_by_side(spark, *(partial(load_networks, checkpoints, model, folds) for model in models))
-    saved = [(model, *pair) for model, by_fold in zip(models, loaded, strict=True) for pair in by_fold.items()]
-    names, fold_nos, networks = zip(*saved, strict=True)
-    identity = {"model": F.get(F.lit(list(names)), "model_no"), "fold": F.get(F.lit(list(fold_nos)), "model_no")}
-    return predict_deliveries(features, dict(enumerate(networks))).withColumns(identity)
+    groups, passes = [network_groups(checkpoints, model, folds) for model in models], []
+    while any(loaded := side_by_side(spark, *(partial(next, group, {}) for group in groups))):
+        saved = [(model, *pair) for model, by_fold in zip(models, loaded, strict=True) for pair in by_fold.items()]
+        names, fold_nos, networks = zip(*saved, strict=True)
+        identity = {"model": F.get(F.lit(list(names)), "model_no"), "fold": F.get(F.lit(list(fold_nos)), "model_no")}
+        passes.append(predict_deliveries(features, dict(enumerate(networks))).withColumns(identity))
+    return reduce(DataFrame.unionByName, passes)
 
 
 def predict_slides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,3 +182,12 @@ def continue_training_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Losses and gradient length over ten full-batch momentum steps from each fold's saved tumor model."""
     checkpoints, output = read_table(spark, data_dir, "checkpoints"), scratch_folder(spark, "continued")
     return continue_training(*_listed_bags(spark, data_dir, TUMOR), checkpoints, TUMOR, "tumor_gated", 10, output)
+
+
+def train_with_epoch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each epoch's losses, AUC and hits per class and pseudo-label, while the saved subtype models are fine-tuned."""
+    bags, checkpoints = _listed_bags(spark, data_dir, SUBTYPE), read_table(spark, data_dir, "checkpoints")
+    experiments, output = {"subtype_fine_tuned": FINE_TUNING}, scratch_folder(spark, "study")
+    epochs = run_study(*bags, Study(SUBTYPE), experiments, output, checkpoints).epochs()
+    counts = ["class_slides", "class_correct", "n_positive", "correct_positive", "n_negative", "correct_negative"]
+    return epochs.select("fold", "epoch", "split", "loss", "inst_loss", "macro_auc", *counts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from slideloom.runtime import local_table
 from slideloom.sources.tables import SCHEMAS
 from slideloom.tasks import Task
 
-# Weights are sent to every executor, so only this many are loaded, or trained, at a time.
+# Weights are sent to every executor, so networks are applied, or trained, in groups of about this many.
 MAX_WEIGHTS = 32_000_000
 
 MODEL_FORMS = {
@@ -25,22 +25,21 @@ MODEL_FORMS = {
 }
 
 
-def load_tensors(checkpoints: DataFrame, model: str, folds: Sequence[int] | None = None) -> dict[int, Tensors]:
-    """A model's tensors by fold, without the marks and leftovers that training tools put in their names."""
+def _saved_rows(checkpoints: DataFrame, model: str, folds: Sequence[int] | None) -> DataFrame:
     rows = checkpoints.where(F.col("model") == model).where("NOT contains(tensor, 'instance_loss_fn')")
-    if folds is not None:
-        rows = rows.where(F.col("fold").isin(list(folds)))
-    if (n_weights := rows.selectExpr("coalesce(sum(size(weights)), 0)").first()[0]) > MAX_WEIGHTS:
-        raise ValueError(f"{model} has {n_weights} weights in these folds; ask for fewer folds at a time")
+    return rows if folds is None else rows.where(F.col("fold").isin(list(folds)))
+
 
-    table = rows.select("fold", "tensor", "shape", "weights").toArrow()
+def load_tensors(checkpoints: DataFrame, model: str, folds: Sequence[int]) -> dict[int, Tensors]:
+    """A model's tensors by fold, without the marks and leftovers that training tools put in their names."""
+    table = _saved_rows(checkpoints, model, folds).select("fold", "tensor", "shape", "weights").toArrow()
     loaded: dict[int, Tensors] = {}
     for fold, name, shape, weights in zip(*table.columns, strict=True):
         values = weights.values.to_numpy().astype(np.float64)
         if values.size != np.prod(shape.as_py()):
             raise ValueError(f"{name} of {model}, fold {fold}, has {values.size} values for the shape {shape}")
         loaded.setdefault(fold.as_py(), {})[name.as_py().replace(".module", "")] = values.reshape(shape.as_py())
-    if not loaded or set(folds or ()) - set(loaded):
+    if not loaded or set(folds) - set(loaded):
         raise ValueError(f"{model} is saved for the folds {sorted(loaded)} only")
     return dict(sorted(loaded.items()))
 
@@ -56,7 +55,7 @@ def _apparent_form(tensors: Tensors) -> Form:
 
 
 def load_networks(
-    checkpoints: DataFrame, model: str, folds: Sequence[int] | None = None, task: Task | None = None
+    checkpoints: DataFrame, model: str, folds: Sequence[int], task: Task | None = None
 ) -> dict[int, Network]:
     """A model's networks by fold. A missing or misshapen tensor is an error, and so is not suiting the `task`.
 
@@ -78,6 +77,16 @@ def load_networks(
     return networks
 
 
+def network_groups(
+    checkpoints: DataFrame, model: str, folds: Sequence[int] | None = None, task: Task | None = None
+) -> Iterator[dict[int, Network]]:
+    """`load_networks` for some folds or all that are saved, as many at a time as `MAX_WEIGHTS` allows."""
+    sizes = dict(_saved_rows(checkpoints, model, folds).groupBy("fold").agg(F.sum(F.size("weights"))).collect())
+    wanted, per_group = sorted(set(folds or sizes)), max(MAX_WEIGHTS // max(sizes.values(), default=1), 1)
+    for first in range(0, max(len(wanted), 1), per_group):
+        yield load_networks(checkpoints, model, wanted[first : first + per_group], task)
+
+
 def load_network(checkpoints: DataFrame, model: str, fold: int = 0, task: Task | None = None) -> Network:
     """One fold's network."""
     return load_networks(checkpoints, model, [fold], task)[fold]

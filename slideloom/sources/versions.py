@@ -9,26 +9,22 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """The Hadoop file system and path, which reach the same storage, with the same credentials, as Spark does."""
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+from slideloom.runtime import locate
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The absolute path, with its scheme."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.makeQualified(located).toString()
 
 
@@ -49,7 +45,7 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
-        file_system, markers = _locate(self.spark, f"{self.root}/_finished")
+        file_system, markers = locate(self.spark, f"{self.root}/_finished")
         if not file_system.exists(markers):
             return []
         return sorted(self._version(status.getPath().getName()) for status in file_system.listStatus(markers))
@@ -68,7 +64,7 @@ class VersionedFolder:
             number = max((version.number for version in self.versions()), default=-1) + 1
         name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
-        file_system, marker = _locate(self.spark, f"{self.root}/_finished/{name}")
+        file_system, marker = locate(self.spark, f"{self.root}/_finished/{name}")
         file_system.create(marker, False).close()
 
     def _version(self, name: str) -> Version:

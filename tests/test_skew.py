@@ -7,8 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from slideloom.operators.bags import distinct_patches
+from slideloom.kernels.network import Form, Network
+from slideloom.operators.bags import BagParts, distinct_patches
 from slideloom.operators.blocks import image_blocks
+from slideloom.operators.inference import predict_members
 from slideloom.operators.lookups import look_up
 from slideloom.operators.masks import rasterise
 from slideloom.operators.metrics import roc_points
@@ -51,7 +53,7 @@ def operations(spark):
     ring = [(0, 0), (80_000, 0), (80_000, 80_000), (0, 80_000)]
     contours = local_table(spark, [("giant", 0, ring, None)], SCHEMAS["tissue_contours"])
     return {
-        "bags": lambda: distinct_patches(look_up(patches, known)),
+        "bags": lambda: distinct_patches(patches.selectExpr("*", "array_repeat(score, 256) AS features"), 256, known),
         "percentiles": lambda: with_percentiles(look_up(patches, known)),
         "ties": lambda: with_percentiles(patches.withColumn("score", F.expr("float(patch_id div 80000)"))),
         "shuffle": lambda: shuffle_rows(patches, ["slide_id"], "patch_id", seed=1),
@@ -90,3 +92,26 @@ def test_results_do_not_depend_on_what_is_broadcast(spark, awkward_dir, name):
     usual = as_tuples(named_queries()[name](spark, awkward_dir))
     with session_settings(spark, AS_IF_HUGE):
         assert_rows(named_queries()[name](spark, awkward_dir), usual)
+
+
+def test_bags_with_hashed_ids_pool_after_a_single_shuffle_of_their_vectors(spark, capsys):
+    features = spark.range(30_000).selectExpr(
+        "xxhash64(id) AS patch_id",
+        "if(id < 20000, 'giant', string(id div 100)) AS slide_id",
+        "array_repeat(float(id % 7), 128) AS features",
+    )
+    members = features.select("slide_id").distinct().selectExpr("*", "0 AS model_no")
+    with session_settings(spark, AS_IF_HUGE):
+        sizes = BagParts.for_vectors(features, 128).gather(features, members).selectExpr("size(patches)").collect()
+        predictions = predict_members(features, members, {0: Network.fresh(Form("gated", 2), 128, 4, 2, [0])})
+        predictions.explain("formatted")
+        assert predictions.agg(F.sum("bag_size")).first()[0] == 30_000
+    assert len(sizes) == 100 + 10 and max(sizes)[0] < 2200
+    assert len(re.findall(r"\) Exchange\nInput .*(features|patches|buf)#", capsys.readouterr().out)) == 1
+
+
+def test_slides_beyond_the_listed_ones_are_cut_small_enough(spark, monkeypatch):
+    monkeypatch.setattr("slideloom.operators.bags._LISTED_SLIDES", 2)
+    patches = spark.range(4000).selectExpr("id AS patch_id", "string(floor(sqrt(id) / 8)) AS slide_id")
+    sizes = [size for (size,) in BagParts(patches, 100).gather(patches).selectExpr("size(patches)").collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 140
