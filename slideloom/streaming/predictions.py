@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from slideloom.functions.basics import exprs
 from slideloom.functions.vectors import argmax, softmax
 from slideloom.kernels.network import Network
-from slideloom.operators.bags import merge_pools, pool_singles, usable_patches
-from slideloom.operators.inference import score_patches
-from slideloom.streaming.sinks import UpsertTable, first_arrivals, start
+from slideloom.operators.bags import merge_pools, usable_patches
+from slideloom.operators.inference import pool_logits, score_patches
+from slideloom.streaming.sinks import UpsertTable, absorb_once, start
 
 _POOL = "dim, n_patches, peak, mass, value"
 _SCHEMA = """slide_id string, bag_size bigint, probs array<double>, y_hat int,
@@ -25,19 +25,11 @@ def _table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, f"{output}/predictions", ["slide_id"], _SCHEMA)
 
 
-def _absorb(patches: DataFrame, batch_id: int, output: str) -> None:
-    table = _table(patches.sparkSession, output)
-    by_class = patches.selectExpr("slide_id", "attention", "posexplode(logits) AS (dim, value)")
-    scored = by_class.selectExpr("*", "attention[least(dim, size(attention) - 1)] AS score")
-    arrived = pool_singles(scored, ["slide_id", "dim"]).persist()
-    try:
-        earlier = table.read(arrived.select("slide_id")).selectExpr("slide_id", "inline(pools)")
-        merged = merge_pools(arrived.unionByName(earlier), ["slide_id"]).groupBy("slide_id")
-        pools = f"sort_array(collect_list(struct({_POOL}))) AS pools"
-        slides = merged.agg(*exprs("max(n_patches) AS bag_size", pools))
-        table.upsert(slides.withColumns({"probs": softmax("pools.value"), "y_hat": argmax("pools.value")}), batch_id)
-    finally:
-        arrived.unpersist()
+def _merge(patches: DataFrame, earlier: DataFrame) -> DataFrame:
+    pools = pool_logits(patches).unionByName(earlier.selectExpr("slide_id", "inline(pools)"))
+    sums = exprs("max(n_patches) AS bag_size", f"sort_array(collect_list(struct({_POOL}))) AS pools")
+    slides = merge_pools(pools, ["slide_id"]).groupBy("slide_id").agg(*sums)
+    return slides.withColumns({"probs": softmax("pools.value"), "y_hat": argmax("pools.value")})
 
 
 def start_predictions(
@@ -47,9 +39,12 @@ def start_predictions(
     if network.form.pooling == "max":
         raise ValueError("streamed predictions need an attention network")
     usable = usable_patches(features, network.feature_dim).select("patch_id", "slide_id", "features")
-    scored = first_arrivals(score_patches(usable, network, ("attention", "logits")), "patch_id")
-    writer = scored.writeStream.foreachBatch(lambda patches, batch_id: _absorb(patches, batch_id, output))
-    return start(features.sparkSession, writer, output, interval)
+    scored = score_patches(usable, network, ("attention", "logits"))
+
+    def absorb(patches: DataFrame, batch_id: int) -> None:
+        absorb_once(patches, batch_id, "patch_id", _table(patches.sparkSession, output), _merge)
+
+    return start(features.sparkSession, scored.writeStream.foreachBatch(absorb), output, interval)
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:

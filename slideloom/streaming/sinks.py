@@ -2,65 +2,104 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slideloom.operators.ordering import first_rows
-from slideloom.runtime import is_local, local_table
-from slideloom.sources.versions import Version, VersionedFolder
+from slideloom.runtime import is_local, local_table, locate, passing_folder, side_by_side, task_count, write_and_read
+from slideloom.sources.versions import VersionedFolder, path_exists
 
-_CHANGES, _WHOLE = "changes", "whole"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class UpsertTable:
-    """A Parquet table in which the newest row of each key counts.
+    """A Parquet table in which the newest row of each key counts, in hash buckets of the columns `bucket_by`.
 
-    A micro-batch writes only the rows that it changed, under its own number, so replaying it adds nothing. After
-    `compact_after` such writes the next one holds the whole table, which bounds what a reader has to merge.
+    A micro-batch appends only the rows that it changed, under its own number, and reads only the buckets that it
+    touches; nothing is ever rewritten. As with Spark's own state, the number of shuffle partitions at the first write
+    fixes the number of buckets.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], schema: str, compact_after: int = 32
+        self, spark: SparkSession, root: str, keys: Sequence[str], schema: str, bucket_by: Sequence[str] = ()
     ) -> None:
-        self.spark, self.keys, self.schema, self.compact_after = spark, list(keys), schema, compact_after
-        self._folder = VersionedFolder(spark, root)
-
-    def read(self, touched: DataFrame | None = None) -> DataFrame:
-        """The current rows; given `touched`, only those that agree with one of its rows in all its columns."""
-        versions = self._live_versions()
-        if not versions:
-            return local_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*(v.path for v in versions))
-        if touched is not None:
-            rows = rows.join(touched, touched.columns, "left_semi")
-        if len(versions) > 1:
-            rows = first_rows(rows, self.keys, "batch_id DESC", 1)
-        return rows.drop("batch_id", "pick_no")
+        self.spark, self.root, self.keys, self.schema = spark, root, list(keys), schema
+        self.bucket_by = list(bucket_by or keys)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._newest(self._scan([f"{self.root}/rows"]))
+
+    def earlier_rows(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """All that the batches before this one wrote under the `bucket_by` values of the `touched` rows."""
+        groups = touched.select(*self.bucket_by).distinct()
+        buckets = groups.select(self._bucket).distinct().collect() if batch_id else []
+        rows = self._scan([f"{self.root}/rows/bucket={bucket}" for (bucket,) in buckets])
+        return rows.where(f"batch_id < {batch_id}").join(groups, self.bucket_by, "left_semi")
+
+    def read_touched(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """Those of the `earlier_rows` that were current before this batch."""
+        return self._newest(self.earlier_rows(touched, batch_id))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch; the signature is that of `foreachBatch`."""
-        versions = self._live_versions()
-        if versions and versions[-1].number >= batch_id:
+        """Apply one micro-batch; the signature is that of `foreachBatch`.
+
+        A batch that was cut off is written again, which only repeats rows. One that was finished is not.
+        """
+        file_system, marker = locate(self.spark, f"{self.root}/finished/{batch_id}")
+        if file_system.exists(marker):
             # The rows are stored already, but the operators before the sink must still run to save their state.
             changes.write.format("noop").mode("append").save()
             return
-        kind = _WHOLE if len(versions) > self.compact_after else _CHANGES
-        rows = changes.selectExpr("*", f"{batch_id}L AS batch_id")
-        if kind == _WHOLE:
-            both = rows.unionByName(self.read().selectExpr("*", f"{batch_id - 1}L AS batch_id"))
-            rows = first_rows(both, self.keys, "batch_id DESC", 1).drop("pick_no")
-        with self._folder.new_version(kind, batch_id) as path:
-            rows.write.parquet(path)
-
-    def _live_versions(self) -> list[Version]:
-        versions = self._folder.versions()
-        return versions[max((i for i, version in enumerate(versions) if version.kind == _WHOLE), default=0) :]
+        rows = changes.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "bucket": self._bucket})
+        rows.hint("rebalance", "bucket").write.parquet(f"{self.root}/rows", "append", "bucket")
+        file_system.create(marker, False).close()
+
+    @cached_property
+    def _bucket(self) -> Column:
+        layout = VersionedFolder(self.spark, f"{self.root}/layout")
+        if not layout.versions():
+            with layout.new_version(kind=str(task_count(self.spark))):
+                pass
+        return F.pmod(F.xxhash64(*self.bucket_by), int(layout.versions()[0].kind))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, batch_id bigint"
+        if not (present := [folder for folder in folders if path_exists(self.spark, folder)]):
+            return local_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*present, recursiveFileLookup=True)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_rows(rows, self.keys, "batch_id DESC", 1).drop("batch_id", "pick_no")
+
+
+def absorb_once(
+    batch: DataFrame, batch_id: int, identity: str, table: UpsertTable, merge: Callable[..., DataFrame]
+) -> None:
+    """Merge into `table` the rows of a micro-batch whose `identity`, a number, has never been seen.
+
+    `merge` gets those rows and the table's current rows that they touch, and returns the rows to upsert. A repeat may
+    come at any time, so seen ids are kept for good: on storage, in buckets like the table's, never in memory.
+    """
+    ids = batch.select(identity, *table.bucket_by).schema
+    seen = UpsertTable(table.spark, f"{table.root}/seen", [identity], ids.toDDL(), table.bucket_by)
+    with passing_folder(table.spark, "batch") as folder:
+        fresh = write_and_read(batch.dropDuplicates([identity]), f"{folder}/arrived")
+        if batch_id:
+            unseen = fresh.join(seen.earlier_rows(fresh, batch_id), identity, "left_anti")
+            fresh = write_and_read(unseen, f"{folder}/unseen")
+        side_by_side(
+            table.spark,
+            partial(table.upsert, merge(fresh, table.read_touched(fresh, batch_id)), batch_id),
+            partial(seen.upsert, fresh.select(*ids.names), batch_id),
+        )
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
