@@ -20,16 +20,18 @@ def saturation(rgb: np.ndarray) -> np.ndarray:
     return ((510 * (high - low) + high) // np.maximum(2 * high, 1)).astype(np.uint8)
 
 
+def _count_down(values: np.ndarray, before: int, after: int) -> np.ndarray:
+    """The sum of each column's values at offsets -before to after."""
+    n = len(values)
+    totals = np.zeros((n + 1, values.shape[1]), np.int32)
+    np.cumsum(values, axis=0, out=totals[1:])
+    rows = np.arange(n)
+    return totals[np.minimum(rows + after + 1, n)] - totals[np.maximum(rows - before, 0)]
+
+
 def window_count(mask: np.ndarray, before: int, after: int) -> np.ndarray:
     """How many pixels are set at offsets -before to after, on both axes. The cost does not depend on the size."""
-    counts = mask
-    for _ in range(2):
-        n = len(counts)
-        totals = np.zeros((n + 1, counts.shape[1]), np.int32)
-        np.cumsum(counts, axis=0, out=totals[1:])
-        rows = np.arange(n)
-        counts = (totals[np.minimum(rows + after + 1, n)] - totals[np.maximum(rows - before, 0)]).T
-    return counts
+    return _count_down(_count_down(mask, before, after).T, before, after).T
 
 
 def median_exceeds(values: np.ndarray, side: int, threshold: int) -> np.ndarray:
@@ -64,6 +66,11 @@ def dilate(mask: np.ndarray, side: int) -> np.ndarray:
     return window_count(mask, side // 2, (side - 1) // 2) > 0
 
 
+def dilate_down(mask: np.ndarray, side: int) -> np.ndarray:
+    """`dilate` along the columns alone. Doing that on both axes, in either order, is `dilate`."""
+    return _count_down(mask, side // 2, (side - 1) // 2) > 0
+
+
 def close_gaps(mask: np.ndarray, side: int) -> np.ndarray:
     """Dilate and then erode with the same window; nothing happens unless `side` is positive."""
     return ~dilate(~dilate(mask, side), side) if side > 0 else mask

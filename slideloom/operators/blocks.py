@@ -26,7 +26,9 @@ LOT_ROWS = 32_768
 BLOCK_KEY = ["slide_id", "block_x", "block_y"]
 IMAGE_COLUMNS = ("slide_id", "level_no", "downsample", "level_w", "level_h")
 TILE_SCHEMA = "tile_x int, tile_y int, w int, h int, rgb binary"
-_TILE_COLUMNS = ("tile_x", "tile_y", "w", "h", "rgb")
+TILE_COLUMNS = ("tile_x", "tile_y", "w", "h", "rgb")
+# A tile that was painted may also have a record of `figures` for each pixel; null if no patch covers it.
+FIGURED_TILE_SCHEMA = f"{TILE_SCHEMA}, figures binary"
 
 
 class Box(NamedTuple):
@@ -73,7 +75,7 @@ def read_pixels(block: WorkRow, box: Box) -> np.ndarray:
     """The RGB pixels of `box` from a block's tiles; black where there is none."""
     pixels = np.zeros((*box.shape, 3), np.uint8)
     visible = box.clipped(Box(0, 0, block.level_w, block.level_h))
-    for x, y, w, h, rgb in zip(*(block.tiles[name].tolist() for name in _TILE_COLUMNS), strict=True):
+    for x, y, w, h, rgb in zip(*(block.tiles[name].tolist() for name in TILE_COLUMNS), strict=True):
         tile = Box(x, y, x + w, y + h)
         shared = tile.clipped(visible)
         pixels[shared.within(box)] = np.frombuffer(rgb, np.uint8).reshape(h, w, 3)[shared.within(tile)]
@@ -101,6 +103,13 @@ def to_tiles(pixels: np.ndarray, box: Box) -> Columns:
     }
 
 
+def to_figured_tiles(pixels: np.ndarray, figures: np.ndarray, box: Box) -> Columns:
+    """Rows of `FIGURED_TILE_SCHEMA`. A record's first field is zero where no patch covers the pixel."""
+    by_tile = (np.frombuffer(records, figures.dtype) for records in to_tiles(figures, box)["rgb"])
+    kept = [records.tobytes() if records[figures.dtype.names[0]].any() else None for records in by_tile]
+    return to_tiles(pixels, box) | {"figures": kept}
+
+
 def channels(pixels: np.ndarray) -> dict[str, np.ndarray]:
     """Pixels as columns `r`, `g` and `b`."""
     return dict(zip("rgb", pixels.reshape(-1, 3).T, strict=True))
@@ -108,7 +117,7 @@ def channels(pixels: np.ndarray) -> dict[str, np.ndarray]:
 
 def slide_images(tiles: DataFrame) -> DataFrame:
     """One row per slide, with the columns that describe its image as a whole."""
-    return tiles.drop(*_TILE_COLUMNS).distinct()
+    return tiles.drop(*TILE_COLUMNS, "figures").distinct()
 
 
 def touched_blocks(frame: DataFrame, x: tuple[str, str], y: tuple[str, str], block_size: int) -> DataFrame:
@@ -125,14 +134,14 @@ def image_blocks(tiles: DataFrame, margin: str = "0", block_size: int = BLOCK) -
     `margin` is SQL and may differ between slides. Columns other than a tile's own must be the same throughout a
     slide, and are passed on. Blocks without a sound tile are there too, so that absent parts come out black.
     """
-    described = [column for column in tiles.columns if column not in ("slide_id", *_TILE_COLUMNS)]
+    described = [column for column in tiles.columns if column not in ("slide_id", *TILE_COLUMNS, "figures")]
     reach = f"bigint({margin})"
     placed = touched_blocks(
         tiles.where("length(rgb) = 3L * w * h"),
         (f"tile_x - {reach}", f"{reach} + tile_x + w - 1"),
         (f"tile_y - {reach}", f"{reach} + tile_y + h - 1"),
         block_size,
-    ).selectExpr(*BLOCK_KEY, *described, f"struct({', '.join(_TILE_COLUMNS)}) AS tile")
+    ).selectExpr(*BLOCK_KEY, *described, f"struct({', '.join(TILE_COLUMNS)}) AS tile")
     every_block = touched_blocks(slide_images(tiles), ("0", "level_w"), ("0", "level_h"), block_size)
     columns = exprs(*(f"any_value({c}) AS {c}" for c in described), "collect_set(tile) AS tiles")
     blocks = placed.unionByName(every_block, allowMissingColumns=True).groupBy(*BLOCK_KEY).agg(*columns)

@@ -5,20 +5,34 @@ Tiles may carry their slide's own `mthresh`, `sthresh` and `close_size`; what th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs
-from slideloom.kernels.filters import close_gaps, median_exceeds, median_filter, saturation
+from slideloom.kernels.filters import close_gaps, dilate_down, median_exceeds, median_filter, saturation
 from slideloom.operators.arrow_rows import Columns, WorkRow, map_rows
-from slideloom.operators.blocks import BLOCK, Box, block_box, image_blocks, read_pixels
+from slideloom.operators.blocks import (
+    BLOCK,
+    TILE_COLUMNS,
+    TILE_SCHEMA,
+    Box,
+    block_box,
+    image_blocks,
+    read_pixels,
+    to_tiles,
+)
 from slideloom.operators.lookups import look_up
 from slideloom.operators.masks import join_runs
 from slideloom.operators.ordering import over, running
 from slideloom.presets import DEFAULT_PRESET, Preset
 from slideloom.runtime import materialise
 
+# Closings up to this size are done within each block.
+WIDE_CLOSING = 128
+
 
 def _with_settings(tiles: DataFrame, preset: Preset, *names: str) -> DataFrame:
     return tiles.withColumns({name: F.lit(getattr(preset, name)) for name in names if name not in tiles.columns})
@@ -84,12 +98,54 @@ def find_otsu_thresholds(tiles: DataFrame, preset: Preset = DEFAULT_PRESET, bloc
     )
 
 
+def _sweep_strips(masks: DataFrame, axis: str, grown: Sequence[bool]) -> DataFrame:
+    """Along one axis, let tissue (true) or background (false) grow by `close_size`, for each value of `grown` in turn.
+
+    The tiles show tissue as red on black. A task holds one row or column of them.
+    """
+    shared = [column for column in masks.columns if column not in TILE_COLUMNS]
+    across = "tile_y" if axis == "x" else "tile_x"
+
+    def sweep(strip: WorkRow) -> Columns:
+        x, y, w, h = (strip.tiles[name] for name in TILE_COLUMNS[:4])
+        box = Box(x.min(), y.min(), (x + w).max(), (y + h).max())
+        pixels = read_pixels(strip, box)
+        for line in pixels[..., 0] if axis == "x" else pixels[..., 0].T:
+            for value in grown:
+                line[dilate_down(line[:, None] == value, strip.close_size)[:, 0]] = value
+        return to_tiles(pixels, box)
+
+    strips = masks.groupBy(*shared, across).agg(F.collect_list(F.struct(*TILE_COLUMNS)).alias("tiles"))
+    return map_rows(strips, sweep, TILE_SCHEMA, shared)
+
+
+def _close_in_strips(tiles: DataFrame, block_size: int) -> DataFrame:
+    """Tiles that show the finished mask, with settings that leave it as it is. The closing goes axis by axis."""
+
+    def threshold(block: WorkRow) -> Columns:
+        box, window = block_box(block), block_box(block, block.mthresh // 2)
+        stained = median_exceeds(saturation(read_pixels(block, window)), block.mthresh, block.sthresh)
+        return to_tiles(stained[box.within(window)][..., None] * np.uint8([1, 0, 0]), box)
+
+    shared = [column for column in tiles.columns if column not in TILE_COLUMNS]
+    masks = map_rows(image_blocks(tiles, "mthresh div 2", block_size), threshold, TILE_SCHEMA, shared)
+    for axis, grown in (("x", [True]), ("y", [True, False]), ("x", [False])):
+        masks = _sweep_strips(masks, axis, grown)
+    return materialise(masks.withColumns({"mthresh": F.lit(1), "sthresh": F.lit(0), "close_size": F.lit(0)}))
+
+
 def masking_blocks(tiles: DataFrame, preset: Preset, block_size: int) -> DataFrame:
-    """Blocks with their slide's threshold and enough margin for `tissue_mask`."""
+    """Blocks with their slide's threshold and enough margin for `tissue_mask`.
+
+    A closing that would need a wide margin is done beforehand, so that no block is sent much of its image.
+    """
     if preset.use_otsu and "sthresh" not in tiles.columns:
         found = find_otsu_thresholds(tiles, preset, block_size).selectExpr("slide_id", "threshold AS sthresh")
         tiles = look_up(tiles, materialise(found))
     settled = _with_settings(tiles, preset, "mthresh", "sthresh", "close_size")
+    is_wide = F.col("close_size") > WIDE_CLOSING
+    if not (wide := settled.where(is_wide)).isEmpty():
+        settled = settled.where(~is_wide).unionByName(_close_in_strips(wide, block_size))
     margined = settled.selectExpr("*", "1L + mthresh div 2 + greatest(close_size, 0) AS margin")
     return image_blocks(margined, "margin", block_size)
 
