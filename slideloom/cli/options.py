@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable
+from pkgutil import resolve_name
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from slideloom.operators.encoders import (
     EncoderChoice,
     build_encoder,
 )
-from slideloom.operators.patching import PATCH_SIZE
+from slideloom.operators.patching import PATCH_SIZE, TISSUE_TESTS, TissueTest
 from slideloom.operators.splits import task_listing
 from slideloom.presets import PRESETS
 from slideloom.sources.csv_files import read_dataset, read_process_list
@@ -76,6 +77,10 @@ def _task(text: str) -> Task:
     return Task(column, column, tuple(classes), vote="max" if len(classes) == 2 else "majority")
 
 
+def _tissue_test(text: str) -> str | TissueTest:
+    return text if text in TISSUE_TESTS else resolve_name(text)
+
+
 def _fold_range(text: str) -> tuple[int, ...]:
     first, _, last = text.partition("-")
     if not (folds := tuple(range(int(first), int(last or first) + 1))):
@@ -88,7 +93,7 @@ OUTPUT = option("--output", "folder to write to; nothing in it is overwritten",
 TASK = option("--task", f"{', '.join(TASKS)}, or column=class0,class1,...", type=_task, required=True)
 FOLDS = option("--folds", "one fold, or a range such as 3-5 (default: all)", type=_fold_range)
 SEED = option("--seed", "fixes the random draws", type=int, default=1)
-SKIP = switch("--skip", "skip slides that the output holds already")
+SKIP = switch("--skip", "skip slides that the output holds already with the same settings")
 PRESET = option("--preset", f"a preset file, or one of {', '.join(PRESETS)}", default="small_specimen")
 SLIDES = option("--slides", "data set list as CSV, instead of the table `slides`")
 WORK_LIST = option("--work-list", "work list or saved ledger as CSV, instead of the table `process_list`")
@@ -98,6 +103,7 @@ FEATURES = option("--features", "output of `features` or `publish`, instead of t
 SCANS = option("--manifest", "read patches from this manifest's scan files, instead of from `slide_tiles`")
 MODEL = option("--model", "name of the saved model", required=True)
 FOLD = option("--fold", "fold of the saved model", type=int, default=0)
+TEST = option("--test", f"{', '.join(TISSUE_TESTS)}, or module:name of your own TissueTest", type=_tissue_test)
 GRID = (
     option("--patch-size", "side of a patch in pixels of its level", type=int, default=PATCH_SIZE),
     option("--step", "distance between patches in pixels of their level", type=int, default=PATCH_SIZE),

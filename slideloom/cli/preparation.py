@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from slideloom.cli import options as opt
 from slideloom.cli.options import command, option, switch
 from slideloom.functions.naming import SLIDE_EXTENSION
+from slideloom.functions.pyramid import SEGMENTATION_DOWNSAMPLE
 from slideloom.operators.images import BLANK_RULES, BlankRules
-from slideloom.operators.patching import TISSUE_TESTS, PatchGrid
+from slideloom.operators.patching import DEFAULT_GRID, PatchGrid
 from slideloom.operators.segmentation import Segmentation
 from slideloom.plans import tissue
 from slideloom.plans.catalogue import ingest_scans, write_manifest
-from slideloom.plans.work_list import WorkOptions, process_work_list
+from slideloom.plans.pyramids import cut_across_levels
+from slideloom.plans.work_list import WorkOptions, process_work_list, start_work_list
 from slideloom.settings import load_settings
 from slideloom.sources.csv_files import read_case_labels, read_manifest
 from slideloom.sources.feature_store import FeatureStore
 from slideloom.sources.listing import list_files, listed_form, read_annotation_files
 from slideloom.sources.preset_files import read_preset, write_preset
 from slideloom.sources.slide_store import SlideStore
-from slideloom.sources.tables import FEATURE_WIDTH, read_table, read_tables
+from slideloom.sources.tables import FEATURE_WIDTH, read_levels, read_table
 
 
 @command(
@@ -38,10 +41,14 @@ def manifest(spark: SparkSession, args: Namespace) -> None:
     write_manifest(files, listed_form(spark, args.root), args.output, labels, args.cap, args.seed, args.extension)
 
 
-@command(option("--manifest", "a manifest as CSV", required=True), opt.OUTPUT)
+@command(
+    option("--manifest", "a manifest as CSV", required=True),
+    opt.OUTPUT,
+    option("--downsamples", "keep a level for each of these", type=float, nargs="+", default=[SEGMENTATION_DOWNSAMPLE]),
+)
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Decode a manifest's scans into a new data folder. Needs openslide-python on the executors."""
-    ingest_scans(read_manifest(spark, args.manifest), args.output)
+    """Decode a manifest's new scans into a data folder. Needs openslide-python on the executors."""
+    ingest_scans(read_manifest(spark, args.manifest), args.output, downsamples=args.downsamples)
 
 
 @command(option("--root", "folder of <slide id>.xml and <slide id>.txt files", required=True), opt.OUTPUT)
@@ -63,20 +70,49 @@ def preset(spark: SparkSession, args: Namespace) -> None:
     opt.WORK_LIST,
     opt.PRESET,
     *opt.GRID,
+    opt.TEST,
     switch("--segment", "find tissue regions"),
+    switch("--preview", "store the regions' outlines, and draw and number them on the image"),
     switch("--patch", "lay patches over the regions"),
     switch("--stitch", "rebuild previews from the patches"),
     opt.SKIP,
 )
 def segment(spark: SparkSession, args: Namespace) -> None:
-    """Work through the work list: segment, patch and stitch each waiting slide."""
-    stages = args.segment, args.patch, args.stitch, args.skip
-    options = WorkOptions(read_preset(spark, args.preset), *stages, PatchGrid(args.patch_size, args.step), args.level)
-    slides, tiles = read_tables(spark, args.data, "slides", "slide_tiles")
+    """Work through the work list: segment, preview, patch and stitch each waiting slide."""
+    grid = PatchGrid(args.patch_size, args.step, args.test or DEFAULT_GRID.test)
+    usual = read_preset(spark, args.preset)
+    if isinstance(args.test, str):
+        usual = replace(usual, contour_fn=args.test)
+    options = WorkOptions(usual, args.segment, args.patch, args.stitch, args.skip, grid, args.level, args.preview)
+    slides, tiles = read_table(spark, args.data, "slides"), read_levels(spark, args.data)
     ledger = process_work_list(opt.entries_of(spark, args), slides, tiles, args.output, options)
     ledger.groupBy("status").count().show()
 
 
+@command(opt.DATA, opt.OUTPUT, opt.PRESET)
+def start_review(spark: SparkSession, args: Namespace) -> None:
+    """Segment and preview every slide by a preset, and save a work list to edit and hand to `segment`."""
+    start_work_list(read_levels(spark, args.data), args.output, read_preset(spark, args.preset))
+
+
+@command(
+    opt.DATA,
+    opt.OUTPUT,
+    opt.PRESET,
+    option("--seg-level", "level to find tissue on (default: the preset's, or the coarsest held)", type=int),
+    option("--vis-level", "level of the previews (default: the preset's, or the one segmented)", type=int),
+    option("--patch-level", "level to cut pictures from (default: the finest held)", type=int, default=-1),
+    option("--patch-size", "side of a patch in full-resolution pixels", type=int, default=DEFAULT_GRID.size),
+    opt.TEST,
+)
+def cut(spark: SparkSession, args: Namespace) -> None:
+    """Find tissue on one level of each slide, preview it on another, and store patch pictures from a third."""
+    levels = {name: level for name in ("seg_level", "vis_level") if (level := getattr(args, name)) is not None}
+    chosen = replace(read_preset(spark, args.preset), **levels)
+    grid = PatchGrid(args.patch_size, args.patch_size, args.test or chosen.contour_fn)
+    cut_across_levels(read_levels(spark, args.data), args.output, chosen, args.patch_level, grid)
+
+
 @command(option("--regions", "store of regions, such as <output of segment>/regions", required=True), opt.OUTPUT)
 def outlines(spark: SparkSession, args: Namespace) -> None:
     """Trace stored regions into polygons, as the table `tissue_contours` of the output folder."""
@@ -84,37 +120,29 @@ def outlines(spark: SparkSession, args: Namespace) -> None:
     tissue.export_outlines(Segmentation(*map(store.read, store.tables)), args.output)
 
 
-@command(
-    opt.DATA,
-    opt.OUTPUT,
-    *opt.GRID,
-    option("--test", "how to tell that a patch lies in tissue", choices=TISSUE_TESTS, default=PatchGrid().test),
-    opt.SKIP,
-)
+@command(opt.DATA, opt.OUTPUT, *opt.GRID, opt.TEST, opt.SKIP)
 def patch(spark: SparkSession, args: Namespace) -> None:
     """Store the patch corners of the saved tissue outlines."""
-    contours, grid = read_table(spark, args.data, "tissue_contours"), PatchGrid(args.patch_size, args.step, args.test)
+    grid = PatchGrid(args.patch_size, args.step, args.test or DEFAULT_GRID.test)
+    contours = read_table(spark, args.data, "tissue_contours")
     slides = read_table(spark, args.data, "slides") if args.level else None
     tissue.store_patches(contours, args.output, grid, args.level, slides, redo=not args.skip)
 
 
-_FOOTPRINT = option("--patch-size", "side of a patch in full-resolution pixels", type=int, default=PatchGrid().size)
-
-
 @command(
     opt.DATA,
     option("--patches", "store of patch corners", required=True),
     opt.OUTPUT,
-    _FOOTPRINT,
     option("--white", "drop patches of a lower mean saturation", type=float, default=BLANK_RULES.white_saturation),
     option("--black", "drop patches darker than this in all channels", type=float, default=BLANK_RULES.black_level),
     opt.SKIP,
 )
 def pictures(spark: SparkSession, args: Namespace) -> None:
-    """Cut out and store the pixels of stored patches."""
-    patches, tiles = SlideStore(spark, args.patches).read(), read_table(spark, args.data, "slide_tiles")
+    """Cut out and store the pixels of stored patches, at the size stored with them."""
+    patches = SlideStore(spark, args.patches)
+    tiles = tissue.under_patches(read_table(spark, args.data, "slide_tiles"), patches)
     rules = BlankRules(white_saturation=args.white, black_level=args.black)
-    tissue.store_pictures(patches, tiles, args.output, rules, args.patch_size, redo=not args.skip)
+    tissue.store_pictures(patches.read(), tiles, args.output, rules, "footprint", redo=not args.skip)
 
 
 @command(
@@ -122,7 +150,6 @@ def pictures(spark: SparkSession, args: Namespace) -> None:
     option("--patches", "store of patch corners, or of patch pictures", required=True),
     opt.SCANS,
     opt.OUTPUT,
-    _FOOTPRINT,
     *opt.ENCODER,
     opt.SKIP,
 )
@@ -134,8 +161,8 @@ def features(spark: SparkSession, args: Namespace) -> None:
     elif args.manifest:
         tissue.store_scan_features(patches, read_manifest(spark, args.manifest), encoder, args.output, redo=redo)
     else:
-        tiles = read_table(spark, args.data, "slide_tiles")
-        tissue.store_features(patches.read(), tiles, encoder, args.output, patch_size=args.patch_size, redo=redo)
+        tiles = tissue.under_patches(read_table(spark, args.data, "slide_tiles"), patches)
+        tissue.store_features(patches.read(), tiles, encoder, args.output, "footprint", redo)
 
 
 @command(opt.DATA, opt.OUTPUT, opt.FEATURES, option("--width", "features per patch", type=int, default=FEATURE_WIDTH))
@@ -145,4 +172,17 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     FeatureStore(spark, args.output).merge(opt.features_of(spark, args), slides, args.width)
 
 
-COMMANDS = (manifest, ingest, annotations, preset, segment, outlines, patch, pictures, features, publish)
+COMMANDS = (
+    manifest,
+    ingest,
+    annotations,
+    preset,
+    start_review,
+    segment,
+    outlines,
+    patch,
+    cut,
+    pictures,
+    features,
+    publish,
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,22 +11,23 @@ from slideloom.cli import options as opt
 from slideloom.cli.options import command, option
 from slideloom.operators.encoders import build_encoder
 from slideloom.operators.heatmaps import HeatmapStyle
-from slideloom.operators.ledger import regions_of_interest
+from slideloom.operators.ledger import regions_of_interest, slide_pyramids
 from slideloom.operators.scores import finite_scores
 from slideloom.plans.heatmaps import HeatmapInputs, HeatmapSettings, create_heatmaps, render_scores
+from slideloom.plans.listed_heatmaps import heatmaps_for_work_list
 from slideloom.plans.tissue import store_outline_previews
 from slideloom.queries import named_queries
 from slideloom.settings import load_settings
 from slideloom.sources.checkpoints import load_network
 from slideloom.sources.csv_files import read_manifest
 from slideloom.sources.png_files import write_png_files
+from slideloom.sources.preset_files import read_preset
 from slideloom.sources.slide_store import SlideStore
-from slideloom.sources.tables import read_tables, stream_table
+from slideloom.sources.tables import read_levels, read_optional_table, read_tables, stream_table
 from slideloom.streaming.intake import start_intake
 from slideloom.streaming.ledger import start_ledger
 from slideloom.streaming.monitor import start_monitor
 from slideloom.streaming.predictions import start_predictions
-from slideloom.tasks import TASKS
 
 _USE_ROI = option("--use-roi", "keep to the work list's regions of interest", action="store_true")
 _STREAM = (opt.DATA, opt.OUTPUT, option("--interval", "keep running, say every '1 minute' (default: drain and end)"))
@@ -35,16 +37,36 @@ def _rois(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return regions_of_interest(opt.entries_of(spark, args)) if args.use_roi else None
 
 
-@command(opt.DATA, opt.OUTPUT, opt.CHECKPOINTS, opt.SCANS, *opt.SETTINGS, _USE_ROI, opt.WORK_LIST)
+@command(
+    opt.DATA,
+    opt.OUTPUT,
+    opt.CHECKPOINTS,
+    opt.SCANS,
+    *opt.SETTINGS,
+    option("--classes", "names of the model's classes, if its task is not built in", nargs="+", default=()),
+    _USE_ROI,
+    opt.WORK_LIST,
+    opt.PRESET,
+    option("--saved-outlines", "do every slide from `tissue_contours`, instead of the work list", action="store_true"),
+)
 def heatmaps(spark: SparkSession, args: Namespace) -> None:
-    """Make attention heat maps and cut out top patches, from pixels, outlines and a saved model."""
+    """Segment the waiting slides, make their attention heat maps and cut out top patches, with a saved model."""
     settings = load_settings(HeatmapSettings(), args.settings, args.overrides)
-    tiles, contours = read_tables(spark, args.data, "slide_tiles", "tissue_contours")
+    classes, use_roi = tuple(args.classes) or settings.classes, args.use_roi or settings.use_roi
+    settings = replace(settings, classes=classes, use_roi=use_roi)
     encoder = build_encoder(spark, args.data, settings.encoder)
-    network = load_network(opt.checkpoints_of(spark, args), settings.model, settings.fold, TASKS[settings.task])
+    network = load_network(opt.checkpoints_of(spark, args), settings.model, settings.fold)
     manifest = read_manifest(spark, args.manifest) if args.manifest else None
-    inputs = HeatmapInputs(tiles, contours, encoder, network, _rois(spark, args), manifest)
-    create_heatmaps(inputs, settings, args.output)
+    slides = read_optional_table(spark, args.data, "slides")
+    if args.saved_outlines:
+        tables = read_tables(spark, args.data, "slide_tiles", "tissue_contours")
+        rois = regions_of_interest(opt.entries_of(spark, args)) if use_roi else None
+        inputs = HeatmapInputs(*tables, encoder, network, rois, manifest, pyramids=slide_pyramids(slides))
+        create_heatmaps(inputs, settings, args.output)
+    else:
+        tables = opt.entries_of(spark, args), slides, read_levels(spark, args.data)
+        preset = read_preset(spark, args.preset)
+        heatmaps_for_work_list(*tables, encoder, network, settings, args.output, preset, manifest).show()
 
 
 @command(
@@ -67,8 +89,9 @@ def render(spark: SparkSession, args: Namespace) -> None:
 @command(opt.DATA, opt.OUTPUT, option("--line-thickness", "in full-resolution pixels", type=int, default=50), opt.SKIP)
 def previews(spark: SparkSession, args: Namespace) -> None:
     """Draw outlines, holes and annotations over the slide images."""
-    tables = read_tables(spark, args.data, "slide_tiles", "tissue_contours", "annotation_files")
-    store_outline_previews(*tables, args.output, args.line_thickness, redo=not args.skip)
+    tables = read_tables(spark, args.data, "slide_tiles", "tissue_contours")
+    marks = read_optional_table(spark, args.data, "annotation_files")
+    store_outline_previews(*tables, marks, args.output, args.line_thickness, redo=not args.skip)
 
 
 @command(option("--images", "a store of images: heat maps, previews or stitches", required=True), opt.OUTPUT)

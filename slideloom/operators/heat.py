@@ -22,7 +22,7 @@ from slideloom.operators.scores import AVERAGE_RANK, clip_to_roi, with_percentil
 _UNLIMITED = 2**31 - 1
 
 
-def to_squares(patches: DataFrame, patch_size: int = PATCH_SIZE) -> DataFrame:
+def to_squares(patches: DataFrame, patch_size: int | str = PATCH_SIZE) -> DataFrame:
     """Squares from patches with `x`, `y`, `value` and the grid's `downsample`, `level_w` and `level_h`."""
     corner = (f"ceil({axis} / downsample) AS cell_{axis}" for axis in "xy")
     return patches.selectExpr("slide_id", *corner, f"{patch_side(patch_size)} AS side", "value", "level_w", "level_h")

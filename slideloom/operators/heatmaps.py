@@ -3,40 +3,41 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slideloom.functions.basics import exprs
 from slideloom.kernels.colour import COLOUR_MAPS, colourise
 from slideloom.kernels.filters import gaussian_blur
 from slideloom.operators.arrow_rows import Columns, WorkRow, map_rows
 from slideloom.operators.blocks import (
     BLOCK,
     BLOCK_KEY,
+    FIGURED_TILE_SCHEMA,
     IMAGE_COLUMNS,
-    TILE_SCHEMA,
     Box,
     attach,
     block_box,
-    channels,
     gather,
     image_blocks,
     read_pixels,
     slide_images,
-    to_tiles,
+    to_figured_tiles,
     touched_blocks,
     unpack_bits,
 )
 from slideloom.operators.heat import add_up_squares, squares_by_block, to_squares
-from slideloom.operators.images import crop_to_roi, patch_side, shrink_by_factor, shrink_to_fit
+from slideloom.operators.images import covered_pixels, crop_to_roi, patch_side, shrink_by_factor, shrink_to_fit
 from slideloom.operators.lookups import look_up, sized
 from slideloom.operators.masks import tissue_words
 from slideloom.operators.patching import PATCH_SIZE
 from slideloom.operators.scanlines import WORD
 from slideloom.runtime import materialise
 
+_FIGURES = np.dtype([("n_patches", "<i8"), ("heat", "<f8"), ("painted", bool)])
+
 
 @dataclass(frozen=True)
 class HeatmapStyle:
@@ -54,7 +55,7 @@ class HeatmapStyle:
             1 over the slide's number of patches.
         shrink_factor: make the finished image this many times smaller.
         max_size: if set, shrink the finished image until neither side exceeds it.
-        patch_size: the side of a patch at full resolution.
+        patch_size: the side of a patch at full resolution, or the tiles' column that has it for each slide.
     """
 
     colour_map: str = "jet"
@@ -67,7 +68,7 @@ class HeatmapStyle:
     threshold: float | None = None
     shrink_factor: int = 1
     max_size: int | None = None
-    patch_size: int = PATCH_SIZE
+    patch_size: int | str = PATCH_SIZE
 
     def __post_init__(self) -> None:
         if self.colour_map not in COLOUR_MAPS:
@@ -76,13 +77,6 @@ class HeatmapStyle:
             raise ValueError("alpha and overlap must be fractions, and shrink_factor at least 1")
 
 
-class _Painting(NamedTuple):
-    n_patches: np.ndarray
-    heat: np.ndarray
-    painted: np.ndarray
-    pixels: np.ndarray
-
-
 def _margin(style: HeatmapStyle) -> str:
     """SQL for how far the two blurs, of the heat and then of the colours, reach together."""
     return f"2 * int(side * (1 - {style.overlap}D))" if style.blur else "0"
@@ -128,7 +122,7 @@ def _tissue_mask(words: Columns, box: Box) -> np.ndarray:
     return unpack_bits(bits.ravel()).reshape(h, w)[box.within(whole_words)]
 
 
-def _paint(block: WorkRow, style: HeatmapStyle) -> _Painting:
+def _paint(block: WorkRow, style: HeatmapStyle) -> Columns:
     window, blur_reach = block_box(block, block.margin), block.margin // 2
     counts, totals = add_up_squares(block, window)
     heat, painted = totals / np.maximum(counts, 1), counts > 0
@@ -146,29 +140,36 @@ def _paint(block: WorkRow, style: HeatmapStyle) -> _Painting:
         colours = gaussian_blur(colours, blur_reach)
     pixels = np.rint(canvas + style.alpha * (colours - canvas)).astype(np.uint8)
     own = block_box(block).within(window)
-    return _Painting(counts[own], heat[own], painted[own], pixels[own])
+    figures = np.rec.fromarrays([counts[own], heat[own], painted[own]], _FIGURES)
+    return to_figured_tiles(pixels[own], np.asarray(figures), block_box(block))
 
 
-def heatmap_images(layers: DataFrame, style: HeatmapStyle, rois: DataFrame | None = None) -> DataFrame:
-    """Tiles of the finished images for the blocks of `add_heat`, cropped to any `rois` and shrunk as styled."""
-    images = map_rows(
-        layers, lambda block: to_tiles(_paint(block, style).pixels, block_box(block)), TILE_SCHEMA, IMAGE_COLUMNS
-    )
+def paint_tiles(layers: DataFrame, style: HeatmapStyle) -> DataFrame:
+    """Tiles of the whole painted images for the blocks of `add_heat`, with the `figures` behind their pixels."""
+    return map_rows(layers, lambda block: _paint(block, style), FIGURED_TILE_SCHEMA, IMAGE_COLUMNS)
+
+
+def fit_images(images: DataFrame, style: HeatmapStyle, rois: DataFrame | None = None) -> DataFrame:
+    """Stored painted tiles, cropped to any `rois` and shrunk as styled."""
     if rois is not None:
-        images = crop_to_roi(materialise(images), rois)
+        images = materialise(crop_to_roi(images, rois))
     if style.shrink_factor > 1:
-        images = shrink_by_factor(materialise(images), style.shrink_factor)
-    return images if style.max_size is None else shrink_to_fit(materialise(images), style.max_size)
+        images = materialise(shrink_by_factor(images, style.shrink_factor))
+    return images if style.max_size is None else shrink_to_fit(images, style.max_size)
 
 
-def heatmap_pixels(layers: DataFrame, style: HeatmapStyle) -> DataFrame:
-    """The pixels of `add_heat` that a patch covers: by how many, their `heat`, whether `painted`, and the colour."""
+def heatmap_pixels(tiles: DataFrame) -> DataFrame:
+    """The pixels of `paint_tiles` that a patch covers: by how many, their `heat`, whether `painted`, and the colour."""
+    schema = "x int, y int, n_patches bigint, heat double, painted boolean, r int, g int, b int"
+    return covered_pixels(tiles, _FIGURES, schema)
 
-    def covered_pixels(block: WorkRow) -> Columns:
-        painting = _paint(block, style)
-        covered = painting.n_patches > 0
-        figures = {name: getattr(painting, name)[covered] for name in ("n_patches", "heat", "painted")}
-        return block_box(block).positions(covered) | figures | channels(painting.pixels[covered])
 
-    schema = "x int, y int, n_patches bigint, heat double, painted boolean, r int, g int, b int"
-    return map_rows(layers.where("squares IS NOT NULL"), covered_pixels, schema)
+def painted_totals(tiles: DataFrame) -> DataFrame:
+    """Per slide of `paint_tiles` that a patch covers: `n_painted` pixels and their `mean_heat`."""
+
+    def add_up(tile: WorkRow) -> Columns:
+        records = np.frombuffer(tile.figures, _FIGURES)
+        return {"n": [records["painted"].sum()], "heat": [records["heat"][records["painted"]].sum()]}
+
+    sums = map_rows(tiles.select("slide_id", "figures").dropna(), add_up, "n bigint, heat double")
+    return sums.groupBy("slide_id").agg(*exprs("sum(n) AS n_painted", "try_divide(sum(heat), sum(n)) AS mean_heat"))

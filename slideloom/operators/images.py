@@ -190,6 +190,19 @@ def tile_pixels(tiles: DataFrame) -> DataFrame:
     return map_rows(tiles, unpack, "x int, y int, r int, g int, b int")
 
 
+def covered_pixels(tiles: DataFrame, record: np.dtype, schema: str) -> DataFrame:
+    """`tile_pixels` for the covered pixels of tiles with `figures`, with those fields of the record in `schema`."""
+
+    def unpack(tile: WorkRow) -> Columns:
+        box = Box(tile.tile_x, tile.tile_y, tile.tile_x + tile.w, tile.tile_y + tile.h)
+        records, pixels = np.frombuffer(tile.figures, record), np.frombuffer(tile.rgb, np.uint8).reshape(-1, 3)
+        covered = records[record.names[0]] != 0
+        figures = {name: records[name][covered] for name in record.names}
+        return box.positions(covered.reshape(box.shape)) | figures | channels(pixels[covered])
+
+    return map_rows(tiles.where("figures IS NOT NULL"), unpack, schema)
+
+
 def png_pages(tiles: DataFrame, page_size: int = 2048) -> DataFrame:
     """Each image as `png` files for viewing: a single page or, if it is larger, one at each (page_x, page_y)."""
 

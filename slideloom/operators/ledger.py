@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from slideloom.operators.patching import TISSUE_TESTS
 from slideloom.presets import DEFAULT_PRESET, Preset
 
 STAGE_COLUMNS = {"segment": "seg_secs", "patch": "patch_secs", "stitch": "stitch_secs"}
+# What an entry says about its slide besides the settings: its label and its region of interest.
+NOTES = ("label", "x1", "y1", "x2", "y2")
 
 
 def with_slide_id(entries: DataFrame, extension: str = SLIDE_EXTENSION) -> DataFrame:
@@ -34,6 +37,17 @@ def waiting_entries(entries: DataFrame) -> DataFrame:
     return current_entries(entries).where("coalesce(process, 1) = 1")
 
 
+def resting_entries(entries: DataFrame) -> DataFrame:
+    """The newest entry of each slide that is not to be processed."""
+    return current_entries(entries).where("process != 1")
+
+
+def named_labels(entries: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """The entries with a class number in `label` replaced by its name, and no label by "Unspecified"."""
+    names = {str(y): name for y, name in enumerate(classes)}
+    return entries.replace(names, subset="label").fillna("Unspecified", "label")
+
+
 def regions_of_interest(entries: DataFrame) -> DataFrame:
     """(slide_id, roi) for slides whose newest entry has a complete box; `roi` holds x1, y1, x2 and y2."""
     boxed = current_entries(entries).where("x1 IS NOT NULL AND y1 IS NOT NULL AND x2 IS NOT NULL AND y2 IS NOT NULL")
@@ -52,12 +66,13 @@ def fill_settings(frame: DataFrame, preset: Preset = DEFAULT_PRESET) -> DataFram
     return frame.withColumns({name: filled(name, default) for name, default in asdict(preset).items()})
 
 
-def resolve_settings(entries: DataFrame, preset: Preset = DEFAULT_PRESET) -> DataFrame:
-    """The name and full settings of each waiting slide, and whether they are `valid`.
+def resolve_settings(entries: DataFrame, preset: Preset = DEFAULT_PRESET, keep: Sequence[str] = ()) -> DataFrame:
+    """The name and full settings of each waiting slide, whether they are `valid`, and any columns to `keep`.
 
     Impossible values are kept, so that whoever edits the list can see them.
     """
-    filled = fill_settings(waiting_entries(entries), preset).selectExpr("slide_id", "slide_name", *asdict(preset))
+    columns = "slide_id", "slide_name", *asdict(preset), *(name for name in keep if name in entries.columns)
+    filled = fill_settings(waiting_entries(entries), preset).selectExpr(*columns)
     parsed = filled.withColumns({name: id_list(name) for name in ("keep_ids", "exclude_ids")})
     in_range = F.expr(
         """keep_ids IS NOT NULL AND exclude_ids IS NOT NULL AND sthresh BETWEEN 0 AND 255

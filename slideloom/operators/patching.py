@@ -12,8 +12,9 @@ All other columns are passed on to the patches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import InitVar, dataclass, field
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -28,18 +29,37 @@ from slideloom.runtime import spread
 PATCH_SIZE = 256
 # Grid rows that stay together in a task: small shapes stay whole, and a giant one is cut into bands.
 _BAND_ROWS = 16
+_MAX_TEST_POINTS = 9
 
 
 @dataclass(frozen=True)
 class TissueTest:
-    """Points of a patch, of which one or all must lie in the tissue.
+    """Some points of a patch, and a `rule` that says from whether each lies in the tissue if the patch does.
 
-    On each axis a point is at the patch's "corner", its "centre", or shifted from the centre to the "near" or the
-    "far" side. Whatever the test, a patch whose centre is strictly inside a hole is dropped.
+    On each axis a point is at the patch's "corner", its "centre", shifted from the centre to the "near" or the "far"
+    side, or at a fraction of the side. The rule is any function of a tuple of booleans. It is asked once for each
+    combination and never per patch. Whatever the test, a patch whose centre is strictly inside a hole is dropped.
     """
 
-    points: tuple[tuple[str, str], ...]
-    needs_all: bool = False
+    points: tuple[tuple[str | float, str | float], ...]
+    rule: InitVar[Callable[[tuple[bool, ...]], bool]] = any
+    verdicts: tuple[bool, ...] = field(init=False, repr=False)
+
+    def __post_init__(self, rule: Callable[[tuple[bool, ...]], bool]) -> None:
+        if not 1 <= len(self.points) <= _MAX_TEST_POINTS or rule((False,) * len(self.points)):
+            raise ValueError(f"a test has 1 to {_MAX_TEST_POINTS} points, and needs at least one in the tissue")
+        combinations = product((False, True), repeat=len(self.points))
+        object.__setattr__(self, "verdicts", tuple(bool(rule(inside)) for inside in combinations))
+
+
+def _bitwise(verdicts: Sequence[bool], hits: Sequence[str]) -> str:
+    """SQL that looks up a test's verdict for every bit of the points' `hits`, by cases of the first point."""
+    if len(set(verdicts)) == 1:
+        return "-1L" if verdicts[0] else "0L"
+    outside, inside = verdicts[: len(verdicts) // 2], verdicts[len(verdicts) // 2 :]
+    never_hurts = all(map(operator.le, outside, inside))
+    if_outside = _bitwise(outside, hits[1:]) if never_hurts else f"(~{hits[0]} & {_bitwise(outside, hits[1:])})"
+    return f"(({hits[0]} & {_bitwise(inside, hits[1:])}) | {if_outside})"
 
 
 _AROUND_CENTRE = tuple(product(("near", "far"), repeat=2))
@@ -48,21 +68,24 @@ TISSUE_TESTS = {
     "basic": TissueTest((("corner", "corner"),)),
     "center": TissueTest((("centre", "centre"),)),
     "four_pt": TissueTest(_AROUND_CENTRE),
-    "four_pt_hard": TissueTest(_AROUND_CENTRE, needs_all=True),
+    "four_pt_hard": TissueTest(_AROUND_CENTRE, all),
 }
 
 
 @dataclass(frozen=True)
 class PatchGrid:
-    """Square patches of side `size`, `step` apart. `centre_shift` is a fraction of half the side."""
+    """Square patches of side `size`, `step` apart. `centre_shift` is a fraction of half the side.
+
+    `test` is a name in `TISSUE_TESTS`, or a test of the caller's own, which no shape's `contour_fn` overrides.
+    """
 
     size: int = PATCH_SIZE
     step: int = PATCH_SIZE
-    test: str = "four_pt"
+    test: str | TissueTest = "four_pt"
     centre_shift: float = 0.5
 
     def __post_init__(self) -> None:
-        if self.test not in TISSUE_TESTS:
+        if isinstance(self.test, str) and self.test not in TISSUE_TESTS:
             raise ValueError(f"unknown tissue test {self.test!r}; choose from {sorted(TISSUE_TESTS)}")
         if self.size < 1 or self.step < 1 or not 0 <= self.centre_shift <= 1:
             raise ValueError("size and step must be positive, and centre_shift between 0 and 1")
@@ -87,17 +110,23 @@ class _GridLayer:
         offset: SQL for the distance of each kind of test point from the patch's corner.
     """
 
-    def __init__(self, shapes: DataFrame, number: str, grid: PatchGrid, tests: Sequence[str] | None = None) -> None:
+    def __init__(self, shapes: DataFrame, number: str, grid: PatchGrid, every_test: bool = False) -> None:
         self.number = number
         self.given = set(shapes.columns)
-        self.tests = tests or (list(TISSUE_TESTS) if "contour_fn" in self.given else [grid.test])
-        self.points = sorted({point for test in self.tests for point in TISSUE_TESTS[test].points})
+        self.tests: Mapping[str, TissueTest] = TISSUE_TESTS
+        if isinstance(grid.test, TissueTest):
+            self.tests = (TISSUE_TESTS if every_test else {}) | {"own_test": grid.test}
+        elif not every_test and "contour_fn" not in self.given:
+            self.tests = {grid.test: TISSUE_TESTS[grid.test]}
+        self.points = {point for test in self.tests.values() for point in test.points}
         scale = {axis: f"scale_{axis}" if f"scale_{axis}" in self.given else "1" for axis in "xy"}
         self.size = {axis: f"({grid.size}L * {scale[axis]})" for axis in "xy"}
         self.step = {axis: f"({grid.step}L * {scale[axis]})" for axis in "xy"}
         centre = f"({self.size['x']} div 2)"
         shift = f"floor({centre} * {grid.centre_shift}D)"
         self.offset = {"corner": "0", "near": f"({centre} - {shift})", "centre": centre, "far": f"({centre} + {shift})"}
+        fractions = {place for point in self.points for place in point} - self.offset.keys()
+        self.offset |= {fraction: f"floor({self.size['x']} * {float(fraction)}D)" for fraction in fractions}
 
     def anchor(self, shapes: DataFrame) -> DataFrame:
         """Replace the bounds by the first corner (`grid_x`, `grid_y`) and the number of corners (`n_x`, `n_y`)."""
@@ -136,16 +165,16 @@ class _GridLayer:
             return f"bit_or(if({where}, {bits}, 0L))"
 
         def accepted(name: str) -> str:
-            test = TISSUE_TESTS[name]
+            test = self.tests[name]
             points = [hits(dx, f"ring_no = 0 AND dy = {self.offset[dy]}") for dx, dy in test.points]
-            return f"({(' & ' if test.needs_all else ' | ').join(points)}) & ~{hits('centre', 'ring_no > 0')} AS {name}"
+            return f"{_bitwise(test.verdicts, points)} & ~{hits('centre', 'ring_no > 0')} AS {name}"
 
         keys = [column for column in words.columns if column not in ("ring_no", "dy", "y", "first_x", "last_x")]
         return words.groupBy(*keys).agg(*exprs(*map(accepted, self.tests)))
 
     def corners(self, accepted: DataFrame) -> DataFrame:
         """One (x, y) row per accepted corner."""
-        choice = self.tests[0]
+        choice = next(iter(self.tests))
         if len(self.tests) > 1:
             choice = "CASE contour_fn " + " ".join(f"WHEN '{test}' THEN {test}" for test in self.tests) + " END"
         working = {"grid_x", "grid_y", "n_x", "n_y", "grid_row", "band", "word", *self.tests}
@@ -206,9 +235,8 @@ def patch_regions(regions: DataFrame, borders: DataFrame, grid: PatchGrid = DEFA
 
 def count_by_test(contours: DataFrame, grid: PatchGrid = DEFAULT_GRID) -> DataFrame:
     """Per outline: `n_candidates`, and as `n_<test>` how many of them each tissue test accepts."""
-    tests = list(TISSUE_TESTS)
-    layer = _GridLayer(contours, "contour_no", grid, tests)
-    anchored = layer.anchor(_with_bounds(contours))
+    layer = _GridLayer(contours, "contour_no", grid, every_test=True)
+    anchored, tests = layer.anchor(_with_bounds(contours)), list(layer.tests)
     keys = ["slide_id", "contour_no"]
     candidates = anchored.selectExpr(*keys, "n_x * n_y AS n", *(f"0L AS {test}" for test in tests))
     accepted = _accept_contours(layer, anchored).selectExpr(*keys, "0L", *tests)
@@ -228,11 +256,16 @@ def apply_slide_settings(contours: DataFrame, settings: DataFrame, pyramids: Dat
     return ruled.where(is_chosen("contour_no")).drop("keep_ids", "exclude_ids")
 
 
-def level_scales(pyramids: DataFrame, level: int) -> DataFrame:
-    """(slide_id, scale_x, scale_y) for patching at a pyramid level; each level a slide lacks halves its last one."""
+def with_level_scales(pyramids: DataFrame, level: int) -> DataFrame:
+    """Add `scale_x` and `scale_y` for patching at a pyramid level; each level a slide lacks halves its last one."""
     nearest = f"least({level}, size(levels) - 1)"
 
     def scale(side: str) -> str:
         return f"shiftleft(levels[0].{side} div levels[{nearest}].{side}, {level} - {nearest})"
 
-    return pyramids.selectExpr("slide_id", f"{scale('w')} AS scale_x", f"{scale('h')} AS scale_y")
+    return pyramids.selectExpr("*", f"{scale('w')} AS scale_x", f"{scale('h')} AS scale_y")
+
+
+def level_scales(pyramids: DataFrame, level: int) -> DataFrame:
+    """(slide_id, scale_x, scale_y) by `with_level_scales`."""
+    return with_level_scales(pyramids, level).select("slide_id", "scale_x", "scale_y")

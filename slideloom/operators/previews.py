@@ -7,6 +7,7 @@ from functools import reduce
 import numpy as np
 from pyspark.sql import DataFrame
 
+from slideloom.functions.basics import exprs
 from slideloom.kernels.drawing import line_dots, number_dots
 from slideloom.kernels.filters import spread_squares
 from slideloom.operators import scanlines
@@ -15,6 +16,7 @@ from slideloom.operators.blocks import (
     BLOCK,
     BLOCK_KEY,
     IMAGE_COLUMNS,
+    TILE,
     TILE_SCHEMA,
     attach,
     block_box,
@@ -31,12 +33,12 @@ from slideloom.operators.lookups import look_up, sized
 
 # Pens in drawing order, so that later ones cover earlier ones.
 PEN_COLOURS = {"tissue": (0, 255, 0), "hole": (0, 0, 255), "annotation": (255, 0, 0), "number": (0, 0, 0)}
-_PEN = {name: number for number, name in enumerate(PEN_COLOURS, start=1)}
+_PEN = {name: 1 << number for number, name in enumerate(PEN_COLOURS)}
 _STROKE = ["pen", "number", "x1", "y1", "x2", "y2"]
 
 
 def _ink(lot: WorkRow) -> Columns:
-    """For every pixel of a block, the last pen that touches it in this lot of strokes; 0 for none."""
+    """For every pixel of a block, a bit for each pen that touches it in this lot of strokes."""
     box, strokes, width = block_box(lot), lot.strokes, lot.pen_width
     origin, size = np.subtract(box[:2], width // 2), np.add(box.shape[::-1], width - 1)
     starts, ends = (np.column_stack([strokes[f"x{end}"], strokes[f"y{end}"]]) - origin for end in "12")
@@ -48,16 +50,21 @@ def _ink(lot: WorkRow) -> Columns:
         else:
             dots = line_dots(starts[own], ends[own], size)
         x, y = dots[((dots >= 0) & (dots < size)).all(axis=1)].T
-        tips[y, x] = pen
-    return {"pens": [spread_squares(tips, width, np.maximum).tobytes()]}
+        tips[y, x] |= np.uint8(pen)
+    return {"pens": [spread_squares(tips, width, np.bitwise_or).tobytes()]}
+
+
+def _all_pens(block: WorkRow) -> np.ndarray:
+    return reduce(np.bitwise_or, (np.frombuffer(layer, np.uint8) for layer in block.ink["pens"]))
 
 
 def _apply_ink(block: WorkRow) -> Columns:
     box = block_box(block)
     pixels = read_pixels(block, box)
-    layers = (np.frombuffer(layer, np.uint8).reshape(box.shape) for layer in block.ink["pens"])
-    pens = reduce(np.maximum, layers, np.zeros(box.shape, np.uint8))
-    pixels[pens > 0] = np.array(list(PEN_COLOURS.values()))[pens[pens > 0] - 1]
+    if len(block.ink["pens"]):
+        pens = _all_pens(block).reshape(box.shape)
+        for name, colour in PEN_COLOURS.items():
+            pixels[pens & _PEN[name] > 0] = colour
     return to_tiles(pixels, box)
 
 
@@ -70,31 +77,45 @@ def _number_strokes(contours: DataFrame, images: DataFrame) -> DataFrame:
     return placed.selectExpr(*images.columns, f"{_PEN['number']} AS pen", "contour_no AS number", *ends)
 
 
-def draw_outlines(
+def outline_ink(
     tiles: DataFrame,
     contours: DataFrame,
     marks: DataFrame | None = None,
-    line_thickness: int = 50,
-    numbered: bool = True,
+    line_thickness: int | str = 50,
     block_size: int = BLOCK,
 ) -> DataFrame:
-    """Tiles of each image with its outlines, their holes and numbers, and readers' `marks` drawn in `PEN_COLOURS`.
+    """Per block that a pen touches, the `ink` of the outlines, their holes and numbers, and readers' `marks`.
 
-    `line_thickness` is in full-resolution pixels; a line is at least one pixel of the image wide.
+    `line_thickness` is in full-resolution pixels, and may be SQL over the tiles. A line is at least one pixel of the
+    image wide, and at most a tile.
     """
-    pen_width = f"int(greatest({line_thickness} div downsample, 1)) AS pen_width"
+    pen_width = f"int(least(greatest({line_thickness} div downsample, 1), {TILE})) AS pen_width"
     images = sized(slide_images(tiles).selectExpr("*", pen_width, f"{block_size} AS block_size"))
     pen = f"if(ring_no = 0, {_PEN['tissue']}, {_PEN['hole']}) AS pen"
     rings = scanlines.contour_rings(contours).selectExpr("slide_id", pen, "0L AS number", "ring")
     if marks is not None:
         rings = rings.union(marks.selectExpr("slide_id", str(_PEN["annotation"]), "0L", "ring"))
-    strokes = scanlines.ring_edges(look_up(rings, images), "downsample")
-    if numbered:
-        strokes = strokes.unionByName(_number_strokes(contours, images))
+    strokes = scanlines.ring_edges(look_up(rings, images), "downsample").unionByName(_number_strokes(contours, images))
 
     reach = f"pen_width * if(pen = {_PEN['number']}, 1 + 2 * length(number), 1)"
     extents = [(f"least({a}1, {a}2) - {reach}", f"greatest({a}1, {a}2) + {reach}") for a in "xy"]
     shared = ["level_w", "level_h", "pen_width", "block_size"]
     lots = gather_in_lots(touched_blocks(strokes, *extents, block_size), "strokes", _STROKE, shared)
-    ink = gather(map_rows(lots, _ink, "pens binary", BLOCK_KEY), "ink", ["pens"])
+    return gather(map_rows(lots, _ink, "pens binary", BLOCK_KEY), "ink", ["pens"])
+
+
+def draw_ink(tiles: DataFrame, ink: DataFrame, block_size: int = BLOCK) -> DataFrame:
+    """Tiles of each image with its `outline_ink` drawn on it in `PEN_COLOURS`."""
     return map_rows(attach(image_blocks(tiles, "0", block_size), ink), _apply_ink, TILE_SCHEMA, IMAGE_COLUMNS)
+
+
+def count_ink(ink: DataFrame) -> DataFrame:
+    """Per slide with ink, the pixels that show each pen below the numbers: `n_tissue`, `n_hole` and `n_annotation`."""
+    lines = {f"n_{name}": bit for name, bit in _PEN.items() if name != "number"}
+
+    def count(block: WorkRow) -> Columns:
+        pens = _all_pens(block) % _PEN["number"]
+        return {name: [np.count_nonzero(pens // bit == 1)] for name, bit in lines.items()}
+
+    counts = map_rows(ink, count, ", ".join(f"{name} bigint" for name in lines))
+    return counts.groupBy("slide_id").agg(*exprs(*(f"sum({name}) AS {name}" for name in lines)))

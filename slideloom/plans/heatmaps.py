@@ -1,25 +1,26 @@
 """From slide images, outlines and a saved model to attention maps, sampled patches and heat map images.
 
-Every stage is a `SlideStore` below the output folder, so a rerun does only what is missing. A folder belongs to one
-set of settings: stored stages are reused whatever the settings of the later run are.
+Every stage is a `SlideStore` below the output folder, keyed by all that it depends on: outlines, encoder, weights
+and settings. A rerun does only the stages and slides for which one of those has changed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slideloom.kernels.network import Network
-from slideloom.operators.blocks import slide_images
+from slideloom.operators.blocks import IMAGE_COLUMNS, image_blocks, slide_images
 from slideloom.operators.encoders import DEFAULT_ENCODER, Encoder, EncoderChoice, encode_pictures
-from slideloom.operators.heatmaps import HeatmapStyle, add_heat, heat_canvas, heatmap_images
+from slideloom.operators.heatmaps import HeatmapStyle, add_heat, fit_images, heat_canvas, paint_tiles
 from slideloom.operators.images import whole_images
-from slideloom.operators.inference import attention_for_prediction, predict_bags, score_patches, with_ranked_classes
+from slideloom.operators.inference import attention_for_prediction, predict_scored, score_patches, with_ranked_classes
 from slideloom.operators.lookups import look_up
-from slideloom.operators.patching import PATCH_SIZE, PatchGrid
+from slideloom.operators.patching import PATCH_SIZE, PatchGrid, level_scales, patch_contours
 from slideloom.operators.pictures import cut_pictures
 from slideloom.operators.scores import (
     EXTREMES,
@@ -29,12 +30,11 @@ from slideloom.operators.scores import (
     sample_percentile_range,
     with_percentiles,
 )
-from slideloom.plans.tissue import patches_of_slides
 from slideloom.runtime import materialise, side_by_side
 from slideloom.settings import flatten
 from slideloom.sources.csv_files import write_csv, write_run_settings
 from slideloom.sources.scans import Opener, open_scan, read_pictures, scan_paths
-from slideloom.sources.slide_store import SlideStore
+from slideloom.sources.slide_store import SlideStore, with_digest
 from slideloom.sources.versions import VersionedFolder
 from slideloom.tasks import TASKS
 
@@ -64,8 +64,12 @@ class HeatmapSettings:
 
     Attributes:
         task, model, fold: the saved network, and the task that names its classes.
+        classes: the names of the network's classes, for a task that is not built in.
         encoder: how pictures become features.
-        patch_size: the side of a patch at full resolution.
+        patch_size, patch_level, custom_downsample: the side of a patch in pixels of a pyramid level, after those
+            have been shrunk by a further factor. They should be those that the network was trained with.
+        vis_level: for a work list, the level to paint on where an entry names none; negative leaves it to the preset.
+        use_roi: keep dense maps and samples to the work list's regions of interest.
         overlap: the share by which neighbours of the dense grid overlap.
         shift_points: test four points around a patch's centre for tissue, rather than the centre alone.
         rank_among_coarse: rank dense scores among the slide's coarse ones, rather than among themselves.
@@ -78,8 +82,13 @@ class HeatmapSettings:
     task: str = "subtype"
     model: str = "subtype_multi"
     fold: int = 0
+    classes: tuple[str, ...] = ()
     encoder: EncoderChoice = DEFAULT_ENCODER
     patch_size: int = PATCH_SIZE
+    patch_level: int = 0
+    custom_downsample: int = 1
+    vis_level: int = -1
+    use_roi: bool = False
     overlap: float = 0.5
     shift_points: bool = True
     rank_among_coarse: bool = True
@@ -88,6 +97,16 @@ class HeatmapSettings:
     samples: tuple[PatchSample, ...] = (PatchSample(),)
     style: HeatmapStyle = field(default_factory=HeatmapStyle)
 
+    def __post_init__(self) -> None:
+        if self.patch_level < 0 or self.custom_downsample < 1:
+            raise ValueError("patch_level must not be negative, and custom_downsample must be at least 1")
+
+    def class_names(self) -> tuple[str, ...]:
+        """The given `classes`, or else the task's."""
+        if not (self.classes or self.task in TASKS):
+            raise ValueError(f"name the classes of task {self.task!r}, or choose from {sorted(TASKS)}")
+        return self.classes or TASKS[self.task].classes
+
     def grid(self, overlap: float) -> PatchGrid:
         """The patch grid with the given overlap."""
         return PatchGrid.overlapping(overlap, self.patch_size, self.shift_points)
@@ -98,7 +117,10 @@ class HeatmapInputs(NamedTuple):
 
     Attributes:
         rois: if given, dense maps and samples keep to each slide's region of interest.
-        manifest: if given, patches are read at full resolution from its scan files instead of from the tiles.
+        manifest: if given, patches are read from its scan files instead of from tiles.
+        pyramids: each slide's `levels`; needed for a patch level above 0.
+        patch_tiles: the level to cut patches from, if it is not the one of `tiles`, which is painted on.
+        labels: if given, each slide's true `label` is reported, and its images and samples are grouped by it.
     """
 
     tiles: DataFrame
@@ -108,18 +130,9 @@ class HeatmapInputs(NamedTuple):
     rois: DataFrame | None = None
     manifest: DataFrame | None = None
     opener: Opener = open_scan
-
-    def pictures(self, patches: DataFrame, tiles: DataFrame, size: int) -> DataFrame:
-        """The pictures of patches, given the tiles of their slides."""
-        if self.manifest is None:
-            return cut_pictures(patches, tiles, patch_size=size)
-        scans = scan_paths(self.manifest).selectExpr("*", f"{size} AS patch_size", "0 AS patch_level")
-        return read_pictures(patches, scans, self.opener)
-
-    def features(self, contours: DataFrame, tiles: DataFrame, grid: PatchGrid) -> DataFrame:
-        """The unrounded features of a grid laid over the outlines whose slide is among `tiles`."""
-        pictures = self.pictures(patches_of_slides(contours, tiles, grid), tiles, grid.size)
-        return encode_pictures(pictures, self.encoder, "double")
+    pyramids: DataFrame | None = None
+    patch_tiles: DataFrame | None = None
+    labels: DataFrame | None = None
 
 
 class Attention(NamedTuple):
@@ -130,34 +143,11 @@ class Attention(NamedTuple):
     dense: DataFrame | None
 
 
-def store_slide_attention(inputs: HeatmapInputs, settings: HeatmapSettings, output: str) -> Attention:
-    """Classify each slide by its non-overlapping patches, then score the dense grid.
+class Painted(NamedTuple):
+    """The stored tiles of heat maps: `whole` as they were painted, and `finished` after cropping and shrinking."""
 
-    Dense features are many and needed once, so they are scored where they are made and never stored.
-    """
-    spark, images, network = inputs.tiles.sparkSession, slide_images(inputs.tiles), inputs.network
-
-    def score_coarse(features: DataFrame) -> list[DataFrame]:
-        judged = materialise(predict_bags(features, {settings.fold: network}))
-        return [judged, attention_for_prediction(score_patches(features, network), judged)]
-
-    def score_dense(contours: DataFrame, tiles: DataFrame, predictions: DataFrame, coarse: DataFrame) -> DataFrame:
-        outlines = contours if inputs.rois is None else look_up(contours, inputs.rois, "left")
-        scored = score_patches(inputs.features(outlines, tiles, settings.grid(settings.overlap)), network)
-        scores = materialise(attention_for_prediction(scored, predictions))
-        if settings.rank_among_coarse:
-            return percentiles_among(scores, coarse, SCORE_TOLERANCE).select(*scores.columns, "percentile")
-        return with_percentiles(scores).select(*scores.columns, "percentile")
-
-    tissue = inputs.contours, inputs.tiles
-    encode = partial(inputs.features, grid=settings.grid(0.0))
-    encoded = SlideStore(spark, f"{output}/features").update(images, encode, *tissue)
-    coarse_store = SlideStore(spark, f"{output}/coarse_attention", ["predictions", "rows"])
-    first_look = coarse_store.update_tables(images, score_coarse, encoded)
-    if not settings.dense:
-        return Attention(*first_look, None)
-    dense = SlideStore(spark, f"{output}/dense_attention").update(images, score_dense, *tissue, *first_look)
-    return Attention(*first_look, dense)
+    whole: DataFrame
+    finished: DataFrame
 
 
 def store_heatmaps(
@@ -167,13 +157,27 @@ def store_heatmaps(
     style: HeatmapStyle,
     output: str,
     rois: DataFrame | None = None,
-) -> DataFrame:
-    """Paint (slide_id, x, y, percentile) patches on a `heat_canvas`, and store the whole images as tiles."""
+) -> Painted:
+    """Paint (slide_id, x, y, percentile) patches on a `heat_canvas`, and store the finished images as tiles.
+
+    The columns of `images` must change when a slide's patches or canvas do; a `label` among them groups the files.
+    If the images are cropped or shrunk, the whole ones are kept in `<output>/whole`.
+    """
+    spark, groups = canvas.sparkSession, [name for name in images.columns if name == "label"]
 
     def paint(their_canvas: DataFrame, their_patches: DataFrame) -> DataFrame:
-        return heatmap_images(add_heat(their_canvas, their_patches, images, style), style, rois)
+        return paint_tiles(add_heat(their_canvas, their_patches, images, style), style)
 
-    return SlideStore(canvas.sparkSession, output).update(images, paint, canvas, ranked)
+    plain, store = replace(style, shrink_factor=1, max_size=None), SlideStore(spark, output, grouped_by=groups)
+    if rois is None and style == plain:
+        whole = store.update(images, paint, canvas, ranked, settings=style)
+        return Painted(whole, whole)
+    whole = SlideStore(spark, f"{output}/whole").update(images, paint, canvas, ranked, settings=plain)
+
+    def fit(todo: DataFrame) -> DataFrame:
+        return todo.limit(0).unionByName(fit_images(todo, style, rois), allowMissingColumns=True)
+
+    return Painted(whole, store.update(_with_optional(images, rois), fit, whole, settings=[style, "fitted"]))
 
 
 def render_scores(
@@ -185,50 +189,147 @@ def render_scores(
     rois: DataFrame | None = None,
 ) -> DataFrame:
     """Store every image with one grid's finite scores painted on it. A slide's `roi` is ranked and shown alone."""
-    ranked = with_percentiles(scores if rois is None else clip_to_roi(scores, rois))
-    return store_heatmaps(heat_canvas(tiles, contours, style), ranked, slide_images(tiles), style, output, rois)
+    shown = scores if rois is None else clip_to_roi(scores, rois)
+    images = materialise(with_digest(with_digest(slide_images(tiles), contours, "outlines"), shown, "scores"))
+    canvas = heat_canvas(tiles, contours, style)
+    return store_heatmaps(canvas, with_percentiles(shown), images, style, output, rois).finished
+
 
+def _with_optional(slides: DataFrame, known: DataFrame | None) -> DataFrame:
+    return slides if known is None else slides.join(known, "slide_id", "left")
 
-def _store_sample(inputs: HeatmapInputs, ranked: DataFrame, size: int, output: str, sample: PatchSample) -> DataFrame:
-    def cut(patches: DataFrame, tiles: DataFrame) -> DataFrame:
-        identity = "contour_no, x, y"
-        if inputs.rois is not None:
-            patches = clip_to_roi(patches, inputs.rois)
-        if sample.mode == "range":
-            picks = sample_percentile_range(patches, sample.low, sample.high, sample.k, sample.seed, identity)
+
+class _Job:
+    """The stages of one run. `images` has each slide's image, the `footprint` of its patches and its outlines' hash."""
+
+    def __init__(self, inputs: HeatmapInputs, settings: HeatmapSettings, output: str) -> None:
+        self.inputs, self.settings, self.output, self.spark = inputs, settings, output, inputs.tiles.sparkSession
+        self.source = inputs.tiles if inputs.patch_tiles is None else inputs.patch_tiles
+        images = with_digest(slide_images(inputs.tiles), inputs.contours, "outlines")
+        images = images.join(slide_images(self.source).selectExpr("slide_id", "level_no AS cut_from"), "slide_id")
+        if settings.patch_level:
+            images = images.join(level_scales(inputs.pyramids, settings.patch_level), "slide_id", "left")
         else:
-            picks = extreme_patches(patches, sample.k, [sample.mode], identity)
-        return inputs.pictures(picks.select("slide_id", "pick_no", "contour_no", "x", "y", "percentile"), tiles, size)
+            images = images.selectExpr("*", "1L AS scale_x", "1L AS scale_y")
+        # Without a known pyramid, each level halves the one before.
+        scales = {
+            name: settings.custom_downsample * F.coalesce(name, F.lit(1 << settings.patch_level))
+            for name in ("scale_x", "scale_y")
+        }
+        footprint = F.col("scale_x") * settings.patch_size
+        self.images = materialise(images.withColumns(scales).withColumn("footprint", footprint))
+
+    def store(self, name: str, *tables: str) -> SlideStore:
+        """The store of a stage."""
+        return SlideStore(self.spark, f"{self.output}/{name}", tables or ["rows"])
+
+    def after(self, stage: str) -> DataFrame:
+        """The images, for a stage that follows the one named."""
+        return self.images.join(self.store(stage).lineage(), "slide_id")
+
+    def with_footprint(self, tiles: DataFrame) -> DataFrame:
+        """Add to each tile the full-resolution side of its slide's patches."""
+        return look_up(tiles, self.images.select("slide_id", "footprint"))
+
+    def pictures(self, patches: DataFrame, tiles: DataFrame) -> DataFrame:
+        """The pictures of patches, given the `source` tiles of their slides."""
+        if self.inputs.manifest is None:
+            return cut_pictures(patches, self.with_footprint(tiles), patch_size="footprint")
+        size, level = self.settings.patch_size * self.settings.custom_downsample, self.settings.patch_level
+        scans = scan_paths(self.inputs.manifest).selectExpr("*", f"{size} AS patch_size", f"{level} AS patch_level")
+        return read_pictures(patches, scans, self.inputs.opener)
+
+    def features(self, contours: DataFrame, tiles: DataFrame, overlap: float = 0.0) -> DataFrame:
+        """The unrounded features of a grid laid over the outlines whose slide has an image."""
+        scaled = look_up(contours, self.images.select("slide_id", "scale_x", "scale_y"))
+        patches = patch_contours(scaled, self.settings.grid(overlap)).drop("scale_x", "scale_y")
+        return encode_pictures(self.pictures(patches, tiles), self.inputs.encoder, "double")
+
+    def attention(self) -> Attention:
+        """See `store_slide_attention`."""
+        inputs, settings, network = self.inputs, self.settings, self.inputs.network
+
+        def score_coarse(features: DataFrame) -> list[DataFrame]:
+            scored = materialise(score_patches(features, network, ("attention", "logits")))
+            judged = materialise(predict_scored(scored, network, "contour_no, x, y"))
+            return [judged, attention_for_prediction(scored.drop("logits"), judged)]
+
+        def score_dense(contours: DataFrame, tiles: DataFrame, predictions: DataFrame, coarse: DataFrame) -> DataFrame:
+            outlines = contours if inputs.rois is None else look_up(contours, inputs.rois, "left")
+            scored = score_patches(self.features(outlines, tiles, settings.overlap), network)
+            scores = materialise(attention_for_prediction(scored, predictions))
+            if settings.rank_among_coarse:
+                return percentiles_among(scores, coarse, SCORE_TOLERANCE).select(*scores.columns, "percentile")
+            return with_percentiles(scores).select(*scores.columns, "percentile")
+
+        tissue = inputs.contours, self.source
+        encoding = inputs.encoder, settings.grid(0.0), settings.patch_level, inputs.manifest is None
+        encoded = self.store("features").update(self.images, self.features, *tissue, settings=encoding)
+        coarse_store = self.store("coarse_attention", "predictions", "rows")
+        first_look = coarse_store.update_tables(self.images, score_coarse, encoded, settings=(encoding, network))
+        if not settings.dense:
+            return Attention(*first_look, None)
+        scoring = encoding, network, settings.grid(settings.overlap), settings.rank_among_coarse
+        limited = _with_optional(self.images, inputs.rois)
+        dense = self.store("dense_attention").update(limited, score_dense, *tissue, *first_look, settings=scoring)
+        return Attention(*first_look, dense)
+
+    def sample(self, ranked: DataFrame, results: DataFrame, sample: PatchSample) -> DataFrame:
+        """Store the pictures of one sample of the coarse patches."""
+        rois = self.inputs.rois
+
+        def cut(patches: DataFrame, tiles: DataFrame) -> DataFrame:
+            identity = "contour_no, x, y"
+            if rois is not None:
+                patches = clip_to_roi(patches, rois)
+            if sample.mode == "range":
+                picks = sample_percentile_range(patches, sample.low, sample.high, sample.k, sample.seed, identity)
+            else:
+                picks = extreme_patches(patches, sample.k, [sample.mode], identity)
+            return self.pictures(picks.select("slide_id", "pick_no", "contour_no", "x", "y", "percentile"), tiles)
+
+        groups = [] if self.inputs.labels is None else ["label", "pred_0"]
+        described = reduce(_with_optional, [self.after("coarse_attention"), rois, results.select("slide_id", *groups)])
+        store = SlideStore(self.spark, f"{self.output}/samples/{sample.name}", grouped_by=groups)
+        return store.update(described, cut, ranked, self.source, settings=sample)
+
 
-    store = SlideStore(ranked.sparkSession, f"{output}/samples/{sample.name}")
-    return store.update(slide_images(inputs.tiles), cut, ranked, inputs.tiles)
+def store_slide_attention(inputs: HeatmapInputs, settings: HeatmapSettings, output: str) -> Attention:
+    """Classify each slide by its non-overlapping patches, then score the dense grid.
+
+    Dense features are many and needed once, so they are scored where they are made and never stored.
+    """
+    return _Job(inputs, settings, output).attention()
 
 
-def create_heatmaps(inputs: HeatmapInputs, settings: HeatmapSettings, output: str) -> DataFrame:
+def create_heatmaps(inputs: HeatmapInputs, settings: HeatmapSettings, output: str) -> tuple[Attention, DataFrame]:
     """Store attention, sampled patches, heat map images and ranked predictions for every slide with tiles.
 
-    Returns the blocks of the finest heat map, from which `heatmap_pixels` gives the figures behind each pixel.
+    Returns the attention, and the whole tiles of the finest heat map, which `heatmap_pixels` can read.
     """
-    spark, classes = inputs.tiles.sparkSession, TASKS[settings.task].classes
-    style = replace(settings.style, patch_size=settings.patch_size, overlap=settings.overlap)
-    attention, canvas, images = side_by_side(
-        spark,
-        lambda: store_slide_attention(inputs, settings, output),
-        lambda: materialise(heat_canvas(inputs.tiles, inputs.contours, style), large_rows=True),
-        lambda: materialise(slide_images(inputs.tiles)),
-    )
-    coarse, dense = materialise(with_percentiles(attention.coarse)), attention.dense
-
-    def report() -> None:
-        with VersionedFolder(spark, f"{output}/results").new_version() as folder:
-            write_csv(with_ranked_classes(attention.predictions, classes), f"{folder}/predictions")
-            write_run_settings(spark, flatten(settings), f"{folder}/settings")
-
-    jobs = [report, partial(store_heatmaps, canvas, coarse, images, style, f"{output}/coarse_images")]
-    jobs += [partial(_store_sample, inputs, coarse, settings.patch_size, output, each) for each in settings.samples]
-    if settings.dense:
-        jobs.append(partial(store_heatmaps, canvas, dense, images, style, f"{output}/dense_images", inputs.rois))
-    if settings.save_original:
-        jobs.append(partial(SlideStore(spark, f"{output}/originals").update, images, whole_images, canvas))
-    side_by_side(spark, *jobs)
-    return add_heat(canvas, dense if settings.dense else coarse, images, style)
+    classes = settings.class_names()
+    if len(classes) != inputs.network.form.n_classes:
+        raise ValueError(f"the network has {inputs.network.form.n_classes} classes, not the {len(classes)} named")
+    job = _Job(inputs, settings, output)
+    style = replace(settings.style, patch_size="footprint", overlap=settings.overlap)
+    attention, canvas = job.attention(), heat_canvas(job.with_footprint(inputs.tiles), inputs.contours, style)
+    coarse = with_percentiles(attention.coarse)
+    results = _with_optional(with_ranked_classes(attention.predictions, classes), inputs.labels)
+
+    def paint(grid: str, ranked: DataFrame, rois: DataFrame | None) -> DataFrame:
+        images = _with_optional(job.after(f"{grid}_attention"), inputs.labels)
+        return store_heatmaps(canvas, ranked, materialise(images), style, f"{output}/{grid}_images", rois).whole
+
+    def keep_originals() -> None:
+        store = SlideStore(job.spark, f"{output}/originals", grouped_by=[] if inputs.labels is None else ["label"])
+        images = _with_optional(job.images.select(*IMAGE_COLUMNS), inputs.labels)
+        store.update(images, lambda tiles: whole_images(image_blocks(tiles)), inputs.tiles)
+
+    actions = [partial(paint, "dense", attention.dense, inputs.rois)] if settings.dense else []
+    actions += [partial(paint, "coarse", coarse, None), *([keep_originals] if settings.save_original else [])]
+    actions += [partial(job.sample, coarse, results, sample) for sample in settings.samples]
+    finest, *_ = side_by_side(job.spark, *actions)
+    with VersionedFolder(job.spark, f"{output}/results").new_version() as folder:
+        write_csv(results, f"{folder}/predictions")
+        write_run_settings(job.spark, flatten(settings), f"{folder}/settings")
+    return attention, finest

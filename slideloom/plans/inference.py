@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs
 from slideloom.kernels.network import Network
@@ -13,16 +12,17 @@ from slideloom.operators.encoders import Encoder
 from slideloom.operators.inference import (
     attention_for_prediction,
     predict_bags,
-    predict_deliveries,
+    predict_scored,
     score_deliveries,
     with_ranked_classes,
 )
-from slideloom.operators.ledger import waiting_entries
+from slideloom.operators.ledger import named_labels, waiting_entries
 from slideloom.operators.lookups import look_up
-from slideloom.operators.patching import PATCH_SIZE, PatchGrid, patch_regions
-from slideloom.plans.tissue import store_features, store_segmentation
+from slideloom.operators.patching import PatchGrid
+from slideloom.plans.tissue import store_features, store_region_patches, store_segmentation
 from slideloom.presets import DEFAULT_PRESET, Preset
 from slideloom.runtime import materialise, side_by_side
+from slideloom.settings import digest
 from slideloom.sources.checkpoints import load_network
 from slideloom.sources.csv_files import write_csv, write_run_settings
 from slideloom.sources.slide_store import SlideStore
@@ -36,7 +36,8 @@ def store_attention(features: DataFrame, network: Network, output: str, branch:
     def score(todo: DataFrame) -> DataFrame:
         return score_deliveries(todo, network).selectExpr("*", f"attention[{branch}] AS score").drop("attention")
 
-    return SlideStore(features.sparkSession, output).update(features.select("slide_id").distinct(), score, features)
+    store = SlideStore(features.sparkSession, output)
+    return store.update(features.select("slide_id").distinct(), score, features, settings=(network, branch))
 
 
 def infer_work_list(
@@ -45,20 +46,20 @@ def infer_work_list(
     """Rank the classes for every waiting slide that has a bag, beside the label that the work list gives it.
 
     The list and the settings go to a new version of `<output>/results`. Attention in the predicted class's branch
-    goes to the store `<output>/attention`, where maps that exist already are kept.
+    goes to the store `<output>/attention`, where maps that exist already are kept; each names its model and fold.
     """
     spark = features.sparkSession
-    names = {str(y): name for y, name in enumerate(task.classes)}
-    named = waiting_entries(entries).select("slide_id", "label").replace(names, subset="label").fillna("Unspecified")
+    named = named_labels(waiting_entries(entries).select("slide_id", "label"), task.classes)
     network, labels = side_by_side(
         spark, lambda: load_network(checkpoints, model, fold, task), lambda: materialise(named)
     )
-    wanted = look_up(features, labels, "left_semi")
-    predictions = materialise(labels.join(predict_deliveries(wanted, {fold: network}), "slide_id"))
+    scored = materialise(score_deliveries(look_up(features, labels, "left_semi"), network, ("attention", "logits")))
+    predictions = materialise(labels.join(predict_scored(scored, network), "slide_id"))
     ranked = with_ranked_classes(predictions, task.classes)
 
     def score(todo: DataFrame) -> DataFrame:
-        return attention_for_prediction(score_deliveries(todo, network), predictions).drop("y_hat")
+        in_branch = attention_for_prediction(todo.drop("logits"), predictions)
+        return in_branch.withColumns({"model": F.lit(model), "fold": F.lit(fold)})
 
     def report() -> None:
         with VersionedFolder(spark, f"{output}/results").new_version() as folder:
@@ -66,7 +67,7 @@ def infer_work_list(
             write_run_settings(spark, {"task": task.name, "model": model, "fold": fold}, f"{folder}/settings")
 
     maps = SlideStore(spark, f"{output}/attention")
-    side_by_side(spark, report, lambda: maps.update(predictions.select("slide_id", "y_hat"), score, wanted))
+    side_by_side(spark, report, lambda: maps.update(predictions.select("slide_id"), score, scored))
     return ranked
 
 
@@ -78,17 +79,19 @@ def classify_from_pixels(
     Returns each slide's `n_regions`, `n_patches` and prediction, which is null for a slide without patches.
     """
     spark, images = tiles.sparkSession, slide_images(tiles)
-    regions, borders = store_segmentation(tiles, f"{output}/regions", preset)
-    described = images.selectExpr("slide_id", f"{PATCH_SIZE} AS patch_size", "0 AS patch_level")
-    shapes, lay_grid = regions, partial(patch_regions, grid=PatchGrid(test=preset.contour_fn))
-    if not preset.use_padding:
-        limits = images.selectExpr("slide_id", "level_w * downsample AS limit_w", "level_h * downsample AS limit_h")
-        shapes = look_up(regions, limits)
-    patches = SlideStore(spark, f"{output}/patches").update(described, lay_grid, shapes, borders)
-    features = store_features(patches, tiles, encoder, f"{output}/features")
-    predictions = SlideStore(spark, f"{output}/predictions").update(
-        images, lambda todo: predict_bags(todo, {0: network}).select("slide_id", "logits", "probs", "y_hat"), features
-    )
+    regions, _ = segmentation = store_segmentation(tiles, f"{output}/regions", preset)
+    # Each stage lists the settings of those before it among its own, so that it is redone when they are.
+    segmented = images.withColumn("made_from", F.lit(digest(preset.for_segmenting())))
+    grid = PatchGrid(test=preset.contour_fn)
+    patches = store_region_patches(segmentation, segmented, f"{output}/patches", grid, preset.use_padding)
+    patched = tiles.withColumn("made_from", F.lit(digest([preset.for_segmenting(), grid, preset.use_padding])))
+    features = store_features(patches, patched, encoder, f"{output}/features")
+
+    def predict(todo: DataFrame) -> DataFrame:
+        return predict_bags(todo, {0: network}).select("slide_id", "logits", "probs", "y_hat")
+
+    store = SlideStore(spark, f"{output}/predictions")
+    predictions = store.update(slide_images(patched), predict, features, settings=(encoder, network))
     found = images.selectExpr("slide_id", "0 AS region", "0 AS patch")
     found = found.union(regions.selectExpr("slide_id", "1", "0")).union(patches.selectExpr("slide_id", "0", "1"))
     counts = found.groupBy("slide_id").agg(*exprs("sum(region) AS n_regions", "sum(patch) AS n_patches"))

@@ -1,11 +1,15 @@
 """Stored stages from slide images and outlines to patches, pictures and features.
 
-Each stage keeps a `SlideStore` at its `output` and does only the slides that are not finished there, unless `redo`.
+Each stage keeps a `SlideStore` at its `output` and, unless `redo`, does only the slides that are not finished there
+with the same settings. Further columns of the tiles, such as those of `SlideStore.lineage`, count as settings.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slideloom.operators.annotations import parse_annotations, rings_by_area, unreadable_files
 from slideloom.operators.blocks import slide_images
@@ -13,9 +17,16 @@ from slideloom.operators.encoders import Encoder, encode_pictures
 from slideloom.operators.images import BLANK_RULES, BlankRules
 from slideloom.operators.ledger import slide_pyramids
 from slideloom.operators.lookups import look_up
-from slideloom.operators.patching import DEFAULT_GRID, PATCH_SIZE, PatchGrid, level_scales, patch_contours
+from slideloom.operators.patching import (
+    DEFAULT_GRID,
+    PATCH_SIZE,
+    PatchGrid,
+    level_scales,
+    patch_contours,
+    patch_regions,
+)
 from slideloom.operators.pictures import cut_pictures, stitched_images, stitching_blocks
-from slideloom.operators.previews import draw_outlines
+from slideloom.operators.previews import count_ink, draw_ink, outline_ink
 from slideloom.operators.segmentation import (
     Segmentation,
     label_tissue,
@@ -27,7 +38,7 @@ from slideloom.presets import DEFAULT_PRESET, Preset
 from slideloom.runtime import materialise
 from slideloom.sources.csv_files import write_csv
 from slideloom.sources.scans import Opener, open_scan, read_pictures, scan_paths
-from slideloom.sources.slide_store import SlideStore
+from slideloom.sources.slide_store import SlideStore, with_digest
 
 
 def segmentation_store(spark: SparkSession, root: str) -> SlideStore:
@@ -43,8 +54,30 @@ def store_segmentation(
     def segment(todo: DataFrame) -> Segmentation:
         return select_regions(label_tissue(todo, preset), preset)
 
-    store = segmentation_store(tiles.sparkSession, output)
-    return Segmentation(*store.update_tables(slide_images(tiles), segment, tiles, redo=redo))
+    store, settings = segmentation_store(tiles.sparkSession, output), preset.for_segmenting()
+    return Segmentation(*store.update_tables(slide_images(tiles), segment, tiles, settings=settings, redo=redo))
+
+
+def store_outlines(segmentation: Segmentation, slides: DataFrame, output: str) -> DataFrame:
+    """Trace the regions of `slides`, and store them in the form of `tissue_contours`, under their region numbers."""
+
+    def trace(*todo: DataFrame) -> DataFrame:
+        return outlines_to_contours(trace_outlines(Segmentation(*todo)))
+
+    return SlideStore(slides.sparkSession, output).update(slides, trace, *segmentation)
+
+
+def store_region_patches(
+    segmentation: Segmentation, images: DataFrame, output: str, grid: PatchGrid, use_padding: bool = True
+) -> DataFrame:
+    """Store the patch corners of the regions found on `images`. Without padding, none overhangs its image."""
+    regions, borders = segmentation
+    if not use_padding:
+        limits = images.selectExpr("slide_id", "level_w * downsample AS limit_w", "level_h * downsample AS limit_h")
+        regions = look_up(regions, limits)
+    described = images.selectExpr("*", f"{grid.size} AS patch_size", "0 AS patch_level", f"{grid.size}L AS footprint")
+    store = SlideStore(images.sparkSession, output)
+    return store.update(described, partial(patch_regions, grid=grid), regions, borders, settings=(grid, use_padding))
 
 
 def store_patches(
@@ -58,9 +91,22 @@ def store_patches(
     """Store the patch corners of saved outlines. A `level` above 0 needs the pyramids in `slides`."""
     if level:
         contours = look_up(contours, level_scales(slide_pyramids(slides), level))
-    described = contours.selectExpr("slide_id", f"{grid.size} AS patch_size", f"{level} AS patch_level").distinct()
-    store = SlideStore(contours.sparkSession, output)
-    return store.update(described, lambda todo: patch_contours(todo, grid), contours, redo=redo)
+    described = contours.groupBy("slide_id").agg(
+        F.lit(grid.size).alias("patch_size"),
+        F.lit(level).alias("patch_level"),
+        F.expr(f"{grid.size}L * {'max(scale_x)' if level else 1} AS footprint"),
+        F.expr("bit_xor(xxhash64(contour_no, ring, holes)) AS outlines"),
+    )
+
+    def lay_grid(todo: DataFrame) -> DataFrame:
+        return patch_contours(todo, grid).drop("scale_x", "scale_y")
+
+    return SlideStore(contours.sparkSession, output).update(described, lay_grid, contours, settings=grid, redo=redo)
+
+
+def under_patches(tiles: DataFrame, patches: SlideStore) -> DataFrame:
+    """The tiles of a patch store's slides, with the full-resolution side of each slide's patches as `footprint`."""
+    return look_up(tiles, patches.lineage("footprint"))
 
 
 def patches_of_slides(contours: DataFrame, slides: DataFrame, grid: PatchGrid = DEFAULT_GRID) -> DataFrame:
@@ -73,7 +119,7 @@ def store_pictures(
     tiles: DataFrame,
     output: str,
     drop_blank: BlankRules | None = BLANK_RULES,
-    patch_size: int = PATCH_SIZE,
+    patch_size: int | str = PATCH_SIZE,
     redo: bool = False,
 ) -> DataFrame:
     """Store the pixels of each patch, and with each slide the level that they were cut from."""
@@ -81,8 +127,9 @@ def store_pictures(
     def cut(todo: DataFrame, their_tiles: DataFrame) -> DataFrame:
         return cut_pictures(todo, their_tiles, drop_blank, patch_size)
 
-    described = slide_images(tiles).selectExpr("*", f"{patch_size} AS patch_size")
-    return SlideStore(tiles.sparkSession, output).update(described, cut, patches, tiles, redo=redo)
+    described = slide_images(tiles).selectExpr("*", f"int({patch_size}) AS patch_size")
+    store = SlideStore(tiles.sparkSession, output)
+    return store.update(described, cut, patches, tiles, settings=drop_blank, redo=redo)
 
 
 def store_features(
@@ -90,7 +137,7 @@ def store_features(
     tiles: DataFrame,
     encoder: Encoder,
     output: str,
-    patch_size: int = PATCH_SIZE,
+    patch_size: int | str = PATCH_SIZE,
     redo: bool = False,
 ) -> DataFrame:
     """Store the feature vector of each patch, cut from its slide's tiles."""
@@ -98,13 +145,14 @@ def store_features(
     def encode(todo: DataFrame, their_tiles: DataFrame) -> DataFrame:
         return encode_pictures(cut_pictures(todo, their_tiles, patch_size=patch_size), encoder)
 
-    return SlideStore(tiles.sparkSession, output).update(slide_images(tiles), encode, patches, tiles, redo=redo)
+    store = SlideStore(tiles.sparkSession, output)
+    return store.update(slide_images(tiles), encode, patches, tiles, settings=(encoder, patch_size), redo=redo)
 
 
 def store_picture_features(pictures: SlideStore, encoder: Encoder, output: str, redo: bool = False) -> DataFrame:
     """Store the feature vector of each stored picture."""
-    store = SlideStore(pictures.spark, output)
-    return store.update(pictures.slides(), lambda todo: encode_pictures(todo, encoder), pictures.read(), redo=redo)
+    store, encode = SlideStore(pictures.spark, output), partial(encode_pictures, encoder=encoder)
+    return store.update(pictures.lineage(), encode, pictures.read(), settings=encoder, redo=redo)
 
 
 def store_scan_features(
@@ -116,12 +164,12 @@ def store_scan_features(
     redo: bool = False,
 ) -> DataFrame:
     """Store the feature vector of each stored patch, read from its scan at the level and size stored with it."""
-    scans = patches.slides().select("slide_id", "patch_size", "patch_level").join(scan_paths(manifest), "slide_id")
+    scans = patches.lineage("patch_size", "patch_level").join(scan_paths(manifest), "slide_id")
 
     def encode(todo: DataFrame) -> DataFrame:
         return encode_pictures(read_pictures(todo, scans, opener), encoder)
 
-    return SlideStore(patches.spark, output).update(scans, encode, patches.read(), redo=redo)
+    return SlideStore(patches.spark, output).update(scans, encode, patches.read(), settings=encoder, redo=redo)
 
 
 def export_outlines(segmentation: Segmentation, data_dir: str) -> DataFrame:
@@ -145,25 +193,33 @@ def store_stitches(
     def stitch(todo: DataFrame, their_tiles: DataFrame) -> DataFrame:
         return stitched_images(stitching_blocks(todo, their_tiles, number, patch_size), draw_grid)
 
-    return SlideStore(tiles.sparkSession, output).update(slide_images(tiles), stitch, patches, tiles, redo=redo)
+    store = SlideStore(tiles.sparkSession, output)
+    return store.update(slide_images(tiles), stitch, patches, tiles, settings=(patch_size, draw_grid), redo=redo)
 
 
 def store_outline_previews(
     tiles: DataFrame,
     contours: DataFrame,
-    annotation_files: DataFrame,
+    annotation_files: DataFrame | None,
     output: str,
-    line_thickness: int = 50,
+    line_thickness: int | str = DEFAULT_PRESET.line_thickness,
     redo: bool = False,
 ) -> DataFrame:
-    """Store, as tiles, each image with its numbered outlines, holes and annotations drawn on it."""
+    """Store, as tiles, each image with its numbered outlines, holes and any annotations drawn on it.
 
-    def draw(todo: DataFrame, their_contours: DataFrame, their_files: DataFrame) -> DataFrame:
-        marks = parse_annotations(their_files).where("reason IS NULL")
-        return draw_outlines(todo, their_contours, marks, line_thickness)
+    The store's table `ink` has what `count_ink` says of each image.
+    """
 
-    store = SlideStore(tiles.sparkSession, output)
-    return store.update(slide_images(tiles), draw, tiles, contours, annotation_files, redo=redo)
+    def draw(todo: DataFrame, their_contours: DataFrame, their_files: DataFrame | None = None) -> list[DataFrame]:
+        marks = None if their_files is None else parse_annotations(their_files).where("reason IS NULL")
+        ink = materialise(outline_ink(todo, their_contours, marks, line_thickness), large_rows=True)
+        return [draw_ink(todo, ink), count_ink(ink)]
+
+    described, inputs = with_digest(slide_images(tiles), contours, "outlines"), [tiles, contours]
+    if annotation_files is not None:
+        described, inputs = with_digest(described, annotation_files, "annotations"), [*inputs, annotation_files]
+    store = SlideStore(tiles.sparkSession, output, ["rows", "ink"])
+    return store.update_tables(described, draw, *inputs, settings=line_thickness, redo=redo)[0]
 
 
 def import_annotations(files: DataFrame, output: str) -> DataFrame:

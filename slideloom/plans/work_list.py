@@ -1,4 +1,8 @@
-"""Working through the work list: segment, patch and stitch every waiting slide with its own settings."""
+"""Working through the work list: segment, preview, patch and stitch every waiting slide with its own settings.
+
+Every stage is a `SlideStore` below the output folder. When an entry is edited, the stages that depend on the edited
+settings are done again for that slide, and so are those after them.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +10,22 @@ import time
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slideloom.functions.naming import SLIDE_EXTENSION
 from slideloom.functions.pyramid import SEGMENTATION_DOWNSAMPLE, best_level, is_too_large
 from slideloom.operators.blocks import slide_images
-from slideloom.operators.ledger import STAGE_COLUMNS, resolve_settings, slide_pyramids
+from slideloom.operators.ledger import NOTES, STAGE_COLUMNS, resolve_settings, resting_entries, slide_pyramids
+from slideloom.operators.levels import held_levels, tiles_at
 from slideloom.operators.lookups import look_up
-from slideloom.operators.patching import DEFAULT_GRID, PatchGrid, level_scales, padding_limits, patch_regions
+from slideloom.operators.patching import DEFAULT_GRID, PatchGrid, padding_limits, patch_regions, with_level_scales
 from slideloom.operators.segmentation import Segmentation, label_tissue, select_regions
 from slideloom.operators.thresholding import find_otsu_thresholds
-from slideloom.plans.tissue import segmentation_store, store_stitches
-from slideloom.presets import DEFAULT_PRESET, Preset
+from slideloom.plans.tissue import segmentation_store, store_outline_previews, store_outlines, store_stitches
+from slideloom.presets import DEFAULT_PRESET, SEGMENTATION_SETTINGS, Preset
 from slideloom.runtime import materialise
 from slideloom.sources.csv_files import write_process_list
 from slideloom.sources.slide_store import SlideStore
@@ -34,9 +41,11 @@ class WorkOptions:
         segment: find regions; if not, only slides whose regions are stored already can be patched.
         patch: lay patches over the regions.
         stitch: rebuild a preview of each slide from its patches.
-        skip_finished: reuse what earlier runs stored; if not, every waiting slide is done anew.
-        grid: patch size and step at `patch_level`. The tissue test is each slide's own.
+        skip_finished: reuse what earlier runs stored with the same settings; if not, every waiting slide is done anew.
+        grid: patch size and step at `patch_level`. The tissue test is each slide's, unless the grid has its own kind.
         patch_level: the pyramid level that patches are meant for.
+        preview: when segmenting, also store the regions' outlines, and each image with them drawn and numbered.
+        downsample: a level that an entry leaves open is the last one that is shrunk by no more than this.
     """
 
     preset: Preset = DEFAULT_PRESET
@@ -46,42 +55,49 @@ class WorkOptions:
     skip_finished: bool = True
     grid: PatchGrid = DEFAULT_GRID
     patch_level: int = 0
+    preview: bool = True
+    downsample: float = SEGMENTATION_DOWNSAMPLE
 
     def __post_init__(self) -> None:
         if not (self.segment or self.patch or self.stitch):
             raise ValueError("at least one of segment, patch and stitch must be on")
 
 
-def triage_slides(entries: DataFrame, slides: DataFrame, tiles: DataFrame, preset: Preset) -> DataFrame:
-    """Each waiting slide's settings, `levels` and `status`: "processed" if it can be, else why not."""
+def triage_slides(
+    entries: DataFrame, slides: DataFrame, tiles: DataFrame, preset: Preset, downsample: float = SEGMENTATION_DOWNSAMPLE
+) -> DataFrame:
+    """Each waiting slide's settings, notes, `levels` and `status`: "processed" if it can be, else why not.
+
+    `shown_level` is its `vis_level` if the tiles hold that one, and else the level that is segmented.
+    """
     known = (
-        resolve_settings(entries, preset)
+        resolve_settings(entries, preset, NOTES)
         .join(slide_pyramids(slides), "slide_id", "left")
-        .join(slide_images(tiles).select("slide_id", "level_no"), "slide_id", "left")
+        .join(held_levels(tiles), "slide_id", "left")
+        .withColumn("usual_level", best_level("levels", downsample))
     )
-    chosen = F.when(F.expr("seg_level < 0 AND levels IS NOT NULL"), best_level("levels", SEGMENTATION_DOWNSAMPLE))
-    levelled = known.withColumn("seg_level", chosen.otherwise(F.col("seg_level")))
+    chosen = {
+        "seg_level": F.expr("if(seg_level < 0, coalesce(usual_level, seg_level), seg_level)"),
+        "shown_level": F.expr("if(vis_level < 0, usual_level, vis_level)"),
+    }
     status = """CASE WHEN NOT valid THEN 'invalid' WHEN too_large IS NULL THEN 'no_image'
-                     WHEN too_large THEN 'failed_seg' WHEN level_no <=> seg_level THEN 'processed'
-                     ELSE 'no_image' END AS status"""
-    sized = levelled.withColumn("too_large", is_too_large("levels", "seg_level"))
-    return sized.selectExpr("*", status).drop("valid", "too_large", "level_no")
+                     WHEN too_large THEN 'failed_seg' WHEN array_contains(held, seg_level) THEN 'processed'
+                     ELSE 'no_image' END"""
+    shown = "if(array_contains(held, shown_level), shown_level, seg_level)"
+    sized = known.withColumns(chosen).withColumn("too_large", is_too_large("levels", "seg_level"))
+    return sized.withColumns({"status": F.expr(status), "shown_level": F.expr(shown)})
 
 
 def _segment(settings: DataFrame, tiles: DataFrame) -> Segmentation:
-    asking = settings.where("use_otsu").select("slide_id", "mthresh")
-    masking = settings.join(find_otsu_thresholds(look_up(tiles, asking)), "slide_id", "left").selectExpr(
-        "slide_id", "mthresh", "coalesce(threshold, sthresh) AS sthresh", "close_size"
-    )
-    return select_regions(label_tissue(look_up(tiles, materialise(masking))), settings)
+    found = find_otsu_thresholds(tiles_at(tiles, settings.where("use_otsu"), "seg_level", "mthresh"))
+    settled = materialise(settings.join(found, "slide_id", "left"))
+    masking = tiles_at(tiles, settled, "seg_level", "mthresh", "coalesce(threshold, sthresh) AS sthresh", "close_size")
+    return select_regions(label_tissue(masking), settings)
 
 
-def _patch(options: WorkOptions, settings: DataFrame, regions: DataFrame, borders: DataFrame) -> DataFrame:
-    rules = padding_limits(settings).select("slide_id", "contour_fn", "limit_w", "limit_h")
-    if options.patch_level:
-        rules = rules.join(level_scales(settings, options.patch_level), "slide_id")
-    patches = patch_regions(look_up(regions, rules), borders, options.grid)
-    return patches.select("slide_id", "region_no", "x", "y")
+def _patch(grid: PatchGrid, settings: DataFrame, regions: DataFrame, borders: DataFrame) -> DataFrame:
+    rules = padding_limits(settings).select("slide_id", "contour_fn", "limit_w", "limit_h", "scale_x", "scale_y")
+    return patch_regions(look_up(regions, rules), borders, grid).select("slide_id", "region_no", "x", "y")
 
 
 class _Run:
@@ -98,37 +114,54 @@ class _Run:
         }
         self.seconds: dict[str, float] = {}
 
-    def unfinished(self) -> DataFrame:
-        """The ready slides that the last stage asked for has yet to do."""
-        last_stage = [stage for stage in self.stores if getattr(self.options, stage)][-1]
-        return self.ready if self.redo else self.stores[last_stage].pending(self.ready)
-
     def segmentation(self) -> Segmentation:
         """The regions of the ready slides, found now unless that stage is off."""
         if not self.options.segment:
             return Segmentation(*self._stored("segment"))
-        described = self.ready.select("slide_id", *asdict(self.options.preset))
+        described = self.ready.select("slide_id", *SEGMENTATION_SETTINGS)
         with self._timed("segment") as store:
-            return Segmentation(*store.update_tables(described, _segment, self.ready, self.tiles, redo=self.redo))
+            found = Segmentation(*store.update_tables(described, _segment, self.ready, self.tiles, redo=self.redo))
+        if self.options.preview:
+            segmented = self._after("segment").select("slide_id", "made_from")
+            outlines = store_outlines(found, segmented, f"{self.output}/outlines")
+            shown = tiles_at(self.tiles, self.ready, "shown_level", "line_thickness")
+            store_outline_previews(shown, outlines, None, f"{self.output}/previews", "line_thickness", self.redo)
+        return found
 
     def patches(self, segmentation: Segmentation) -> DataFrame:
         """The patches of the ready slides, laid now unless that stage is off."""
         if not self.options.patch:
             return self._stored("patch")[0]
-        size, level = self.options.grid.size, self.options.patch_level
-        level_size = (f"get(levels, {level}).{side} AS level_{side}" for side in "wh")
-        described = self.ready.selectExpr("slide_id", f"{size} AS patch_size", f"{level} AS patch_level", *level_size)
+        grid, level = self.options.grid, self.options.patch_level
+        described = with_level_scales(self._after("segment"), level).selectExpr(
+            "slide_id",
+            f"{grid.size} AS patch_size",
+            f"{level} AS patch_level",
+            *(f"get(levels, {level}).{side} AS level_{side}" for side in "wh"),
+            f"{grid.size} * scale_x AS footprint",
+            "contour_fn",
+            "use_padding",
+            "made_from",
+        )
+        inputs = with_level_scales(self.ready, level), *segmentation
         with self._timed("patch") as store:
-            return store.update(
-                described, lambda *todo: _patch(self.options, *todo), self.ready, *segmentation, redo=self.redo
-            )
+            return store.update(described, partial(_patch, grid), *inputs, settings=grid, redo=self.redo)
 
     def stitch(self, patches: DataFrame) -> None:
-        """Store the previews of the ready slides."""
-        scaled = look_up(self.tiles, level_scales(self.ready, self.options.patch_level))
+        """Store each ready slide as rebuilt from its patches."""
+        shown = tiles_at(self.tiles, self._after("patch", "footprint"), "shown_level", "footprint", "made_from")
         with self._timed("stitch"):
-            patch_size = f"{self.options.grid.size} * scale_x"
-            store_stitches(patches, scaled, f"{self.output}/stitches", "region_no", patch_size, redo=self.redo)
+            store_stitches(patches, shown, f"{self.output}/stitches", "region_no", "footprint", redo=self.redo)
+
+    def stage_times(self, stage: str) -> DataFrame:
+        """The slides that a stage did in this run. They were done together, so its time is shared out by pixels."""
+        done = self.ready.join(self.stores[stage].new_slides(), "slide_id")
+        sizes = tiles_at(slide_images(self.tiles), done, "seg_level").selectExpr("slide_id", "1D * level_w * level_h n")
+        rate = self.seconds[stage] / (sizes.agg(F.sum("n")).first()[0] or 1)
+        return sizes.select("slide_id", (rate * F.col("n")).alias(STAGE_COLUMNS[stage]))
+
+    def _after(self, stage: str, *attributes: str) -> DataFrame:
+        return self.ready.join(self.stores[stage].lineage(*attributes), "slide_id")
 
     def _stored(self, stage: str) -> list[DataFrame]:
         store = self.stores[stage]
@@ -142,44 +175,70 @@ class _Run:
         self.seconds[stage] = time.monotonic() - started
 
 
-def _ledger(triaged: DataFrame, run: _Run, unfinished: DataFrame, found: Mapping[str, DataFrame]) -> DataFrame:
+def _ledger(triaged: DataFrame, run: _Run, found: Mapping[str, DataFrame]) -> DataFrame:
     """Each slide's settings, final status and stage times, and how many rows it has in each table of `found`."""
     tallied = triaged
-    for name, rows in {"is_done": run.ready, "is_new": unfinished, **found}.items():
+    for name, rows in {"is_done": run.ready, **found}.items():
         tallied = tallied.join(rows.groupBy("slide_id").agg(F.expr(f"count(*) AS {name}")), "slide_id", "left")
-    status = """CASE WHEN status != 'processed' THEN status WHEN is_done IS NULL THEN 'tbp'
-                     WHEN is_new IS NULL THEN 'already_exist' ELSE status END"""
-    n_new = max(unfinished.count(), 1)
-    per_slide = {stage: seconds / n_new for stage, seconds in run.seconds.items()}
+    for stage in run.seconds:
+        tallied = tallied.join(run.stage_times(stage), "slide_id", "left")
+    times = {column: column if stage in run.seconds else "NULL" for stage, column in STAGE_COLUMNS.items()}
+    status = f"""CASE WHEN status != 'processed' THEN status WHEN is_done IS NULL THEN 'tbp'
+                      WHEN coalesce({", ".join(times.values())}) IS NULL THEN 'already_exist' ELSE status END"""
     return tallied.withColumn("status", F.expr(status)).selectExpr(
         "slide_id",
         "slide_name",
         "int(status = 'tbp') AS process",
         "status",
         *asdict(run.options.preset),
-        *(f"if(status = 'processed', {per_slide.get(stage, -1)}D, -1) AS {c}" for stage, c in STAGE_COLUMNS.items()),
+        *(note for note in NOTES if note in triaged.columns),
+        "shown_level",
+        *(f"coalesce({seconds}, -1D) AS {column}" for column, seconds in times.items()),
         *(f"if(is_done IS NULL, NULL, coalesce({name}, 0)) AS {name}" for name in found),
     )
 
 
-def process_work_list(
-    entries: DataFrame, slides: DataFrame, tiles: DataFrame, output: str, options: WorkOptions
+def _work_through(
+    entries: DataFrame, triaged: DataFrame, tiles: DataFrame, output: str, options: WorkOptions
 ) -> DataFrame:
-    """Process every waiting slide, and return the ledger that is saved in a new version of `<output>/ledger`.
-
-    A slide that cannot be done gets its status and holds up no other. One that an earlier run finished is marked
-    "already_exist". Slides are processed together, so a stage's time is its elapsed time per slide done.
-    """
-    triaged = materialise(triage_slides(entries, slides, tiles, options.preset))
+    triaged = materialise(triaged)
     run = _Run(triaged.where("status = 'processed'"), tiles, output, options)
-    unfinished = run.unfinished()
     segmentation = run.segmentation()
     found = {"n_regions": segmentation.regions}
     if options.patch or options.stitch:
         found["n_patches"] = patches = run.patches(segmentation)
         if options.stitch:
             run.stitch(patches)
-    ledger = materialise(_ledger(triaged, run, unfinished, found))
+    ledger = materialise(_ledger(triaged, run, found))
     with VersionedFolder(tiles.sparkSession, f"{output}/ledger").new_version() as path:
-        write_process_list(ledger, path)
+        write_process_list(ledger, path, resting_entries(entries))
     return ledger
+
+
+def process_work_list(
+    entries: DataFrame, slides: DataFrame, tiles: DataFrame, output: str, options: WorkOptions
+) -> DataFrame:
+    """Process every waiting slide, and return their lines of the ledger. `tiles` may hold several levels of a slide.
+
+    The ledger is saved in a new version of `<output>/ledger`, along with the entries that were not waiting, so it can
+    be edited and take the work list's place. A slide that cannot be done gets its status and holds up no other. One
+    that an earlier run finished with the same settings is marked "already_exist".
+    """
+    triaged = triage_slides(entries, slides, tiles, options.preset, options.downsample)
+    return _work_through(entries, triaged, tiles, output, options)
+
+
+def start_work_list(tiles: DataFrame, output: str, preset: Preset = DEFAULT_PRESET) -> DataFrame:
+    """Segment and preview every slide with tiles by the preset, and save and return a first work list to edit.
+
+    Where the tiles do not hold the preset's levels, the coarsest that they do hold is used.
+    """
+    held = materialise(held_levels(tiles))
+    entries = held.selectExpr(f"concat(slide_id, '{SLIDE_EXTENSION}') AS slide_name", "0L AS entry_id", "1 AS process")
+    triaged = (
+        resolve_settings(entries, preset)
+        .join(held, "slide_id")
+        .withColumn("seg_level", F.expr("if(array_contains(held, seg_level), seg_level, coarsest)"))
+        .selectExpr("*", "if(array_contains(held, vis_level), vis_level, seg_level) shown_level", "'processed' status")
+    )
+    return _work_through(entries, triaged, tiles, output, WorkOptions(preset, patch=False, stitch=False))

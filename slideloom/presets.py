@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-PRESET_SCHEMA = """seg_level int, sthresh int, mthresh int, close_size int, use_otsu boolean, a_t double, a_h double,
-    max_n_holes int, use_padding boolean, contour_fn string, keep_ids string, exclude_ids string"""
+# Settings that a work list file may have although the table `process_list` does not.
+DISPLAY_SETTINGS = ("vis_level", "line_thickness", "white_thresh", "black_thresh")
+DISPLAY_SCHEMA = ", ".join(f"{name} int" for name in DISPLAY_SETTINGS)
+PRESET_SCHEMA = f"""seg_level int, sthresh int, mthresh int, close_size int, use_otsu boolean, a_t double, a_h double,
+    max_n_holes int, use_padding boolean, contour_fn string, keep_ids string, exclude_ids string, {DISPLAY_SCHEMA}"""
+# The settings that a slide's regions depend on.
+SEGMENTATION_SETTINGS = "seg_level sthresh mthresh close_size use_otsu a_t a_h max_n_holes keep_ids exclude_ids".split()
 
 
 @dataclass(frozen=True)
@@ -25,6 +30,10 @@ class Preset:
         contour_fn: name of the test that decides whether a patch lies in tissue.
         keep_ids: region numbers to use, with commas, or "none" for all.
         exclude_ids: region numbers to leave out, or "none".
+        vis_level: pyramid level of previews; negative picks it like the one to segment.
+        line_thickness: width of the outlines in previews, in full-resolution pixels.
+        white_thresh: mean saturation below which a patch's picture is blank.
+        black_thresh: mean below which, in all three channels, it is black.
     """
 
     seg_level: int = -1
@@ -39,6 +48,14 @@ class Preset:
     contour_fn: str = "four_pt"
     keep_ids: str = "none"
     exclude_ids: str = "none"
+    vis_level: int = -1
+    line_thickness: int = 50
+    white_thresh: int = 5
+    black_thresh: int = 50
+
+    def for_segmenting(self) -> list:
+        """The values of the `SEGMENTATION_SETTINGS`."""
+        return [getattr(self, name) for name in SEGMENTATION_SETTINGS]
 
 
 DEFAULT_PRESET = Preset()
@@ -48,7 +65,7 @@ PRESETS = {
     "small_specimen": DEFAULT_PRESET,
     "large_specimen": Preset(a_t=100.0, a_h=16.0, max_n_holes=8),
     "biopsy": Preset(sthresh=15, mthresh=11, close_size=2),
-    "resection": Preset(sthresh=15, mthresh=11, a_t=100.0, a_h=16.0, max_n_holes=8),
-    "public_cohort": Preset(a_t=16.0, a_h=4.0, max_n_holes=8),
-    "squamous_cell": Preset(sthresh=4, close_size=6, a_t=16.0, a_h=3.0, max_n_holes=10),
+    "resection": Preset(sthresh=15, mthresh=11, a_t=100.0, a_h=16.0, max_n_holes=8, line_thickness=150),
+    "public_cohort": Preset(a_t=16.0, a_h=4.0, max_n_holes=8, line_thickness=100),
+    "squamous_cell": Preset(sthresh=4, close_size=6, a_t=16.0, a_h=3.0, max_n_holes=10, line_thickness=65),
 }

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slideloom.operators import heat, scores
 from slideloom.operators.annotations import compare_marked_attention, parse_annotations, rings_by_area
-from slideloom.operators.bags import pool_features, usable_patches
-from slideloom.operators.blocks import slide_images
+from slideloom.operators.bags import pool_features
 from slideloom.operators.encoders import build_encoder
-from slideloom.operators.heatmaps import HeatmapStyle, add_heat, heat_canvas, heatmap_pixels
+from slideloom.operators.heatmaps import HeatmapStyle, heatmap_pixels
 from slideloom.operators.images import tile_pixels
 from slideloom.operators.ledger import regions_of_interest, slide_pyramids
 from slideloom.operators.lookups import look_up
@@ -19,9 +18,9 @@ from slideloom.plans.heatmaps import (
     HeatmapSettings,
     create_heatmaps,
     render_scores,
-    store_heatmaps,
     store_slide_attention,
 )
+from slideloom.plans.listed_heatmaps import heatmaps_for_work_list
 from slideloom.runtime import materialise, scratch_folder, side_by_side
 from slideloom.sources.checkpoints import load_network
 from slideloom.sources.tables import FEATURE_WIDTH, read_table, read_tables
@@ -95,8 +94,8 @@ def attention_in_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pool_saved_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slide as one vector: its patch features weighted by saved attention."""
-    patches = usable_patches(read_table(spark, data_dir, "patch_features"), FEATURE_WIDTH)
-    return pool_features(patches, _saved_scores(spark, data_dir, "coarse"))
+    features = read_table(spark, data_dir, "patch_features")
+    return pool_features(features, FEATURE_WIDTH, _saved_scores(spark, data_dir, "coarse"))
 
 
 def heat_cell_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,14 +118,8 @@ def binarise_roi_heat(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_saved_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved coarse attention painted over the tissue. Whole images are stored; the covered pixels are returned."""
     tiles, contours = read_tables(spark, data_dir, "slide_tiles", "tissue_contours")
-    style, images = HeatmapStyle(), slide_images(tiles)
-    canvas, ranked = side_by_side(
-        spark,
-        lambda: materialise(heat_canvas(tiles, contours, style), large_rows=True),
-        lambda: materialise(scores.with_percentiles(_saved_scores(spark, data_dir, "coarse"))),
-    )
-    store_heatmaps(canvas, ranked, images, style, scratch_folder(spark, "heatmaps"))
-    return heatmap_pixels(add_heat(canvas, ranked, images, style), style).drop("n_patches")
+    coarse, output = _saved_scores(spark, data_dir, "coarse"), scratch_folder(spark, "heatmaps")
+    return heatmap_pixels(render_scores(coarse, tiles, contours, HeatmapStyle(), output)).drop("n_patches")
 
 
 def _render_dense(spark: SparkSession, data_dir: str, style: HeatmapStyle, rois: DataFrame | None = None) -> DataFrame:
@@ -168,5 +161,14 @@ def score_dense_attention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_attention_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole heat map job, from pixels to images and top patches. Returns the dense maps' covered pixels."""
-    layers = create_heatmaps(_heatmap_inputs(spark, data_dir), SUBTYPE_HEATMAPS, scratch_folder(spark, "heatmaps"))
-    return heatmap_pixels(layers, SUBTYPE_HEATMAPS.style)
+    _, painted = create_heatmaps(_heatmap_inputs(spark, data_dir), SUBTYPE_HEATMAPS, scratch_folder(spark, "heatmaps"))
+    return heatmap_pixels(painted)
+
+
+def create_listed_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list from raw pixels to heat maps: each waiting slide's status, true label, prediction and heat."""
+    entries, slides = read_tables(spark, data_dir, "process_list", "slides")
+    tiles, _, encoder, network, *_ = _heatmap_inputs(spark, data_dir)
+    output = scratch_folder(spark, "heatmaps")
+    report = heatmaps_for_work_list(entries, slides, tiles, encoder, network, SUBTYPE_HEATMAPS, output)
+    return report.drop("pred_1", "p_1", "pred_2", "p_2")

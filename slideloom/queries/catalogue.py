@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slideloom.operators import ledger, manifest
 from slideloom.plans.catalogue import complete_work_list, upgrade_work_list, write_manifest
-from slideloom.presets import DEFAULT_PRESET
+from slideloom.presets import DEFAULT_PRESET, DISPLAY_SETTINGS
 from slideloom.runtime import scratch_folder
 from slideloom.sources.preset_files import read_preset, write_preset
 from slideloom.sources.tables import FEATURE_WIDTH, read_table, read_tables
@@ -53,7 +53,7 @@ def resolve_process_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     write_preset(spark, DEFAULT_PRESET, f"{output}/preset")
     preset = read_preset(spark, f"{output}/preset")
     entries = read_table(spark, data_dir, "process_list")
-    return complete_work_list(entries, f"{output}/completed", preset).drop("slide_name")
+    return complete_work_list(entries, f"{output}/completed", preset).drop("slide_name", *DISPLAY_SETTINGS)
 
 
 def choose_pyramid_levels(spark: SparkSession, data_dir: str) -> DataFrame:

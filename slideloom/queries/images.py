@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slideloom.functions.basics import exprs
 from slideloom.operators import segmentation, thresholding
 from slideloom.operators.encoders import build_encoder
 from slideloom.operators.images import BLANK_RULES, measure_patch_colours, png_pages, shrink_by_factor, tile_pixels
 from slideloom.operators.patching import patch_regions
-from slideloom.operators.pictures import cut_pictures, mosaic_images, stitched_images, stitched_pixels, stitching_blocks
+from slideloom.operators.pictures import cut_pictures, mosaic_images, stitched_pixels
 from slideloom.operators.sampling import lay_out_mosaic
 from slideloom.plans import tissue
-from slideloom.plans.work_list import WorkOptions, process_work_list
+from slideloom.plans.work_list import WorkOptions, process_work_list, start_work_list
 from slideloom.runtime import materialise, scratch_folder
+from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.tables import read_table, read_tables
 
 
@@ -65,11 +67,30 @@ def patches_from_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_and_patch_slides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work through the work list, and report each waiting slide's status and what was found on it."""
     tables = read_tables(spark, data_dir, "process_list", "slides", "slide_tiles")
-    ledger = process_work_list(*tables, scratch_folder(spark, "work-list"), WorkOptions())
+    ledger = process_work_list(*tables, scratch_folder(spark, "work-list"), WorkOptions(preview=False))
     level = "if(status = 'processed', seg_level, NULL) AS seg_level"
     return ledger.selectExpr("slide_id", "status", level, "n_regions", "n_patches")
 
 
+def review_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is stored and drawn for each slide after all were segmented by the preset and the work list was applied."""
+    entries, slides, tiles = read_tables(spark, data_dir, "process_list", "slides", "slide_tiles")
+    output = scratch_folder(spark, "work-list")
+    first = start_work_list(tiles, output).selectExpr("slide_id", "n_regions AS first_regions")
+    edited = process_work_list(entries, slides, tiles, output, WorkOptions(patch=False, stitch=False))
+    statuses = edited.select("slide_id", "status").replace("already_exist", "processed", "status")
+    sums = exprs("count(*) AS n_regions", "sum(n_holes) AS n_holes", "sum(n_pixels) AS n_pixels")
+    stored = SlideStore(spark, f"{output}/regions").read("regions").groupBy("slide_id").agg(*sums)
+    ink = SlideStore(spark, f"{output}/previews").read("ink")
+    return (
+        statuses.join(first, "slide_id", "right")
+        .join(stored, "slide_id", "left")
+        .join(ink.selectExpr("slide_id", "n_tissue AS n_green", "n_hole AS n_blue"), "slide_id", "left")
+        .fillna("not_waiting")
+        .fillna(0)
+    )
+
+
 def patch_colour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The colour of every patch position on every slide, and whether either rule calls it blank."""
     return measure_patch_colours(read_table(spark, data_dir, "slide_tiles"))
@@ -98,9 +119,8 @@ def extract_patch_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stitch_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pixels that the patches cover when pasted back together. The whole canvases are saved as tiles."""
-    blocks = materialise(stitching_blocks(*_patches_and_tiles(spark, data_dir)), large_rows=True)
-    stitched_images(blocks).write.parquet(scratch_folder(spark, "stitches"))
-    return stitched_pixels(blocks)
+    output = scratch_folder(spark, "stitches")
+    return stitched_pixels(tissue.store_stitches(*_patches_and_tiles(spark, data_dir), output))
 
 
 def draw_patch_grids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import tomllib
 from collections.abc import Iterable, Mapping
@@ -9,6 +10,8 @@ from dataclasses import fields, is_dataclass, replace
 from pathlib import Path
 from typing import Any
 
+import numpy as np
+
 
 def read_settings_file(path: str) -> dict[str, Any]:
     """The contents of a .json, .toml or .yaml file. YAML needs the PyYAML package."""
@@ -57,3 +60,14 @@ def flatten(settings: Any, prefix: str = "") -> dict[str, Any]:
         value = getattr(settings, field.name)
         flat |= flatten(value, f"{prefix}{field.name}.") if is_dataclass(value) else {prefix + field.name: value}
     return flat
+
+
+def digest(value: Any) -> str:
+    """A hash of settings or weights that is the same in every process. Fields that are not compared do not count."""
+    if is_dataclass(value):
+        value = {field.name: getattr(value, field.name) for field in fields(value) if field.compare}
+    if isinstance(value, Mapping):
+        value = [(name, value[name]) for name in sorted(value)]
+    if isinstance(value, list | tuple):
+        value = [digest(item) for item in value]
+    return hashlib.sha256(value.tobytes() if isinstance(value, np.ndarray) else repr(value).encode()).hexdigest()

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from slideloom.presets import DISPLAY_SCHEMA
 from slideloom.runtime import local_table, materialise
 from slideloom.sources.tables import SCHEMAS
 from slideloom.sources.versions import path_exists
@@ -26,9 +27,9 @@ _DIALECT = {
 _OLDER_NAMES = {"slide_id": "slide_name", "close": "close_size"}
 
 
-def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder of CSV files with headers, with a sub-folder per value of `partition_by`."""
-    frame.write.options(**_DIALECT).partitionBy(*partition_by).csv(path)
+def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = (), append: bool = False) -> None:
+    """Write a new folder of CSV files with headers, or add to one, with a sub-folder per value of `partition_by`."""
+    frame.write.options(**_DIALECT).partitionBy(*partition_by).csv(path, "append" if append else "error")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -95,18 +96,22 @@ def read_settings_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_process_list(spark: SparkSession, path: str) -> DataFrame:
     """A hand-edited work list or a saved ledger, in the form of `process_list`. Later lines are newer."""
     text = read_settings_csv(spark, path)
-    return conform(text if "entry_id" in text.columns else _numbered(text, "entry_id"), SCHEMAS["process_list"])
+    numbered = text if "entry_id" in text.columns else _numbered(text, "entry_id")
+    return conform(numbered, f"{SCHEMAS['process_list']}, {DISPLAY_SCHEMA}")
 
 
-def write_process_list(entries: DataFrame, path: str) -> None:
-    """Write resolved settings as a work list that can be edited and read again."""
+def write_process_list(entries: DataFrame, path: str, untouched: DataFrame | None = None) -> None:
+    """Write resolved settings, and any `untouched` entries, as a work list that can be edited and read again."""
     columns = [
         f"if(size({name}) = 0, 'none', coalesce(array_join({name}, ','), 'unreadable')) AS {name}"
         if kind == "array<int>"
         else name
         for name, kind in entries.dtypes
     ]
-    write_csv(entries.selectExpr(*columns), path)
+    lines = entries.selectExpr(*columns)
+    if untouched is not None:
+        lines = lines.unionByName(untouched, allowMissingColumns=True).select(*lines.columns)
+    write_csv(lines, path)
 
 
 def write_run_settings(spark: SparkSession, settings: Mapping[str, object], path: str) -> None:

@@ -1,35 +1,67 @@
-"""Tables made from the files in a folder tree."""
+"""Tables made from the files in a folder tree, which the executors walk level by level."""
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
+from slideloom.operators.arrow_rows import Columns, WorkRow, map_rows
+from slideloom.runtime import local_table, materialise, spread
 from slideloom.sources.versions import qualified_path
 
-_PLAIN_PATH = "regexp_replace(path, '^file:', '')"
-
 
 def listed_form(spark: SparkSession, path: str) -> str:
     """A path as listings spell it: absolute, and without a scheme if it is local."""
     return qualified_path(spark, path).removeprefix("file:")
 
 
-def _files(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+def _reach(root: str, path: str) -> tuple[FileSystem, str]:
+    """The file system of `root`, and what it calls a listed path below that."""
+    file_system, own_root = FileSystem.from_uri(root)
+    return file_system, own_root + path.removeprefix(root)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below `root` that is not empty or hidden, in the form of `slide_files`. No file is opened."""
-    return _files(spark, root).selectExpr(
-        f"{_PLAIN_PATH} AS full_path", "length AS size_bytes", "modificationTime AS modified_at"
-    )
+    """Every file below `root`, whatever its name or size, in the form of `slide_files`. No file is opened.
+
+    Links to folders are not followed.
+    """
+    root = listed_form(spark, root)
+
+    def read_folder(folder: WorkRow) -> Columns:
+        file_system, path = _reach(root, folder.full_path)
+        entries = file_system.get_file_info(FileSelector(path))
+        kept = [e for e in entries if e.is_file or (e.type == FileType.Directory and not os.path.islink(e.path))]
+        return {
+            "full_path": [f"{folder.full_path.rstrip('/')}/{entry.base_name}" for entry in kept],
+            "is_file": [entry.is_file for entry in kept],
+            "size_bytes": [entry.size for entry in kept],
+            "modified_at": [entry.mtime for entry in kept],
+        }
+
+    schema = "full_path string, is_file boolean, size_bytes bigint, modified_at timestamp"
+    folders, levels = local_table(spark, [(root,)], "full_path string"), []
+    while not folders.isEmpty():
+        levels.append(materialise(map_rows(spread(folders, "full_path"), read_folder, schema, keep=())))
+        folders = levels[-1].where("NOT is_file").select("full_path")
+    return reduce(DataFrame.union, levels).where("is_file").drop("is_file")
 
 
 def read_annotation_files(spark: SparkSession, root: str) -> DataFrame:
     """The `<slide_id>.xml` and `<slide_id>.txt` files below `root`, in the form of `annotation_files`."""
-    files = _files(spark, root).where("endswith(path, '.xml') OR endswith(path, '.txt')")
-    return files.selectExpr(
-        f"{_PLAIN_PATH} AS file_path",
-        "substring_index(left(path, length(path) - 4), '/', -1) AS slide_id",
+    root = listed_form(spark, root)
+
+    def read_file(file: WorkRow) -> Columns:
+        file_system, path = _reach(root, file.full_path)
+        with file_system.open_input_stream(path) as stream:
+            return {"content": [stream.read()]}
+
+    files = list_files(spark, root).select("full_path").where("right(full_path, 4) IN ('.xml', '.txt')")
+    return map_rows(spread(files, "full_path"), read_file, "content binary", ["full_path"]).selectExpr(
+        "full_path AS file_path",
+        "substring_index(left(full_path, length(full_path) - 4), '/', -1) AS slide_id",
         "make_valid_utf8(string(content)) AS body",
     )

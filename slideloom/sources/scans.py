@@ -6,8 +6,7 @@ openslide-python package; any other with the same `level_dimensions`, `read_regi
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from typing import Any
 
@@ -17,76 +16,95 @@ from pyspark.sql import functions as F
 
 from slideloom.functions.pyramid import SEGMENTATION_DOWNSAMPLE, best_level, is_too_large, level_downsample
 from slideloom.operators.arrow_rows import Columns, WorkRow, map_rows
-from slideloom.operators.blocks import BLOCK_KEY, IMAGE_COLUMNS, TILE_SCHEMA, block_box, to_tiles, touched_blocks
+from slideloom.operators.blocks import (
+    BLOCK_KEY,
+    IMAGE_COLUMNS,
+    TILE_COLUMNS,
+    TILE_SCHEMA,
+    block_box,
+    to_tiles,
+    touched_blocks,
+)
 from slideloom.operators.lookups import look_up
 from slideloom.runtime import spread
 
-log = logging.getLogger(__name__)
-
 Opener = Callable[[str], Any]
 # Pixels decoded per opening of a file, on each axis.
 _READ_SIZE = 2048
 
 
 def open_scan(path: str) -> Any:
-    """Open a scan with OpenSlide. A file that it cannot read raises OSError."""
+    """Open a scan with OpenSlide."""
     import openslide
 
-    try:
-        return openslide.OpenSlide(path)
-    except openslide.OpenSlideError as error:
-        raise OSError(f"{path}: {error}") from error
+    return openslide.OpenSlide(path)
+
+
+def _fault(error: Exception) -> str:
+    """Why a scan is set aside. Readers fail in many ways on a corrupt file; a broken executor is no fault of it."""
+    if isinstance(error, ImportError | MemoryError):
+        raise error
+    return f"{type(error).__name__}: {error}"
 
 
 def read_headers(manifest: DataFrame, opener: Opener = open_scan) -> DataFrame:
-    """Add `levels` to manifest rows with a `full_path`; null for a file that cannot be opened."""
+    """Add `levels` to manifest rows with a `full_path`. A file that cannot be opened has a `fault` instead."""
 
     def read(scan: WorkRow) -> Columns:
         try:
             with closing(opener(scan.full_path)) as opened:
-                sizes = np.array(opened.level_dimensions)
-        except OSError as error:
-            log.warning("unreadable scan: %s", error)
-            sizes = np.empty((0, 2), int)
-        return {"levels": [{"w": sizes[:, 0], "h": sizes[:, 1]}]}
+                sizes, fault = np.array(opened.level_dimensions), None
+        except Exception as error:
+            sizes, fault = np.empty((0, 2), int), _fault(error)
+        return {"levels": [{"w": sizes[:, 0], "h": sizes[:, 1]}], "fault": [fault]}
+
+    schema = "levels array<struct<w: int, h: int>>, fault string"
+    headers = map_rows(spread(manifest, "full_path"), read, schema, manifest.columns)
+    return headers.withColumn("levels", F.expr("if(fault IS NULL, levels, NULL)"))
+
 
-    headers = map_rows(spread(manifest, "full_path"), read, "levels array<struct<w: int, h: int>>", manifest.columns)
-    return headers.withColumn("levels", F.expr("if(size(levels) > 0, levels, NULL)"))
+def choose_images(headers: DataFrame, downsamples: Sequence[float] = (SEGMENTATION_DOWNSAMPLE,)) -> DataFrame:
+    """For each readable slide and each downsample, the last level that is shrunk by no more than that.
+
+    The level for the first downsample `is_main`. One that is too large to work on has a `fault`.
+    """
+    wanted = F.array_distinct(F.array(*(best_level("levels", downsample) for downsample in downsamples)))
+    levelled = headers.where("fault IS NULL").select("*", F.posexplode(wanted).alias("place", "level_no"))
+    measures = {
+        "exact_downsample": level_downsample("levels", "level_no"),
+        "fault": F.when(is_too_large("levels", "level_no"), F.format_string("level %d is too large", "level_no")),
+    }
+    return levelled.withColumns(measures).selectExpr(
+        "slide_id",
+        "full_path",
+        "level_no",
+        "place = 0 AS is_main",
+        *measures,
+        "int(rint(exact_downsample)) AS downsample",
+        "levels[level_no].w AS level_w",
+        "levels[level_no].h AS level_h",
+    )
 
 
-def read_tiles(
-    headers: DataFrame, downsample: float = SEGMENTATION_DOWNSAMPLE, opener: Opener = open_scan
-) -> DataFrame:
-    """Decode, for each slide of `read_headers`, the last level shrunk by no more than `downsample`.
+def read_tiles(images: DataFrame, opener: Opener = open_scan) -> DataFrame:
+    """Decode the sound levels of `choose_images`. A part that cannot be decoded gives one row with its `fault`.
 
-    Every part of a level is decoded by its own call, so a large one spreads over tasks. Levels that are too large
-    to segment are left out.
+    Every part of a level is decoded by its own call, so a large one spreads over tasks.
     """
 
     def decode(block: WorkRow) -> Columns:
         box = block_box(block)
         corner = round(box.left * block.exact_downsample), round(box.top * block.exact_downsample)
-        with closing(opener(block.full_path)) as opened:
-            pixels = np.asarray(opened.read_region(corner, block.level_no, box.shape[::-1]))
-        return to_tiles(pixels[..., :3], box)
-
-    levelled = headers.withColumn("level_no", best_level("levels", downsample))
-    images = (
-        levelled.where(~is_too_large("levels", "level_no"))
-        .withColumn("exact_downsample", level_downsample("levels", "level_no"))
-        .selectExpr(
-            "slide_id",
-            "full_path",
-            "level_no",
-            "exact_downsample",
-            "int(rint(exact_downsample)) AS downsample",
-            "levels[level_no].w AS level_w",
-            "levels[level_no].h AS level_h",
-            f"{_READ_SIZE} AS block_size",
-        )
-    )
-    blocks = touched_blocks(images, ("0", "level_w"), ("0", "level_h"), _READ_SIZE)
-    return map_rows(spread(blocks, *BLOCK_KEY), decode, TILE_SCHEMA, IMAGE_COLUMNS)
+        try:
+            with closing(opener(block.full_path)) as opened:
+                tiles = to_tiles(np.asarray(opened.read_region(corner, block.level_no, box.shape[::-1]))[..., :3], box)
+        except Exception as error:
+            return {name: [None] for name in TILE_COLUMNS} | {"fault": [_fault(error)]}
+        return tiles | {"fault": [None] * len(tiles["rgb"])}
+
+    sound = images.where("fault IS NULL").withColumn("block_size", F.lit(_READ_SIZE))
+    blocks = touched_blocks(sound, ("0", "level_w"), ("0", "level_h"), _READ_SIZE)
+    return map_rows(spread(blocks, *BLOCK_KEY), decode, f"{TILE_SCHEMA}, fault string", [*IMAGE_COLUMNS, "is_main"])
 
 
 def scan_paths(manifest: DataFrame) -> DataFrame:

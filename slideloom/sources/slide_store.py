@@ -1,36 +1,62 @@
-"""The stored results of one stage of work, which know what slides they are complete for."""
+"""The stored results of one stage of work, which know what slides they are complete for, and with what settings."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import pairwise
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slideloom.operators.lookups import look_up
-from slideloom.runtime import side_by_side, write_and_read
+from slideloom.runtime import materialise, side_by_side, write_and_read
+from slideloom.settings import digest
 from slideloom.sources.versions import Version, VersionedFolder, path_exists
 
+# About this many slides are committed at a time, which is the most that a stop can undo.
+CHUNK_SLIDES = 16_384
 # A table of more files than this gets a list of which slides each holds.
 UNINDEXED_FILES = 32
 
+_SAMPLES_PER_CHUNK = 16
 _ADDED, _REDONE = "added", "redone"
 _INDEX = "_by_file"
 
 
+def slide_chunks(slides: DataFrame) -> Iterator[Column]:
+    """Conditions that cut the slides into ranges of ids. Scans of tables that are sorted by slide skip the others."""
+    is_sampled = F.pmod(F.xxhash64("slide_id"), max(CHUNK_SLIDES // _SAMPLES_PER_CHUNK, 1)) == 0
+    sample = sorted(slide for (slide,) in slides.select("slide_id").where(is_sampled).collect())
+    step = min(CHUNK_SLIDES, _SAMPLES_PER_CHUNK)
+    for low, high in pairwise([None, *sample[step::step], None]):
+        from_low = F.lit(True) if low is None else F.col("slide_id") >= low
+        yield from_low if high is None else from_low & (F.col("slide_id") < high)
+
+
+def with_digest(slides: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """Add a hash of each slide's distinct `rows` as the column `name`, so that a store notices when they change."""
+    digests = rows.groupBy("slide_id").agg(F.bit_xor(F.xxhash64(*rows.columns)).alias(name))
+    return slides.join(digests, "slide_id", "left")
+
+
 class SlideStore:
     """One or more Parquet tables keyed by `slide_id`, and a list of the finished slides with their attributes.
 
-    A slide is finished when it is on that list, even if it has no rows. Rows and list appear together, so a
-    half-written slide is simply done again. Slides share files, because a folder each would mean millions of small
-    ones; within a file rows are sorted by slide, so Parquet statistics let a reader of one slide skip the others.
+    A slide is finished when it is on that list, even if it has no rows, and stays so while its attributes and the
+    settings of the stage are the same. Rows and list appear together, a chunk of slides at a time, so a half-written
+    slide is simply done again. Slides share files, because a folder each would mean millions of small ones; within a
+    file rows are sorted by slide, so Parquet statistics let a reader of one slide skip the others. The files are put
+    in a sub-folder for each value of the attributes in `grouped_by`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tables: Sequence[str] = ("rows",)) -> None:
-        self.spark = spark
-        self.tables = tuple(tables)
+    def __init__(
+        self, spark: SparkSession, root: str, tables: Sequence[str] = ("rows",), grouped_by: Sequence[str] = ()
+    ) -> None:
+        self.spark, self.tables, self._grouped_by = spark, tuple(tables), tuple(grouped_by)
         self._folder = VersionedFolder(spark, root)
+        self._n_earlier = len(self._folder.versions())
 
     def is_empty(self) -> bool:
         """Whether no write has finished yet."""
@@ -38,16 +64,22 @@ class SlideStore:
 
     def slides(self) -> DataFrame:
         """The finished slides and the attributes stored with them."""
-        return self.read("slides")
+        return self.read("slides").drop("recipe")
+
+    def lineage(self, *attributes: str) -> DataFrame:
+        """The finished slides with some attributes and `made_from`, a number that changes whenever one is redone.
+
+        A later stage that has it among its own attributes follows this one.
+        """
+        return self._newest("slides").selectExpr("slide_id", *attributes, "xxhash64(recipe, stored_in) AS made_from")
+
+    def new_slides(self) -> DataFrame:
+        """The ids of the slides that were written since this object was made."""
+        return self._newest("slides").where(f"stored_in >= {self._n_earlier}").select("slide_id")
 
     def read(self, table: str = "rows") -> DataFrame:
         """All rows of a table. A slide that was redone has only its newest rows."""
-        versions = self._versions()
-        rows = self._scan(versions, table)
-        if redone := [version for version in versions if version.kind == _REDONE]:
-            newest = self._scan(redone, "slides").groupBy("slide_id").agg(F.expr("max(stored_in) AS redone_in"))
-            rows = look_up(rows, newest, "left").where("redone_in IS NULL OR stored_in = redone_in")
-        return rows.drop("stored_in", "redone_in")
+        return self._newest(table).drop("stored_in")
 
     def read_slide(self, slide_id: str, table: str = "rows") -> DataFrame:
         """One finished slide's rows, from only the files that hold them."""
@@ -59,35 +91,49 @@ class SlideStore:
         if path_exists(self.spark, folder + _INDEX):
             index = self.spark.read.parquet(folder + _INDEX).where(is_wanted)
             files = [f"{folder}/{row.file}" for row in index.collect()]
-        return self.spark.read.parquet(*(files or [folder])).where(is_wanted).drop("stored_in")
-
-    def pending(self, frame: DataFrame) -> DataFrame:
-        """The rows of `frame` whose slide is not finished."""
-        versions = self._folder.versions()
-        return look_up(frame, self._scan(versions, "slides"), "left_anti") if versions else frame
+        return self._parquet(*(files or [folder])).where(is_wanted).drop("stored_in")
 
     def update(
-        self, slides: DataFrame, build: Callable[..., DataFrame], *inputs: DataFrame, redo: bool = False
+        self,
+        slides: DataFrame,
+        build: Callable[..., DataFrame],
+        *inputs: DataFrame,
+        settings: Any = None,
+        redo: bool = False,
     ) -> DataFrame:
         """`update_tables` for a store of one table."""
-        (rows,) = self.update_tables(slides, lambda *todo: [build(*todo)], *inputs, redo=redo)
+        (rows,) = self.update_tables(slides, lambda *todo: [build(*todo)], *inputs, settings=settings, redo=redo)
         return rows
 
     def update_tables(
-        self, slides: DataFrame, build: Callable[..., Sequence[DataFrame]], *inputs: DataFrame, redo: bool = False
+        self,
+        slides: DataFrame,
+        build: Callable[..., Sequence[DataFrame]],
+        *inputs: DataFrame,
+        settings: Any = None,
+        redo: bool = False,
     ) -> list[DataFrame]:
-        """Make sure that all of `slides` are stored, and return their rows of each table.
+        """Make sure that all of `slides` are stored as their attributes and `settings` ask, and return their rows.
 
-        `build` gets the `inputs` without the finished slides (with them, if `redo`) and returns one DataFrame per
-        table, with rows of `slides` only.
+        `build` gets the `inputs` for some of the slides that are not (for some of all, if `redo`). It returns one
+        DataFrame per table, with rows of `slides` only.
         """
+        recipe = F.xxhash64(F.to_json(F.struct(*sorted(slides.columns))), F.lit(digest(settings)))
+        wanted = slides.withColumn("recipe", recipe)
         if self.is_empty():
-            return self._append(slides, build(*inputs), _ADDED)
-        if redo:
-            return self._append(slides, build(*inputs), _REDONE)
-        todo = self.pending(slides)
-        if not todo.isEmpty():
-            self._append(todo, build(*map(self.pending, inputs)), _ADDED)
+            chunks = [
+                self._append(wanted.where(in_chunk), build(*(rows.where(in_chunk) for rows in inputs)), _ADDED)
+                for in_chunk in slide_chunks(slides)
+            ]
+            return [reduce(DataFrame.union, table) for table in zip(*chunks, strict=True)]
+
+        compared = wanted.join(self.read("slides").selectExpr("slide_id", "recipe AS stored"), "slide_id", "left")
+        todo = materialise(compared.where("true" if redo else "NOT recipe <=> stored"))
+        n_todo, n_stale = todo.selectExpr("count(*)", "count(stored)").first()
+        for in_chunk in slide_chunks(todo) if n_todo else ():
+            chunk = todo.where(in_chunk).drop("stored")
+            frames = build(*(look_up(rows.where(in_chunk), chunk, "left_semi") for rows in inputs))
+            self._append(chunk, frames, _REDONE if n_stale else _ADDED)
         return [look_up(self.read(table), slides, "left_semi") for table in self.tables]
 
     def _versions(self) -> list[Version]:
@@ -95,15 +141,28 @@ class SlideStore:
             raise FileNotFoundError(f"nothing has been stored in {self._folder.root}")
         return versions
 
+    def _parquet(self, *paths: str) -> DataFrame:
+        return self.spark.read.parquet(*paths, recursiveFileLookup=True)
+
     def _scan(self, versions: Sequence[Version], table: str) -> DataFrame:
-        return self.spark.read.parquet(*(f"{version.path}/{table}" for version in versions))
+        return self._parquet(*(f"{version.path}/{table}" for version in versions))
+
+    def _newest(self, table: str) -> DataFrame:
+        versions = self._versions()
+        rows = self._scan(versions, table)
+        if redone := [version for version in versions if version.kind == _REDONE]:
+            newest = self._scan(redone, "slides").groupBy("slide_id").agg(F.expr("max(stored_in) AS redone_in"))
+            rows = look_up(rows, newest, "left").where("redone_in IS NULL OR stored_in = redone_in")
+        return rows.drop("redone_in")
 
     def _append(self, slides: DataFrame, frames: Sequence[DataFrame], kind: str) -> list[DataFrame]:
         number = len(self._folder.versions())
 
         def write(frame: DataFrame, path: str) -> DataFrame:
-            stamped = frame.selectExpr("*", f"{number} AS stored_in").sortWithinPartitions("slide_id")
-            written = write_and_read(stamped, path)
+            stamped = frame.selectExpr("*", f"{number} AS stored_in")
+            if self._grouped_by and frame is not slides:
+                return self._write_grouped(stamped, slides, path).drop("stored_in")
+            written = write_and_read(stamped.sortWithinPartitions("slide_id"), path)
             if len(written.inputFiles()) > UNINDEXED_FILES:
                 written.selectExpr("slide_id", "_metadata.file_name AS file").distinct().write.parquet(path + _INDEX)
             return written.drop("stored_in")
@@ -112,3 +171,11 @@ class SlideStore:
             named = zip([*self.tables, "slides"], [*frames, slides], strict=True)
             *stored, _ = side_by_side(self.spark, *(partial(write, frame, f"{folder}/{name}") for name, frame in named))
         return stored
+
+    def _write_grouped(self, rows: DataFrame, slides: DataFrame, path: str) -> DataFrame:
+        names = slides.selectExpr("slide_id", *(f"left(url_encode({name}), 80) AS {name}" for name in self._grouped_by))
+        # A file without rows keeps the columns known even if no group has any.
+        rows.limit(0).write.parquet(path)
+        grouped = look_up(rows, names).sortWithinPartitions(*self._grouped_by, "slide_id")
+        grouped.write.mode("append").partitionBy(*self._grouped_by).parquet(path)
+        return self._parquet(path)

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from slideloom.runtime import local_table
+from slideloom.sources.versions import path_exists
 
 RING = "array<struct<x: int, y: int>>"
 # The number of values in a usable vector of `patch_features`.
 FEATURE_WIDTH = 32
 
+# `slide_tiles` has one level of each slide, and `slide_levels` any others.
+_TILES = """slide_id string, level_no int, downsample int, level_w int, level_h int,
+    tile_x int, tile_y int, w int, h int, rgb binary"""
+
 SCHEMAS = {
     "slide_files": "full_path string, size_bytes bigint, modified_at timestamp",
     "case_labels": "line_no bigint, case_id string, label string",
@@ -17,8 +25,8 @@ SCHEMAS = {
         seg_level int, sthresh int, mthresh int, close_size int, use_otsu boolean, a_t double, a_h double,
         max_n_holes int, a int, keep_ids string, exclude_ids string, use_padding boolean, contour_fn string,
         label string, x1 int, y1 int, x2 int, y2 int, seg_secs double, patch_secs double, stitch_secs double""",
-    "slide_tiles": """slide_id string, level_no int, downsample int, level_w int, level_h int,
-        tile_x int, tile_y int, w int, h int, rgb binary""",
+    "slide_tiles": _TILES,
+    "slide_levels": _TILES,
     "tissue_contours": f"slide_id string, contour_no bigint, ring {RING}, holes array<{RING}>",
     "annotation_files": "file_path string, slide_id string, body string",
     "patch_features": "patch_id bigint, slide_id string, x int, y int, features array<float>",
@@ -35,6 +43,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that a data folder need not have; without it, no rows."""
+    is_there = path_exists(spark, f"{data_dir}/{name}.parquet")
+    return read_table(spark, data_dir, name) if is_there else local_table(spark, [], SCHEMAS[name])
+
+
+def read_levels(spark: SparkSession, data_dir: str, level: int | None = None) -> DataFrame:
+    """The tiles of all pyramid levels that a data folder holds, or of the one with this number."""
+    tiles = read_table(spark, data_dir, "slide_tiles").union(read_optional_table(spark, data_dir, "slide_levels"))
+    return tiles if level is None else tiles.where(f"level_no = {level}")
+
+
+def append_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add rows, which have all of the table's columns, to a table of a data folder."""
+    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(f"{data_dir}/{name}.parquet", "append")
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of a data folder, in the order asked for."""
     return [read_table(spark, data_dir, name) for name in names]

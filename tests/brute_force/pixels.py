@@ -34,8 +34,8 @@ def images(data_dir: str) -> dict[str, SimpleNamespace]:
     }
 
 
-def picture(image, x: int, y: int) -> np.ndarray:
-    side = 256 // image.d
+def picture(image, x: int, y: int, size: int = 256) -> np.ndarray:
+    side = size // image.d
     part = image.pixels[y // image.d :, x // image.d :][:side, :side]
     square = np.zeros((side, side, 3), np.uint8)
     square[: part.shape[0], : part.shape[1]] = part

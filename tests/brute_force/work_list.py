@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import cache
 from types import SimpleNamespace
 
+from tests.brute_force import pixels
 from tests.helpers import run_plain_sql, table_rows
 
 
@@ -37,3 +39,23 @@ def rois(data_dir: str) -> dict[str, tuple[int, int, int, int]]:
 
 def fits(corner: tuple[int, int], size: tuple[int, int]) -> bool:
     return corner[0] + 256 <= size[0] and corner[1] + 256 <= size[1]
+
+
+@cache
+def segmented(data_dir: str, usual_level: str = "seg_level") -> dict[str, SimpleNamespace]:
+    """Each waiting slide's `status` and, if it is processed, its `level` and its chosen `regions` by number."""
+    known, chosen, outcomes = pyramids(data_dir), chosen_levels(data_dir), {}
+    for slide, own in settings(data_dir).items():
+        levels, image = known.get(slide, []), pixels.images(data_dir).get(slide)
+        level = getattr(chosen[slide], usual_level) if levels and own.seg_level < 0 else own.seg_level
+        outcome = outcomes[slide] = SimpleNamespace(status="no_image", level=None, regions=None, settings=own)
+        if not own.valid:
+            outcome.status = "invalid"
+        elif 0 <= level < len(levels) and levels[level][0] * levels[level][1] > 10**8:
+            outcome.status = "failed_seg"
+        elif 0 <= level < len(levels) and image and image.level_no == level:
+            mask = pixels.tissue_mask(image.pixels, own.mthresh, own.sthresh, own.close_size, own.use_otsu)
+            found = enumerate(pixels.regions(pixels.components(mask), image.d, own.a_t, own.a_h, own.max_n_holes))
+            outcome.status, outcome.level = "processed", level
+            outcome.regions = {n: kept for n, kept in found if n in (own.keep_ids or [n]) and n not in own.exclude_ids}
+    return outcomes

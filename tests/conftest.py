@@ -1,8 +1,8 @@
 """One local session, and the data folders that every query is checked on.
 
-`TEST_DATA_DIR` names the folder of generated data sets, on which queries meet their plain SQL and models must learn.
-The brute-force comparisons run on "awkward", small hostile tables that the tests build themselves; to run them on
-generated data too, list it in `TEST_DATA_SETS`, such as "awkward,sf0.01".
+`TEST_DATA_DIR` names the folder of generated data sets, on which queries meet their plain SQL and models must learn;
+without it those tests are skipped. The brute-force comparisons run on "awkward", small hostile tables that the tests
+build themselves; to run them on generated data too, list it in `TEST_DATA_SETS`, such as "awkward,sf0.01".
 """
 
 from __future__ import annotations
@@ -41,13 +41,17 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+def _generated(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the generated data")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def generated_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session", params=DATA_SETS)
 def data_dir(request) -> str:
-    if request.param == "awkward":
-        return request.getfixturevalue("awkward_dir")
-    return f"{os.environ['TEST_DATA_DIR']}/{request.param}"
+    return request.getfixturevalue("awkward_dir") if request.param == "awkward" else _generated(request.param)

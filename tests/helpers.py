@@ -22,7 +22,7 @@ from slideloom.sources.tables import SCHEMAS
 def run_plain_sql(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a query's plain SQL."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
+        for table in SCHEMAS.keys() - {"slide_levels"}:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         result = database.execute(plain_sql(name))
         return [column[0] for column in result.description], result.fetchall()

@@ -13,13 +13,13 @@ from slideloom.operators import heat, heatmaps, images, pictures, segmentation,
 from slideloom.operators.blocks import slide_images
 from slideloom.operators.ledger import slide_pyramids
 from slideloom.operators.patching import patch_contours, patch_regions
-from slideloom.operators.previews import draw_outlines
+from slideloom.operators.previews import count_ink, draw_ink, outline_ink
 from slideloom.operators.scores import finite_scores, with_percentiles
 from slideloom.presets import Preset
 from slideloom.runtime import local_table, materialise
-from slideloom.sources.tables import SCHEMAS, read_table, read_tables
-from tests.awkward import arrow_table, tile_rows
-from tests.brute_force import pixels
+from slideloom.sources.tables import RING, SCHEMAS, read_table, read_tables
+from tests.awkward import arrow_table, stain, tile_rows
+from tests.brute_force import geometry, pixels
 from tests.helpers import as_tuples, assert_rows, by_slide
 
 UNFILTERED = Preset(mthresh=1, close_size=0, a_t=0.0, a_h=0.0, max_n_holes=1000)
@@ -77,6 +77,31 @@ def test_components_holes_and_outlines_of_hard_shapes(spark, block_size):
     assert_rows(patch_contours(segmentation.outlines_to_contours(outlines)), as_tuples(patch_regions(*regions)))
 
 
+@pytest.mark.parametrize("close_size", [140, 5000])
+def test_a_wide_closing_is_exact_although_no_block_gets_a_wide_margin(spark, close_size):
+    random, specks = np.random.default_rng(5), np.zeros((500, 420), bool)
+    for x, y in random.integers(0, (415, 495), (9, 2)):
+        specks[y : y + 6, x : x + 6] = True
+    image, preset = stain(specks, random), Preset(close_size=close_size)
+    tiles = spark.createDataFrame(arrow_table(tile_rows("s", image, 32)))
+    expected = geometry.runs(pixels.points(pixels.tissue_mask(image, close_size=close_size)))
+    assert_rows(thresholding.tissue_runs(tiles, preset, 64), [("s", *run) for run in expected])
+    assert thresholding.masking_blocks(tiles, preset, 64).selectExpr("max(size(tiles))").first()[0] == 9
+
+
+def test_each_kind_of_ring_has_its_own_pen(spark):
+    def square(first, last):
+        return [(32 * x, 32 * y) for x, y in ((first, first), (last, first), (last, last), (first, last))]
+
+    tiles = spark.createDataFrame(arrow_table(tile_rows("s", np.full((40, 40, 3), 99, np.uint8), 32)))
+    contours = local_table(spark, [("s", 1, square(2, 38), [square(5, 8)])], SCHEMAS["tissue_contours"])
+    ink = outline_ink(tiles, contours, local_table(spark, [("s", square(8, 10))], f"slide_id string, ring {RING}"))
+    drawn = _whole(draw_ink(tiles, ink))["s"]
+    green, blue, red, black, bare = [0, 255, 0], [0, 0, 255], [255, 0, 0], [0, 0, 0], [99, 99, 99]
+    assert [drawn[n, n].tolist() for n in (2, 3, 5, 8, 9, 20, 38)] == [green, bare, blue, red, bare, black, green]
+    assert_rows(count_ink(ink), [("s", 4 * 36, 4 * 3 - 1, 4 * 2)])
+
+
 def _whole(tiles):
     return {slide: pixels.assemble(own) for slide, own in by_slide(tiles.collect()).items()}
 
@@ -90,7 +115,7 @@ def operations(spark, awkward_dir):
 
     def paint(size):
         canvas = heatmaps.heat_canvas(tiles, contours, style, size)
-        return heatmaps.heatmap_images(heatmaps.add_heat(canvas, ranked, slide_images(tiles), style, size), style)
+        return heatmaps.paint_tiles(heatmaps.add_heat(canvas, ranked, slide_images(tiles), style, size), style)
 
     return {
         "otsu": lambda size: thresholding.find_otsu_thresholds(tiles, block_size=size),
@@ -103,7 +128,7 @@ def operations(spark, awkward_dir):
         "stitch": lambda size: pictures.stitched_images(pictures.stitching_blocks(patches, tiles, block_size=size)),
         "heat": lambda size: heat.heat_cells(squares, 4, size),
         "paint": paint,
-        "draw": lambda size: draw_outlines(tiles, contours, line_thickness=100, block_size=size),
+        "draw": lambda size: draw_ink(tiles, outline_ink(tiles, contours, None, 100, size), size),
     }
 
 
@@ -132,4 +157,4 @@ def test_thresholded_heat_on_a_white_canvas(spark):
         style = heatmaps.HeatmapStyle(alpha=1, white_canvas=True, inside_tissue=False, threshold=threshold)
         layers = heatmaps.add_heat(heatmaps.heat_canvas(tiles, no_contours, style), ranked, slide_images(tiles), style)
         hot, tied, bare = [128, 0, 0], [0, 0, 128], [255, 255, 255]
-        assert _whole(heatmaps.heatmap_images(layers, style))["s"][0, ::4].tolist() == [hot, tied, *[bare] * 4]
+        assert _whole(heatmaps.paint_tiles(layers, style))["s"][0, ::4].tolist() == [hot, tied, *[bare] * 4]

@@ -89,29 +89,15 @@ def test_patches_from_mask(spark, data_dir):
     assert_rows(images.patches_from_mask(spark, data_dir), expected)
 
 
-def _process(image, own, size):
-    mask = pixels.tissue_mask(image.pixels, own.mthresh, own.sthresh, own.close_size, own.use_otsu)
-    found = pixels.regions(pixels.components(mask), image.d, own.a_t, own.a_h, own.max_n_holes)
-    kept = [region for n, region in enumerate(found) if n in (own.keep_ids or [n]) and n not in own.exclude_ids]
-    corners = [corner for region in kept for corner in pixels.region_corners(region, image.d, own.contour_fn)]
-    return len(kept), sum(own.use_padding or work_list.fits(corner, size) for corner in corners)
-
-
 def test_segment_and_patch_slides(spark, data_dir):
-    pyramids, chosen = work_list.pyramids(data_dir), work_list.chosen_levels(data_dir)
-
-    def outcome(slide, own):
-        levels, image = pyramids.get(slide), pixels.images(data_dir).get(slide)
-        if not own.valid:
-            return "invalid", None, None, None
-        level = chosen[slide].seg_level if levels and own.seg_level < 0 else own.seg_level
-        if levels and level < len(levels) and np.prod(levels[level]) > 10**8:
-            return "failed_seg", None, None, None
-        if not (levels and level < len(levels) and image and image.level_no == level):
-            return "no_image", None, None, None
-        return "processed", level, *_process(image, own, levels[0])
-
-    expected = [(slide, *outcome(slide, own)) for slide, own in work_list.settings(data_dir).items()]
+    pyramids, expected = work_list.pyramids(data_dir), []
+    for slide, done in work_list.segmented(data_dir).items():
+        counts, own = (None, None), done.settings
+        if done.status == "processed":
+            d, size = pixels.images(data_dir)[slide].d, pyramids[slide][0]
+            corners = [xy for kept in done.regions.values() for xy in pixels.region_corners(kept, d, own.contour_fn)]
+            counts = len(done.regions), sum(own.use_padding or work_list.fits(corner, size) for corner in corners)
+        expected.append((slide, done.status, done.level, *counts))
     assert_rows(images.segment_and_patch_slides(spark, data_dir), expected)
 
 

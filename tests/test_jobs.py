@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 
 from slideloom.operators.encoders import build_encoder
+from slideloom.operators.heatmaps import HeatmapStyle
 from slideloom.operators.ledger import resolve_settings
 from slideloom.operators.manifest import locate_slides
+from slideloom.operators.scores import finite_scores
 from slideloom.operators.training_logs import final_predictions
 from slideloom.plans.catalogue import complete_work_list, label_cohort, upgrade_work_list, write_manifest
 from slideloom.plans.evaluation import report_folds
-from slideloom.plans.heatmaps import HeatmapInputs, HeatmapSettings, PatchSample, create_heatmaps
+from slideloom.plans.heatmaps import HeatmapInputs, HeatmapSettings, PatchSample, create_heatmaps, render_scores
 from slideloom.plans.inference import classify_from_pixels, infer_work_list
 from slideloom.plans.tissue import import_annotations
 from slideloom.plans.work_list import WorkOptions, process_work_list
@@ -181,3 +183,15 @@ def test_the_heat_map_job_stores_images_and_samples_once(spark, awkward_dir, tmp
     report = VersionedFolder(spark, f"{tmp_path}/results").latest()
     sizes = {line["slide_id"]: int(line["bag_size"]) for line in csv_rows(f"{report}/predictions")}
     assert sizes == {slide: len(patches) for slide, patches in coarse.items()}
+
+
+def test_a_new_style_or_new_scores_are_painted_anew(spark, awkward_dir, tmp_path):
+    tiles, contours, saved = read_tables(spark, awkward_dir, "slide_tiles", "tissue_contours", "patch_scores")
+    tiles, white = tiles.where("slide_id = '007'"), HeatmapStyle(white_canvas=True)
+
+    def render(grid, style, folder):
+        painted = render_scores(finite_scores(saved, grid), tiles, contours, style, f"{tmp_path}/{folder}")
+        return sorted(as_tuples(painted))
+
+    on_slide, on_white = (render("coarse", style, "used") for style in (HeatmapStyle(), white))
+    assert on_slide != on_white != render("dense", white, "used") == render("dense", white, "fresh")

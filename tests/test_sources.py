@@ -18,9 +18,9 @@ from slideloom.runtime import local_table
 from slideloom.settings import load_settings
 from slideloom.sources.checkpoints import load_network
 from slideloom.sources.slide_store import SlideStore
-from slideloom.sources.tables import read_table, read_tables
+from slideloom.sources.tables import read_levels, read_table, read_tables
 from tests.brute_force import pixels
-from tests.helpers import as_tuples, assert_rows
+from tests.helpers import as_tuples, assert_rows, by_slide, csv_rows
 
 
 class _ArrayScan:
@@ -29,9 +29,13 @@ class _ArrayScan:
     def __init__(self, path):
         self.level = np.load(path)
         h, w, _ = self.level.shape
-        self.level_dimensions = [(32 * w, 32 * h), (w, h), (w // 4, h // 4)]
+        self.level_dimensions = [(32 * w, 32 * h), (w, h), (w // 4, h // 4)] if w > 1 else [(20_000, 20_000)]
 
     def read_region(self, corner, level, size):
+        if level == 2:
+            return self.level[::4, ::4][: size[1], : size[0]]
+        if corner[0] and not self.level.any():
+            raise RuntimeError("made-up corrupt tile")
         zoom = {0: 32, 1: 1}[level]
         region = self.level[corner[1] // 32 :, corner[0] // 32 :][: size[1] // zoom, : size[0] // zoom]
         return region.repeat(zoom, axis=0).repeat(zoom, axis=1)
@@ -51,6 +55,25 @@ def test_scans_become_a_data_folder(spark, tmp_path):
     assert_rows(statuses, [("a", "processed"), ("lost", "no_image")])
 
 
+def test_bad_scans_are_set_aside_and_a_rerun_adds_only_new_ones(spark, tmp_path):
+    good = np.random.default_rng(1).integers(256, size=(8, 80, 3), dtype=np.uint8)
+    scans = {"good": good, "corrupt": np.zeros((8, 2100, 3), np.uint8), "huge": good[:1, :1], "late": good}
+    for name, level in scans.items():
+        np.save(tmp_path / f"{name}.npy", level)
+    files = [(name, f"{tmp_path}/{name}.npy") for name in scans]
+    manifest = local_table(spark, files, "slide_id string, full_path string")
+    for known in (manifest.where("slide_id != 'late'"), manifest):
+        ingest_scans(known, str(tmp_path), _ArrayScan, downsamples=(64, 128))
+
+    reasons = sorted((line["slide_id"], line["reason"]) for line in csv_rows(tmp_path / "set_aside"))
+    assert reasons == [("corrupt", "RuntimeError: made-up corrupt tile"), ("huge", "level 0 is too large")]
+    assert [table.count() for table in read_tables(spark, str(tmp_path), "slides", "process_list")] == [4, 4]
+    for level, expected in ((1, good), (2, good[::4, ::4])):
+        tiles = by_slide(read_levels(spark, str(tmp_path), level).collect())
+        assert tiles.keys() == {"good", "late"}
+        assert all(np.array_equal(pixels.assemble(own), expected) for own in tiles.values())
+
+
 def test_patches_read_from_the_scan_equal_those_cut_from_tiles(spark, awkward_dir, tmp_path):
     contours, tiles = read_tables(spark, awkward_dir, "tissue_contours", "slide_tiles")
     np.save(tmp_path / "007.npy", np.pad(pixels.images(awkward_dir)["007"].pixels, ((0, 500), (0, 100), (0, 0))))

@@ -6,11 +6,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from slideloom.runtime import local_table, materialise, scratch_folder
-from slideloom.sources.checkpoints import checkpoint_table, load_network, load_networks
+from slideloom.queries import models
+from slideloom.runtime import local_table, materialise, passing_folder, scratch_folder
+from slideloom.sources.checkpoints import checkpoint_table, load_network, network_groups
 from slideloom.sources.feature_store import FeatureStore
 from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.tables import read_table, read_tables
+from slideloom.sources.versions import path_exists
 from slideloom.tasks import SUBTYPE
 from tests.brute_force import networks
 from tests.helpers import as_tuples, assert_rows, data_files, table_rows
@@ -65,6 +67,29 @@ def test_half_written_slides_are_done_again(spark, tmp_path):
     assert_rows(store.read("first"), [("a", 1)])
 
 
+def test_a_slide_is_redone_when_its_attributes_or_the_settings_change(spark, tmp_path):
+    def update(rows, factor):
+        store = SlideStore(spark, str(tmp_path))
+        stored = store.update(rows, lambda todo: todo.withColumn("value", factor * todo.value), rows, settings=factor)
+        return sorted(as_tuples(stored)), sorted(slide for (slide,) in as_tuples(store.new_slides()))
+
+    assert update(_rows(spark, a=1, b=1), 10) == ([("a", 10), ("b", 10)], ["a", "b"])
+    assert update(_rows(spark, a=1, b=2), 10) == ([("a", 10), ("b", 20)], ["b"])
+    assert update(_rows(spark, a=1, b=1), 10) == ([("a", 10), ("b", 10)], ["b"])
+    assert update(_rows(spark, a=1, b=1), 7) == ([("a", 7), ("b", 7)], ["a", "b"])
+
+
+def test_a_stop_inside_a_stage_keeps_its_finished_chunks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("slideloom.sources.slide_store.CHUNK_SLIDES", 2)
+    rows = materialise(_rows(spark, a=1, b=2, c=3, d=4, e=5))
+    failing = F.expr("if(value = 5, raise_error('stopped'), value)")
+    with pytest.raises(Exception, match="stopped"):
+        _update(SlideStore(spark, str(tmp_path)), rows, lambda todo: todo.withColumn("value", failing))
+    resumed = SlideStore(spark, str(tmp_path))
+    assert_rows(_update(resumed, rows), as_tuples(rows))
+    assert_rows(resumed.new_slides(), [("e",)])
+
+
 def test_a_retried_task_doubles_nothing(spark, tmp_path):
     def fail_once(batches):
         yield from batches
@@ -82,6 +107,14 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_passing_folder_goes_and_its_neighbours_stay(spark):
+    kept = materialise(spark.range(3))
+    with passing_folder(spark, "work") as folder:
+        kept.write.parquet(folder)
+        assert path_exists(spark, folder)
+    assert not path_exists(spark, folder) and kept.count() == 3
+
+
 def test_feature_batches_merge_by_patch_id(spark, awkward_dir, tmp_path):
     features, slides = read_tables(spark, awkward_dir, "patch_features", "slides")
     store = FeatureStore(spark, str(tmp_path))
@@ -111,7 +144,7 @@ def test_checkpoints_survive_being_saved_under_another_name(spark, awkward_dir):
         assert all((again.tensors[name] == tensor).all() for name, tensor in network.tensors.items())
 
 
-def test_broken_checkpoints_are_refused(spark, awkward_dir, monkeypatch):
+def test_broken_checkpoints_are_refused(spark, awkward_dir):
     saved = read_table(spark, awkward_dir, "checkpoints")
     faults = {
         "lacks att_b.bias, att_b.weight": saved.where("tensor NOT LIKE 'att_b%'"),
@@ -124,6 +157,11 @@ def test_broken_checkpoints_are_refused(spark, awkward_dir, monkeypatch):
             load_network(broken, "tumor_gated")
     with pytest.raises(ValueError, match="3 classes of task subtype"):
         load_network(saved, "tumor_gated", task=SUBTYPE)
-    monkeypatch.setattr("slideloom.sources.checkpoints.MAX_WEIGHTS", 1000)
-    with pytest.raises(ValueError, match="fewer folds"):
-        load_networks(saved, "tumor_gated")
+
+
+def test_more_weights_than_fit_at_once_are_applied_in_groups(spark, awkward_dir, monkeypatch):
+    at_once = as_tuples(models.evaluate_checkpoints(spark, awkward_dir))
+    monkeypatch.setattr("slideloom.sources.checkpoints.MAX_WEIGHTS", 4000)
+    groups = network_groups(read_table(spark, awkward_dir, "checkpoints"), "tumor_gated")
+    assert [list(group) for group in groups] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
+    assert_rows(models.evaluate_checkpoints(spark, awkward_dir), at_once)
