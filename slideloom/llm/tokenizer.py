@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from abc import ABC, abstractmethod
+from array import array
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -25,9 +28,11 @@ ENCODING_BYTES = 8 << 20
 _ID_LISTS = pa.large_list(pa.uint32())
 _REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
+_GAPS = " \n.,"
 
-# Steps of a tokenizer file that are known to treat the text on either side of a word's end independently.
+# Parts of a tokenizer file that are known to treat the text on either side of a word's end independently.
 _WORD_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+_SPECIAL_STRING = re.compile(r"[<\[][^\s.,]*")
 _WORD_SPLITTER = {"type": "Split", "pattern": _WORD_PATTERN, "behavior": "Removed", "invert": True}
 _WORD_NORMALIZERS = [
     {"type": "NFC"},
@@ -103,13 +108,29 @@ class JsonTokenizer(Tokenizer):
         # A dictionary lists values in order of first appearance, so known words keep their numbers.
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = numbered.dictionary
-        calls = range(n_known, len(self._words), _WORDS_PER_CALL)
-        fresh = [self._encode_words(self._words.slice(start, _WORDS_PER_CALL).to_pylist()) for start in calls]
-        self._word_ids = pa.concat_arrays([self._word_ids, *fresh])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(self._words[n_known:])])
         by_word = self._word_ids.take(numbered.indices[n_known:])
         return pa.LargeListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
-    def _encode_words(self, words: list[str]) -> pa.LargeListArray:
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        is_plain = pc.match_substring_regex(words, "^ [A-Za-z]+$").to_numpy(zero_copy_only=False)
+        others = batched(words.filter(~is_plain).to_pylist(), _WORDS_PER_CALL)
+        encoded = pa.concat_arrays([*map(self._encode_joined, others), self._encode_plain(words.filter(is_plain))])
+        return encoded.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_plain(self, words: pa.Array) -> pa.LargeListArray:
+        """A space and ASCII letters are one word, which goes straight to the model, spelt as the library spells it."""
+        normalizer, tokenize = self._library.normalizer, self._library.model.tokenize
+        normalized = normalizer.normalize_str(" A") if normalizer else " A"
+        [(sample, _)] = self._library.pre_tokenizer.pre_tokenize_str(normalized)
+        spelt = pc.replace_substring(pc.ascii_lower(words) if sample[-1] == "a" else words, " ", sample[:-1])
+        ids, offsets = array("I"), [0]
+        for word in spelt.to_numpy(zero_copy_only=False):
+            ids.fromlist([token.id for token in tokenize(word)])
+            offsets.append(len(ids))
+        return pa.LargeListArray.from_arrays(offsets, np.asarray(ids))
+
+    def _encode_joined(self, words: tuple[str, ...]) -> pa.LargeListArray:
         """The library is quicker on running text, so words are joined wherever they could have been cut apart."""
         starts = np.cumsum([0, *map(len, words)])
         apart = (i for i in range(1, len(words)) if words[i][0] not in " \n" or words[i - 1][-1].isspace())
@@ -156,7 +177,7 @@ def _after_words(parts: str | list[str]) -> list[int]:
 
 
 def _treats_words_apart(spec: dict) -> bool:
-    """Whether a text may be cut between a word and the white space after it without changing its tokens."""
+    """Whether a text may be cut between a word and one of the `_GAPS` after it without changing its tokens."""
 
     def steps(part: str, members: str) -> list[dict]:
         return spec[part].get(members, [spec[part]]) if spec.get(part) else []
@@ -167,22 +188,24 @@ def _treats_words_apart(spec: dict) -> bool:
         all(step in _WORD_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and all(step == _WORD_SPLITTER or step in byte_level for step in splitters)
         and any(step == _WORD_SPLITTER or step.get("use_regex", True) for step in splitters[:1])
-        and not any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in spec["added_tokens"])
+        and all(_SPECIAL_STRING.fullmatch(token["content"]) and not token["rstrip"] for token in spec["added_tokens"])
         and not spec["model"].get("dropout")
     )
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space or line feed that follows a character that cannot be white space.
+    """Cut texts where a word certainly ends. Returns the parts, and the offsets of each text's parts among them.
 
-    Those are printable ASCII and the two-byte characters from U+00C0 on. Returns the parts, and the offsets of each
-    text's parts among them.
+    That is before a space or line feed that follows printable ASCII or a two-byte character from U+00C0 on, none of
+    which is white space, and before a full stop or comma that follows an ASCII letter.
     """
     data, bounds = raw_bytes(texts)
-    gaps = 2 + np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
+    gaps = 2 + np.flatnonzero(np.isin(np.arange(256), list(_GAPS.encode()))[data[2:]])
     last, lead = data[gaps - 1], data[gaps - 2]
+    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    after_ink = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps] = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    is_cut[gaps] = np.where(data[gaps] > ord(" "), after_letter, after_ink)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

@@ -15,7 +15,7 @@ from slideloom.llm.token_counts import count_tokens
 from slideloom.llm.tokenizer import JsonTokenizer, load_tokenizer, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, documents, in_order, odd_rows, prose
 
-FRAGMENTS = [*" \n\t'.<|>aZ1é \x85 ́\x1c日😀İ", "  ", "'ll", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t'.<|>aZ1é \x85 ́\x1c日😀İ", "  ", "'ll", "'s", " the", " Zebra", ",", "<|endoftext|>"]
 
 
 def library_encoder(name):
