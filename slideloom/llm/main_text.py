@@ -69,7 +69,8 @@ def _furniture(page: Page, chars: Callable[[Element], int]) -> set[Element]:
     """Everything that markup sets apart from the article.
 
     A form, or an element with a telling name, is spared if it wraps the page: if it holds the main element, or the
-    headline and most of the text. A header inside the content belongs to it; an article inside one is a comment.
+    headline and most of the text. A header belongs to the content if it lies inside it, or has the headline and stands
+    beside paragraphs. An article inside another is a comment.
     """
     by_role = {role: set() for role in ("article", "main", "header", "furniture", "likely furniture", None)}
     for element in page.elements:
@@ -79,7 +80,9 @@ def _furniture(page: Page, chars: Callable[[Element], int]) -> set[Element]:
     wrappers = _with_ancestors(page, by_role["main"]) | (headed & large)
     in_article, in_main = _with_descendants(page, by_role["article"]), _with_descendants(page, by_role["main"])
     comments = {element for element in by_role["article"] - headed if element.parent in in_article}
-    headers = by_role["header"] - in_article - in_main - wrappers
+    with_prose = {element.parent for element in page.elements if element.tag == "p" and element.parent.tag == "div"}
+    headers = {element for element in by_role["header"] if element.parent not in with_prose or element not in headed}
+    headers -= in_article | in_main | wrappers
     return _with_descendants(page, by_role["furniture"] | (by_role["likely furniture"] - wrappers) | headers | comments)
 
 

@@ -37,6 +37,7 @@ def extract(spark, rows, templates=Templates()):
         ("<article><a href=/>Teaser</a></article><div><p>The story <a>linked</a></div>", "The story linked"),
         ("<article><h2 id=related>a</h2><pre>b <span class=comment>c</span></pre></article>", "a b c"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p>d<p>cut <b", "a b c d cut"),
+        ("<header><h1>Site</h1></header><div><div class=entry-header><h1>Title</h1></div><p>a</div>", "Title a"),
         ("<nav>only a menu</nav><script>never closed", ""),
     ],
 )
