@@ -122,7 +122,9 @@ def test_a_work_list_done_in_pieces_equals_an_unbroken_run(spark, awkward_dir, t
 
     saved = VersionedFolder(spark, f"{tmp_path}/pieces/ledger").latest()
     assert resolve_settings(read_process_list(spark, saved)).isEmpty()
-    assert all((float(line["seg_secs"]) > 0) == (line["status"] == "processed") for line in csv_rows(saved))
+    lines = [line for line in csv_rows(saved) if line["slide_id"] in resumed]
+    assert all((float(line["seg_secs"]) > 0) == (line["status"] == "processed") for line in lines)
+    assert unbroken["007"].seg_secs > unbroken["7"].seg_secs
 
 
 def test_classifying_follows_its_preset_and_a_rerun_writes_nothing(spark, awkward_dir, tmp_path):

@@ -107,7 +107,7 @@ def test_bags_with_hashed_ids_pool_after_a_single_shuffle_of_their_vectors(spark
         predictions.explain("formatted")
         assert predictions.agg(F.sum("bag_size")).first()[0] == 30_000
     assert len(sizes) == 100 + 10 and max(sizes)[0] < 2200
-    assert len(re.findall(r"\) Exchange\nInput .*(features|patches|buf)#", capsys.readouterr().out)) == 1
+    assert len(re.findall(r"\) Exchange\nInput .*\b(features|patches|buf)#", capsys.readouterr().out)) == 1
 
 
 def test_slides_beyond_the_listed_ones_are_cut_small_enough(spark, monkeypatch):

@@ -134,21 +134,24 @@ def test_heat_maps_follow_the_patch_level_the_fold_and_own_classes(spark, awkwar
     assert len(list(tmp_path.glob("originals/*/rows/label=angry"))) == len(list(tmp_path.glob("features/0*"))) == 1
 
 
-def test_tissue_is_found_on_one_level_and_cut_from_another(spark, data_dir, tmp_path):
-    fine = read_table(spark, data_dir, "slide_tiles")
-    append_table(fine, str(tmp_path), "slide_tiles")
-    append_table(next_level(fine), str(tmp_path), "slide_levels")
-    main(["cut", "--data", str(tmp_path), "--output", f"{tmp_path}/cut"])
-    expected, halved = [], []
+def pictures_across_levels(data_dir):
+    """Pictures from each image, of the tissue that is found on the image at half its size."""
     for slide, image in pixels.images(data_dir).items():
         (h, w), d = np.floor_divide(image.pixels.shape[:2], 2), 2 * image.d
         coarse = np.floor(image.pixels[: 2 * h, : 2 * w].reshape(h, 2, w, 2, 3).mean(axis=(1, 3)) + 0.5)
         found = pixels.regions(pixels.components(pixels.tissue_mask(coarse)), d) if h and w else []
-        halved += [(slide, w, h)] * bool(h and w)
         for number, corner in ((n, xy) for n, region in enumerate(found) for xy in pixels.region_corners(region, d)):
             picture = pixels.picture(image, *corner)
             if pixels.saturation(picture).mean() >= 5 and picture.mean(axis=(0, 1)).max() >= 50:
-                expected.append((slide, number, *corner, len(picture), picture.tobytes()))
-    assert_rows(SlideStore(spark, f"{tmp_path}/cut/pictures").read(), expected)
-    previews = SlideStore(spark, f"{tmp_path}/cut/previews").read().select("slide_id", "level_w", "level_h")
-    assert set(halved) <= set(as_tuples(previews))
+                yield slide, number, *corner, len(picture), picture.tobytes()
+
+
+def test_tissue_is_found_on_one_level_and_cut_from_another(spark, data_dir, tmp_path):
+    fine = read_table(spark, data_dir, "slide_tiles")
+    append_table(fine, str(tmp_path), "slide_tiles")
+    append_table(next_level(fine), str(tmp_path), "slide_levels")
+    main(["cut", "--data", str(tmp_path), "--output", f"{tmp_path}/cut"])
+    assert_rows(SlideStore(spark, f"{tmp_path}/cut/pictures").read(), pictures_across_levels(data_dir))
+    sizes = [(slide, *np.floor_divide(image.pixels.shape[:2], 2)) for slide, image in pixels.images(data_dir).items()]
+    previews = SlideStore(spark, f"{tmp_path}/cut/previews").read().select("slide_id", "level_h", "level_w")
+    assert {size for size in sizes if all(size[1:])} <= set(as_tuples(previews))
