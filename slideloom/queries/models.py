@@ -147,7 +147,8 @@ def evaluate_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cross_validate(spark: SparkSession, data_dir: str, task: Task, recipe: str, *columns: str) -> DataFrame:
     experiments = {f"{task.name}_{recipe}": RECIPES[recipe]}
-    results = run_study(*_listed_bags(spark, data_dir, task), Study(task), experiments, scratch_folder(spark, "study"))
+    study, output = Study(task, log_training_slides=False), scratch_folder(spark, "study")
+    results = run_study(*_listed_bags(spark, data_dir, task), study, experiments, output)
     predictions = with_class_probabilities(results.predictions(), len(task.classes))
     return predictions.select("fold", "slide_id", "split", "y", *columns, "y_hat")
 
@@ -170,7 +171,7 @@ def cross_validate_max_instance(spark: SparkSession, data_dir: str) -> DataFrame
 def sweep_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tumor model does on two folds with every combination of layer widths and learning rate."""
     experiments = parameter_grid(SWEEP_BASE, SWEEP_CHOICES)
-    study, output = Study(TUMOR, folds=SWEEP_FOLDS), scratch_folder(spark, "sweep")
+    study, output = Study(TUMOR, folds=SWEEP_FOLDS, log_training_slides=False), scratch_folder(spark, "sweep")
     summary = run_study(*_listed_bags(spark, data_dir, TUMOR), study, experiments, output).summary()
     rows = [(name, each.encoding_dim, each.attn_dim, str(each.learning_rate)) for name, each in experiments.items()]
     chosen = local_table(spark, rows, "experiment string, encoding_dim int, attn_dim int, lr string")
