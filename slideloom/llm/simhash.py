@@ -84,11 +84,12 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
     A null id counts as the largest, and of repeated rows one stays.
     """
-    rank = F.struct(F.col("doc_id").isNull(), F.struct("doc_id", "text_hash").alias("identity"))
-    leaders = materialise(_members(docs, settings).groupBy("root").agg(F.min(rank)["identity"].alias("identity")))
-    identity = F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("identity")
-    kept = docs.select(passengers(docs, []), identity).join(leaders, "identity", "left_semi")
-    return kept.dropDuplicates(["identity"]).select("row.*")
+    # The join and the removal of repeats use the same plain keys, never null, so the texts are shuffled only once.
+    keys, id_hash = ["id_hash", "text_hash"], F.xxhash64("doc_id").alias("id_hash")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("leader")
+    leaders = _members(docs, settings).groupBy("root").agg(first).select("leader.*").select(id_hash, "text_hash")
+    rows = docs.select(passengers(docs, []), id_hash, F.xxhash64(whole_text()).alias("text_hash"))
+    return rows.join(materialise(leaders), keys).dropDuplicates(keys).select("row.*")
 
 
 def _members(docs: DataFrame, settings: SimHash) -> DataFrame:
