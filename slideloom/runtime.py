@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage, and the default form is slow to write.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
