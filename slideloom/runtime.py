@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -32,6 +33,9 @@ LARGE_ROWS = {
     "parquet.page.size.row.check.max": 8,
 }
 
+# Some Python versions start with a few hundred frozen objects of their own.
+_FEWEST_LOADED_OBJECTS = 10_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
@@ -106,6 +110,16 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
+def settle_worker() -> None:
+    """In a task: exempt what this Python worker has loaded from the search for cyclic garbage, once in its life.
+
+    Spark has a reused worker search after every task. With NumPy, pandas and Arrow loaded that takes a tenth of a
+    second, for which the next of many short jobs would have to wait.
+    """
+    if gc.get_freeze_count() < _FEWEST_LOADED_OBJECTS:
+        gc.freeze()
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows held in memory, such as settings. It needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
