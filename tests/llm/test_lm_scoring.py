@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import struct
 from collections import Counter
 
 import numpy as np
@@ -67,6 +68,23 @@ def test_a_vocabulary_is_a_distribution(vocabulary):
     assert common > rare + 10
 
 
+def piece_record(piece, score, kind=1):
+    """One entry of a SentencePiece file, in protocol buffer form. Kind 1 is an ordinary piece and 2 the unknown."""
+    fields = b"\x0a%c%b\x15%b\x18%c" % (len(piece.encode()), piece.encode(), struct.pack("<f", score), kind)
+    return b"\x0a%c%b" % (len(fields), fields)
+
+
+def test_the_scores_of_a_unigram_file_are_log_probabilities(tmp_path):
+    # A vocabulary made up for the test.
+    chances = {"▁ab": 0.1, "▁a": 0.2, "▁": 0.3, "a": 0.15, "b": 0.25, "z": 1e-12}
+    records = [piece_record("<unk>", 0, 2), *(piece_record(piece, math.log(p)) for piece, p in chances.items())]
+    (tmp_path / "unigram.model").write_bytes(b"".join(records))
+    model = UnigramModel.load(tmp_path / "unigram.model")
+    goes_on = 1 - math.exp(model.log_p[0])
+    expected = 0.1 * goes_on + 0.2 * 0.25 * goes_on**2 + 0.3 * 0.15 * 0.25 * goes_on**3
+    assert np.exp(Lattice(model, pa.array(["ab"])).log_likelihoods()) == pytest.approx([expected])
+
+
 @pytest.mark.parametrize("common_words", [20, 100_000])
 def test_documents_equal_a_plain_count(spark, vocabulary, common_words):
     rows = odd_rows()
