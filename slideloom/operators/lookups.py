@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slideloom.runtime import materialise
+from slideloom.runtime import materialise, planned_bytes, task_count
 
 SALTS = 16
+_SALTS_PER_TASK = 8
 _SALT_TYPES = ("int", "bigint", "string")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size of the frame is within `spark.sql.autoBroadcastJoinThreshold`. No job is run."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return planned_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def sized(lookup: DataFrame) -> DataFrame:
@@ -28,20 +29,43 @@ def sized(lookup: DataFrame) -> DataFrame:
 
 
 def with_salt(rows: DataFrame) -> DataFrame:
-    """Add a `salt` below `SALTS`. It depends on the row's ids and numbers only, so a retried task repeats it."""
-    identity = ", ".join(name for name, kind in rows.dtypes if kind in _SALT_TYPES)
-    return rows.selectExpr("*", f"int(pmod(xxhash64({identity}), {SALTS})) AS salt")
+    """Add a `salt` below `SALTS`."""
+    return rows.withColumn("salt", _salt(rows, SALTS))
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, how: str = "inner", keys: Sequence[str] = ("slide_id",)) -> DataFrame:
     """Join `rows` to a `lookup` that has one row, or a few, per key, without sending a large key to one task.
 
     A plain join would, and later groupings that include the key would stay in that task too. Here a lookup that is
-    small enough is broadcast. A larger one is repeated under several salts, over which each key's rows are dealt
-    out; adaptive execution can split those further.
+    small enough is broadcast. Otherwise the keys are counted, and a large one gets salts in proportion to its size,
+    over which its rows are dealt out and its lookup rows repeated. Rows that come out of a Python kernel would have
+    to be computed twice for that, so each of their keys gets `SALTS`. Adaptive execution can split salts further.
     """
     lookup = sized(lookup.select(*keys) if how in ("left_semi", "left_anti") else lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
-    return with_salt(rows).join(repeated.hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")
+    with_salt_counts = _salt_counts(rows.select(*keys))
+    dealt = with_salt_counts(rows).select(*rows.columns, _salt(rows, "n_salts").alias("salt"))
+    repeated = with_salt_counts(lookup).select(*lookup.columns, F.expr("explode(sequence(0, n_salts - 1)) AS salt"))
+    return dealt.join(repeated.hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")
+
+
+def _salt(rows: DataFrame, n_salts: int | str) -> Column:
+    """It depends on the row's ids and numbers only, so a retried task repeats it."""
+    identity = ", ".join(name for name, kind in rows.dtypes if kind in _SALT_TYPES)
+    return F.expr(f"int(pmod(xxhash64({identity}), {n_salts}))")
+
+
+def _salt_counts(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds each key's `n_salts` to a frame, so that no salt holds much of a task's share of `keys`.
+
+    Fewer than `_SALTS_PER_TASK` keys per task can need more than one, which bounds the broadcast.
+    """
+    if re.search("InArrow|InPandas|EvalPython", keys._jdf.queryExecution().optimizedPlan().toString()):
+        return lambda frame: frame.withColumn("n_salts", F.lit(SALTS))
+    key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys.schema))
+    counts = materialise(keys.groupBy(key_hash.alias("large_key")).count())
+    n_rows = counts.agg(F.sum("count")).first()[0] or 0
+    salt_rows = 1 + n_rows // (_SALTS_PER_TASK * task_count(keys.sparkSession))
+    large = counts.where(f"count > {salt_rows}").selectExpr("large_key", f"int(ceil(count / {salt_rows})) AS n_salts")
+    return lambda frame: frame.join(F.broadcast(large), key_hash == F.col("large_key"), "left").fillna(1, ["n_salts"])

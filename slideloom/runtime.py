@@ -94,6 +94,11 @@ def materialise(frame: DataFrame, large_rows: bool = False) -> DataFrame:
     return write_and_read(frame, scratch_folder(frame.sparkSession, "table"), LARGE_ROWS if large_rows else None)
 
 
+def planned_bytes(frame: DataFrame) -> int:
+    """Spark's size of the frame, which is that of its files if it is stored. No job is run."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def task_count(spark: SparkSession) -> int:
     """The configured number of shuffle partitions or, if nobody chose one, the number of cores."""
     for setting in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"):

@@ -87,6 +87,32 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
         assert_rows(look_up(rows, lookup, how), as_tuples(rows.join(lookup, "slide_id", how)))
 
 
+@pytest.mark.parametrize("giant", ["'giant'", "NULL"])
+def test_salts_follow_the_size_of_a_key(spark, giant):
+    rows = spark.range(30_000).selectExpr("id", f"if(id < 10000, {giant}, string(id div 10)) AS slide_id")
+    lookup = rows.select("slide_id").distinct().selectExpr("*", "7 AS setting")
+    with session_settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "48"}):
+        placed = look_up(rows, lookup, "left").selectExpr("slide_id", "setting", "spark_partition_id() AS task")
+        *ordinary, widest = sorted(n for *_, n in placed.distinct().groupBy("slide_id", "setting").count().collect())
+    assert set(ordinary) == {1} and widest > 36
+
+
+def test_a_salted_lookup_runs_no_kernel_twice_and_takes_keys_of_another_type(spark):
+    seen, plain = spark.sparkContext.accumulator(0), spark.range(200).selectExpr("id", "id % 3 AS fold")
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lookup = local_table(spark, [(0, "a"), (1, "b")], "fold int, value string")
+    expected = [(n % 3, n, "ab"[n % 3]) for n in range(200) if n % 3 < 2]
+    with session_settings(spark, AS_IF_HUGE):
+        for rows in (plain, plain.mapInArrow(counted, plain.schema)):
+            assert_rows(look_up(rows, lookup, keys=["fold"]), expected)
+    assert seen.value == 200
+
+
 @pytest.mark.parametrize("name", ["create_case_splits", "evaluate_checkpoints", "render_saved_heatmaps"])
 def test_results_do_not_depend_on_what_is_broadcast(spark, awkward_dir, name):
     usual = as_tuples(named_queries()[name](spark, awkward_dir))
