@@ -6,10 +6,11 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slideloom.presets import DISPLAY_SCHEMA
-from slideloom.runtime import local_table, materialise
+from slideloom.runtime import local_table, materialise, planned_bytes
 from slideloom.sources.tables import SCHEMAS
 from slideloom.sources.versions import path_exists
 
@@ -23,6 +24,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_CELL = '(?:(?:"[^"]*+")++|[^",]*+)'
+# A line of complete cells. One of blanks alone is not, because only the reader of whole files keeps it.
+_WHOLE_RECORD = rf"\A(?![\x00-\x20]++\z){_CELL}(?:,{_CELL})*+\z"
 # Column names that older work lists and presets use for the same thing.
 _OLDER_NAMES = {"slide_id": "slide_name", "close": "close_size"}
 
@@ -35,12 +39,19 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = (), app
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read CSV with a header. Types are never guessed, so ids keep their leading zeros.
 
-    Without a schema every column is text. An empty cell is null and a quoted empty cell is the empty string.
+    Without a schema every column is text. An empty cell is null and a quoted empty cell is the empty string. A file
+    that is too large for one task is split between lines, unless some record in it might span several.
     """
-    text = spark.read.options(**_DIALECT, multiLine=True, nullValue="\0").csv(path)
+    text = spark.read.options(**_DIALECT, multiLine=not _is_split(spark, path), nullValue="\0").csv(path)
     return conform(text, schema) if schema else text
 
 
+def _is_split(spark: SparkSession, path: str) -> bool:
+    lines = spark.read.text(path)
+    is_large = planned_bytes(lines) > spark._jconf.filesMaxPartitionBytes()
+    return is_large and lines.where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+
+
 def conform(text: DataFrame, schema: str) -> DataFrame:
     """Pick the schema's columns by name and cast them. Columns that are lacking become null."""
     given = dict(text.dtypes)
