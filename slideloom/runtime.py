@@ -23,6 +23,10 @@ SESSION_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No session adds classes of its own, and a class loader per session slows every compilation of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Jobs repeat the same stages for every chunk or epoch, and have more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Parquet is written and read thousands of rows at a time, which is too many where one row takes megabytes.
