@@ -5,8 +5,8 @@ weight w is released at slot floor(j / w) and due before slot ceil((j + 1) / w).
 block with the earliest deadline meets all deadlines, so after any t slots a source has had less than one block more
 or fewer than w * t (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996).
 
-Weights are whole shares of a period, after which the schedule repeats. One period is worked out slot by slot; every
-document then finds its slot from its block number alone.
+Weights are whole shares of a period, after which the schedule repeats. A period may be as long as the mix, so it is cut
+into stretches that are worked out apart, slot by slot; every document then finds its slot from its block number alone.
 """
 
 from __future__ import annotations
@@ -19,23 +19,50 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slideloom.llm.frames import column, content_hash, passengers
-from slideloom.operators.ordering import running_totals
-from slideloom.runtime import materialise, task_count
+from slideloom.operators.ordering import running, running_totals
+from slideloom.runtime import materialise, spread, task_count
 
-# A period, which is broadcast, has at most RESOLUTION slots plus one for each source.
+# Rounded weights give a period of at most RESOLUTION slots plus one for each source.
 RESOLUTION = 6000
 MAX_NAMED_SOURCES = 1000
 
 _ADDED = ["weight", "block", "block_offset", "release", "deadline", "slot", "in_mix"]
 
+_STRETCH_SLOTS = 1024
+
+# After each slot of a stretch, how many blocks are released but not served. No choice of blocks changes that.
+_BACKLOGS = """
+transform(
+    sequence(start + 1, stop),
+    now -> aggregate(shares, -now, (backlog, share) -> backlog + (now * share + period - 1) div period)
+)"""
+
+# Blocks join the queue in order of release. Whenever it has no room for all, those that are due last stay in it.
+_STILL_WAITING = """
+aggregate(
+    sort_array(collect_list(struct(release, room, deadline, source_no))),
+    cast(array() AS array<struct<deadline: long, source_no: int>>),
+    (queue, block) -> slice(
+        sort_array(array_append(queue, named_struct('deadline', block.deadline, 'source_no', block.source_no)), false),
+        1,
+        int(block.room)
+    )
+).source_no"""
+
+_SERVED_AT_START = """
+transform(
+    shares,
+    (share, source_no) -> (start * share + period - 1) div period - if(array_contains(waiting, source_no), 1, 0)
+)"""
+
 _EARLIEST_DEADLINE_FIRST = """
 aggregate(
-    sequence(0L, period - 1),
-    named_struct('served', array_repeat(0L, size(shares)), 'picks', cast(array() AS array<int>)),
+    sequence(start, stop - 1),
+    named_struct('served', served, 'picks', cast(array() AS array<int>)),
     (state, now) -> transform(
         array(array_min(transform(state.served, (block, source_no) -> if(
             block * period div shares[source_no] <= now,
-            named_struct('deadline', ceil((block + 1) * period / shares[source_no]), 'source_no', source_no),
+            named_struct('deadline', ((block + 1) * period - 1) div shares[source_no] + 1, 'source_no', source_no),
             NULL
         ))).source_no),
         pick -> named_struct(
@@ -51,10 +78,10 @@ aggregate(
 class Mixture:
     """What to mix.
 
-    `weights` are relative; they are rounded to 6000ths of their sum, but never to nothing. Sources that are not
-    named, and the null source, are pooled as one source of weight `rest`. A block is `block_size` documents or, if a
-    `size_column` is given, those that start within `block_size` of its units. The mix has `n_slots` slots; by default
-    it ends where the first source runs out.
+    `weights` are relative; they are rounded to 6000ths of their sum, but never to nothing, unless they are whole
+    numbers that sum to at most `n_slots`. Sources that are not named, and the null source, are pooled as one source
+    of weight `rest`. A block is `block_size` documents or, if a `size_column` is given, those that start within
+    `block_size` of its units. The mix has `n_slots` slots; by default it ends where the first source runs out.
     """
 
     weights: Mapping[str, float]
@@ -74,7 +101,8 @@ class Mixture:
         """The slots per period of each source that has any. None stands for the rest."""
         weights = {name: weight for name, weight in [*sorted(self.weights.items()), (None, self.rest)] if weight}
         total = sum(weights.values())
-        is_exact = total <= RESOLUTION + len(weights) and all(weight % 1 == 0 for weight in weights.values())
+        longest = max(RESOLUTION + len(weights), self.n_slots or 0)
+        is_exact = total <= longest and all(weight % 1 == 0 for weight in weights.values())
         scale = 1 if is_exact else RESOLUTION / total
         shares = {name: max(1, round(weight * scale)) for name, weight in weights.items()}
         common = math.gcd(*shares.values())
@@ -98,10 +126,8 @@ def tempered_mixture(
     blocks = {name: -(-amount // block_size) for name, amount in amounts.items() if amount}
     unit = sum(blocks.values()) / sum(count**exponent for count in blocks.values())
     targets = {name: min(count, math.ceil(unit * count**exponent)) for name, count in blocks.items()}
-    n_periods = -(-sum(targets.values()) // RESOLUTION)
-    shares = {name: max(1, target // n_periods) for name, target in targets.items()}
-    n_slots, rest = n_periods * sum(shares.values()), shares.pop(None, 0)
-    return Mixture(shares, rest, n_slots, size_column, block_size)
+    n_slots, rest = sum(targets.values()), targets.pop(None, 0)
+    return Mixture(targets, rest, n_slots, size_column, block_size)
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -163,24 +189,62 @@ def _source_number(mixture: Mixture) -> Column:
     return F.coalesce(F.try_element_at(named.cast("map<string, int>"), _source()), F.lit(numbers.get(None, -1)))
 
 
+def _period(shares: list[int]) -> Column:
+    return F.lit(sum(shares)).cast(_whole_number(shares))
+
+
+def _whole_number(shares: list[int]) -> str:
+    """A type in which the product of two slot numbers is exact."""
+    return "long" if sum(shares) < 1 << 24 else "decimal(19, 0)"
+
+
 def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
     """The `tick` of the period at which each source has its first, second, ... `turn`."""
-    plan = spark.range(1, numPartitions=1).select(F.lit(shares).alias("shares"), F.lit(sum(shares)).alias("period"))
-    picks = plan.selectExpr(f"{_EARLIEST_DEADLINE_FIRST} AS picks")
-    ticks = picks.selectExpr("posexplode_outer(picks) AS (tick, source_no)")
-    return ticks.selectExpr("*", "row_number() OVER (PARTITION BY source_no ORDER BY tick) - 1L AS turn")
+    n_tasks = min(task_count(spark), -(-sum(shares) // _STRETCH_SLOTS))
+    starts = spark.range(0, sum(shares), _STRETCH_SLOTS, n_tasks).toDF("start")
+    plan = {
+        "stop": F.least(F.col("start") + _STRETCH_SLOTS, F.lit(sum(shares))),
+        "shares": F.lit(shares).cast(f"array<{_whole_number(shares)}>"),
+        "period": _period(shares),
+    }
+    queues = materialise(starts.join(_waiting_sources(starts.withColumns(plan)), "start", "left"))
+    stretches = spread(queues, "start").withColumns(plan).withColumn("served", F.expr(_SERVED_AT_START))
+    picks = stretches.selectExpr("start", "served", f"{_EARLIEST_DEADLINE_FIRST} AS picks")
+    ticks = picks.selectExpr("start", "served", "posexplode_outer(picks) AS (step, source_no)")
+    counted = ticks.withColumn("earlier", F.get("served", "source_no"))
+    turn = "earlier + row_number() OVER (PARTITION BY start, source_no ORDER BY step) - 1 AS turn"
+    return counted.selectExpr("start + step AS tick", "source_no", turn)
+
+
+def _waiting_sources(stretches: DataFrame) -> DataFrame:
+    """The sources that have a block `waiting` at each stretch's `start`, found without scheduling the slots before.
+
+    Only a block released before that point and due after it can be waiting, and a source has at most one. All other
+    released blocks are due sooner, so these are served only when the backlog leaves no `room` for them.
+    """
+    backlogs = stretches.withColumn("backlogs", F.expr(_BACKLOGS))
+    sources = backlogs.selectExpr("*", "posexplode(shares) AS (source_no, share)").where("stop * share % period > 0")
+    blocks = sources.selectExpr(
+        "*",
+        "(stop * share div period) * period div share AS release",
+        "((stop * share div period + 1) * period - 1) div share + 1 AS deadline",
+    )
+    lowest = F.expr(f"array_min(slice(backlogs, int(greatest(release - start, 0)) + 1, {_STRETCH_SLOTS}))")
+    room = F.expr(f"min(lowest) {running(['source_no', 'release'], 'stop')}")
+    queued = blocks.withColumn("lowest", lowest).withColumn("room", room)
+    return queued.groupBy(F.col("stop").alias("start")).agg(F.expr(_STILL_WAITING).alias("waiting"))
 
 
 def _with_slots(blocks: DataFrame, turns: DataFrame, shares: list[int]) -> DataFrame:
-    period = sum(shares)
-    weighted = blocks.withColumn("share", F.get(F.lit(shares), "source_no"))
+    weighted = blocks.withColumns({"share": F.get(F.lit(shares), "source_no"), "period": _period(shares)})
     in_turn = weighted.withColumn("turn", F.expr("block % share"))
-    return in_turn.join(F.broadcast(turns), ["source_no", "turn"], "left").selectExpr(
+    strategy = "broadcast" if sum(shares) <= RESOLUTION + len(shares) else "shuffle_hash"
+    return in_turn.join(turns.hint(strategy), ["source_no", "turn"], "left").selectExpr(
         "*",
-        f"share / {period} AS weight",
-        f"block * {period} div share AS release",
-        f"((block + 1) * {period} + share - 1) div share AS deadline",
-        f"(block div share) * {period} + tick AS slot",
+        "share / double(period) AS weight",
+        "block * period div share AS release",
+        "((block + 1) * period + share - 1) div share AS deadline",
+        "(block div share) * bigint(period) + tick AS slot",
     )
 
 

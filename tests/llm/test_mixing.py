@@ -29,6 +29,18 @@ def earliest_deadline_first(weights, n_slots):
         yield pick
 
 
+def assert_fair(placed, targets):
+    mix, n_slots = sorted((row for row in placed if row.in_mix), key=lambda row: row.slot), sum(targets.values())
+    assert Counter(row.source for row in mix) == targets
+    assert [row.slot for row in mix] == list(range(n_slots))
+    served = Counter()
+    for row in mix:
+        weight, block = Fraction(targets[row.source], n_slots), served[row.source]
+        assert (row.weight, row.block) == (float(weight), block)
+        assert math.floor(block / weight) == row.release <= row.slot < row.deadline == math.ceil((block + 1) / weight)
+        served[row.source] += 1
+
+
 def test_a_heavy_source_does_not_run_ahead(spark):
     # Sorting by deadline alone would give the heavy source the first several slots.
     weights = {"heavy": 11, "odd": 3} | {f"light{n}": 1 for n in range(9)}
@@ -72,6 +84,20 @@ def test_tempering_holds_the_large_source_back(spark):
     assert Counter(row.source for row in mix.collect()) == {"large": 733, "small": 100, None: 1}
 
 
+def test_a_long_mix_meets_every_target_exactly(spark):
+    sizes = {"large": 20_011, "medium": 3001, "small": 1003, "tiny": 7, None: 1}
+    target = math.ceil(sum(sizes.values()) * math.sqrt(sizes["large"]) / sum(map(math.sqrt, sizes.values())))
+    docs = corpus(spark, sizes)
+    assert_fair(mix_sources(docs, tempered_mixture(docs)).collect(), sizes | {"large": target})
+
+
+def test_a_long_period_is_scheduled_as_if_in_one_piece(spark):
+    weights = {f"site{n}": weight for n, weight in enumerate([9001, 4099, 1500, 1500, 311, 37, 5, 3, 2] + [1] * 9)}
+    n_slots = sum(weights.values())
+    mix = mixed_documents(corpus(spark, weights), Mixture(weights, n_slots=n_slots))
+    assert [row.source for row in mix.collect()] == list(earliest_deadline_first(weights, n_slots))
+
+
 def test_sources_beyond_the_named_ones_are_pooled(spark):
     mixture = tempered_mixture(corpus(spark, {f"site{n}": 1 for n in range(MAX_NAMED_SOURCES + 50)}), exponent=1)
     assert (len(mixture.weights), mixture.rest, mixture.n_slots) == (MAX_NAMED_SOURCES, 50, MAX_NAMED_SOURCES + 50)
