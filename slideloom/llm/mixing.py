@@ -7,6 +7,9 @@ or fewer than w * t (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress"
 
 Weights are whole shares of a period, after which the schedule repeats. A period may be as long as the mix, so it is cut
 into stretches that are worked out apart, slot by slot; every document then finds its slot from its block number alone.
+
+Sources with equal quotas are scheduled as one, and take its slots in rotation. Each such slot lies between the release
+and the deadline of the source's own block, so the bound holds for every one of them, however many there are.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slideloom.llm.frames import column, content_hash, passengers
-from slideloom.operators.ordering import running, running_totals
+from slideloom.operators.lookups import look_up
+from slideloom.operators.ordering import running, running_totals, shuffle_rows
 from slideloom.runtime import materialise, spread, task_count
 
 # Rounded weights give a period of at most RESOLUTION slots plus one for each source.
@@ -27,6 +31,7 @@ RESOLUTION = 6000
 MAX_NAMED_SOURCES = 1000
 
 _ADDED = ["weight", "block", "block_offset", "release", "deadline", "slot", "in_mix"]
+_ONLY_SEAT = ["0 AS seat", "1 AS n_seats"]
 
 _STRETCH_SLOTS = 1024
 
@@ -109,31 +114,58 @@ class Mixture:
         return {name: share // common for name, share in shares.items()}
 
 
+@dataclass(frozen=True)
+class Quotas:
+    """A mixture of an exact number of blocks from each of any number of sources.
+
+    `sources` has a row for each `source_key`. Those with equal quotas have one `source_no`, and each has a `seat`
+    among its `n_seats`. `slots` says how many slots each `source_no` fills. Other sources have no weight.
+    """
+
+    sources: DataFrame
+    slots: list[int]
+    size_column: str | None = None
+    block_size: int = 1
+
+    @property
+    def n_slots(self) -> int:
+        """The length of the mix."""
+        return sum(self.slots)
+
+
 def tempered_mixture(
     docs: DataFrame, exponent: float = 0.5, size_column: str | None = None, block_size: int = 1
-) -> Mixture:
+) -> Mixture | Quotas:
     """A mixture that holds large sources back and repeats nothing.
 
     A source's target is the corpus's size times its share of size ** `exponent`; one that has less gives all that it
-    has. The largest sources are named and the others pooled, so any number of sources can be mixed.
+    has. Every source, the null source too, has its own target. Only the distinct sizes are collected, and n blocks
+    have fewer than sqrt(2 n) of those.
     """
-    sizes = materialise(docs.groupBy(_source()).agg(F.sum(_size(size_column)).alias("amount")))
-    named = dict(sizes.dropna().orderBy(F.desc("amount"), "source").take(MAX_NAMED_SOURCES))
-    total = sizes.agg(F.sum("amount")).first()[0]
-    if not total:
+    if block_size < 1:
+        raise ValueError("give blocks a positive size")
+    amounts = docs.groupBy(_source_key()).agg(F.sum(_size(size_column)).alias("amount")).where("amount > 0")
+    sizes = materialise(amounts.selectExpr("source_key", f"(amount + {block_size - 1}) div {block_size} AS n_blocks"))
+    n_sources = dict(sizes.groupBy("n_blocks").count().collect())
+    if not n_sources:
         return Mixture({}, 1, 1, size_column, block_size)
-    amounts = named | {None: total - sum(named.values())}
-    blocks = {name: -(-amount // block_size) for name, amount in amounts.items() if amount}
-    unit = sum(blocks.values()) / sum(count**exponent for count in blocks.values())
-    targets = {name: min(count, math.ceil(unit * count**exponent)) for name, count in blocks.items()}
-    n_slots, rest = sum(targets.values()), targets.pop(None, 0)
-    return Mixture(targets, rest, n_slots, size_column, block_size)
+    total = sum(size * n for size, n in n_sources.items())
+    unit = total / math.fsum(size**exponent * n for size, n in n_sources.items())
+    targets = sizes.withColumn("target", F.least("n_blocks", F.ceil(unit * F.pow("n_blocks", float(exponent)))))
+    groups = sorted(targets.groupBy("target").count().collect())
+    sources = shuffle_rows(targets, ["target"], "source_key", 0).select(
+        "source_key",
+        (F.array_position(F.lit([target for target, _ in groups]), F.col("target")) - 1).cast("int").alias("source_no"),
+        F.col("position").alias("seat"),
+        F.col("group_size").alias("n_seats"),
+    )
+    return Quotas(materialise(sources), [target * n for target, n in groups], size_column, block_size)
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, mixture: Mixture | Quotas, seed: int = 0) -> DataFrame:
     """Give every row, by its `source` and `doc_id`, its place in the mix, which runs by `slot`, then `block_offset`.
 
-    Adds the source's rounded `weight`; the row's `block` and `block_offset` within its source; the block's `release`,
+    Adds the source's actual `weight`; the row's `block` and `block_offset` within its source; the block's `release`,
     `deadline` and `slot`; and `in_mix`, whether that slot is before the end of the mix. Rows beyond the end keep
     their slots, between which those of exhausted sources stay idle. Which rows come early is drawn by `seed`.
 
@@ -144,33 +176,36 @@ def mix_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return _schedule(docs, passengers(docs, _ADDED), mixture, seed).select("row.*", *_ADDED)
 
 
-def mixed_documents(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
+def mixed_documents(docs: DataFrame, mixture: Mixture | Quotas, seed: int = 0) -> DataFrame:
     """The rows that `mix_sources` puts in the mix, in its order and with their own columns only."""
     in_mix = _schedule(docs, passengers(docs, []), mixture, seed).where("in_mix")
     return in_mix.orderBy("slot", "block_offset").select("row.*")
 
 
-def _schedule(docs: DataFrame, row: Column, mixture: Mixture, seed: int) -> DataFrame:
-    spark, shares = docs.sparkSession, mixture.shares()
-    rows = docs.select(
+def _schedule(docs: DataFrame, row: Column, mixture: Mixture | Quotas, seed: int) -> DataFrame:
+    spark = docs.sparkSession
+    drawn = docs.select(
         row,
-        _source_number(mixture).alias("source_no"),
+        _source(),
         _size(mixture.size_column).alias("amount"),
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
         content_hash(docs).alias("content"),
     )
+    rows, shares = _with_seats(drawn, mixture)
     # Ranges of the random order are summed apart, so the largest source is spread over all tasks like any other.
     draw_range = F.shiftright("draw", 61 - task_count(spark).bit_length())
-    summed = running_totals(rows, ["source_no"], draw_range, "draw, content", {"through": "amount"})
+    summed = running_totals(rows, ["source_no", "seat"], draw_range, "draw, content", {"through": "amount"})
     blocks = summed.selectExpr(
         "row",
         "source_no",
+        "seat",
+        "n_seats",
         f"if(source_no >= 0, (through - amount) div {mixture.block_size}, NULL) AS block",
         f"if(source_no >= 0, (through - amount) % {mixture.block_size}, NULL) AS block_offset",
     )
-    turns = materialise(_one_period(spark, list(shares.values())))
+    turns = materialise(_one_period(spark, shares))
     n_slots = _first_idle_slot(rows, turns, mixture) if mixture.n_slots is None else mixture.n_slots
-    placed = _with_slots(blocks, turns, list(shares.values()))
+    placed = _with_slots(blocks, turns, shares)
     return placed.withColumn("in_mix", F.coalesce(F.col("slot") < n_slots, F.lit(False)))
 
 
@@ -178,10 +213,24 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
+def _source_key() -> Column:
+    """The source as a join key, which is never null."""
+    return F.coalesce(F.concat(F.lit("="), _source()), F.lit("")).alias("source_key")
+
+
 def _size(size_column: str | None) -> Column:
     return F.greatest(column(size_column).cast("long"), F.lit(0)) if size_column else F.lit(1)
 
 
+def _with_seats(rows: DataFrame, mixture: Mixture | Quotas) -> tuple[DataFrame, list[int]]:
+    """The rows with their `source_no`, `seat` and `n_seats`, and the slots per period of each `source_no`."""
+    if isinstance(mixture, Mixture):
+        numbered = rows.withColumn("source_no", _source_number(mixture))
+        return numbered.selectExpr("*", *_ONLY_SEAT), list(mixture.shares().values())
+    seated = look_up(rows.withColumn("source_key", _source_key()), mixture.sources, "left", ["source_key"])
+    return seated.fillna({"source_no": -1, "seat": 0, "n_seats": 1}), mixture.slots
+
+
 def _source_number(mixture: Mixture) -> Column:
     """The place of the row's source among the mixture's shares, or -1 if it has none."""
     numbers = {name: number for number, name in enumerate(mixture.shares())}
@@ -237,14 +286,14 @@ def _waiting_sources(stretches: DataFrame) -> DataFrame:
 
 def _with_slots(blocks: DataFrame, turns: DataFrame, shares: list[int]) -> DataFrame:
     weighted = blocks.withColumns({"share": F.get(F.lit(shares), "source_no"), "period": _period(shares)})
-    in_turn = weighted.withColumn("turn", F.expr("block % share"))
+    in_turn = weighted.selectExpr("*", "share div n_seats AS own_share", "(block * n_seats + seat) % share AS turn")
     strategy = "broadcast" if sum(shares) <= RESOLUTION + len(shares) else "shuffle_hash"
     return in_turn.join(turns.hint(strategy), ["source_no", "turn"], "left").selectExpr(
         "*",
-        "share / double(period) AS weight",
-        "block * period div share AS release",
-        "((block + 1) * period + share - 1) div share AS deadline",
-        "(block div share) * bigint(period) + tick AS slot",
+        "own_share / double(period) AS weight",
+        "block * period div own_share AS release",
+        "((block + 1) * period + own_share - 1) div own_share AS deadline",
+        "(block div own_share) * bigint(period) + tick AS slot",
     )
 
 
@@ -252,5 +301,6 @@ def _first_idle_slot(rows: DataFrame, turns: DataFrame, mixture: Mixture) -> int
     """The earliest slot that would go to a block beyond the end of its source."""
     amounts = rows.select("source_no", "amount").unionByName(turns.selectExpr("source_no", "0 AS amount"))
     n_blocks = F.expr(f"(sum(amount) + {mixture.block_size - 1}) div {mixture.block_size} AS block")
-    missing = _with_slots(amounts.groupBy("source_no").agg(n_blocks), turns, list(mixture.shares().values()))
+    ends = amounts.groupBy("source_no").agg(n_blocks).selectExpr("*", *_ONLY_SEAT)
+    missing = _with_slots(ends, turns, list(mixture.shares().values()))
     return missing.agg(F.min("slot")).first()[0]

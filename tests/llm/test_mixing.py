@@ -98,9 +98,11 @@ def test_a_long_period_is_scheduled_as_if_in_one_piece(spark):
     assert [row.source for row in mix.collect()] == list(earliest_deadline_first(weights, n_slots))
 
 
-def test_sources_beyond_the_named_ones_are_pooled(spark):
-    mixture = tempered_mixture(corpus(spark, {f"site{n}": 1 for n in range(MAX_NAMED_SOURCES + 50)}), exponent=1)
-    assert (len(mixture.weights), mixture.rest, mixture.n_slots) == (MAX_NAMED_SOURCES, 50, MAX_NAMED_SOURCES + 50)
+def test_every_source_of_a_long_tail_has_its_own_target(spark):
+    sizes = {f"site{n}": 3 + n % 3 for n in range(3 * MAX_NAMED_SOURCES)} | {"large": 5000, "": 2, None: 1}
+    target = math.ceil(sum(sizes.values()) * math.sqrt(sizes["large"]) / sum(map(math.sqrt, sizes.values())))
+    docs = corpus(spark, sizes)
+    assert_fair(mix_sources(docs, tempered_mixture(docs)).collect(), sizes | {"large": target})
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark):
