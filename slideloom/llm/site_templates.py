@@ -29,15 +29,14 @@ _ANY_PAGE = -1
 
 @dataclass(frozen=True)
 class Templates:
-    """A subtree is template if at least `min_pages` pages of a host, and `min_share` of them, hold it.
+    """A subtree is template if at least `min_pages` pages of a host hold it, however many the host has.
 
-    Inside an article it takes `article_share` of them. Pages with the same article count as one, and shares are
+    Inside an article it takes `article_share` of all. Pages with the same article count as one, and shares are
     taken of two more pages than the host has, so that a few pages prove little. Up to `max_broadcast` recurring
     subtrees, at 16 bytes each, are broadcast; more are joined to their pages, with the same result.
     """
 
     min_pages: int = 3
-    min_share: float = 0.01
     article_share: float = 0.8
     max_broadcast: int = 1 << 21
 
@@ -92,7 +91,7 @@ def _recurring_subtrees(subtrees: DataFrame, settings: Templates) -> DataFrame:
     counts = materialise(counted.where(F.col("n_pages") >= settings.min_pages))
     hosts = counts.where(F.col("key") == _ANY_PAGE).selectExpr("site", "n_pages AS host_pages")
     shares = counts.where(F.col("key") != _ANY_PAGE).join(hosts, "site")
-    return shares.selectExpr("key", "n_pages / (host_pages + 2) AS share").where(F.col("share") >= settings.min_share)
+    return shares.selectExpr("key", "n_pages / (host_pages + 2) AS share")
 
 
 def _clean_by_broadcast(rows: DataFrame, recurring: DataFrame, article_share: float) -> DataFrame:

@@ -76,6 +76,17 @@ def test_unmarked_templates_are_found_per_host(spark, templates):
     assert {row.n_template_chars for row in found} == {0, len("Daily ExampleTell a friendPrinted on paper.")}
 
 
+@pytest.mark.parametrize("templates", [Templates(), Templates(max_broadcast=0)])
+def test_a_small_section_of_a_large_host_loses_its_template(spark, templates):
+    def page(n):
+        quote, notice = ("<p>A shared quote.</p>", "<div>Garden section</div>") if n < 4 else ("", "")
+        return f"{notice}<div><h1>Story {n}</h1><p>What happened on day {n}.</p>{quote}</div>"
+
+    found = extract(spark, [(n, f"http://large.example/{n}", page(n)) for n in range(1000)], templates)
+    expected = {n: f"Story {n} What happened on day {n}.{' A shared quote.' * (n < 4)}" for n in range(1000)}
+    assert {row.page_id: row.text for row in found} == expected
+
+
 def test_copies_of_an_article_are_not_a_template(spark):
     story = "<p>The same long story, told again and again.</p>"
     rows = [(n, f"http://copies.example/{n}", f"<div>{story}</div><!-- {n} -->") for n in range(20)]
