@@ -1,17 +1,20 @@
 """A toxicity classifier: sparse logistic regression over hashed word n-grams and skip-grams.
 
 FTRL learns from one example at a time, so the labelled texts are dealt into shards of bounded size, a task fits each,
-and Spark averages their weights. L1 leaves few of those, which travel with the scoring job; scoring needs no shuffle.
+and Spark averages each weight over the shards that have its feature. Which features count, and their scales, is settled
+first over all shards together. L1 leaves few weights, which travel with the scoring job; scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from slideloom.llm.batches import byte_slices, whole_text
@@ -28,6 +31,9 @@ _PAIR_SCALE = 0.25
 # Features that speak for a clean text count less, so that padding an insult with ordinary prose does not hide it.
 _CLEAN_SCALE = 0.25
 _PRIOR_TEXTS = 10
+# Features outnumber words, so they travel in packed arrays, as the gaps between sorted hashes, and not as a row each.
+_COUNTS = "shard long, part long, toxic long, gaps binary, counts binary"
+_EVIDENCE = "shard long, gaps binary, n_clean binary, n_toxic binary, n_holders binary, totals array<long>"
 
 
 @dataclass(frozen=True)
@@ -73,19 +79,27 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Trai
     chosen = F.broadcast(_choose_labels(labels, settings.max_examples))
     examples = materialise(docs.select("doc_id", whole_text()).join(chosen, "doc_id"), large_rows=True)
     n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("doc_id"), 1 + n_bytes // settings.shard_bytes)
-    dealt = spread(examples.withColumn("shard", shard), "shard").distinct()
+    n_shards = 1 + n_bytes // settings.shard_bytes
 
-    def fit(rows: pa.Table) -> pa.Table:
-        return _fit_shard(rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]), settings.optimiser)
+    def shards() -> GroupedData:
+        dealt = spread(examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), n_shards)), "shard")
+        return dealt.distinct().groupBy("shard")
 
-    fitted = dealt.groupBy("shard").applyInArrow(fit, "feature long, weight double")
-    sums = fitted.groupBy("feature").agg(F.sum("weight").alias("weight"), F.count("*").alias("n_shards"))
+    def count(rows: pa.Table) -> pa.Table:
+        return _count_shard(rows, n_shards)
+
+    def fit(rows: pa.Table, evidence: pa.Table) -> pa.Table:
+        return _fit_shard(rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]), evidence, settings.optimiser)
+
+    parts = spread(shards().applyInArrow(count, _COUNTS), "part").groupBy("part")
+    evidence = spread(parts.applyInArrow(_sum_counts, _EVIDENCE), "shard").groupBy("shard")
+    fitted = shards().cogroup(evidence).applyInArrow(fit, "feature long, weight double")
+    sums = fitted.groupBy("feature").agg(F.sum("weight").alias("weight"), F.count("*").alias("n_fits"))
     largest = sums.orderBy(F.col("feature") != _BIAS, F.abs("weight").desc(), "feature").limit(settings.max_weights + 1)
-    features, weights, n_shards = (column.to_numpy() for column in largest.toArrow().sort_by("feature").columns)
+    features, weights, n_fits = (column.to_numpy() for column in largest.toArrow().sort_by("feature").columns)
     if not len(features):
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0), -np.inf)
-    return ToxicityModel(features[1:].astype(np.uint32), weights[1:] / n_shards[0], weights[0] / n_shards[0])
+    return ToxicityModel(features[1:].astype(np.uint32), weights[1:], weights[0] / n_fits[0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -121,45 +135,99 @@ def _choose_labels(labels: DataFrame, limit: int) -> DataFrame:
     return unique.where(rank < 2 * limit).orderBy(rank, "doc_id").limit(limit)
 
 
-def _fit_shard(rows: pa.Table, optimiser: Ftrl) -> pa.Table:
-    """The weights of one shard. Each feature is first scaled by how unevenly the two classes have it."""
-    examples, labels = [], rows["toxic"].to_numpy()
+def _examples(rows: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct features of each text, and their values."""
+    examples = []
     for some in byte_slices(rows.combine_chunks().to_batches()[0], "text", _FEATURE_SLICE_BYTES):
         owners, features, values = hashed_features(some["text"])
         bounds = np.searchsorted(owners, np.arange(1, some.num_rows))
         examples += zip(np.split(features, bounds), np.split(values, bounds), strict=True)
+    return examples
+
+
+def _count_shard(rows: pa.Table, n_parts: int) -> pa.Table:
+    """How many of a shard's texts of each class have each feature. Features are dealt into parts by their hash."""
+    packed = []
+    for label in np.unique(rows["toxic"]).tolist():
+        examples = _examples(rows.filter(rows["toxic"].to_numpy() == label))
+        features, counts = np.unique(np.concatenate([features for features, _ in examples]), return_counts=True)
+        parts = (features & ~PAIR_BIT).astype(np.int64) * n_parts >> 31
+        order = np.argsort(parts, kind="stable")
+        bounds = np.searchsorted(parts[order], np.arange(1, n_parts))
+        for part, at in enumerate(np.split(order, bounds)):
+            place = {"shard": rows["shard"][0].as_py(), "part": part, "toxic": label}
+            packed.append(place | {"gaps": _pack_gaps(features[at]), "counts": _pack(counts[at])})
+    return pa.Table.from_pylist(packed)
+
+
+def _sum_counts(part: pa.Table) -> pa.Table:
+    """Add up one part of the features over all shards, and tell each shard the sums for those that it has.
+
+    One text alone is no evidence, so features that no second text has are left out. `totals` sums all that remain.
+    """
+    held = [_unpack_gaps([gaps]) for gaps in part["gaps"]]
+    known, numbers = np.unique(np.concatenate(held), return_inverse=True)
+    places = np.split(numbers, np.cumsum([len(features) for features in held])[:-1])
+    counts, by_shard = np.zeros((len(known), 2), np.uint32), defaultdict(list)
+    for at, shard, label, some in zip(places, part["shard"], part["toxic"], part["counts"], strict=True):
+        counts[at, label.as_py()] += _unpack([some])
+        by_shard[shard.as_py()].append(at)
+
+    is_repeated = counts.sum(axis=1) > 1
+    kept = {shard: np.unique(np.concatenate([at[is_repeated[at]] for at in own])) for shard, own in by_shard.items()}
+    n_holders = np.bincount(np.concatenate(list(kept.values())), minlength=len(known))
+    sums = {"n_clean": counts[:, 0], "n_toxic": counts[:, 1], "n_holders": n_holders}
+    packed = {name: [_pack(values[at]) for at in kept.values()] for name, values in sums.items()}
+    packed["gaps"] = [_pack_gaps(known[at]) for at in kept.values()]
+    return pa.table({"shard": list(kept), **packed, "totals": [counts[is_repeated].sum(axis=0).tolist()] * len(kept)})
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress 32-bit numbers, lowest bytes first: the higher ones are mostly zero and then take next to no room."""
+    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(cells: Iterable[pa.Scalar]) -> np.ndarray:
+    planes = [np.frombuffer(pa.input_stream(cell.as_buffer(), "zstd").read(), np.uint8) for cell in cells]
+    return np.frombuffer(b"".join(some.reshape(4, -1).T.tobytes() for some in planes), "<u4")
+
+
+def _pack_gaps(features: np.ndarray) -> bytes:
+    return _pack(np.diff(features, prepend=0))
+
+
+def _unpack_gaps(cells: Iterable[pa.Scalar]) -> np.ndarray:
+    return np.concatenate([np.cumsum(_unpack([cell]), dtype=np.uint32) for cell in cells])
+
+
+def _fit_shard(rows: pa.Table, evidence: pa.Table, optimiser: Ftrl) -> pa.Table:
+    """One shard's bias and its part of each mean weight. Features are scaled by how unevenly the classes have them."""
+    examples, labels = _examples(rows), rows["toxic"].to_numpy()
+    known, order = np.unique(_unpack_gaps(evidence["gaps"]), return_index=True)
+    n_clean, n_toxic, n_holders = (_unpack(evidence[name])[order] for name in ("n_clean", "n_toxic", "n_holders"))
+    counts, totals = np.column_stack([n_clean, n_toxic]), np.sum(evidence["totals"].to_pylist(), axis=0)
 
-    known = _repeated(np.concatenate([features for features, _ in examples]))
     for i, (features, values) in enumerate(examples):
         places, is_known = _find(features, known)
         examples[i] = places.astype(np.int32), values[is_known]
-    scales = _log_count_ratios(examples, labels, len(known)) * np.where(known & PAIR_BIT, _PAIR_SCALE, 1)
+    scales = _log_count_ratios(counts, totals) * np.where(known & PAIR_BIT, _PAIR_SCALE, 1)
     for numbers, values in examples:
         values *= scales[numbers]
 
     importance = np.sqrt(np.bincount(labels).max() / np.bincount(labels)[labels])
     weights, bias = optimiser.fit(examples, labels, importance, len(known))
     kept = np.flatnonzero(weights)
-    return pa.table({"feature": np.append(known[kept], _BIAS), "weight": np.append(weights[kept] * scales[kept], bias)})
+    parts = weights[kept] * scales[kept] / n_holders[kept]
+    return pa.table({"feature": np.append(known[kept], _BIAS), "weight": np.append(parts, bias)})
 
 
-def _log_count_ratios(examples: list[tuple], labels: np.ndarray, n_features: int) -> np.ndarray:
+def _log_count_ratios(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The size of each feature's naive Bayes weight, shrunk towards 0 (Wang and Manning, "Baselines and bigrams")."""
-    counts = np.zeros((2, n_features))
-    for (numbers, _), label in zip(examples, labels, strict=True):
-        counts[label, numbers] += 1
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    clean, toxic = np.log(counts / shares + _PRIOR_TEXTS)
+    shares = (totals + 1) / (totals.sum() + 2)
+    clean, toxic = np.log(counts / shares + _PRIOR_TEXTS).T
     return np.maximum(toxic - clean, _CLEAN_SCALE * (clean - toxic))
 
 
-def _repeated(features: np.ndarray) -> np.ndarray:
-    """The features that more than one text has, in order. One text alone is no evidence."""
-    features.sort()
-    repeats = features[1:][features[1:] == features[:-1]]
-    return np.delete(repeats, np.flatnonzero(repeats[1:] == repeats[:-1]))
-
-
 def _find(features: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of those features that are among the sorted `known` ones, and which those are."""
     places = np.searchsorted(known, features)

@@ -64,6 +64,21 @@ def test_held_out_accuracy(spark, settings):
     assert sorted(row.doc_id for row in flagged.collect()) == list(range(504, 701, 7))
 
 
+def test_a_term_that_no_shard_has_twice_is_learned(spark):
+    n_shards = 20
+    dealt = spark.range(1200).selectExpr("id", f"pmod(xxhash64(id), {n_shards})").collect()
+    rare = set({shard: n for n, shard in dealt if shard < 10}.values())
+    # The rare insult is made up for the test.
+    insults = {n: INSULTS for n in range(0, 1200, 7)} | dict.fromkeys(rare, ["zorkwit"])
+    rows = [(n, with_words(prose(60, n), insults[n], n) if n in insults else prose(60, n)) for n in range(1200)]
+    settings = Training(shard_bytes=sum(len(text.encode()) for _, text in rows) // n_shards + 1)
+    labels = labelled(spark, [(n, int(n in insults)) for n, _ in rows])
+    model = train_toxicity(documents(spark, rows), labels, settings)
+    clean = [prose(60, n) for n in range(2000, 2020)]
+    assert model.score(pa.array([with_words(text, ["zorkwit"], 0) for text in clean])).min() >= 0.5
+    assert model.score(pa.array(clean)).max() < 0.5
+
+
 def test_word_order_is_learned_from_skip_grams(spark):
     # Both classes have the same words; only "you ... fool" with one word between is toxic.
     phrases = ["fool {} you", "you {} fool"]
