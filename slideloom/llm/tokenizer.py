@@ -79,7 +79,7 @@ class JsonTokenizer(Tokenizer):
 
     def __init__(self, content: bytes) -> None:
         super().__init__(content)
-        self._word_by_word = _treats_words_apart(json.loads(content))
+        self._word_by_word = treats_words_apart(json.loads(content))
         self._forget_words()
 
     def _forget_words(self) -> None:
@@ -103,7 +103,7 @@ class JsonTokenizer(Tokenizer):
             return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
         if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             self._forget_words()
-        words, first_words = _cut_after_words(texts)
+        words, first_words = cut_after_words(texts)
         n_known = len(self._words)
         # A dictionary lists values in order of first appearance, so known words keep their numbers.
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
@@ -176,7 +176,7 @@ def _after_words(parts: str | list[str]) -> list[int]:
     return [i for i in range(1, len(parts)) if parts[i].startswith(WORD_MARK) and not parts[i - 1].endswith(WORD_MARK)]
 
 
-def _treats_words_apart(spec: dict) -> bool:
+def treats_words_apart(spec: dict) -> bool:
     """Whether a text may be cut between a word and one of the `_GAPS` after it without changing its tokens."""
 
     def steps(part: str, members: str) -> list[dict]:
@@ -193,7 +193,7 @@ def _treats_words_apart(spec: dict) -> bool:
     )
 
 
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where a word certainly ends. Returns the parts, and the offsets of each text's parts among them.
 
     That is before a space or line feed that follows printable ASCII or a two-byte character from U+00C0 on, none of
