@@ -1,7 +1,7 @@
 """The corpus operators with their customary settings, each as a function of (spark, data_dir).
 
-`data_dir` holds the Parquet tables `documents`, `labels`, `embeddings` and `pages`, each called `<name>.parquet`.
-Tokenizer files are taken from the folder named by `TOKENIZER_DIR`.
+`data_dir` holds the Parquet tables `documents`, `labels`, `benchmark`, `embeddings` and `pages`, each called
+`<name>.parquet`. Tokenizer files are taken from the folder named by `TOKENIZER_DIR`.
 """
 
 from __future__ import annotations
@@ -11,16 +11,20 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slideloom.llm.alignment import align_tokens, rate_links
 from slideloom.llm.exact_search import top_inner_products
+from slideloom.llm.language_id import identify_languages, train_languages
 from slideloom.llm.lattice import UnigramModel
 from slideloom.llm.lm_scoring import score_documents
 from slideloom.llm.mixing import mix_sources, tempered_mixture
 from slideloom.llm.packing import cut_pieces, pack_pieces
 from slideloom.llm.projection_search import build_index, nearest_neighbours
+from slideloom.llm.resampling import resample_by_importance
 from slideloom.llm.sharding import assign_shards, text_bytes
 from slideloom.llm.simhash import near_duplicate_groups
 from slideloom.llm.site_templates import extract_main_text
 from slideloom.llm.token_counts import count_tokens
+from slideloom.llm.token_spans import load_span_tokenizer
 from slideloom.llm.tokenizer import load_tokenizer, tokenizer_file
 from slideloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from slideloom.runtime import materialise
@@ -31,9 +35,9 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def held_out(one_in: int) -> Column:
+def held_out(one_in: int, remainder: int = 0) -> Column:
     """Whether a document is among the one in `one_in` that no model learns from. A null id always is."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % one_in == 0, F.lit(True)).alias("held_out")
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % one_in == remainder, F.lit(True)).alias("held_out")
 
 
 def plain_sql(name: str) -> str:
@@ -114,3 +118,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's slot in a mix that weighs sources by the square root of their size, as far as they last."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "source")
     return mix_sources(docs, tempered_mixture(docs))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank in a draw of a quarter that favours the like."""
+    docs, target = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample_by_importance(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    first, second = (load_span_tokenizer(tokenizer_file(name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokens(corpus_table(spark, data_dir, "documents"), first, second, with_widths=False)
+    digested = aligned.withColumn("groups_sha256", F.expr("if(n_groups = 0, '', sha2(groups, 256))")).drop("groups")
+    figures = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return rate_links(digested).documents.select("doc_id", *figures, "groups_sha256")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model learned from two thirds of them, and whether that is in doubt."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", held_out(3, remainder=1), "text", "lang")
+    return identify_languages(docs.drop("lang"), train_languages(docs.where("NOT held_out"))).drop("text")
