@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from slideloom.cli import options as opt
-from slideloom.cli.options import command, named_values, option
+from slideloom.cli.options import command, named_values, option, switch
 from slideloom.functions.vectors import LOSS_MARGINS
+from slideloom.operators.local_steps import LocalSteps
 from slideloom.operators.splits import SplitDesign
-from slideloom.operators.training import OPTIMISERS
+from slideloom.operators.training import OPTIMISERS, TrainingSettings
 from slideloom.plans import evaluation, training
 from slideloom.plans.catalogue import label_cohort
 from slideloom.plans.inference import classify_from_pixels, infer_work_list
+from slideloom.plans.pixel_study import study_from_pixels
 from slideloom.plans.splitting import create_splits
 from slideloom.settings import load_settings, parse_value, with_values
 from slideloom.sources.checkpoints import load_network
@@ -24,6 +27,28 @@ from slideloom.tasks import N_FOLDS
 _N_FOLDS = option("--n-folds", "number of folds of the study", type=int, default=N_FOLDS)
 _COLUMN_VALUES = {"type": named_values, "action": "append", "default": [], "metavar": "NAME=A,B"}
 _BAG_INPUTS = (opt.DATA, opt.FEATURES, opt.SLIDES, opt.SPLIT_FILES, opt.TASK, opt.OUTPUT)
+_FRACTIONS = (
+    option("--val-fraction", "share of each class's cases that validate", type=float, default=0.1),
+    option("--test-fraction", "share of each class's cases that test", type=float, default=0.1),
+)
+_TRAINING = (
+    option("--recipe", "kind of model", choices=training.RECIPES, default="single_branch"),
+    option("--name", "name of the experiment and its saved model (default: <task>_<recipe>)"),
+    option("--loss", "slide-level loss", choices=LOSS_MARGINS, default="ce"),
+    option("--optimiser", "optimiser", choices=OPTIMISERS, default="adam"),
+    option("--epochs", "the most epochs to train", type=int, default=TrainingSettings.max_epochs),
+    switch("--early-stopping", "end when validation stops improving, and keep the best weights"),
+    opt.SEED,
+    *opt.SETTINGS,
+    option("--sweep", "train every combination of these values of a setting", **_COLUMN_VALUES),
+    opt.FOLDS,
+    _N_FOLDS,
+    option("--steps-per-epoch", "random batches that each epoch cuts the training slides into", type=int, default=1),
+    option("--draws", "take many local steps in each epoch, on slides drawn so", choices=("balanced", "shuffled")),
+    option("--batch-size", "draws in a local step", type=int, default=LocalSteps.batch_size),
+    option("--slides-per-worker", "slides between averagings", type=int, default=LocalSteps.slides_per_worker),
+)
+_WIDTH = option("--width", "features per patch", type=int, default=FEATURE_WIDTH)
 
 
 @command(
@@ -45,8 +70,7 @@ def dataset(spark: SparkSession, args: Namespace) -> None:
     opt.TASK,
     opt.OUTPUT,
     _N_FOLDS,
-    option("--val-fraction", "share of each class's cases that validate", type=float, default=0.1),
-    option("--test-fraction", "share of each class's cases that test", type=float, default=0.1),
+    *_FRACTIONS,
     option("--percents", "also thin the training cases to these percentages", type=int, nargs="+"),
     option("--hold-out", "always test on the cases with one of these values in the column", **_COLUMN_VALUES),
     opt.SEED,
@@ -57,35 +81,40 @@ def splits(spark: SparkSession, args: Namespace) -> None:
     create_splits(opt.slides_of(spark, args), args.task, design, args.output, args.percents, dict(args.hold_out))
 
 
-@command(
-    *_BAG_INPUTS,
-    option("--recipe", "kind of model", choices=training.RECIPES, default="single_branch"),
-    option("--name", "name of the experiment and its saved model (default: <task>_<recipe>)"),
-    option("--loss", "slide-level loss", choices=LOSS_MARGINS, default="ce"),
-    option("--optimiser", "optimiser", choices=OPTIMISERS, default="adam"),
-    *opt.SETTINGS,
-    option("--sweep", "train every combination of these values of a setting", **_COLUMN_VALUES),
-    opt.FOLDS,
-    _N_FOLDS,
-    option("--width", "features per patch", type=int, default=FEATURE_WIDTH),
-    option("--steps-per-epoch", "random batches that each epoch cuts the training slides into", type=int, default=1),
-    opt.CHECKPOINTS,
-)
-def train(spark: SparkSession, args: Namespace) -> None:
-    """Cross-validate a model, or sweep its settings. Folds that the output holds already are skipped."""
-    chosen = with_values(training.RECIPES[args.recipe], {"objective.bag_loss": args.loss, "optimiser": args.optimiser})
-    settings = load_settings(chosen, args.settings, args.overrides)
-    experiments = {args.name or f"{args.task.name}_{args.recipe}": settings}
+def _experiments(args: Namespace) -> dict[str, TrainingSettings]:
+    chosen = {"objective.bag_loss": args.loss, "optimiser": args.optimiser, "max_epochs": args.epochs, "seed": args.seed}
+    usual = with_values(training.RECIPES[args.recipe], chosen | ({} if args.early_stopping else {"stopping": None}))
+    settings = load_settings(usual, args.settings, args.overrides)
     if args.sweep:
-        experiments = training.parameter_grid(settings, {name: [*map(parse_value, each)] for name, each in args.sweep})
-    folds = args.folds or tuple(range(args.n_folds))
-    study = training.Study(args.task, folds, args.n_folds, args.width, args.steps_per_epoch)
+        return training.parameter_grid(settings, {name: [*map(parse_value, each)] for name, each in args.sweep})
+    return {args.name or f"{args.task.name}_{args.recipe}": settings}
+
+
+def _study(args: Namespace) -> training.Study:
+    local = LocalSteps(args.batch_size, args.draws == "balanced", args.slides_per_worker, args.seed)
+    shared = training.Study(args.task, args.folds or tuple(range(args.n_folds)), args.n_folds)
+    return replace(shared, steps_per_epoch=args.steps_per_epoch, local_steps=local if args.draws else None)
+
+
+@command(*_BAG_INPUTS, *_TRAINING, _WIDTH, opt.CHECKPOINTS)
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Cross-validate a model, or sweep its settings. Folds that the output holds with the same inputs are skipped."""
+    experiments, shared = _experiments(args), replace(_study(args), feature_width=args.width)
     inputs = opt.features_of(spark, args), opt.slides_of(spark, args), opt.listing_of(spark, args)
     saved = opt.checkpoints_of(spark, args) if any(each.start_from for each in experiments.values()) else None
-    results = training.run_study(*inputs, study, experiments, args.output, saved)
+    results = training.run_study(*inputs, shared, experiments, args.output, saved)
     results.summary().orderBy("experiment", "fold").show(100, truncate=False)
 
 
+@command(opt.DATA, opt.SLIDES, opt.TASK, opt.OUTPUT, *opt.EXTRACTION, *_FRACTIONS, *_TRAINING)
+def study(spark: SparkSession, args: Namespace) -> None:
+    """Run a whole study from slide images and labels: segment, patch, encode, split by case, train and evaluate."""
+    tables = read_table(spark, args.data, "slide_tiles"), opt.slides_of(spark, args)
+    design = SplitDesign(args.n_folds, args.val_fraction, args.test_fraction, args.seed)
+    plan = opt.extraction_of(spark, args), design, _study(args), _experiments(args)
+    study_from_pixels(*tables, *plan, args.output).results.summary().orderBy("experiment", "fold").show(100, False)
+
+
 @command(*_BAG_INPUTS, opt.CHECKPOINTS, opt.MODEL, option("--steps", "number of updates", type=int, default=10))
 def continue_training(spark: SparkSession, args: Namespace) -> None:
     """Take full-batch momentum steps from each fold's saved weights."""

@@ -18,11 +18,13 @@ from slideloom.operators.encoders import (
     EncoderChoice,
     build_encoder,
 )
-from slideloom.operators.patching import PATCH_SIZE, TISSUE_TESTS, TissueTest
+from slideloom.operators.patching import PATCH_SIZE, TISSUE_TESTS, PatchGrid, ShareTest, TissueTest
 from slideloom.operators.splits import task_listing
+from slideloom.plans.extraction import Extraction
 from slideloom.presets import PRESETS
 from slideloom.sources.csv_files import read_dataset, read_process_list
 from slideloom.sources.feature_store import FeatureStore
+from slideloom.sources.preset_files import read_preset
 from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.split_files import read_wide_splits
 from slideloom.sources.studies import StudyResults
@@ -77,7 +79,11 @@ def _task(text: str) -> Task:
     return Task(column, column, tuple(classes), vote="max" if len(classes) == 2 else "majority")
 
 
-def _tissue_test(text: str) -> str | TissueTest:
+def _tissue_test(text: str) -> str | TissueTest | ShareTest:
+    if text.replace(".", "", 1).isdigit():
+        return ShareTest.at_least(float(text))
+    if "tissue_share" in text and ":" not in text:
+        return ShareTest(text)
     return text if text in TISSUE_TESTS else resolve_name(text)
 
 
@@ -103,7 +109,11 @@ FEATURES = option("--features", "output of `features` or `publish`, instead of t
 SCANS = option("--manifest", "read patches from this manifest's scan files, instead of from `slide_tiles`")
 MODEL = option("--model", "name of the saved model", required=True)
 FOLD = option("--fold", "fold of the saved model", type=int, default=0)
-TEST = option("--test", f"{', '.join(TISSUE_TESTS)}, or module:name of your own TissueTest", type=_tissue_test)
+TEST = option(
+    "--test",
+    f"{', '.join(TISSUE_TESTS)}; a least tissue share such as 0.6; SQL over tissue_share, x and y; or module:name",
+    type=_tissue_test,
+)
 GRID = (
     option("--patch-size", "side of a patch in pixels of its level", type=int, default=PATCH_SIZE),
     option("--step", "distance between patches in pixels of their level", type=int, default=PATCH_SIZE),
@@ -119,6 +129,12 @@ ENCODER = (
     option("--normalisation", "its input scaling", choices=NORMALISATIONS, default=DEFAULT_ENCODER.normalisation),
     option("--input-side", "side of an ONNX encoder's input", type=int, default=DEFAULT_ENCODER.input_side),
 )
+EXTRACTION = (
+    PRESET,
+    TEST,
+    *ENCODER,
+    option("--whole-only", "fail a slide that has a damaged or absent tile", action="store_true"),
+)
 
 
 def slides_of(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -161,3 +177,9 @@ def encoder_of(spark: SparkSession, args: Namespace) -> Encoder:
     """The encoder that the `ENCODER` options name."""
     choice = EncoderChoice(args.encoder, args.encoder_weights, args.normalisation, args.input_side)
     return build_encoder(spark, args.data, choice)
+
+
+def extraction_of(spark: SparkSession, args: Namespace) -> Extraction:
+    """What the `EXTRACTION` options ask for."""
+    grid = PatchGrid(test=args.test) if args.test else None
+    return Extraction(encoder_of(spark, args), read_preset(spark, args.preset), grid, args.whole_only)

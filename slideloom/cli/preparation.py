@@ -16,10 +16,11 @@ from slideloom.operators.patching import DEFAULT_GRID, PatchGrid
 from slideloom.operators.segmentation import Segmentation
 from slideloom.plans import tissue
 from slideloom.plans.catalogue import ingest_scans, write_manifest
+from slideloom.plans.extraction import BagExtractor
 from slideloom.plans.pyramids import cut_across_levels
 from slideloom.plans.work_list import WorkOptions, process_work_list, start_work_list
 from slideloom.settings import load_settings
-from slideloom.sources.csv_files import read_case_labels, read_manifest
+from slideloom.sources.csv_files import read_case_labels, read_manifest, write_csv
 from slideloom.sources.feature_store import FeatureStore
 from slideloom.sources.listing import list_files, listed_form, read_annotation_files
 from slideloom.sources.preset_files import read_preset, write_preset
@@ -47,8 +48,8 @@ def manifest(spark: SparkSession, args: Namespace) -> None:
     option("--downsamples", "keep a level for each of these", type=float, nargs="+", default=[SEGMENTATION_DOWNSAMPLE]),
 )
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Decode a manifest's new scans into a data folder. Needs openslide-python on the executors."""
-    ingest_scans(read_manifest(spark, args.manifest), args.output, downsamples=args.downsamples)
+    """Decode a manifest's new and failed scans into a data folder. Needs openslide-python on the executors."""
+    ingest_scans(read_manifest(spark, args.manifest), args.output, downsamples=args.downsamples).show(truncate=False)
 
 
 @command(option("--root", "folder of <slide id>.xml and <slide id>.txt files", required=True), opt.OUTPUT)
@@ -165,6 +166,31 @@ def features(spark: SparkSession, args: Namespace) -> None:
         tissue.store_features(patches.read(), tiles, encoder, args.output, "footprint", redo)
 
 
+@command(
+    opt.DATA,
+    opt.OUTPUT,
+    *opt.EXTRACTION,
+    option("--recheck", "read finished slides too, and redo those whose pixels have changed", action="store_true"),
+)
+def extract(spark: SparkSession, args: Namespace) -> None:
+    """Segment, patch and encode every unfinished slide. Those that fail are set aside, and tried by the next run."""
+    extractor = BagExtractor(spark, opt.extraction_of(spark, args), args.output)
+    extractor.run(read_table(spark, args.data, "slide_tiles"), args.recheck).groupBy("status", "stage").count().show()
+
+
+@command(
+    option("--store", "a stage's folder, such as <output of extract>/features or <data>/ingested", required=True),
+    option("--output", "write the list there as CSV instead of showing its first lines"),
+)
+def faults(spark: SparkSession, args: Namespace) -> None:
+    """List the slides that a stage has failed on, with the reason and the number of attempts."""
+    failed = SlideStore(spark, args.store).faults()
+    if args.output:
+        write_csv(failed, args.output)
+    else:
+        failed.show(truncate=False)
+
+
 @command(opt.DATA, opt.OUTPUT, opt.FEATURES, option("--width", "features per patch", type=int, default=FEATURE_WIDTH))
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Merge delivered features into a store kept by source."""
@@ -184,5 +210,7 @@ COMMANDS = (
     cut,
     pictures,
     features,
+    extract,
+    faults,
     publish,
 )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from slideloom.operators.encoders import build_encoder
 from slideloom.operators.heatmaps import HeatmapStyle
 from slideloom.operators.ledger import regions_of_interest, slide_pyramids
 from slideloom.operators.scores import finite_scores
+from slideloom.plans.extraction import BagExtractor
 from slideloom.plans.heatmaps import HeatmapInputs, HeatmapSettings, create_heatmaps, render_scores
 from slideloom.plans.listed_heatmaps import heatmaps_for_work_list
 from slideloom.plans.tissue import store_outline_previews
@@ -28,6 +30,7 @@ from slideloom.streaming.intake import start_intake
 from slideloom.streaming.ledger import start_ledger
 from slideloom.streaming.monitor import start_monitor
 from slideloom.streaming.predictions import start_predictions
+from slideloom.streaming.processing import start_processing
 
 _USE_ROI = option("--use-roi", "keep to the work list's regions of interest", action="store_true")
 _STREAM = (opt.DATA, opt.OUTPUT, option("--interval", "keep running, say every '1 minute' (default: drain and end)"))
@@ -107,6 +110,15 @@ def follow_intake(spark: SparkSession, args: Namespace) -> None:
     start_intake(listings, args.root, opt.features_of(spark, args), args.output, args.interval).awaitTermination()
 
 
+@command(*_STREAM, option("--root", "the archive's folder", required=True), *opt.EXTRACTION)
+def follow_slides(spark: SparkSession, args: Namespace) -> None:
+    """Segment, patch and encode newly listed slides as files arrive in `slide_files`."""
+    extractor = BagExtractor(spark, opt.extraction_of(spark, args), args.output)
+    read_tiles = partial(read_table, spark, args.data, "slide_tiles")
+    listings = stream_table(spark, args.data, "slide_files")
+    start_processing(listings, args.root, read_tiles, extractor, args.interval).awaitTermination()
+
+
 @command(*_STREAM)
 def follow_ledger(spark: SparkSession, args: Namespace) -> None:
     """Keep each slide's state current as files arrive in `process_list`."""
@@ -147,6 +159,7 @@ COMMANDS = (
     previews,
     export_png,
     follow_intake,
+    follow_slides,
     follow_ledger,
     follow_predictions,
     follow_training,

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLIDE_EXTENSION = ".svs"
+# Spark encodes a folder's name once more, and the result must stay within the usual limit of 255 bytes.
+_LONGEST_FOLDER_NAME = 80
 
 
 def as_folder(path: str) -> str:
@@ -15,6 +17,13 @@ def as_folder(path: str) -> str:
     return path.rstrip("/") + "/"
 
 
+def as_folder_name(value: str | Column) -> Column:
+    """Any text as the name of a folder of its own. A long one is shortened, and told apart by a hash of all of it."""
+    encoded = F.url_encode(value)
+    shortened = F.concat_ws("~", F.left(encoded, F.lit(_LONGEST_FOLDER_NAME)), F.left(F.sha2(value, 256), F.lit(16)))
+    return F.when(F.length(encoded) > _LONGEST_FOLDER_NAME, shortened).otherwise(encoded)
+
+
 def file_name(path: str) -> Column:
     """The text after the last slash."""
     return F.expr(f"substring_index({path}, '/', -1)")

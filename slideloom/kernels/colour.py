@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 
@@ -23,9 +24,19 @@ COLOUR_MAPS = {
 }
 
 
+def colour_ramp(colour_map: str) -> list[np.ndarray]:
+    """For each channel the heats and levels of a named map, or of evenly spaced colours such as "#000000,#ff8000"."""
+    if colour_map in COLOUR_MAPS:
+        return [np.transpose(points) for points in COLOUR_MAPS[colour_map]]
+    if not re.fullmatch(r"#[0-9a-fA-F]{6}(,#[0-9a-fA-F]{6})+", colour_map):
+        raise ValueError(f"unknown colour map {colour_map!r}; choose from {sorted(COLOUR_MAPS)}, or list colours")
+    levels = np.array([list(bytes.fromhex(colour[1:])) for colour in colour_map.split(",")]) / 255
+    return [np.stack([np.linspace(0, 1, len(levels)), channel]) for channel in levels.T]
+
+
 def colourise(heat: np.ndarray, colour_map: str) -> np.ndarray:
     """Heat from 0 to 1 as unrounded colours from 0 to 255, along a new last axis."""
-    return 255 * np.stack([np.interp(heat, *np.transpose(points)) for points in COLOUR_MAPS[colour_map]], axis=-1)
+    return 255 * np.stack([np.interp(heat, *points) for points in colour_ramp(colour_map)], axis=-1)
 
 
 def encode_png(rgb: np.ndarray) -> bytes:

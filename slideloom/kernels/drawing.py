@@ -28,6 +28,19 @@ def line_dots(starts: np.ndarray, ends: np.ndarray, size: np.ndarray) -> np.ndar
     return starts[line] + np.floor(along[:, None] * slope[line] + 0.5).astype(np.int64)
 
 
+def round_pen(dots: np.ndarray, width: int, shape: tuple[int, int]) -> np.ndarray:
+    """Which pixels of an image lie within half the width of a dot (x, y). Memory does not grow with the width."""
+    (h, w), (x, y) = shape, dots.T
+    changes, first_row = np.zeros((h, w + 1), np.int32), np.maximum(y - width // 2, 0)
+    for row in (first_row + down for down in range(min(width + 1, h))):
+        room = width**2 / 4 - (row - y) ** 2.0
+        inked = (room >= 0) & (row < h)
+        half = np.sqrt(room[inked]).astype(np.int64)
+        np.add.at(changes, (row[inked], np.clip(x[inked] - half, 0, w)), 1)
+        np.add.at(changes, (row[inked], np.clip(x[inked] + half + 1, 0, w)), -1)
+    return np.cumsum(changes[:, :-1], axis=1) > 0
+
+
 def number_dots(number: int) -> np.ndarray:
     """(x, y) for each dot of a number's digits, counted from their centre."""
     dots = np.hstack([_GLYPHS[character] for character in str(number)])

@@ -24,6 +24,8 @@ from slideloom.runtime import local_table
 
 POOL_SCHEMA = "dim int, n_patches bigint, peak double, mass double, value double"
 PART_KEY = ["slide_id", "part"]
+# About how many patches a part holds at most, where bags are published or trained on.
+PART_PATCHES = 16_384
 
 # About how many feature values a part holds, unless the caller sizes it.
 _PART_VALUES = 1 << 18
@@ -65,15 +67,31 @@ def as_deliveries(encoded: DataFrame) -> DataFrame:
     return encoded.selectExpr(f"xxhash64({place}) AS patch_id", "slide_id", "x", "y", "cast(features AS array<float>)")
 
 
+def mark_published(features: DataFrame) -> DataFrame:
+    """Vouch that each patch is there once, and that `part` cuts every bag into parts of bounded size."""
+    return features.withMetadata("part", {"published": True})
+
+
+def is_published(features: DataFrame) -> bool:
+    """Whether these are rows of `mark_published`, which no operator has to regroup."""
+    return "part" in features.columns and "published" in features.schema["part"].metadata
+
+
+def vectors_of(features: DataFrame) -> DataFrame:
+    """Only the columns that a network needs, and the layout if there is one."""
+    return features.select("slide_id", "patch_id", "features", *(["part"] if is_published(features) else []))
+
+
 def usable_patches(features: DataFrame, width: int) -> DataFrame:
     """The rows with exactly `width` finite features. Repeated deliveries are still among them."""
     return features.where(is_feature_vector("features", width))
 
 
 def bag_sizes(features: DataFrame, width: int) -> DataFrame:
-    """(slide_id, bag_size) for the slides that have a bag."""
-    patches = usable_patches(features, width).select("slide_id", "patch_id").distinct()
-    return patches.groupBy("slide_id").agg(F.expr("count(*) AS bag_size"))
+    """(slide_id, bag_size, bag_digest) for the slides that have a bag. The digest changes whenever the bag does."""
+    patches = usable_patches(features, width).selectExpr("slide_id", "patch_id", "xxhash64(patch_id, features) AS own")
+    by_slide = (patches if is_published(features) else patches.distinct()).groupBy("slide_id")
+    return by_slide.agg(*exprs("count(*) AS bag_size", "bit_xor(own) AS bag_digest"))
 
 
 class BagParts:
@@ -82,11 +100,12 @@ class BagParts:
     A shuffle by patch id would scatter every bag, leaving tasks nothing to pool; one by slide would send a giant
     slide to a single task. Here the slides' rows are counted first, which reads no vector. The largest slides are
     broadcast with their number of parts, and all others take the number that suffices for the largest of them, so a
-    patch knows its part where it is read.
+    patch knows its part where it is read. Published patches keep the parts that they have, and are not shuffled.
     """
 
     def __init__(self, patches: DataFrame, part_patches: int) -> None:
-        counts = patches.groupBy("slide_id").agg(F.expr(f"int(ceil(count(*) / {part_patches})) AS n_parts"))
+        n_parts = "max(part) + 1" if is_published(patches) else f"int(ceil(count(*) / {part_patches}))"
+        counts = patches.groupBy("slide_id").agg(F.expr(f"{n_parts} AS n_parts"))
         largest = counts.where("n_parts > 1").orderBy(F.desc("n_parts"), "slide_id").take(_LISTED_SLIDES)
         self.most_parts = largest[0].n_parts if largest else 1
         self._usual_parts = largest[-1].n_parts if len(largest) == _LISTED_SLIDES else 1
@@ -105,6 +124,8 @@ class BagParts:
 
     def deal(self, patches: DataFrame) -> DataFrame:
         """Add each patch's `part`."""
+        if is_published(patches):
+            return patches
         dealt = self.with_counts(patches).withColumn("part", F.expr("int(pmod(xxhash64(patch_id), n_parts))"))
         return dealt.drop("n_parts")
 
@@ -114,21 +135,32 @@ class BagParts:
         The patches are shuffled once in any case: a list of slides that is too large to broadcast is repeated for
         each part, and so joins on the key that the patches are grouped by.
         """
-        fields = ", ".join(column for column in patches.columns if column != "slide_id")
+        fields = ", ".join(column for column in patches.columns if column not in PART_KEY)
         collected = F.expr(f"collect_set(struct({fields})) AS patches")
         if slides is None:
             return self.deal(patches).groupBy(*PART_KEY).agg(collected)
         if fits_broadcast(slides := sized(slides)):
             wanted = patches.join(F.broadcast(slides), "slide_id", "left_semi")
             return self.gather(wanted).join(F.broadcast(slides), "slide_id")
+        return self.join_by_part(self.gather(patches), slides)
+
+    def join_by_part(self, rows: DataFrame, slides: DataFrame) -> DataFrame:
+        """Join slides to rows that lie together by part, without moving those."""
         by_part = self.with_counts(slides).selectExpr(*slides.columns, "explode(sequence(0, n_parts - 1)) AS part")
-        return self.gather(patches).join(by_part.hint("shuffle_hash"), PART_KEY)
+        return rows.join(by_part.hint("shuffle_hash"), PART_KEY)
 
 
 def distinct_patches(features: DataFrame, width: int, slides: DataFrame | None = None) -> DataFrame:
     """The usable patches, each once and next to the others of its part; see `BagParts.gather` for `slides`."""
-    parts = BagParts.for_vectors(features, width).gather(usable_patches(features, width), slides)
-    return parts.selectExpr("*", "inline(patches)").drop("part", "patches")
+    patches = usable_patches(features, width)
+    if not is_published(features):
+        parts = BagParts.for_vectors(features, width).gather(patches, slides)
+        return parts.selectExpr("*", "inline(patches)").drop("part", "patches")
+    if slides is None:
+        return patches.drop("part")
+    if fits_broadcast(slides := sized(slides)):
+        return patches.join(F.broadcast(slides), "slide_id").drop("part")
+    return BagParts.for_vectors(features, width).join_by_part(patches, slides).drop("part")
 
 
 def partial_pools(scores: np.ndarray, values: np.ndarray, bags: Bags) -> tuple[np.ndarray, dict[str, np.ndarray]]:

@@ -7,6 +7,7 @@ blocks, each with a margin of its neighbours' pixels as wide as the filters reac
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs
 from slideloom.operators.arrow_rows import Columns, WorkRow
-from slideloom.operators.lookups import look_up
+from slideloom.operators.lookups import SCREENED_KEYS, look_up, screen, sized
 from slideloom.operators.scanlines import WORD, explode_range
 from slideloom.runtime import materialise, spread
 
@@ -29,6 +30,9 @@ TILE_SCHEMA = "tile_x int, tile_y int, w int, h int, rgb binary"
 TILE_COLUMNS = ("tile_x", "tile_y", "w", "h", "rgb")
 # A tile that was painted may also have a record of `figures` for each pixel; null if no patch covers it.
 FIGURED_TILE_SCHEMA = f"{TILE_SCHEMA}, figures binary"
+IS_SOUND = "length(rgb) = 3L * w * h"
+
+_OF_ONE_TILE = (*TILE_COLUMNS, "figures", "n_painted", "total_heat")
 
 
 class Box(NamedTuple):
@@ -117,7 +121,7 @@ def channels(pixels: np.ndarray) -> dict[str, np.ndarray]:
 
 def slide_images(tiles: DataFrame) -> DataFrame:
     """One row per slide, with the columns that describe its image as a whole."""
-    return tiles.drop(*TILE_COLUMNS, "figures").distinct()
+    return tiles.drop(*_OF_ONE_TILE).distinct()
 
 
 def touched_blocks(frame: DataFrame, x: tuple[str, str], y: tuple[str, str], block_size: int) -> DataFrame:
@@ -134,10 +138,10 @@ def image_blocks(tiles: DataFrame, margin: str = "0", block_size: int = BLOCK) -
     `margin` is SQL and may differ between slides. Columns other than a tile's own must be the same throughout a
     slide, and are passed on. Blocks without a sound tile are there too, so that absent parts come out black.
     """
-    described = [column for column in tiles.columns if column not in ("slide_id", *TILE_COLUMNS, "figures")]
+    described = [column for column in tiles.columns if column not in ("slide_id", *_OF_ONE_TILE)]
     reach = f"bigint({margin})"
     placed = touched_blocks(
-        tiles.where("length(rgb) = 3L * w * h"),
+        tiles.where(IS_SOUND),
         (f"tile_x - {reach}", f"{reach} + tile_x + w - 1"),
         (f"tile_y - {reach}", f"{reach} + tile_y + h - 1"),
         block_size,
@@ -159,9 +163,46 @@ def gather_in_lots(frame: DataFrame, name: str, fields: Sequence[str], also_by:
     The rows are stored and counted first, so that only crowded blocks are split.
     """
     rows = materialise(frame.select(*BLOCK_KEY, *also_by, *fields))
-    crowded = rows.groupBy(*BLOCK_KEY).agg(F.expr(f"ceil(count(*) / {LOT_ROWS}) AS n_lots")).where("n_lots > 1")
+    return gather(_deal(rows, _crowded_blocks(rows), fields), name, fields, [*also_by, "lot"])
+
+
+def _crowded_blocks(rows: DataFrame) -> DataFrame:
+    return sized(rows.groupBy(*BLOCK_KEY).agg(F.expr(f"ceil(count(*) / {LOT_ROWS}) AS n_lots")).where("n_lots > 1"))
+
+
+def _deal(rows: DataFrame, crowded: DataFrame, fields: Sequence[str]) -> DataFrame:
     lot = f"pmod(xxhash64({', '.join(fields)}), coalesce(n_lots, 1)) AS lot"
-    return gather(look_up(rows, crowded, "left", BLOCK_KEY).selectExpr("*", lot), name, fields, [*also_by, "lot"])
+    return look_up(rows, crowded, "left", BLOCK_KEY).selectExpr("*", lot)
+
+
+def wanted_tiles(tiles: DataFrame, blocks: DataFrame, reach: str = "0", block_size: int = BLOCK) -> DataFrame:
+    """Repeat each sound tile for those of the stored `blocks` that it lies in, or within `reach` right of or below.
+
+    The others are screened out where the tiles are read. Should there be more blocks than a screen can tell apart,
+    neighbours are screened together, which costs little because tissue is contiguous.
+    """
+    extents = [(f"tile_{axis} - bigint({reach})", f"tile_{axis} - 1L + {side}") for axis, side in ("xw", "yh")]
+    n_blocks = blocks.agg(F.approx_count_distinct(F.xxhash64(*BLOCK_KEY))).first()[0]
+    together = max(math.ceil(math.sqrt(n_blocks / SCREENED_KEYS)), 1)
+    keys = exprs("slide_id", f"block_x div {together}", f"block_y div {together}")
+    return screen(touched_blocks(tiles.where(IS_SOUND), *extents, block_size), blocks, keys)
+
+
+def lots_with_tiles(
+    frame: DataFrame, name: str, fields: Sequence[str], tiles: DataFrame, reach: str = "0", block_size: int = BLOCK
+) -> DataFrame:
+    """`gather_in_lots`, with each lot's `wanted_tiles` as `tiles`. The frame's other columns describe its image.
+
+    Only tiles that some lot wants are shuffled, and only once: they are repeated for a crowded block's lots before.
+    """
+    rows, keys = materialise(frame), [*BLOCK_KEY, "lot"]
+    crowded, described = _crowded_blocks(rows), [c for c in frame.columns if c not in (*BLOCK_KEY, *fields)]
+    columns = f"collect_set(struct({', '.join(fields)})) AS {name}", *(f"any_value({c}) AS {c}" for c in described)
+    lots = _deal(rows, crowded, fields).groupBy(*keys).agg(*exprs(*columns))
+    wanted = look_up(wanted_tiles(tiles, rows, reach, block_size), crowded, "left", BLOCK_KEY)
+    by_lot = wanted.selectExpr("*", "explode(sequence(0L, coalesce(n_lots, 1) - 1)) AS lot")
+    pixels = gather(by_lot, "tiles", TILE_COLUMNS, ["lot"])
+    return lots.join(pixels.hint("merge"), keys, "left").withColumn("block_size", F.lit(block_size))
 
 
 def attach(blocks: DataFrame, gathered: DataFrame, how: str = "left") -> DataFrame:
@@ -171,8 +212,3 @@ def attach(blocks: DataFrame, gathered: DataFrame, how: str = "left") -> DataFra
     knows, so it is told not to broadcast either.
     """
     return blocks.join(gathered.hint("merge"), BLOCK_KEY, how)
-
-
-def attach_lots(blocks: DataFrame, lots: DataFrame) -> DataFrame:
-    """Give every lot its block's pixels, and deal the lots out over all tasks. Blocks without a lot are dropped."""
-    return spread(attach(blocks, lots, "inner"), *BLOCK_KEY, "lot")

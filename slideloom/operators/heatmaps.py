@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs
-from slideloom.kernels.colour import COLOUR_MAPS, colourise
+from slideloom.kernels.colour import colour_ramp, colourise
 from slideloom.kernels.filters import gaussian_blur
 from slideloom.operators.arrow_rows import Columns, WorkRow, map_rows
 from slideloom.operators.blocks import (
@@ -17,6 +17,7 @@ from slideloom.operators.blocks import (
     BLOCK_KEY,
     FIGURED_TILE_SCHEMA,
     IMAGE_COLUMNS,
+    TILE_SCHEMA,
     Box,
     attach,
     block_box,
@@ -44,7 +45,7 @@ class HeatmapStyle:
     """How heat is drawn.
 
     Attributes:
-        colour_map: a name in `COLOUR_MAPS`.
+        colour_map: a name in `COLOUR_MAPS`, or colours from cold to hot, such as "#000000,#ff0000,#ffff00".
         alpha: the heat's share of a painted pixel; the rest is the slide.
         white_canvas: paint on white instead of the slide.
         inside_tissue: paint only within the tissue outlines.
@@ -56,6 +57,7 @@ class HeatmapStyle:
         shrink_factor: make the finished image this many times smaller.
         max_size: if set, shrink the finished image until neither side exceeds it.
         patch_size: the side of a patch at full resolution, or the tiles' column that has it for each slide.
+        keep_figures: store every pixel's heat and patch count too, for `heatmap_pixels`. They take six times the room.
     """
 
     colour_map: str = "jet"
@@ -69,10 +71,10 @@ class HeatmapStyle:
     shrink_factor: int = 1
     max_size: int | None = None
     patch_size: int | str = PATCH_SIZE
+    keep_figures: bool = False
 
     def __post_init__(self) -> None:
-        if self.colour_map not in COLOUR_MAPS:
-            raise ValueError(f"unknown colour map {self.colour_map!r}; choose from {sorted(COLOUR_MAPS)}")
+        colour_ramp(self.colour_map)
         if not (0 <= self.alpha <= 1 and 0 <= self.overlap < 1 and self.shrink_factor >= 1):
             raise ValueError("alpha and overlap must be fractions, and shrink_factor at least 1")
 
@@ -141,12 +143,16 @@ def _paint(block: WorkRow, style: HeatmapStyle) -> Columns:
     pixels = np.rint(canvas + style.alpha * (colours - canvas)).astype(np.uint8)
     own = block_box(block).within(window)
     figures = np.rec.fromarrays([counts[own], heat[own], painted[own]], _FIGURES)
-    return to_figured_tiles(pixels[own], np.asarray(figures), block_box(block))
+    tiles = to_figured_tiles(pixels[own], np.asarray(figures), block_box(block))
+    by_tile = [np.frombuffer(records or b"", _FIGURES) for records in tiles["figures"]]
+    shown = [records["heat"][records["painted"]] for records in by_tile]
+    return tiles | {"n_painted": [len(heats) for heats in shown], "total_heat": [heats.sum() for heats in shown]}
 
 
 def paint_tiles(layers: DataFrame, style: HeatmapStyle) -> DataFrame:
-    """Tiles of the whole painted images for the blocks of `add_heat`, with the `figures` behind their pixels."""
-    return map_rows(layers, lambda block: _paint(block, style), FIGURED_TILE_SCHEMA, IMAGE_COLUMNS)
+    """Tiles of the whole painted images for the blocks of `add_heat`, each with its `n_painted` and `total_heat`."""
+    schema = f"{FIGURED_TILE_SCHEMA if style.keep_figures else TILE_SCHEMA}, n_painted int, total_heat double"
+    return map_rows(layers, lambda block: _paint(block, style), schema, IMAGE_COLUMNS)
 
 
 def fit_images(images: DataFrame, style: HeatmapStyle, rois: DataFrame | None = None) -> DataFrame:
@@ -159,17 +165,12 @@ def fit_images(images: DataFrame, style: HeatmapStyle, rois: DataFrame | None =
 
 
 def heatmap_pixels(tiles: DataFrame) -> DataFrame:
-    """The pixels of `paint_tiles` that a patch covers: by how many, their `heat`, whether `painted`, and the colour."""
+    """The covered pixels of tiles that `keep_figures`: by how many patches, `heat`, whether `painted`, and colour."""
     schema = "x int, y int, n_patches bigint, heat double, painted boolean, r int, g int, b int"
     return covered_pixels(tiles, _FIGURES, schema)
 
 
 def painted_totals(tiles: DataFrame) -> DataFrame:
-    """Per slide of `paint_tiles` that a patch covers: `n_painted` pixels and their `mean_heat`."""
-
-    def add_up(tile: WorkRow) -> Columns:
-        records = np.frombuffer(tile.figures, _FIGURES)
-        return {"n": [records["painted"].sum()], "heat": [records["heat"][records["painted"]].sum()]}
-
-    sums = map_rows(tiles.select("slide_id", "figures").dropna(), add_up, "n bigint, heat double")
-    return sums.groupBy("slide_id").agg(*exprs("sum(n) AS n_painted", "try_divide(sum(heat), sum(n)) AS mean_heat"))
+    """Per slide of `paint_tiles`: `n_painted` pixels and their `mean_heat`."""
+    sums = exprs("sum(n_painted) AS n_painted", "try_divide(sum(total_heat), sum(n_painted)) AS mean_heat")
+    return tiles.groupBy("slide_id").agg(*sums)

@@ -19,11 +19,10 @@ from slideloom.operators.blocks import (
     IMAGE_COLUMNS,
     TILE_SCHEMA,
     Box,
-    attach_lots,
     block_box,
     channels,
-    gather_in_lots,
     image_blocks,
+    lots_with_tiles,
     read_pixels,
     slide_images,
     to_tiles,
@@ -109,8 +108,8 @@ def judge_contour_colour(
     placed = look_up(contours.drop("holes"), slide_images(tiles))
     words = ring_words(placed, keys).groupBy(*keys, "y", "word").agg(F.expr("bit_or(bits) AS bits"))
     block = f"int(word * {WORD} div {block_size}) AS block_x", f"int(y div {block_size}) AS block_y"
-    gathered = gather_in_lots(words.selectExpr("*", *block), "words", ["contour_no", "y", "word", "bits"])
-    blocks = attach_lots(image_blocks(tiles, block_size=block_size), gathered)
+    by_block = look_up(words, slide_images(tiles).select("slide_id", "level_w", "level_h")).selectExpr("*", *block)
+    blocks = lots_with_tiles(by_block, "words", ["contour_no", "y", "word", "bits"], tiles, "0", block_size)
     sums = map_rows(blocks, _saturation_under_words, "contour_no bigint, n bigint, total bigint")
     colours = sums.groupBy(*keys).agg(*exprs("sum(n) AS n", "try_divide(sum(total), sum(n)) AS mean_saturation"))
     sized = placed.withColumns({"w": ring_extent("ring", "x"), "h": ring_extent("ring", "y")})

@@ -23,11 +23,13 @@ from slideloom.operators.bags import (
     SortedBatch,
     distinct_patches,
     from_matrix,
+    is_published,
     merge_pools,
     partial_pools,
     pool_singles,
     to_matrix,
     usable_patches,
+    vectors_of,
 )
 from slideloom.operators.lookups import look_up
 from slideloom.operators.ordering import first_rows
@@ -61,7 +63,7 @@ def score_patches(patches: DataFrame, network: Network, outputs: Sequence[str] =
 def score_deliveries(features: DataFrame, network: Network, outputs: Sequence[str] = ("attention",)) -> DataFrame:
     """`score_patches` for `patch_features` as delivered. Repeats are dropped afterwards, so no vector is shuffled."""
     scored = score_patches(usable_patches(features, network.feature_dim), network, outputs)
-    return scored.dropDuplicates(["patch_id", "slide_id"])
+    return scored.drop("part") if is_published(features) else scored.dropDuplicates(["patch_id", "slide_id"])
 
 
 def _reduce_bags(patches: DataFrame, networks: Mapping[int, Network], reduce: _Reducer, schema: str) -> DataFrame:
@@ -149,8 +151,8 @@ def predict_deliveries(
     features: DataFrame, networks: Mapping[int, Network], wanted: DataFrame | None = None
 ) -> DataFrame:
     """`predict_bags` for `patch_features` as delivered: for all slides, or the `wanted` with their `model_nos`."""
-    features, width = features.drop("x", "y"), next(iter(networks.values())).feature_dim
-    if not _pools_by_max(networks):
+    features, width = vectors_of(features), next(iter(networks.values())).feature_dim
+    if is_published(features) or not _pools_by_max(networks):
         return predict_bags(distinct_patches(features, width, wanted), networks)
     # A repeat cannot change a maximum, so max pooling need not bring a slide's vectors together.
     patches = usable_patches(features, width)

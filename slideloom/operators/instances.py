@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from slideloom.functions.basics import exprs
 from slideloom.functions.vectors import LOSS_MARGINS, class_loss
 from slideloom.kernels.network import Network
+from slideloom.operators.bags import vectors_of
 from slideloom.operators.inference import score_deliveries
 from slideloom.operators.lookups import look_up
 from slideloom.operators.ordering import first_rows
@@ -21,7 +22,7 @@ def pick_instances(
     the `k` most attended for every other class get 0 too. `branch` is the class, `score` the raw attention and
     `margin` by how much the class's patch classifier prefers 1.
     """
-    scored = score_deliveries(features.select("patch_id", "slide_id", "features"), network, ("attention", "margins"))
+    scored = score_deliveries(vectors_of(features), network, ("attention", "margins"))
     n_classes = network.form.n_classes
     rankings = ["y, 1", *(f"{branch}, -1" for branch in (range(n_classes) if subtyping else ["y"]))]
     candidates = (

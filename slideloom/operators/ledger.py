@@ -14,7 +14,7 @@ from slideloom.functions.naming import SLIDE_EXTENSION, id_list, without_suffix
 from slideloom.functions.vectors import is_feature_vector
 from slideloom.operators.ordering import first_rows
 from slideloom.operators.patching import TISSUE_TESTS
-from slideloom.presets import DEFAULT_PRESET, Preset
+from slideloom.presets import DEFAULT_PRESET, UNREADABLE, Preset
 
 STAGE_COLUMNS = {"segment": "seg_secs", "patch": "patch_secs", "stitch": "stitch_secs"}
 # What an entry says about its slide besides the settings: its label and its region of interest.
@@ -26,6 +26,21 @@ def with_slide_id(entries: DataFrame, extension: str = SLIDE_EXTENSION) -> DataF
     return entries.withColumn("slide_id", without_suffix("slide_name", extension))
 
 
+def status_entries(slides: DataFrame, turn: int) -> DataFrame:
+    """Work list entries that give each (slide_id, status) that status. Those of a later `turn`, from 1, are newer.
+
+    Their ids are below zero, which leaves all others to edits by hand; so an edit is never overruled.
+    """
+    return slides.selectExpr(
+        "slide_id",
+        f"~shiftrightunsigned(xxhash64(slide_id), {turn}) AS entry_id",
+        f"concat(slide_id, '{SLIDE_EXTENSION}') AS slide_name",
+        "current_timestamp() AS saved_at",
+        "int(status = 'tbp') AS process",
+        "status",
+    )
+
+
 def current_entries(entries: DataFrame) -> DataFrame:
     """The newest entry of each slide."""
     named = with_slide_id(entries.where("slide_name IS NOT NULL"))
@@ -69,13 +84,14 @@ def fill_settings(frame: DataFrame, preset: Preset = DEFAULT_PRESET) -> DataFram
 def resolve_settings(entries: DataFrame, preset: Preset = DEFAULT_PRESET, keep: Sequence[str] = ()) -> DataFrame:
     """The name and full settings of each waiting slide, whether they are `valid`, and any columns to `keep`.
 
-    Impossible values are kept, so that whoever edits the list can see them.
+    Impossible values are kept, so that whoever edits the list can see them. An entry with a mistyped cell is not valid.
     """
     columns = "slide_id", "slide_name", *asdict(preset), *(name for name in keep if name in entries.columns)
-    filled = fill_settings(waiting_entries(entries), preset).selectExpr(*columns)
+    is_readable = f"{UNREADABLE} IS NULL" if UNREADABLE in entries.columns else "true"
+    filled = fill_settings(waiting_entries(entries), preset).selectExpr(*columns, f"{is_readable} AS valid")
     parsed = filled.withColumns({name: id_list(name) for name in ("keep_ids", "exclude_ids")})
     in_range = F.expr(
-        """keep_ids IS NOT NULL AND exclude_ids IS NOT NULL AND sthresh BETWEEN 0 AND 255
+        """valid AND keep_ids IS NOT NULL AND exclude_ids IS NOT NULL AND sthresh BETWEEN 0 AND 255
            AND mthresh BETWEEN 1 AND 255 AND mthresh % 2 = 1 AND a_t >= 0 AND a_h >= 0 AND max_n_holes >= 0"""
     )
     return parsed.withColumn("valid", in_range & F.col("contour_fn").isin(list(TISSUE_TESTS)))

@@ -14,6 +14,13 @@ SALTS = 16
 _SALTS_PER_TASK = 8
 _SALT_TYPES = ("int", "bigint", "string")
 
+# A Bloom filter has at most so many words of 64 bits, which bounds its broadcast. Each key sets four bits of one word.
+_FILTER_WORDS = 1 << 21
+_KEYS_PER_WORD = 4
+# With up to this many keys, `screen` lets about one in two hundred of the others pass.
+SCREENED_KEYS = _FILTER_WORDS * _KEYS_PER_WORD
+_LISTED_SLIDES = 256
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size of the frame is within `spark.sql.autoBroadcastJoinThreshold`. No job is run."""
@@ -50,6 +57,36 @@ def look_up(rows: DataFrame, lookup: DataFrame, how: str = "inner", keys: Sequen
     return dealt.join(repeated.hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")
 
 
+def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Drop the rows whose `keys` no `wanted` row has, where they are read. A few may stay; no wanted one is lost.
+
+    This spares heavy rows a shuffle that a later join would only drop them after. Keys that fit a broadcast are
+    matched exactly. More become a Bloom filter of bounded size, kept as a table of words.
+    """
+    key = F.xxhash64(*keys)
+    hashes = sized(wanted.select(key.alias("wanted_key")).distinct())
+    if fits_broadcast(hashes):
+        return rows.join(F.broadcast(hashes), key == F.col("wanted_key"), "left_semi")
+    n_words = min(1 + hashes.count() // _KEYS_PER_WORD, _FILTER_WORDS)
+
+    def word_and_bits(own: str) -> tuple[Column, Column]:
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({own}, {shift}) & 63))" for shift in range(0, 24, 6))
+        return F.expr(f"shiftrightunsigned({own}, 24) % {n_words}"), F.expr(bits)
+
+    word, bits = word_and_bits("wanted_key")
+    words = hashes.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    word, bits = word_and_bits("own_key")
+    is_set = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return rows.withColumn("own_key", key).join(F.broadcast(words), is_set, "left_semi").drop("own_key")
+
+
+def of_slides(rows: DataFrame, slides: DataFrame) -> DataFrame:
+    """The rows of the stored `slides`. A few become a filter, by which a Parquet scan skips all others unread."""
+    if len(few := slides.select("slide_id").take(_LISTED_SLIDES + 1)) > _LISTED_SLIDES:
+        return look_up(rows, slides, "left_semi")
+    return rows.where(F.col("slide_id").isin([slide for (slide,) in few]))
+
+
 def _salt(rows: DataFrame, n_salts: int | str) -> Column:
     """It depends on the row's ids and numbers only, so a retried task repeats it."""
     identity = ", ".join(name for name, kind in rows.dtypes if kind in _SALT_TYPES)

@@ -42,6 +42,16 @@ def magnitude_slice(value: str) -> Column:
     return F.expr(f"if({value} = 0, 0, bigint(sign({value})) * floor(1024 * (1100 + log2(abs(double({value}))))))")
 
 
+def range_number(column: str, cuts: Sequence[object]) -> Column:
+    """How many of the sorted `cuts` are not above the column's value, by binary search."""
+    listed, steps = F.lit(list(cuts)), F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(listed, found + step) <= F.col(column), found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def sampled_slice(frame: DataFrame, column: str) -> Column:
     """A slice number for a column of any orderable type, cut at a few evenly scattered values of `frame`."""
     n_cuts = min(4 * task_count(frame.sparkSession), _MAX_CUTS)

@@ -17,13 +17,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import InitVar, dataclass, field
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs
 from slideloom.operators import scanlines
 from slideloom.operators.contours import is_chosen
 from slideloom.operators.lookups import look_up
+from slideloom.operators.shares import measure_shares
 from slideloom.runtime import spread
 
 PATCH_SIZE = 256
@@ -39,6 +40,7 @@ class TissueTest:
     On each axis a point is at the patch's "corner", its "centre", shifted from the centre to the "near" or the "far"
     side, or at a fraction of the side. The rule is any function of a tuple of booleans. It is asked once for each
     combination and never per patch. Whatever the test, a patch whose centre is strictly inside a hole is dropped.
+    To judge a patch by all of its area rather than by a few points, use a `ShareTest`.
     """
 
     points: tuple[tuple[str | float, str | float], ...]
@@ -52,6 +54,27 @@ class TissueTest:
         object.__setattr__(self, "verdicts", tuple(bool(rule(inside)) for inside in combinations))
 
 
+@dataclass(frozen=True, eq=False)
+class ShareTest:
+    """A `condition`, as SQL or as a Column, that a patch must meet.
+
+    It sees the patch's exact `tissue_share`, its corner `x` and `y`, and every column passed on from its shape.
+    """
+
+    condition: str | Column
+
+    @classmethod
+    def at_least(cls, share: float) -> ShareTest:
+        """Accept the patches that are this much tissue, to six decimals."""
+        if not 0 <= share <= 1:
+            raise ValueError("a share lies between 0 and 1")
+        return cls(f"round(tissue_share, 6) >= {float(share)}D")
+
+    def accepts(self) -> Column:
+        """The condition, with null as false."""
+        return F.coalesce(F.expr(self.condition) if isinstance(self.condition, str) else self.condition, F.lit(False))
+
+
 def _bitwise(verdicts: Sequence[bool], hits: Sequence[str]) -> str:
     """SQL that looks up a test's verdict for every bit of the points' `hits`, by cases of the first point."""
     if len(set(verdicts)) == 1:
@@ -81,7 +104,7 @@ class PatchGrid:
 
     size: int = PATCH_SIZE
     step: int = PATCH_SIZE
-    test: str | TissueTest = "four_pt"
+    test: str | TissueTest | ShareTest = "four_pt"
     centre_shift: float = 0.5
 
     def __post_init__(self) -> None:
@@ -116,7 +139,7 @@ class _GridLayer:
         self.tests: Mapping[str, TissueTest] = TISSUE_TESTS
         if isinstance(grid.test, TissueTest):
             self.tests = (TISSUE_TESTS if every_test else {}) | {"own_test": grid.test}
-        elif not every_test and "contour_fn" not in self.given:
+        elif isinstance(grid.test, str) and not every_test and "contour_fn" not in self.given:
             self.tests = {grid.test: TISSUE_TESTS[grid.test]}
         self.points = {point for test in self.tests.values() for point in test.points}
         scale = {axis: f"scale_{axis}" if f"scale_{axis}" in self.given else "1" for axis in "xy"}
@@ -184,6 +207,13 @@ class _GridLayer:
             f"int(grid_y + grid_row * {self.step['y']}) AS y",
         )
 
+    def shares(self, edges: DataFrame) -> DataFrame:
+        """One (x, y, tissue_share) row per corner."""
+        lengths = {f"size_{axis}": size for axis, size in self.size.items()}
+        lengths |= {f"step_{axis}": step for axis, step in self.step.items()}
+        sized = edges.withColumns({name: F.expr(length) for name, length in lengths.items()})
+        return measure_shares(sized, ["slide_id", self.number])
+
     def _first_column(self, dx: str) -> str:
         """SQL for the first grid column whose point at offset `dx` is not left of the row's span."""
         return f"greatest(ceil((first_x - grid_x - {dx}) / {self.step['x']}), 0)"
@@ -208,8 +238,28 @@ def _accept_contours(layer: _GridLayer, anchored: DataFrame) -> DataFrame:
     return layer.accept(scanlines.meet_lines(layer.probe_lines(edges)))
 
 
+def grid_candidates(contours: DataFrame, grid: PatchGrid = DEFAULT_GRID) -> DataFrame:
+    """Every corner (x, y) of each outline's grid, in tissue or not. An empty range gives no rows."""
+    layer = _GridLayer(contours, "contour_no", grid)
+    anchored = layer.anchor(_with_bounds(contours)).drop("ring", "holes")
+    rows = spread(scanlines.explode_range(anchored, "grid_row", "0L", "n_y - 1"), "slide_id", "contour_no", "grid_row")
+    return scanlines.explode_range(rows, "grid_column", "0L", "n_x - 1").selectExpr(
+        *anchored.drop("grid_x", "grid_y", "n_x", "n_y").columns,
+        f"int(grid_x + grid_column * {layer.step['x']}) AS x",
+        f"int(grid_y + grid_row * {layer.step['y']}) AS y",
+    )
+
+
+def tissue_shares(contours: DataFrame, grid: PatchGrid = DEFAULT_GRID) -> DataFrame:
+    """The `grid_candidates`, each with the `tissue_share` of its patch that is inside the outline and in no hole."""
+    layer = _GridLayer(contours, "contour_no", grid)
+    return layer.shares(scanlines.ring_edges(scanlines.contour_rings(layer.anchor(_with_bounds(contours)))))
+
+
 def patch_contours(contours: DataFrame, grid: PatchGrid = DEFAULT_GRID) -> DataFrame:
     """The full-resolution corners (x, y) of each outline's patches. It takes a single shuffle."""
+    if isinstance(grid.test, ShareTest):
+        return tissue_shares(contours, grid).where(grid.test.accepts()).drop("tissue_share")
     layer = _GridLayer(contours, "contour_no", grid)
     return layer.corners(_accept_contours(layer, layer.anchor(_with_bounds(contours))))
 
@@ -222,7 +272,12 @@ def patch_regions(regions: DataFrame, borders: DataFrame, grid: PatchGrid = DEFA
     optional = [c for c in ("contour_fn", "scale_x", "scale_y", "limit_w", "limit_h", "roi") if c in regions.columns]
     shapes = regions.select("slide_id", "region_no", "downsample", "min_x", "min_y", "max_x", "max_y", *optional)
     layer = _GridLayer(shapes, "region_no", grid)
-    edges = look_up(borders, layer.anchor(shapes), keys=["slide_id", "region_no"]).withColumns(
+    anchored = look_up(borders, layer.anchor(shapes), keys=["slide_id", "region_no"])
+    if isinstance(grid.test, ShareTest):
+        ends = {"x1": "x", "y1": "y", "x2": "x", "y2": "y + 1"}
+        sides = anchored.withColumns({name: F.expr(f"bigint({end}) * downsample") for name, end in ends.items()})
+        return layer.shares(sides.drop("x", "y", "downsample")).where(grid.test.accepts()).drop("tissue_share")
+    edges = anchored.withColumns(
         {
             "y1": F.expr("bigint(y) * downsample"),
             "y2": F.expr("(y + 1L) * downsample - 1"),

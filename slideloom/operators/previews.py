@@ -8,15 +8,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from slideloom.functions.basics import exprs
-from slideloom.kernels.drawing import line_dots, number_dots
-from slideloom.kernels.filters import spread_squares
+from slideloom.kernels.drawing import line_dots, number_dots, round_pen
 from slideloom.operators import scanlines
 from slideloom.operators.arrow_rows import Columns, WorkRow, map_rows
 from slideloom.operators.blocks import (
     BLOCK,
     BLOCK_KEY,
     IMAGE_COLUMNS,
-    TILE,
     TILE_SCHEMA,
     attach,
     block_box,
@@ -40,18 +38,17 @@ _STROKE = ["pen", "number", "x1", "y1", "x2", "y2"]
 def _ink(lot: WorkRow) -> Columns:
     """For every pixel of a block, a bit for each pen that touches it in this lot of strokes."""
     box, strokes, width = block_box(lot), lot.strokes, lot.pen_width
-    origin, size = np.subtract(box[:2], width // 2), np.add(box.shape[::-1], width - 1)
+    origin, size = np.subtract(box[:2], width // 2), np.add(box.shape[::-1], 2 * (width // 2))
     starts, ends = (np.column_stack([strokes[f"x{end}"], strokes[f"y{end}"]]) - origin for end in "12")
-    tips = np.zeros(size[::-1], np.uint8)
+    pens = np.zeros(box.shape, np.uint8)
     for pen in np.unique(strokes["pen"]):
         own = np.flatnonzero(strokes["pen"] == pen)
         if pen == _PEN["number"]:
             dots = np.concatenate([starts[n] + width * number_dots(strokes["number"][n]) for n in own])
         else:
             dots = line_dots(starts[own], ends[own], size)
-        x, y = dots[((dots >= 0) & (dots < size)).all(axis=1)].T
-        tips[y, x] |= np.uint8(pen)
-    return {"pens": [spread_squares(tips, width, np.bitwise_or).tobytes()]}
+        pens[round_pen(dots - width // 2, width, box.shape)] |= np.uint8(pen)
+    return {"pens": [pens.tobytes()]}
 
 
 def _all_pens(block: WorkRow) -> np.ndarray:
@@ -86,10 +83,10 @@ def outline_ink(
 ) -> DataFrame:
     """Per block that a pen touches, the `ink` of the outlines, their holes and numbers, and readers' `marks`.
 
-    `line_thickness` is in full-resolution pixels, and may be SQL over the tiles. A line is at least one pixel of the
-    image wide, and at most a tile.
+    `line_thickness` is in full-resolution pixels, and may be SQL over the tiles. The pen is round, and at least
+    one pixel of the image wide.
     """
-    pen_width = f"int(least(greatest({line_thickness} div downsample, 1), {TILE})) AS pen_width"
+    pen_width = f"greatest({line_thickness} div downsample, 1) AS pen_width"
     images = sized(slide_images(tiles).selectExpr("*", pen_width, f"{block_size} AS block_size"))
     pen = f"if(ring_no = 0, {_PEN['tissue']}, {_PEN['hole']}) AS pen"
     rings = scanlines.contour_rings(contours).selectExpr("slide_id", pen, "0L AS number", "ring")

@@ -4,24 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from slideloom.functions.naming import SLIDE_EXTENSION
 from slideloom.functions.pyramid import SEGMENTATION_DOWNSAMPLE
 from slideloom.operators.dataset import encode_labels, select_cohort
-from slideloom.operators.ledger import resolve_settings, upgrade_area_limits, with_slide_id
-from slideloom.operators.lookups import look_up
+from slideloom.operators.ledger import resolve_settings, status_entries, upgrade_area_limits, with_slide_id
 from slideloom.operators.manifest import attach_case_labels, cap_per_case, find_slides, manifest_counts
 from slideloom.operators.ordering import first_rows
-from slideloom.presets import DEFAULT_PRESET, Preset
+from slideloom.presets import DEFAULT_PRESET, UNREADABLE, Preset
 from slideloom.runtime import materialise, side_by_side
 from slideloom.sources.csv_files import conform, write_csv, write_process_list
 from slideloom.sources.scans import Opener, choose_images, open_scan, read_headers, read_tiles
-from slideloom.sources.slide_store import slide_chunks
+from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.tables import SCHEMAS, append_table, read_optional_table
 from slideloom.tasks import Task
 
@@ -61,26 +58,9 @@ def write_manifest(
     return ManifestReport(manifest, *counts)
 
 
-def _ingest_chunk(scans: DataFrame, data_dir: str, opener: Opener, downsamples: Sequence[float]) -> None:
-    spark, headers = scans.sparkSession, materialise(read_headers(scans, opener))
-    images = choose_images(headers, downsamples)
-    decoded = materialise(read_tiles(images, opener))
-    faults = reduce(DataFrame.union, (rows.select("slide_id", "fault") for rows in (headers, images, decoded)))
-    set_aside = materialise(faults.dropna().groupBy("slide_id").agg(F.min("fault").alias("reason")))
-    if n_bad := set_aside.count():
-        log.warning("%d slides get no image; see %s/set_aside", n_bad, data_dir)
-        write_csv(scans.join(set_aside, "slide_id"), f"{data_dir}/set_aside", append=True)
-
-    tiles = look_up(decoded, set_aside, "left_anti").sortWithinPartitions("level_no", "slide_id")
-    append_table(tiles.where("is_main"), data_dir, "slide_tiles")
-    append_table(tiles.where("NOT is_main"), data_dir, "slide_levels")
-    unlisted = headers.join(read_optional_table(spark, data_dir, "slides"), "slide_id", "left_anti")
-    append_table(conform(unlisted, SCHEMAS["slides"]), data_dir, "slides")
-    name = f"concat(slide_id, '{SLIDE_EXTENSION}') AS slide_name"
-    # Ids below zero leave all others to later, and therefore newer, edits.
-    entry_id = "~shiftrightunsigned(xxhash64(slide_id), 1) AS entry_id"
-    entries = headers.selectExpr(entry_id, name, "current_timestamp() AS saved_at")
-    append_table(conform(entries, SCHEMAS["process_list"]), data_dir, "process_list")
+def ingestion_store(spark: SparkSession, data_dir: str) -> SlideStore:
+    """The record of which scans a data folder holds. Its `faults` are those that could not be decoded."""
+    return SlideStore(spark, f"{data_dir}/ingested", tables=())
 
 
 def ingest_scans(
@@ -88,23 +68,41 @@ def ingest_scans(
     data_dir: str,
     opener: Opener = open_scan,
     downsamples: Sequence[float] = (SEGMENTATION_DOWNSAMPLE,),
-) -> None:
+) -> DataFrame:
     """Add a manifest's new slides to a data folder: to `slides`, to the tiles, and as waiting to `process_list`.
 
     The level for the first downsample goes to `slide_tiles` and the others to `slide_levels`. Of a slide that lies in
-    several folders, the first path is read. One that is unreadable, corrupt or too large gets no tiles and is listed
-    in `<data_dir>/set_aside` with the reason. Slides are done in chunks and enter the work list last, so a stopped run
-    goes on with those that are not in it; tiles that it wrote already are then repeated, which is harmless.
+    several folders, the first path is read. One that is unreadable, corrupt or too large gets no tiles; these faults
+    are returned, and every later run tries them again. Slides are done in chunks, so a stopped run goes on with the
+    unfinished ones; tiles that it wrote already are then repeated, which is harmless.
     """
-    listed = with_slide_id(read_optional_table(manifest.sparkSession, data_dir, "process_list"))
-    scans = materialise(first_rows(manifest, ["slide_id"], "full_path", 1).join(listed, "slide_id", "left_anti"))
-    for in_chunk in () if scans.isEmpty() else slide_chunks(scans):
-        _ingest_chunk(scans.where(in_chunk).drop("pick_no"), data_dir, opener, downsamples)
+    spark = manifest.sparkSession
+    store, listed = ingestion_store(spark, data_dir), with_slide_id(read_optional_table(spark, data_dir, "process_list"))
+
+    def ingest(scans: DataFrame) -> list[DataFrame]:
+        headers = store.without_faults(read_headers(scans, opener), "header")
+        images = store.without_faults(choose_images(headers, downsamples), "levels")
+        tiles = store.without_faults(read_tiles(images, opener), "tiles").sortWithinPartitions("level_no", "slide_id")
+        append_table(tiles.where("is_main"), data_dir, "slide_tiles")
+        append_table(tiles.where("NOT is_main"), data_dir, "slide_levels")
+        unknown = headers.join(read_optional_table(spark, data_dir, "slides"), "slide_id", "left_anti")
+        append_table(conform(unknown, SCHEMAS["slides"]), data_dir, "slides")
+        unlisted = scans.join(listed, "slide_id", "left_anti").selectExpr("slide_id", "'tbp' AS status")
+        append_table(conform(status_entries(unlisted, turn=1), SCHEMAS["process_list"]), data_dir, "process_list")
+        return []
+
+    # A slide that came into the folder in another way is left alone too.
+    held = listed.join(read_optional_table(spark, data_dir, "slide_tiles").select("slide_id").distinct(), "slide_id")
+    held = held.join(store.faults(), "slide_id", "left_anti")
+    first_paths = first_rows(manifest, ["slide_id"], "full_path", 1).drop("pick_no")
+    scans = materialise(first_paths.join(held, "slide_id", "left_anti"))
+    store.update_tables(scans.select("slide_id"), ingest, scans)
+    return store.faults()
 
 
 def complete_work_list(entries: DataFrame, output: str, preset: Preset = DEFAULT_PRESET) -> DataFrame:
     """Write, and return, the waiting slides with every setting filled in and checked."""
-    settings = resolve_settings(entries, preset)
+    settings = resolve_settings(entries, preset, [UNREADABLE])
     write_process_list(settings, output)
     return settings
 

@@ -6,6 +6,7 @@ and settings. A rerun does only the stages and slides for which one of those has
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 from typing import NamedTuple
@@ -30,11 +31,11 @@ from slideloom.operators.scores import (
     sample_percentile_range,
     with_percentiles,
 )
-from slideloom.runtime import materialise, side_by_side
+from slideloom.runtime import local_table, materialise, side_by_side
 from slideloom.settings import flatten
 from slideloom.sources.csv_files import write_csv, write_run_settings
 from slideloom.sources.scans import Opener, open_scan, read_pictures, scan_paths
-from slideloom.sources.slide_store import SlideStore, with_digest
+from slideloom.sources.slide_store import FAULT_SCHEMA, SlideStore, with_digest
 from slideloom.sources.versions import VersionedFolder
 from slideloom.tasks import TASKS
 
@@ -136,11 +137,15 @@ class HeatmapInputs(NamedTuple):
 
 
 class Attention(NamedTuple):
-    """Each slide's prediction, and its attention on both grids, in the branch of the predicted class."""
+    """Each slide's prediction, and its attention on both grids, in the branch of the predicted class.
+
+    The slides whose scan could not be read have neither, and are listed in `faults`.
+    """
 
     predictions: DataFrame
     coarse: DataFrame
     dense: DataFrame | None
+    faults: DataFrame
 
 
 class Painted(NamedTuple):
@@ -218,11 +223,24 @@ class _Job:
         }
         footprint = F.col("scale_x") * settings.patch_size
         self.images = materialise(images.withColumns(scales).withColumn("footprint", footprint))
+        self.faults = local_table(self.spark, [], FAULT_SCHEMA)
 
     def store(self, name: str, *tables: str) -> SlideStore:
         """The store of a stage."""
         return SlideStore(self.spark, f"{self.output}/{name}", tables or ["rows"])
 
+    def set_aside(self, store: SlideStore, *tables: DataFrame) -> Sequence[DataFrame]:
+        """Leave the slides whose scan failed at a stage out of all later ones, and out of the `tables` returned."""
+        if self.inputs.manifest is None:
+            return tables
+        failed = materialise(store.faults().join(self.images, "slide_id", "left_semi"))
+        self.images, self.faults = self.images.join(failed, "slide_id", "left_anti"), self.faults.union(failed)
+        return [look_up(rows, failed, "left_anti") for rows in tables]
+
+    def readable(self, store: SlideStore, rows: DataFrame, stage: str) -> DataFrame:
+        """What a stage has made of `pictures`, without the slides whose scan failed."""
+        return rows if self.inputs.manifest is None else store.without_faults(rows, stage)
+
     def after(self, stage: str) -> DataFrame:
         """The images, for a stage that follows the one named."""
         return self.images.join(self.store(stage).lineage(), "slide_id")
@@ -248,6 +266,10 @@ class _Job:
     def attention(self) -> Attention:
         """See `store_slide_attention`."""
         inputs, settings, network = self.inputs, self.settings, self.inputs.network
+        feature_store, dense_store = self.store("features"), self.store("dense_attention")
+
+        def encode(contours: DataFrame, tiles: DataFrame) -> DataFrame:
+            return self.readable(feature_store, self.features(contours, tiles), "features")
 
         def score_coarse(features: DataFrame) -> list[DataFrame]:
             scored = materialise(score_patches(features, network, ("attention", "logits")))
@@ -257,24 +279,25 @@ class _Job:
         def score_dense(contours: DataFrame, tiles: DataFrame, predictions: DataFrame, coarse: DataFrame) -> DataFrame:
             outlines = contours if inputs.rois is None else look_up(contours, inputs.rois, "left")
             scored = score_patches(self.features(outlines, tiles, settings.overlap), network)
-            scores = materialise(attention_for_prediction(scored, predictions))
+            scores = dense_store.without_faults(attention_for_prediction(scored, predictions), "dense_attention")
             if settings.rank_among_coarse:
                 return percentiles_among(scores, coarse, SCORE_TOLERANCE).select(*scores.columns, "percentile")
             return with_percentiles(scores).select(*scores.columns, "percentile")
 
         tissue = inputs.contours, self.source
         encoding = inputs.encoder, settings.grid(0.0), settings.patch_level, inputs.manifest is None
-        encoded = self.store("features").update(self.images, self.features, *tissue, settings=encoding)
+        encoded = feature_store.update(self.images, encode, *tissue, settings=encoding)
+        self.set_aside(feature_store)
         coarse_store = self.store("coarse_attention", "predictions", "rows")
         first_look = coarse_store.update_tables(self.images, score_coarse, encoded, settings=(encoding, network))
         if not settings.dense:
-            return Attention(*first_look, None)
+            return Attention(*first_look, None, self.faults)
         scoring = encoding, network, settings.grid(settings.overlap), settings.rank_among_coarse
         limited = _with_optional(self.images, inputs.rois)
-        dense = self.store("dense_attention").update(limited, score_dense, *tissue, *first_look, settings=scoring)
-        return Attention(*first_look, dense)
+        dense = dense_store.update(limited, score_dense, *tissue, *first_look, settings=scoring)
+        return Attention(*self.set_aside(dense_store, *first_look), dense, self.faults)
 
-    def sample(self, ranked: DataFrame, results: DataFrame, sample: PatchSample) -> DataFrame:
+    def sample(self, ranked: DataFrame, results: DataFrame, sample: PatchSample) -> None:
         """Store the pictures of one sample of the coarse patches."""
         rois = self.inputs.rois
 
@@ -286,12 +309,13 @@ class _Job:
                 picks = sample_percentile_range(patches, sample.low, sample.high, sample.k, sample.seed, identity)
             else:
                 picks = extreme_patches(patches, sample.k, [sample.mode], identity)
-            return self.pictures(picks.select("slide_id", "pick_no", "contour_no", "x", "y", "percentile"), tiles)
+            pictures = self.pictures(picks.select("slide_id", "pick_no", "contour_no", "x", "y", "percentile"), tiles)
+            return self.readable(store, pictures, "samples")
 
         groups = [] if self.inputs.labels is None else ["label", "pred_0"]
         described = reduce(_with_optional, [self.after("coarse_attention"), rois, results.select("slide_id", *groups)])
         store = SlideStore(self.spark, f"{self.output}/samples/{sample.name}", grouped_by=groups)
-        return store.update(described, cut, ranked, self.source, settings=sample)
+        store.update(described, cut, ranked, self.source, settings=sample)
 
 
 def store_slide_attention(inputs: HeatmapInputs, settings: HeatmapSettings, output: str) -> Attention:
@@ -305,7 +329,8 @@ def store_slide_attention(inputs: HeatmapInputs, settings: HeatmapSettings, outp
 def create_heatmaps(inputs: HeatmapInputs, settings: HeatmapSettings, output: str) -> tuple[Attention, DataFrame]:
     """Store attention, sampled patches, heat map images and ranked predictions for every slide with tiles.
 
-    Returns the attention, and the whole tiles of the finest heat map, which `heatmap_pixels` can read.
+    Returns the attention, and the whole tiles of the finest heat map. A slide whose scan cannot be read holds up no
+    other, and the next run tries it again from the stage at which it failed.
     """
     classes = settings.class_names()
     if len(classes) != inputs.network.form.n_classes:
@@ -323,13 +348,17 @@ def create_heatmaps(inputs: HeatmapInputs, settings: HeatmapSettings, output: st
     def keep_originals() -> None:
         store = SlideStore(job.spark, f"{output}/originals", grouped_by=[] if inputs.labels is None else ["label"])
         images = _with_optional(job.images.select(*IMAGE_COLUMNS), inputs.labels)
-        store.update(images, lambda tiles: whole_images(image_blocks(tiles)), inputs.tiles)
+        store.update(images, lambda tiles: whole_images(image_blocks(tiles)), job.with_footprint(inputs.tiles))
 
     actions = [partial(paint, "dense", attention.dense, inputs.rois)] if settings.dense else []
     actions += [partial(paint, "coarse", coarse, None), *([keep_originals] if settings.save_original else [])]
     actions += [partial(job.sample, coarse, results, sample) for sample in settings.samples]
     finest, *_ = side_by_side(job.spark, *actions)
+    for sample in settings.samples:
+        job.set_aside(job.store(f"samples/{sample.name}"))
     with VersionedFolder(job.spark, f"{output}/results").new_version() as folder:
         write_csv(results, f"{folder}/predictions")
+        if inputs.manifest is not None:
+            write_csv(job.faults, f"{folder}/failed")
         write_run_settings(job.spark, flatten(settings), f"{folder}/settings")
-    return attention, finest
+    return attention._replace(faults=job.faults), finest

@@ -31,13 +31,21 @@ from slideloom.tasks import Task
 
 
 def store_attention(features: DataFrame, network: Network, output: str, branch: int = 0) -> DataFrame:
-    """Store every usable patch's raw attention in one branch as `score`, with its coordinates."""
+    """Store every usable patch's raw attention in one branch as `score`, with its coordinates.
+
+    A slide is scored again when the network changes, or the set of its delivered patches does.
+    """
 
     def score(todo: DataFrame) -> DataFrame:
         return score_deliveries(todo, network).selectExpr("*", f"attention[{branch}] AS score").drop("attention")
 
     store = SlideStore(features.sparkSession, output)
-    return store.update(features.select("slide_id").distinct(), score, features, settings=(network, branch))
+    return store.update(_delivered_slides(features), score, features, settings=(network, branch))
+
+
+def _delivered_slides(patches: DataFrame) -> DataFrame:
+    distinct = patches.select("slide_id", "patch_id").distinct()
+    return distinct.groupBy("slide_id").agg(F.expr("bit_xor(xxhash64(patch_id)) AS patches"))
 
 
 def infer_work_list(
@@ -46,7 +54,8 @@ def infer_work_list(
     """Rank the classes for every waiting slide that has a bag, beside the label that the work list gives it.
 
     The list and the settings go to a new version of `<output>/results`. Attention in the predicted class's branch
-    goes to the store `<output>/attention`, where maps that exist already are kept; each names its model and fold.
+    goes to the store `<output>/attention`, where maps that exist already are kept unless their slide has new patches;
+    each names its model and fold.
     """
     spark = features.sparkSession
     named = named_labels(waiting_entries(entries).select("slide_id", "label"), task.classes)
@@ -67,7 +76,7 @@ def infer_work_list(
             write_run_settings(spark, {"task": task.name, "model": model, "fold": fold}, f"{folder}/settings")
 
     maps = SlideStore(spark, f"{output}/attention")
-    side_by_side(spark, report, lambda: maps.update(predictions.select("slide_id"), score, scored))
+    side_by_side(spark, report, lambda: maps.update(_delivered_slides(scored), score, scored))
     return ranked
 
 

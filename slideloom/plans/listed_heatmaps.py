@@ -20,6 +20,7 @@ from slideloom.plans.work_list import WorkOptions, process_work_list
 from slideloom.presets import DEFAULT_PRESET, Preset
 from slideloom.runtime import materialise
 from slideloom.sources.csv_files import write_csv
+from slideloom.sources.scans import Opener, open_scan
 from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.versions import VersionedFolder
 
@@ -34,13 +35,14 @@ def heatmaps_for_work_list(
     output: str,
     preset: Preset = DEFAULT_PRESET,
     manifest: DataFrame | None = None,
+    opener: Opener = open_scan,
 ) -> DataFrame:
     """Segment each waiting slide with its own settings, then run `create_heatmaps` on the outlines found.
 
     Returns, and writes to a new version of `<output>/report`, a line for every waiting slide: its `status` and true
     `label` and, if it could be processed, its regions, patches, ranked classes and the extent of its finest heat map.
-    Where `tiles` hold several levels, pictures are cut from the last one that is at least as fine as the patch level,
-    or else from the finest.
+    A slide whose scan in the `manifest` cannot be read has "failed". Where `tiles` hold several levels, pictures are
+    cut from the last one that is at least as fine as the patch level, or else from the finest.
     """
     spark = tiles.sparkSession
     if settings.vis_level >= 0:
@@ -58,6 +60,7 @@ def heatmaps_for_work_list(
         network=network,
         rois=materialise(regions_of_interest(entries)) if settings.use_roi else None,
         manifest=manifest,
+        opener=opener,
         pyramids=slide_pyramids(slides),
         patch_tiles=tiles_at(tiles, ready, cut_level),
         labels=ready.select("slide_id", "label"),
@@ -67,14 +70,15 @@ def heatmaps_for_work_list(
     dense = attention.coarse.limit(0) if attention.dense is None else attention.dense
     ranked = with_ranked_classes(attention.predictions, settings.class_names())
     report = (
-        ledger.select("slide_id", "status", "label", "n_regions")
+        ledger.join(attention.faults.select("slide_id", "reason"), "slide_id", "left")
+        .selectExpr("slide_id", "if(reason IS NULL, status, 'failed') AS status", "label", "n_regions")
         .join(ranked, "slide_id", "left")
         .join(dense.groupBy("slide_id").agg(F.expr("count(*) AS n_dense")), "slide_id", "left")
         .join(painted_totals(painted), "slide_id", "left")
     )
     counts = ("bag_size", "n_dense", "n_painted")
-    filled = {name: F.expr(f"if(status = 'processed', coalesce({name}, 0), NULL)") for name in counts}
-    report = materialise(report.withColumns(filled))
+    shown = {name: F.when(F.col("status") == "processed", F.col(name)) for name in report.columns[3:]}
+    report = materialise(report.fillna(0, counts).withColumns(shown))
     with VersionedFolder(spark, f"{output}/report").new_version() as path:
         write_csv(report, path)
     return report

@@ -21,9 +21,11 @@ from slideloom.operators.patching import (
     DEFAULT_GRID,
     PATCH_SIZE,
     PatchGrid,
+    ShareTest,
     level_scales,
     patch_contours,
     patch_regions,
+    tissue_shares,
 )
 from slideloom.operators.pictures import cut_pictures, stitched_images, stitching_blocks
 from slideloom.operators.previews import count_ink, draw_ink, outline_ink
@@ -91,18 +93,38 @@ def store_patches(
     """Store the patch corners of saved outlines. A `level` above 0 needs the pyramids in `slides`."""
     if level:
         contours = look_up(contours, level_scales(slide_pyramids(slides), level))
-    described = contours.groupBy("slide_id").agg(
+
+    def lay_grid(todo: DataFrame) -> DataFrame:
+        return patch_contours(todo, grid).drop("scale_x", "scale_y")
+
+    store = SlideStore(contours.sparkSession, output)
+    return store.update(_patched_slides(contours, grid, level), lay_grid, contours, settings=grid, redo=redo)
+
+
+def store_shares(contours: DataFrame, output: str, grid: PatchGrid, redo: bool = False) -> DataFrame:
+    """`store_patches` for a grid with a `ShareTest`, which also keeps what helps in choosing one.
+
+    The store's table `candidates`, which is returned, has every corner's `tissue_share` and whether it is `kept`.
+    """
+    if not isinstance(grid.test, ShareTest):
+        raise ValueError("the grid's test must be a ShareTest")
+
+    def measure(todo: DataFrame) -> list[DataFrame]:
+        candidates = materialise(tissue_shares(todo, grid).withColumn("kept", grid.test.accepts()))
+        return [candidates.where("kept").drop("tissue_share", "kept"), candidates]
+
+    store, settings = SlideStore(contours.sparkSession, output, ["rows", "candidates"]), (grid, "candidates")
+    return store.update_tables(_patched_slides(contours, grid, 0), measure, contours, settings=settings, redo=redo)[1]
+
+
+def _patched_slides(contours: DataFrame, grid: PatchGrid, level: int) -> DataFrame:
+    return contours.groupBy("slide_id").agg(
         F.lit(grid.size).alias("patch_size"),
         F.lit(level).alias("patch_level"),
         F.expr(f"{grid.size}L * {'max(scale_x)' if level else 1} AS footprint"),
         F.expr("bit_xor(xxhash64(contour_no, ring, holes)) AS outlines"),
     )
 
-    def lay_grid(todo: DataFrame) -> DataFrame:
-        return patch_contours(todo, grid).drop("scale_x", "scale_y")
-
-    return SlideStore(contours.sparkSession, output).update(described, lay_grid, contours, settings=grid, redo=redo)
-
 
 def under_patches(tiles: DataFrame, patches: SlideStore) -> DataFrame:
     """The tiles of a patch store's slides, with the full-resolution side of each slide's patches as `footprint`."""
@@ -163,13 +185,19 @@ def store_scan_features(
     opener: Opener = open_scan,
     redo: bool = False,
 ) -> DataFrame:
-    """Store the feature vector of each stored patch, read from its scan at the level and size stored with it."""
+    """Store the feature vector of each stored patch, read from its scan at the level and size stored with it.
+
+    A slide with a patch that cannot be read or encoded gets no bag. It is among the store's `faults`, and the next run
+    tries it again.
+    """
+    store = SlideStore(patches.spark, output)
     scans = patches.lineage("patch_size", "patch_level").join(scan_paths(manifest), "slide_id")
 
-    def encode(todo: DataFrame) -> DataFrame:
-        return encode_pictures(read_pictures(todo, scans, opener), encoder)
+    def encode(todo: DataFrame, their_scans: DataFrame) -> DataFrame:
+        pictures = read_pictures(todo, their_scans, opener)
+        return store.without_faults(encode_pictures(pictures, encoder, report_faults=True), "features")
 
-    return SlideStore(patches.spark, output).update(scans, encode, patches.read(), settings=encoder, redo=redo)
+    return store.update(scans, encode, patches.read(), scans, settings=encoder, redo=redo)
 
 
 def export_outlines(segmentation: Segmentation, data_dir: str) -> DataFrame:

@@ -18,19 +18,28 @@ from pyspark.sql import functions as F
 from slideloom.functions.naming import SLIDE_EXTENSION
 from slideloom.functions.pyramid import SEGMENTATION_DOWNSAMPLE, best_level, is_too_large
 from slideloom.operators.blocks import slide_images
-from slideloom.operators.ledger import NOTES, STAGE_COLUMNS, resolve_settings, resting_entries, slide_pyramids
+from slideloom.operators.ledger import (
+    NOTES,
+    STAGE_COLUMNS,
+    current_entries,
+    resolve_settings,
+    resting_entries,
+    slide_pyramids,
+)
 from slideloom.operators.levels import held_levels, tiles_at
 from slideloom.operators.lookups import look_up
 from slideloom.operators.patching import DEFAULT_GRID, PatchGrid, padding_limits, patch_regions, with_level_scales
 from slideloom.operators.segmentation import Segmentation, label_tissue, select_regions
 from slideloom.operators.thresholding import find_otsu_thresholds
 from slideloom.plans.tissue import segmentation_store, store_outline_previews, store_outlines, store_stitches
-from slideloom.presets import DEFAULT_PRESET, SEGMENTATION_SETTINGS, Preset
+from slideloom.presets import DEFAULT_PRESET, SEGMENTATION_SETTINGS, UNREADABLE, Preset
 from slideloom.runtime import materialise
-from slideloom.sources.csv_files import write_process_list
+from slideloom.sources.csv_files import read_process_list, write_process_list
 from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.versions import VersionedFolder
 
+_KEPT = (*NOTES, UNREADABLE)
+
 
 @dataclass(frozen=True)
 class WorkOptions:
@@ -71,7 +80,7 @@ def triage_slides(
     `shown_level` is its `vis_level` if the tiles hold that one, and else the level that is segmented.
     """
     known = (
-        resolve_settings(entries, preset, NOTES)
+        resolve_settings(entries, preset, _KEPT)
         .join(slide_pyramids(slides), "slide_id", "left")
         .join(held_levels(tiles), "slide_id", "left")
         .withColumn("usual_level", best_level("levels", downsample))
@@ -191,7 +200,7 @@ def _ledger(triaged: DataFrame, run: _Run, found: Mapping[str, DataFrame]) -> Da
         "int(status = 'tbp') AS process",
         "status",
         *asdict(run.options.preset),
-        *(note for note in NOTES if note in triaged.columns),
+        *(note for note in _KEPT if note in triaged.columns),
         "shown_level",
         *(f"coalesce({seconds}, -1D) AS {column}" for column, seconds in times.items()),
         *(f"if(is_done IS NULL, NULL, coalesce({name}, 0)) AS {name}" for name in found),
@@ -210,8 +219,13 @@ def _work_through(
         if options.stitch:
             run.stitch(patches)
     ledger = materialise(_ledger(triaged, run, found))
-    with VersionedFolder(tiles.sparkSession, f"{output}/ledger").new_version() as path:
-        write_process_list(ledger, path, resting_entries(entries))
+    saved, untouched = VersionedFolder(tiles.sparkSession, f"{output}/ledger"), resting_entries(entries)
+    if saved.versions():
+        earlier = current_entries(read_process_list(tiles.sparkSession, saved.latest()))
+        unnamed = earlier.join(current_entries(entries), "slide_id", "left_anti")
+        untouched = untouched.unionByName(unnamed, allowMissingColumns=True)
+    with saved.new_version() as path:
+        write_process_list(ledger, path, untouched)
     return ledger
 
 
@@ -220,9 +234,10 @@ def process_work_list(
 ) -> DataFrame:
     """Process every waiting slide, and return their lines of the ledger. `tiles` may hold several levels of a slide.
 
-    The ledger is saved in a new version of `<output>/ledger`, along with the entries that were not waiting, so it can
-    be edited and take the work list's place. A slide that cannot be done gets its status and holds up no other. One
-    that an earlier run finished with the same settings is marked "already_exist".
+    The ledger is saved in a new version of `<output>/ledger`, along with the entries that were not waiting and the
+    previous ledger's lines of all other slides, so it can be edited and take the work list's place. A slide that cannot
+    be done gets its status and holds up no other. One that an earlier run finished with the same settings is marked
+    "already_exist".
     """
     triaged = triage_slides(entries, slides, tiles, options.preset, options.downsample)
     return _work_through(entries, triaged, tiles, output, options)

@@ -9,6 +9,8 @@ DISPLAY_SETTINGS = ("vis_level", "line_thickness", "white_thresh", "black_thresh
 DISPLAY_SCHEMA = ", ".join(f"{name} int" for name in DISPLAY_SETTINGS)
 PRESET_SCHEMA = f"""seg_level int, sthresh int, mthresh int, close_size int, use_otsu boolean, a_t double, a_h double,
     max_n_holes int, use_padding boolean, contour_fn string, keep_ids string, exclude_ids string, {DISPLAY_SCHEMA}"""
+# The column of a work list file's entries that has, as JSON, the cells that are not of their column's type.
+UNREADABLE = "unreadable_cells"
 # The settings that a slide's regions depend on.
 SEGMENTATION_SETTINGS = "seg_level sthresh mthresh close_size use_otsu a_t a_h max_n_holes keep_ids exclude_ids".split()
 

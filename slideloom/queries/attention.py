@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slideloom.operators import heat, scores
@@ -27,6 +29,7 @@ from slideloom.sources.tables import FEATURE_WIDTH, read_table, read_tables
 
 CUT_OFF_PERCENTS = (1, 5, 25, 48, 50, 52, 75, 95, 99)
 SUBTYPE_HEATMAPS = HeatmapSettings()
+PIXEL_STYLE = HeatmapStyle(keep_figures=True)
 PRESENTATION_STYLE = HeatmapStyle(colour_map="coolwarm", alpha=0.5, blur=True, max_size=256)
 # Dense patches are 128 pixels apart, which is this many cells of the heat grid.
 DENSE_STEP_CELLS = 4
@@ -119,7 +122,7 @@ def render_saved_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved coarse attention painted over the tissue. Whole images are stored; the covered pixels are returned."""
     tiles, contours = read_tables(spark, data_dir, "slide_tiles", "tissue_contours")
     coarse, output = _saved_scores(spark, data_dir, "coarse"), scratch_folder(spark, "heatmaps")
-    return heatmap_pixels(render_scores(coarse, tiles, contours, HeatmapStyle(), output)).drop("n_patches")
+    return heatmap_pixels(render_scores(coarse, tiles, contours, PIXEL_STYLE, output)).drop("n_patches")
 
 
 def _render_dense(spark: SparkSession, data_dir: str, style: HeatmapStyle, rois: DataFrame | None = None) -> DataFrame:
@@ -161,7 +164,8 @@ def score_dense_attention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_attention_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole heat map job, from pixels to images and top patches. Returns the dense maps' covered pixels."""
-    _, painted = create_heatmaps(_heatmap_inputs(spark, data_dir), SUBTYPE_HEATMAPS, scratch_folder(spark, "heatmaps"))
+    settings, output = replace(SUBTYPE_HEATMAPS, style=PIXEL_STYLE), scratch_folder(spark, "heatmaps")
+    _, painted = create_heatmaps(_heatmap_inputs(spark, data_dir), settings, output)
     return heatmap_pixels(painted)
 
 

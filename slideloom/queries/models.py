@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,13 @@ from slideloom.operators.dataset import slide_classes
 from slideloom.operators.encoders import build_encoder
 from slideloom.operators.inference import embed_bags, predict_deliveries, with_class_probabilities
 from slideloom.operators.instances import instance_accuracy, judge_instances, pick_instances
-from slideloom.operators.splits import task_listing
+from slideloom.operators.local_steps import LocalSteps
+from slideloom.operators.splits import SplitDesign, task_listing
 from slideloom.operators.training import TrainingSettings
 from slideloom.plans.evaluation import Evaluation, evaluate
+from slideloom.plans.extraction import Extraction
 from slideloom.plans.inference import classify_from_pixels, infer_work_list, store_attention
+from slideloom.plans.pixel_study import study_from_pixels
 from slideloom.plans.training import RECIPES, Study, continue_training, parameter_grid, run_study
 from slideloom.runtime import local_table, scratch_folder, side_by_side
 from slideloom.sources.checkpoints import load_network, network_groups
@@ -37,6 +41,8 @@ FINE_TUNING = TrainingSettings(
     max_epochs=20,
     stopping=None,
 )
+# With many updates in each, a few epochs are enough.
+FEW_EPOCHS = replace(RECIPES["multi_branch"], balance_classes=False, max_epochs=20, stopping=None)
 
 
 def publish_feature_bags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,3 +198,25 @@ def train_with_epoch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     epochs = run_study(*bags, Study(SUBTYPE), experiments, output, checkpoints).epochs()
     counts = ["class_slides", "class_correct", "n_positive", "correct_positive", "n_negative", "correct_negative"]
     return epochs.select("fold", "epoch", "split", "loss", "inst_loss", "macro_auc", *counts)
+
+
+def train_on_balanced_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each slide's draws and subtype probabilities after 20 epochs of local steps on the published, balanced bags."""
+    deliveries, slides, listed = _listed_bags(spark, data_dir, SUBTYPE)
+    store, output = FeatureStore(spark, scratch_folder(spark, "feature-store")), scratch_folder(spark, "study")
+    store.merge(deliveries, slides, FEATURE_WIDTH)
+    study = Study(SUBTYPE, log_training_slides=False, local_steps=LocalSteps(), assess_training_slides=True)
+    results = run_study(store.bags(), slides, listed, study, {"subtype_balanced": FEW_EPOCHS}, output)
+    drawn = results.predictions().join(results.draws(), ["experiment", "fold", "slide_id"], "left")
+    columns = "fold", "slide_id", "split", "y", "coalesce(n_draws, 0) AS n_draws", "p_0", "p_1", "p_2", "y_hat"
+    return with_class_probabilities(drawn, len(SUBTYPE.classes)).selectExpr(*columns)
+
+
+def run_study_from_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each slide's split and tumor probability in ten folds that were drawn and trained from its raw pixels on."""
+    tables, extraction = read_tables(spark, data_dir, "slide_tiles", "slides"), Extraction(build_encoder(spark, data_dir))
+    study, output = Study(TUMOR, log_training_slides=False, assess_training_slides=True), scratch_folder(spark, "study")
+    experiments = {"tumor_from_pixels": RECIPES["single_branch"]}
+    members, results = study_from_pixels(*tables, extraction, SplitDesign(), study, experiments, output)
+    predictions = results.predictions().join(members.select("fold", "slide_id", "case_id"), ["fold", "slide_id"])
+    return predictions.selectExpr("fold", "slide_id", "case_id", "y", "bag_size", "split", "probs[1] AS p_1", "y_hat")

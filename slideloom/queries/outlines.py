@@ -11,7 +11,7 @@ from slideloom.operators.images import judge_contour_colour, png_pages
 from slideloom.operators.ledger import regions_of_interest, resolve_settings, slide_pyramids
 from slideloom.operators.lookups import look_up
 from slideloom.operators.masks import count_cells, measure_coverage, rasterise
-from slideloom.plans.tissue import import_annotations, store_outline_previews, store_patches
+from slideloom.plans.tissue import import_annotations, store_outline_previews, store_patches, store_shares
 from slideloom.runtime import scratch_folder, write_and_read
 from slideloom.sources.csv_files import write_csv
 from slideloom.sources.tables import read_table, read_tables
@@ -53,6 +53,12 @@ def patch_saved_contours(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_patches(read_table(spark, data_dir, "tissue_contours"), scratch_folder(spark, "patches"))
 
 
+def patch_by_tissue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every candidate patch is tissue. Those of at least 60 percent are kept, and stored for encoding."""
+    grid = patching.PatchGrid(test=patching.ShareTest.at_least(0.6))
+    return store_shares(read_table(spark, data_dir, "tissue_contours"), scratch_folder(spark, "patches"), grid)
+
+
 def compare_contour_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patches each of the four tissue tests accepts per outline, as a help in choosing one."""
     return patching.count_by_test(read_table(spark, data_dir, "tissue_contours"))

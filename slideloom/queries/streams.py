@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from slideloom.operators.encoders import build_encoder
+from slideloom.plans.extraction import BagExtractor, Extraction
 from slideloom.queries.catalogue import ARCHIVE_ROOT
 from slideloom.runtime import scratch_folder
 from slideloom.sources.checkpoints import load_network
@@ -12,6 +16,7 @@ from slideloom.streaming.intake import read_queue, start_intake
 from slideloom.streaming.ledger import read_ledger, start_ledger
 from slideloom.streaming.monitor import read_monitor, start_monitor
 from slideloom.streaming.predictions import read_predictions, start_predictions
+from slideloom.streaming.processing import read_processed, start_processing
 
 
 def stream_slide_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +26,14 @@ def stream_slide_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_queue(spark, output)
 
 
+def stream_slide_processing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed slide's status and stored bag, after each was segmented, patched and encoded on its arrival."""
+    extractor = BagExtractor(spark, Extraction(build_encoder(spark, data_dir)), scratch_folder(spark, "processing"))
+    read_tiles = partial(read_table, spark, data_dir, "slide_tiles")
+    start_processing(stream_table(spark, data_dir, "slide_files"), ARCHIVE_ROOT, read_tiles, extractor).awaitTermination()
+    return read_processed(extractor)
+
+
 def stream_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slide's current state, kept up from the stream of saved work list lines."""
     output = scratch_folder(spark, "ledger")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slideloom.presets import DISPLAY_SCHEMA
+from slideloom.presets import DISPLAY_SCHEMA, UNREADABLE
 from slideloom.runtime import local_table, materialise, planned_bytes
 from slideloom.sources.tables import SCHEMAS
 from slideloom.sources.versions import path_exists
@@ -29,6 +29,7 @@ _CELL = '(?:(?:"[^"]*+")++|[^",]*+)'
 _WHOLE_RECORD = rf"\A(?![\x00-\x20]++\z){_CELL}(?:,{_CELL})*+\z"
 # Column names that older work lists and presets use for the same thing.
 _OLDER_NAMES = {"slide_id": "slide_name", "close": "close_size"}
+_SPARSE_JSON = "map('ignoreNullFields', 'true')"
 
 
 def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = (), append: bool = False) -> None:
@@ -54,17 +55,20 @@ def _is_split(spark: SparkSession, path: str) -> bool:
 
 def conform(text: DataFrame, schema: str) -> DataFrame:
     """Pick the schema's columns by name and cast them. Columns that are lacking become null."""
-    given = dict(text.dtypes)
+    return text.selectExpr(*(f"cast({cell} AS {kind}) AS {name}" for name, cell, kind in _cells(text, schema)))
 
-    def typed(name: str, kind: str) -> str:
-        if kind == "string" or given.get(name) != "string":
-            return f"cast({name if name in given else 'NULL'} AS {kind})"
-        # Spreadsheets write whole numbers as "8.0" once their column has an empty cell.
-        cell = rf"regexp_replace({name}, r'\.0+$', '')" if kind in ("int", "bigint") else name
-        return f"cast(nullif(trim({cell}), '') AS {kind})"
 
-    fields = StructType.fromDDL(schema)
-    return text.selectExpr(*(f"{typed(field.name, field.dataType.simpleString())} AS {field.name}" for field in fields))
+def _cells(text: DataFrame, schema: str) -> Iterator[tuple[str, str, str]]:
+    """For each column of the schema: its name, SQL for what is to be cast, and its type."""
+    given = dict(text.dtypes)
+    for field in StructType.fromDDL(schema):
+        name, kind = field.name, field.dataType.simpleString()
+        if kind == "string" or given.get(name) != "string":
+            yield name, name if name in given else "NULL", kind
+        else:
+            # Spreadsheets write whole numbers as "8.0" once their column has an empty cell.
+            cell = rf"regexp_replace({name}, r'\.0+$', '')" if kind in ("int", "bigint") else name
+            yield name, f"nullif(trim({cell}), '')", kind
 
 
 def _numbered(text: DataFrame, column: str) -> DataFrame:
@@ -105,14 +109,28 @@ def read_settings_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_process_list(spark: SparkSession, path: str) -> DataFrame:
-    """A hand-edited work list or a saved ledger, in the form of `process_list`. Later lines are newer."""
+    """A hand-edited work list or a saved ledger, in the form of `process_list`. Later lines are newer.
+
+    A cell that is not of its column's type is null, and its text is kept in the column `UNREADABLE`, which makes that
+    entry invalid and no other. A time that cannot be read is only dropped.
+    """
     text = read_settings_csv(spark, path)
     numbered = text if "entry_id" in text.columns else _numbered(text, "entry_id")
-    return conform(numbered, f"{SCHEMAS['process_list']}, {DISPLAY_SCHEMA}")
+    cells = list(_cells(numbered, f"{SCHEMAS['process_list']}, {DISPLAY_SCHEMA}"))
+    mistyped = ", ".join(
+        f"string(if(try_cast({cell} AS {kind}) IS NULL, {cell}, NULL)) AS {name}"
+        for name, cell, kind in cells
+        if not name.endswith(("_at", "_secs"))
+    )
+    typed = (f"try_cast({cell} AS {kind}) AS {name}" for name, cell, kind in cells)
+    return numbered.selectExpr(*typed, f"nullif(to_json(struct({mistyped}), {_SPARSE_JSON}), '{{}}') AS {UNREADABLE}")
 
 
 def write_process_list(entries: DataFrame, path: str, untouched: DataFrame | None = None) -> None:
-    """Write resolved settings, and any `untouched` entries, as a work list that can be edited and read again."""
+    """Write resolved settings, and any `untouched` entries, as a work list that can be edited and read again.
+
+    Mistyped cells are written as they were typed, so they can be found and do not turn into the preset's values.
+    """
     columns = [
         f"if(size({name}) = 0, 'none', coalesce(array_join({name}, ','), 'unreadable')) AS {name}"
         if kind == "array<int>"
@@ -120,9 +138,12 @@ def write_process_list(entries: DataFrame, path: str, untouched: DataFrame | Non
         for name, kind in entries.dtypes
     ]
     lines = entries.selectExpr(*columns)
+    names = lines.drop(UNREADABLE).columns
     if untouched is not None:
-        lines = lines.unionByName(untouched, allowMissingColumns=True).select(*lines.columns)
-    write_csv(lines, path)
+        lines = lines.unionByName(untouched, allowMissingColumns=True)
+    if UNREADABLE in lines.columns:
+        names = [f"coalesce(get_json_object({UNREADABLE}, '$.{name}'), string({name})) AS {name}" for name in names]
+    write_csv(lines.selectExpr(*names), path)
 
 
 def write_run_settings(spark: SparkSession, settings: Mapping[str, object], path: str) -> None:

@@ -1,53 +1,96 @@
-"""Tables made from the files in a folder tree, which the executors walk level by level."""
+"""Tables made from the files in a folder tree. However many files one folder has, they pass in batches.
+
+A mounted tree is walked by the executors, level by level. Any other is listed by the Hadoop file system of its scheme,
+with the session's credentials. Python workers cannot reach that, so the application pages through the names.
+"""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import suppress
 from functools import reduce
+from itertools import batched
 
-from pyarrow.fs import FileSelector, FileSystem, FileType
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from slideloom.operators.arrow_rows import Columns, WorkRow, map_rows
-from slideloom.runtime import local_table, materialise, spread
+from slideloom.runtime import local_table, locate, materialise, scratch_folder, spread
 from slideloom.sources.versions import qualified_path
 
+PAGE_FILES = 20_000
+
+_FILES = "full_path string, size_bytes bigint, modified_ms bigint"
+# Arrow's names for the schemes that Hadoop calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
 
 def listed_form(spark: SparkSession, path: str) -> str:
     """A path as listings spell it: absolute, and without a scheme if it is local."""
     return qualified_path(spark, path).removeprefix("file:")
 
 
-def _reach(root: str, path: str) -> tuple[FileSystem, str]:
-    """The file system of `root`, and what it calls a listed path below that."""
-    file_system, own_root = FileSystem.from_uri(root)
-    return file_system, own_root + path.removeprefix(root)
+def reach(location: str) -> tuple[FileSystem, str]:
+    """In a task: Arrow's file system for a listed path, and what that calls the path."""
+    scheme, separator, rest = location.partition("://")
+    return FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + separator + rest)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below `root`, whatever its name or size, in the form of `slide_files`. No file is opened.
 
-    Links to folders are not followed.
+    In a mounted tree, links to folders are not followed.
     """
     root = listed_form(spark, root)
+    files = _walk(spark, root) if root.startswith("/") else _page_through(spark, root)
+    return files.selectExpr("full_path", "size_bytes", "timestamp_millis(modified_ms) AS modified_at")
+
+
+def _read_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+        with os.scandir(folder) as entries:
+            kept = (entry for entry in entries if entry.is_file() or entry.is_dir(follow_symlinks=False))
+            for page in batched(kept, PAGE_FILES):
+                yield pa.record_batch({"path": [e.path for e in page], "is_file": [e.is_file() for e in page]})
+
 
-    def read_folder(folder: WorkRow) -> Columns:
-        file_system, path = _reach(root, folder.full_path)
-        entries = file_system.get_file_info(FileSelector(path))
-        kept = [e for e in entries if e.is_file or (e.type == FileType.Directory and not os.path.islink(e.path))]
-        return {
-            "full_path": [f"{folder.full_path.rstrip('/')}/{entry.base_name}" for entry in kept],
-            "is_file": [entry.is_file for entry in kept],
-            "size_bytes": [entry.size for entry in kept],
-            "modified_at": [entry.mtime for entry in kept],
-        }
-
-    schema = "full_path string, is_file boolean, size_bytes bigint, modified_at timestamp"
-    folders, levels = local_table(spark, [(root,)], "full_path string"), []
+def _describe(file: WorkRow) -> Columns:
+    found = []
+    with suppress(FileNotFoundError):
+        found.append(os.stat(file.path))
+    return {
+        "full_path": [file.path.decode(errors="replace") for _ in found],
+        "size_bytes": [status.st_size for status in found],
+        "modified_ms": [status.st_mtime_ns // 1_000_000 for status in found],
+    }
+
+
+def _walk(spark: SparkSession, root: str) -> DataFrame:
+    """A folder's task reads only names. Sizes and times, which cost a request each, are fetched by all tasks."""
+    folders, levels = local_table(spark, [(os.fsencode(root),)], "path binary"), []
     while not folders.isEmpty():
-        levels.append(materialise(map_rows(spread(folders, "full_path"), read_folder, schema, keep=())))
-        folders = levels[-1].where("NOT is_file").select("full_path")
-    return reduce(DataFrame.union, levels).where("is_file").drop("is_file")
+        levels.append(materialise(spread(folders, "path").mapInArrow(_read_folders, "path binary, is_file boolean")))
+        folders = levels[-1].where("NOT is_file").select("path")
+    return materialise(map_rows(spread(reduce(DataFrame.union, levels).where("is_file"), "path"), _describe, _FILES, ()))
+
+
+def _page_through(spark: SparkSession, root: str) -> DataFrame:
+    """Each page is written to the shared folder before the next is asked for."""
+    file_system, located = locate(spark, root)
+
+    def files() -> Iterator[tuple[str, int, int]]:
+        listing = file_system.listFiles(located, True)
+        while listing.hasNext():
+            status = listing.next()
+            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+    folder = scratch_folder(spark, "listing")
+    local_table(spark, [], _FILES).write.parquet(folder)
+    for page in batched(files(), PAGE_FILES):
+        local_table(spark, page, _FILES).coalesce(1).write.parquet(folder, "append")
+    return spark.read.schema(_FILES).parquet(folder)
 
 
 def read_annotation_files(spark: SparkSession, root: str) -> DataFrame:
@@ -55,8 +98,8 @@ def read_annotation_files(spark: SparkSession, root: str) -> DataFrame:
     root = listed_form(spark, root)
 
     def read_file(file: WorkRow) -> Columns:
-        file_system, path = _reach(root, file.full_path)
-        with file_system.open_input_stream(path) as stream:
+        file_system, own_root = reach(root)
+        with file_system.open_input_stream(own_root + file.full_path.removeprefix(root)) as stream:
             return {"content": [stream.read()]}
 
     files = list_files(spark, root).select("full_path").where("right(full_path, 4) IN ('.xml', '.txt')")

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row
 
 from slideloom.operators.images import png_pages
-from slideloom.sources.listing import listed_form
+from slideloom.sources.listing import listed_form, reach
 from slideloom.sources.versions import path_exists
 
 
@@ -20,7 +19,7 @@ def write_png_files(tiles: DataFrame, folder: str) -> None:
     location = listed_form(tiles.sparkSession, folder)
 
     def write(pages: Iterator[Row]) -> None:
-        file_system, root = FileSystem.from_uri(location)
+        file_system, root = reach(location)
         file_system.create_dir(root)
         for page in pages:
             name = f"{quote(page.slide_id, safe='')}_{page.page_x}_{page.page_y}.png"

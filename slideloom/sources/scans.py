@@ -25,6 +25,7 @@ from slideloom.operators.blocks import (
     to_tiles,
     touched_blocks,
 )
+from slideloom.operators.faults import fault_of
 from slideloom.operators.lookups import look_up
 from slideloom.runtime import spread
 
@@ -40,13 +41,6 @@ def open_scan(path: str) -> Any:
     return openslide.OpenSlide(path)
 
 
-def _fault(error: Exception) -> str:
-    """Why a scan is set aside. Readers fail in many ways on a corrupt file; a broken executor is no fault of it."""
-    if isinstance(error, ImportError | MemoryError):
-        raise error
-    return f"{type(error).__name__}: {error}"
-
-
 def read_headers(manifest: DataFrame, opener: Opener = open_scan) -> DataFrame:
     """Add `levels` to manifest rows with a `full_path`. A file that cannot be opened has a `fault` instead."""
 
@@ -55,7 +49,7 @@ def read_headers(manifest: DataFrame, opener: Opener = open_scan) -> DataFrame:
             with closing(opener(scan.full_path)) as opened:
                 sizes, fault = np.array(opened.level_dimensions), None
         except Exception as error:
-            sizes, fault = np.empty((0, 2), int), _fault(error)
+            sizes, fault = np.empty((0, 2), int), fault_of(error)
         return {"levels": [{"w": sizes[:, 0], "h": sizes[:, 1]}], "fault": [fault]}
 
     schema = "levels array<struct<w: int, h: int>>, fault string"
@@ -99,7 +93,7 @@ def read_tiles(images: DataFrame, opener: Opener = open_scan) -> DataFrame:
             with closing(opener(block.full_path)) as opened:
                 tiles = to_tiles(np.asarray(opened.read_region(corner, block.level_no, box.shape[::-1]))[..., :3], box)
         except Exception as error:
-            return {name: [None] for name in TILE_COLUMNS} | {"fault": [_fault(error)]}
+            return {name: [None] for name in TILE_COLUMNS} | {"fault": [fault_of(error)]}
         return tiles | {"fault": [None] * len(tiles["rgb"])}
 
     sound = images.where("fault IS NULL").withColumn("block_size", F.lit(_READ_SIZE))
@@ -116,18 +110,23 @@ def read_pictures(patches: DataFrame, scans: DataFrame, opener: Opener = open_sc
     """Add to each patch its picture, as `side` and `rgb`, so that a fine level never has to be stored whole.
 
     `scans` has each slide's `full_path`, `patch_level` and `patch_size`. A shape's patches are read in batches of
-    neighbours, which share one opening of the file.
+    neighbours, which share one opening of the file. A batch that cannot be read has a `fault`, and one black pixel
+    for each picture, so that later steps need no special case before the slide is set aside.
     """
     shape = [column for column in patches.columns if column not in ("x", "y")]
 
     def decode(batch: WorkRow) -> Columns:
         corners = zip(batch.corners["x"].tolist(), batch.corners["y"].tolist(), strict=True)
-        with closing(opener(batch.full_path)) as opened:
-            regions = (opened.read_region(corner, batch.patch_level, (batch.patch_size,) * 2) for corner in corners)
-            rgb = [np.asarray(region)[..., :3].tobytes() for region in regions]
-        return batch.corners | {"side": np.full(len(rgb), batch.patch_size), "rgb": rgb}
+        n_patches, side, fault = len(batch.corners["x"]), batch.patch_size, None
+        try:
+            with closing(opener(batch.full_path)) as opened:
+                regions = (opened.read_region(corner, batch.patch_level, (side, side)) for corner in corners)
+                rgb = [np.asarray(region)[..., :3].reshape(side, side, 3).tobytes() for region in regions]
+        except Exception as error:
+            side, rgb, fault = 1, [bytes(3)] * n_patches, fault_of(error)
+        return batch.corners | {"side": np.full(n_patches, side), "rgb": rgb, "fault": [fault] * n_patches}
 
     placed = look_up(patches, scans).selectExpr("*", *(f"{axis} div {_READ_SIZE} AS block_{axis}" for axis in "xy"))
     batch_key = [*shape, "block_x", "block_y", "full_path", "patch_level", "patch_size"]
     batches = spread(placed, *batch_key).groupBy(*batch_key).agg(F.expr("collect_set(struct(x, y)) AS corners"))
-    return map_rows(batches, decode, "x int, y int, side int, rgb binary", shape)
+    return map_rows(batches, decode, "x int, y int, side int, rgb binary, fault string", shape)

@@ -2,39 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
-from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slideloom.functions.basics import exprs
+from slideloom.functions.naming import as_folder_name
 from slideloom.operators.lookups import look_up
-from slideloom.runtime import materialise, side_by_side, write_and_read
+from slideloom.runtime import local_table, materialise, side_by_side, write_and_read
 from slideloom.settings import digest
+from slideloom.sources.chunks import staged_chunks
 from slideloom.sources.versions import Version, VersionedFolder, path_exists
 
-# About this many slides are committed at a time, which is the most that a stop can undo.
-CHUNK_SLIDES = 16_384
+log = logging.getLogger(__name__)
+
 # A table of more files than this gets a list of which slides each holds.
 UNINDEXED_FILES = 32
+FAULT_SCHEMA = "slide_id string, stage string, reason string, attempts int"
 
-_SAMPLES_PER_CHUNK = 16
-_ADDED, _REDONE = "added", "redone"
+# A chunk only adds slides, or also replaces some, or has slides that failed besides.
+_ADDED, _REDONE, _FAULTY = "added", "redone", "faulty"
 _INDEX = "_by_file"
 
 
-def slide_chunks(slides: DataFrame) -> Iterator[Column]:
-    """Conditions that cut the slides into ranges of ids. Scans of tables that are sorted by slide skip the others."""
-    is_sampled = F.pmod(F.xxhash64("slide_id"), max(CHUNK_SLIDES // _SAMPLES_PER_CHUNK, 1)) == 0
-    sample = sorted(slide for (slide,) in slides.select("slide_id").where(is_sampled).collect())
-    step = min(CHUNK_SLIDES, _SAMPLES_PER_CHUNK)
-    for low, high in pairwise([None, *sample[step::step], None]):
-        from_low = F.lit(True) if low is None else F.col("slide_id") >= low
-        yield from_low if high is None else from_low & (F.col("slide_id") < high)
-
-
 def with_digest(slides: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     """Add a hash of each slide's distinct `rows` as the column `name`, so that a store notices when they change."""
     digests = rows.groupBy("slide_id").agg(F.bit_xor(F.xxhash64(*rows.columns)).alias(name))
@@ -46,9 +40,11 @@ class SlideStore:
 
     A slide is finished when it is on that list, even if it has no rows, and stays so while its attributes and the
     settings of the stage are the same. Rows and list appear together, a chunk of slides at a time, so a half-written
-    slide is simply done again. Slides share files, because a folder each would mean millions of small ones; within a
-    file rows are sorted by slide, so Parquet statistics let a reader of one slide skip the others. The files are put
-    in a sub-folder for each value of the attributes in `grouped_by`.
+    slide is simply done again. So is one that failed, which has no rows and is among the `faults` until it succeeds.
+
+    Slides share files, because a folder each would mean millions of small ones; within a file rows are sorted by
+    slide, so Parquet statistics let a reader of one slide skip the others. The files are put in a sub-folder for each
+    value of the attributes in `grouped_by`.
     """
 
     def __init__(
@@ -57,6 +53,7 @@ class SlideStore:
         self.spark, self.tables, self._grouped_by = spark, tuple(tables), tuple(grouped_by)
         self._folder = VersionedFolder(spark, root)
         self._n_earlier = len(self._folder.versions())
+        self._chunk_faults: list[DataFrame] = []
 
     def is_empty(self) -> bool:
         """Whether no write has finished yet."""
@@ -77,17 +74,33 @@ class SlideStore:
         """The ids of the slides that were written since this object was made."""
         return self._newest("slides").where(f"stored_in >= {self._n_earlier}").select("slide_id")
 
+    def attempts(self) -> DataFrame:
+        """Rows of `FAULT_SCHEMA` for every slide ever tried. `stage` and `reason` are null if the last try went well."""
+        versions = self._versions()
+        tries = self._scan(versions, "slides").selectExpr("slide_id", "string(NULL)", "string(NULL)", "stored_in")
+        if faulty := [version for version in versions if version.kind == _FAULTY]:
+            tries = tries.union(self._scan(faulty, "faults"))
+        last = exprs("max_by(struct(stage, reason), stored_in) AS last", "int(count(*)) AS attempts")
+        by_slide = tries.toDF("slide_id", "stage", "reason", "stored_in").groupBy("slide_id")
+        return by_slide.agg(*last).select("slide_id", "last.*", "attempts")
+
+    def faults(self) -> DataFrame:
+        """The `attempts` of the slides whose last one failed."""
+        if not any(version.kind == _FAULTY for version in self._folder.versions()):
+            return local_table(self.spark, [], FAULT_SCHEMA)
+        return self.attempts().where("reason IS NOT NULL")
+
     def read(self, table: str = "rows") -> DataFrame:
         """All rows of a table. A slide that was redone has only its newest rows."""
         return self._newest(table).drop("stored_in")
 
     def read_slide(self, slide_id: str, table: str = "rows") -> DataFrame:
         """One finished slide's rows, from only the files that hold them."""
-        versions, is_wanted = self._versions(), F.col("slide_id") == slide_id
-        (number,) = self._scan(versions, "slides").where(is_wanted).agg(F.max("stored_in")).first()
+        is_wanted = F.col("slide_id") == slide_id
+        (number,) = self._newest("slides").where(is_wanted).agg(F.max("stored_in")).first()
         if number is None:
             raise KeyError(f"{slide_id} is not stored in {self._folder.root}")
-        folder, files = f"{versions[number].path}/{table}", []
+        folder, files = f"{self._versions()[number].path}/{table}", []
         if path_exists(self.spark, folder + _INDEX):
             index = self.spark.read.parquet(folder + _INDEX).where(is_wanted)
             files = [f"{folder}/{row.file}" for row in index.collect()]
@@ -116,25 +129,51 @@ class SlideStore:
         """Make sure that all of `slides` are stored as their attributes and `settings` ask, and return their rows.
 
         `build` gets the `inputs` for some of the slides that are not (for some of all, if `redo`). It returns one
-        DataFrame per table, with rows of `slides` only.
+        DataFrame per table, with rows of `slides` only. However many chunks there are, an input is computed once.
         """
         recipe = F.xxhash64(F.to_json(F.struct(*sorted(slides.columns))), F.lit(digest(settings)))
         wanted = slides.withColumn("recipe", recipe)
         if self.is_empty():
-            chunks = [
-                self._append(wanted.where(in_chunk), build(*(rows.where(in_chunk) for rows in inputs)), _ADDED)
-                for in_chunk in slide_chunks(slides)
-            ]
-            return [reduce(DataFrame.union, table) for table in zip(*chunks, strict=True)]
+            chunks = self._work_off(wanted, build, inputs, _ADDED)
+            return chunks[0] if len(chunks) == 1 else [self.read(table) for table in self.tables]
 
         compared = wanted.join(self.read("slides").selectExpr("slide_id", "recipe AS stored"), "slide_id", "left")
-        todo = materialise(compared.where("true" if redo else "NOT recipe <=> stored"))
+        compared = materialise(compared)
+        todo = compared.where("true" if redo else "NOT recipe <=> stored")
         n_todo, n_stale = todo.selectExpr("count(*)", "count(stored)").first()
-        for in_chunk in slide_chunks(todo) if n_todo else ():
-            chunk = todo.where(in_chunk).drop("stored")
-            frames = build(*(look_up(rows.where(in_chunk), chunk, "left_semi") for rows in inputs))
-            self._append(chunk, frames, _REDONE if n_stale else _ADDED)
-        return [look_up(self.read(table), slides, "left_semi") for table in self.tables]
+        if n_todo:
+            theirs = [look_up(rows, todo, "left_semi") for rows in inputs]
+            self._work_off(todo.drop("stored"), build, theirs, _REDONE if n_stale else _ADDED)
+        return [look_up(self.read(table), compared, "left_semi") for table in self.tables]
+
+    def without_faults(self, rows: DataFrame, stage: str) -> DataFrame:
+        """Within `build`: compute `rows`, and return those of the slides that have no row with a `fault`.
+
+        The other slides have failed at this `stage`, and none of their rows is stored in any table.
+        """
+        rows = materialise(rows)
+        if "fault" not in rows.columns or (faulty := rows.where("fault IS NOT NULL")).isEmpty():
+            return rows.drop("fault")
+        faults = materialise(faulty.groupBy("slide_id").agg(F.lit(stage).alias("stage"), F.expr("min(fault) reason")))
+        log.warning("%d slides failed at %s; see the faults of %s", faults.count(), stage, self._folder.root)
+        self._chunk_faults.append(faults)
+        return look_up(rows.drop("fault"), faults, "left_anti")
+
+    def _work_off(
+        self, slides: DataFrame, build: Callable[..., Sequence[DataFrame]], inputs: Sequence[DataFrame], kind: str
+    ) -> list[list[DataFrame]]:
+        """Build and commit one chunk after another, and return the stored tables of each."""
+        stored = []
+        with staged_chunks(slides, *inputs) as chunks:
+            for chunk, *own_inputs in chunks:
+                self._chunk_faults = []
+                frames = dict(zip(self.tables, build(*own_inputs), strict=True)) | {"slides": chunk}
+                if self._chunk_faults:
+                    faults = reduce(DataFrame.union, self._chunk_faults)
+                    frames = {name: look_up(rows, faults, "left_anti") for name, rows in frames.items()}
+                    frames["faults"] = faults
+                stored.append(self._append(frames, _FAULTY if self._chunk_faults else kind)[: len(self.tables)])
+        return stored
 
     def _versions(self) -> list[Version]:
         if not (versions := self._folder.versions()):
@@ -148,32 +187,34 @@ class SlideStore:
         return self._parquet(*(f"{version.path}/{table}" for version in versions))
 
     def _newest(self, table: str) -> DataFrame:
+        """A slide's rows count unless it was tried again later, with or without success."""
         versions = self._versions()
         rows = self._scan(versions, table)
-        if redone := [version for version in versions if version.kind == _REDONE]:
-            newest = self._scan(redone, "slides").groupBy("slide_id").agg(F.expr("max(stored_in) AS redone_in"))
-            rows = look_up(rows, newest, "left").where("redone_in IS NULL OR stored_in = redone_in")
-        return rows.drop("redone_in")
-
-    def _append(self, slides: DataFrame, frames: Sequence[DataFrame], kind: str) -> list[DataFrame]:
+        lists = [f"{version.path}/slides" for version in versions if version.kind != _ADDED]
+        lists += [f"{version.path}/faults" for version in versions if version.kind == _FAULTY]
+        if not lists:
+            return rows
+        tries = self.spark.read.schema("slide_id string, stored_in int").parquet(*lists)
+        newest = tries.groupBy("slide_id").agg(F.expr("max(stored_in) AS tried_in"))
+        return look_up(rows, newest, "left").where("stored_in >= coalesce(tried_in, 0)").drop("tried_in")
+
+    def _append(self, frames: dict[str, DataFrame], kind: str) -> list[DataFrame]:
         number = len(self._folder.versions())
 
-        def write(frame: DataFrame, path: str) -> DataFrame:
-            stamped = frame.selectExpr("*", f"{number} AS stored_in")
-            if self._grouped_by and frame is not slides:
-                return self._write_grouped(stamped, slides, path).drop("stored_in")
+        def write(name: str, path: str) -> DataFrame:
+            stamped = frames[name].selectExpr("*", f"{number} AS stored_in")
+            if self._grouped_by and name in self.tables:
+                return self._write_grouped(stamped, frames["slides"], path).drop("stored_in")
             written = write_and_read(stamped.sortWithinPartitions("slide_id"), path)
             if len(written.inputFiles()) > UNINDEXED_FILES:
                 written.selectExpr("slide_id", "_metadata.file_name AS file").distinct().write.parquet(path + _INDEX)
             return written.drop("stored_in")
 
         with self._folder.new_version(kind, number) as folder:
-            named = zip([*self.tables, "slides"], [*frames, slides], strict=True)
-            *stored, _ = side_by_side(self.spark, *(partial(write, frame, f"{folder}/{name}") for name, frame in named))
-        return stored
+            return side_by_side(self.spark, *(partial(write, name, f"{folder}/{name}") for name in frames))
 
     def _write_grouped(self, rows: DataFrame, slides: DataFrame, path: str) -> DataFrame:
-        names = slides.selectExpr("slide_id", *(f"left(url_encode({name}), 80) AS {name}" for name in self._grouped_by))
+        names = slides.select("slide_id", *(as_folder_name(name).alias(name) for name in self._grouped_by))
         # A file without rows keeps the columns known even if no group has any.
         rows.limit(0).write.parquet(path)
         grouped = look_up(rows, names).sortWithinPartitions(*self._grouped_by, "slide_id")

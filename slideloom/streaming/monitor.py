@@ -8,31 +8,24 @@ from pyspark.sql.streaming import StreamingQuery
 from slideloom.functions.basics import exprs
 from slideloom.functions.vectors import argmax
 from slideloom.operators.training_logs import EPOCH_KEYS, is_usable
-from slideloom.streaming.sinks import UpsertTable, absorb_once, start
+from slideloom.streaming.sinks import UpsertTable, first_arrivals, start
 
 _KEYS = [*EPOCH_KEYS, "y"]
 
 
 def _table(spark: SparkSession, output: str) -> UpsertTable:
     schema = "run string, fold int, epoch int, split string, y int, n_bags bigint, n_correct bigint, accuracy double"
-    return UpsertTable(spark, f"{output}/monitor", _KEYS, schema, bucket_by=["run", "fold", "epoch"])
-
-
-def _merge(judged: DataFrame, earlier: DataFrame) -> DataFrame:
-    counts = judged.selectExpr(*_KEYS, "1L AS n_bags", "bigint(y_hat = y) AS n_correct")
-    sums = exprs("sum(n_bags) AS n_bags", "sum(n_correct) AS n_correct", "sum(n_correct) / sum(n_bags) AS accuracy")
-    return counts.unionByName(earlier.drop("accuracy")).groupBy(*_KEYS).agg(*sums)
+    return UpsertTable(spark, f"{output}/monitor", _KEYS, schema)
 
 
 def start_monitor(outputs: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Count each usable output of a training epoch once, and upsert the counts of the classes that it changes."""
     usable = outputs.where("epoch IS NOT NULL").where(is_usable())
-    judged = usable.select("output_id", *_KEYS, argmax("probs").alias("y_hat"))
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        absorb_once(batch, batch_id, "output_id", _table(batch.sparkSession, output), _merge)
-
-    return start(outputs.sparkSession, judged.writeStream.foreachBatch(absorb), output, interval)
+    judged = first_arrivals(usable.select("output_id", *_KEYS, argmax("probs").alias("y_hat")), "output_id")
+    counts = judged.groupBy(*_KEYS).agg(*exprs("count(*) AS n_bags", "count_if(y_hat = y) AS n_correct"))
+    writer = counts.selectExpr("*", "n_correct / n_bags AS accuracy").writeStream.outputMode("update")
+    table = _table(outputs.sparkSession, output)
+    return start(outputs.sparkSession, writer.foreachBatch(table.upsert), output, interval)
 
 
 def read_monitor(spark: SparkSession, output: str) -> DataFrame:

@@ -1,35 +1,54 @@
 """Keeping slide predictions current while patch features are still arriving.
 
-A patch is scored once, on arrival. What is stored for a slide is its softmax pool, into which later patches are
-merged, so no bag is ever read again and the result equals that of a batch run.
+A patch is scored once, on arrival. A slide's state is the sums of its softmax pool, to which later patches are added,
+so no bag is ever read again and the result equals that of a batch run.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from slideloom.functions.basics import exprs
 from slideloom.functions.vectors import argmax, softmax
 from slideloom.kernels.network import Network
-from slideloom.operators.bags import merge_pools, usable_patches
-from slideloom.operators.inference import pool_logits, score_patches
-from slideloom.streaming.sinks import UpsertTable, absorb_once, start
+from slideloom.operators.bags import usable_patches
+from slideloom.operators.inference import score_patches
+from slideloom.streaming.sinks import UpsertTable, first_arrivals, start
 
-_POOL = "dim, n_patches, peak, mass, value"
-_SCHEMA = """slide_id string, bag_size bigint, probs array<double>, y_hat int,
-    pools array<struct<dim: int, n_patches: bigint, peak: double, mass: double, value: double>>"""
+# Scores are measured from the nearest multiple of this, which keeps exp() clear of overflow and of zero.
+_SCORE_BAND = 1024
 
 
 def _table(spark: SparkSession, output: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output}/predictions", ["slide_id"], _SCHEMA)
+    schema = "slide_id string, bag_size bigint, probs array<double>, y_hat int"
+    return UpsertTable(spark, f"{output}/predictions", ["slide_id"], schema)
+
+
+def _pooled_logit(network: Network, class_no: int) -> str:
+    """SQL for a class's logit from plain sums, which Spark can keep as state and adds up before the shuffle.
+
+    Raw attention is a weighted sum of numbers from -1 to 1, so the weights tell in which bands it can lie. Each of
+    those has sums of its own; as a rule there is one.
+    """
+    branch = min(class_no, network.form.n_branches - 1)
+    bias, reach = network.tensors["att_c.bias"][branch], np.abs(network.tensors["att_c.weight"][branch]).sum() + 1
+    first, last = (math.floor((bias + side * reach) / _SCORE_BAND + 0.5) for side in (-1, 1))
 
+    def band(number: int) -> str:
+        score, middle = f"attention[{branch}]", f"({number * _SCORE_BAND}D)"
+        odds = f"if(floor({score} / {_SCORE_BAND} + 0.5) = {number}, exp({score} - {middle}), NULL)"
+        return f"struct(ln(sum({odds})) + {middle} AS level, sum({odds} * logits[{class_no}]) / sum({odds}) AS mean)"
 
-def _merge(patches: DataFrame, earlier: DataFrame) -> DataFrame:
-    pools = pool_logits(patches).unionByName(earlier.selectExpr("slide_id", "inline(pools)"))
-    sums = exprs("max(n_patches) AS bag_size", f"sort_array(collect_list(struct({_POOL}))) AS pools")
-    slides = merge_pools(pools, ["slide_id"]).groupBy("slide_id").agg(*sums)
-    return slides.withColumns({"probs": softmax("pools.value"), "y_hat": argmax("pools.value")})
+    bands = f"filter(array({', '.join(map(band, range(first, last + 1)))}), band -> band.level IS NOT NULL)"
+
+    def total(of: str) -> str:
+        return f"aggregate({bands}, 0D, (so_far, band) -> so_far + {of} * exp(band.level - array_max({bands}.level)))"
+
+    return f"{total('band.mean')} / {total('1')}"
 
 
 def start_predictions(
@@ -39,14 +58,14 @@ def start_predictions(
     if network.form.pooling == "max":
         raise ValueError("streamed predictions need an attention network")
     usable = usable_patches(features, network.feature_dim).select("patch_id", "slide_id", "features")
-    scored = score_patches(usable, network, ("attention", "logits"))
-
-    def absorb(patches: DataFrame, batch_id: int) -> None:
-        absorb_once(patches, batch_id, "patch_id", _table(patches.sparkSession, output), _merge)
-
-    return start(features.sparkSession, scored.writeStream.foreachBatch(absorb), output, interval)
+    scored = first_arrivals(score_patches(usable, network, ("attention", "logits")), "patch_id")
+    logits = ", ".join(_pooled_logit(network, class_no) for class_no in range(network.form.n_classes))
+    pooled = scored.groupBy("slide_id").agg(*exprs("count(*) AS bag_size", f"array({logits}) AS logits"))
+    judged = pooled.withColumns({"probs": softmax("logits"), "y_hat": argmax("logits")}).drop("logits")
+    writer = judged.writeStream.outputMode("update").foreachBatch(_table(features.sparkSession, output).upsert)
+    return start(features.sparkSession, writer, output, interval)
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
     """Each slide's `bag_size`, `probs` and `y_hat` from the patches seen so far."""
-    return _table(spark, output).read().drop("pools")
+    return _table(spark, output).read()

@@ -1,52 +1,47 @@
-"""What the streaming jobs share: an idempotent upsert table, duplicate removal and starting a query."""
+"""What the streaming jobs share: an idempotent upsert table, duplicate removal and starting a query.
+
+Whatever a job has to remember is in Spark's own state store. A micro-batch never reads what earlier ones wrote.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
-from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slideloom.operators.ordering import first_rows
-from slideloom.runtime import is_local, local_table, locate, passing_folder, side_by_side, task_count, write_and_read
-from slideloom.sources.versions import VersionedFolder, path_exists
+from slideloom.runtime import is_local, local_table, locate
+from slideloom.sources.versions import path_exists
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# A repeat may come at any time, so ids are remembered for good: on the executors' disks, and saved as change logs.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class UpsertTable:
-    """A Parquet table in which the newest row of each key counts, in hash buckets of the columns `bucket_by`.
+    """A Parquet table in which the newest row of each key counts.
 
-    A micro-batch appends only the rows that it changed, under its own number, and reads only the buckets that it
-    touches; nothing is ever rewritten. As with Spark's own state, the number of shuffle partitions at the first write
-    fixes the number of buckets.
+    A micro-batch appends only the rows that it changed, under its own number; nothing is ever rewritten.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], schema: str, bucket_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: str) -> None:
         self.spark, self.root, self.keys, self.schema = spark, root, list(keys), schema
-        self.bucket_by = list(bucket_by or keys)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self._scan([f"{self.root}/rows"]))
-
-    def earlier_rows(self, touched: DataFrame, batch_id: int) -> DataFrame:
-        """All that the batches before this one wrote under the `bucket_by` values of the `touched` rows."""
-        groups = touched.select(*self.bucket_by).distinct()
-        buckets = groups.select(self._bucket).distinct().collect() if batch_id else []
-        rows = self._scan([f"{self.root}/rows/bucket={bucket}" for (bucket,) in buckets])
-        return rows.where(f"batch_id < {batch_id}").join(groups, self.bucket_by, "left_semi")
-
-    def read_touched(self, touched: DataFrame, batch_id: int) -> DataFrame:
-        """Those of the `earlier_rows` that were current before this batch."""
-        return self._newest(self.earlier_rows(touched, batch_id))
+        if not path_exists(self.spark, f"{self.root}/rows"):
+            return local_table(self.spark, [], self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(f"{self.root}/rows")
+        return first_rows(rows, self.keys, "batch_id DESC", 1).drop("batch_id", "pick_no")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch; the signature is that of `foreachBatch`.
@@ -58,49 +53,9 @@ class UpsertTable:
             # The rows are stored already, but the operators before the sink must still run to save their state.
             changes.write.format("noop").mode("append").save()
             return
-        rows = changes.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "bucket": self._bucket})
-        rows.hint("rebalance", "bucket").write.parquet(f"{self.root}/rows", "append", "bucket")
+        changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(f"{self.root}/rows", "append")
         file_system.create(marker, False).close()
 
-    @cached_property
-    def _bucket(self) -> Column:
-        layout = VersionedFolder(self.spark, f"{self.root}/layout")
-        if not layout.versions():
-            with layout.new_version(kind=str(task_count(self.spark))):
-                pass
-        return F.pmod(F.xxhash64(*self.bucket_by), int(layout.versions()[0].kind))
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, batch_id bigint"
-        if not (present := [folder for folder in folders if path_exists(self.spark, folder)]):
-            return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*present, recursiveFileLookup=True)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_rows(rows, self.keys, "batch_id DESC", 1).drop("batch_id", "pick_no")
-
-
-def absorb_once(
-    batch: DataFrame, batch_id: int, identity: str, table: UpsertTable, merge: Callable[..., DataFrame]
-) -> None:
-    """Merge into `table` the rows of a micro-batch whose `identity`, a number, has never been seen.
-
-    `merge` gets those rows and the table's current rows that they touch, and returns the rows to upsert. A repeat may
-    come at any time, so seen ids are kept for good: on storage, in buckets like the table's, never in memory.
-    """
-    ids = batch.select(identity, *table.bucket_by).schema
-    seen = UpsertTable(table.spark, f"{table.root}/seen", [identity], ids.toDDL(), table.bucket_by)
-    with passing_folder(table.spark, "batch") as folder:
-        fresh = write_and_read(batch.dropDuplicates([identity]), f"{folder}/arrived")
-        if batch_id:
-            unseen = fresh.join(seen.earlier_rows(fresh, batch_id), identity, "left_anti")
-            fresh = write_and_read(unseen, f"{folder}/unseen")
-        side_by_side(
-            table.spark,
-            partial(table.upsert, merge(fresh, table.read_touched(fresh, batch_id)), batch_id),
-            partial(seen.upsert, fresh.select(*ids.names), batch_id),
-        )
-
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """The first row of each key. There is no watermark, because a repeat may come at any time.
@@ -118,12 +73,16 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a query that saves its progress below `output`, and goes on from there when restarted.
 
-    It runs every `interval`, such as "1 minute"; without one it ends when all that has arrived is processed.
+    It runs every `interval`, such as "1 minute"; without one it ends when all that has arrived is processed. Its state
+    is kept in RocksDB, unless the session names another store.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with ExitStack() as restore:
+    trigger, defaults = {"processingTime": interval} if interval else {"availableNow": True}, dict(_STATE_DEFAULTS)
+    if is_local(spark):
         # State is kept per shuffle partition and never coalesced; the default of 200 is far too many for one machine.
-        if is_local(spark) and not spark.conf.get(_PARTITIONS, None):
-            spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-            restore.callback(spark.conf.unset, _PARTITIONS)
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    with ExitStack() as restore:
+        for setting, value in defaults.items():
+            if not spark.conf.get(setting, None):
+                spark.conf.set(setting, value)
+                restore.callback(spark.conf.unset, setting)
         return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()

@@ -52,6 +52,11 @@ def generated_dir() -> str:
     return _generated("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_generated_dir() -> str:
+    return _generated("sf0.1")
+
+
 @pytest.fixture(scope="session", params=DATA_SETS)
 def data_dir(request) -> str:
     return request.getfixturevalue("awkward_dir") if request.param == "awkward" else _generated(request.param)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import csv
+import io
 import math
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
@@ -89,6 +91,25 @@ def data_files(folder) -> set[Path]:
     return {file for file in Path(folder).rglob("*.parquet") if file.is_file()}
 
 
+def counted(frame):
+    """The frame behind a step that no filter can pass, and an accumulator of the rows that go through it."""
+    seen = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), seen
+
+
+def shuffles_of(frame, columns: str) -> int:
+    """How many shuffles in the frame's plan move a column whose name matches the pattern."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b({columns})#", plan.getvalue()))
+
+
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
     before = {name: spark.conf.get(name) for name in settings}

@@ -102,6 +102,15 @@ def test_each_kind_of_ring_has_its_own_pen(spark):
     assert_rows(count_ink(ink), [("s", 4 * 36, 4 * 3 - 1, 4 * 2)])
 
 
+@pytest.mark.parametrize("width", [2, 3, 64, 250, 2**31 - 1])
+def test_a_pen_is_round_and_as_wide_as_asked(spark, width):
+    tiles = spark.createDataFrame(arrow_table(tile_rows("s", np.full((300, 600, 3), 99, np.uint8), 1)))
+    contours = local_table(spark, [("s", 1, [(400, 100), (520, 100)], None)], SCHEMAS["tissue_contours"])
+    y, x = np.mgrid[:300, :600]
+    inked = np.hypot(x - x.clip(400, 520), y - 100) <= width / 2
+    assert_rows(count_ink(outline_ink(tiles, contours, None, width)), [("s", inked.sum(), 0, 0)])
+
+
 def _whole(tiles):
     return {slide: pixels.assemble(own) for slide, own in by_slide(tiles.collect()).items()}
 
@@ -111,7 +120,7 @@ def operations(spark, awkward_dir):
     tiles, contours, scores = read_tables(spark, awkward_dir, "slide_tiles", "tissue_contours", "patch_scores")
     dense, patches = finite_scores(scores, "dense"), materialise(patch_contours(contours))
     squares = heat.percentile_squares(dense, slide_pyramids(read_table(spark, awkward_dir, "slides")))
-    ranked, style = with_percentiles(dense), heatmaps.HeatmapStyle(blur=True)
+    ranked, style = with_percentiles(dense), heatmaps.HeatmapStyle(blur=True, keep_figures=True)
 
     def paint(size):
         canvas = heatmaps.heat_canvas(tiles, contours, style, size)
@@ -158,3 +167,15 @@ def test_thresholded_heat_on_a_white_canvas(spark):
         layers = heatmaps.add_heat(heatmaps.heat_canvas(tiles, no_contours, style), ranked, slide_images(tiles), style)
         hot, tied, bare = [128, 0, 0], [0, 0, 128], [255, 255, 255]
         assert _whole(heatmaps.paint_tiles(layers, style))["s"][0, ::4].tolist() == [hot, tied, *[bare] * 4]
+
+
+def test_own_colours_and_totals_without_figures_for_every_pixel(spark):
+    tiles = spark.createDataFrame(arrow_table(tile_rows("s", np.full((8, 24, 3), 99, np.uint8), 32)))
+    patches = [("s", 0, 0, 25.0), ("s", 256, 0, 100.0)]
+    ranked = local_table(spark, patches, "slide_id string, x int, y int, percentile double")
+    style = heatmaps.HeatmapStyle("#000000,#c80000,#FFff00", alpha=1, inside_tissue=False)
+    canvas = heatmaps.heat_canvas(tiles, local_table(spark, [], SCHEMAS["tissue_contours"]), style)
+    painted = heatmaps.paint_tiles(heatmaps.add_heat(canvas, ranked, slide_images(tiles), style), style)
+    assert "figures" not in painted.columns
+    assert _whole(painted)["s"][0, ::8].tolist() == [[100, 0, 0], [255, 255, 0], [99, 99, 99]]
+    assert_rows(heatmaps.painted_totals(painted), [("s", 128, 0.625)])

@@ -11,16 +11,17 @@ from slideloom.operators.encoders import NORMALISATIONS, EncoderChoice, build_en
 from slideloom.operators.patching import PatchGrid, patch_contours
 from slideloom.plans.catalogue import ingest_scans
 from slideloom.plans.heatmaps import HeatmapInputs, HeatmapSettings, PatchSample, store_slide_attention
-from slideloom.plans.tissue import store_features, store_scan_features
+from slideloom.plans.listed_heatmaps import heatmaps_for_work_list
+from slideloom.plans.tissue import store_features, store_patches, store_scan_features
 from slideloom.plans.work_list import triage_slides
 from slideloom.presets import DEFAULT_PRESET
 from slideloom.runtime import local_table
 from slideloom.settings import load_settings
 from slideloom.sources.checkpoints import load_network
 from slideloom.sources.slide_store import SlideStore
-from slideloom.sources.tables import read_levels, read_table, read_tables
+from slideloom.sources.tables import SCHEMAS, read_levels, read_table, read_tables
 from tests.brute_force import pixels
-from tests.helpers import as_tuples, assert_rows, by_slide, csv_rows
+from tests.helpers import as_tuples, assert_rows, by_slide
 
 
 class _ArrayScan:
@@ -63,10 +64,10 @@ def test_bad_scans_are_set_aside_and_a_rerun_adds_only_new_ones(spark, tmp_path)
     files = [(name, f"{tmp_path}/{name}.npy") for name in scans]
     manifest = local_table(spark, files, "slide_id string, full_path string")
     for known in (manifest.where("slide_id != 'late'"), manifest):
-        ingest_scans(known, str(tmp_path), _ArrayScan, downsamples=(64, 128))
+        faults = ingest_scans(known, str(tmp_path), _ArrayScan, downsamples=(64, 128))
 
-    reasons = sorted((line["slide_id"], line["reason"]) for line in csv_rows(tmp_path / "set_aside"))
-    assert reasons == [("corrupt", "RuntimeError: made-up corrupt tile"), ("huge", "level 0 is too large")]
+    reasons = [("corrupt", "tiles", "RuntimeError: made-up corrupt tile"), ("huge", "levels", "level 0 is too large")]
+    assert_rows(faults, [(*reason, 2) for reason in reasons])
     assert [table.count() for table in read_tables(spark, str(tmp_path), "slides", "process_list")] == [4, 4]
     for level, expected in ((1, good), (2, good[::4, ::4])):
         tiles = by_slide(read_levels(spark, str(tmp_path), level).collect())
@@ -74,6 +75,54 @@ def test_bad_scans_are_set_aside_and_a_rerun_adds_only_new_ones(spark, tmp_path)
         assert all(np.array_equal(pixels.assemble(own), expected) for own in tiles.values())
 
 
+def test_a_scan_that_was_missing_is_ingested_once_it_is_back(spark, tmp_path):
+    manifest = local_table(spark, [("a", f"{tmp_path}/a.npy")], "slide_id string, full_path string")
+    assert_rows(ingest_scans(manifest, str(tmp_path), _ArrayScan).select("stage", "attempts"), [("header", 1)])
+    np.save(tmp_path / "a.npy", level := np.full((8, 80, 3), 7, np.uint8))
+    for _ in range(2):
+        assert ingest_scans(manifest, str(tmp_path), _ArrayScan).isEmpty()
+    entries, slides, tiles = read_tables(spark, str(tmp_path), "process_list", "slides", "slide_tiles")
+    assert [table.count() for table in (entries, slides, tiles)] == [1, 1, 2]
+    assert (pixels.assemble(tiles.collect()) == level).all()
+    assert_rows(triage_slides(entries, slides, tiles, DEFAULT_PRESET).select("status"), [("processed",)])
+
+
+def test_a_corrupt_fine_tile_costs_one_bag_until_it_is_repaired(spark, awkward_dir, tmp_path):
+    good = np.random.default_rng(2).integers(1, 256, size=(20, 90, 3), dtype=np.uint8)
+    ring, names = [(0, 0), (2500, 0), (2500, 250), (0, 250)], ("good", "bad")
+    contours = local_table(spark, [(name, 0, ring, None) for name in names], SCHEMAS["tissue_contours"])
+    manifest = local_table(spark, [(n, f"{tmp_path}/{n}.npy") for n in names], "slide_id string, full_path string")
+    store_patches(contours, f"{tmp_path}/patches")
+    job = SlideStore(spark, f"{tmp_path}/patches"), manifest, build_encoder(spark, awkward_dir), f"{tmp_path}/bags"
+    np.save(tmp_path / "good.npy", good)
+    np.save(tmp_path / "bad.npy", 0 * good)
+    assert {row.slide_id for row in store_scan_features(*job, _ArrayScan).collect()} == {"good"}
+    assert_rows(SlideStore(spark, job[-1]).faults(), [("bad", "features", "RuntimeError: made-up corrupt tile", 1)])
+
+    np.save(tmp_path / "bad.npy", good)
+    bags = by_slide(sorted(store_scan_features(*job, _ArrayScan).collect()))
+    assert len(bags["bad"]) == 10 and [row[1:] for row in bags["bad"]] == [row[1:] for row in bags["good"]]
+    assert_rows(SlideStore(spark, job[-1]).attempts(), [("good", None, None, 1), ("bad", None, None, 2)])
+
+
+def test_heat_maps_go_on_without_a_corrupt_scan_and_come_back_to_it(spark, awkward_dir, tmp_path):
+    slides, tiles, checkpoints = read_tables(spark, awkward_dir, "slides", "slide_tiles", "checkpoints")
+    entries = spark.range(2).selectExpr("id AS entry_id", "concat('s', id) AS slide_name", "1 AS process", "'0' label")
+    manifest = entries.selectExpr("slide_name AS slide_id", f"concat('{tmp_path}/', slide_name, '.npy') AS full_path")
+    model = build_encoder(spark, awkward_dir), load_network(checkpoints, "subtype_multi"), HeatmapSettings()
+    np.save(tmp_path / "s0.npy", scan := np.random.default_rng(3).integers(1, 256, (220, 220, 3), np.uint8))
+    reports = []
+    for content in (0 * scan, scan):
+        np.save(tmp_path / "s1.npy", content)
+        job = entries, slides, tiles, *model, f"{tmp_path}/heat", DEFAULT_PRESET, manifest, _ArrayScan
+        reports.append(sorted(heatmaps_for_work_list(*job).collect()))
+    (sound, failed), (again, repaired) = reports
+    assert sound == again and (sound.status, repaired.status) == ("processed", "processed")
+    assert failed.status == "failed" and set(failed[3:]) == {None} and min(sound.n_painted, repaired.n_painted) > 0
+    originals = SlideStore(spark, f"{tmp_path}/heat/originals").read()
+    assert originals.count() == originals.distinct().count() == 2 * 4
+
+
 def test_patches_read_from_the_scan_equal_those_cut_from_tiles(spark, awkward_dir, tmp_path):
     contours, tiles = read_tables(spark, awkward_dir, "tissue_contours", "slide_tiles")
     np.save(tmp_path / "007.npy", np.pad(pixels.images(awkward_dir)["007"].pixels, ((0, 500), (0, 100), (0, 0))))

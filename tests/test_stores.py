@@ -6,7 +6,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from slideloom.queries import models
+from slideloom.plans.inference import store_attention
+from slideloom.queries import images, models
 from slideloom.runtime import local_table, materialise, passing_folder, scratch_folder
 from slideloom.sources.checkpoints import checkpoint_table, load_network, network_groups
 from slideloom.sources.feature_store import FeatureStore
@@ -15,7 +16,7 @@ from slideloom.sources.tables import read_table, read_tables
 from slideloom.sources.versions import path_exists
 from slideloom.tasks import SUBTYPE
 from tests.brute_force import networks
-from tests.helpers import as_tuples, assert_rows, data_files, table_rows
+from tests.helpers import as_tuples, assert_rows, counted, data_files, table_rows
 
 
 def _rows(spark, **values):
@@ -80,7 +81,7 @@ def test_a_slide_is_redone_when_its_attributes_or_the_settings_change(spark, tmp
 
 
 def test_a_stop_inside_a_stage_keeps_its_finished_chunks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("slideloom.sources.slide_store.CHUNK_SLIDES", 2)
+    monkeypatch.setattr("slideloom.sources.chunks.CHUNK_SLIDES", 2)
     rows = materialise(_rows(spark, a=1, b=2, c=3, d=4, e=5))
     failing = F.expr("if(value = 5, raise_error('stopped'), value)")
     with pytest.raises(Exception, match="stopped"):
@@ -90,6 +91,64 @@ def test_a_stop_inside_a_stage_keeps_its_finished_chunks(spark, tmp_path, monkey
     assert_rows(resumed.new_slides(), [("e",)])
 
 
+def test_ten_chunks_of_unsorted_input_compute_each_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("slideloom.sources.chunks.CHUNK_SLIDES", 4)
+    plain = spark.range(6400, numPartitions=3).selectExpr("string(id * 7 % 40) AS slide_id", "id AS value")
+    store, slides = SlideStore(spark, str(tmp_path)), plain.select("slide_id").distinct()
+    for settings, wanted, n_chunks in (("first", slides, 10), ("second", slides.where("slide_id < 12"), 13)):
+        rows, seen = counted(plain)
+        stored = store.update(wanted, lambda todo: todo.union(todo.where("value < 0")), rows, settings=settings)
+        assert_rows(stored, as_tuples(plain.join(wanted, "slide_id")))
+        assert (seen.value, len(list(tmp_path.glob("0*")))) == (6400, n_chunks)
+    assert_rows(store.read(), as_tuples(plain))
+
+
+def test_pixel_jobs_give_the_same_in_chunks(spark, awkward_dir, monkeypatch):
+    whole = as_tuples(images.extract_patch_images(spark, awkward_dir))
+    monkeypatch.setattr("slideloom.sources.chunks.CHUNK_SLIDES", 6)
+    assert_rows(images.extract_patch_images(spark, awkward_dir), whole)
+
+
+def test_a_failed_slide_has_no_rows_until_an_attempt_succeeds(spark, tmp_path):
+    store = SlideStore(spark, str(tmp_path), ["first", "second"])
+
+    def attempt(**values):
+        def build(todo):
+            halves = todo.selectExpr("*", "explode(array(NULL, if(value < 0, 'made-up fault', NULL))) AS fault")
+            return [todo, store.without_faults(halves, "halving").distinct()]
+
+        rows, sound = _rows(spark, **values), [item for item in values.items() if item[1] > 0]
+        for table in (*store.update_tables(rows, build, rows), store.read("second"), store.slides()):
+            assert_rows(table, sound)
+        return as_tuples(store.faults())
+
+    assert attempt(a=1, b=-1) == [("b", "halving", "made-up fault", 1)]
+    assert attempt(a=1, b=-1) == [("b", "halving", "made-up fault", 2)]
+    assert attempt(a=-2, b=2) == [("a", "halving", "made-up fault", 2)]
+    with pytest.raises(KeyError):
+        store.read_slide("a", "first")
+    assert attempt(a=3, b=2) == []
+    assert_rows(store.attempts(), [("a", None, None, 3), ("b", None, None, 3)])
+
+
+def test_long_labels_that_begin_alike_get_their_own_folders(spark, tmp_path):
+    labels = [(str(n), "Плоскоклеточный рак " * 5 + str(n)) for n in range(2)]
+    slides = local_table(spark, labels, "slide_id string, label string")
+    SlideStore(spark, str(tmp_path), grouped_by=["label"]).update(slides, lambda todo: todo.drop("label"), slides)
+    assert len(list(tmp_path.glob("*/rows/label=*"))) == 2
+
+
+def test_attention_follows_newly_delivered_patches(spark, awkward_dir, tmp_path):
+    features, checkpoints = read_tables(spark, awkward_dir, "patch_features", "checkpoints")
+    network = load_network(checkpoints, "tumor_gated")
+    store_attention(features.where("patch_id % 2 = 0"), network, f"{tmp_path}/used")
+    fresh, used = (store_attention(features, network, f"{tmp_path}/{name}") for name in ("fresh", "used"))
+    assert_rows(used.select(*fresh.columns), as_tuples(fresh))
+    written = data_files(tmp_path)
+    store_attention(features.union(features), network, f"{tmp_path}/used")
+    assert data_files(tmp_path) == written
+
+
 def test_a_retried_task_doubles_nothing(spark, tmp_path):
     def fail_once(batches):
         yield from batches
@@ -125,7 +184,7 @@ def test_feature_batches_merge_by_patch_id(spark, awkward_dir, tmp_path):
     sources = {slide.slide_id: slide.source for slide in table_rows(awkward_dir, "slides")}
     bags = {slide: bag for slide, bag in networks.bags(awkward_dir).items() if sources.get(slide) is not None}
     stored = [(*vars(patch).values(), sources[slide]) for slide, bag in bags.items() for patch in bag.patches]
-    assert_rows(store.bags(), stored)
+    assert_rows(store.bags().drop("part"), stored)
     rejected = as_tuples(store.rejected().select("patch_id", "reason"))
     delivered = sorted(patch.patch_id for patch in table_rows(awkward_dir, "patch_features"))
     assert sorted(row[0] for row in stored + rejected) == delivered

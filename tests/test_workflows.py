@@ -13,7 +13,7 @@ from slideloom.operators.encoders import build_encoder
 from slideloom.operators.levels import next_level
 from slideloom.plans.heatmaps import HeatmapSettings
 from slideloom.plans.listed_heatmaps import heatmaps_for_work_list
-from slideloom.plans.work_list import WorkOptions, process_work_list
+from slideloom.plans.work_list import WorkOptions, process_work_list, start_work_list
 from slideloom.queries import attention, images
 from slideloom.runtime import local_table
 from slideloom.sources.checkpoints import load_network
@@ -22,7 +22,7 @@ from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.tables import append_table, read_table, read_tables
 from slideloom.sources.versions import VersionedFolder
 from tests.brute_force import geometry, networks, pixels, work_list
-from tests.helpers import as_tuples, assert_rows
+from tests.helpers import as_tuples, assert_rows, csv_rows
 
 
 def _outlines(regions, d):
@@ -37,7 +37,7 @@ def _outlines(regions, d):
 
 def _inked(rings, image):
     width, (h, w, _) = max(50 // image.d, 1), image.pixels.shape
-    nib = [(dx - width // 2, dy - width // 2) for dx in range(width) for dy in range(width)]
+    nib = [(dx, dy) for dx in range(-width, width) for dy in range(-width, width) if np.hypot(dx, dy) <= width / 2]
     dots = {(x + dx, y + dy) for ring in rings for x, y in geometry.vertices(ring, image.d) for dx, dy in nib}
     return {(x, y) for x, y in dots if 0 <= x < w and 0 <= y < h}
 
@@ -80,6 +80,22 @@ def test_an_edited_ledger_redoes_that_slide_and_keeps_all_else(spark, awkward_di
     assert patches != repatched == run(edited, "fresh")[2]
 
 
+def test_a_mistyped_cell_costs_one_slide_and_no_slide_leaves_the_list(spark, awkward_dir, tmp_path):
+    slides, tiles = read_tables(spark, awkward_dir, "slides", "slide_tiles")
+    tiles, output = tiles.where("slide_id IN ('s0', 's1', 's2', 's3', 's4')"), f"{tmp_path}/work"
+    start_work_list(tiles, output)
+    # The letter O in place of a zero, and the other slips, are made up for the test.
+    edits = "slide_id,process,sthresh,use_otsu,seg_secs\ns0.svs,1,1O,,\ns1.svs,1,10,,soon\ns2.svs,0,,maybe,\n"
+    (tmp_path / "edited.csv").write_text(edits)
+    options = WorkOptions(patch=False, stitch=False, preview=False)
+    ledger = process_work_list(read_process_list(spark, f"{tmp_path}/edited.csv"), slides, tiles, output, options)
+    assert_rows(ledger.select("slide_id", "status"), [("s0", "invalid"), ("s1", "processed")])
+    saved = csv_rows(VersionedFolder(spark, f"{output}/ledger").latest())
+    cells = sorted((line["slide_id"], line["sthresh"], line["use_otsu"]) for line in saved)
+    assert cells[:3] == [("s0", "1O", "false"), ("s1", "10", "false"), ("s2", "", "maybe")]
+    assert cells[3:] == [("s3", "8", "false"), ("s4", "8", "false")]
+
+
 def _attend(data_dir, w, image, outlines, step, shift, size=256):
     corners = [xy for ring in outlines for xy in geometry.corners(ring, "four_pt_hard", (step, step), size, shift)]
     pictures = [pixels.picture(image, *corner, size) for corner in corners]
