@@ -1,12 +1,8 @@
-"""Interleaving sources to target weights by proportionate-fair (Pfair) scheduling. Built-in functions only.
+"""Interleaving sources to target weights. Built-in functions only.
 
-Each source is shuffled and cut into blocks, and each slot of the mix takes one block. Block j (from 0) of a source of
-weight w is released at slot floor(j / w) and due before slot ceil((j + 1) / w). Giving every slot to the released
-block with the earliest deadline meets all deadlines, so after any t slots a source has had less than one block more
-or fewer than w * t (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996).
-
-Weights are whole shares of a period, after which the schedule repeats. A period may be as long as the mix, so it is cut
-into stretches that are worked out apart, slot by slot; every document then finds its slot from its block number alone.
+Each source is shuffled and cut into blocks, and each slot of the mix takes one block, by the schedule of
+`slideloom.llm.pfair`. Weights are whole shares of a period, after which the schedule repeats; only as much of it is
+worked out as the mix needs. Every document then finds its slot from its block number alone.
 
 Sources with equal quotas are scheduled as one, and take its slots in rotation. Each such slot lies between the release
 and the deadline of the source's own block, so the bound holds for every one of them, however many there are.
@@ -17,76 +13,28 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slideloom.llm import pfair
 from slideloom.llm.frames import column, content_hash, passengers
-from slideloom.operators.lookups import look_up
-from slideloom.operators.ordering import running, running_totals, shuffle_rows
-from slideloom.runtime import materialise, spread, task_count
-
-# Rounded weights give a period of at most RESOLUTION slots plus one for each source.
-RESOLUTION = 6000
-MAX_NAMED_SOURCES = 1000
+from slideloom.operators.lookups import fits_broadcast, look_up
+from slideloom.operators.ordering import running_totals, shuffle_rows
+from slideloom.runtime import local_table, materialise, task_count
 
 _ADDED = ["weight", "block", "block_offset", "release", "deadline", "slot", "in_mix"]
-_ONLY_SEAT = ["0 AS seat", "1 AS n_seats"]
-
-_STRETCH_SLOTS = 1024
-
-# After each slot of a stretch, how many blocks are released but not served. No choice of blocks changes that.
-_BACKLOGS = """
-transform(
-    sequence(start + 1, stop),
-    now -> aggregate(shares, -now, (backlog, share) -> backlog + (now * share + period - 1) div period)
-)"""
-
-# Blocks join the queue in order of release. Whenever it has no room for all, those that are due last stay in it.
-_STILL_WAITING = """
-aggregate(
-    sort_array(collect_list(struct(release, room, deadline, source_no))),
-    cast(array() AS array<struct<deadline: long, source_no: int>>),
-    (queue, block) -> slice(
-        sort_array(array_append(queue, named_struct('deadline', block.deadline, 'source_no', block.source_no)), false),
-        1,
-        int(block.room)
-    )
-).source_no"""
-
-_SERVED_AT_START = """
-transform(
-    shares,
-    (share, source_no) -> (start * share + period - 1) div period - if(array_contains(waiting, source_no), 1, 0)
-)"""
-
-_EARLIEST_DEADLINE_FIRST = """
-aggregate(
-    sequence(start, stop - 1),
-    named_struct('served', served, 'picks', cast(array() AS array<int>)),
-    (state, now) -> transform(
-        array(array_min(transform(state.served, (block, source_no) -> if(
-            block * period div shares[source_no] <= now,
-            named_struct('deadline', ((block + 1) * period - 1) div shares[source_no] + 1, 'source_no', source_no),
-            NULL
-        ))).source_no),
-        pick -> named_struct(
-            'served', transform(state.served, (block, source_no) -> if(source_no = pick, block + 1, block)),
-            'picks', concat(state.picks, array(pick))
-        )
-    )[0],
-    state -> state.picks
-)"""
 
 
 @dataclass(frozen=True)
 class Mixture:
     """What to mix.
 
-    `weights` are relative; they are rounded to 6000ths of their sum, but never to nothing, unless they are whole
-    numbers that sum to at most `n_slots`. Sources that are not named, and the null source, are pooled as one source
-    of weight `rest`. A block is `block_size` documents or, if a `size_column` is given, those that start within
-    `block_size` of its units. The mix has `n_slots` slots; by default it ends where the first source runs out.
+    `weights` are relative, for any number of sources, and count as they are written, to 18 digits of their sum.
+    Sources that are not named, and the null source, are pooled as one source of weight `rest`. A block is
+    `block_size` documents or, if a `size_column` is given, those that start within `block_size` of its units. The mix
+    has `n_slots` slots; by default it ends where the first source runs out.
     """
 
     weights: Mapping[str, float]
@@ -99,19 +47,16 @@ class Mixture:
         weights = [*self.weights.values(), self.rest]
         if not all(0 <= weight < math.inf for weight in weights) or not any(weights):
             raise ValueError("weights must be finite, not negative, and not all zero")
-        if len(self.weights) > MAX_NAMED_SOURCES or self.block_size < 1:
-            raise ValueError(f"name at most {MAX_NAMED_SOURCES} sources, and give blocks a positive size")
+        if self.block_size < 1:
+            raise ValueError("give blocks a positive size")
 
     def shares(self) -> dict[str | None, int]:
         """The slots per period of each source that has any. None stands for the rest."""
-        weights = {name: weight for name, weight in [*sorted(self.weights.items()), (None, self.rest)] if weight}
+        listed = [*sorted(self.weights.items()), (None, self.rest)]
+        weights = {name: Fraction(str(weight)) for name, weight in listed if weight}
         total = sum(weights.values())
-        longest = max(RESOLUTION + len(weights), self.n_slots or 0)
-        is_exact = total <= longest and all(weight % 1 == 0 for weight in weights.values())
-        scale = 1 if is_exact else RESOLUTION / total
-        shares = {name: max(1, round(weight * scale)) for name, weight in weights.items()}
-        common = math.gcd(*shares.values())
-        return {name: share // common for name, share in shares.items()}
+        period = min(math.lcm(*((weight / total).denominator for weight in weights.values())), pfair.LONGEST_PERIOD)
+        return {name: max(1, round(weight / total * period)) for name, weight in weights.items()}
 
 
 @dataclass(frozen=True)
@@ -166,31 +111,42 @@ def mix_sources(docs: DataFrame, mixture: Mixture | Quotas, seed: int = 0) -> Da
     """Give every row, by its `source` and `doc_id`, its place in the mix, which runs by `slot`, then `block_offset`.
 
     Adds the source's actual `weight`; the row's `block` and `block_offset` within its source; the block's `release`,
-    `deadline` and `slot`; and `in_mix`, whether that slot is before the end of the mix. Rows beyond the end keep
-    their slots, between which those of exhausted sources stay idle. Which rows come early is drawn by `seed`.
+    `deadline` and `slot`; and `in_mix`, whether that slot is before the end of the mix. Rows beyond the end have
+    the slots of later periods if the mix holds a whole one, and else none. Which rows come early is drawn by `seed`.
 
     Rows of a source without weight get nulls and are not in the mix. A null or negative size is 0. Null and repeated
     ids are placed like any other, ties by content. Other columns pass through, except that those named like the new
     ones are replaced. An empty table gives an empty result.
     """
-    return _schedule(docs, passengers(docs, _ADDED), mixture, seed).select("row.*", *_ADDED)
+    rows = docs.select(passengers(docs, _ADDED), *_drawn(mixture, seed), content_hash(docs).alias("content"))
+    return _schedule(rows, mixture).select("row.*", *_ADDED)
 
 
 def mixed_documents(docs: DataFrame, mixture: Mixture | Quotas, seed: int = 0) -> DataFrame:
-    """The rows that `mix_sources` puts in the mix, in its order and with their own columns only."""
-    in_mix = _schedule(docs, passengers(docs, []), mixture, seed).where("in_mix")
-    return in_mix.orderBy("slot", "block_offset").select("row.*")
-
-
-def _schedule(docs: DataFrame, row: Column, mixture: Mixture | Quotas, seed: int) -> DataFrame:
-    spark = docs.sparkSession
-    drawn = docs.select(
-        row,
-        _source(),
-        _size(mixture.size_column).alias("amount"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-        content_hash(docs).alias("content"),
-    )
+    """The rows that `mix_sources` puts in the mix, in its order and with their own columns only.
+
+    Only ids are scheduled. The rows then fetch their slots, and move straight to the part of the mix that has them.
+    """
+    drawn = docs.select(passengers(docs, []), *_drawn(mixture, seed), content_hash(docs).alias("content"))
+    rows = drawn.withColumn("key", F.xxhash64("draw", "source_key", "amount"))
+    ids = rows.selectExpr("struct(draw, key) AS row", "source_key", "amount", "draw", "key AS content")
+    slots = materialise(_schedule(ids, mixture).where("in_mix").select("row.*", "slot", "block_offset"))
+    keys = ["draw", "key"]
+    if not rows.groupBy(*keys).count().where("count > 1").isEmpty():
+        copy_no = "row_number() OVER (PARTITION BY draw, key ORDER BY {}) AS copy_no"
+        rows, slots = rows.selectExpr("*", copy_no.format("content")), slots.selectExpr("*", copy_no.format("slot"))
+        keys.append("copy_no")
+    n_parts, n_slots = task_count(docs.sparkSession), 1 + (slots.agg(F.max("slot")).first()[0] or 0)
+    dealt = rows.join(slots, keys).repartitionById(n_parts, F.expr(f"int(slot * {n_parts} div {n_slots})"))
+    return dealt.sortWithinPartitions("slot", "block_offset").select("row.*")
+
+
+def _drawn(mixture: Mixture | Quotas, seed: int) -> list[Column]:
+    return [_source_key(), _size(mixture.size_column).alias("amount"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")]
+
+
+def _schedule(drawn: DataFrame, mixture: Mixture | Quotas) -> DataFrame:
+    spark = drawn.sparkSession
     rows, shares = _with_seats(drawn, mixture)
     # Ranges of the random order are summed apart, so the largest source is spread over all tasks like any other.
     draw_range = F.shiftright("draw", 61 - task_count(spark).bit_length())
@@ -200,22 +156,25 @@ def _schedule(docs: DataFrame, row: Column, mixture: Mixture | Quotas, seed: int
         "source_no",
         "seat",
         "n_seats",
+        "through",
         f"if(source_no >= 0, (through - amount) div {mixture.block_size}, NULL) AS block",
         f"if(source_no >= 0, (through - amount) % {mixture.block_size}, NULL) AS block_offset",
     )
-    turns = materialise(_one_period(spark, shares))
-    n_slots = _first_idle_slot(rows, turns, mixture) if mixture.n_slots is None else mixture.n_slots
-    placed = _with_slots(blocks, turns, shares)
-    return placed.withColumn("in_mix", F.coalesce(F.col("slot") < n_slots, F.lit(False)))
-
-
-def _source() -> Column:
-    return F.col("source").cast("string").alias("source")
+    n_slots = mixture.n_slots
+    if n_slots is None:
+        ends = _first_missing_blocks(rows, shares, mixture.block_size)
+        n_slots = min(-(-(block + 1) * sum(shares) // shares[number]) for number, block in ends)
+    turns = materialise(pfair.schedule(spark, shares, min(n_slots, sum(shares))))
+    repeats = n_slots >= sum(shares)
+    if mixture.n_slots is None:
+        missing = local_table(spark, ends, "source_no int, block long").selectExpr("*", "0 seat", "1 n_seats", "0 through")
+        n_slots = _with_slots(missing, turns, shares, repeats).agg(F.min("slot")).first()[0]
+    return _with_slots(blocks, turns, shares, repeats).selectExpr("*", f"coalesce(slot < {n_slots}, false) AS in_mix")
 
 
 def _source_key() -> Column:
     """The source as a join key, which is never null."""
-    return F.coalesce(F.concat(F.lit("="), _source()), F.lit("")).alias("source_key")
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key")
 
 
 def _size(size_column: str | None) -> Column:
@@ -224,83 +183,35 @@ def _size(size_column: str | None) -> Column:
 
 def _with_seats(rows: DataFrame, mixture: Mixture | Quotas) -> tuple[DataFrame, list[int]]:
     """The rows with their `source_no`, `seat` and `n_seats`, and the slots per period of each `source_no`."""
-    if isinstance(mixture, Mixture):
-        numbered = rows.withColumn("source_no", _source_number(mixture))
-        return numbered.selectExpr("*", *_ONLY_SEAT), list(mixture.shares().values())
-    seated = look_up(rows.withColumn("source_key", _source_key()), mixture.sources, "left", ["source_key"])
-    return seated.fillna({"source_no": -1, "seat": 0, "n_seats": 1}), mixture.slots
-
-
-def _source_number(mixture: Mixture) -> Column:
-    """The place of the row's source among the mixture's shares, or -1 if it has none."""
-    numbers = {name: number for number, name in enumerate(mixture.shares())}
-    named = F.create_map(*(F.lit(part) for name in mixture.weights for part in (name, numbers.get(name, -1))))
-    return F.coalesce(F.try_element_at(named.cast("map<string, int>"), _source()), F.lit(numbers.get(None, -1)))
-
-
-def _period(shares: list[int]) -> Column:
-    return F.lit(sum(shares)).cast(_whole_number(shares))
-
-
-def _whole_number(shares: list[int]) -> str:
-    """A type in which the product of two slot numbers is exact."""
-    return "long" if sum(shares) < 1 << 24 else "decimal(19, 0)"
-
-
-def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """The `tick` of the period at which each source has its first, second, ... `turn`."""
-    n_tasks = min(task_count(spark), -(-sum(shares) // _STRETCH_SLOTS))
-    starts = spark.range(0, sum(shares), _STRETCH_SLOTS, n_tasks).toDF("start")
-    plan = {
-        "stop": F.least(F.col("start") + _STRETCH_SLOTS, F.lit(sum(shares))),
-        "shares": F.lit(shares).cast(f"array<{_whole_number(shares)}>"),
-        "period": _period(shares),
-    }
-    queues = materialise(starts.join(_waiting_sources(starts.withColumns(plan)), "start", "left"))
-    stretches = spread(queues, "start").withColumns(plan).withColumn("served", F.expr(_SERVED_AT_START))
-    picks = stretches.selectExpr("start", "served", f"{_EARLIEST_DEADLINE_FIRST} AS picks")
-    ticks = picks.selectExpr("start", "served", "posexplode_outer(picks) AS (step, source_no)")
-    counted = ticks.withColumn("earlier", F.get("served", "source_no"))
-    turn = "earlier + row_number() OVER (PARTITION BY start, source_no ORDER BY step) - 1 AS turn"
-    return counted.selectExpr("start + step AS tick", "source_no", turn)
-
-
-def _waiting_sources(stretches: DataFrame) -> DataFrame:
-    """The sources that have a block `waiting` at each stretch's `start`, found without scheduling the slots before.
-
-    Only a block released before that point and due after it can be waiting, and a source has at most one. All other
-    released blocks are due sooner, so these are served only when the backlog leaves no `room` for them.
-    """
-    backlogs = stretches.withColumn("backlogs", F.expr(_BACKLOGS))
-    sources = backlogs.selectExpr("*", "posexplode(shares) AS (source_no, share)").where("stop * share % period > 0")
-    blocks = sources.selectExpr(
-        "*",
-        "(stop * share div period) * period div share AS release",
-        "((stop * share div period + 1) * period - 1) div share + 1 AS deadline",
-    )
-    lowest = F.expr(f"array_min(slice(backlogs, int(greatest(release - start, 0)) + 1, {_STRETCH_SLOTS}))")
-    room = F.expr(f"min(lowest) {running(['source_no', 'release'], 'stop')}")
-    queued = blocks.withColumn("lowest", lowest).withColumn("room", room)
-    return queued.groupBy(F.col("stop").alias("start")).agg(F.expr(_STILL_WAITING).alias("waiting"))
-
-
-def _with_slots(blocks: DataFrame, turns: DataFrame, shares: list[int]) -> DataFrame:
-    weighted = blocks.withColumns({"share": F.get(F.lit(shares), "source_no"), "period": _period(shares)})
-    in_turn = weighted.selectExpr("*", "share div n_seats AS own_share", "(block * n_seats + seat) % share AS turn")
-    strategy = "broadcast" if sum(shares) <= RESOLUTION + len(shares) else "shuffle_hash"
+    if isinstance(mixture, Quotas):
+        sources, shares, others = mixture.sources, mixture.slots, -1
+    else:
+        by_name = mixture.shares()
+        numbers, shares = {name: number for number, name in enumerate(by_name)}, list(by_name.values())
+        named, others = [(f"={name}", numbers.get(name, -1), 0, 1) for name in mixture.weights], numbers.get(None, -1)
+        sources = local_table(rows.sparkSession, named, "source_key string, source_no int, seat long, n_seats long")
+    return look_up(rows, sources, "left", ["source_key"]).fillna({"source_no": others, "seat": 0, "n_seats": 1}), shares
+
+
+def _first_missing_blocks(rows: DataFrame, shares: list[int], block_size: int) -> list[tuple[int, int]]:
+    """For each source that the caller named, the number of the block behind its last."""
+    amounts = dict(rows.groupBy("source_no").sum("amount").collect())
+    return [(number, -(-amounts.get(number, 0) // block_size)) for number in range(len(shares))]
+
+
+def _with_slots(blocks: DataFrame, turns: DataFrame, shares: list[int], repeats: bool) -> DataFrame:
+    """Add each block's place by the `turns`, which are those of a whole period if the schedule `repeats`."""
+    period, by_number = sum(shares), local_table(blocks.sparkSession, enumerate(shares), "source_no int, share long")
+    # Rows without weight have no source to match, and their own numbers keep them from crowding one task.
+    turn = f"coalesce((block * n_seats + seat){' % share' if repeats else ''}, through)"
+    weighted = look_up(blocks, by_number, "left", ["source_no"])
+    in_turn = weighted.selectExpr("*", "share div n_seats AS own_share", f"{turn} AS turn")
+    release, deadline = pfair.window_of("block", "own_share", period)
+    strategy = "broadcast" if fits_broadcast(turns) else "shuffle_hash"
     return in_turn.join(turns.hint(strategy), ["source_no", "turn"], "left").selectExpr(
         "*",
-        "own_share / double(period) AS weight",
-        "block * period div own_share AS release",
-        "((block + 1) * period + own_share - 1) div own_share AS deadline",
-        "(block div own_share) * bigint(period) + tick AS slot",
+        f"own_share / {period}D AS weight",
+        f"if(tick IS NULL, NULL, {release}) AS release",
+        f"if(tick IS NULL, NULL, {deadline}) AS deadline",
+        f"if(tick IS NULL, NULL, (block div own_share) * {period}L + tick) AS slot",
     )
-
-
-def _first_idle_slot(rows: DataFrame, turns: DataFrame, mixture: Mixture) -> int:
-    """The earliest slot that would go to a block beyond the end of its source."""
-    amounts = rows.select("source_no", "amount").unionByName(turns.selectExpr("source_no", "0 AS amount"))
-    n_blocks = F.expr(f"(sum(amount) + {mixture.block_size - 1}) div {mixture.block_size} AS block")
-    ends = amounts.groupBy("source_no").agg(n_blocks).selectExpr("*", *_ONLY_SEAT)
-    missing = _with_slots(ends, turns, list(mixture.shares().values()))
-    return missing.agg(F.min("slot")).first()[0]

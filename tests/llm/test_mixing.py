@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
-from slideloom.llm.mixing import MAX_NAMED_SOURCES, Mixture, mix_sources, mixed_documents, tempered_mixture
+from slideloom.llm.mixing import Mixture, mix_sources, mixed_documents, tempered_mixture
 from slideloom.runtime import local_table
-from tests.helpers import grouped
+from tests.helpers import grouped, shuffles_of
 from tests.llm.samples import in_order
 
 
@@ -99,12 +100,35 @@ def test_a_long_period_is_scheduled_as_if_in_one_piece(spark):
 
 
 def test_every_source_of_a_long_tail_has_its_own_target(spark):
-    sizes = {f"site{n}": 3 + n % 3 for n in range(3 * MAX_NAMED_SOURCES)} | {"large": 5000, "": 2, None: 1}
+    sizes = {f"site{n}": 3 + n % 3 for n in range(3000)} | {"large": 5000, "": 2, None: 1}
     target = math.ceil(sum(sizes.values()) * math.sqrt(sizes["large"]) / sum(map(math.sqrt, sizes.values())))
     docs = corpus(spark, sizes)
     assert_fair(mix_sources(docs, tempered_mixture(docs)).collect(), sizes | {"large": target})
 
 
+@pytest.mark.parametrize("n_sources", [2, 5000])
+def test_any_weights_stay_within_one_block(spark, n_sources):
+    draw, n_slots = random.Random(0), 99_999
+    weights = {f"site{n}": draw.random() ** 4 for n in range(n_sources)} if n_sources > 2 else {"a": 0.99999, "b": 1e-5}
+    shares = {name: weight / math.fsum(weights.values()) for name, weight in weights.items()}
+    docs = corpus(spark, {name: 20 + int(share * n_slots) for name, share in shares.items()})
+    mix = sorted(mix_sources(docs, Mixture(weights, n_slots=n_slots)).where("in_mix").select("slot", "source").collect())
+    assert [slot for slot, _ in mix] == list(range(n_slots))
+    served = Counter()
+    for slot, source in mix:
+        assert slot * shares[source] - served[source] < 1 and served[source] + 1 - (slot + 1) * shares[source] < 1
+        served[source] += 1
+    assert all(abs(served[name] - n_slots * share) < 1 for name, share in shares.items())
+
+
+def test_texts_move_once_and_repeated_rows_keep_their_slots(spark):
+    docs = corpus(spark, {"a": 40, "b": 9}).selectExpr("*", "string(doc_id) AS text")
+    assert shuffles_of(mixed_documents(docs, Mixture({"a": 3, "b": 1})), "row|text") == 1
+    repeated = docs.union(docs.where("source = 'b'")).union(docs.selectExpr("NULL", "source", "text").limit(5))
+    expected = mix_sources(repeated, Mixture({"a": 2, "b": 1})).where("in_mix").orderBy("slot").select(*docs.columns)
+    assert mixed_documents(repeated, Mixture({"a": 2, "b": 1})).collect() == expected.collect()
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark):
     docs = corpus(spark, {})
     assert mix_sources(docs, tempered_mixture(docs)).collect() == []
