@@ -1,23 +1,26 @@
-"""Bin packing of one lot of lengths by bin completion (Korf, "A new algorithm for optimal bin packing", 2002).
+"""Bin packing of a histogram of lengths by bin completion (Korf, "A new algorithm for optimal bin packing", 2002).
 
-Items of equal length are interchangeable, so the search works on counts per length. Sets of sums are the bits of
-Python integers.
+Items of equal length are interchangeable, so the search works on counts per length and makes many equal bins at a
+time; its cost does not grow with the counts. Sets of sums are the bits of Python integers.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 
-Bins = list[list[int]]
+# Lengths one by one, or how many there are of each.
+Lengths = Iterable[int] | Mapping[int, int]
+# The lengths in a bin, largest first; a packing says how many there are of each such bin.
+Bin = tuple[int, ...]
+Bins = Counter[Bin]
 
 
-def pack_lengths(lengths: Sequence[int], capacity: int, max_steps: int) -> Bins:
+def pack_lengths(lengths: Lengths, capacity: int, max_steps: int) -> Bins:
     """Bins of the lengths, which lie between 1 and `capacity`. The fewest possible, unless `max_steps` run out first.
 
     The search fills one bin after another. Each holds the largest item left, and its branches are the undominated
@@ -25,94 +28,107 @@ def pack_lengths(lengths: Sequence[int], capacity: int, max_steps: int) -> Bins:
     best packing known. That starts as best fit decreasing; and since the first way down may go wrong only near its
     end, best fit also finishes some of its beginnings.
     """
-    incumbent, fewest, total = best_fit(lengths, capacity), lower_bound(lengths, capacity), sum(lengths)
+    lengths = Counter(lengths)
+    incumbent, fewest = best_fit(lengths, capacity), lower_bound(lengths, capacity)
+    n_bins, total = incumbent.total(), sum(length * n for length, n in lengths.items())
     stock, path, wasted, is_first_descent = _Stock(lengths, max_steps), [], 0, True
     choice = None
-    while len(incumbent) > fewest:
-        spare = (len(incumbent) - 1) * capacity - total - wasted
+    while n_bins > fewest:
+        spare = (n_bins - 1) * capacity - total - wasted
         if stock.lengths and spare >= 0:
             choice = choice or _Choice()
             if choice.advance(stock, capacity, spare):
-                stock.take(choice.bin)
-                wasted += capacity - sum(choice.bin)
+                stock.take(choice.bin, choice.times)
+                wasted += choice.times * (capacity - sum(choice.bin))
                 path.append(choice)
                 choice = None
                 continue
         if is_first_descent or not stock.lengths:
-            bins = [made.bin for made in path]
-            depths = {len(bins) * eighths // 8 for eighths in (8, 7, 6, 4)} if stock.lengths else {len(bins)}
-            finished = (_finish(bins[:depth], lengths, capacity) for depth in sorted(depths))
-            incumbent, is_first_descent = min(incumbent, *finished, key=len), False
+            depths = {len(path) * eighths // 8 for eighths in (8, 7, 6, 4)} if stock.lengths else {len(path)}
+            finished = (_finish(path[:depth], lengths, capacity) for depth in sorted(depths))
+            incumbent, is_first_descent = min(incumbent, *finished, key=Counter.total), False
+            n_bins = incumbent.total()
         if not path or stock.steps_left <= 0:
             break
-        choice = path.pop()
-        stock.put_back(choice.bin)
+        # Of several equal bins only the last is undone, so every one of them has its other completions tried.
+        choice, stock.steps_left = path.pop(), stock.steps_left - 1
+        if choice.times > 1:
+            path.append(_Choice(choice.bin, choice.times - 1))
+        stock.take(choice.bin, -1)
         wasted -= capacity - sum(choice.bin)
     return incumbent
 
 
-def best_fit(lengths: Sequence[int], capacity: int) -> Bins:
+def best_fit(lengths: Lengths, capacity: int) -> Bins:
     """Put each item, largest first, into the fullest bin that has room for it."""
-    bins, rooms = [], []
-    for length in sorted(lengths, reverse=True):
-        place = bisect_left(rooms, (length, 0))
-        room, number = rooms.pop(place) if place < len(rooms) else (capacity, len(bins))
-        if number == len(bins):
-            bins.append([])
-        bins[number].append(length)
-        insort(rooms, (room - length, number))
+    kinds: list[tuple[int, Bin, int]] = []
+    for length, n_left in sorted(Counter(lengths).items(), reverse=True):
+        while n_left:
+            place = bisect_left(kinds, (length,))
+            room, filled, n_bins = kinds.pop(place) if place < len(kinds) else (capacity, (), n_left)
+            # A bin that has taken one of these items is the fullest that fits them, for as long as it does.
+            per_bin = min(room // length, n_left)
+            n_used = min(n_bins, n_left // per_bin)
+            insort(kinds, (room - per_bin * length, filled + (length,) * per_bin, n_used))
+            if filled and n_used < n_bins:
+                insort(kinds, (room, filled, n_bins - n_used))
+            n_left -= n_used * per_bin
+    bins = Counter()
+    for _, filled, n_bins in kinds:
+        bins[filled] += n_bins
     return bins
 
 
-def lower_bound(lengths: Sequence[int], capacity: int) -> int:
+def lower_bound(lengths: Lengths, capacity: int) -> int:
     """Bins needed for the items and for the room that is certainly wasted.
 
     Items over half a bin have one each. The gaps of at most t beside them can only take items of at most t, so any
     excess of those gaps over those items stays empty, whatever t is.
     """
-    sizes = np.asarray(lengths, np.int64)
-    gaps = capacity - sizes[2 * sizes > capacity]
-    excess = np.cumsum(np.bincount(gaps, gaps, capacity + 1) - np.bincount(sizes, sizes, capacity + 1))
-    return -(-int(sizes.sum() + excess.max()) // capacity)
+    lengths, sizes = Counter(lengths), np.arange(capacity + 1)
+    counts = np.array([lengths[size] for size in sizes.tolist()])
+    n_gaps = np.where(2 * sizes < capacity, counts[::-1], 0)
+    return -(-int(sizes @ counts + np.cumsum(sizes * (n_gaps - counts)).max()) // capacity)
 
 
-def _finish(bins: Bins, lengths: Sequence[int], capacity: int) -> Bins:
-    rest = Counter(lengths) - Counter(length for filled in bins for length in filled)
-    return bins + best_fit(list(rest.elements()), capacity)
+def _finish(path: list[_Choice], lengths: Counter[int], capacity: int) -> Bins:
+    bins, rest = Counter(), lengths.copy()
+    for made in path:
+        bins[made.bin] += made.times
+        for length in made.bin:
+            rest[length] -= made.times
+    return bins + best_fit(rest, capacity)
 
 
 class _Stock:
     """The items not yet packed: their distinct `lengths` in ascending order, and a count of each."""
 
-    def __init__(self, items: Sequence[int], max_steps: int) -> None:
-        self.lengths, self.counts, self.present, self.steps_left = [], Counter(), 0, max_steps
-        self.put_back(items)
+    def __init__(self, items: Counter[int], max_steps: int) -> None:
+        self.lengths, self.counts, self.steps_left = sorted(+items), +items, max_steps
+        self.present = sum(1 << length for length in self.lengths)
 
-    def take(self, items: Sequence[int]) -> None:
+    def take(self, items: Bin, times: int) -> None:
+        """Take the items so many times; a negative number puts them back."""
         for length in items:
-            self.counts[length] -= 1
             if not self.counts[length]:
-                del self.lengths[bisect_left(self.lengths, length)]
+                insort(self.lengths, length)
                 self.present ^= 1 << length
-
-    def put_back(self, items: Sequence[int]) -> None:
-        for length in items:
+            self.counts[length] -= times
             if not self.counts[length]:
-                insort(self.lengths, length)
+                del self.lengths[bisect_left(self.lengths, length)]
                 self.present ^= 1 << length
-            self.counts[length] += 1
 
-    def completions(self, capacity: int, max_waste: int) -> Iterator[list[int]]:
+    def completions(self, capacity: int, max_waste: int) -> Iterator[Bin]:
         """The undominated bins around the largest item that waste at most `max_waste`, fullest first."""
         largest = self.lengths[-1]
         room = capacity - largest
-        self.take([largest])
+        self.take((largest,), 1)
         present, lengths = self.present, self.lengths[: bisect_right(self.lengths, room)]
         # A single item that fills the room dominates every other filling.
         counts = None if present >> room & 1 else [self.counts[length] for length in lengths]
-        self.put_back([largest])
+        self.take((largest,), -1)
         if counts is None:
-            yield [largest, room]
+            yield largest, room
             return
         sums = _reachable_sums(lengths, counts, room)
         totals, self.steps_left = sums[-1], self.steps_left - len(lengths) // 8
@@ -122,23 +138,32 @@ class _Stock:
                 if self.steps_left <= 0:
                     return
                 if not _is_dominated(filling, waste, present):
-                    yield [largest, *(length for length, n, _ in filling for _ in range(n))]
+                    yield largest, *(length for length, n, _ in filling for _ in range(n))
             totals ^= 1 << total
 
 
 @dataclass
 class _Choice:
-    """A level of the search: its current `bin`, and where its list of completions stands."""
+    """A level of the search: its current `bin`, how many `times` that is made, and where its list of others stands."""
 
-    bin: list[int] | None = None
-    others: Iterator[list[int]] | None = None
+    bin: Bin | None = None
+    times: int = 1
+    others: Iterator[Bin] | None = None
 
     def advance(self, stock: _Stock, capacity: int, max_waste: int) -> bool:
-        """Move on to the next completion. Most levels never need a second one, so the list is kept only from then."""
+        """Move on to the next completion. The first is made as often as the stock and the spare room allow.
+
+        Most levels never need a second one, so the list is kept only from then.
+        """
         if self.bin and not self.others:
-            self.others = islice(stock.completions(capacity, max_waste), 1, None)
-        self.bin = next(self.others or stock.completions(capacity, max_waste), None)
-        return self.bin is not None and capacity - sum(self.bin) <= max_waste
+            self.others = filter(self.bin.__ne__, stock.completions(capacity, max_waste))
+        self.bin, self.times = next(self.others or stock.completions(capacity, max_waste), None), 1
+        if self.bin is None or (waste := capacity - sum(self.bin)) > max_waste:
+            return False
+        if not self.others:
+            in_stock = min(stock.counts[length] // n for length, n in Counter(self.bin).items())
+            self.times = min(in_stock, max_waste // waste) if waste else in_stock
+        return True
 
 
 # A length, how many of it are used, and whether those are all that there are.

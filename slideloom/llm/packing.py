@@ -1,49 +1,58 @@
 """Packing documents into training sequences without cutting any that fits into one.
 
-Pieces are dealt at random into lots of a few thousand, and a task packs each lot by bin completion. A lot has the
-corpus's own mix of lengths, so packing lots apart costs about one partly filled sequence for each.
+Pieces of equal length are interchangeable, so the whole corpus is planned at once on the histogram of its lengths,
+which has no more entries than a sequence has tokens. The plan says how many sequences there are of each make-up. Every
+piece then finds its place from its rank among those of its length.
 """
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from slideloom.llm.batches import map_slices, whole_text
-from slideloom.llm.bin_completion import pack_lengths
+from slideloom.llm.bin_completion import Bins, lower_bound, pack_lengths
 from slideloom.llm.frames import content_hash, passengers, with_part_counts
 from slideloom.llm.tokenizer import ENCODING_BYTES, Tokenizer
-from slideloom.runtime import materialise, spread
+from slideloom.operators.lookups import look_up
+from slideloom.operators.ordering import number_rows
+from slideloom.runtime import local_table, materialise
+
+log = logging.getLogger(__name__)
+
+_PLACES = "length long, first_rank long, n_places long, per_sequence long, first_sequence long, first_offset long"
 
 
 @dataclass(frozen=True)
 class Packing:
-    """A sequence holds `capacity` tokens. A lot has up to about `lot_pieces` pieces.
+    """A sequence holds `capacity` tokens. The search ends when the packing is proven best, or after `max_steps`.
 
-    Its search ends when the packing is proven best or after `steps_per_piece` steps for each piece.
+    About `slice_pieces` pieces are ranked together, which does not change how many sequences there are.
     """
 
     capacity: int = 2048
-    lot_pieces: int = 2048
-    steps_per_piece: int = 200
+    max_steps: int = 500_000
+    slice_pieces: int = 1 << 16
 
     def __post_init__(self) -> None:
-        if min(self.capacity, self.lot_pieces) < 1:
-            raise ValueError("the capacity and the size of a lot must be positive")
+        if min(self.capacity, self.slice_pieces) < 1:
+            raise ValueError("the capacity and the size of a slice must be positive")
 
 
 def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Each row's token ids and then `end_id`, cut only if they exceed `capacity`, into pieces of that length.
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`, which holds
-    little-endian unsigned 32-bit numbers. A null text is empty and gives one piece of the end alone. Rows with null
-    or repeated ids are cut like any other. Other columns are ignored, and an empty table gives an empty result.
+    little-endian unsigned 32-bit numbers. A null text is empty and gives one piece of the end alone, and a very long
+    one is encoded whole, in memory that grows with it. Rows with null or repeated ids are cut like any other. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     end = np.array([end_id], np.uint32)
 
@@ -68,10 +77,12 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int = 2048, end_
 def pack_pieces(pieces: DataFrame, settings: Packing = Packing()) -> DataFrame:
     """Add each row's `sequence_id` and its `offset` there, gapless from 0, so that few sequences hold all `length`s.
 
-    Sequence ids are unique but not consecutive. Every row is placed, repeated ones too, and the result depends on the
-    rows' content, not on their order. A length that is null or not between 1 and the capacity cannot be placed and
-    gets nulls. Other columns pass through, except that those named like the new ones are replaced. An empty table
-    gives an empty result.
+    There are never more sequences than by best fit over all rows; their number and its lower bound are logged. Ids
+    count from 0, sequences of one make-up together, so order or shuffle them for training; see `order_sequences`.
+
+    Every row is placed, repeated ones too, and the result depends on the rows' content, not on their order. A length
+    that is null or not between 1 and the capacity cannot be placed and gets nulls. Other columns pass through, except
+    that those named like the new ones are replaced. An empty table gives an empty result.
     """
     rows = pieces.select(
         passengers(pieces, ["sequence_id", "offset"]),
@@ -79,23 +90,39 @@ def pack_pieces(pieces: DataFrame, settings: Packing = Packing()) -> DataFrame:
         content_hash(pieces).alias("content"),
         F.monotonically_increasing_id().alias("row_no"),
     )
-    stored = materialise(rows)
-    n_lots = 1 + stored.count() // settings.lot_pieces
-    # Only masses of equal rows can crowd a lot. Their stored row numbers tell them apart.
-    counted = with_part_counts(stored.withColumn("lot", F.pmod("content", n_lots)), "lot", 2 * settings.lot_pieces)
-    lots = counted.withColumn("lot", F.expr(f"lot + {n_lots} * pmod(xxhash64(row_no), n_parts)"))
+    stored, fits = materialise(rows), F.expr(f"(length BETWEEN 1 AND {settings.capacity}) IS TRUE")
+    histogram = dict(stored.where(fits).groupBy("length").count().collect())
+    bins = pack_lengths(histogram, settings.capacity, settings.max_steps)
+    log.info("packed into %d sequences; at least %d are needed", bins.total(), lower_bound(histogram, settings.capacity))
+
+    n_slices = 1 + max(histogram.values(), default=0) // settings.slice_pieces
+    # Only masses of equal rows can crowd a slice. Their stored row numbers tell them apart.
+    counted = with_part_counts(stored.where(fits), "content", settings.slice_pieces)
+    slice_no = F.expr(f"pmod(content, {n_slices}) + {n_slices} * pmod(xxhash64(row_no), n_parts)")
+    ranked = number_rows(counted, ["length"], slice_no, "content, row_no")
+    places = local_table(pieces.sparkSession, _places(bins), _PLACES)
+    placed = look_up(ranked, places, keys=["length"]).where("position - first_rank BETWEEN 0 AND n_places - 1")
+    packed = placed.selectExpr(
+        "row",
+        "first_sequence + (position - first_rank) div per_sequence AS sequence_id",
+        "first_offset + (position - first_rank) % per_sequence * length AS offset",
+    )
+    return packed.union(stored.where(~fits).selectExpr("row", "NULL", "NULL")).select("row.*", "sequence_id", "offset")
+
 
-    def pack(lot: pa.Table) -> pa.Table:
-        lot = lot.sort_by([("length", "ascending"), ("content", "ascending"), ("row_no", "ascending")])
-        lengths = lot["length"].fill_null(0).to_numpy()
-        fits = (lengths > 0) & (lengths <= settings.capacity)
-        numbers, offsets = np.zeros((2, len(lengths)), np.int64)
-        numbers[fits], offsets[fits] = _places(lengths[fits].tolist(), settings)
-        sequence_ids = pa.array(numbers + (lot["lot"][0].as_py() << 32), mask=~fits)
-        return pa.table({"row": lot["row"], "sequence_id": sequence_ids, "offset": pa.array(offsets, mask=~fits)})
+def order_sequences(packed: DataFrame, slots: DataFrame, slice_slots: int = 1 << 16) -> DataFrame:
+    """Number packed sequences from 0 by the `slot` that the `doc_id` of their first and largest piece has in a mix.
 
-    schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return spread(lots, "lot").groupBy("lot").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
+    Sequences whose document has no slot come first, and ties go by `piece`. The rows are returned in the new order.
+    """
+    earliest = slots.groupBy(F.col("doc_id").alias("slotted_id")).agg(F.min("slot").alias("slot"))
+    leads = packed.where("offset = 0").select("sequence_id", "doc_id", "piece", F.lit(0).alias("mix"))
+    slotted = leads.join(earliest, F.expr("doc_id <=> slotted_id"), "left").fillna(-1, ["slot"])
+    numbered = number_rows(slotted, ["mix"], F.expr(f"slot div {slice_slots}"), "slot, piece, sequence_id")
+    new_ids = numbered.selectExpr("sequence_id AS packed_id", "position AS ordered_id")
+    renamed = packed.join(new_ids, packed["sequence_id"] == new_ids["packed_id"], "left")
+    columns = (new_ids["ordered_id"].alias(name) if name == "sequence_id" else packed[name] for name in packed.columns)
+    return renamed.select(*columns).orderBy("sequence_id", "offset")
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
@@ -106,12 +133,13 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids, F.expr("pieces.doc_id AS doc_ids"), F.expr("pieces.offset AS offsets"))
 
 
-def _places(lengths: list[int], settings: Packing) -> np.ndarray:
-    """The bin numbers and the offsets for ascending lengths."""
-    bins = pack_lengths(lengths, settings.capacity, settings.steps_per_piece * len(lengths))
-    places = [
-        (length, number, end - length)
-        for number, filled in enumerate(bins)
-        for length, end in zip(filled, accumulate(filled), strict=True)
-    ]
-    return np.array(sorted(places), np.int64).reshape(-1, 3).T[1:]
+def _places(bins: Bins) -> Iterator[tuple[int, ...]]:
+    """Rows of `_PLACES`: which ranks of each length go into the sequences of each make-up, and where."""
+    n_ranked, n_sequences = Counter(), 0
+    for filled, times in sorted(bins.items()):
+        offset = 0
+        for length, per_sequence in Counter(filled).items():
+            yield length, n_ranked[length], times * per_sequence, per_sequence, n_sequences, offset
+            n_ranked[length] += times * per_sequence
+            offset += per_sequence * length
+        n_sequences += times

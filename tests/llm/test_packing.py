@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 from hypothesis import given, settings
@@ -11,9 +12,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from slideloom.llm.bin_completion import best_fit, lower_bound, pack_lengths
-from slideloom.llm.packing import Packing, cut_pieces, join_sequences, pack_pieces
+from slideloom.llm.packing import Packing, cut_pieces, join_sequences, order_sequences, pack_pieces
 from slideloom.llm.tokenizer import load_tokenizer, tokenizer_file
-from slideloom.runtime import local_table
+from slideloom.runtime import local_table, materialise
 from tests.helpers import grouped
 from tests.llm.samples import documents, in_order, odd_rows
 
@@ -32,7 +33,7 @@ def fewest_bins(lengths, capacity):
 
 
 def assert_optimal(lengths, capacity):
-    bins = pack_lengths(lengths, capacity, 10**9)
+    bins = list(pack_lengths(lengths, capacity, 10**9).elements())
     assert sorted(length for filled in bins for length in filled) == sorted(lengths)
     assert all(sum(filled) <= capacity for filled in bins)
     assert lower_bound(lengths, capacity) <= len(bins) == fewest_bins(lengths, capacity)
@@ -48,12 +49,55 @@ def test_the_search_is_exact(lengths):
 def test_the_search_beats_best_fit_on_tight_lots():
     draw = random.Random(0)
     lots = [[draw.randint(18, 52) for _ in range(11)] for _ in range(150)]
-    assert sum(assert_optimal(lengths, 100) < len(best_fit(lengths, 100)) for lengths in lots) > 10
+    assert sum(assert_optimal(lengths, 100) < best_fit(lengths, 100).total() for lengths in lots) > 10
 
 
 def test_without_steps_the_incumbent_stands():
-    assert len(pack_lengths([5, 4, 4, 3, 2, 2], 10, 0)) == 3
-    assert sorted(pack_lengths([5, 4, 4, 3, 2, 2], 10, 100)) == [[4, 4, 2], [5, 3, 2]]
+    assert pack_lengths([5, 4, 4, 3, 2, 2], 10, 0).total() == 3
+    assert pack_lengths([5, 4, 4, 3, 2, 2], 10, 100) == {(4, 4, 2): 1, (5, 3, 2): 1}
+
+
+def test_the_search_is_exact_with_many_equal_items():
+    draw = random.Random(1)
+    for _ in range(100):
+        assert_optimal(draw.choices(draw.sample(range(15, 60), 4), k=16), 100)
+
+
+def test_billions_of_items_cost_no_more_than_their_histogram():
+    many = 10**10
+    assert pack_lengths({5: many, 4: 2 * many, 3: many, 2: 2 * many}, 10, 100).total() == 2 * many
+
+
+def plain_best_fit(lengths, capacity):
+    """The loads of the bins."""
+    loads = []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((load for load in loads if load + length <= capacity), default=0)
+        if fullest:
+            loads.remove(fullest)
+        loads.append(fullest + length)
+    return sorted(loads)
+
+
+@given(st.lists(st.integers(1, 12), max_size=60))
+def test_best_fit_by_counts_is_best_fit_item_by_item(lengths):
+    assert sorted(map(sum, best_fit(lengths, 20).elements())) == plain_best_fit(lengths, 20)
+
+
+def test_slices_cost_no_sequence_and_a_mix_orders_them(spark):
+    draw = random.Random(2)
+    rows = [(n, 0, min(int(draw.expovariate(0.01)) + 1, 256)) for n in range(3000)]
+    packed = pack_pieces(local_table(spark, rows, "doc_id long, piece int, length int"), Packing(256, slice_pieces=10))
+    ordered = order_sequences(materialise(packed), spark.range(3000).selectExpr("id AS doc_id", "5000 - id AS slot"), 99)
+    sequences = grouped(ordered.collect(), lambda row: row.sequence_id)
+    assert list(sequences) == list(range(len(sequences)))
+    assert len(sequences) <= len(plain_best_fit([length for *_, length in rows], 256))
+    assert sorted(row[:3] for members in sequences.values() for row in members) == rows
+    for members in sequences.values():
+        *offsets, load = accumulate((row.length for row in members), initial=0)
+        assert offsets == [row.offset for row in members] and load <= 256
+    leads = [members[0].doc_id for members in sequences.values()]
+    assert leads == sorted(leads, reverse=True)
 
 
 def test_sequences_give_the_documents_back(spark):
@@ -64,24 +108,24 @@ def test_sequences_give_the_documents_back(spark):
         expected += [(doc_id, start // 64, start, ids[start : start + 64]) for start in range(0, len(ids), 64)]
 
     pieces = cut_pieces(documents(spark, rows, ["ids", "length"]), load_tokenizer(path), capacity=64)
-    packed = pack_pieces(pieces.selectExpr("*", "7 AS lot", "'old' AS offset"), Packing(capacity=64, lot_pieces=400))
+    packed = pack_pieces(pieces.selectExpr("*", "7 AS lot", "'old' AS offset"), Packing(capacity=64, slice_pieces=400))
     placed = packed.collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in join_sequences(packed).collect()}
     found = [(*row[:3], sequences[row.sequence_id][row.offset : row.offset + row.length]) for row in placed]
     assert in_order(found) == in_order(expected)
     assert {row.lot for row in placed} == {7}
     assert max(map(len, sequences.values())) == 64
-    assert len(sequences) <= sum(row.length for row in placed) / 64 + 6
+    assert len(sequences) <= sum(row.length for row in placed) / 64 + 2
 
 
-def test_equal_rows_are_spread_and_impossible_lengths_set_aside(spark):
+def test_equal_rows_are_packed_tightly_and_impossible_lengths_set_aside(spark):
     pieces = local_table(spark, [(1, 3)] * 300 + [(2, None), (3, 0), (4, 10)], "doc_id long, length int")
-    placed = pack_pieces(pieces, Packing(capacity=9, lot_pieces=30)).collect()
+    placed = pack_pieces(pieces, Packing(capacity=9, slice_pieces=30)).collect()
     sequences = grouped(placed, lambda row: row.sequence_id)
     assert in_order(sequences.pop(None)) == [(2, None, None, None), (3, 0, None, None), (4, 10, None, None)]
     assert sum(map(len, sequences.values())) == 300
     assert all(sorted(row.offset for row in members) == [0, 3, 6][: len(members)] for members in sequences.values())
-    assert len({sequence_id >> 32 for sequence_id in sequences}) >= 5
+    assert sorted(sequences) == list(range(100))
 
 
 def test_no_documents_give_no_sequences(spark):
