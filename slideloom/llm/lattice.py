@@ -16,6 +16,7 @@ from slideloom.llm.batches import raw_bytes
 from slideloom.llm.tokenizer import WORD_MARK
 
 _END_PROBABILITY = 1e-3
+_WINDOW_BYTES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,28 @@ class UnigramModel:
 
 
 class Lattice:
+    """The segmentations of some words. Those longer than a window are swept in windows, so memory stays bounded."""
+
+    def __init__(self, model: UnigramModel, words: pa.Array) -> None:
+        is_long = pc.binary_length(words).to_numpy() > _WINDOW_BYTES
+        self._n_words = len(words)
+        self._parts = [([n], _LongWord(model, words[n : n + 1])) for n in np.flatnonzero(is_long)]
+        if not is_long.all():
+            self._parts.append((~is_long, _ShortWords(model, words.filter(~is_long))))
+
+    def log_likelihoods(self) -> np.ndarray:
+        """For each word, the natural logarithm of the summed probabilities of all its segmentations."""
+        found = np.empty(self._n_words)
+        for places, part in self._parts:
+            found[places] = part.log_likelihoods()
+        return found
+
+    def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
+        """How often each node's piece is used, on average over the segmentations, in so many copies of each word."""
+        return sum(part.expected_counts(word_counts[places]) for places, part in self._parts)
+
+
+class _ShortWords:
     """The words laid end to end, with an edge wherever a piece matches.
 
     A position that no edge reaches across lies on every path, so the sum over paths is a product over the stretches
@@ -84,16 +107,13 @@ class Lattice:
         text = np.insert(data, bounds, ord(" "))
         self._model, self._word_bounds = model, bounds + np.arange(len(bounds))
         self._starts, self._ends, self._nodes = _matches(model, text)
-        entering = np.bincount(self._starts + 1, minlength=len(text)) - np.bincount(self._ends, minlength=len(text))
-        self._is_joint = np.cumsum(entering) == 0
+        self._is_joint = _joints(self._starts, self._ends, len(text))
         self._forward = _sweep(self._starts, self._ends, model.log_p[self._nodes], self._is_joint)
 
     def log_likelihoods(self) -> np.ndarray:
-        """For each word, the natural logarithm of the summed probabilities of all its segmentations."""
         return np.add.reduceat(np.where(self._is_joint, self._forward, 0), self._word_bounds[:-1] + 1)
 
     def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
-        """How often each node's piece is used, on average over the segmentations, in so many copies of each word."""
         last, log_p = len(self._is_joint) - 1, self._model.log_p[self._nodes]
         backward = _sweep(last - self._ends, last - self._starts, log_p, self._is_joint[::-1])[::-1]
         before = np.where(self._is_joint, 0, self._forward) - backward[_last_joints(self._is_joint)]
@@ -103,6 +123,44 @@ class Lattice:
         return np.bincount(self._nodes, uses, len(self._model.log_p))
 
 
+class _LongWord:
+    """One word, of which only the edges that start in one window are held at a time.
+
+    What the paths so far bring to the first few positions of a window is carried over, and kept for the way back.
+    """
+
+    def __init__(self, model: UnigramModel, word: pa.Array) -> None:
+        self._model, self._text = model, np.insert(raw_bytes(word)[0], 0, ord(" "))
+        self._firsts, self._carried = range(0, len(self._text), _WINDOW_BYTES), [np.zeros(1)]
+        self._reach, nodes = 0, np.arange(1, len(model.log_p))
+        while len(nodes):
+            self._reach, nodes = self._reach + 1, np.setdiff1d(model.arcs[nodes - 1] // 256, 0)
+        for first in self._firsts:
+            width, starts, ends, nodes = self._edges(first)
+            self._carried.append(_sweep_on(self._carried[-1], starts, ends, model.log_p[nodes])[width:].copy())
+
+    def log_likelihoods(self) -> np.ndarray:
+        return self._carried[-1][:1]
+
+    def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
+        counts, ahead = np.zeros(len(self._model.log_p)), np.zeros(1)
+        for first, carried in reversed(list(zip(self._firsts, self._carried, strict=False))):
+            width, starts, ends, nodes = self._edges(first)
+            last, log_p = width + len(ahead) - 1, self._model.log_p[nodes]
+            before = _sweep_on(carried, starts, ends, log_p) - self.log_likelihoods()
+            after = _sweep_on(ahead[::-1], last - ends, last - starts, log_p)[::-1]
+            counts += np.bincount(nodes, np.exp(before[starts] + log_p + after[ends]), len(counts))
+            ahead = after[: self._reach]
+        return word_counts * counts
+
+    def _edges(self, first: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        """The width of the window from `first` on, and the start, end and node of the pieces that start in it."""
+        seen = self._text[first : first + _WINDOW_BYTES + self._reach]
+        starts, ends, nodes = _matches(self._model, np.append(seen, np.uint8(ord(" "))))
+        own = starts < _WINDOW_BYTES
+        return min(len(seen), _WINDOW_BYTES), starts[own], ends[own], nodes[own]
+
+
 def _matches(model: UnigramModel, text: np.ndarray) -> list[np.ndarray]:
     """Start, end and node of every occurrence of a piece before the text's final space."""
     arcs, found = pa.array(model.arcs), []
@@ -116,6 +174,10 @@ def _matches(model: UnigramModel, text: np.ndarray) -> list[np.ndarray]:
     return [np.concatenate(part) for part in zip(*found, strict=True)]
 
 
+def _joints(starts: np.ndarray, ends: np.ndarray, n_positions: int) -> np.ndarray:
+    return np.cumsum(np.bincount(starts + 1, minlength=n_positions) - np.bincount(ends, minlength=n_positions)) == 0
+
+
 def _last_joints(is_joint: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(is_joint, np.arange(len(is_joint)), 0))
 
@@ -131,3 +193,14 @@ def _sweep(starts: np.ndarray, ends: np.ndarray, log_p: np.ndarray, is_joint: np
     for first, last in pairwise(np.cumsum(np.bincount(depths)).tolist()):
         np.logaddexp.at(totals, ends[first:last], totals[sources[first:last]] + log_p[first:last])
     return totals
+
+
+def _sweep_on(carried: np.ndarray, starts: np.ndarray, ends: np.ndarray, log_p: np.ndarray) -> np.ndarray:
+    """The log of the sum over all paths to each position, when `carried` has arrived at the first ones already.
+
+    The carried sums become edges from one more position in front, which is then the start of every path.
+    """
+    starts, ends = np.append(np.zeros(len(carried), int), starts + 1), np.append(np.arange(len(carried)), ends) + 1
+    is_joint = _joints(starts, ends, ends.max() + 1)
+    totals = _sweep(starts, ends, np.append(carried, log_p), is_joint)
+    return totals[1:] + np.cumsum(np.where(is_joint, totals, 0))[:-1]

@@ -8,6 +8,7 @@ none of them is frequent enough to crowd a task.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from dataclasses import dataclass
 
@@ -21,7 +22,8 @@ from slideloom.llm.batches import map_slices, split_words, whole_text
 from slideloom.llm.lattice import Lattice, UnigramModel
 from slideloom.runtime import materialise
 
-_COMMON_WORD_BYTES = 48
+# Once it is scored, a longer word is known by a space and its SHA-256, so that any word can be broadcast.
+_SPELT_OUT_BYTES = 48
 _LATTICE_BYTES = 1 << 17
 _SUMS = ["n_known", "base_score", "score"]
 
@@ -50,9 +52,10 @@ def score_documents(
     `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, and two log10 probabilities:
     `score` by the piece lattice, and for comparison `base_score` by smoothed counts of whole tokens.
 
-    A null text is empty and has only its end. A row for which `held_out` is null is held out. Rows with null or
-    repeated ids are learned from and scored like any other, one result row each. Without training rows the
-    vocabulary's own weights apply. Other columns are ignored, and an empty table gives an empty result.
+    A null text is empty and has only its end. A very long text, even one without white space, is scored exactly, in a
+    few times its size of memory. A row for which `held_out` is null is held out. Rows with null or repeated ids are
+    learned from and scored like any other, one result row each. Without training rows the vocabulary's own weights
+    apply. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), whole_text())
     words, n_ends = materialise(_count_words(texts)), texts.where("NOT held_out").count()
@@ -119,18 +122,24 @@ def _score_words(words: DataFrame, model: UnigramModel, smoothing: float, mass:
 
     solved = map_slices(words, solve, "score double", keep=words.columns, sized_by="word", max_bytes=_LATTICE_BYTES)
     base_score = F.log10((F.col("n_train") + smoothing) / mass).alias("base_score")
-    return solved.select("word", "n_all", F.expr("tinyint(n_train > 0) AS n_known"), base_score, "score")
+    word = F.expr(f"if(octet_length(word) > {_SPELT_OUT_BYTES}, concat(' ', sha2(word, 256)), word) AS word")
+    return solved.select(word, "n_all", F.expr("tinyint(n_train > 0) AS n_known"), base_score, "score")
 
 
 def _is_common(words: DataFrame, limit: int) -> Column:
-    """A condition that at most `limit` short words meet, the most frequent ones. It is read off a histogram."""
-    is_short, level = F.octet_length("word") <= _COMMON_WORD_BYTES, F.floor(8 * F.log2("n_all"))
-    n_words = 0
-    for step, count in sorted(words.where(is_short).groupBy(level).count().collect(), reverse=True):
+    """A condition that at most `limit` words meet, the most frequent ones. It is read off a histogram."""
+    n_words, level = 0, F.floor(8 * F.log2("n_all"))
+    for step, count in sorted(words.groupBy(level).count().collect(), reverse=True):
         n_words += count
         if n_words > limit:
-            return is_short & (level > step)
-    return is_short
+            return level > step
+    return F.lit(True)
+
+
+def _shortened(words: pa.Array) -> pa.Array:
+    is_long = pc.greater(pc.binary_length(words), _SPELT_OUT_BYTES)
+    digests = [f" {hashlib.sha256(word.as_buffer()).hexdigest()}" for word in words.filter(is_long)]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type)) if digests else words
 
 
 def _sum_over_words(texts: DataFrame, words: DataFrame, is_common: Column) -> DataFrame:
@@ -138,6 +147,7 @@ def _sum_over_words(texts: DataFrame, words: DataFrame, is_common: Column) -> Da
 
     def sum_common(rows: pa.RecordBatch) -> dict:
         found, origins = split_words(pc.ascii_lower(rows["text"]))
+        found = _shortened(found)
         places = pc.index_in(found, common.value["word"]).fill_null(-1).to_numpy()
         is_rare = places < 0
         places, owners = places[~is_rare], origins[~is_rare]

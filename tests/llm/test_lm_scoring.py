@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import struct
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -62,6 +63,25 @@ def test_a_very_long_word_does_not_underflow():
     assert longer - long == pytest.approx(long - short)
 
 
+@pytest.mark.parametrize("window", [7, 40])
+def test_windows_change_no_sum(vocabulary, monkeypatch, window):
+    words, copies = pa.array(["-" * 200, "a", prose(40, 1).replace(" ", ""), "international" * 7]), np.arange(1, 5)
+    whole = Lattice(vocabulary, words)
+    monkeypatch.setattr("slideloom.llm.lattice._WINDOW_BYTES", window)
+    windowed = Lattice(vocabulary, words)
+    assert windowed.log_likelihoods() == pytest.approx(whole.log_likelihoods(), rel=1e-12)
+    assert np.allclose(windowed.expected_counts(copies), whole.expected_counts(copies))
+
+
+def test_a_word_of_megabytes_takes_little_more_memory_than_itself(vocabulary):
+    words = pa.array([f"{'-' * 19}é" * n for n in (1, 2, 100_000)])
+    tracemalloc.start()
+    one, two, many = Lattice(vocabulary, words).log_likelihoods()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert many == pytest.approx(one + 99_999 * (two - one)) and peak < 50 << 20
+
+
 def test_a_vocabulary_is_a_distribution(vocabulary):
     assert np.exp(vocabulary.log_p).sum() == pytest.approx(1)
     common, rare = Lattice(vocabulary, pa.array(["which", "qzxvj"])).log_likelihoods()
