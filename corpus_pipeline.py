@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slideloom.llm.mixing import mixed_documents, tempered_mixture
+from slideloom.llm.mixing import mix_sources, mixed_documents, tempered_mixture
+from slideloom.llm.packing import order_sequences
 from slideloom.llm.queries import corpus_table, packing_plan, toxicity_model
 from slideloom.llm.simhash import SimHash, drop_near_duplicates
 from slideloom.llm.toxicity import drop_toxic
@@ -16,23 +17,41 @@ from slideloom.runtime import materialise
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier learned from the folder's `labels` does not reject."""
+    """The documents that a classifier learned from the folder's `labels` does not reject.
+
+    Null and empty texts are judged by the bias alone, and very long ones whole. A score of exactly one half rejects.
+    Null ids and repeated rows are judged like any other, all columns pass unchanged, and no rows give no rows.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of SimHash near duplicates."""
+    """The document with the smallest id of each group of SimHash near duplicates.
+
+    Null, empty and wordless texts make one group, and very long ones are hashed whole. Of repeated rows, or of rows of
+    a group that tie on their id, one stays. All columns pass unchanged, and no rows give no rows.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=4, max_bits=4))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of a mix that holds large sources back to square-root weights, in the order of its schedule."""
+    """The documents of a mix that holds large sources back to square-root weights, in the order of its schedule.
+
+    A row is one block whatever its text, and the null source is a source like any other. Null ids and repeated rows
+    each take a slot, ties by content. All columns pass unchanged, and no rows give no rows.
+    """
     return mixed_documents(docs, tempered_mixture(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2,048 tokens."""
-    return packing_plan(docs)
+    """The place of every piece of every document in sequences of 2,048 tokens, numbered in the order of the mix.
+
+    Mixing the documents once more, in the proportions that they now have, gives each its slot again. A null or empty
+    text is one end token, and a very long one is cut into pieces. Null ids, repeated rows and equal lengths are placed
+    one by one. Other columns are ignored, and no rows give no rows.
+    """
+    ids = docs.select("doc_id", "source")
+    return order_sequences(materialise(packing_plan(docs)), materialise(mix_sources(ids, tempered_mixture(ids, 1))))
 
 
 STAGES = [
