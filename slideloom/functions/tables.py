@@ -13,7 +13,10 @@ RETURNS TABLE (x INT, y INT)
 RETURN SELECT inline(flatten(transform(
     CASE WHEN step < 1 THEN raise_error('the step of patch_grid must be positive')
          WHEN min_x <= max_x AND min_y <= max_y THEN sequence(min_y, max_y, step) END,
-    corner_y -> transform(sequence(min_x, max_x, step), corner_x -> struct(int(corner_x) AS x, int(corner_y) AS y))
+    corner_y -> transform(
+        sequence(min_x, greatest(min_x, max_x), greatest(step, 1)),
+        corner_x -> struct(int(corner_x) AS x, int(corner_y) AS y)
+    )
 )))"""
 
 

@@ -19,7 +19,8 @@ from slideloom.sources.tables import read_table, read_tables
 from slideloom.tasks import TUMOR
 from tests.helpers import as_tuples, assert_rows, session_settings, shuffles_of
 
-VECTORS = "features|patches|vectors"
+# Half-collected parts travel in a buffer.
+VECTORS = r"features|patches|vectors|part#\d+, buf"
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,7 @@ def test_prediction_reads_published_vectors_where_they_lie(spark, awkward_dir, b
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         for job in jobs:
             delivered, published = map(job, both)
-            assert shuffles_of(published, f"{VECTORS}|buf") == 0
+            assert shuffles_of(published, VECTORS) == 0
             assert_rows(published, as_tuples(delivered))
 
 
@@ -57,7 +58,7 @@ def test_training_shuffles_no_published_vector(spark, awkward_dir, both, tmp_pat
 
     def watch(owner, name, place):
         def watched(*arguments, original=getattr(owner, name), **options):
-            shuffles[-1] += shuffles_of(arguments[place], VECTORS if name == "add_up" else f"{VECTORS}|buf")
+            shuffles[-1] += shuffles_of(arguments[place], VECTORS)
             return original(*arguments, **options)
 
         monkeypatch.setattr(owner, name, watched)
