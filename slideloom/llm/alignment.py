@@ -23,14 +23,17 @@ from slideloom.llm.tokenizer import cut_after_words
 from slideloom.runtime import materialise
 
 _PAIR = ["a", "b"]
-_COUNTS = ("n_a", "n_b", "n_groups")
 _FIGURES = ("n_links", "n_best", "count_sum")
 # A link is sorted as one number: its row, then both ids in this many bits each.
 _ID_BITS = 20
 _ID_MASK = (1 << _ID_BITS) - 1
-_SLICE_BYTES = 2 << 20
-_ENCODED_BYTES = 1 << 16
-_REMEMBERED_BYTES = 48 << 20
+_ENCODED_BYTES = 1 << 14
+_REMEMBERED_BYTES = 64 << 20
+_LINKS = pa.list_(pa.struct({"pair": pa.int64(), "n": pa.int64()}))
+_NO_PASSAGES = pa.RecordBatch.from_pylist([], pa.schema({"passage": pa.large_string(), "groups": pa.list_(pa.int32())}))
+_NO_GROUPS = pa.RecordBatch.from_pylist(
+    [], pa.schema({"ids": pa.string(), "n_a": pa.int32(), "n_b": pa.int32(), "width": pa.int32(), "links": _LINKS})
+)
 
 
 class RatedLinks(NamedTuple):
@@ -48,18 +51,19 @@ def align_tokens(docs: DataFrame, first: SpanTokenizer, second: SpanTokenizer, w
     the `widths` of the groups in bytes.
 
     A text has no tokens if it is null or empty, or if either tokenizer's tokens do not spell it exactly. Where both
-    provably keep words apart, a task aligns each distinct word once, and a very long text takes about 60 bytes of
+    provably keep words apart, a worker aligns each distinct word once, and a very long text takes about 60 bytes of
     memory for each of its own; other texts, and very long words, take a few hundred. Rows with null or repeated ids are
     aligned like any other. Other columns are ignored, and an empty table gives an empty result.
     """
-    aligner = _Aligner(first, second)
+    # A Python worker loads a broadcast once, so the aligner that it puts there serves all its tasks.
+    aligner, per_worker = _Aligner(first, second), docs.sparkSession.sparkContext.broadcast({})
     schema = "n_a long, n_b long, n_groups long, groups string, links array<struct<a: int, b: int, n: long>>"
     schema += ", widths array<int>" if with_widths else ""
 
     def align(rows: pa.RecordBatch) -> dict:
-        return aligner.align(rows["text"], with_widths)
+        return per_worker.value.setdefault("aligner", aligner).align(rows["text"], with_widths)
 
-    return map_slices(docs.select("doc_id", whole_text()), align, schema, ["doc_id"], max_bytes=_SLICE_BYTES)
+    return map_slices(docs.select("doc_id", whole_text()), align, schema, ["doc_id"])
 
 
 def rate_links(aligned: DataFrame, max_broadcast: int = 1 << 20) -> RatedLinks:
@@ -92,65 +96,67 @@ def rate_links(aligned: DataFrame, max_broadcast: int = 1 << 20) -> RatedLinks:
 
 
 class _Aligner:
-    """Aligns texts inside a task, and remembers the alignments of the passages that it has seen."""
+    """Aligns texts inside a task. It remembers the distinct groups, and which of them each passage consists of."""
 
     def __init__(self, first: SpanTokenizer, second: SpanTokenizer) -> None:
-        self._tokenizers, self._known = (first, second), None
+        self._tokenizers, self._known = (first, second), (_NO_PASSAGES, _NO_GROUPS)
 
     def align(self, texts: pa.Array, with_widths: bool) -> dict:
-        """The columns of `align_tokens`, put together from those of the texts' passages."""
+        """The columns of `align_tokens`, put together from those of the texts' groups."""
         are_words = all(tokenizer.keeps_words_apart for tokenizer in self._tokenizers)
         spaced = pc.utf8_replace_slice(texts.cast(pa.large_string()), 0, 0, " ")
         passages, bounds = cut_after_words(spaced) if are_words else (spaced, np.arange(len(texts) + 1))
-        numbers, rows = self._number(passages, are_words), np.repeat(np.arange(len(texts)), np.diff(bounds))
-        known, has_tokens = self._known, pc.binary_length(texts).to_numpy() > 0
-        has_tokens[rows[known["n_groups"].to_numpy()[numbers] == 0]] = False
-        numbers, rows = numbers[has_tokens[rows]], rows[has_tokens[rows]]
-        bounds = _bounds(rows, len(texts))
-
-        sums = {name: np.append(0, np.cumsum(known[name].to_numpy()[numbers]))[bounds] for name in _COUNTS}
-        columns = {name: np.diff(running) for name, running in sums.items()}
+        by_passage, groups = self._look_up(passages, are_words)
+        rows, sizes = np.repeat(np.arange(len(texts)), np.diff(bounds)), by_passage.value_lengths().to_numpy()
+        has_tokens = pc.binary_length(texts).to_numpy() > 0
+        has_tokens[rows[sizes == 0]] = False
+        numbers = by_passage.flatten().to_numpy()[np.repeat(has_tokens[rows], sizes)]
+        rows = np.repeat(rows, sizes * has_tokens[rows])
+        bounds, (distinct, repeats) = _bounds(rows, len(texts)), np.unique(rows << 32 | numbers, return_counts=True)
+
+        owners, held = distinct >> 32, groups.take(distinct & 0xFFFFFFFF)
+        columns = {name: np.bincount(owners, repeats * held[name], len(texts)).astype(int) for name in ("n_a", "n_b")}
         if with_widths:
-            columns["widths"] = pa.ListArray.from_arrays(sums["n_groups"], known["widths"].take(numbers).flatten())
-        groups = _join(known["groups"].take(numbers), bounds, ";")
-        return columns | {"groups": groups, "links": _links_by_row(known["links"], numbers, rows, len(texts))}
-
-    def _number(self, passages: pa.Array, are_words: bool) -> np.ndarray:
-        """The place of each passage among the known ones, to which the new ones are added."""
-        known = [self._known] if self._known is not None and self._known.nbytes <= _REMEMBERED_BYTES else []
-        n_known = sum(map(len, known))
-        # A dictionary lists values in order of first appearance, so known passages keep their numbers.
-        numbered = pa.concat_arrays([*(some["passage"] for some in known), passages]).dictionary_encode()
-        new = byte_slices(pa.record_batch({"passage": numbered.dictionary[n_known:]}), "passage", _ENCODED_BYTES)
-        self._known = pa.concat_batches([*known, *(self._align_apart(some["passage"], are_words) for some in new)])
-        return numbered.indices[n_known:].to_numpy()
-
-    def _align_apart(self, passages: pa.Array, are_words: bool) -> pa.RecordBatch:
-        """A row for each passage. One that either tokenizer does not spell exactly has no groups."""
+            columns["widths"] = pa.ListArray.from_arrays(bounds, groups["width"].take(numbers))
+        columns |= {"n_groups": np.diff(bounds), "groups": _join(groups["ids"].take(numbers), bounds, ";")}
+        return columns | {"links": _links_by_row(held["links"], repeats, owners, len(texts))}
+
+    def _look_up(self, passages: pa.Array, are_words: bool) -> tuple[pa.ListArray, pa.RecordBatch]:
+        """The numbers of each passage's groups, and all known groups."""
+        known, groups = self._known
+        if known.nbytes + groups.nbytes > _REMEMBERED_BYTES:
+            known, groups = _NO_PASSAGES, _NO_GROUPS
+        # A dictionary lists values in order of first appearance, so what is known keeps its number.
+        numbered = pa.concat_arrays([known["passage"], passages]).dictionary_encode()
+        if len(new := pa.record_batch({"passage": numbered.dictionary[len(known) :]})):
+            aligned = (self._align_apart(some[0], are_words) for some in byte_slices(new, "passage", _ENCODED_BYTES))
+            sizes, found = zip(*aligned, strict=True)
+            groups, n_known = pa.concat_batches([groups, *found]), len(groups)
+            numbers = groups["ids"].dictionary_encode().indices.to_numpy()
+            groups = groups.filter(np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0)
+            listed = pa.ListArray.from_arrays(np.cumsum(np.concatenate([[0], *sizes])), numbers[n_known:])
+            known = pa.concat_batches([known, new.append_column("groups", listed)])
+        self._known = known, groups
+        return known["groups"].take(numbered.indices[-len(passages) :]), groups
+
+    def _align_apart(self, passages: pa.Array, are_words: bool) -> tuple[np.ndarray, pa.RecordBatch]:
+        """How many groups each passage has, and all these. One that either tokenizer does not spell has none."""
         both = [tokenizer.byte_spans(passages, are_words) for tokenizer in self._tokenizers]
         is_lossless = both[0].is_lossless & both[1].is_lossless
         (a, a_ends), (b, b_ends) = (np.stack([own.ids, own.ends])[:, is_lossless[own.passages]] for own in both)
         if max(a.max(initial=0), b.max(initial=0)) > _ID_MASK:
             raise ValueError(f"a vocabulary may have at most {_ID_MASK + 1} ids")
-        cuts = np.intersect1d(a_ends, b_ends)
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_groups, b_groups = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
         a_bounds, b_bounds = _bounds(a_groups, len(cuts)), _bounds(b_groups, len(cuts))
         passage_bounds = raw_bytes(passages)[1]
-        bounds = np.searchsorted(cuts, passage_bounds, "right")
-        starts = np.maximum(np.append(0, cuts)[:-1], np.repeat(passage_bounds[:-1], np.diff(bounds)))
+        sizes = np.diff(np.searchsorted(cuts, passage_bounds, "right"))
+        widths = cuts - np.maximum(np.append(0, cuts)[:-1], np.repeat(passage_bounds[:-1], sizes))
 
         sides = (_join(pa.array(ids).cast(pa.string()), own, ",") for ids, own in ((a, a_bounds), (b, b_bounds)))
-        link_bounds, links = _links_by_group(a_groups << _ID_BITS | a, b_groups << _ID_BITS | b, len(cuts))
-        counts = np.diff(a_bounds[bounds]), np.diff(b_bounds[bounds]), np.diff(bounds)
-        return pa.record_batch(
-            {
-                "passage": passages,
-                **dict(zip(_COUNTS, counts, strict=True)),
-                "groups": _join(pc.binary_join_element_wise(*sides, "|"), bounds, ";"),
-                "widths": pa.ListArray.from_arrays(bounds, (cuts - starts).astype(np.int32)),
-                "links": pa.ListArray.from_arrays(link_bounds[bounds], links),
-            }
-        )
+        links = _links_by_group(a_groups << _ID_BITS | a, b_groups << _ID_BITS | b, len(cuts))
+        columns = [pc.binary_join_element_wise(*sides, "|"), np.diff(a_bounds), np.diff(b_bounds), widths, links]
+        return sizes, pa.record_batch(columns, _NO_GROUPS.schema)
 
 
 def _bounds(owners: np.ndarray, n_owners: int) -> np.ndarray:
@@ -162,7 +168,7 @@ def _join(strings: pa.Array, bounds: np.ndarray, separator: str) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(bounds, strings), separator)
 
 
-def _links_by_group(a_keys: np.ndarray, b_keys: np.ndarray, n_groups: int) -> tuple[np.ndarray, pa.StructArray]:
+def _links_by_group(a_keys: np.ndarray, b_keys: np.ndarray, n_groups: int) -> pa.ListArray:
     """Each group's (pair, n), from its tokens as (group, id). Ids are counted first, so a long run costs no more."""
     (a, a_counts), (b, b_counts) = np.unique(a_keys, return_counts=True), np.unique(b_keys, return_counts=True)
     b_bounds, groups = _bounds(b >> _ID_BITS, n_groups), a >> _ID_BITS
@@ -171,15 +177,13 @@ def _links_by_group(a_keys: np.ndarray, b_keys: np.ndarray, n_groups: int) -> tu
     right = np.arange(len(left)) + (b_bounds[groups + 1] - np.cumsum(n_partners))[left]
     pairs = (a[left] & _ID_MASK) << _ID_BITS | b[right] & _ID_MASK
     links = pa.StructArray.from_arrays([pairs, a_counts[left] * b_counts[right]], ["pair", "n"])
-    return _bounds(groups[left], n_groups), links
+    return pa.ListArray.from_arrays(_bounds(groups[left], n_groups), links)
 
 
-def _links_by_row(known: pa.ListArray, numbers: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.ListArray:
-    """Add up the links of the known passages with these `numbers`, which stand in these `rows`."""
-    distinct, repeats = np.unique(rows << 32 | numbers, return_counts=True)
-    listed = known.take(distinct & 0xFFFFFFFF)
+def _links_by_row(listed: pa.ListArray, repeats: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.ListArray:
+    """Add up the links of groups that these `rows` have so many times."""
     origins, (pairs, counts) = listed.value_parent_indices().to_numpy(), listed.flatten().flatten()
-    keys = (distinct >> 32 << 2 * _ID_BITS)[origins] | pairs.to_numpy()
+    keys = (rows << 2 * _ID_BITS)[origins] | pairs.to_numpy()
     order = np.argsort(keys)
     firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
     keys, sums = keys[order[firsts]], np.add.reduceat((counts.to_numpy() * repeats[origins])[order], firsts)

@@ -62,7 +62,7 @@ class SpanTokenizer(ABC):
 
     def byte_spans(self, passages: pa.Array, are_words: bool) -> ByteSpans:
         """Encode each passage apart. They start with a space, unless they `are_words` made by `cut_after_words`."""
-        ids, owners, starts, ends = self._character_spans(passages.to_pylist(), are_words)
+        ids, owners, starts, ends = self._character_spans(passages.to_numpy(zero_copy_only=False).tolist(), are_words)
         data, _ = raw_bytes(passages)
         decoded, decoded_bounds = raw_bytes(self._token_bytes.take(ids))
         coarse = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))[ends]
@@ -144,8 +144,8 @@ class PieceSpans(SpanTokenizer):
     @cached_property
     def _token_bytes(self) -> pa.Array:
         def decode(token: int) -> bytes:
-            piece = self._library.id_to_piece(token)
-            return bytes.fromhex(piece[3:-1]) if self._library.is_byte(token) else piece.replace(WORD_MARK, " ").encode()
+            piece, is_byte = self._library.id_to_piece(token), self._library.is_byte(token)
+            return bytes.fromhex(piece[3:-1]) if is_byte else piece.replace(WORD_MARK, " ").encode()
 
         return pa.array(map(decode, range(len(self._library))))
 
