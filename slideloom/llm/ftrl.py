@@ -1,4 +1,4 @@
-"""Logistic regression by FTRL-proximal (McMahan and others, "Ad click prediction", 2013), on one shard of examples."""
+"""Logistic regression by FTRL-proximal (McMahan and others, "Ad click prediction", 2013)."""
 
 from __future__ import annotations
 

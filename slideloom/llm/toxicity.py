@@ -1,30 +1,32 @@
 """A toxicity classifier: sparse logistic regression over hashed word n-grams and skip-grams.
 
-FTRL learns from one example at a time, so the labelled texts are dealt into shards of bounded size, a task fits each,
-and Spark averages each weight over the shards that have its feature. Which features count, and their scales, is settled
-first over all shards together. L1 leaves few weights, which travel with the scoring job; scoring needs no shuffle.
+Nearly all the work is spread over tasks: hashing the labelled texts, counting every feature by class, and screening out
+the millions that show no lean towards either. What is left of a text is a few hundred numbers, and FTRL, which learns
+from one example at a time, goes through those of the bounded sample in one sequence. The model is therefore the same
+however the work is divided. L1 leaves few weights, which travel with the scoring job; scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slideloom.llm.batches import byte_slices, whole_text
+from slideloom.llm.batches import byte_slices, map_slices, whole_text
 from slideloom.llm.frames import passengers
 from slideloom.llm.ftrl import Ftrl, sigmoid
 from slideloom.llm.hashed_features import PAIR_BIT, hashed_features
-from slideloom.runtime import materialise, spread
+from slideloom.runtime import materialise, spread, task_count
+
+# Features that pass the screen are broadcast, at 12 bytes each. Training fails rather than drop any.
+MAX_CANDIDATES = 1 << 24
 
-_BIAS = -1
-_FEATURE_SLICE_BYTES = 1 << 20
 _FILTER_BITS = 22
 # A text has several pairs for each word, and most are seen too seldom to be trusted as much.
 _PAIR_SCALE = 0.25
@@ -32,21 +34,19 @@ _PAIR_SCALE = 0.25
 _CLEAN_SCALE = 0.25
 _PRIOR_TEXTS = 10
 # Features outnumber words, so they travel in packed arrays, as the gaps between sorted hashes, and not as a row each.
-_COUNTS = "shard long, part long, toxic long, gaps binary, counts binary"
-_EVIDENCE = "shard long, gaps binary, n_clean binary, n_toxic binary, n_holders binary, totals array<long>"
+_COUNTS = "part long, toxic long, total long, gaps binary, counts binary"
 
 
 @dataclass(frozen=True)
 class Training:
     """At most `max_examples` labelled rows are learned from, as evenly from both classes as they allow.
 
-    A shard holds about `shard_bytes` of text. Should more than `max_weights` weights be left, the largest are kept.
+    A task counts the features of about `slice_bytes` of text at a time, which does not change the model.
     """
 
     optimiser: Ftrl = Ftrl()
-    max_examples: int = 200_000
-    shard_bytes: int = 10 << 20
-    max_weights: int = 1 << 20
+    max_examples: int = 25_000
+    slice_bytes: int = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -63,50 +63,59 @@ class ToxicityModel:
         table[self.features >> (32 - _FILTER_BITS)] = True
         return table
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """For each text, a number from 0 to 1 that is higher the likelier it is toxic."""
+    def terms(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each of the model's features that a text has: the text's row, its place, and its weighted value."""
         rows, features, values = hashed_features(texts, lambda some: self._may_have[some >> (32 - _FILTER_BITS)])
         places, is_known = _find(features, self.features)
-        return sigmoid(self.bias + np.bincount(rows[is_known], self.weights[places] * values[is_known], len(texts)))
+        return rows[is_known], places, self.weights[places] * values[is_known]
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """For each text, a number from 0 to 1 that is higher the likelier it is toxic."""
+        rows, _, terms = self.terms(texts)
+        return sigmoid(self.bias + np.bincount(rows, terms, len(texts)))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
     """Learn from the `text` of the documents whose `doc_id` has a label `toxic` of 0 or 1.
 
-    Other labels, null ids and labels without a document are ignored. An id with both labels is toxic, repeated rows
-    count once, and a null text is empty. With nothing to learn from, the model calls every text clean.
+    Other labels, null ids and labels without a document are ignored. An id with both labels is toxic, an id counts
+    once, with the text that sorts first, and a null text is empty. With nothing to learn from, every text is clean.
     """
     chosen = F.broadcast(_choose_labels(labels, settings.max_examples))
-    examples = materialise(docs.select("doc_id", whole_text()).join(chosen, "doc_id"), large_rows=True)
-    n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = 1 + n_bytes // settings.shard_bytes
-
-    def shards() -> GroupedData:
-        dealt = spread(examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), n_shards)), "shard")
-        return dealt.distinct().groupBy("shard")
-
-    def count(rows: pa.Table) -> pa.Table:
-        return _count_shard(rows, n_shards)
-
-    def fit(rows: pa.Table, evidence: pa.Table) -> pa.Table:
-        return _fit_shard(rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]), evidence, settings.optimiser)
-
-    parts = spread(shards().applyInArrow(count, _COUNTS), "part").groupBy("part")
-    evidence = spread(parts.applyInArrow(_sum_counts, _EVIDENCE), "shard").groupBy("shard")
-    fitted = shards().cogroup(evidence).applyInArrow(fit, "feature long, weight double")
-    sums = fitted.groupBy("feature").agg(F.sum("weight").alias("weight"), F.count("*").alias("n_fits"))
-    largest = sums.orderBy(F.col("feature") != _BIAS, F.abs("weight").desc(), "feature").limit(settings.max_weights + 1)
-    features, weights, n_fits = (column.to_numpy() for column in largest.toArrow().sort_by("feature").columns)
-    if not len(features):
+    labelled = docs.select("doc_id", whole_text()).join(chosen, "doc_id").groupBy("doc_id", "toxic")
+    examples = materialise(spread(labelled.agg(F.min("text").alias("text")), "doc_id", "toxic"), large_rows=True)
+    candidates = _screen_features(examples, settings)
+    scales = docs.sparkSession.sparkContext.broadcast((candidates.features, candidates.weights))
+
+    def reduce(rows: pa.RecordBatch) -> dict:
+        owners, places, values = ToxicityModel(*scales.value, 0).terms(rows["text"])
+        texts = [slice(*bounds) for bounds in pairwise(np.searchsorted(owners, np.arange(len(rows) + 1)))]
+        packed = {"places": [_pack_gaps(places[own]) for own in texts]}
+        return packed | {"values": [values[own].astype("<f4").tobytes() for own in texts]}
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        labels, cells = rows["toxic"].to_numpy(), zip(rows["places"], rows["values"], strict=True)
+        texts = [(_unpack_gaps(places), np.frombuffer(values.as_buffer(), "<f4")) for places, values in cells]
+        importance = np.sqrt(np.bincount(labels).max() / np.bincount(labels)[labels])
+        weights, bias = settings.optimiser.fit(texts, labels, importance, len(scales.value[0]))
+        kept = np.flatnonzero(weights)
+        return pa.table({"place": np.append(kept, -1), "weight": np.append(weights[kept], bias)})
+
+    reduced = map_slices(examples, reduce, "places binary, values binary", ["doc_id", "toxic"])
+    fitted = reduced.groupBy(F.lit(0).alias("sample")).applyInArrow(fit, "place long, weight double").toArrow()
+    if not len(fitted):
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0), -np.inf)
-    return ToxicityModel(features[1:].astype(np.uint32), weights[1:], weights[0] / n_fits[0])
+    (_, *places), (bias, *weights) = fitted.sort_by("place").to_pydict().values()
+    return ToxicityModel(candidates.features[places], candidates.weights[places] * weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add the `score` of each row's whole `text`, and `predicted`, which is 1 from the `threshold` up and else 0.
 
-    Nothing but the text enters a score, and null and empty texts get that of the bias alone. Every row is kept.
-    Other columns pass through, except that those named like the new ones are replaced.
+    Nothing but the text enters a score, and null and empty texts get that of the bias alone. A very long text takes
+    about 40 bytes of memory for each of its own. Every row is kept, repeated ones too, and an empty table gives an
+    empty result. Other columns pass through, except that those named like the new ones are replaced.
     """
     scored = docs.select(passengers(docs, ["score", "predicted"]), _score(model).alias("score"))
     return scored.select("row.*", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
@@ -135,51 +144,52 @@ def _choose_labels(labels: DataFrame, limit: int) -> DataFrame:
     return unique.where(rank < 2 * limit).orderBy(rank, "doc_id").limit(limit)
 
 
-def _examples(rows: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The distinct features of each text, and their values."""
-    examples = []
-    for some in byte_slices(rows.combine_chunks().to_batches()[0], "text", _FEATURE_SLICE_BYTES):
-        owners, features, values = hashed_features(some["text"])
-        bounds = np.searchsorted(owners, np.arange(1, some.num_rows))
-        examples += zip(np.split(features, bounds), np.split(values, bounds), strict=True)
-    return examples
+def _screen_features(examples: DataFrame, settings: Training) -> ToxicityModel:
+    """The features worth fitting, with their scales in place of weights."""
+
+    def screen(part: pa.Table) -> pa.Table:
+        return _screen_part(part, settings.optimiser.l1)
+
+    count = partial(_count_features, task_count(examples.sparkSession), settings.slice_bytes)
+    parts = spread(examples.mapInArrow(count, _COUNTS), "part").groupBy("part")
+    candidates = materialise(parts.applyInArrow(screen, "feature long, scale double"))
+    if (n_candidates := candidates.count()) > MAX_CANDIDATES:
+        raise ValueError(f"{n_candidates} features are too many to send to the tasks; raise the optimiser's l1")
+    features, scales = (column.to_numpy() for column in candidates.toArrow().sort_by("feature").columns)
+    return ToxicityModel(features.astype(np.uint32), scales, 0)
 
 
-def _count_shard(rows: pa.Table, n_parts: int) -> pa.Table:
-    """How many of a shard's texts of each class have each feature. Features are dealt into parts by their hash."""
-    packed = []
-    for label in np.unique(rows["toxic"]).tolist():
-        examples = _examples(rows.filter(rows["toxic"].to_numpy() == label))
-        features, counts = np.unique(np.concatenate([features for features, _ in examples]), return_counts=True)
-        parts = (features & ~PAIR_BIT).astype(np.int64) * n_parts >> 31
-        order = np.argsort(parts, kind="stable")
-        bounds = np.searchsorted(parts[order], np.arange(1, n_parts))
-        for part, at in enumerate(np.split(order, bounds)):
-            place = {"shard": rows["shard"][0].as_py(), "part": part, "toxic": label}
-            packed.append(place | {"gaps": _pack_gaps(features[at]), "counts": _pack(counts[at])})
-    return pa.Table.from_pylist(packed)
+def _count_features(n_parts: int, slice_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of each slice and class have each feature, in parts by hash, and the `total` of those counts."""
+    for rows in (rows for batch in batches for rows in byte_slices(batch, "text", slice_bytes)):
+        owners, found, _ = hashed_features(rows["text"])
+        for label in (0, 1):
+            features, counts = np.unique(found[rows["toxic"].to_numpy()[owners] == label], return_counts=True)
+            parts = (features & ~PAIR_BIT).astype(np.int64) * n_parts >> 31
+            order = np.argsort(parts, kind="stable")
+            by_part = np.split(order, np.searchsorted(parts[order], np.arange(1, n_parts)))
+            columns = {"part": np.arange(n_parts), "toxic": [label] * n_parts, "total": [counts.sum()] * n_parts}
+            columns["gaps"] = [_pack_gaps(features[at]) for at in by_part]
+            yield pa.record_batch(columns | {"counts": [_pack(counts[at]) for at in by_part]})
 
 
-def _sum_counts(part: pa.Table) -> pa.Table:
-    """Add up one part of the features over all shards, and tell each shard the sums for those that it has.
+def _screen_part(part: pa.Table, l1: float) -> pa.Table:
+    """Add up one part of the features, scale each by how unevenly the classes have it, and keep the promising ones.
 
-    One text alone is no evidence, so features that no second text has are left out. `totals` sums all that remain.
+    As in the strong rule for the lasso (Tibshirani and others, 2012), those are the ones whose gradient under a model
+    without weights reaches half the penalty. One text alone is no evidence.
     """
-    held = [_unpack_gaps([gaps]) for gaps in part["gaps"]]
+    held = [_unpack_gaps(gaps) for gaps in part["gaps"]]
     known, numbers = np.unique(np.concatenate(held), return_inverse=True)
-    places = np.split(numbers, np.cumsum([len(features) for features in held])[:-1])
-    counts, by_shard = np.zeros((len(known), 2), np.uint32), defaultdict(list)
-    for at, shard, label, some in zip(places, part["shard"], part["toxic"], part["counts"], strict=True):
-        counts[at, label.as_py()] += _unpack([some])
-        by_shard[shard.as_py()].append(at)
-
-    is_repeated = counts.sum(axis=1) > 1
-    kept = {shard: np.unique(np.concatenate([at[is_repeated[at]] for at in own])) for shard, own in by_shard.items()}
-    n_holders = np.bincount(np.concatenate(list(kept.values())), minlength=len(known))
-    sums = {"n_clean": counts[:, 0], "n_toxic": counts[:, 1], "n_holders": n_holders}
-    packed = {name: [_pack(values[at]) for at in kept.values()] for name, values in sums.items()}
-    packed["gaps"] = [_pack_gaps(known[at]) for at in kept.values()]
-    return pa.table({"shard": list(kept), **packed, "totals": [counts[is_repeated].sum(axis=0).tolist()] * len(kept)})
+    labels = part["toxic"].to_numpy()
+    cells = 2 * numbers + np.repeat(labels, list(map(len, held)))
+    counts = np.bincount(cells, np.concatenate([_unpack(own) for own in part["counts"]]), 2 * len(known)).reshape(-1, 2)
+    known, counts = known[counts.sum(axis=1) > 1], counts[counts.sum(axis=1) > 1]
+    totals = np.bincount(labels, part["total"].to_numpy(), 2)
+    shares = (totals + 1) / (totals.sum() + 2)
+    scales = _log_count_ratios(counts, shares) * np.where(known & PAIR_BIT, _PAIR_SCALE, 1)
+    is_promising = 2 * scales * np.abs(counts[:, 1] - shares[1] * counts.sum(axis=1)) >= l1
+    return pa.table({"feature": known[is_promising].astype(np.int64), "scale": scales[is_promising]})
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -187,43 +197,21 @@ def _pack(numbers: np.ndarray) -> bytes:
     return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(cells: Iterable[pa.Scalar]) -> np.ndarray:
-    planes = [np.frombuffer(pa.input_stream(cell.as_buffer(), "zstd").read(), np.uint8) for cell in cells]
-    return np.frombuffer(b"".join(some.reshape(4, -1).T.tobytes() for some in planes), "<u4")
+def _unpack(cell: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(pa.input_stream(cell.as_buffer(), "zstd").read(), np.uint8)
+    return np.frombuffer(planes.reshape(4, -1).T.tobytes(), "<u4")
 
 
 def _pack_gaps(features: np.ndarray) -> bytes:
     return _pack(np.diff(features, prepend=0))
 
 
-def _unpack_gaps(cells: Iterable[pa.Scalar]) -> np.ndarray:
-    return np.concatenate([np.cumsum(_unpack([cell]), dtype=np.uint32) for cell in cells])
-
-
-def _fit_shard(rows: pa.Table, evidence: pa.Table, optimiser: Ftrl) -> pa.Table:
-    """One shard's bias and its part of each mean weight. Features are scaled by how unevenly the classes have them."""
-    examples, labels = _examples(rows), rows["toxic"].to_numpy()
-    known, order = np.unique(_unpack_gaps(evidence["gaps"]), return_index=True)
-    n_clean, n_toxic, n_holders = (_unpack(evidence[name])[order] for name in ("n_clean", "n_toxic", "n_holders"))
-    counts, totals = np.column_stack([n_clean, n_toxic]), np.sum(evidence["totals"].to_pylist(), axis=0)
+def _unpack_gaps(cell: pa.Scalar) -> np.ndarray:
+    return np.cumsum(_unpack(cell), dtype=np.uint32)
 
-    for i, (features, values) in enumerate(examples):
-        places, is_known = _find(features, known)
-        examples[i] = places.astype(np.int32), values[is_known]
-    scales = _log_count_ratios(counts, totals) * np.where(known & PAIR_BIT, _PAIR_SCALE, 1)
-    for numbers, values in examples:
-        values *= scales[numbers]
 
-    importance = np.sqrt(np.bincount(labels).max() / np.bincount(labels)[labels])
-    weights, bias = optimiser.fit(examples, labels, importance, len(known))
-    kept = np.flatnonzero(weights)
-    parts = weights[kept] * scales[kept] / n_holders[kept]
-    return pa.table({"feature": np.append(known[kept], _BIAS), "weight": np.append(parts, bias)})
-
-
-def _log_count_ratios(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+def _log_count_ratios(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """The size of each feature's naive Bayes weight, shrunk towards 0 (Wang and Manning, "Baselines and bigrams")."""
-    shares = (totals + 1) / (totals.sum() + 2)
     clean, toxic = np.log(counts / shares + _PRIOR_TEXTS).T
     return np.maximum(toxic - clean, _CLEAN_SCALE * (clean - toxic))
 

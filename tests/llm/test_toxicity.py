@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ def test_features_ignore_case_punctuation_and_neighbouring_rows():
     assert sorted(values[rows == 3] ** 2 * 102 / 300) == pytest.approx([1, 2, 2, 2])
 
 
-@pytest.mark.parametrize("settings", [Training(), Training(max_examples=300, shard_bytes=80_000, max_weights=60)])
+@pytest.mark.parametrize("settings", [Training(), Training(max_examples=300, slice_bytes=8000)])
 def test_held_out_accuracy(spark, settings):
     texts = [prose(40 + n % 90, n) for n in range(700)]
     rows = [(n, with_words(text, INSULTS, n) if n % 7 == 0 else text) for n, text in enumerate(texts)]
@@ -59,19 +60,54 @@ def test_held_out_accuracy(spark, settings):
     labels = labelled(spark, [(n, int(n % 7 == 0)) for n in range(500)] + [(0, 0), (None, 1), (600, None), (601, 5)])
     docs = documents(spark, rows, ["toxic", "shard"])
     model = train_toxicity(docs, labels, settings)
-    assert 0 < len(model.features) <= min(settings.max_weights, 1000)
+    assert 0 < len(model.features) <= 60
     flagged = score_toxicity(docs.where("doc_id >= 500"), model).where("predicted = 1")
     assert sorted(row.doc_id for row in flagged.collect()) == list(range(504, 701, 7))
 
 
-def test_a_term_that_no_shard_has_twice_is_learned(spark):
-    n_shards = 20
-    dealt = spark.range(1200).selectExpr("id", f"pmod(xxhash64(id), {n_shards})").collect()
-    rare = set({shard: n for n, shard in dealt if shard < 10}.values())
+def plain_model(texts, labels, ftrl=Ftrl()):
+    """The weights by feature, with the bias under None, from dictionaries and one feature at a time."""
+    hashed = (hashed_features(pa.array([text])) for text in texts)
+    examples = [dict(zip(features.tolist(), values.tolist(), strict=True)) for _, features, values in hashed]
+    counts = [Counter(f for i, own in enumerate(examples) if labels[i] == label for f in own) for label in (0, 1)]
+    shares, scales = [(own.total() + 1) / (counts[0].total() + counts[1].total() + 2) for own in counts], {None: 1}
+    for feature, n in (counts[0] + counts[1]).items():
+        lean = math.log(counts[1][feature] / shares[1] + 10) - math.log(counts[0][feature] / shares[0] + 10)
+        scale = max(lean, -lean / 4) / (4 if feature >> 31 else 1)
+        if n > 1 and scale * abs(counts[1][feature] - shares[1] * n) >= ftrl.l1 / 2:
+            scales[feature] = scale
+
+    def weight(f):
+        return -math.copysign(max(abs(z[f]) - (f is not None) * ftrl.l1, 0), z[f]) / (1 + squares[f] ** 0.5 + ftrl.l2)
+
+    z, squares, order = Counter(), Counter(), np.random.default_rng(ftrl.seed)
+    for i in (i for _ in range(ftrl.epochs) for i in order.permutation(len(texts))):
+        values = {f: value * scales[f] for f, value in (examples[i] | {None: 1}).items() if f in scales}
+        error = 1 / (1 + math.exp(-sum(weight(f) * value for f, value in values.items()))) - labels[i]
+        for f, value in values.items():
+            gradient = math.sqrt(max(map(labels.count, (0, 1))) / labels.count(labels[i])) * error * value
+            z[f] += gradient - (math.sqrt(squares[f] + gradient**2) - math.sqrt(squares[f])) * weight(f)
+            squares[f] += gradient**2
+    return {f: weight(f) * scale for f, scale in scales.items() if weight(f)}
+
+
+@pytest.mark.parametrize("slice_bytes", [1 << 21, 2000])
+def test_the_model_is_that_of_plain_ftrl_however_the_work_is_divided(spark, slice_bytes):
+    labels = [int(n % 5 == 0) for n in range(150)]
+    texts = [with_words(prose(50, n), INSULTS, n) if label else prose(50, n) for n, label in enumerate(labels)]
+    settings, expected = Training(slice_bytes=slice_bytes), plain_model(texts, labels)
+    model = train_toxicity(documents(spark, list(enumerate(texts))), labelled(spark, enumerate(labels)), settings)
+    learned = dict(zip(model.features.tolist(), model.weights, strict=True)) | {None: model.bias}
+    assert learned == pytest.approx(expected, abs=1e-5)
+    assert model.score(pa.array([f"{texts[1] * 9000} {with_words(prose(20_000, 1), INSULTS, 1) * 40}"])) > 0.5
+
+
+def test_a_term_that_no_slice_has_twice_is_learned(spark):
+    rare = range(1, 1200, 120)
     # The rare insult is made up for the test.
     insults = {n: INSULTS for n in range(0, 1200, 7)} | dict.fromkeys(rare, ["zorkwit"])
     rows = [(n, with_words(prose(60, n), insults[n], n) if n in insults else prose(60, n)) for n in range(1200)]
-    settings = Training(shard_bytes=sum(len(text.encode()) for _, text in rows) // n_shards + 1)
+    settings = Training(slice_bytes=1)
     labels = labelled(spark, [(n, int(n in insults)) for n, _ in rows])
     model = train_toxicity(documents(spark, rows), labels, settings)
     clean = [prose(60, n) for n in range(2000, 2020)]
