@@ -39,6 +39,12 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar
     topbar""".split()
 )
+# Words that say nothing of what an element is about. A name with any other word, such as "related-work", only hints.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container content form global icons inner item
+    items js left link links list main media page panel post posts primary reader right section site slot stories text
+    thread top unit user widget wrap wrapper""".split()
+)
 # Names with one of these words, such as "has-sidebar" or "tag-cookies", describe an element instead of naming it.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
@@ -59,7 +65,8 @@ class Element:
     """An element that holds the page's blocks from `first` up to `end`.
 
     `key` hashes the tags and texts of its subtree, but no attributes, which vary from page to page in one template.
-    `role` is what its markup declares: "article", "main", "header", "furniture", "likely furniture" or nothing.
+    `role` is what its markup declares: "article", "main", "header", "furniture", "likely furniture" or nothing; or
+    "hinted" if a name only hints at furniture.
     """
 
     tag: str
@@ -153,16 +160,19 @@ def _role(tag: str, attributes: str) -> str | None:
     if tag in _FURNITURE:
         return "furniture"
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes) if tag != "body"}
-    declared, words = values.get("role", "").lower(), set()
+    declared, words, is_named = values.get("role", "").lower(), set(), False
     for name in f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}".split():
         if _DESCRIBING_WORDS.isdisjoint(in_name := [word.lower() for word in _NAME_WORD.findall(name)]):
             words.update(in_name)
+            is_named |= set() < set(in_name) - _LAYOUT_WORDS <= _FURNITURE_WORDS
     if declared in _FURNITURE_ROLES or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         return "furniture"
     if "main" in (tag, declared):
         return "main"
-    if tag == "form" or not words.isdisjoint(_FURNITURE_WORDS):
+    if tag == "form" or is_named:
         return "likely furniture"
     if "article" in (tag, declared):
         return "article"
+    if not words.isdisjoint(_FURNITURE_WORDS):
+        return "hinted"
     return "header" if tag == "header" or ("header" in words and tag not in HEADINGS) else None

@@ -3,52 +3,70 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from itertools import accumulate
+from typing import NamedTuple
 
 from slideloom.llm.html_tree import PROSE, Element, Page
 
+# Tags of the parts of an article, as opposed to those of what holds it.
+_PARTS = PROSE | frozenset(
+    "caption dd dl dt figcaption figure header hgroup li ol section table tbody td tfoot th thead tr ul".split()
+)
+# How much more an element's text counts if its tag declares it the content, and if it has the headline.
+_DECLARED, _HEADED = 2, 4
+# Text counts less outside paragraphs, and where markup vouches for an element, text that recurs still counts a little.
+_LOOSE_TEXT, _RECURRING_TEXT = 0.5, 0.1
+# Beside the best article element, one with less than this share of its weight is a teaser or a comment.
+_FELLOW_ARTICLE = 0.25
+
+
+class _Choice(NamedTuple):
+    """The elements whose subtrees are the article, and whether markup declares that nothing else is."""
+
+    tops: set[Element]
+    is_declared: bool
+
 
 def article_blocks(page: Page, shares: Mapping[int, float], article_share: float) -> tuple[list[str], int]:
     """The article's blocks, and how many characters were deleted as template.
 
-    `shares` has, for each recurring subtree's key, the share of the host's pages that hold it. Around the article
-    every such subtree is template. Inside it, one must reach `article_share`, because articles quote and repeat each
-    other. What recurrence cannot show, such as comments, changing adverts or the menus of a host with a single page,
-    is then removed by its markup.
+    `shares` has, for each recurring subtree's key, the share of the host's pages that hold it. The article is where
+    most of the text is that does not recur. Around it every recurring subtree is template. Inside it, one must reach
+    `article_share`, because articles quote and repeat each other. What recurrence cannot show, such as comments,
+    changing adverts or the menus of a host with a single page, is then removed by its markup.
     """
-    chars = _totals([len(block) for block in page.blocks])
-    furniture = _furniture(page, chars)
-    declared = _declared_article(page, furniture, chars)
-    article = _with_descendants(page, declared or _densest_prose(page, furniture, shares))
-    around = _with_ancestors(page, article)
+    chars = _totals(map(len, page.blocks))
+    headed = _with_ancestors(page, {element for element in page.elements if element.tag == "h1"})
+    furniture = _furniture(page, chars, headed)
+    tops, is_declared = _choose_article(page, furniture, shares)
+    around = _with_ancestors(page, tops)
+    furniture |= _with_descendants(page, {e for e in page.elements if tops and e.role == "article"} - around - headed)
+    article = _with_descendants(page, tops) - furniture
 
     recurring = [element for element in page.elements if element.key in shares]
     inside = {element for element in recurring if element in article and shares[element.key] >= article_share}
-    if 2 * sum(chars(element) for element in inside if element.tag in PROSE) > _article_chars(page, article):
+    n_article_chars = sum(len(block) for block, owner in zip(page.blocks, page.owners, strict=True) if owner in article)
+    if 2 * sum(chars(element) for element in inside if element.tag in PROSE) > n_article_chars:
         # Paragraphs that make up most of an article are the article, even if most of the host's pages copy them.
-        inside = {element for element in inside if element.tag not in PROSE}
-    template = _with_descendants(page, inside | {element for element in recurring if element not in around})
+        inside -= _with_ancestors(page, {element for element in inside if element.tag in PROSE})
+    template = _with_descendants(page, inside | (set(recurring) - around - article))
 
     kept, n_template_chars = [], 0
     for block, link_chars, owner in zip(page.blocks, page.link_chars, page.owners, strict=True):
         if owner in template:
             n_template_chars += len(block)
-        elif owner not in furniture and (owner in article or (not declared and 2 * link_chars <= len(block))):
+        elif owner in article or not (is_declared or owner in furniture or 2 * link_chars > len(block)):
             kept.append(block)
     return kept, n_template_chars
 
 
-def _totals(amounts: list[int]) -> Callable[[Element], int]:
+def _totals(amounts: Iterable[float]) -> Callable[[Element], float]:
     """A function that sums an amount per block over an element."""
     before = [0, *accumulate(amounts)]
     return lambda element: before[element.end] - before[element.first]
 
 
-def _article_chars(page: Page, article: set[Element]) -> int:
-    return sum(len(block) for block, owner in zip(page.blocks, page.owners, strict=True) if owner in article)
-
-
 def _with_descendants(page: Page, tops: set[Element]) -> set[Element]:
     found = set(tops)
     for element in page.elements if tops else ():
@@ -65,42 +83,65 @@ def _with_ancestors(page: Page, bottoms: set[Element]) -> set[Element]:
     return found
 
 
-def _furniture(page: Page, chars: Callable[[Element], int]) -> set[Element]:
+def _furniture(page: Page, chars: Callable[[Element], float], headed: set[Element]) -> set[Element]:
     """Everything that markup sets apart from the article.
 
     A form, or an element with a telling name, is spared if it wraps the page: if it holds the main element, or the
-    headline and most of the text. A header belongs to the content if it lies inside it, or has the headline and stands
-    beside paragraphs. An article inside another is a comment.
+    headline and most of the text. One with a mere hint in its name is also spared if it has prose and stands in the
+    content. A header belongs to the content if it lies inside it, or has the headline and stands beside paragraphs. An
+    article inside another is a comment.
     """
-    by_role = {role: set() for role in ("article", "main", "header", "furniture", "likely furniture", None)}
+    by_role = {role: set() for role in ("article", "main", "header", "furniture", "likely furniture", "hinted", None)}
     for element in page.elements:
         by_role[element.role].add(element)
-    headed = _with_ancestors(page, {element for element in page.elements if element.tag == "h1"})
-    large = {element for element in by_role["likely furniture"] if 2 * chars(element) > chars(page.elements[0])}
+    named = by_role["likely furniture"] | by_role["hinted"]
+    large = {element for element in named if 2 * chars(element) > chars(page.elements[0])}
     wrappers = _with_ancestors(page, by_role["main"]) | (headed & large)
     in_article, in_main = _with_descendants(page, by_role["article"]), _with_descendants(page, by_role["main"])
     comments = {element for element in by_role["article"] - headed if element.parent in in_article}
     with_prose = {element.parent for element in page.elements if element.tag == "p" and element.parent.tag == "div"}
     headers = {element for element in by_role["header"] if element.parent not in with_prose or element not in headed}
     headers -= in_article | in_main | wrappers
-    return _with_descendants(page, by_role["furniture"] | (by_role["likely furniture"] - wrappers) | headers | comments)
+    if by_role["hinted"]:
+        link_chars = _totals(page.link_chars)
+        content = in_article | in_main | (headed & {e for e in page.elements if e.tag in ("div", "section")})
+        wordy = by_role["hinted"] & _with_ancestors(page, {element for element in page.elements if element.tag == "p"})
+        named -= {e for e in wordy if e.parent in content and 2 * link_chars(e) < chars(e)}
+    return _with_descendants(page, by_role["furniture"] | (named - wrappers) | headers | comments)
 
 
-def _declared_article(page: Page, furniture: set[Element], chars: Callable[[Element], int]) -> set[Element]:
-    """The article elements or, failing those, the main element. Teasers, which are mostly links, do not count."""
-    link_chars = _totals(page.link_chars)
-    for role in ("article", "main"):
-        marked = (element for element in page.elements if element.role == role and element not in furniture)
-        if found := {element for element in marked if 2 * link_chars(element) < chars(element)}:
-            return found
-    return set()
+def _choose_article(page: Page, furniture: set[Element], shares: Mapping[int, float]) -> _Choice:
+    """The container with the most text of the page's own. Tags and the headline only add weight to that.
 
+    Text belongs to the article element around it, or else to the main element, or else to the element that holds its
+    paragraph, list or section.
+    """
+    holders: dict[Element, Element] = {}
+    for element in page.elements:
+        outer = holders.get(element.parent, element)
+        is_part = outer.role in ("article", "main") or (element.tag in _PARTS and element.role != "main")
+        holders[element] = outer if is_part and element.role != "article" else element
 
-def _densest_prose(page: Page, furniture: set[Element], shares: Mapping[int, float]) -> set[Element]:
-    """The paragraphs and headings of the element in which they hold the most text that is the page's own."""
-    own_text = Counter()
+    titled = {holders[element] for element in page.elements if element.tag == "h1" and element not in furniture}
+    weights = Counter()
     for block, link_chars, owner in zip(page.blocks, page.link_chars, page.owners, strict=True):
-        if owner.tag in PROSE and owner not in furniture:
-            own_text[owner.parent] += (len(block) - link_chars) * max(0.0, 1 - 2 * shares.get(owner.key, 0))
-    densest = {parent for parent, amount in own_text.most_common(1) if amount}
-    return {element for element in page.elements if element.parent in densest and element.tag in PROSE}
+        if owner not in furniture and 2 * link_chars <= len(block):
+            holder = holders[owner]
+            hints = (_DECLARED if holder.role in ("article", "main") else 1) * (_HEADED if holder in titled else 1)
+            novelty = max(1 - 2 * shares.get(owner.key, 0), _RECURRING_TEXT if hints > 1 else 0)
+            weights[holder] += (len(block) - link_chars) * novelty * hints * (1 if owner.tag in PROSE else _LOOSE_TEXT)
+    for best, weight in (+weights).most_common(1):
+        if best.role == "article":
+            fellows = (element for element, own in weights.items() if own >= _FELLOW_ARTICLE * weight)
+            return _Choice({element for element in fellows if element.role == "article"}, True)
+        if best.tag in ("", "body"):
+            return _Choice(_loose_parts(page, best), False)
+        return _Choice({best}, best.role == "main")
+    return _Choice(set(), False)
+
+
+def _loose_parts(page: Page, body: Element) -> set[Element]:
+    """The paragraphs, and the lists and tables that are not mostly links, that stand directly in the body."""
+    chars, link_chars = _totals(map(len, page.blocks)), _totals(page.link_chars)
+    parts = (element for element in page.elements if element.parent is body and element.tag in _PARTS)
+    return {element for element in parts if element.tag in PROSE or 2 * link_chars(element) < chars(element)}

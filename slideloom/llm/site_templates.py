@@ -25,13 +25,15 @@ from slideloom.runtime import materialise
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 # Counted along with the subtrees, this stand-in for "any page" gives each host's number of pages.
 _ANY_PAGE = -1
+# Pages are near copies if they agree in their longest blocks, up to this share of their text.
+_BULK = 0.8
 
 
 @dataclass(frozen=True)
 class Templates:
     """A subtree is template if at least `min_pages` pages of a host hold it, however many the host has.
 
-    Inside an article it takes `article_share` of all. Pages with the same article count as one, and shares are
+    Inside an article it takes `article_share` of all. Copies and near copies of a page count as one, and shares are
     taken of two more pages than the host has, so that a few pages prove little. Up to `max_broadcast` recurring
     subtrees, at 16 bytes each, are broadcast; more are joined to their pages, with the same result.
     """
@@ -48,9 +50,10 @@ def extract_main_text(pages: DataFrame, settings: Templates = Templates()) -> Da
     scripts, styles and reader comments. Character references are decoded, white space becomes single spaces, and
     blocks are joined by a space in page order.
 
-    Null html is empty and gives the empty text; broken markup is read as far as it goes. A page whose url is null or
-    names no host has no template and is cleaned by its markup alone. Rows with null or repeated ids each get their
-    result. Other columns are ignored, and an empty table gives an empty result.
+    Null html is empty and gives the empty text; broken markup is read as far as it goes, and a very long page whole,
+    in time and memory in proportion to it. Of containers with equally much text the first is the article. A page whose
+    url is null or names no host has no template and is cleaned by its markup alone. Rows with null or repeated ids
+    each get their result. Other columns are ignored, and an empty table gives an empty result.
     """
     host = F.lower(F.regexp_extract(F.col("url").cast("string"), _HOST, 1))
     site = F.when(host != "", F.shiftrightunsigned(F.xxhash64(host), 1)).alias("site")
@@ -71,13 +74,14 @@ def _parse(rows: pa.RecordBatch) -> Iterator[Page]:
 
 
 def _list_subtrees(rows: DataFrame) -> DataFrame:
-    """Per page: the `keys` of its subtrees, and a hash of its `article` as far as markup alone tells it."""
+    """Per page: the `keys` of its subtrees, and a hash of the bulk of its `article` as far as markup alone tells it."""
 
     def describe(some: pa.RecordBatch) -> dict:
         articles, keys = [], []
         for page in _parse(some):
-            blocks, _ = article_blocks(page, {}, 1.0)
-            articles.append(xxh3_64_intdigest(" ".join(blocks).encode()) >> 1)
+            blocks = sorted(article_blocks(page, {}, 1.0)[0], key=len, reverse=True)
+            sizes = np.cumsum([0, *map(len, blocks)])
+            articles.append(xxh3_64_intdigest(" ".join(blocks[: sizes.searchsorted(_BULK * sizes[-1])]).encode()) >> 1)
             keys.append(list({element.key for element in page.elements if element.parts}))
         return {"article": articles, "keys": keys}
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from html import unescape
+from urllib.parse import urlsplit
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,8 +15,12 @@ from slideloom.llm.html_tree import Page
 from slideloom.llm.main_text import article_blocks
 from slideloom.llm.site_templates import Templates, extract_main_text
 from slideloom.runtime import local_table
+from tests.helpers import table_rows
 from tests.llm.samples import in_order
 
+# The stories and comments in this file are made up.
+STORY = "The bridge over the river was opened again on Monday, after two years of repairs."
+
 
 def text_of(html):
     return " ".join(article_blocks(Page(html), {}, 1.0)[0])
@@ -38,6 +47,12 @@ def extract(spark, rows, templates=Templates()):
         ("<article><h2 id=related>a</h2><pre>b <span class=comment>c</span></pre></article>", "a b c"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p>d<p>cut <b", "a b c d cut"),
         ("<header><h1>Site</h1></header><div><div class=entry-header><h1>Title</h1></div><p>a</div>", "Title a"),
+        (f"<main><p>{STORY}</p><article><p>First! nice post</p></article></main>", STORY),
+        (f"<main><p>{STORY}</p></main><article>First! nice post</article>", STORY),
+        (f"<div><h1>Open</h1><p>{STORY}</div><article><h2>Next</h2><p>Why ferries are back</article>", f"Open {STORY}"),
+        (f"<article><h1>Open</h1><p>{STORY}</p></article><article><p>Why ferries are back</article>", f"Open {STORY}"),
+        ("<article>a<section id=related-work><p>b</section><div id=social-impact><p>c</div></article>", "a b c"),
+        ("<article>a<div class=related-posts><p>x</div><div id=related-news><p><a>y</a></div></article>", "a"),
         ("<nav>only a menu</nav><script>never closed", ""),
     ],
 )
@@ -94,5 +109,44 @@ def test_copies_of_an_article_are_not_a_template(spark):
     assert all(row.text.startswith("The same long story") for row in extract(spark, rows))
 
 
+def test_near_copies_keep_their_story_and_lists_their_common_items(spark):
+    def recipe(n):
+        items = f"<li>Spice {n}</li>" + "<li>Salt</li>" * (n < 3)
+        return f"<div>Kitchen Corner</div><div><h1>Dish {n}</h1><p>Stir for {n} minutes.</p><ul>{items}</ul></div>"
+
+    rows = [(n, f"http://food.example/{n}", recipe(n)) for n in range(200)]
+    for first, story in ((1000, f"<p>{STORY}</p>"), (2000, "<h1>Open</h1><p>The bridge is open again.</p>")):
+        pages = (f"<div>{story}</div><div>Viewed {n} times</div>" for n in range(3))
+        rows += [(page_id, f"http://{first}.example/", html) for page_id, html in enumerate(pages, first)]
+    found = {row.page_id: row.text for row in extract(spark, rows)}
+    assert all(found[n] == f"Dish {n} Stir for {n} minutes. Spice {n}{' Salt' * (n < 3)}" for n in range(200))
+    assert all(STORY in found[1000 + n] and "Open The bridge is open again." in found[2000 + n] for n in range(3))
+
+
+def test_without_telling_markup_the_counts_alone_remove_the_template(spark, generated_dir):
+    def plain(html):
+        return " ".join(unescape(re.sub("<[^>]*>", " ", html)).split())
+
+    rows, parts, holders = [], {}, defaultdict(set)
+    for page in table_rows(generated_dir, "pages"):
+        host, story = urlsplit(page.url).hostname, re.search("<article>(.*)</article>", page.html, re.S)[1]
+        around = [f"News of {host}", f"Desk {page.page_id % 7}", f"No. {page.page_id}"]
+        parts[page.page_id] = host, around, plain(story)
+        rows.append((page.page_id, page.url, "".join(f"<div>{part}</div>" for part in [*around, story])))
+        for part in around:
+            holders[host, part].add(story)
+    found, idle = ({row.page_id: row.text for row in extract(spark, rows, Templates(n))} for n in (3, 10**9))
+    expected = {
+        page_id: " ".join([*(part for part in around if len(holders[host, part]) < 3), story])
+        for page_id, (host, around, story) in parts.items()
+    }
+    assert found == expected != idle
+
+
+def test_a_page_of_megabytes_is_kept_whole(spark):
+    (row,) = extract(spark, [(1, "http://long.example/", f"<article>{f'<p>{STORY}</p>' * 40_000}</article>")])
+    assert row.text == " ".join([STORY] * 40_000)
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract(spark, []) == []
