@@ -167,7 +167,8 @@ def _schedule(drawn: DataFrame, mixture: Mixture | Quotas) -> DataFrame:
     turns = materialise(pfair.schedule(spark, shares, min(n_slots, sum(shares))))
     repeats = n_slots >= sum(shares)
     if mixture.n_slots is None:
-        missing = local_table(spark, ends, "source_no int, block long").selectExpr("*", "0 seat", "1 n_seats", "0 through")
+        alone = "0 AS seat", "1 AS n_seats", "0 AS through"
+        missing = local_table(spark, ends, "source_no int, block long").selectExpr("*", *alone)
         n_slots = _with_slots(missing, turns, shares, repeats).agg(F.min("slot")).first()[0]
     return _with_slots(blocks, turns, shares, repeats).selectExpr("*", f"coalesce(slot < {n_slots}, false) AS in_mix")
 

@@ -93,7 +93,7 @@ def pack_pieces(pieces: DataFrame, settings: Packing = Packing()) -> DataFrame:
     stored, fits = materialise(rows), F.expr(f"(length BETWEEN 1 AND {settings.capacity}) IS TRUE")
     histogram = dict(stored.where(fits).groupBy("length").count().collect())
     bins = pack_lengths(histogram, settings.capacity, settings.max_steps)
-    log.info("packed into %d sequences; at least %d are needed", bins.total(), lower_bound(histogram, settings.capacity))
+    log.info("packed %d sequences; the lower bound is %d", bins.total(), lower_bound(histogram, settings.capacity))
 
     n_slices = 1 + max(histogram.values(), default=0) // settings.slice_pieces
     # Only masses of equal rows can crowd a slice. Their stored row numbers tell them apart.

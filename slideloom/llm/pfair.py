@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slideloom.operators.ordering import running, running_totals
+from slideloom.functions.basics import exprs
+from slideloom.operators.ordering import over, running, running_totals
 from slideloom.runtime import local_table, materialise, spread
 
 # The product of two numbers up to this is exact in Spark's decimals, and the quotient of the two fits a long.
@@ -25,14 +26,11 @@ _FEWEST_STRETCH_SLOTS = 1024
 _STRETCHES_PER_SLICE = 4096
 
 
-def whole_number(period: int) -> str:
-    """SQL for the period, in a type in which its product with a block's number is exact."""
-    return f"{period}L" if period < 1 << 24 else f"cast({period} AS decimal(19, 0))"
-
-
 def window_of(block: str, share: str, period: int) -> tuple[str, str]:
     """SQL for the release and the deadline of a block of a source that has `share` slots in every `period`."""
-    return f"{block} * {whole_number(period)} div {share}", f"(({block} + 1) * {whole_number(period)} - 1) div {share} + 1"
+    # The period gets a type in which its product with a block's number is exact.
+    whole = f"{period}L" if period < 1 << 24 else f"cast({period} AS decimal(19, 0))"
+    return f"{block} * {whole} div {share}", f"(({block} + 1) * {whole} - 1) div {share} + 1"
 
 
 def schedule(spark: SparkSession, shares: Sequence[int], n_slots: int) -> DataFrame:
@@ -52,7 +50,7 @@ def schedule(spark: SparkSession, shares: Sequence[int], n_slots: int) -> DataFr
 
 
 def _released_blocks(spark: SparkSession, shares: Sequence[int], width: int, n_stretches: int) -> DataFrame:
-    """Every block that is released in some `stretch`, and `dip`: how the backlog then compares with the stretch's first.
+    """Every block that is released in some `stretch`, and `dip`: how far the backlog has moved there by then.
 
     The backlog is the number of blocks that are released but not served. No choice of blocks changes it, and it is
     lowest just before a release. `later_dip` is the lowest of those that follow within the stretch.
@@ -60,13 +58,15 @@ def _released_blocks(spark: SparkSession, shares: Sequence[int], width: int, n_s
     period = sum(shares)
     rows = [(number, share, -(-n_stretches * width * share // period)) for number, share in enumerate(shares)]
     sources = local_table(spark, rows, "source_no int, share long, n_turns long")
-    runs = spread(sources.selectExpr("*", f"explode(sequence(0L, n_turns - 1, {width})) AS first"), "source_no", "first")
-    turns = runs.selectExpr("source_no", "share", f"explode(sequence(first, least(first + {width}, n_turns) - 1)) turn")
+    runs = sources.selectExpr("*", f"explode(sequence(0L, n_turns - 1, {width})) AS first")
+    turn = f"explode(sequence(first, least(first + {width}, n_turns) - 1)) AS turn"
+    turns = spread(runs, "source_no", "first").selectExpr("source_no", "share", turn)
     release, deadline = window_of("turn", "share", period)
     blocks = turns.selectExpr("source_no", "turn", f"{release} AS release", f"{deadline} AS deadline")
     dip = f"rank() OVER (PARTITION BY stretch ORDER BY release) - 1 - release % {width} AS dip"
-    later = "min(dip) OVER (PARTITION BY stretch ORDER BY release DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return blocks.selectExpr("*", f"release div {width} AS stretch").selectExpr("*", dip).selectExpr("*", f"{later} later_dip")
+    later = over(["stretch"], "release DESC", "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    dipped = blocks.selectExpr("*", f"release div {width} AS stretch").selectExpr("*", dip)
+    return dipped.selectExpr("*", f"min(dip) {later} AS later_dip")
 
 
 def _waiting(blocks: DataFrame, width: int, n_stretches: int) -> DataFrame:
@@ -76,7 +76,7 @@ def _waiting(blocks: DataFrame, width: int, n_stretches: int) -> DataFrame:
     blocks are due sooner, so these are served only when the backlog leaves no room for them. Of those released by some
     time, no more can wait than the lowest backlog since; within that room, the ones that are due last stay.
     """
-    counted = blocks.groupBy("stretch").agg(F.count("*").alias("n"), F.expr(f"min(if(release % {width} > 0, dip, NULL)) low"))
+    counted = blocks.groupBy("stretch").agg(*exprs("count(*) AS n", f"min(if(release % {width} > 0, dip, NULL)) low"))
     stretches = blocks.sparkSession.range(n_stretches).toDF("stretch").join(counted, "stretch", "left").fillna(0, ["n"])
     slice_no, growth = F.expr(f"stretch div {_STRETCHES_PER_SLICE}"), {"at_end": f"n - {width}"}
     summed = running_totals(stretches.selectExpr("*", "0 AS mix"), ["mix"], slice_no, "stretch", growth)
@@ -101,7 +101,8 @@ def _take_places(rows: DataFrame, queue: str) -> DataFrame:
         queue,
         struct(repeat('o', int(size(queue) + greatest(array_max(queue.wish), 0))) AS free, '' AS taken),
         (state, member) -> transform(
-            array({found}), at -> struct(overlay(state.free, 'x', at) AS free, concat(state.taken, ',', at - 1) AS taken)
+            array({found}),
+            at -> struct(overlay(state.free, 'x', at) AS free, concat(state.taken, ',', at - 1) AS taken)
         )[0],
         state -> cast(split(substring(state.taken, 2), ',') AS array<int>)
     )"""

@@ -112,7 +112,8 @@ def test_any_weights_stay_within_one_block(spark, n_sources):
     weights = {f"site{n}": draw.random() ** 4 for n in range(n_sources)} if n_sources > 2 else {"a": 0.99999, "b": 1e-5}
     shares = {name: weight / math.fsum(weights.values()) for name, weight in weights.items()}
     docs = corpus(spark, {name: 20 + int(share * n_slots) for name, share in shares.items()})
-    mix = sorted(mix_sources(docs, Mixture(weights, n_slots=n_slots)).where("in_mix").select("slot", "source").collect())
+    placed = mix_sources(docs, Mixture(weights, n_slots=n_slots))
+    mix = sorted(placed.where("in_mix").select("slot", "source").collect())
     assert [slot for slot, _ in mix] == list(range(n_slots))
     served = Counter()
     for slot, source in mix:

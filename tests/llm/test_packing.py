@@ -88,7 +88,8 @@ def test_slices_cost_no_sequence_and_a_mix_orders_them(spark):
     draw = random.Random(2)
     rows = [(n, 0, min(int(draw.expovariate(0.01)) + 1, 256)) for n in range(3000)]
     packed = pack_pieces(local_table(spark, rows, "doc_id long, piece int, length int"), Packing(256, slice_pieces=10))
-    ordered = order_sequences(materialise(packed), spark.range(3000).selectExpr("id AS doc_id", "5000 - id AS slot"), 99)
+    slots = spark.range(3000).selectExpr("id AS doc_id", "5000 - id AS slot")
+    ordered = order_sequences(materialise(packed), slots, slice_slots=99)
     sequences = grouped(ordered.collect(), lambda row: row.sequence_id)
     assert list(sequences) == list(range(len(sequences)))
     assert len(sequences) <= len(plain_best_fit([length for *_, length in rows], 256))

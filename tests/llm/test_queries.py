@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from html import unescape
 
 import duckdb
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from slideloom.llm import queries
+from slideloom.llm.tokenizer import tokenizer_file
 from slideloom.runtime import local_table, materialise
-from tests.helpers import assert_rows, table_rows
+from tests.helpers import assert_rows, grouped, table_rows
 from tests.llm.samples import odd_rows, prose
+from tests.llm.test_alignment import plain_alignment, plain_ratings
+from tests.llm.test_resampling import plain_draw
 from tests.llm.test_toxicity import INSULTS, with_words
 
 
@@ -54,7 +60,81 @@ def test_held_out_toxicity_of_generated_documents(spark, generated_dir):
     labels = {row.doc_id: row.toxic for row in table_rows(generated_dir, "labels")}
     scored = [row for row in queries.toxicity_scores(spark, generated_dir).collect() if row.held_out]
     right = [row.predicted == labels[row.doc_id] for row in scored if row.doc_id in labels]
-    assert sum(right) >= 0.93 * len(right)
+    assert sum(right) >= 0.97 * len(right)
+    assert np.mean([row.predicted for row in scored if labels.get(row.doc_id)]) >= 0.8
+
+
+def test_held_out_languages_of_generated_documents(spark, generated_dir):
+    docs = {row.doc_id: row for row in table_rows(generated_dir, "documents")}
+    found = queries.document_languages(spark, generated_dir)
+    assert found.columns[:4] == ["doc_id", "held_out", "lang_pred", "score"]
+    rows = found.collect()
+    assert sorted(row[:2] for row in rows) == [(n, zlib.crc32(b"%d" % n) % 3 == 1) for n in sorted(docs)]
+    assert np.mean([row.lang_pred == docs[row.doc_id].lang for row in rows if row.held_out]) >= 0.97
+
+
+def test_the_importance_sample_of_generated_documents(spark, generated_dir):
+    docs = [(row.doc_id, row.text) for row in table_rows(generated_dir, "documents")]
+    drawn = plain_draw(docs, [row.text for row in table_rows(generated_dir, "benchmark")])
+    assert_rows(queries.importance_sample(spark, generated_dir), [(row[0], *row[2:]) for row in drawn])
+
+
+@pytest.fixture(scope="module")
+def small(spark, tmp_path_factory):
+    """A data folder of odd texts with distinct ids, and its texts."""
+    folder, texts = tmp_path_factory.mktemp("small"), dict(enumerate(text for _, text in odd_rows()))
+    write_corpus(spark, folder, [(*row, None) for row in texts.items()], [])
+    return str(folder), {doc_id: text or "" for doc_id, text in texts.items()}
+
+
+def test_token_counts_mark_what_overflows_a_context(spark, small):
+    library = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    sizes = {n: (len(text.encode()), len(library.encode(text))) for n, text in small[1].items()}
+    assert_rows(queries.token_counts(spark, small[0]), [(n, *own, own[1] > 1024) for n, own in sizes.items()])
+
+
+def test_lattice_scores_learn_from_nine_tenths(spark, small):
+    rows = [(n, zlib.crc32(b"%d" % n) % 10 == 0, len(text.encode().split()) + 1) for n, text in small[1].items()]
+    n_trained = sum(n_tokens for _, is_held_out, n_tokens in rows if not is_held_out)
+    scored = queries.lattice_scores(spark, small[0]).select("doc_id", "held_out", "n_tokens", "train_tokens")
+    assert_rows(scored, [(*row, n_trained) for row in rows])
+
+
+def test_simhash_groups_join_copies_and_wordless_texts(spark, small):
+    rows, first_with = queries.simhash_groups(spark, small[0]).collect(), {}
+    firsts = {n: first_with.setdefault(tuple(text.encode().split()), n) for n, text in small[1].items()}
+    assert {row.doc_id: row.component_id for row in rows} == firsts
+    assert all(re.fullmatch("0{16}" if row.doc_id < 3 else "[0-9a-f]{16}", row.fingerprint) for row in rows)
+
+
+def test_packed_sequences_carry_the_checksums_of_their_ids(spark, small):
+    library, expected = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json"))), []
+    for n, text in small[1].items():
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        pieces = enumerate(np.split(ids, range(2048, len(ids), 2048)))
+        expected += [(n, piece, 2048 * piece, len(own), zlib.crc32(own)) for piece, own in pieces]
+    rows = queries.packed_sequences(spark, small[0]).collect()
+    assert sorted(row[:5] for row in rows) == expected
+    assert len({row.sequence_id for row in rows}) == -(-sum(row.length for row in rows) // 2048)
+
+
+def test_token_alignments_digest_their_groups(spark, small):
+    aligned = [plain_alignment(text) for text in small[1].values()]
+    figures, _ = plain_ratings([own[4] for own in aligned])
+    digests = [own[3] and hashlib.sha256(own[3].encode()).hexdigest() for own in aligned]
+    expected = [(n, *aligned[n][:3], *figures[n], digests[n]) for n in small[1]]
+    assert_rows(queries.token_alignments(spark, small[0]), expected)
+
+
+def test_projected_neighbours_of_generated_vectors(spark, generated_dir):
+    vectors = {row.vec_id: np.array(row.embedding) for row in table_rows(generated_dir, "embeddings")}
+    found, hits = grouped(queries.projected_neighbours(spark, generated_dir).collect(), lambda row: row.query_id), []
+    assert sorted(found) == sorted(n for n in vectors if n % 100 == 0)
+    for query, rows in found.items():
+        distances = {n: np.linalg.norm(vector - vectors[query]) for n, vector in vectors.items() if n != query}
+        assert [row.score for row in rows] == pytest.approx([distances[row.vec_id] for row in rows])
+        hits += [n in {row.vec_id for row in rows} for n in sorted(distances, key=distances.get)[:10]]
+    assert np.mean(hits) >= 0.9
 
 
 @pytest.mark.parametrize("query", [queries.balanced_shards, queries.source_mix])
@@ -75,8 +155,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         docs = materialise(stage(spark, docs, str(tmp_path)))
-        kept.append({row.doc_id for row in docs.collect()})
-    filtered, unique, mixed, packed = kept
+        kept.append(docs.orderBy("_metadata.file_name", "_metadata.row_index").collect())
+    filtered, unique, mixed, packed = ({row.doc_id for row in rows} for rows in kept)
+    mix = [row.doc_id for row in kept[2]]
+    leads = [mix.index(row.doc_id) for row in kept[3] if row.offset == 0]
+    assert leads == sorted(leads)
     assert filtered == {row[0] for row in clean + copies + odd}
     # The wordless texts 1 and 2 go with 0, and the long text 30 with 29.
     assert unique == {row[0] for row in clean + odd} - {1, 2, 30}
