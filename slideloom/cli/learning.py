@@ -82,7 +82,8 @@ def splits(spark: SparkSession, args: Namespace) -> None:
 
 
 def _experiments(args: Namespace) -> dict[str, TrainingSettings]:
-    chosen = {"objective.bag_loss": args.loss, "optimiser": args.optimiser, "max_epochs": args.epochs, "seed": args.seed}
+    chosen = {"objective.bag_loss": args.loss, "optimiser": args.optimiser}
+    chosen |= {"max_epochs": args.epochs, "seed": args.seed}
     usual = with_values(training.RECIPES[args.recipe], chosen | ({} if args.early_stopping else {"stopping": None}))
     settings = load_settings(usual, args.settings, args.overrides)
     if args.sweep:

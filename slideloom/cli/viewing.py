@@ -25,7 +25,7 @@ from slideloom.sources.csv_files import read_manifest
 from slideloom.sources.png_files import write_png_files
 from slideloom.sources.preset_files import read_preset
 from slideloom.sources.slide_store import SlideStore
-from slideloom.sources.tables import read_levels, read_optional_table, read_tables, stream_table
+from slideloom.sources.tables import read_levels, read_optional_table, read_table, read_tables, stream_table
 from slideloom.streaming.intake import start_intake
 from slideloom.streaming.ledger import start_ledger
 from slideloom.streaming.monitor import start_monitor

@@ -54,7 +54,8 @@ def _clip_rows(kept: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterat
         for kind in np.unique(kinds, axis=0):
             (width, height, step, _), rows = kind, batch.filter((kinds == kind).all(axis=1))
             listed, n_patches = rows["edges"], rows["n_x"].to_numpy()
-            edges = Edges(*(column.to_numpy() for column in (listed.value_parent_indices(), *listed.flatten().flatten())))
+            columns = listed.value_parent_indices(), *listed.flatten().flatten()
+            edges = Edges(*(column.to_numpy() for column in columns))
             shares = tissue_areas(edges, n_patches, width, height, step) / (width * height)
             _, firsts, row = Bags.of_sizes(n_patches)
             x = rows["grid_x"].to_numpy()[row] + step * (np.arange(len(row)) - firsts[row])

@@ -77,7 +77,8 @@ def ingest_scans(
     unfinished ones; tiles that it wrote already are then repeated, which is harmless.
     """
     spark = manifest.sparkSession
-    store, listed = ingestion_store(spark, data_dir), with_slide_id(read_optional_table(spark, data_dir, "process_list"))
+    store = ingestion_store(spark, data_dir)
+    listed = with_slide_id(read_optional_table(spark, data_dir, "process_list"))
 
     def ingest(scans: DataFrame) -> list[DataFrame]:
         headers = store.without_faults(read_headers(scans, opener), "header")

@@ -214,7 +214,8 @@ def train_on_balanced_draws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_study_from_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slide's split and tumor probability in ten folds that were drawn and trained from its raw pixels on."""
-    tables, extraction = read_tables(spark, data_dir, "slide_tiles", "slides"), Extraction(build_encoder(spark, data_dir))
+    tables = read_tables(spark, data_dir, "slide_tiles", "slides")
+    extraction = Extraction(build_encoder(spark, data_dir))
     study, output = Study(TUMOR, log_training_slides=False, assess_training_slides=True), scratch_folder(spark, "study")
     experiments = {"tumor_from_pixels": RECIPES["single_branch"]}
     members, results = study_from_pixels(*tables, extraction, SplitDesign(), study, experiments, output)

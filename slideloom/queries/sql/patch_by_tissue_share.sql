@@ -2,14 +2,15 @@ WITH share_rings AS (
     SELECT slide_id, contour_no, unnest(rings) AS ring, generate_subscripts(rings, 1) - 1 AS ring_no
     FROM (SELECT *, list_prepend(ring, coalesce(holes, [])) AS rings FROM tissue_contours)
 ), share_edges AS (
-    SELECT slide_id, contour_no, ring_no, a.x::DOUBLE AS x0, a.y::DOUBLE AS y0, (b.x::DOUBLE - a.x) / (b.y - a.y) AS slope,
+    SELECT slide_id, contour_no, ring_no, a.x::DOUBLE AS x0, a.y::DOUBLE AS y0, (b.x - x0) / (b.y - y0) AS slope,
         least(a.y, b.y) AS low, greatest(a.y, b.y) AS high
     FROM (SELECT *, unnest(ring) AS a, unnest(ring[2:] || ring[:1]) AS b FROM share_rings)
     WHERE a.y != b.y
 ), share_corners AS (
     SELECT slide_id, contour_no, x, unnest(generate_series(min_y, max_y, 256)) AS y
     FROM (
-        SELECT slide_id, contour_no, unnest(generate_series(min(v.x), max(v.x), 256)) AS x, min(v.y) min_y, max(v.y) max_y
+        SELECT slide_id, contour_no, unnest(generate_series(min(v.x), max(v.x), 256)) AS x,
+            min(v.y) AS min_y, max(v.y) AS max_y
         FROM (SELECT slide_id, contour_no, unnest(ring) AS v FROM tissue_contours) GROUP BY slide_id, contour_no
     )
 ), share_cuts AS (
@@ -26,15 +27,17 @@ WITH share_rings AS (
     JOIN share_edges USING (slide_id, contour_no)
     WHERE low <= y AND next_y <= high
 ), share_turns AS (
-    SELECT *, row_number() OVER (PARTITION BY slide_id, contour_no, y, ring_no ORDER BY top + bottom, piece) % 2 * 2 - 1 turn
+    SELECT *,
+        row_number() OVER (PARTITION BY slide_id, contour_no, y, ring_no ORDER BY top + bottom, piece) % 2 * 2 - 1 turn
     FROM share_pieces
 ), share_insides AS (
-    SELECT *, (sum(if(ring_no = 0, turn, 0)) OVER slab = 1 AND sum(if(ring_no > 0, turn, 0)) OVER slab = 0)::INT AS inside
+    SELECT *,
+        (sum(if(ring_no = 0, turn, 0)) OVER slab = 1 AND sum(if(ring_no > 0, turn, 0)) OVER slab = 0)::INT AS inside
     FROM share_turns WINDOW slab AS (PARTITION BY slide_id, contour_no, y ORDER BY top + bottom, piece)
 ), share_borders AS (
     SELECT slide_id, contour_no, y AS slab_y, least(top, bottom) AS near, greatest(top, bottom) AS far,
-        height * (inside - lag(inside, 1, 0) OVER (PARTITION BY slide_id, contour_no, y ORDER BY top + bottom, piece)) weight
-    FROM share_insides
+        height * (inside - lag(inside, 1, 0) OVER slab) AS weight
+    FROM share_insides WINDOW slab AS (PARTITION BY slide_id, contour_no, y ORDER BY top + bottom, piece)
 ), share_sums AS (
     -- A border adds, or takes away, what lies between it and the patch's right side but not its left side.
     SELECT slide_id, contour_no, x, y, sum(weight * sign * CASE

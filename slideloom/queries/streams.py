@@ -30,7 +30,8 @@ def stream_slide_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed slide's status and stored bag, after each was segmented, patched and encoded on its arrival."""
     extractor = BagExtractor(spark, Extraction(build_encoder(spark, data_dir)), scratch_folder(spark, "processing"))
     read_tiles = partial(read_table, spark, data_dir, "slide_tiles")
-    start_processing(stream_table(spark, data_dir, "slide_files"), ARCHIVE_ROOT, read_tiles, extractor).awaitTermination()
+    listings = stream_table(spark, data_dir, "slide_files")
+    start_processing(listings, ARCHIVE_ROOT, read_tiles, extractor).awaitTermination()
     return read_processed(extractor)
 
 

@@ -73,7 +73,8 @@ def _walk(spark: SparkSession, root: str) -> DataFrame:
     while not folders.isEmpty():
         levels.append(materialise(spread(folders, "path").mapInArrow(_read_folders, "path binary, is_file boolean")))
         folders = levels[-1].where("NOT is_file").select("path")
-    return materialise(map_rows(spread(reduce(DataFrame.union, levels).where("is_file"), "path"), _describe, _FILES, ()))
+    files = spread(reduce(DataFrame.union, levels).where("is_file"), "path")
+    return materialise(map_rows(files, _describe, _FILES, keep=()))
 
 
 def _page_through(spark: SparkSession, root: str) -> DataFrame:

@@ -75,7 +75,7 @@ class SlideStore:
         return self._newest("slides").where(f"stored_in >= {self._n_earlier}").select("slide_id")
 
     def attempts(self) -> DataFrame:
-        """Rows of `FAULT_SCHEMA` for every slide ever tried. `stage` and `reason` are null if the last try went well."""
+        """Rows of `FAULT_SCHEMA` for every slide ever tried. `stage` and `reason` are those of the last try."""
         versions = self._versions()
         tries = self._scan(versions, "slides").selectExpr("slide_id", "string(NULL)", "string(NULL)", "stored_in")
         if faulty := [version for version in versions if version.kind == _FAULTY]:

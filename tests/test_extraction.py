@@ -27,7 +27,16 @@ from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.tables import read_table, read_tables
 from slideloom.tasks import TUMOR
 from tests.brute_force import extraction, networks, pixels
-from tests.helpers import as_tuples, assert_rows, csv_rows, data_files, grouped, session_settings, shuffles_of, table_rows
+from tests.helpers import (
+    as_tuples,
+    assert_rows,
+    csv_rows,
+    data_files,
+    grouped,
+    session_settings,
+    shuffles_of,
+    table_rows,
+)
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -136,11 +145,13 @@ def test_slides_that_fail_at_any_stage_are_retried_and_then_equal_a_fresh_run(sp
 def test_a_study_from_pixels_can_classify_and_redoes_only_what_changed(spark, awkward_dir, tmp_path):
     tiles, slides = read_tables(spark, awkward_dir, "slide_tiles", "slides")
     encoder, study = build_encoder(spark, awkward_dir), Study(TUMOR, (0, 1), assess_training_slides=True)
-    plan = Extraction(encoder), SplitDesign(2, 0.2, 0.2), study, {"trial": TrainingSettings(max_epochs=2)}, str(tmp_path)
+    experiments = {"trial": TrainingSettings(max_epochs=2)}
+    plan = Extraction(encoder), SplitDesign(2, 0.2, 0.2), study, experiments, str(tmp_path)
     members, results = study_from_pixels(tiles, slides, *plan)
 
     bags, cases = extraction.bags(awkward_dir), {s.slide_id: s.case_id for s in table_rows(awkward_dir, "slides")}
-    cohort = {s for s in networks.classes(awkward_dir, "tumor") if s in bags and len(bags[s][1]) and cases[s] is not None}
+    classed = networks.classes(awkward_dir, "tumor").keys() & bags.keys()
+    cohort = {slide for slide in classed if len(bags[slide][1]) and cases[slide] is not None}
     assert {row.slide_id for row in members.collect()} == cohort
     reasons = {line["slide_id"]: line["reason"] for line in csv_rows(next(tmp_path.glob("cohort/*/left_out")))}
     assert reasons.keys() == bags.keys() - cohort and reasons["damaged"] == "no_patches"
@@ -157,7 +168,8 @@ def test_a_study_from_pixels_can_classify_and_redoes_only_what_changed(spark, aw
     is_lost = (F.col("slide_id") == max(cohort)) & F.expr("tile_x + tile_y = 0")
     study_from_pixels(tiles.where(~is_lost), slides, *plan)
     assert n_writes() == [2, 2, 2]
-    assert_rows(SlideStore(spark, f"{tmp_path}/features").attempts().where("attempts > 1"), [(max(cohort), None, None, 2)])
+    redone = SlideStore(spark, f"{tmp_path}/features").attempts().where("attempts > 1")
+    assert_rows(redone, [(max(cohort), None, None, 2)])
 
 
 def test_a_study_from_generated_pixels_keeps_cases_together_and_learns(spark, large_generated_dir):

@@ -53,7 +53,8 @@ def test_prediction_reads_published_vectors_where_they_lie(spark, awkward_dir, b
 @pytest.mark.parametrize("local_steps", [None, LocalSteps(batch_size=4)])
 def test_training_shuffles_no_published_vector(spark, awkward_dir, both, tmp_path, monkeypatch, local_steps):
     slides, split_files = read_tables(spark, awkward_dir, "slides", "split_files")
-    study, experiments = Study(TUMOR, (0, 1), local_steps=local_steps), {"trial": TrainingSettings(optimiser="sgd", max_epochs=2)}
+    study, listed = Study(TUMOR, (0, 1), local_steps=local_steps), task_listing(split_files, TUMOR)
+    experiments = {"trial": TrainingSettings(optimiser="sgd", max_epochs=2)}
     shuffles, results = [], []
 
     def watch(owner, name, place):
@@ -67,25 +68,25 @@ def test_training_shuffles_no_published_vector(spark, awkward_dir, both, tmp_pat
         watch(*step)
     for n, features in enumerate(both):
         shuffles.append(0)
-        results.append(run_study(features, slides, task_listing(split_files, TUMOR), study, experiments, f"{tmp_path}/{n}"))
+        results.append(run_study(features, slides, listed, study, experiments, f"{tmp_path}/{n}"))
     assert shuffles[0] > shuffles[1] == 0
     assert_rows(results[1].checkpoints(), as_tuples(results[0].checkpoints()), tolerance=1e-5)
 
 
 def test_deliveries_fill_bounded_parts_and_repeats_swamp_no_task(spark, tmp_path, monkeypatch):
-    def deliver(*ranges):
-        ids = spark.range(*ranges[0]).union(spark.range(*ranges[1]).selectExpr("7L")) if len(ranges) > 1 else spark.range(*ranges[0])
+    def deliver(first, end, n_copies=0):
+        ids = spark.range(first, end).union(spark.range(n_copies).selectExpr("7L"))
         rows = ids.selectExpr("id AS patch_id", "'giant' AS slide_id", "0 AS x", "0 AS y", "array(float(id)) features")
         store.merge(rows, local_table(spark, [("giant", "north")], "slide_id string, source string"), 1, part_size=500)
 
     store, plans, append = FeatureStore(spark, str(tmp_path), n_buckets=8), [], BucketedFolder.append
-    monkeypatch.setattr(BucketedFolder, "append", lambda own, rows, *more: plans.append(rows) or append(own, rows, *more))
-    deliver((0, 100))
-    deliver((50, 300))
+    monkeypatch.setattr(BucketedFolder, "append", lambda *arguments: plans.append(arguments[1]) or append(*arguments))
+    deliver(0, 100)
+    deliver(50, 300)
     assert_rows(store.bags().groupBy("part").count(), [(0, 300)])
-    deliver((0, 12_000))
+    deliver(0, 12_000)
     assert shuffles_of(plans[-1], "features") == 1
-    deliver((0, 12_001), (0, 30_000))
+    deliver(0, 12_001, n_copies=30_000)
     assert_rows(store.bags().select("patch_id", F.col("features")[0]), [(n, n) for n in range(12_001)])
     sizes = [size for _, size in store.bags().groupBy("part").count().collect()]
     assert 24 <= len(sizes) <= 25 and max(sizes) < 600

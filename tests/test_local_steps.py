@@ -39,7 +39,7 @@ BAGS = {str(n): (RANDOM.normal(size=(60 if n < 2 else 1 + n % 9, 4)).astype("f4"
 
 def _train(spark, folder, plan, n_epochs, part_size=1000):
     """The first and last weights of one fold of `BAGS`, its draws, and its logged outputs."""
-    patches = [(slide, 100 * int(slide) + n, vector) for slide, (bag, _) in BAGS.items() for n, vector in enumerate(bag)]
+    patches = [(slide, 100 * int(slide) + n, row) for slide, (bag, _) in BAGS.items() for n, row in enumerate(bag)]
     features = local_table(spark, patches, "slide_id string, patch_id bigint, features array<float>")
     rows = [(0, slide, "train", y, len(bag)) for slide, (bag, y) in BAGS.items()]
     members = local_table(spark, rows, "fold int, slide_id string, split string, y int, bag_size bigint")
@@ -91,7 +91,7 @@ def test_workers_are_averaged_by_their_draws_however_bags_are_cut(spark, tmp_pat
     assert len(workers) == 4 and len(outputs) == 2 * len(BAGS)
     for epoch in range(2):
         drawn = [[row.slide_id for row in own for _ in range(row.draws[epoch])] for own in workers.values()]
-        outcomes, shares = zip(*((_descend(w, velocity, slides), len(slides)) for slides in drawn if slides), strict=True)
+        outcomes, shares = [_descend(w, velocity, own) for own in drawn if own], [len(own) for own in drawn if own]
         w, velocity = ({n: np.average([own[part][n] for own in outcomes], 0, shares) for n in w} for part in (0, 1))
     for name, tensor in w.items():
         assert trained[name] == pytest.approx(tensor, abs=1e-9)
@@ -164,8 +164,9 @@ def test_a_rerun_trains_anew_exactly_what_has_changed(spark, awkward_dir, tmp_pa
     assert {run for run, fold in used.logged_runs() if fold == 0} == {"trial", "trial#2", "trial#3"}
 
 
-def test_three_passes_of_local_steps_learn_more_than_three_of_single_steps(spark, large_generated_dir, tmp_path):
-    experiments, study = {"trial": replace(models.FEW_EPOCHS, max_epochs=3)}, Study(SUBTYPE, (0, 1), log_training_slides=False)
+def test_local_steps_reach_the_auc_bar_in_fewer_passes_than_single_steps(spark, large_generated_dir, tmp_path):
+    experiments = {"trial": replace(models.FEW_EPOCHS, max_epochs=8)}
+    study = Study(SUBTYPE, (0, 1), log_training_slides=False)
     single, local = (
         run_study(*_inputs(spark, large_generated_dir, SUBTYPE), replace(study, local_steps=plan), experiments, folder)
         .summary()
@@ -177,7 +178,8 @@ def test_three_passes_of_local_steps_learn_more_than_three_of_single_steps(spark
 
 
 def test_balanced_draws_on_generated_bags(spark, large_generated_dir):
-    folds, aucs = grouped(models.train_on_balanced_draws(spark, large_generated_dir).collect(), lambda row: row.fold), []
+    trained = models.train_on_balanced_draws(spark, large_generated_dir)
+    folds, aucs = grouped(trained.collect(), lambda row: row.fold), []
     assert sorted(folds) == list(range(10))
     for rows in folds.values():
         splits = grouped(rows, lambda row: row.split)

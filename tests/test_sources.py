@@ -1,13 +1,15 @@
-"""Scans, encoders and settings files."""
+"""Scans, listings, encoders and settings files."""
 
 from __future__ import annotations
 
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from slideloom.operators.encoders import NORMALISATIONS, EncoderChoice, build_encoder, encode_pictures
+from slideloom.operators.manifest import find_slides
 from slideloom.operators.patching import PatchGrid, patch_contours
 from slideloom.plans.catalogue import ingest_scans
 from slideloom.plans.heatmaps import HeatmapInputs, HeatmapSettings, PatchSample, store_slide_attention
@@ -17,6 +19,7 @@ from slideloom.plans.work_list import triage_slides
 from slideloom.presets import DEFAULT_PRESET
 from slideloom.runtime import local_table
 from slideloom.settings import load_settings
+from slideloom.sources import listing
 from slideloom.sources.checkpoints import load_network
 from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.tables import SCHEMAS, read_levels, read_table, read_tables
@@ -200,3 +203,27 @@ def test_wrong_settings_are_refused(override):
 def test_denser_grids_test_points_further_out():
     grids = [PatchGrid.overlapping(overlap) for overlap in (0.0, 0.25, 0.9, 0.95)]
     assert [(grid.step, grid.centre_shift) for grid in grids] == [(256, 0.375), (192, 0.5), (25, 0.5), (12, 0.625)]
+
+
+def test_a_flat_folder_is_read_in_bounded_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "PAGE_FILES", 10)
+    for n in range(25):
+        (tmp_path / f"_{n}.svs").touch()
+    batches = listing._read_folders(iter([pa.record_batch({"path": [bytes(tmp_path)]})]))
+    assert [len(batch) for batch in batches] == [10, 10, 5]
+
+
+def test_a_root_with_a_hadoop_scheme_is_listed_page_by_page(spark, tmp_path, monkeypatch):
+    for size, name in enumerate(["_a.svs", ".b.svs", "c d%20.svs", "_case/e.svs", "case/deep/f.svs"]):
+        (tmp_path / "scans" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "scans" / name).write_bytes(bytes(size))
+    # The bucket is made up: Hadoop is told to find it in a local folder.
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.s3a.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    hadoop.set("fs.viewfs.mounttable.bucket.link./scans", (tmp_path / "scans").as_uri())
+    monkeypatch.setattr(listing, "PAGE_FILES", 2)
+    remote, mounted = (listing.list_files(spark, f"{root}/scans") for root in ("s3a://bucket", tmp_path))
+    assert_rows(remote, [(path.replace(str(tmp_path), "s3a://bucket"), *rest) for path, *rest in as_tuples(mounted)])
+    assert len(remote.inputFiles()) == 1 + 3
+    found = find_slides(remote, listing.listed_form(spark, "s3a://bucket/scans")).select("case_id", "slide_id")
+    assert_rows(found, [("_a", "_a"), (".b", ".b"), ("c d%20", "c d%20"), ("_case", "e"), ("deep", "f")])
