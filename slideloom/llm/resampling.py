@@ -11,7 +11,7 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from slideloom.llm.batches import byte_slices, map_slices, raw_bytes, whole_text
 from slideloom.llm.frames import passengers
-from slideloom.operators.ordering import number_rows
-from slideloom.runtime import materialise, side_by_side
+from slideloom.runtime import local_table, materialise, side_by_side
 
 # One number per bucket is collected and sent to the tasks.
 MAX_BUCKETS = 1 << 22
@@ -73,11 +72,8 @@ def resample_by_importance(docs: DataFrame, target: DataFrame, settings: Resampl
         lambda: bucket_totals(counted, settings),
     )
     weighted = _weigh(counted, bucket_gains(in_target, in_corpus), settings)
-    added = {"score": F.col("weight") + _gumbel_noise(settings.seed), "is_long": F.col("n_words") >= settings.min_words}
-    # The noise spreads even equal texts over thousands of scores, and each score's documents are sorted apart.
-    ordered = number_rows(materialise(weighted.withColumns(added)), ["is_long"], -F.col("score"), "doc_id, n_words")
-    rank = f"if(is_long AND position < group_size * {settings.percent} div 100, position + 1, NULL) AS rank"
-    return ordered.selectExpr("doc_id", "n_words", "n_features", "weight", "score", rank)
+    scored = materialise(weighted.withColumn("score", F.col("weight") + _gumbel_noise(settings.seed)))
+    return _rank_highest(scored, F.col("n_words") >= settings.min_words, settings.percent)
 
 
 def drawn_documents(docs: DataFrame, draw: DataFrame) -> DataFrame:
@@ -146,6 +142,24 @@ def _weigh(counted: DataFrame, gains: np.ndarray, settings: Resampling) -> DataF
     return map_slices(counted, weigh, "weight long", ["doc_id", "n_words", "n_features"], sized_by="counts")
 
 
+def _rank_highest(scored: DataFrame, competes: Column, percent: int) -> DataFrame:
+    """Add the `rank` of the rows that compete and are drawn.
+
+    Scores are thousandths of logarithms of 64-bit numbers, so their histogram has fewer than 120,000 entries. It says
+    where each score's ranks begin. The noise spreads even equal texts over thousands of scores, which are sorted apart.
+    """
+    histogram = sorted(scored.where(competes).groupBy("score").count().collect(), reverse=True)
+    *n_above, total = accumulate((n for _, n in histogram), initial=0)
+    n_drawn = total * percent // 100
+    reached = [(score, above) for (score, _), above in zip(histogram, n_above, strict=True) if above < n_drawn]
+    offsets = F.broadcast(local_table(scored.sparkSession, reached, "own_score long, n_above long"))
+    placed = scored.join(offsets, competes & (F.col("score") == F.col("own_score")), "left")
+    rank = "n_above + row_number() OVER (PARTITION BY score ORDER BY doc_id, n_words) AS rank"
+    ranked = placed.where("n_above IS NOT NULL").selectExpr("*", rank)
+    rows = ranked.unionByName(placed.where("n_above IS NULL"), allowMissingColumns=True)
+    return rows.selectExpr(*scored.columns, f"if(rank <= {n_drawn}, rank, NULL) AS rank")
+
+
 def _gumbel_noise(seed: int) -> Column:
     digits = F.substring(F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256), 1, 8)
     uniform = (F.conv(digits, 16, 10).cast("double") + 0.5) / 2.0**32
