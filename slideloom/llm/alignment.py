@@ -7,6 +7,8 @@ gives each id its usual counterpart. Texts are tokenized once and never shuffled
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +31,8 @@ _ID_BITS = 20
 _ID_MASK = (1 << _ID_BITS) - 1
 _ENCODED_BYTES = 1 << 14
 _REMEMBERED_BYTES = 64 << 20
+# A Latin, Cyrillic, Japanese, Chinese or Korean letter before a digit, a sign or a line feed.
+_LAST_LETTER = re.compile(r"[A-Za-zА-яぁ-んァ-ン一-龥가-힣][\n!-@\[-`{-~、。，]")
 _LINKS = pa.list_(pa.struct({"pair": pa.int64(), "n": pa.int64()}))
 _NO_PASSAGES = pa.RecordBatch.from_pylist([], pa.schema({"passage": pa.large_string(), "groups": pa.list_(pa.int32())}))
 _NO_GROUPS = pa.RecordBatch.from_pylist(
@@ -52,8 +56,8 @@ def align_tokens(docs: DataFrame, first: SpanTokenizer, second: SpanTokenizer, w
 
     A text has no tokens if it is null or empty, or if either tokenizer's tokens do not spell it exactly. Where both
     provably keep words apart, a worker aligns each distinct word once, and a very long text takes about 60 bytes of
-    memory for each of its own; other texts, and very long words, take a few hundred. Rows with null or repeated ids are
-    aligned like any other. Other columns are ignored, and an empty table gives an empty result.
+    memory for each of its own; other texts, and unbroken runs of letters, take a few hundred. Rows with null or
+    repeated ids are aligned like any other. Other columns are ignored, and an empty table gives an empty result.
     """
     # A Python worker loads a broadcast once, so the aligner that it puts there serves all its tasks.
     aligner, per_worker = _Aligner(first, second), docs.sparkSession.sparkContext.broadcast({})
@@ -105,7 +109,7 @@ class _Aligner:
         """The columns of `align_tokens`, put together from those of the texts' groups."""
         are_words = all(tokenizer.keeps_words_apart for tokenizer in self._tokenizers)
         spaced = pc.utf8_replace_slice(texts.cast(pa.large_string()), 0, 0, " ")
-        passages, bounds = cut_after_words(spaced) if are_words else (spaced, np.arange(len(texts) + 1))
+        passages, bounds = self._cut(spaced) if are_words else (spaced, np.arange(len(texts) + 1))
         by_passage, groups = self._look_up(passages, are_words)
         rows, sizes = np.repeat(np.arange(len(texts)), np.diff(bounds)), by_passage.value_lengths().to_numpy()
         has_tokens = pc.binary_length(texts).to_numpy() > 0
@@ -121,6 +125,23 @@ class _Aligner:
         columns |= {"n_groups": np.diff(bounds), "groups": _join(groups["ids"].take(numbers), bounds, ";")}
         return columns | {"links": _links_by_row(held["links"], repeats, owners, len(texts))}
 
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """`cut_after_words`, which leaves text without spaces in one piece; that is cut further, to bound memory."""
+        words, bounds = cut_after_words(texts)
+        runs, n_parts, done = [], np.ones(len(words), int), 0
+        for place in np.flatnonzero(pc.binary_length(words).to_numpy() > _ENCODED_BYTES):
+            runs += words[done:place], pa.array(self._stretches(words[place].as_py()), words.type)
+            n_parts[place], done = len(runs[-1]), place + 1
+        return pa.concat_arrays([*runs, words[done:]]), np.append(0, np.cumsum(n_parts))[bounds]
+
+    def _stretches(self, text: str) -> Iterator[str]:
+        start, earliest = 0, _ENCODED_BYTES // 4
+        while found := _LAST_LETTER.search(text, earliest):
+            if not any(tokenizer.may_join(found[0]) for tokenizer in self._tokenizers):
+                yield text[start : (start := found.start() + 1)]
+            earliest = found.end() + _ENCODED_BYTES // 4
+        yield text[start:]
+
     def _look_up(self, passages: pa.Array, are_words: bool) -> tuple[pa.ListArray, pa.RecordBatch]:
         """The numbers of each passage's groups, and all known groups."""
         known, groups = self._known

@@ -69,9 +69,9 @@ class SimHash:
 def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Every row's `doc_id`, `fingerprint` (16 hex digits) and `component_id`, the smallest id that links lead to.
 
-    Null and wordless texts have the fingerprint 0, which links like any other. Rows link by their texts alone, so
-    null and repeated ids each get their row; a group with only null ids has a null `component_id`. Other columns are
-    ignored, and an empty table gives an empty result.
+    Null and wordless texts have the fingerprint 0, which links like any other. A very long text is hashed whole, in
+    memory that grows with its words. Rows link by their texts alone, so null and repeated ids each get their row; a
+    group with only null ids has a null `component_id`. Other columns are ignored, and no rows give no rows.
     """
     members = _members(docs, settings)
     components = materialise(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))

@@ -80,6 +80,10 @@ class SpanTokenizer(ABC):
     def keeps_words_apart(self) -> bool:
         """Whether a text has the same tokens as its parts by `cut_after_words`."""
 
+    def may_join(self, pair: str) -> bool:
+        """Of a tokenizer that `keeps_words_apart`: whether a token can span this letter and the sign after it."""
+        return False
+
     @property
     @abstractmethod
     def _token_bytes(self) -> pa.Array:
@@ -141,6 +145,9 @@ class PieceSpans(SpanTokenizer):
             and len(cut_after_words(pieces)[0]) == len(pieces)
         )
 
+    def may_join(self, pair: str) -> bool:
+        return pc.any(pc.match_substring(self._token_bytes, pair)).as_py()
+
     @cached_property
     def _token_bytes(self) -> pa.Array:
         def decode(token: int) -> bytes:

@@ -107,6 +107,15 @@ def test_forgetting_words_changes_nothing(monkeypatch):
     assert [forgetting.align(some, False)["groups"].to_pylist() for some in [*texts, texts[0]]] == expected
 
 
+def test_text_without_spaces_is_cut_where_no_token_can_span(monkeypatch):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices([*"日本語の文章は、。，abXYй0189+/=_'\n", "don't", "://"], k=3000)) for _ in range(4)]
+    monkeypatch.setattr(alignment, "_ENCODED_BYTES", 8)
+    aligner = alignment._Aligner(*both())
+    assert max(map(len, aligner._cut(pa.array(texts))[0].to_pylist())) < 50
+    assert aligner.align(pa.array(texts), False)["groups"].to_pylist() == [plain_alignment(text)[3] for text in texts]
+
+
 def test_texts_of_megabytes_are_aligned_whole(spark):
     rows = [(1, prose(400_000, 1)), (2, "-" * 200_001)]
     aligned = align_tokens(documents(spark, rows), *both())

@@ -129,6 +129,11 @@ def test_equal_rows_are_packed_tightly_and_impossible_lengths_set_aside(spark):
     assert sorted(sequences) == list(range(100))
 
 
+def test_a_text_of_megabytes_is_cut_whole(spark):
+    pieces = cut_pieces(documents(spark, [(1, "the " * 10**6)]), load_tokenizer(tokenizer_file("word_bpe_49k.json")))
+    assert sorted(pieces.select("start", "length").collect())[-2:] == [(487 * 2048, 2048), (488 * 2048, 577)]
+
+
 def test_no_documents_give_no_sequences(spark):
     pieces = cut_pieces(documents(spark, []), load_tokenizer(tokenizer_file("word_bpe_49k.json")))
     assert join_sequences(pack_pieces(pieces)).collect() == []

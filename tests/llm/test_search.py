@@ -92,7 +92,7 @@ def test_recall_on_uniform_and_clustered_vectors(spark, spread):
 
 def test_nearest_among_masses_of_copies_and_odd_rows(spark):
     rows = numbered([[0.1, 0.2, 0.3]] * 100) + [(200, [1.0]), (201, [-3.0]), (202, [5.0]), (210, [1.0, 2.0])]
-    vectors = table(spark, [*rows, *rows[:6], *UNUSABLE, (910, [0.0, -0.0, 0.0]), (920, [])])
+    vectors = table(spark, [*rows, *rows[:6], *UNUSABLE, (910, [0.0, -0.0, 0.0]), (920, []), (None, [2.0])])
     index = build_index(vectors, Indexing(cell_rows=10, leaf_rows=4))
     found = nearest_neighbours(vectors.where("vec_id % 10 = 0"), index, 4, tiling=SMALL_TILES)
     assert_rows(found, brute_force([row for row in rows if row[0] % 10 == 0], rows, math.dist, 4))
