@@ -25,7 +25,7 @@ from slideloom.sources.csv_files import read_manifest
 from slideloom.sources.png_files import write_png_files
 from slideloom.sources.preset_files import read_preset
 from slideloom.sources.slide_store import SlideStore
-from slideloom.sources.tables import read_levels, read_optional_table, read_table, read_tables, stream_table
+from slideloom.sources.tables import read_levels, read_optional_table, read_tables, stream_table
 from slideloom.streaming.intake import start_intake
 from slideloom.streaming.ledger import start_ledger
 from slideloom.streaming.monitor import start_monitor
@@ -114,7 +114,7 @@ def follow_intake(spark: SparkSession, args: Namespace) -> None:
 def follow_slides(spark: SparkSession, args: Namespace) -> None:
     """Segment, patch and encode newly listed slides as files arrive in `slide_files`."""
     extractor = BagExtractor(spark, opt.extraction_of(spark, args), args.output)
-    read_tiles = partial(read_table, spark, args.data, "slide_tiles")
+    read_tiles = partial(read_optional_table, spark, args.data, "slide_tiles")
     listings = stream_table(spark, args.data, "slide_files")
     start_processing(listings, args.root, read_tiles, extractor, args.interval).awaitTermination()
 

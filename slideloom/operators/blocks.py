@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs
 from slideloom.operators.arrow_rows import Columns, WorkRow
-from slideloom.operators.lookups import SCREENED_KEYS, look_up, screen, sized
+from slideloom.operators.lookups import SCREENED_KEYS, fits_broadcast, look_up, screen, sized
 from slideloom.operators.scanlines import WORD, explode_range
 from slideloom.runtime import materialise
 
@@ -182,7 +182,7 @@ def wanted_tiles(tiles: DataFrame, blocks: DataFrame, reach: str = "0", block_si
     neighbours are screened together, which costs little because tissue is contiguous.
     """
     extents = [(f"tile_{axis} - bigint({reach})", f"tile_{axis} - 1L + {side}") for axis, side in ("xw", "yh")]
-    n_blocks = blocks.agg(F.approx_count_distinct(F.xxhash64(*BLOCK_KEY))).first()[0]
+    n_blocks = 0 if fits_broadcast(blocks) else blocks.agg(F.approx_count_distinct(F.xxhash64(*BLOCK_KEY))).first()[0]
     together = max(math.ceil(math.sqrt(n_blocks / SCREENED_KEYS)), 1)
     keys = exprs("slide_id", f"block_x div {together}", f"block_y div {together}")
     return screen(touched_blocks(tiles.where(IS_SOUND), *extents, block_size), blocks, keys)

@@ -56,7 +56,7 @@ def load_settings[T](defaults: T, path: str | None = None, overrides: Iterable[s
 def flatten(settings: Any, prefix: str = "") -> dict[str, Any]:
     """All settings by dotted name, for the record of a run."""
     flat = {}
-    for field in fields(settings):
+    for field in (field for field in fields(settings) if field.compare):
         value = getattr(settings, field.name)
         flat |= flatten(value, f"{prefix}{field.name}.") if is_dataclass(value) else {prefix + field.name: value}
     return flat

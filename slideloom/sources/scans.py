@@ -63,7 +63,7 @@ def choose_images(headers: DataFrame, downsamples: Sequence[float] = (SEGMENTATI
     The level for the first downsample `is_main`. One that is too large to work on has a `fault`.
     """
     wanted = F.array_distinct(F.array(*(best_level("levels", downsample) for downsample in downsamples)))
-    levelled = headers.where("fault IS NULL").select("*", F.posexplode(wanted).alias("place", "level_no"))
+    levelled = headers.where("levels IS NOT NULL").select("*", F.posexplode(wanted).alias("place", "level_no"))
     measures = {
         "exact_downsample": level_downsample("levels", "level_no"),
         "fault": F.when(is_too_large("levels", "level_no"), F.format_string("level %d is too large", "level_no")),
@@ -81,7 +81,7 @@ def choose_images(headers: DataFrame, downsamples: Sequence[float] = (SEGMENTATI
 
 
 def read_tiles(images: DataFrame, opener: Opener = open_scan) -> DataFrame:
-    """Decode the sound levels of `choose_images`. A part that cannot be decoded gives one row with its `fault`.
+    """Decode levels of `choose_images`. A part that cannot be decoded gives one row with its `fault`.
 
     Every part of a level is decoded by its own call, so a large one spreads over tasks.
     """
@@ -96,8 +96,8 @@ def read_tiles(images: DataFrame, opener: Opener = open_scan) -> DataFrame:
             return {name: [None] for name in TILE_COLUMNS} | {"fault": [fault_of(error)]}
         return tiles | {"fault": [None] * len(tiles["rgb"])}
 
-    sound = images.where("fault IS NULL").withColumn("block_size", F.lit(_READ_SIZE))
-    blocks = touched_blocks(sound, ("0", "level_w"), ("0", "level_h"), _READ_SIZE)
+    sized = images.withColumn("block_size", F.lit(_READ_SIZE))
+    blocks = touched_blocks(sized, ("0", "level_w"), ("0", "level_h"), _READ_SIZE)
     return map_rows(spread(blocks, *BLOCK_KEY), decode, f"{TILE_SCHEMA}, fault string", [*IMAGE_COLUMNS, "is_main"])
 
 

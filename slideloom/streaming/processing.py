@@ -52,10 +52,11 @@ def start_processing(
             outcomes = extractor.run(tiles).select("slide_id", "status").replace("already_exist", "processed", "status")
             return waiting.join(outcomes, "slide_id", "left").fillna("no_image")
 
-        # Spark saves its state only if every partition of the batch is computed, and a replay might read none.
-        arrivals.write.format("noop").mode("append").save()
-        waiting = _enter(spark, output, batch_id, _ARRIVED, triage).where("status = 'tbp'").select("slide_id")
-        _enter(spark, output, batch_id, _SETTLED, work)
+        # Counting computes every partition of the batch, even in a replay, which Spark needs to save its state.
+        if arrivals.persist().count():
+            waiting = _enter(spark, output, batch_id, _ARRIVED, triage).where("status = 'tbp'").select("slide_id")
+            _enter(spark, output, batch_id, _SETTLED, work)
+        arrivals.unpersist()
 
     slides = first_arrivals(identify_slides(listings, root).select("slide_id"), "slide_id")
     return start(spark, slides.writeStream.foreachBatch(process), output, interval)

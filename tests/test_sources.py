@@ -111,6 +111,7 @@ def test_a_corrupt_fine_tile_costs_one_bag_until_it_is_repaired(spark, awkward_d
 def test_heat_maps_go_on_without_a_corrupt_scan_and_come_back_to_it(spark, awkward_dir, tmp_path):
     slides, tiles, checkpoints = read_tables(spark, awkward_dir, "slides", "slide_tiles", "checkpoints")
     entries = spark.range(2).selectExpr("id AS entry_id", "concat('s', id) AS slide_name", "1 AS process", "'0' label")
+    entries = entries.selectExpr("*", "1 AS seg_level")
     manifest = entries.selectExpr("slide_name AS slide_id", f"concat('{tmp_path}/', slide_name, '.npy') AS full_path")
     model = build_encoder(spark, awkward_dir), load_network(checkpoints, "subtype_multi"), HeatmapSettings()
     np.save(tmp_path / "s0.npy", scan := np.random.default_rng(3).integers(1, 256, (220, 220, 3), np.uint8))
