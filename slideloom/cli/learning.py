@@ -157,4 +157,4 @@ def classify(spark: SparkSession, args: Namespace) -> None:
     classify_from_pixels(tiles, encoder, network, args.output, read_preset(spark, args.preset)).show()
 
 
-COMMANDS = (dataset, splits, train, continue_training, evaluate, infer, classify)
+COMMANDS = (dataset, splits, train, study, continue_training, evaluate, infer, classify)

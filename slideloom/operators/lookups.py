@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slideloom.runtime import materialise, planned_bytes, task_count
+from slideloom.runtime import materialise, plan_text, planned_bytes, task_count
 
 SALTS = 16
 _SALTS_PER_TASK = 8
@@ -98,7 +98,7 @@ def _salt_counts(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     Fewer than `_SALTS_PER_TASK` keys per task can need more than one, which bounds the broadcast.
     """
-    if re.search("InArrow|InPandas|EvalPython", keys._jdf.queryExecution().optimizedPlan().toString()):
+    if re.search("InArrow|InPandas|EvalPython", plan_text(keys)):
         return lambda frame: frame.withColumn("n_salts", F.lit(SALTS))
     key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys.schema))
     counts = materialise(keys.groupBy(key_hash.alias("large_key")).count())

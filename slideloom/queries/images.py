@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slideloom.functions.basics import exprs
 from slideloom.operators import segmentation, thresholding
 from slideloom.operators.encoders import build_encoder
+from slideloom.operators.faults import inspect_images
 from slideloom.operators.images import BLANK_RULES, measure_patch_colours, png_pages, shrink_by_factor, tile_pixels
 from slideloom.operators.patching import patch_regions
 from slideloom.operators.pictures import cut_pictures, mosaic_images, stitched_pixels
@@ -18,6 +19,12 @@ from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.tables import read_table, read_tables
 
 
+def audit_slide_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tiles of each image are damaged or absent, to tell which scans to repair before extracting features."""
+    inspected = inspect_images(read_table(spark, data_dir, "slide_tiles"), whole_only=True)
+    return inspected.selectExpr("slide_id", "level_w", "level_h", "n_bad_tiles", "fault IS NULL AS is_whole")
+
+
 def smooth_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pixel's saturation, before and after the median filter that removes dust."""
     return thresholding.saturation_pixels(read_table(spark, data_dir, "slide_tiles"))

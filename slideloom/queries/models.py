@@ -45,11 +45,15 @@ FINE_TUNING = TrainingSettings(
 FEW_EPOCHS = replace(RECIPES["multi_branch"], balance_classes=False, max_epochs=20, stopping=None)
 
 
+def _published(spark: SparkSession, data_dir: str) -> FeatureStore:
+    store = FeatureStore(spark, scratch_folder(spark, "feature-store"))
+    store.merge(*read_tables(spark, data_dir, "patch_features", "slides"), FEATURE_WIDTH)
+    return store
+
+
 def publish_feature_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered features into a store kept by source, and count each slide's stored and rejected patches."""
-    features, slides = read_tables(spark, data_dir, "patch_features", "slides")
-    store = FeatureStore(spark, scratch_folder(spark, "feature-store"))
-    store.merge(features, slides, FEATURE_WIDTH)
+    store, slides = _published(spark, data_dir), read_table(spark, data_dir, "slides")
     stored = store.bags().selectExpr("slide_id", "true AS stored")
     fates = stored.union(store.rejected().selectExpr("slide_id", "false"))
     counts = fates.groupBy("slide_id").agg(*exprs("count_if(stored) AS n_stored", "count_if(NOT stored) AS n_rejected"))
@@ -90,6 +94,14 @@ def predict_slides(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predict_published_slides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published slide's tumor probability averaged over all folds, and how far the folds disagree."""
+    bags, checkpoints = _published(spark, data_dir).bags(), read_table(spark, data_dir, "checkpoints")
+    by_fold = (predict_deliveries(bags, networks) for networks in network_groups(checkpoints, "tumor_gated"))
+    figures = exprs("max(bag_size) AS bag_size", "avg(probs[1]) AS p_1", "max(probs[1]) - min(probs[1]) AS p_1_range")
+    return reduce(DataFrame.unionByName, by_fold).groupBy("slide_id").agg(*figures)
+
+
 def predict_max_instance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slide's most decisive patch and that patch's verdict, for two and for three classes."""
     predictions = with_class_probabilities(_predict_all(spark, data_dir, ("tumor_max", "subtype_max"), [0]), 3)
@@ -202,9 +214,8 @@ def train_with_epoch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_on_balanced_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slide's draws and subtype probabilities after 20 epochs of local steps on the published, balanced bags."""
-    deliveries, slides, listed = _listed_bags(spark, data_dir, SUBTYPE)
-    store, output = FeatureStore(spark, scratch_folder(spark, "feature-store")), scratch_folder(spark, "study")
-    store.merge(deliveries, slides, FEATURE_WIDTH)
+    _, slides, listed = _listed_bags(spark, data_dir, SUBTYPE)
+    store, output = _published(spark, data_dir), scratch_folder(spark, "study")
     study = Study(SUBTYPE, log_training_slides=False, local_steps=LocalSteps(), assess_training_slides=True)
     results = run_study(store.bags(), slides, listed, study, {"subtype_balanced": FEW_EPOCHS}, output)
     drawn = results.predictions().join(results.draws(), ["experiment", "fold", "slide_id"], "left")

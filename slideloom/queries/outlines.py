@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slideloom.functions.pyramid import DISPLAY_DOWNSAMPLE
+from slideloom.functions.tables import register_sql_functions
 from slideloom.operators import patching
 from slideloom.operators.contours import drop_small_contours, measure_contours
 from slideloom.operators.images import judge_contour_colour, png_pages
@@ -16,6 +17,10 @@ from slideloom.runtime import scratch_folder, write_and_read
 from slideloom.sources.csv_files import write_csv
 from slideloom.sources.tables import read_table, read_tables
 
+GRID_CANDIDATES = """
+SELECT slide_id, contour_no, x, y
+FROM {contours}, LATERAL patch_grid(array_min(ring.x), array_min(ring.y), array_max(ring.x), array_max(ring.y))"""
+
 
 def _annotation_rings(spark: SparkSession, data_dir: str, extension: str) -> DataFrame:
     files = read_table(spark, data_dir, "annotation_files").where(f"endswith(file_path, '{extension}')")
@@ -48,6 +53,12 @@ def filter_grey_contours(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_contour_colour(*read_tables(spark, data_dir, "tissue_contours", "slide_tiles"))
 
 
+def list_grid_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every corner of each outline's patch grid, by the table function on which SQL users build their own tests."""
+    register_sql_functions(spark)
+    return spark.sql(GRID_CANDIDATES, contours=read_table(spark, data_dir, "tissue_contours"))
+
+
 def patch_saved_contours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored patch corners of every saved outline."""
     return store_patches(read_table(spark, data_dir, "tissue_contours"), scratch_folder(spark, "patches"))

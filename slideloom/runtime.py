@@ -103,6 +103,11 @@ def planned_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def plan_text(frame: DataFrame) -> str:
+    """The frame's optimised plan, a step on each line. No job is run."""
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
 def task_count(spark: SparkSession) -> int:
     """The configured number of shuffle partitions or, if nobody chose one, the number of cores."""
     for setting in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"):
@@ -138,6 +143,6 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that the tail of one does not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

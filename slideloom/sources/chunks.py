@@ -1,26 +1,34 @@
 """Cutting work on many slides into chunks that are committed one after another.
 
-Filtering a lazy input once per chunk would compute all of it again each time, unless it happened to be a table sorted
-by slide. So the inputs are computed once, into a folder for each range of slide ids, and a chunk reads only its own.
+Filtering a lazy input once per chunk would compute all of it again each time. So an input is computed once, into a
+folder for each range of slide ids, and a chunk reads only its own. Tables whose files already lie in such ranges, as
+those of `ingest_scans` and of earlier stages do, are read in place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slideloom.functions.basics import exprs
+from slideloom.operators.lookups import look_up
 from slideloom.operators.ordering import range_number
-from slideloom.runtime import LARGE_ROWS, local_table, passing_folder, side_by_side
+from slideloom.runtime import LARGE_ROWS, local_table, passing_folder, plan_text, side_by_side
 from slideloom.sources.versions import path_exists
 
 # About this many slides are committed at a time, which is the most that a stop can undo.
 CHUNK_SLIDES = 16_384
 
 _SAMPLES_PER_CHUNK = 16
+# Staging reads, shuffles, writes and reads again, so reading the files this many times over costs less.
+_MOST_READS = 3
+# The steps of a plan that hand a filter on the slide down to the files.
+_PRUNING_STEPS = {"Project", "Filter", "Union", "Join", "Relation", "LocalRelation"}
 
 
 def chunk_cuts(slides: DataFrame) -> list[str]:
@@ -32,31 +40,66 @@ def chunk_cuts(slides: DataFrame) -> list[str]:
 
 
 @contextmanager
-def staged_chunks(slides: DataFrame, *inputs: DataFrame) -> Iterator[Iterator[list[DataFrame]]]:
-    """Give, chunk by chunk, some of the `slides` and the rows of each input that lie in the same range of ids.
+def staged_chunks(
+    slides: DataFrame, inputs: Sequence[DataFrame], only_theirs: bool = False
+) -> Iterator[Iterator[list[DataFrame]]]:
+    """Give, chunk by chunk, some of the `slides` and each input's rows in the same range of ids, or `only_theirs`.
 
     Work that fits into one chunk is handed on as it is. The staged copies are removed when the block ends, so what is
     made of a chunk must be stored by then.
     """
-    spark, frames = slides.sparkSession, [slides, *inputs]
+
+    def narrow(rows: DataFrame, to: DataFrame) -> DataFrame:
+        return look_up(rows, to, "left_semi") if only_theirs else rows
+
     if not (cuts := chunk_cuts(slides)):
-        yield iter([frames])
+        yield iter([[slides, *(narrow(rows, slides) for rows in inputs)]])
         return
-    with passing_folder(spark, "chunks") as folder:
-        staged, chunk_no = [(frame, f"{folder}/{n}") for n, frame in enumerate(frames)], range_number("slide_id", cuts)
-        side_by_side(spark, *(partial(_stage, frame, chunk_no, path) for frame, path in staged))
-        yield ([_read_like(frame, f"{path}/chunk_no={n}") for frame, path in staged] for n in range(len(cuts) + 1))
+    with passing_folder(slides.sparkSession, "chunks") as folder:
+        slides_of = _stage(slides, cuts, f"{folder}/slides")
+
+        def prepare(number: int, rows: DataFrame) -> Callable[[int], DataFrame]:
+            if _lies_in_ranges(rows, cuts):
+                return lambda chunk_no: narrow(_in_range(rows, cuts, chunk_no), slides_of(chunk_no))
+            return _stage(narrow(rows, slides), cuts, f"{folder}/{number}")
+
+        readers = side_by_side(slides.sparkSession, *(partial(prepare, *each) for each in enumerate(inputs)))
+        yield ([read(chunk_no) for read in (slides_of, *readers)] for chunk_no in range(len(cuts) + 1))
+
 
+def _lies_in_ranges(rows: DataFrame, cuts: Sequence[str]) -> bool:
+    """Whether the rows come straight from files that Parquet's statistics keep from most chunks. Only ids are read."""
+    if not set(re.findall(r"(?m)^\W*(\w+)", plan_text(rows))) <= _PRUNING_STEPS:
+        return False
+    if not (files := rows.inputFiles()) or not all(file.endswith(".parquet") for file in files):
+        return False
+    ids = rows.sparkSession.read.schema("slide_id string").parquet(*files)
+    by_file = ids.groupBy("_metadata.file_path", "_metadata.file_size")
+    ranges = by_file.agg(*exprs("min(slide_id) AS low", "max(slide_id) AS high"))
+    last_chunk = F.when(F.col("high").isNull(), len(cuts)).otherwise(range_number("high", cuts))
+    n_reads = last_chunk - range_number("low", cuts) + 1
+    n_read, n_held = ranges.agg(F.sum(n_reads * F.col("file_size")), F.sum("file_size")).first()
+    return not n_held or n_read <= min(_MOST_READS, (len(cuts) + 2) / 2) * n_held
 
-def _stage(frame: DataFrame, chunk_no: Column, path: str) -> None:
-    """Rebalancing spares every task a small file per chunk, and still splits a large chunk over many."""
-    has_large_rows = any(kind.startswith("array<struct") for _, kind in frame.dtypes)
-    numbered = frame.withColumn("chunk_no", chunk_no).hint("rebalance", "chunk_no")
+
+def _in_range(rows: DataFrame, cuts: Sequence[str], chunk_no: int) -> DataFrame:
+    if chunk_no > 0:
+        rows = rows.where(F.col("slide_id") >= cuts[chunk_no - 1])
+    return rows.where(F.col("slide_id") < cuts[chunk_no]) if chunk_no < len(cuts) else rows
+
+
+def _stage(rows: DataFrame, cuts: Sequence[str], path: str) -> Callable[[int], DataFrame]:
+    """Write the rows by chunk, and return what reads one chunk's.
+
+    Rebalancing spares every task a small file per chunk, and still splits a large chunk over many.
+    """
+    spark, has_large_rows = rows.sparkSession, any(kind.startswith("array<struct") for _, kind in rows.dtypes)
+    numbered = rows.withColumn("chunk_no", range_number("slide_id", cuts)).hint("rebalance", "chunk_no")
     numbered.write.options(**(LARGE_ROWS if has_large_rows else {})).partitionBy("chunk_no").parquet(path)
 
+    def read(chunk_no: int) -> DataFrame:
+        if not path_exists(spark, own := f"{path}/chunk_no={chunk_no}"):
+            return local_table(spark, [], rows.schema)
+        return spark.read.schema(rows.schema).parquet(own)
 
-def _read_like(frame: DataFrame, path: str) -> DataFrame:
-    spark = frame.sparkSession
-    if not path_exists(spark, path):
-        return local_table(spark, [], frame.schema)
-    return spark.read.schema(frame.schema).parquet(path)
+    return read

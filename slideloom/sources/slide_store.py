@@ -142,8 +142,7 @@ class SlideStore:
         todo = compared.where("true" if redo else "NOT recipe <=> stored")
         n_todo, n_stale = todo.selectExpr("count(*)", "count(stored)").first()
         if n_todo:
-            theirs = [look_up(rows, todo, "left_semi") for rows in inputs]
-            self._work_off(todo.drop("stored"), build, theirs, _REDONE if n_stale else _ADDED)
+            self._work_off(todo.drop("stored"), build, inputs, _REDONE if n_stale else _ADDED)
         return [look_up(self.read(table), compared, "left_semi") for table in self.tables]
 
     def without_faults(self, rows: DataFrame, stage: str) -> DataFrame:
@@ -164,7 +163,7 @@ class SlideStore:
     ) -> list[list[DataFrame]]:
         """Build and commit one chunk after another, and return the stored tables of each."""
         stored = []
-        with staged_chunks(slides, *inputs) as chunks:
+        with staged_chunks(slides, inputs, only_theirs=not self.is_empty()) as chunks:
             for chunk, *own_inputs in chunks:
                 self._chunk_faults = []
                 frames = dict(zip(self.tables, build(*own_inputs), strict=True)) | {"slides": chunk}

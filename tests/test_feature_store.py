@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,13 +12,15 @@ from slideloom.operators.local_steps import LocalSteps
 from slideloom.operators.splits import task_listing
 from slideloom.operators.training import TrainingSettings
 from slideloom.plans.training import Study, run_study
+from slideloom.queries import models
 from slideloom.runtime import local_table
 from slideloom.sources.buckets import BucketedFolder
 from slideloom.sources.checkpoints import load_network
 from slideloom.sources.feature_store import FeatureStore
 from slideloom.sources.tables import read_table, read_tables
 from slideloom.tasks import TUMOR
-from tests.helpers import as_tuples, assert_rows, session_settings, shuffles_of
+from tests.brute_force import networks
+from tests.helpers import as_tuples, assert_rows, session_settings, shuffles_of, table_rows
 
 # Half-collected parts travel in a buffer.
 VECTORS = r"features|patches|vectors|part#\d+, buf"
@@ -50,6 +53,16 @@ def test_prediction_reads_published_vectors_where_they_lie(spark, awkward_dir, b
             assert_rows(published, as_tuples(delivered))
 
 
+def test_predict_published_slides(spark, data_dir):
+    published, expected = {slide.slide_id for slide in table_rows(data_dir, "slides") if slide.source is not None}, []
+    for slide in published & networks.bags(data_dir).keys():
+        bag = networks.bags(data_dir)[slide].features
+        logits = [networks.attend(networks.weights(data_dir, "tumor_gated", fold), bag).logits for fold in range(10)]
+        by_fold = networks.softmax(np.array(logits))[:, 1]
+        expected.append((slide, len(bag), by_fold.mean(), np.ptp(by_fold)))
+    assert_rows(models.predict_published_slides(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize("local_steps", [None, LocalSteps(batch_size=4)])
 def test_training_shuffles_no_published_vector(spark, awkward_dir, both, tmp_path, monkeypatch, local_steps):
     slides, split_files = read_tables(spark, awkward_dir, "slides", "split_files")

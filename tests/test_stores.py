@@ -10,6 +10,7 @@ from slideloom.plans.inference import store_attention
 from slideloom.queries import images, models
 from slideloom.runtime import local_table, materialise, passing_folder, scratch_folder
 from slideloom.sources.checkpoints import checkpoint_table, load_network, network_groups
+from slideloom.sources.chunks import staged_chunks
 from slideloom.sources.feature_store import FeatureStore
 from slideloom.sources.slide_store import SlideStore
 from slideloom.sources.tables import read_table, read_tables
@@ -103,6 +104,19 @@ def test_ten_chunks_of_unsorted_input_compute_each_row_once(spark, tmp_path, mon
     assert_rows(store.read(), as_tuples(plain))
 
 
+@pytest.mark.parametrize(("slide_no", "is_sorted"), [("id div 16", True), ("id % 40", False)])
+def test_a_table_that_lies_in_ranges_is_read_in_place(spark, monkeypatch, slide_no, is_sorted):
+    monkeypatch.setattr("slideloom.sources.chunks.CHUNK_SLIDES", 8)
+    table = materialise(spark.range(640, numPartitions=7).selectExpr(f"string(10 + {slide_no}) AS slide_id", "id"))
+    slides, found = materialise(table.select("slide_id").distinct().where("slide_id != 33")), []
+    with staged_chunks(slides, [table.where("id > 0")], only_theirs=True) as chunks:
+        for chunk, rows in chunks:
+            assert (set(rows.inputFiles()) >= set(table.inputFiles())) == is_sorted
+            assert_rows(rows.select("slide_id").distinct(), as_tuples(chunk))
+            found += as_tuples(rows)
+    assert_rows(table.where("id > 0 AND slide_id != 33"), found)
+
+
 def test_pixel_jobs_give_the_same_in_chunks(spark, awkward_dir, monkeypatch):
     whole = as_tuples(images.extract_patch_images(spark, awkward_dir))
     monkeypatch.setattr("slideloom.sources.chunks.CHUNK_SLIDES", 6)
