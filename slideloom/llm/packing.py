@@ -8,6 +8,7 @@ piece then finds its place from its rank among those of its length.
 from __future__ import annotations
 
 import logging
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,7 +35,7 @@ _PLACES = "length long, first_rank long, n_places long, per_sequence long, first
 class Packing:
     """A sequence holds `capacity` tokens. The search ends when the packing is proven best, or after `max_steps`.
 
-    About `slice_pieces` pieces are ranked together, which does not change how many sequences there are.
+    At most about `slice_pieces` pieces are ranked together, which does not change how many sequences there are.
     """
 
     capacity: int = 2048
@@ -95,7 +96,9 @@ def pack_pieces(pieces: DataFrame, settings: Packing = Packing()) -> DataFrame:
     bins = pack_lengths(histogram, settings.capacity, settings.max_steps)
     log.info("packed %d sequences; the lower bound is %d", bins.total(), lower_bound(histogram, settings.capacity))
 
-    n_slices = 1 + max(histogram.values(), default=0) // settings.slice_pieces
+    # The commonest length, usually the capacity, gets as many slices as each of them has pieces.
+    n_most = max(histogram.values(), default=0)
+    n_slices = 1 + max(math.isqrt(n_most), n_most // settings.slice_pieces)
     # Only masses of equal rows can crowd a slice. Their stored row numbers tell them apart.
     counted = with_part_counts(stored.where(fits), "content", settings.slice_pieces)
     slice_no = F.expr(f"pmod(content, {n_slices}) + {n_slices} * pmod(xxhash64(row_no), n_parts)")
