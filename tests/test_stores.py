@@ -7,7 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from slideloom.plans.inference import store_attention
-from slideloom.queries import images, models
+from slideloom.queries import models, named_queries
 from slideloom.runtime import local_table, materialise, passing_folder, scratch_folder
 from slideloom.sources.checkpoints import checkpoint_table, load_network, network_groups
 from slideloom.sources.chunks import staged_chunks
@@ -117,10 +117,11 @@ def test_a_table_that_lies_in_ranges_is_read_in_place(spark, monkeypatch, slide_
     assert_rows(table.where("id > 0 AND slide_id != 33"), found)
 
 
-def test_pixel_jobs_give_the_same_in_chunks(spark, awkward_dir, monkeypatch):
-    whole = as_tuples(images.extract_patch_images(spark, awkward_dir))
-    monkeypatch.setattr("slideloom.sources.chunks.CHUNK_SLIDES", 6)
-    assert_rows(images.extract_patch_images(spark, awkward_dir), whole)
+@pytest.mark.parametrize("name", ["extract_patch_images", "render_saved_heatmaps", "stream_slide_processing"])
+def test_pixel_jobs_give_the_same_in_chunks(spark, awkward_dir, monkeypatch, name):
+    whole = as_tuples(named_queries()[name](spark, awkward_dir))
+    monkeypatch.setattr("slideloom.sources.chunks.CHUNK_SLIDES", 8)
+    assert_rows(named_queries()[name](spark, awkward_dir), whole)
 
 
 def test_a_failed_slide_has_no_rows_until_an_attempt_succeeds(spark, tmp_path):
