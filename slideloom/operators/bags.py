@@ -144,10 +144,13 @@ class BagParts:
             return self.gather(wanted).join(F.broadcast(slides), "slide_id")
         return self.join_by_part(self.gather(patches), slides)
 
+    def by_part(self, slides: DataFrame) -> DataFrame:
+        """Repeat each slide for every `part` that it may have, and add its `n_parts`."""
+        return self.with_counts(slides).selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+
     def join_by_part(self, rows: DataFrame, slides: DataFrame) -> DataFrame:
         """Join slides to rows that lie together by part, without moving those."""
-        by_part = self.with_counts(slides).selectExpr(*slides.columns, "explode(sequence(0, n_parts - 1)) AS part")
-        return rows.join(by_part.hint("shuffle_hash"), PART_KEY)
+        return rows.join(self.by_part(slides).drop("n_parts").hint("shuffle_hash"), PART_KEY)
 
 
 def distinct_patches(features: DataFrame, width: int, slides: DataFrame | None = None) -> DataFrame:
