@@ -52,6 +52,8 @@ def map_slices(
                 kept = rows.select(keep).take(columns["origin"]) if "origin" in columns else rows.select(keep)
                 arrays = [pa.array(columns[field.name], field.type) for field in fields]
                 yield pa.record_batch(kept.columns + arrays, keep + fields.names)
+        # The worker lives on, and what Arrow keeps in reserve is of no use to the next task's NumPy.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, StructType([frame.schema[name] for name in keep] + made.fields))
 

@@ -27,6 +27,7 @@ from slideloom.runtime import materialise, spread, task_count
 # Features that pass the screen are broadcast, at 12 bytes each. Training fails rather than drop any.
 MAX_CANDIDATES = 1 << 24
 
+_SLICE_BYTES = 1 << 20
 _FILTER_BITS = 22
 # A text has several pairs for each word, and most are seen too seldom to be trusted as much.
 _PAIR_SCALE = 0.25
@@ -41,12 +42,12 @@ _COUNTS = "part long, toxic long, total long, gaps binary, counts binary"
 class Training:
     """At most `max_examples` labelled rows are learned from, as evenly from both classes as they allow.
 
-    A task counts the features of about `slice_bytes` of text at a time, which does not change the model.
+    A task holds the features of about `slice_bytes` of text at a time, which does not change the model.
     """
 
     optimiser: Ftrl = Ftrl()
     max_examples: int = 25_000
-    slice_bytes: int = 2 << 20
+    slice_bytes: int = _SLICE_BYTES
 
 
 @dataclass(frozen=True)
@@ -64,15 +65,15 @@ class ToxicityModel:
         return table
 
     def terms(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each of the model's features that a text has: the text's row, its place, and its weighted value."""
+        """For each of the model's features that a text has: the text's row, its place, and its value."""
         rows, features, values = hashed_features(texts, lambda some: self._may_have[some >> (32 - _FILTER_BITS)])
         places, is_known = _find(features, self.features)
-        return rows[is_known], places, self.weights[places] * values[is_known]
+        return rows[is_known], places, values[is_known]
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each text, a number from 0 to 1 that is higher the likelier it is toxic."""
-        rows, _, terms = self.terms(texts)
-        return sigmoid(self.bias + np.bincount(rows, terms, len(texts)))
+        rows, places, values = self.terms(texts)
+        return sigmoid(self.bias + np.bincount(rows, self.weights[places] * values, len(texts)))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
@@ -91,18 +92,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Trai
         owners, places, values = ToxicityModel(*scales.value, 0).terms(rows["text"])
         texts = [slice(*bounds) for bounds in pairwise(np.searchsorted(owners, np.arange(len(rows) + 1)))]
         packed = {"places": [_pack_gaps(places[own]) for own in texts]}
-        return packed | {"values": [values[own].astype("<f4").tobytes() for own in texts]}
+        return packed | {"values": [_pack(values[own].view(np.uint32)) for own in texts]}
 
     def fit(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("doc_id")
         labels, cells = rows["toxic"].to_numpy(), zip(rows["places"], rows["values"], strict=True)
-        texts = [(_unpack_gaps(places), np.frombuffer(values.as_buffer(), "<f4")) for places, values in cells]
+        texts = [(_unpack_gaps(places), _unpack(values).view("<f4").copy()) for places, values in cells]
+        for places, values in texts:
+            values *= scales.value[1][places]
         importance = np.sqrt(np.bincount(labels).max() / np.bincount(labels)[labels])
         weights, bias = settings.optimiser.fit(texts, labels, importance, len(scales.value[0]))
         kept = np.flatnonzero(weights)
         return pa.table({"place": np.append(kept, -1), "weight": np.append(weights[kept], bias)})
 
-    reduced = map_slices(examples, reduce, "places binary, values binary", ["doc_id", "toxic"])
+    schema = "places binary, values binary"
+    reduced = map_slices(examples, reduce, schema, ["doc_id", "toxic"], max_bytes=settings.slice_bytes)
     fitted = reduced.groupBy(F.lit(0).alias("sample")).applyInArrow(fit, "place long, weight double").toArrow()
     if not len(fitted):
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0), -np.inf)
@@ -129,7 +133,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def _score(model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        slices = byte_slices(pa.record_batch({"text": texts}), "text")
+        slices = byte_slices(pa.record_batch({"text": texts}), "text", _SLICE_BYTES)
         return pa.array(np.concatenate([model.score(some["text"]) for some in slices]))
 
     return score(whole_text())
