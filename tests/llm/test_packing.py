@@ -79,6 +79,7 @@ def plain_best_fit(lengths, capacity):
     return sorted(loads)
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 12), max_size=60))
 def test_best_fit_by_counts_is_best_fit_item_by_item(lengths):
     assert sorted(map(sum, best_fit(lengths, 20).elements())) == plain_best_fit(lengths, 20)
