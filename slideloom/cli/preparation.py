@@ -171,11 +171,13 @@ def features(spark: SparkSession, args: Namespace) -> None:
     opt.OUTPUT,
     *opt.EXTRACTION,
     option("--recheck", "read finished slides too, and redo those whose pixels have changed", action="store_true"),
+    option("--max-attempts", "give up on a failed slide after so many attempts (default: never)", type=int),
 )
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Segment, patch and encode every unfinished slide. Those that fail are set aside, and tried by the next run."""
     extractor = BagExtractor(spark, opt.extraction_of(spark, args), args.output)
-    extractor.run(read_table(spark, args.data, "slide_tiles"), args.recheck).groupBy("status", "stage").count().show()
+    outcomes = extractor.run(read_table(spark, args.data, "slide_tiles"), args.recheck, args.max_attempts)
+    outcomes.groupBy("status", "stage").count().show()
 
 
 @command(
@@ -198,6 +200,16 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     FeatureStore(spark, args.output).merge(opt.features_of(spark, args), slides, args.width)
 
 
+@command(
+    option("--store", "output of `publish`", required=True),
+    opt.OUTPUT,
+    option("--buckets", "number of buckets, a power of two (default: as before)", type=int),
+)
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy a feature store to a new one with a single file for each source and bucket."""
+    FeatureStore(spark, args.store).compact(args.output, args.buckets).files().show(truncate=False)
+
+
 COMMANDS = (
     manifest,
     ingest,
@@ -213,4 +225,5 @@ COMMANDS = (
     extract,
     faults,
     publish,
+    compact,
 )

@@ -12,6 +12,7 @@ from slideloom.functions.basics import exprs
 from slideloom.kernels.gradients import Objective
 from slideloom.operators.bags import distinct_patches, with_softmax_weights
 from slideloom.operators.dataset import slide_classes
+from slideloom.operators.drift import feature_shifts
 from slideloom.operators.encoders import build_encoder
 from slideloom.operators.inference import embed_bags, predict_deliveries, with_class_probabilities
 from slideloom.operators.instances import instance_accuracy, judge_instances, pick_instances
@@ -61,6 +62,11 @@ def publish_feature_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(sources, "slide_id", "left").select("slide_id", "source", "n_stored", "n_rejected")
 
 
+def compare_source_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each lab's published slides lie from the whole cohort, feature by feature."""
+    return feature_shifts(_published(spark, data_dir).bags())
+
+
 def score_patch_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patch's stored raw attention under the gated tumor model, and its softmax weight in the bag."""
     features, checkpoints = read_tables(spark, data_dir, "patch_features", "checkpoints")

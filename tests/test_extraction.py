@@ -142,6 +142,20 @@ def test_slides_that_fail_at_any_stage_are_retried_and_then_equal_a_fresh_run(sp
     assert data_files(tmp_path) == written
 
 
+def test_a_hopeless_slide_is_given_up_until_the_limit_is_raised(spark, awkward_dir, tmp_path):
+    sound = read_table(spark, awkward_dir, "slide_tiles").where("slide_id = 's1'")
+    # The damage is made up: every tile is cut short.
+    damaged = sound.withColumn("rgb", F.expr("X'00'"))
+    extractor = BagExtractor(spark, Extraction(build_encoder(spark, awkward_dir), whole_only=True), str(tmp_path))
+    figures = ["slide_id", "status", "attempts", "stage"]
+
+    assert_rows(extractor.run(damaged, max_attempts=1).select(*figures), [("s1", "failed", 1, "read")])
+    written = data_files(tmp_path)
+    assert_rows(extractor.run(sound, max_attempts=1).select(*figures), [("s1", "given_up", 1, "read")])
+    assert data_files(tmp_path) == written
+    assert_rows(extractor.run(sound, max_attempts=2).select(*figures), [("s1", "processed", 2, None)])
+
+
 def test_a_study_from_pixels_can_classify_and_redoes_only_what_changed(spark, awkward_dir, tmp_path):
     tiles, slides = read_tables(spark, awkward_dir, "slide_tiles", "slides")
     encoder, study = build_encoder(spark, awkward_dir), Study(TUMOR, (0, 1), assess_training_slides=True)

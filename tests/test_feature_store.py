@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from slideloom.cli import main
 from slideloom.operators import training_passes
+from slideloom.operators.drift import feature_shifts
 from slideloom.operators.inference import predict_deliveries, predict_members, score_deliveries
 from slideloom.operators.local_steps import LocalSteps
 from slideloom.operators.splits import task_listing
@@ -20,7 +22,7 @@ from slideloom.sources.feature_store import FeatureStore
 from slideloom.sources.tables import read_table, read_tables
 from slideloom.tasks import TUMOR
 from tests.brute_force import networks
-from tests.helpers import as_tuples, assert_rows, session_settings, shuffles_of, table_rows
+from tests.helpers import as_tuples, assert_rows, data_files, session_settings, shuffles_of, table_rows
 
 # Half-collected parts travel in a buffer.
 VECTORS = r"features|patches|vectors|part#\d+, buf"
@@ -105,3 +107,64 @@ def test_deliveries_fill_bounded_parts_and_repeats_swamp_no_task(spark, tmp_path
     assert 24 <= len(sizes) <= 25 and max(sizes) < 600
     by_task = store.bags().groupBy("slide_id", "part").count().groupBy(F.spark_partition_id()).sum("count").collect()
     assert max(load for _, load in by_task) < 0.3 * 12_001
+
+
+def _deliver(store, ids):
+    """Patch 7 has too many features."""
+    rows = [(n, f"s{n % 20}", 0, 0, [float(n)] * (1 + (n == 7))) for n in ids]
+    labs = [(f"s{n}", ("north", "a/b")[n % 2]) for n in range(20)]
+    delivery = local_table(store.spark, rows, "patch_id bigint, slide_id string, x int, y int, features array<float>")
+    store.merge(delivery, local_table(store.spark, labs, "slide_id string, source string"), 1, part_size=8)
+
+
+@pytest.fixture(scope="module")
+def scattered(spark, tmp_path_factory):
+    store = FeatureStore(spark, str(tmp_path_factory.mktemp("scattered")), n_buckets=2)
+    for ids in (range(200), range(200, 400)):
+        _deliver(store, ids)
+    return store
+
+
+@pytest.mark.parametrize(("n_buckets", "n_files", "n_shuffles"), [(None, 2, 0), (4, 4, 0), (1, 1, 1)])
+def test_compacting_leaves_a_file_per_bucket(scattered, tmp_path, monkeypatch, n_buckets, n_files, n_shuffles):
+    plans, append, before = [], BucketedFolder.append, data_files(scattered.root)
+    monkeypatch.setattr(BucketedFolder, "append", lambda *arguments: plans.append(arguments[1]) or append(*arguments))
+    compacted = scattered.compact(str(tmp_path), n_buckets)
+    assert [shuffles_of(plan, r"features|first") for plan in plans] == [n_shuffles]
+    assert_rows(compacted.files().drop("n_bytes"), [("north", n_files, 200), ("a/b", n_files, 199)])
+    assert_rows(compacted.bags(), as_tuples(scattered.bags()))
+    # A patch in the wrong bucket would make its part count twice.
+    part_sizes = [store.bags().groupBy("slide_id", "part").count() for store in (compacted, scattered)]
+    assert_rows(part_sizes[0], as_tuples(part_sizes[1]))
+    assert data_files(scattered.root) == before
+
+
+def test_a_compacted_store_keeps_its_rejects_and_takes_deliveries(spark, scattered, tmp_path):
+    assert_rows(scattered.files().select("source", "n_files"), [("north", 4), ("a/b", 4)])
+    main(["compact", "--store", scattered.root, "--output", str(tmp_path), "--buckets", "4"])
+    compacted = FeatureStore(spark, str(tmp_path))
+    _deliver(compacted, range(390, 420))
+    assert_rows(compacted.bags().select("patch_id"), [(n,) for n in range(420) if n != 7])
+    assert_rows(compacted.rejected().select("patch_id", "reason"), [(7, "wrong_length")])
+
+
+def test_compacting_needs_bags_a_new_folder_and_nested_buckets(spark, scattered, tmp_path):
+    unused = FeatureStore(spark, f"{tmp_path}/unused")
+    assert unused.files().isEmpty()
+    with pytest.raises(FileNotFoundError):
+        unused.compact(f"{tmp_path}/new")
+    with pytest.raises(FileExistsError):
+        scattered.compact(scattered.root)
+    for n_buckets in (0, 3):
+        with pytest.raises(ValueError, match="power of two"):
+            scattered.compact(f"{tmp_path}/new", n_buckets)
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_giant_bag_counts_as_one_slide_of_its_lab(spark):
+    rows = [("north", "giant", [0.0, 0.1])] * 500 + [("north", "a", [2.0, 0.1])]
+    rows += [("ridge", "b", [3.0, 0.1]), ("ridge", "b", [5.0, 0.1]), ("ridge", "c", [6.0, 0.1])]
+    shifts = feature_shifts(local_table(spark, rows, "source string, slide_id string, features array<float>"))
+    expected = [("north", 0, 2, 1, 1, -2 / 5**0.5), ("ridge", 0, 2, 5, 1, 2 / 5**0.5)]
+    assert shuffles_of(shifts, "features") == 0
+    assert_rows(shifts, expected + [(lab, 1, 2, 0.1, 0, None) for lab in ("north", "ridge")], tolerance=1e-7)
