@@ -14,6 +14,8 @@ from slideloom.operators.heatmaps import HeatmapStyle, heatmap_pixels
 from slideloom.operators.images import tile_pixels
 from slideloom.operators.ledger import regions_of_interest, slide_pyramids
 from slideloom.operators.lookups import look_up
+from slideloom.operators.metrics import exact_auc
+from slideloom.operators.patch_labels import label_by_share, marked_shares
 from slideloom.operators.sampling import lay_out_mosaic
 from slideloom.plans.heatmaps import (
     HeatmapInputs,
@@ -43,6 +45,10 @@ def _rois(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions_of_interest(read_table(spark, data_dir, "process_list"))
 
 
+def _marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialise(rings_by_area(parse_annotations(read_table(spark, data_dir, "annotation_files"))))
+
+
 def score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw attention as a percentile within its slide and grid."""
     ranked = scores.with_percentiles(_saved_scores(spark, data_dir), ["slide_id", "grid"])
@@ -90,11 +96,24 @@ def attention_in_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked, marks = side_by_side(
         spark,
         lambda: materialise(scores.with_percentiles(_saved_scores(spark, data_dir, "coarse"))),
-        lambda: materialise(rings_by_area(parse_annotations(read_table(spark, data_dir, "annotation_files")))),
+        lambda: _marks(spark, data_dir),
     )
     return compare_marked_attention(ranked, marks)
 
 
+def label_annotated_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each delivered patch of an annotated slide readers have marked, and its label by that share."""
+    patches = read_table(spark, data_dir, "patch_features").select("slide_id", "patch_id", "x", "y")
+    return label_by_share(marked_shares(patches.distinct(), _marks(spark, data_dir)))
+
+
+def attention_localisation_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each annotated slide's attention tells patches that are at least half marked from unmarked ones."""
+    labelled = label_by_share(marked_shares(_saved_scores(spark, data_dir), _marks(spark, data_dir)))
+    judged = labelled.where("label IS NOT NULL").selectExpr("slide_id", "grid", "score", "label = 1 AS positive")
+    return exact_auc(judged, ["slide_id", "grid"])
+
+
 def pool_saved_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slide as one vector: its patch features weighted by saved attention."""
     features = read_table(spark, data_dir, "patch_features")
