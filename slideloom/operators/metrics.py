@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs
 from slideloom.functions.vectors import argmax
+from slideloom.operators.lookups import look_up
 from slideloom.operators.ordering import magnitude_slice, running, running_totals
 
 # Reported instead of an AUC when a group has only one true class.
@@ -96,6 +98,67 @@ def roc_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.selectExpr(*keys, "point_no", "score AS threshold", "tp", "fp", *rates)
 
 
+def _counts_from_the_top(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct score with the positives `tp` and negatives `fp` that reach it, and their totals."""
+    amounts = {"tp": "n_positive", "fp": "n_negative"}
+    return running_totals(_score_levels(scored, keys), keys, -_probability_slice("score"), "score DESC", amounts)
+
+
+def auc_intervals(scored: DataFrame, keys: Sequence[str], confidence: float = 0.95) -> DataFrame:
+    """`exact_auc` with its `std_error` (DeLong and others, 1988) and a normal interval `low` to `high` within 0 to 1.
+
+    A row's *placement* is the share of the other side that it is rightly ordered against. The variance of the AUC is
+    that of the mean placement of the positives plus that of the negatives. Equal scores have equal placements, so all
+    follows from running counts over the distinct scores, without pairs. Rows are taken to be independent. The error
+    and the interval are null unless a group has two positives and two negatives.
+    """
+    if not 0 < confidence < 1:
+        raise ValueError("the confidence must lie between 0 and 1")
+    placed = _counts_from_the_top(scored, keys).selectExpr(
+        "*",
+        "try_divide(fp_total - fp + n_negative / 2, fp_total) AS of_positive",
+        "try_divide(tp - n_positive / 2, tp_total) AS of_negative",
+    )
+    sides = ("positive", "negative")
+    sums = exprs(
+        *(f"sum(n_{side}) AS n_{side}" for side in sides),
+        "try_divide(sum(n_positive * of_positive), sum(n_positive)) AS auc",
+        *(f"try_divide(sum(n_{side} * of_{side} * of_{side}), sum(n_{side})) AS square_{side}" for side in sides),
+    )
+    variance = " + ".join(f"greatest(square_{side} - auc * auc, 0) / nullif(n_{side} - 1, 0)" for side in sides)
+    error = f"if(auc IS NULL, NULL, sqrt({variance})) AS std_error"
+    measured = placed.groupBy(*keys).agg(*sums).selectExpr(*keys, "n_positive", "n_negative", "auc", error)
+    margin = f"{NormalDist().inv_cdf((1 + confidence) / 2)}D * std_error"
+    ends = {"low": f"greatest(auc - {margin}, 0)", "high": f"least(auc + {margin}, 1)"}
+    return measured.selectExpr("*", *(f"if(std_error IS NULL, NULL, {end}) AS {name}" for name, end in ends.items()))
+
+
+def best_thresholds(scored: DataFrame, keys: Sequence[str], least_sensitivity: float | None = None) -> DataFrame:
+    """Per group with both positives and negatives, the `threshold` from which on a score should count as positive.
+
+    It is the score with the greatest sum of sensitivity and specificity (Youden's index), the highest of those on a
+    tie. Given a `least_sensitivity`, as screening needs it, it is the highest score that reaches that instead.
+    """
+    points = _counts_from_the_top(scored, keys).where("tp_total > 0 AND fp_total > 0")
+    if least_sensitivity is None:
+        # Youden's index times both totals is a whole number, so that ties are exact.
+        merit = "cast(tp AS decimal(16)) * fp_total - cast(fp AS decimal(16)) * tp_total"
+        return points.groupBy(*keys).agg(F.expr(f"max(struct({merit} AS merit, score)).score AS threshold"))
+    if not 0 < least_sensitivity <= 1:
+        raise ValueError("the least sensitivity must be above 0 and at most 1")
+    enough = points.where(F.expr("try_divide(tp, tp_total)") >= least_sensitivity)
+    return enough.groupBy(*keys).agg(F.max("score").alias("threshold"))
+
+
+def rates_at_thresholds(scored: DataFrame, thresholds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group that has a `threshold`: `tp`, `fp`, `fn`, `tn`, and `sensitivity` and `specificity` where defined."""
+    judged = look_up(scored, thresholds, keys=keys).selectExpr("*", "score >= threshold AS called")
+    cells = {"tp": (True, True), "fp": (False, True), "fn": (True, False), "tn": (False, False)}
+    counts = (f"count_if(positive = {truth} AND called = {call}) AS {cell}" for cell, (truth, call) in cells.items())
+    rates = "try_divide(tp, tp + fn) AS sensitivity", "try_divide(tn, tn + fp) AS specificity"
+    return judged.groupBy(*keys, "threshold").agg(*exprs(*counts)).selectExpr("*", *rates)
+
+
 def class_accuracy(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and class `y`, absent classes too: `n_slides`, `n_correct` and `accuracy`."""
     judged = predictions.withColumn("y_hat", argmax("probs")).selectExpr(

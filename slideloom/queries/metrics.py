@@ -58,3 +58,16 @@ def approximate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's AUC per split and class, pooled over its folds and estimated within 0.005."""
     scored = metrics.one_against_rest(_final(spark, data_dir), ["run", "split"])
     return metrics.sketch_auc(scored, ["run", "split", "class_no"], max_error=0.005)
+
+
+def auc_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The AUC of every class in every final evaluation, with its standard error and 95 percent interval."""
+    scored = metrics.one_against_rest(_final(spark, data_dir), _EVALUATION)
+    return metrics.auc_intervals(scored, [*_EVALUATION, "class_no"])
+
+
+def choose_decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fold's best threshold per class on its validation slides, and how that does on its test slides."""
+    scored, keys = metrics.one_against_rest(_final(spark, data_dir), _EVALUATION), ["run", "fold", "class_no"]
+    thresholds = metrics.best_thresholds(scored.where("split = 'val'"), keys)
+    return metrics.rates_at_thresholds(scored.where("split = 'test'"), thresholds, keys)
