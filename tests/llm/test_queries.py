@@ -25,7 +25,7 @@ from tests.llm.test_toxicity import INSULTS, with_words
 
 def stated_rows(data_dir, name):
     with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         return database.execute(queries.plain_sql(name)).fetchall()
 
@@ -76,7 +76,9 @@ def test_held_out_languages_of_generated_documents(spark, generated_dir):
 def test_the_importance_sample_of_generated_documents(spark, generated_dir):
     docs = [(row.doc_id, row.text) for row in table_rows(generated_dir, "documents")]
     drawn = plain_draw(docs, [row.text for row in table_rows(generated_dir, "benchmark")])
-    assert_rows(queries.importance_sample(spark, generated_dir), [(row[0], *row[2:]) for row in drawn])
+    sample = queries.importance_sample(spark, generated_dir).toArrow()
+    assert_rows(sample, [(row[0], *row[2:]) for row in drawn])
+    assert_rows(sample, stated_rows(generated_dir, "importance_sample"))
 
 
 @pytest.fixture(scope="module")
