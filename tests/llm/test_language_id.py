@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from slideloom.llm import language_id
+from slideloom.llm.language_files import load_languages, save_languages
 from slideloom.llm.language_id import LanguageTraining, identify_languages, ngram_vectors, train_languages
 from slideloom.llm.output_codes import decode, design_codewords, least_distance
 from slideloom.runtime import local_table
@@ -137,3 +138,15 @@ def test_fewer_than_two_languages(spark, rows, expected):
     model = train_languages(labelled(spark, rows))
     assert identify_languages(documents(spark, [(1, "some words")]), model).first()[2:] == expected
     assert identify_languages(documents(spark, []), model).collect() == []
+
+
+def test_the_model_saved_last_judges_exactly_as_before(spark, model, tmp_path):
+    docs = documents(spark, [*odd_rows(), *((n, speak(n, 12, -1)) for n in range(len(ALPHABETS)))])
+    with pytest.raises(FileNotFoundError):
+        load_languages(spark, str(tmp_path))
+    for saved in (model, *(train_languages(labelled(spark, rows)) for rows in ([("only", "one")], []))):
+        save_languages(spark, saved, str(tmp_path))
+        loaded = load_languages(spark, str(tmp_path))
+        assert loaded.languages == saved.languages
+        before, after = (Counter(identify_languages(docs, each).collect()) for each in (saved, loaded))
+        assert before == after
