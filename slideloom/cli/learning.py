@@ -13,6 +13,7 @@ from slideloom.functions.vectors import LOSS_MARGINS
 from slideloom.operators.local_steps import LocalSteps
 from slideloom.operators.splits import SplitDesign
 from slideloom.operators.training import OPTIMISERS, TrainingSettings
+from slideloom.operators.training_logs import final_predictions
 from slideloom.plans import evaluation, training
 from slideloom.plans.catalogue import label_cohort
 from slideloom.plans.inference import classify_from_pixels, infer_work_list
@@ -21,6 +22,7 @@ from slideloom.plans.splitting import create_splits
 from slideloom.settings import load_settings, parse_value, with_values
 from slideloom.sources.checkpoints import load_network
 from slideloom.sources.preset_files import read_preset
+from slideloom.sources.studies import StudyResults
 from slideloom.sources.tables import FEATURE_WIDTH, read_table
 from slideloom.tasks import N_FOLDS
 
@@ -142,6 +144,23 @@ def evaluate(spark: SparkSession, args: Namespace) -> None:
     evaluation.evaluate(*inputs, what, args.output).orderBy("fold").show(100)
 
 
+@command(
+    option("--results", "output of `train` or `study`, or a data folder with `bag_outputs`", required=True),
+    opt.OUTPUT,
+    option("--sensitivity", "least sensitivity on the validation slides (default: best Youden index)", type=float),
+    option("--confidence", "level of the AUC's interval", type=float, default=0.95),
+)
+def decide(spark: SparkSession, args: Namespace) -> None:
+    """Choose thresholds on validation slides, and report them on test slides beside the AUC and its interval."""
+    results = StudyResults(spark, args.results)
+    if results.runs.versions():
+        predictions = results.predictions().withColumnRenamed("experiment", "run")
+    else:
+        predictions = final_predictions(read_table(spark, args.results, "bag_outputs"))
+    report = evaluation.report_decisions(predictions, args.output, args.sensitivity, args.confidence)
+    report.orderBy("run", "fold", "class_no").show(100)
+
+
 @command(opt.DATA, opt.FEATURES, opt.WORK_LIST, opt.TASK, opt.CHECKPOINTS, opt.MODEL, opt.FOLD, opt.OUTPUT)
 def infer(spark: SparkSession, args: Namespace) -> None:
     """Rank the classes of every waiting slide, and store its attention map."""
@@ -157,4 +176,4 @@ def classify(spark: SparkSession, args: Namespace) -> None:
     classify_from_pixels(tiles, encoder, network, args.output, read_preset(spark, args.preset)).show()
 
 
-COMMANDS = (dataset, splits, train, study, continue_training, evaluate, infer, classify)
+COMMANDS = (dataset, splits, train, study, continue_training, evaluate, decide, infer, classify)

@@ -11,14 +11,17 @@ from slideloom.cli import options as opt
 from slideloom.cli.options import command, option, switch
 from slideloom.functions.naming import SLIDE_EXTENSION
 from slideloom.functions.pyramid import SEGMENTATION_DOWNSAMPLE
+from slideloom.operators.annotations import parse_annotations, rings_by_area
 from slideloom.operators.images import BLANK_RULES, BlankRules
 from slideloom.operators.patching import DEFAULT_GRID, PatchGrid
 from slideloom.operators.segmentation import Segmentation
 from slideloom.plans import tissue
 from slideloom.plans.catalogue import ingest_scans, write_manifest
 from slideloom.plans.extraction import BagExtractor
+from slideloom.plans.patch_labels import store_patch_labels
 from slideloom.plans.pyramids import cut_across_levels
 from slideloom.plans.work_list import WorkOptions, process_work_list, start_work_list
+from slideloom.runtime import materialise
 from slideloom.settings import load_settings
 from slideloom.sources.csv_files import read_case_labels, read_manifest, write_csv
 from slideloom.sources.feature_store import FeatureStore
@@ -210,6 +213,24 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     FeatureStore(spark, args.store).compact(args.output, args.buckets).files().show(truncate=False)
 
 
+@command(
+    opt.DATA,
+    opt.FEATURES,
+    option("--annotations", "output of `annotations`, instead of the table `annotation_files`"),
+    opt.OUTPUT,
+    option("--patch-size", "side of a patch in full-resolution pixels", type=int, default=DEFAULT_GRID.size),
+    option("--least", "the marked share from which on a patch is positive", type=float, default=0.5),
+)
+def label_patches(spark: SparkSession, args: Namespace) -> None:
+    """Label the patches of annotated slides by the share of each that readers have marked."""
+    if args.annotations:
+        marks = spark.read.parquet(f"{args.annotations}/rings.parquet")
+    else:
+        marks = materialise(rings_by_area(parse_annotations(read_table(spark, args.data, "annotation_files"))))
+    labelled = store_patch_labels(opt.features_of(spark, args), marks, args.output, args.patch_size, args.least)
+    labelled.groupBy("label").count().show()
+
+
 COMMANDS = (
     manifest,
     ingest,
@@ -226,4 +247,5 @@ COMMANDS = (
     faults,
     publish,
     compact,
+    label_patches,
 )

@@ -25,6 +25,7 @@ from slideloom.plans.heatmaps import (
     store_slide_attention,
 )
 from slideloom.plans.listed_heatmaps import heatmaps_for_work_list
+from slideloom.plans.patch_labels import store_patch_labels
 from slideloom.runtime import materialise, scratch_folder, side_by_side
 from slideloom.sources.checkpoints import load_network
 from slideloom.sources.tables import FEATURE_WIDTH, read_table, read_tables
@@ -103,8 +104,8 @@ def attention_in_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_annotated_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each delivered patch of an annotated slide readers have marked, and its label by that share."""
-    patches = read_table(spark, data_dir, "patch_features").select("slide_id", "patch_id", "x", "y")
-    return label_by_share(marked_shares(patches.distinct(), _marks(spark, data_dir)))
+    patches = read_table(spark, data_dir, "patch_features")
+    return store_patch_labels(patches, _marks(spark, data_dir), scratch_folder(spark, "patch-labels"))
 
 
 def attention_localisation_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 import pytest
 
+from slideloom.cli import main
 from slideloom.operators.metrics import auc_intervals, best_thresholds, rates_at_thresholds
 from slideloom.runtime import local_table
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, csv_rows, run_plain_sql
 
 # The scores of each run's positives and negatives.
 RUNS = {
@@ -48,3 +51,20 @@ def test_a_score_at_the_threshold_is_called_positive(spark, scored):
     thresholds = local_table(spark, [("mixed", 0.6), ("no negative", 0.6)], "run string, threshold double")
     expected = [("mixed", 0.6, 2, 1, 1, 1, 2 / 3, 0.5), ("no negative", 0.6, 1, 0, 1, 0, 0.5, None)]
     assert_rows(rates_at_thresholds(scored, thresholds, ["run"]), expected)
+
+
+def test_the_command_reports_logged_runs(spark, awkward_dir, tmp_path):
+    main(["decide", "--results", awkward_dir, "--output", str(tmp_path)])
+    lines = csv_rows(tmp_path)
+    assert len(lines) == sum(row[2] == "test" for row in run_plain_sql(awkward_dir, "auc_confidence_intervals")[1])
+    numbers = ("fold", "class_no", "tp", "fp", "fn", "tn")
+    written = [(unquote(line["run"]), *(int(line[name]) for name in numbers)) for line in lines if line["threshold"]]
+    assert written
+    assert_rows(written, [row[:3] + row[4:8] for row in run_plain_sql(awkward_dir, "choose_decision_thresholds")[1]])
+
+
+def test_the_command_reports_a_study(spark, awkward_dir, tmp_path):
+    main(["train", "--data", awkward_dir, "--output", f"{tmp_path}/study", "--task=tumor", "--folds=0", "--epochs=1"])
+    main(["decide", "--results", f"{tmp_path}/study", "--output", f"{tmp_path}/report", "--sensitivity=1"])
+    reported = sorted((line["run"], line["fold"], line["class_no"]) for line in csv_rows(tmp_path / "report"))
+    assert reported == [("tumor_single_branch", "0", class_no) for class_no in "01"]
