@@ -28,3 +28,8 @@ def test_the_cost_of_picks_does_not_grow_with_their_square():
         return _peak_bytes(lambda: forward.finish(np.ones(20)))
 
     assert cost(200) < 5 * cost(50)
+
+
+def test_a_forward_pass_makes_no_second_copy_of_the_encodings():
+    network, features = Network.fresh(Form("gated", 2), 8, 64, 4, [0]), np.random.default_rng(0).random((20_000, 8))
+    assert _peak_bytes(lambda: network.forward(features)) < 1.5 * network.forward(features).hidden.nbytes
