@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slideloom.functions.basics import exprs
-from slideloom.functions.rings import ring_area
+from slideloom.functions.rings import ring_area, ring_extent
 from slideloom.operators import scanlines
 from slideloom.operators.lookups import look_up
 from slideloom.operators.ordering import running
 from slideloom.runtime import spread
 
 
+def _expected_rows(rings: DataFrame) -> float:
+    """About how many rows the rings become: one for a vertex, and for each line two crossings and its words."""
+    width, height = (ring_extent("ring", axis) / F.col("downsample") for axis in "xy")
+    return rings.agg(F.sum(F.size("ring") + height * (2 + width / scanlines.WORD))).first()[0] or 0
+
+
 def ring_words(rings: DataFrame, ring_keys: Sequence[str]) -> DataFrame:
     """The cells inside or on each `ring` at its `downsample`, as `bits` of a `word` of row `y`.
 
@@ -24,7 +30,8 @@ def ring_words(rings: DataFrame, ring_keys: Sequence[str]) -> DataFrame:
     edges = scanlines.ring_edges(rings, "downsample")
     clipped = "level_w" in rings.columns
     lines = scanlines.explode_range(edges, "y", "y1", "least(y2, level_h - 1)" if clipped else "y2")
-    spans = scanlines.line_spans(spread(scanlines.meet_lines(lines), "slide_id", "y"), ring_keys)
+    meetings = spread(scanlines.meet_lines(lines), "slide_id", "y", n_rows=_expected_rows(rings))
+    spans = scanlines.line_spans(meetings, ring_keys)
     last_x = "least(last_x, level_w - 1)" if clipped else "last_x"
     words = scanlines.explode_words(spans, "first_x", last_x)
     return words.selectExpr("*", f"{scanlines.word_bits('first_x', last_x)} AS bits").drop("first_x", "last_x")
