@@ -33,3 +33,11 @@ def test_the_cost_of_picks_does_not_grow_with_their_square():
 def test_a_forward_pass_makes_no_second_copy_of_the_encodings():
     network, features = Network.fresh(Form("gated", 2), 8, 64, 4, [0]), np.random.default_rng(0).random((20_000, 8))
     assert _peak_bytes(lambda: network.forward(features)) < 1.5 * network.forward(features).hidden.nbytes
+
+
+def test_double_precision_scores_take_a_full_sort_only_if_they_nearly_tie(monkeypatch):
+    random, bags, lexsort, sorts = np.random.default_rng(0), Bags.of_sizes(np.array([1, 700, 299])), np.lexsort, []
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorts.append(keys) or lexsort(keys))
+    for n_sorts, scores in enumerate([random.normal(size=1000).round(2), 1 + random.permutation(1000) * 2.0**-52]):
+        assert (gradients._descending_by_bag(scores, bags) == lexsort((-scores, bags.of_patch))).all()
+        assert len(sorts) == n_sorts
