@@ -18,6 +18,8 @@ from slideloom.runtime import spread
 def _expected_rows(rings: DataFrame) -> float:
     """About how many rows the rings become: one for a vertex, and for each line two crossings and its words."""
     width, height = (ring_extent("ring", axis) / F.col("downsample") for axis in "xy")
+    if "level_w" in rings.columns:
+        width, height = F.least(width, "level_w"), F.least(height, "level_h")
     return rings.agg(F.sum(F.size("ring") + height * (2 + width / scanlines.WORD))).first()[0] or 0
 
 
