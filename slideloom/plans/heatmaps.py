@@ -7,6 +7,7 @@ and settings. A rerun does only the stages and slides for which one of those has
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 from typing import NamedTuple
@@ -33,6 +34,7 @@ from slideloom.operators.scores import (
 )
 from slideloom.runtime import local_table, materialise, side_by_side
 from slideloom.settings import flatten
+from slideloom.sources.chunks import staged_once
 from slideloom.sources.csv_files import write_csv, write_run_settings
 from slideloom.sources.scans import Opener, open_scan, read_pictures, scan_paths
 from slideloom.sources.slide_store import FAULT_SCHEMA, SlideStore, with_digest
@@ -205,9 +207,12 @@ def _with_optional(slides: DataFrame, known: DataFrame | None) -> DataFrame:
 
 
 class _Job:
-    """The stages of one run. `images` has each slide's image, the `footprint` of its patches and its outlines' hash."""
+    """The stages of one run. `images` has each slide's image, the `footprint` of its patches and its outlines' hash.
 
-    def __init__(self, inputs: HeatmapInputs, settings: HeatmapSettings, output: str) -> None:
+    Copies of what several stages read are kept until `copies` is closed.
+    """
+
+    def __init__(self, inputs: HeatmapInputs, settings: HeatmapSettings, output: str, copies: ExitStack) -> None:
         self.inputs, self.settings, self.output, self.spark = inputs, settings, output, inputs.tiles.sparkSession
         self.source = inputs.tiles if inputs.patch_tiles is None else inputs.patch_tiles
         images = with_digest(slide_images(inputs.tiles), inputs.contours, "outlines")
@@ -224,6 +229,12 @@ class _Job:
         footprint = F.col("scale_x") * settings.patch_size
         self.images = materialise(images.withColumns(scales).withColumn("footprint", footprint))
         self.faults = local_table(self.spark, [], FAULT_SCHEMA)
+        self._copies, self._is_first_run = copies, self.store("features").is_empty()
+        self.source = self.for_several_stages(self.source)
+
+    def for_several_stages(self, rows: DataFrame) -> DataFrame:
+        """Rows that each stage would otherwise compute and stage anew. A rerun stages only the slides it has to do."""
+        return self._copies.enter_context(staged_once(self.images, rows)) if self._is_first_run else rows
 
     def store(self, name: str, *tables: str) -> SlideStore:
         """The store of a stage."""
@@ -284,7 +295,7 @@ class _Job:
                 return percentiles_among(scores, coarse, SCORE_TOLERANCE).select(*scores.columns, "percentile")
             return with_percentiles(scores).select(*scores.columns, "percentile")
 
-        tissue = inputs.contours, self.source
+        tissue = self.for_several_stages(inputs.contours), self.source
         encoding = inputs.encoder, settings.grid(0.0), settings.patch_level, inputs.manifest is None
         encoded = feature_store.update(self.images, encode, *tissue, settings=encoding)
         self.set_aside(feature_store)
@@ -323,7 +334,8 @@ def store_slide_attention(inputs: HeatmapInputs, settings: HeatmapSettings, outp
 
     Dense features are many and needed once, so they are scored where they are made and never stored.
     """
-    return _Job(inputs, settings, output).attention()
+    with ExitStack() as copies:
+        return _Job(inputs, settings, output, copies).attention()
 
 
 def create_heatmaps(inputs: HeatmapInputs, settings: HeatmapSettings, output: str) -> tuple[Attention, DataFrame]:
@@ -335,9 +347,15 @@ def create_heatmaps(inputs: HeatmapInputs, settings: HeatmapSettings, output: st
     classes = settings.class_names()
     if len(classes) != inputs.network.form.n_classes:
         raise ValueError(f"the network has {inputs.network.form.n_classes} classes, not the {len(classes)} named")
-    job = _Job(inputs, settings, output)
+    with ExitStack() as copies:
+        return _run_all_stages(_Job(inputs, settings, output, copies), classes)
+
+
+def _run_all_stages(job: _Job, classes: Sequence[str]) -> tuple[Attention, DataFrame]:
+    inputs, settings, output = job.inputs, job.settings, job.output
     style = replace(settings.style, patch_size="footprint", overlap=settings.overlap)
-    attention, canvas = job.attention(), heat_canvas(job.with_footprint(inputs.tiles), inputs.contours, style)
+    attention, shown = job.attention(), job.source if inputs.patch_tiles is None else inputs.tiles
+    canvas = job.for_several_stages(heat_canvas(job.with_footprint(shown), inputs.contours, style))
     coarse = with_percentiles(attention.coarse)
     results = _with_optional(with_ranked_classes(attention.predictions, classes), inputs.labels)
 
@@ -348,7 +366,7 @@ def create_heatmaps(inputs: HeatmapInputs, settings: HeatmapSettings, output: st
     def keep_originals() -> None:
         store = SlideStore(job.spark, f"{output}/originals", grouped_by=[] if inputs.labels is None else ["label"])
         images = _with_optional(job.images.select(*IMAGE_COLUMNS), inputs.labels)
-        store.update(images, lambda tiles: whole_images(image_blocks(tiles)), job.with_footprint(inputs.tiles))
+        store.update(images, lambda tiles: whole_images(image_blocks(job.with_footprint(tiles))), shown)
 
     actions = [partial(paint, "dense", attention.dense, inputs.rois)] if settings.dense else []
     actions += [partial(paint, "coarse", coarse, None), *([keep_originals] if settings.save_original else [])]

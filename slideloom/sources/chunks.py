@@ -67,6 +67,20 @@ def staged_chunks(
         yield ([read(chunk_no) for read in (slides_of, *readers)] for chunk_no in range(len(cuts) + 1))
 
 
+@contextmanager
+def staged_once(slides: DataFrame, rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, laid out so that any number of `staged_chunks` of the `slides` read them in place.
+
+    Any copy is removed when the block ends, so what is made of the rows must be stored by then.
+    """
+    if not (cuts := chunk_cuts(slides)) or _lies_in_ranges(rows, cuts):
+        yield rows
+        return
+    with passing_folder(rows.sparkSession, "chunks") as folder:
+        _stage(rows, cuts, folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+
+
 def _lies_in_ranges(rows: DataFrame, cuts: Sequence[str]) -> bool:
     """Whether the rows come straight from files that Parquet's statistics keep from most chunks. Only ids are read."""
     if not set(re.findall(r"(?m)^\W*(\w+)", plan_text(rows))) <= _PRUNING_STEPS:

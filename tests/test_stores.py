@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from slideloom.plans.inference import store_attention
 from slideloom.queries import models, named_queries
 from slideloom.runtime import local_table, materialise, passing_folder, scratch_folder
+from slideloom.sources import chunks as chunking
 from slideloom.sources.checkpoints import checkpoint_table, load_network, network_groups
 from slideloom.sources.chunks import staged_chunks
 from slideloom.sources.feature_store import FeatureStore
@@ -239,3 +240,13 @@ def test_more_weights_than_fit_at_once_are_applied_in_groups(spark, awkward_dir,
     groups = network_groups(read_table(spark, awkward_dir, "checkpoints"), "tumor_gated")
     assert [list(group) for group in groups] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
     assert_rows(models.evaluate_checkpoints(spark, awkward_dir), at_once)
+
+
+def test_heat_maps_in_chunks_stage_their_pixels_and_canvas_once(spark, awkward_dir, monkeypatch):
+    query, stage, staged = named_queries()["create_attention_heatmaps"], chunking._stage, []
+    whole = as_tuples(query(spark, awkward_dir))
+    ids = sorted({row[0] for row in whole})
+    monkeypatch.setattr(chunking, "chunk_cuts", lambda slides: [ids[len(ids) // 2]])
+    monkeypatch.setattr(chunking, "_stage", lambda rows, *more: staged.extend(rows.columns) or stage(rows, *more))
+    assert_rows(query(spark, awkward_dir), whole)
+    assert [staged.count(name) for name in ("rgb", "ring", "tissue")] == [1, 1, 1]
