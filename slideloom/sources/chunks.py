@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ _SAMPLES_PER_CHUNK = 16
 _MOST_READS = 3
 # The steps of a plan that hand a filter on the slide down to the files.
 _PRUNING_STEPS = {"Project", "Filter", "Union", "Join", "Relation", "LocalRelation"}
+# A plan that only picks columns of one Parquet table.
+_PLAIN_SCAN = r"(Project \[\w+#\w+(, \w+#\w+)*\]\n\+- )?Relation \[[^\n]*\] parquet\s*"
 
 
 def chunk_cuts(slides: DataFrame) -> list[str]:
@@ -60,7 +63,8 @@ def staged_chunks(
 
         def prepare(number: int, rows: DataFrame) -> Callable[[int], DataFrame]:
             if _lies_in_ranges(rows, cuts):
-                return lambda chunk_no: narrow(_in_range(rows, cuts, chunk_no), slides_of(chunk_no))
+                files_of = _own_files(rows, cuts)
+                return lambda chunk_no: narrow(_in_range(files_of(chunk_no), cuts, chunk_no), slides_of(chunk_no))
             return _stage(narrow(rows, slides), cuts, f"{folder}/{number}")
 
         readers = side_by_side(slides.sparkSession, *(partial(prepare, *each) for each in enumerate(inputs)))
@@ -87,13 +91,41 @@ def _lies_in_ranges(rows: DataFrame, cuts: Sequence[str]) -> bool:
         return False
     if not (files := rows.inputFiles()) or not all(file.endswith(".parquet") for file in files):
         return False
-    ids = rows.sparkSession.read.schema("slide_id string").parquet(*files)
+    sizes = exprs("sum((last - first + 1) * file_size)", "sum(file_size)")
+    n_read, n_held = _file_ranges(rows, cuts).agg(*sizes).first()
+    return not n_held or n_read <= min(_MOST_READS, (len(cuts) + 2) / 2) * n_held
+
+
+def _file_ranges(rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """The `file_path` and `file_size` of each file behind the rows, with the `first` and `last` chunk in it."""
+    ids = rows.sparkSession.read.schema("slide_id string").parquet(*map(_readable, rows.inputFiles()))
     by_file = ids.groupBy("_metadata.file_path", "_metadata.file_size")
     ranges = by_file.agg(*exprs("min(slide_id) AS low", "max(slide_id) AS high"))
     last_chunk = F.when(F.col("high").isNull(), len(cuts)).otherwise(range_number("high", cuts))
-    n_reads = last_chunk - range_number("low", cuts) + 1
-    n_read, n_held = ranges.agg(F.sum(n_reads * F.col("file_size")), F.sum("file_size")).first()
-    return not n_held or n_read <= min(_MOST_READS, (len(cuts) + 2) / 2) * n_held
+    return ranges.withColumns({"first": range_number("low", cuts), "last": last_chunk}).drop("low", "high")
+
+
+def _readable(uri: str) -> str:
+    """The path by which a reader finds exactly the file that Spark has listed under this URI."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
+def _own_files(rows: DataFrame, cuts: Sequence[str]) -> Callable[[int], DataFrame]:
+    """What reads a plain table from only the files that reach into a chunk. Any other rows are left as they are.
+
+    Spark sizes tasks by all the files of a scan, so a filter alone would leave a chunk to one or two of them.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    is_plain = re.fullmatch(_PLAIN_SCAN, plan_text(rows))
+    if not is_plain or not set(rows.dtypes) <= set(spark.read.parquet(_readable(files[0])).dtypes):
+        return lambda chunk_no: rows
+    ranges = _file_ranges(rows, cuts).collect()
+
+    def read(chunk_no: int) -> DataFrame:
+        own = [_readable(file.file_path) for file in ranges if file.first <= chunk_no <= file.last]
+        return spark.read.schema(rows.schema).parquet(*own) if own else rows
+
+    return read
 
 
 def _in_range(rows: DataFrame, cuts: Sequence[str], chunk_no: int) -> DataFrame:
@@ -105,10 +137,13 @@ def _in_range(rows: DataFrame, cuts: Sequence[str], chunk_no: int) -> DataFrame:
 def _stage(rows: DataFrame, cuts: Sequence[str], path: str) -> Callable[[int], DataFrame]:
     """Write the rows by chunk, and return what reads one chunk's.
 
-    Rebalancing spares every task a small file per chunk, and still splits a large chunk over many.
+    Rebalancing spares every task a small file per chunk, and still splits a large chunk over many. A chunk is worked
+    on alone, so even a small one is dealt into about a file for each core.
     """
     spark, has_large_rows = rows.sparkSession, any(kind.startswith("array<struct") for _, kind in rows.dtypes)
-    numbered = rows.withColumn("chunk_no", range_number("slide_id", cuts)).hint("rebalance", "chunk_no")
+    share = F.pmod(F.hash("slide_id"), 2 * spark.sparkContext.defaultParallelism)
+    numbered = rows.withColumns({"chunk_no": range_number("slide_id", cuts), "chunk_share": share})
+    numbered = numbered.hint("rebalance", "chunk_no", "chunk_share").drop("chunk_share")
     numbered.write.options(**(LARGE_ROWS if has_large_rows else {})).partitionBy("chunk_no").parquet(path)
 
     def read(chunk_no: int) -> DataFrame:

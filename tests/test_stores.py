@@ -18,7 +18,7 @@ from slideloom.sources.tables import read_table, read_tables
 from slideloom.sources.versions import path_exists
 from slideloom.tasks import SUBTYPE
 from tests.brute_force import networks
-from tests.helpers import as_tuples, assert_rows, counted, data_files, table_rows
+from tests.helpers import as_tuples, assert_rows, counted, data_files, session_settings, table_rows
 
 
 def _rows(spark, **values):
@@ -250,3 +250,22 @@ def test_heat_maps_in_chunks_stage_their_pixels_and_canvas_once(spark, awkward_d
     monkeypatch.setattr(chunking, "_stage", lambda rows, *more: staged.extend(rows.columns) or stage(rows, *more))
     assert_rows(query(spark, awkward_dir), whole)
     assert [staged.count(name) for name in ("rgb", "ring", "tissue")] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("in_place", [False, True])
+def test_every_chunk_is_read_by_several_tasks(spark, tmp_path, monkeypatch, in_place):
+    monkeypatch.setattr(chunking, "chunk_cuts", lambda slides: [str(n) for n in range(1200, 3400, 200)])
+    table = spark.range(1000, 3400, numPartitions=48).selectExpr("string(id) AS slide_id", "id")
+    if in_place:
+        table.write.parquet(f"{tmp_path}/two words")
+        table = spark.read.parquet(f"{tmp_path}/two words")
+    small_tasks = {
+        "spark.sql.shuffle.partitions": "12",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "4m",
+    }
+    with session_settings(spark, small_tasks), staged_chunks(table.select("slide_id"), [table]) as chunks:
+        for number, (_, rows) in enumerate(chunks):
+            ids, tasks = zip(*rows.select("id", F.spark_partition_id()).collect(), strict=True)
+            assert sorted(ids) == list(range(1000 + 200 * number, 1200 + 200 * number))
+            assert len(set(tasks)) == rows.rdd.getNumPartitions() > 1
